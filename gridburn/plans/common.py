@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridburn.functions import names
 from gridburn.grid import STANDARD_GRID, Grid
-from gridburn.operators import features, layers
+from gridburn.operators import features, layers, snapshots
 from gridburn.operators.entities import MapData
 from gridburn.operators.layers import YEAR
-from gridburn.runtime import task_count
-from gridburn.sources.store import Table
+from gridburn.runtime import materialize, task_count
+from gridburn.sources.store import Table, write_report
 from gridburn.sources.tables import load, load_for_decoding
 
 
@@ -49,6 +50,23 @@ def load_totals(spark: SparkSession, data_dir: str, latest_only: bool = False) -
     return layers.sum_layers(load_layers(spark, data_dir, latest_only))
 
 
+def pick_snapshots(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """The snapshot picked for one year, or for every year of `run_requests`."""
+    if year is None:
+        years = snapshots.requested_years(load(spark, data_dir, "run_requests"))
+    else:
+        years = spark.range(1).select(F.lit(year).alias("snapshot_year"))
+    return snapshots.select_snapshots(years, load(spark, data_dir, "snapshot_listing"))
+
+
+def verify_and_record(picks: DataFrame, pieces: DataFrame, out: str) -> DataFrame:
+    """The status of each picked snapshot, after writing a JSON record for each that is ready."""
+    statuses = materialize(snapshots.verify_downloads(picks, pieces))
+    ready = statuses.where("status = 'ready'").selectExpr("snapshot_year AS year_requested", "* EXCEPT (status)")
+    write_report(ready, f"{out}/provenance", YEAR)
+    return statuses
+
+
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     """Rows in ranges of the columns, so that a small folder gets one file and a large one many."""
     return rows.repartitionByRange(task_count(rows.sparkSession), *columns)

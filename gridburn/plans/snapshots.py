@@ -3,12 +3,11 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridburn.functions import tags
 from gridburn.operators import snapshots
-from gridburn.operators.layers import YEAR
-from gridburn.runtime import materialize, output_folder
+from gridburn.plans.common import pick_snapshots, verify_and_record
+from gridburn.runtime import output_folder
 from gridburn.sources import snapshots as scans
 from gridburn.sources.store import write_report
 from gridburn.sources.tables import load, load_for_decoding
@@ -16,15 +15,6 @@ from gridburn.sources.tables import load, load_for_decoding
 log = logging.getLogger(__name__)
 
 
-def pick_snapshots(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
-    """The snapshot picked for one year, or for every year of `run_requests`."""
-    if year is None:
-        years = snapshots.requested_years(load(spark, data_dir, "run_requests"))
-    else:
-        years = spark.range(1).select(F.lit(year).alias("snapshot_year"))
-    return snapshots.select_snapshots(years, load(spark, data_dir, "snapshot_listing"))
-
-
 def select_snapshots(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Pick each requested year's snapshot from the mirrors, looking back from the year's end.
 
@@ -45,14 +35,6 @@ def acquire_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None =
     return verify_and_record(pick_snapshots(spark, data_dir), pieces, output_folder(spark, out_dir))
 
 
-def verify_and_record(picks: DataFrame, pieces: DataFrame, out: str) -> DataFrame:
-    """The status of each picked snapshot, after writing a JSON record for each that is ready."""
-    statuses = materialize(snapshots.verify_downloads(picks, pieces))
-    ready = statuses.where("status = 'ready'").selectExpr("snapshot_year AS year_requested", "* EXCEPT (status)")
-    write_report(ready, f"{out}/provenance", YEAR)
-    return statuses
-
-
 def read_pbf_snapshots(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
