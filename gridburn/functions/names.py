@@ -63,5 +63,5 @@ def read_raster_path(path: str) -> dict[str, Column]:
 
 
 def year_of_file(path: str) -> Column:
-    """The year that a file's folder is named for, as `2024` or as `snapshot_year=2024`."""
-    return F.regexp_extract(path, r"[/=](-?[0-9]+)/[^/]+\z", 1).try_cast("int")
+    """The year of the innermost folder named like `2024` or `snapshot_year=2024`."""
+    return F.regexp_extract(path, r".*[/=](-?[0-9]+)/", 1).try_cast("int")

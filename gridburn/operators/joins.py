@@ -14,6 +14,8 @@ INLINE_ROWS = 1_000
 
 _SAMPLE_FRACTION = 0.01
 _FEWEST_SAMPLED_ROWS = 50
+# Salts are hashed onto tasks, so it takes many small ones to fill the tasks evenly.
+_SALTS_PER_SLOT = 16
 
 # Takes the rows, the columns that identify a row, its array of values, and the name of the flag.
 Marker = Callable[[DataFrame, Sequence[str], Column, str], DataFrame]
@@ -81,4 +83,4 @@ def _salt_counts(hashes: DataFrame) -> list[tuple[int, int]]:
     counts = hashes.sample(_SAMPLE_FRACTION, seed=1).rollup("key_hash").count()
     largest = dict(counts.orderBy(F.desc("count")).limit(slots + 1).collect())
     per_slot = max(largest.pop(None, 0) / slots, _FEWEST_SAMPLED_ROWS)
-    return [(key, math.ceil(2 * rows / per_slot)) for key, rows in largest.items() if rows > per_slot]
+    return [(key, math.ceil(_SALTS_PER_SLOT * rows / per_slot)) for key, rows in largest.items() if rows > per_slot]

@@ -122,4 +122,6 @@ def cluster_blocks(layers: DataFrame, clusters: int, seed: int) -> tuple[DataFra
 def _assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     vectors = profiles.withColumn("features", array_to_vector("profile"))
     ordered = vectors.repartition(_PROFILE_PARTITIONS, *BLOCK).sortWithinPartitions(*BLOCK)
-    return KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster").fit(ordered).transform(vectors)
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    k_means = KMeans(k=clusters, seed=seed, maxIter=50, solver="row", predictionCol="cluster")
+    return k_means.fit(ordered).transform(vectors)

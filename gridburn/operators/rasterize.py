@@ -136,7 +136,7 @@ def _crossings() -> str:
 def _segments(strokes: DataFrame, carried: Sequence[str]) -> DataFrame:
     """One row per segment, in cell units, from its north end (x0, y0) to its south end (x1, y1)."""
     reach = f"IF(dim = {POINT}, 0, 1)"
-    starts = f"sequence(0, size(lons) - 1 - {reach}, IF(is_hatch, 2, 1))"
+    starts = f"IF(size(lons) > 0, sequence(0, size(lons) - 1 - {reach}, IF(is_hatch, 2, 1)), NULL)"
     return (
         strokes.selectExpr("*", f"explode({starts}) AS i")
         .selectExpr("*", f"IF(lats[i] >= lats[i + {reach}], 0, 1) AS flip")

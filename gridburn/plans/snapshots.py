@@ -57,7 +57,7 @@ def read_xml_snapshots(
 
 def _read_entities(spark: SparkSession, data_dir: str, out_dir: str | None, folder: str | None, suffix: str) -> DataFrame:
     if folder:
-        key, scanned = "file_path", scans.scan_folder(spark, folder, f"*.{suffix}")
+        key, scanned = "file_path", scans.scan_folder(spark, folder, (f".{suffix}",))
     else:
         downloads = load_for_decoding(spark, data_dir, "snapshot_files").where(f"endswith(url, '.{suffix}')")
         key, scanned = "file_id", scans.scan_downloads(downloads)

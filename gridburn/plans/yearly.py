@@ -17,7 +17,7 @@ from gridburn.grid import DEFAULT_TILE_DEG, RES_300M, WORLD, Grid
 from gridburn.operators import assets, entities, features, layers, snapshots
 from gridburn.operators.joins import broadcast_if_small
 from gridburn.operators.layers import LAYER, YEAR
-from gridburn.plans.snapshots import pick_snapshots, verify_and_record
+from gridburn.plans.common import pick_snapshots, verify_and_record
 from gridburn.plans.text import SHARD_SIZE
 from gridburn.runtime import materialize, output_folder
 from gridburn.sources import files, geotiff
@@ -80,7 +80,7 @@ def build_from_files(
     grid, out = Grid.covering(bounds, resolution, tile_deg), output_folder(spark, out_dir)
     inputs = files.fingerprint(spark, [snapshot_dir, weights_file])
     run = _Run(spark, out, f"{out}/stages/{inputs}", read_weights(spark, weights_file), grid, shard_size)
-    status = "missing" if files.scan_folder(spark, snapshot_dir, scans.FILE_PATTERN).isEmpty() else "ready"
+    status = "missing" if files.scan_folder(spark, snapshot_dir, scans.SUFFIXES).isEmpty() else "ready"
     scanned = scans.scan_folder(spark, snapshot_dir).withColumn("snapshot_year", F.lit(year))
     tiles = run.build({year: status}, lambda years: _only(scanned, years), strict=True)
     return run.publish(tiles, spark.createDataFrame([], SCHEMAS["asset_catalog"]), merged_only)

@@ -74,13 +74,23 @@ def create_json(spark: SparkSession, path: str, document: dict) -> None:
         raise FileExistsError(f"{path} was written by another run")
 
 
-def scan_folder(spark: SparkSession, folder: str | Sequence[str], pattern: str = "*") -> DataFrame:
-    """The files under a folder: `file_path`, `length`, `modified_at` and `content`.
+def scan_folder(spark: SparkSession, folder: str, suffixes: tuple[str, ...]) -> DataFrame:
+    """The `file_path`, `length` and `content` of the files under a folder that have one of the suffixes.
 
-    Content is only read by plans that use it.
+    Content is only read by plans that use it. Spark passes over empty files, so they are listed
+    separately: an empty file is a failed delivery and must not go unnoticed.
     """
+    pattern = f"*{{{','.join(suffixes)}}}"
     found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return found.selectExpr("path AS file_path", "length", "modificationTime AS modified_at", "content")
+    filled = found.selectExpr("path AS file_path", "length", "content")
+    root = qualified(spark, folder)
+    system, name = _arrow_path(root)
+    empty = [
+        (root + info.path.removeprefix(name), 0, b"")
+        for info in system.get_file_info(arrow_fs.FileSelector(name, recursive=True))
+        if info.is_file and info.size == 0 and info.path.endswith(suffixes)
+    ]
+    return filled.union(spark.createDataFrame(empty, filled.schema)) if empty else filled
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str], *settings: object) -> str:
@@ -89,8 +99,8 @@ def fingerprint(spark: SparkSession, paths: Sequence[str], *settings: object) ->
     Resumable jobs keep their results in a folder of this name, so they never pick up work that
     was done for other input or other settings.
     """
-    listing = scan_folder(spark, list(paths))
-    return digest(listing.agg(F.expr("bit_xor(xxhash64(file_path, length, modified_at))")).first()[0], *settings)
+    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return digest(listing.agg(F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first()[0], *settings)
 
 
 def digest(*values: object) -> str:

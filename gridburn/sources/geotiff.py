@@ -34,7 +34,7 @@ _CORNER_TOLERANCE_CELLS = 0.001
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The `content` of each `.tif` file under a folder, and its `file_path` within that folder."""
     below = len(files.qualified(spark, folder)) + 2
-    return files.scan_folder(spark, folder, "*.tif").selectExpr(f"substr(file_path, {below}) AS file_path", "content")
+    return files.scan_folder(spark, folder, (".tif",)).selectExpr(f"substr(file_path, {below}) AS file_path", "content")
 
 
 def fetch(listed: DataFrame) -> DataFrame:

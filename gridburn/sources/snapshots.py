@@ -23,7 +23,7 @@ from gridburn.operators.snapshots import IS_COMPLETE
 from gridburn.runtime import materialize, task_count
 from gridburn.sources import entity_batches, files, osm_pbf, osm_xml
 
-FILE_PATTERN = "*.{pbf,bz2}"
+SUFFIXES = (".pbf", ".bz2")
 SPLIT_BYTES = 32 << 20
 
 # What bad content raises. A failure to reach the file is not among them: it fails the task, which
@@ -44,7 +44,7 @@ def scan_downloads(downloads: DataFrame, keys: Sequence[str] = ("file_id",)) ->
     return _scan(downloads.selectExpr(*keys, "url", f"IF({IS_COMPLETE}, content, NULL) AS content"), keys, decode)
 
 
-def scan_folder(spark: SparkSession, folder: str, pattern: str = FILE_PATTERN, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def scan_folder(spark: SparkSession, folder: str, suffixes: tuple[str, ...] = SUFFIXES, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Decode the snapshot files under a folder, keeping each entity's `file_path`.
 
     Files are cut into ranges of about `split_bytes`, so one planet file keeps a whole cluster busy.
@@ -67,7 +67,7 @@ def scan_folder(spark: SparkSession, folder: str, pattern: str = FILE_PATTERN, s
             with files.open_in_task(row["file_path"]) as file:
                 yield from _decode_range(row["file_path"], file, row["start"], row["stop"])
 
-    listing = files.scan_folder(spark, folder, pattern).select("file_path", "length")
+    listing = files.scan_folder(spark, folder, suffixes).select("file_path", "length")
     ranges = listing.mapInArrow(cut, "file_path string, start bigint, stop bigint")
     return _scan(ranges.repartition(task_count(spark), "file_path", "start"), ["file_path"], decode)
 

@@ -150,7 +150,7 @@ def tile_pixels():
 
 def _square(first_id, lon, lat, side):
     corners = [(0, 0), (side, 0), (side, side), (0, side)]
-    return [(first_id + i, round(lon + x, 7), round(lat + y, 7), {}) for i, (x, y) in enumerate(corners)]
+    return [(first_id + i, round(float(lon + x), 7), round(float(lat + y), 7), {}) for i, (x, y) in enumerate(corners)]
 
 
 def _ways(*way_ids):

@@ -1,18 +1,23 @@
 """Writing input tables and comparing rows."""
 
+import json
 import math
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from gridburn.plans import sql
+from gridburn.sources import files
 from gridburn.sources.tables import SCHEMAS
 
 
@@ -81,3 +86,39 @@ def assert_same_rows(actual, expected):
 def files_under(folder):
     """The size and modification time of every file under a folder."""
     return {path: (path.stat().st_size, path.stat().st_mtime_ns) for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def report_rows(folder):
+    """The JSON records written under a folder."""
+    return [json.loads(line) for path in Path(folder).rglob("part-*.json") for line in path.read_bytes().splitlines()]
+
+
+@contextmanager
+def session_settings(spark, settings):
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    pass
+
+
+@contextmanager
+def stop_before_commit(table_name):
+    """Expect the enclosed run to die after writing a table's files but before committing them."""
+    create_json = files.create_json
+
+    def create_or_stop(spark, path, document):
+        if table_name in path and "/commits/" in path:
+            raise Stopped
+        create_json(spark, path, document)
+
+    with mock.patch.object(files, "create_json", create_or_stop), pytest.raises(Exception) as raised:
+        yield
+    assert "Stopped" in raised.exconly()
