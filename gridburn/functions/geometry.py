@@ -38,17 +38,22 @@ _WELL_FORMED = rf"\A(?:{_MEMBER}|GEOMETRYCOLLECTION{_list_of(_MEMBER)}) *+\z"
 
 # In well-formed text, points and lines run up to the next type name, and whatever else stands in
 # double parentheses is a polygon.
-_PATH_TEXT = r"\(([^()]++)\)"
+_PATH_TEXT = r"\([^()]++\)"
 _PART_TEXT = rf"(?:POINT|LINESTRING)[^PLM]*+|\( *+{_PATH_TEXT}(?: *+, *+{_PATH_TEXT})*+"
-_POSITION_TEXT = "([^ ,]++) ++([^ ,]++)"
 
 STARTS_WITH_WKT = rf"\A{_TYPE_NAME}\("
 
 
-def leading_wkt(line: str) -> Column:
-    """A line up to the parenthesis that closes its first one, or null if none does.
+def split_at_first_parenthesis(line: str) -> Column:
+    """A line cut in two at its first closing parenthesis, which neither half keeps."""
+    return F.expr(rf"split({line}, r'\)', 2)")
 
-    A pattern covers the depth that WKT can have; counting parentheses covers anything deeper.
+
+def split_after_wkt(line: str) -> Column:
+    """A line cut in two at the parenthesis that closes its first one; one piece or null if none does.
+
+    Most geometry has no nesting and needs no pattern. A pattern covers the depth that WKT can
+    have, and counting parentheses covers anything deeper.
     """
     counted = f"""
         aggregate(
@@ -57,22 +62,31 @@ def leading_wkt(line: str) -> Column:
             (seen, piece) -> IF(seen.depth = 0 AND seen.chars > 0, seen, named_struct(
                 'depth', seen.depth + regexp_count(piece, '[(]') - 1,
                 'chars', seen.chars + length(piece))),
-            seen -> IF(seen.depth = 0 AND seen.chars > 0, left({line}, seen.chars), NULL))"""
-    matched = rf"get(regexp_extract_all({line}, r'\A[A-Z]++{_balanced(4)}', 0), 0)"
-    return F.expr(f"coalesce({matched}, {counted})")
+            seen -> IF(seen.depth = 0 AND seen.chars > 0, seen.chars, NULL))"""
+    matched = rf"length(get(regexp_extract_all({line}, r'\A[A-Z]++{_balanced(4)}', 0), 0))"
+    cut = f"transform(array(coalesce({matched}, {counted})), at -> array(left({line}, at - 1), substr({line}, at + 1)))[0]"
+    is_flat = F.expr(f"contains(substring_index({line}, '(', 2), ')')")
+    return F.when(is_flat, split_at_first_parenthesis(line)).otherwise(F.expr(cut))
 
 
 def parse_wkt(wkt: str) -> Column:
-    """The parts of well-formed WKT, else null. `is_sound` checks what syntax cannot."""
-    return F.expr(f"""
-        IF({wkt} RLIKE r'{_WELL_FORMED}',
-           transform(regexp_extract_all({wkt}, r'{_PART_TEXT}', 0), part -> named_struct(
-               'dim', CASE WHEN startswith(part, 'L') THEN {LINE}
-                           WHEN startswith(part, 'P') THEN {POINT} ELSE {POLYGON} END,
-               'paths', transform(regexp_extract_all(part, r'{_PATH_TEXT}', 1), p -> named_struct(
-                   'lons', CAST(regexp_extract_all(p, '{_POSITION_TEXT}', 1) AS array<double>),
-                   'lats', CAST(regexp_extract_all(p, '{_POSITION_TEXT}', 2) AS array<double>))))),
-           NULL)""")
+    """The parts of well-formed WKT, else null. `is_sound` checks what syntax cannot.
+
+    Once the text is known to be well-formed, it is taken apart by splitting at single characters,
+    which is several times faster than matching patterns.
+    """
+    parts = f"""IF(startswith({wkt}, 'MULTIPOLYGON') OR startswith({wkt}, 'GEOMETRYCOLLECTION'),
+                   regexp_extract_all({wkt}, r'{_PART_TEXT}', 0), array({wkt}))"""
+    dim = f"""CASE WHEN startswith(part, 'LINE') OR startswith(part, 'MULTILINE') THEN {LINE}
+                   WHEN startswith(part, 'POINT') OR startswith(part, 'MULTIPOINT') THEN {POINT}
+                   ELSE {POLYGON} END"""
+    path_texts = r"filter(split(part, r'\('), text -> contains(text, ')'))"
+    numbers = "CAST(array_remove(split(replace(substring_index(text, ')', 1), ' ', ','), ','), '') AS array<double>)"
+    paths = f"""transform(transform({path_texts}, text -> {numbers}), xy -> named_struct(
+                    'lons', filter(xy, (number, i) -> i % 2 = 0), 'lats', filter(xy, (number, i) -> i % 2 = 1)))"""
+    return F.expr(
+        f"IF({wkt} RLIKE r'{_WELL_FORMED}', transform({parts}, part -> named_struct('dim', {dim}, 'paths', {paths})), NULL)"
+    )
 
 
 def is_sound(parts: str) -> Column:

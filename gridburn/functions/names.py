@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from gridburn.grid import METRES_PER_DEGREE
 
+_NOT_IN_IDS = "[^A-Za-z0-9_-]"
+
 # A shard's stem is its layer, an underscore and its number. Input names have three-digit numbers.
 _SHARD_STEM = r"[^/]+_[0-9]{3}"
 _RASTER_PATH = rf"\A([0-9]{{4}})/rasters/tile_([0-9]{{3}}|[1-9][0-9]{{3,8}})/({_SHARD_STEM}\.tif)\z"
@@ -17,13 +19,12 @@ def layer_name(tag: str | Column) -> Column:
 
 def ascii_stem(name: str | Column) -> Column:
     """A name reduced to the characters that asset ids allow."""
-    return F.regexp_replace(name, "[^A-Za-z0-9_-]", "_")
+    return F.regexp_replace(name, _NOT_IN_IDS, "_")
 
 
 def folder_name(tag: str) -> Column:
     """A short ASCII folder name for a tag or layer; its checksum keeps similar names apart."""
-    readable = ascii_stem(F.expr(f"left({tag}, 80)"))
-    return F.concat(readable, F.expr(f"format_string('-%08x', crc32({tag}))"))
+    return F.expr(f"concat(regexp_replace(left({tag}, 80), '{_NOT_IN_IDS}', '_'), '-', lower(hex(crc32({tag}))))")
 
 
 def resolution_label(res: str) -> Column:

@@ -10,27 +10,32 @@ _VALUE_CHARS = _KEY_CHARS + "./%"
 _SPACE = r"[\s\p{Z}\x1c-\x1f\x85]*+"
 # The look-behind keeps the search linear on long words that no equals sign follows.
 _PAIR = rf'(?<![{_KEY_CHARS}])([{_KEY_CHARS}]++)"?{_SPACE}={_SPACE}"?([{_VALUE_CHARS}]++)'
+# Nearly all text is just pairs and commas with no key twice, and can be split instead of searched.
+_TIDY = rf"\A (?:([{_KEY_CHARS}]++=)[{_VALUE_CHARS}]++(?:\z|(?!.*,\1),(?=.)))++\z"
+_LONGEST_TIDY_TEXT = 1000
 
 # Code points that are written as %hex% in feature text: the escape sign, separators, line breaks.
 _ESCAPED = [ord(char) for char in "% ,=@\n\v\f\r"] + [0x1C, 0x1D, 0x1E, 0x85, 0x2028, 0x2029]
 
 
-def find_pairs(text: str) -> Column:
-    """A struct of the `keys` and `values` of all pairs in loosely formatted text, in order."""
-    return F.struct(
-        F.regexp_extract_all(text, F.lit(_PAIR), 1).alias("keys"),
-        F.regexp_extract_all(text, F.lit(_PAIR), 2).alias("values"),
-    )
+def pair_keys(text: str) -> Column:
+    """The keys of all pairs in loosely formatted text, in order and with repeats."""
+    return F.expr(_found(text, 1))
 
 
-def last_pair_per_key(pairs: str) -> Column:
-    """The result of `find_pairs` as a map in which a repeated key has its last value."""
-    keys, values = f"{pairs}.keys", f"{pairs}.values"
-    return F.expr(f"""
-        IF(size(array_distinct({keys})) = size({keys}),
-           map_from_arrays({keys}, {values}),
-           map_from_entries(transform(array_distinct({keys}), k ->
-               (k, element_at({values}, -int(array_position(reverse({keys}), k)))))))""")
+def parse_tags(text: str) -> Column:
+    """The pairs in loosely formatted text as a map, in which a repeated key has its last value."""
+    keys, values = _found(text, 1), _found(text, 2)
+    searched = f"""
+        transform(array(struct(reverse({keys}) AS keys, reverse({values}) AS values)), pairs ->
+            map_from_entries(transform(array_distinct(pairs.keys), k ->
+                (k, element_at(pairs.values, int(array_position(pairs.keys, k)))))))[0]"""
+    is_tidy = f"octet_length({text}) <= {_LONGEST_TIDY_TEXT} AND {text} RLIKE r'{_TIDY}'"
+    return F.expr(f"IF({is_tidy}, str_to_map(ltrim({text}), ',', '='), {searched})")
+
+
+def _found(text: str, group: int) -> str:
+    return f"regexp_extract_all({text}, r'{_PAIR}', {group})"
 
 
 def tag_key(tag: str) -> Column:

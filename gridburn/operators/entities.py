@@ -161,26 +161,28 @@ def assemble(data: MapData) -> Assembly:
     )
 
 
-def entity_shapes(assembly: Assembly) -> DataFrame:
+def entity_shapes(assembly: Assembly, legacy: bool = False) -> DataFrame:
     """The `tags` and drawable `parts` of each assembled entity.
 
     The even-odd rule does not depend on the order of edges, so a relation's member ways are drawn
-    as they are, without being stitched into rings.
+    as they are, without being stitched into rings. In legacy mode polygons are lost, as they were
+    in earlier releases, and a closed way is at most an outline.
     """
 
-    def part(dim: int, paths: str) -> str:
-        return f"named_struct('dim', {dim}, 'paths', {paths})"
+    def parts(dim: int, paths: str) -> str:
+        return "NULL" if legacy and dim == POLYGON else f"array(named_struct('dim', {dim}, 'paths', {paths}))"
 
     own_path = "array(struct(lons, lats))"
-    point = part(POINT, "array(struct(array(lon) AS lons, array(lat) AS lats))")
-    # A polygon's boundary covers every cell that its ring would cover as a line.
-    way = f"IF({IS_POLYGON}, {part(POLYGON, own_path)}, {part(LINE, own_path)})"
-    area = part(POLYGON, "transform(outline, way -> struct(way.lons AS lons, way.lats AS lats))")
+    point = parts(POINT, "array(struct(array(lon) AS lons, array(lat) AS lats))")
+    # A polygon covers every cell that its ring would cover as a line.
+    as_line = IS_LINE if legacy else f"NOT {IS_POLYGON}"
+    way = f"IF({as_line}, {parts(LINE, own_path)}, {parts(POLYGON, own_path)})"
+    area = parts(POLYGON, "transform(outline, way -> struct(way.lons AS lons, way.lats AS lats))")
     columns = [*assembly.scope, "tags"]
     return (
-        assembly.nodes.selectExpr(*columns, f"array({point}) AS parts")
-        .union(assembly.ways.selectExpr(*columns, f"array({way})"))
-        .union(assembly.areas.selectExpr(*columns, f"array({area})"))
+        assembly.nodes.selectExpr(*columns, f"{point} AS parts")
+        .union(assembly.ways.selectExpr(*columns, way))
+        .union(assembly.areas.selectExpr(*columns, area))
     )
 
 

@@ -11,18 +11,17 @@ PAIR = ["tag_key", "tag_value"]
 
 
 def split_lines(lines: DataFrame, legacy: bool = False) -> DataFrame:
-    """Split each `line` into `wkt`, the `pairs` after it, and the map of `tags` they amount to.
+    """Split each `line` into `wkt`, the `tag_text` after it, and the map of `tags` in that text.
 
-    Every line is kept; `wkt` and `tags` are null unless it starts with a type name and a closed
+    Every line is kept; the three are null unless it starts with a type name and a closed
     parenthesis. In legacy mode the WKT ends at the first closing parenthesis, balanced or not.
     """
-    wkt = geometry.leading_wkt("line")
-    if legacy:
-        wkt = F.expr("IF(contains(line, ')'), concat(substring_index(line, ')', 1), ')'), NULL)")
-    rows = with_column_once(lines, "wkt", F.when(F.col("line").rlike(geometry.STARTS_WITH_WKT), wkt))
-    rows = rows.withColumn("tag_text", F.expr("substr(line, length(wkt) + 1)"))
-    rows = with_column_once(rows, "pairs", tags.find_pairs("tag_text")).drop("tag_text")
-    return with_column_once(rows, "tags", tags.last_pair_per_key("pairs"))
+    split = geometry.split_at_first_parenthesis if legacy else geometry.split_after_wkt
+    halves = lines.withColumn("halves", F.when(F.col("line").rlike(geometry.STARTS_WITH_WKT), split("line")))
+    rows = halves.selectExpr(
+        *lines.columns, "IF(size(halves) = 2, concat(halves[0], ')'), NULL) AS wkt", "get(halves, 1) AS tag_text"
+    )
+    return with_column_once(rows, "tags", tags.parse_tags("tag_text"))
 
 
 def parse_features(lines: DataFrame, legacy: bool = False) -> DataFrame:

@@ -1,6 +1,5 @@
 """Joins that check the data before they commit to a strategy."""
 
-import json
 import math
 from collections.abc import Callable, Sequence
 
@@ -22,12 +21,19 @@ Marker = Callable[[DataFrame, Sequence[str], Column, str], DataFrame]
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a table of narrow rows for broadcast if it is counted to be small.
+    """Mark a table of narrow rows for broadcast if it is counted to have at most `max_rows`.
 
     A larger one is returned as it is, for Spark to join by shuffling.
     """
-    is_small = lookup.select().offset(max_rows).isEmpty()
-    return F.broadcast(lookup) if is_small else lookup
+    if _passes_sparks_size_check(lookup) or not lookup.select().offset(max_rows).isEmpty():
+        return lookup
+    return F.broadcast(lookup)
+
+
+def _passes_sparks_size_check(lookup: DataFrame) -> bool:
+    """Whether Spark will broadcast a table of its own accord, so that no job need look at it."""
+    threshold = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
 def any_of_marker(wanted: DataFrame, max_rows: int = INLINE_ROWS) -> Marker:
@@ -38,8 +44,7 @@ def any_of_marker(wanted: DataFrame, max_rows: int = INLINE_ROWS) -> Marker:
     listed = [row[0] for row in wanted.take(max_rows + 1)]
 
     def inline(rows: DataFrame, row_id: Sequence[str], values: Column, flag: str) -> DataFrame:
-        literal = F.from_json(F.lit(json.dumps(sorted(set(listed)))), "array<string>")
-        return rows.withColumn(flag, F.arrays_overlap(values, literal).eqNullSafe(True))
+        return rows.withColumn(flag, F.exists(values, lambda value: value.isin(sorted(set(listed)))).eqNullSafe(True))
 
     def joined(rows: DataFrame, row_id: Sequence[str], values: Column, flag: str) -> DataFrame:
         carried = rows.select(*row_id, F.explode(values).alias("value"))
@@ -62,10 +67,13 @@ def join_hot_keys(
     once per salt. A sample decides which keys are hot, which affects balance but never the result.
     `rows` is read twice, so it should be cheap to compute. `how` is an inner or left join type.
     """
+    if _passes_sparks_size_check(lookup):
+        return rows.join(lookup, list(keys), how)
     key_hash = F.xxhash64(*keys).alias("key_hash")
     salt_counts = _salt_counts(rows.select(key_hash))
+    # Spark underestimates exploded rows, and without the merge hint might choose to broadcast them.
     if not salt_counts:
-        return rows.join(lookup, list(keys), how)
+        return rows.join(lookup.hint("merge"), list(keys), how)
     hot = F.broadcast(rows.sparkSession.createDataFrame(salt_counts, "key_hash bigint, salts int"))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
@@ -74,7 +82,7 @@ def join_hot_keys(
 
     left = salted(rows, f"pmod(hash({', '.join(spread_by)}), salts)")
     right = salted(lookup, "explode(sequence(0, salts - 1))")
-    return left.join(right, [*keys, "salt"], how).drop("salt")
+    return left.join(right.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def _salt_counts(hashes: DataFrame) -> list[tuple[int, int]]:

@@ -28,9 +28,9 @@ def layer_cells(strips: DataFrame, keys: Sequence[str] = YEAR) -> DataFrame:
     return strip_cells(strips).selectExpr(*keys, "tag", *CELL, "weight AS layer_value")
 
 
-def sum_strips(strips: DataFrame, keys: Sequence[str] = YEAR) -> DataFrame:
+def sum_strips(strips: DataFrame, keys: Sequence[str] = YEAR, by_region: bool = False) -> DataFrame:
     """The `total` and `layer_count` per cell of the result of `draw_layers`."""
-    cells = gathered_cells(strips, keys).withColumnRenamed("weight", "layer_value")
+    cells = gathered_cells(strips, keys, by_region).withColumnRenamed("weight", "layer_value")
     return sum_layers(cells, [*keys, "strip"]).drop("strip")
 
 

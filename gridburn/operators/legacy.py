@@ -4,12 +4,14 @@
 2. A layer gathered its rasters by name prefix, so `road_express` also took in `road_express_ramp`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridburn.functions import names
 from gridburn.grid import CELL, Grid
-from gridburn.operators.features import listed_tags, match_weights, parse_features, weighted_shapes
+from gridburn.operators.features import weighted_shapes
 from gridburn.operators.joins import broadcast_if_small
 from gridburn.operators.layers import LAYER, YEAR, draw_layers, mosaic, sum_layers
 from gridburn.operators.strips import gathered_cells
@@ -17,11 +19,23 @@ from gridburn.runtime import materialize
 
 
 def legacy_index(lines: DataFrame, weights: DataFrame, grid: Grid) -> DataFrame:
-    """The `total` and `layer_count` per year and cell with both quirks."""
-    strips = draw_layers(weighted_shapes(lines, weights, legacy=True), grid)
-    cells = gathered_cells(strips.join(_absorbing_layers(lines, weights), list(LAYER)), YEAR)
-    layers = mosaic(cells, [*YEAR, "strip", "layer_tag"], "weight")
-    return sum_layers(layers, [*YEAR, "strip"]).drop("strip")
+    """The `total` and `layer_count` per year and cell of feature lines, with both quirks."""
+    shapes = weighted_shapes(lines, weights, legacy=True)
+    return sum_absorbed(absorb_layers(draw_layers(shapes, grid), shapes))
+
+
+def absorb_layers(strips: DataFrame, records: DataFrame, keys: Sequence[str] = YEAR) -> DataFrame:
+    """The `layer_value` per tag and cell of drawn layers, once each has taken in its namesakes.
+
+    A layer exists if any of the weighted `records` carries its tag, even one that cannot be drawn.
+    """
+    cells = gathered_cells(strips.join(_absorbing_layers(records, keys), [*keys, "tag"]), keys)
+    return mosaic(cells, [*keys, "strip", "layer_tag"], "weight").withColumnRenamed("layer_tag", "tag")
+
+
+def sum_absorbed(layers: DataFrame, keys: Sequence[str] = YEAR) -> DataFrame:
+    """The `total` and `layer_count` per cell of the result of `absorb_layers`."""
+    return sum_layers(layers, [*keys, "strip"]).drop("strip")
 
 
 def quirk_effects(lines: DataFrame, weights: DataFrame, grid: Grid) -> DataFrame:
@@ -31,7 +45,8 @@ def quirk_effects(lines: DataFrame, weights: DataFrame, grid: Grid) -> DataFrame
     """
     shapes = weighted_shapes(lines, weights).selectExpr("*", "instr(wkt, ')') = length(wkt) AS survives")
     strips = draw_layers(shapes, grid, [*YEAR, "survives"])
-    fed = strips.join(_absorbing_layers(lines, weights), list(LAYER), "left")
+    absorbing = _absorbing_layers(weighted_shapes(lines, weights, legacy=True), YEAR)
+    fed = strips.join(absorbing, list(LAYER), "left")
     cells = gathered_cells(fed.withColumn("layer_tag", F.coalesce("layer_tag", "tag")), YEAR)
     layers = cells.groupBy(*YEAR, "strip", *CELL, "layer_tag").agg(
         F.expr("max(weight) FILTER (WHERE tag = layer_tag) AS corrected"),
@@ -53,15 +68,11 @@ def quirk_effects(lines: DataFrame, weights: DataFrame, grid: Grid) -> DataFrame
     ).where("cut_effect <> 0 OR absorb_effect <> 0")
 
 
-def _absorbing_layers(lines: DataFrame, weights: DataFrame) -> DataFrame:
-    """Per year and `tag`, each `layer_tag` whose layer takes in its cells, its own included.
-
-    A layer exists in a year once any feature carries its tag, whether or not it can be drawn.
-    """
-    carried = match_weights(parse_features(lines, legacy=True), weights).select(*LAYER).distinct()
-    layers = carried.select(*YEAR, F.col("tag").alias("layer_tag"), names.layer_name("tag").alias("name"))
-    words = listed_tags(weights).select("tag", F.split(names.layer_name("tag"), "_").alias("words"))
-    prefixes = words.selectExpr(
-        "tag", "explode(transform(words, (word, i) -> array_join(slice(words, 1, i + 1), '_'))) AS name"
+def _absorbing_layers(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and carried `tag`, each `layer_tag` whose layer takes in its cells, its own included."""
+    carried = materialize(records.select(*keys, "tag").distinct()).withColumn("name", names.layer_name("tag"))
+    prefixes = carried.selectExpr("*", "split(name, '_') AS words").selectExpr(
+        *keys, "tag", "explode(transform(words, (word, i) -> array_join(slice(words, 1, i + 1), '_'))) AS name"
     )
-    return broadcast_if_small(materialize(layers.join(prefixes, "name").drop("name")))
+    layers = carried.withColumnRenamed("tag", "layer_tag")
+    return broadcast_if_small(layers.join(prefixes, [*keys, "name"]).drop("name"))

@@ -59,17 +59,20 @@ def nested_ways(relations: DataFrame, ways: DataFrame) -> DataFrame:
 
 
 def _descendants(relations: DataFrame) -> DataFrame:
-    """Every (`relation_id`, `child`) with its least `depth`, doubling the known depth in each pass.
+    """Every (`relation_id`, `child`) with its least `depth`.
 
     A shortest path longer than `known` starts with a shortest path of exactly `known` steps, so
-    only those are extended. Cycles end by themselves, as they never shorten a path.
+    only those are extended, by the known paths of up to `stride` steps. Where paths multiply with
+    depth the stride is 1, which avoids finding each one many times over. Along chains it grows, and
+    each pass doubles the depth. Cycles end by themselves, as they never shorten a path.
     """
     children = relations.selectExpr("relation_id", f"explode({member_refs('relation')}) AS child", "1 AS depth")
     paths, known = materialize(children.where("child <> relation_id")), 1
-    while not (longest := paths.where(f"depth = {known}")).isEmpty():
-        onward = paths.selectExpr("relation_id AS child", "child AS target", "depth AS further")
-        longer = join_hot_keys(longest, onward, ["child"], spread_by=["relation_id"]).where("target <> relation_id")
-        candidates = paths.union(longer.selectExpr("relation_id", "target", "depth + further"))
-        paths = materialize(candidates.groupBy("relation_id", "child").agg(F.expr("min(depth) AS depth")))
-        known *= 2
+    while known in (per_depth := dict(paths.groupBy("depth").count().collect())):
+        stride = next((depth for depth in range(1, known) if per_depth[depth + 1] > 2 * per_depth[1]), known)
+        onward = paths.where(f"depth <= {stride}").toDF("child", "target", "further")
+        longer = join_hot_keys(paths.where(f"depth = {known}"), onward, ["child"], spread_by=["relation_id"])
+        found = longer.where("target <> relation_id").selectExpr("relation_id", "target", "depth + further")
+        paths = materialize(paths.union(found).groupBy("relation_id", "child").agg(F.expr("min(depth) AS depth")))
+        known += stride
     return paths

@@ -134,19 +134,22 @@ def _crossings() -> str:
 
 
 def _segments(strokes: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """One row per segment, in cell units, from its north end (x0, y0) to its south end (x1, y1)."""
+    """One row per segment, in cell units, from its north end (x0, y0) to its south end (x1, y1).
+
+    Most segments of a path end in the cell where the one before ended. They add nothing.
+    """
     reach = f"IF(dim = {POINT}, 0, 1)"
     starts = f"IF(size(lons) > 0, sequence(0, size(lons) - 1 - {reach}, IF(is_hatch, 2, 1)), NULL)"
-    return (
-        strokes.selectExpr("*", f"explode({starts}) AS i")
-        .selectExpr("*", f"IF(lats[i] >= lats[i + {reach}], 0, 1) AS flip")
-        .selectExpr(
-            *carried,
-            f"{_x('lons[i + flip]')} AS x0",
-            f"{_y('lats[i + flip]')} AS y0",
-            f"{_x(f'lons[i + {reach} - flip]')} AS x1",
-            f"{_y(f'lats[i + {reach} - flip]')} AS y1",
-        )
+    segments = strokes.selectExpr("*", f"explode({starts}) AS i").selectExpr(
+        *carried,
+        f"i > 0 AND dim <> {POINT} AND NOT is_hatch AS continues",
+        f"{_x('lons[i]')} AS xa",
+        f"{_y('lats[i]')} AS ya",
+        f"{_x(f'lons[i + {reach}]')} AS xb",
+        f"{_y(f'lats[i + {reach}]')} AS yb",
+    )
+    return segments.where("NOT (continues AND floor(xa) = floor(xb) AND floor(ya) = floor(yb))").selectExpr(
+        *carried, "IF(ya <= yb, xa, xb) AS x0", "least(ya, yb) AS y0", "IF(ya <= yb, xb, xa) AS x1", "greatest(ya, yb) AS y1"
     )
 
 

@@ -97,7 +97,7 @@ def rasterize_shards(shard_rows: DataFrame, grid: Grid, units: DataFrame | None
         open_tiles = units.groupBy(*SHARD_FILE).agg(F.expr("collect_set(tile_no) AS open_tiles"))
         rows = join_hot_keys(shard_rows, open_tiles, SHARD_FILE, spread_by=["row_id"])
         framed = on_tiles(usable_shapes(rows), grid).where("array_contains(open_tiles, tile_no)")
-    cells = gathered_cells(burn(framed, [*SHARD_FILE, "burn"]), SHARD_FILE)
+    cells = gathered_cells(burn(framed, [*SHARD_FILE, "burn"]), SHARD_FILE, by_region=True)
     pixels = cells.groupBy(*SHARD_FILE, "strip", *CELL).agg(F.expr("max(burn) AS pixel"))
     return _as_tile_pixels(pixels.withColumns(names.read_shard_name("shard_file")), grid, SHARD_FILE)
 

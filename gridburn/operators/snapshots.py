@@ -74,6 +74,28 @@ def current_files(snapshot_files: DataFrame) -> DataFrame:
     return latest.select("url", "piece_no", "download.*")
 
 
+def download_retries(snapshot_files: DataFrame) -> DataFrame:
+    """One row per piece without a complete file, and how to fetch it again.
+
+    The latest attempt is continued from its last byte if it fell short of a known size. Anything
+    else has to start over.
+    """
+    attempt = "struct(file_id, bigint(coalesce(length(content), 0)) AS bytes, nullif(expected_bytes, 0) AS expected)"
+    attempts = snapshot_files.selectExpr("url", "piece_no", f"{attempt} AS attempt", f"{IS_COMPLETE} AS is_complete")
+    pieces = attempts.groupBy("url", "piece_no").agg(
+        F.expr("count(*) AS attempt_count"), F.expr("count_if(is_complete) AS done"), F.expr("max(attempt) AS latest")
+    )
+    resume_from = "IF(latest.bytes < latest.expected, latest.bytes, 0)"
+    return pieces.where("done = 0").selectExpr(
+        "url",
+        "piece_no",
+        "attempt_count",
+        f"IF({resume_from} > 0, 'resume', 'restart') AS action",
+        f"{resume_from} AS resume_from",
+        f"latest.expected - {resume_from} AS bytes_left",
+    )
+
+
 def verify_downloads(picks: DataFrame, pieces: DataFrame) -> DataFrame:
     """The `status` of each picked snapshot given its `current_files`, and its provenance if ready."""
     snapshots = pieces.groupBy("url").agg(

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridburn.runtime import clustered
+
 STRIP = ("cell_row", "strip")
 
 
@@ -43,10 +45,13 @@ def strip_cells(strips: DataFrame) -> DataFrame:
     return bits.selectExpr("*", "strip * 64 + bit AS cell_col")
 
 
-def gathered_cells(strips: DataFrame, keys: Sequence[str]) -> DataFrame:
+def gathered_cells(strips: DataFrame, keys: Sequence[str], by_region: bool = False) -> DataFrame:
     """Like `strip_cells`, after bringing all rows of a key and strip into one partition.
 
     Aggregations that group by the keys, `strip` and the cell then need no shuffle of cells.
-    `strips` must be united, so that a strip has no more rows than there are layers.
+    `strips` must be united, so that a strip has no more rows than there are layers. With
+    `by_region` a partition is a band of columns, which reaches few tiles.
     """
+    if by_region:
+        return strip_cells(clustered(strips, *keys[:1], "strip", "cell_row", *keys[1:]))
     return strip_cells(strips.repartition(*keys, *STRIP))

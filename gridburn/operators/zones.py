@@ -7,21 +7,23 @@ from pyspark.sql import functions as F
 
 from gridburn.grid import CELL, Grid
 from gridburn.operators.joins import join_hot_keys
-from gridburn.operators.layers import YEAR, sum_layers
+from gridburn.operators.layers import YEAR, sum_layers, sum_strips
 from gridburn.operators.rasterize import burn, on_grid
 from gridburn.operators.strips import STRIP, cells_as_strips
 from gridburn.runtime import materialize
 
 
-def zonal_stats(zones: DataFrame, totals: DataFrame, grid: Grid, zone_id: str) -> DataFrame:
-    """Summarise the totals of its own year over the cells that each decoded zone touches.
+def zonal_stats(zones: DataFrame, strips: DataFrame, grid: Grid, zone_id: str) -> DataFrame:
+    """Summarise the total of drawn layers over the cells that each decoded zone touches in its year.
 
-    Zones stay packed in strips, so the cost follows their scored cells rather than their area.
+    Zones stay packed in strips, so the cost follows their scored cells rather than their area, and
+    layers are only added up where some zone lies.
     """
-    zone = [zone_id, *YEAR]
+    zone, place = [zone_id, *YEAR], [*YEAR, *STRIP]
     covered = materialize(burn(on_grid(zones, grid), zone).withColumnRenamed("mask", "zone_mask"))
     sizes = covered.groupBy(zone).agg(F.expr("sum(bit_count(zone_mask)) AS zone_cells"))
-    inside = join_hot_keys(covered, cells_as_strips(totals), [*YEAR, *STRIP], spread_by=[zone_id])
+    totals = sum_strips(strips.join(covered.select(place).distinct(), place, "left_semi"))
+    inside = join_hot_keys(covered, cells_as_strips(totals), place, spread_by=[zone_id])
     return summarise_zones(sizes, inside.where("(zone_mask & mask) <> 0"), zone, "zone_cells")
 
 

@@ -77,8 +77,8 @@ def reserve_zonal_stats(
     key, _, value = zone_tag.partition("=")
     mentions = load(spark, data_dir, "feature_lines").where(F.col("line").contains(value))
     reserves = features.parse_features(mentions).where(F.try_element_at("tags", F.lit(key)) == value)
-    totals = layers.sum_strips(layers.draw_layers(load_shapes(spark, data_dir), grid))
-    return zones.zonal_stats(features.decode_wkt(reserves), totals, grid, "line_no")
+    strips = layers.draw_layers(load_shapes(spark, data_dir), grid)
+    return zones.zonal_stats(features.decode_wkt(reserves), strips, grid, "line_no")
 
 
 def neighbourhood_pressure(spark: SparkSession, data_dir: str, radius: int = 3) -> DataFrame:

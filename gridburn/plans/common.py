@@ -10,7 +10,7 @@ from gridburn.grid import STANDARD_GRID, Grid
 from gridburn.operators import features, layers, snapshots
 from gridburn.operators.entities import MapData
 from gridburn.operators.layers import YEAR
-from gridburn.runtime import materialize, task_count
+from gridburn.runtime import clustered, materialize
 from gridburn.sources.store import Table, write_report
 from gridburn.sources.tables import load, load_for_decoding
 
@@ -67,16 +67,11 @@ def verify_and_record(picks: DataFrame, pieces: DataFrame, out: str) -> DataFram
     return statuses
 
 
-def clustered(rows: DataFrame, *columns: str) -> DataFrame:
-    """Rows in ranges of the columns, so that a small folder gets one file and a large one many."""
-    return rows.repartitionByRange(task_count(rows.sparkSession), *columns)
-
-
 def write_layers(strips: DataFrame, path: str, grid: Grid, keys: Sequence[str] = YEAR) -> Table:
     """Store drawn layers as cells, with a folder per key and tag."""
-    cells = layers.layer_cells(clustered(strips, *keys, "tag", "cell_row"), keys)
-    table = Table(strips.sparkSession, path, [*keys, "layer"])
-    return table.write(cells.withColumn("layer", names.folder_name("tag")), grid=grid.definition())
+    folders = [*keys, "layer"]
+    named = clustered(strips, *keys, "tag", "cell_row").withColumn("layer", names.folder_name("tag"))
+    return Table(strips.sparkSession, path, folders).write(layers.layer_cells(named, folders), grid=grid.definition())
 
 
 def write_raster(cells: DataFrame, path: str, grid: Grid, partition_by: Sequence[str] = YEAR) -> DataFrame:

@@ -7,7 +7,7 @@ from gridburn.functions import geometry, names
 from gridburn.grid import CELL, SMALL_TILE_GRID, STANDARD_GRID, Grid
 from gridburn.operators import changes, features, layers, rasterize, shards, strips
 from gridburn.operators.layers import YEAR
-from gridburn.plans.common import clustered, load_pixels, write_raster
+from gridburn.plans.common import load_pixels, write_raster
 from gridburn.runtime import materialize, output_folder
 from gridburn.sources.store import Table, UnitTable
 from gridburn.sources.tables import input_fingerprint, load, load_for_decoding
@@ -81,7 +81,7 @@ def rasterize_shards(
     if not rasters.is_finished(wanted):
         pending = rasters.pending(wanted)
         pixels = shards.rasterize_shards(rows, grid, pending if tiles or rasters.version else None)
-        rasters.replace(clustered(pixels, *YEAR, "tile_no", "px_row"), pending, grid=grid.definition())
+        rasters.replace(pixels, pending, grid=grid.definition())
     return rasters.read().drop("shard")
 
 

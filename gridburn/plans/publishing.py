@@ -43,7 +43,7 @@ def publish_rasters(
     """Publish the totals and, unless `merged_only`, the tag layers that neither catalog nor store has.
 
     Returns the manifest, which is also written as JSON per year: one row per attempted asset,
-    imported or failed. Its `value_sum` is taken before pixels are capped to a byte.
+    imported or failed.
     """
     grid, out = STANDARD_GRID, output_folder(spark, out_dir)
     store = AssetStore(spark, store_dir or f"{out}/store")

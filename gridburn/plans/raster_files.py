@@ -8,22 +8,25 @@ from pyspark.sql import functions as F
 
 from gridburn.functions import names
 from gridburn.grid import SMALL_TILE_GRID, STANDARD_GRID, Grid
-from gridburn.operators import assets, layers
+from gridburn.operators import assets, layers, shards
 from gridburn.operators.layers import YEAR
-from gridburn.plans.common import clustered, load_totals
-from gridburn.runtime import materialize, output_folder
+from gridburn.plans.common import load_totals
+from gridburn.runtime import clustered, materialize, output_folder
 from gridburn.sources import files, geotiff
 from gridburn.sources.store import Table, write_report
-from gridburn.sources.tables import load, load_for_decoding
+from gridburn.sources.tables import load, load_files, load_for_decoding
 
 
-def _raster_files(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
-    return geotiff.read_folder(spark, folder) if folder else load_for_decoding(spark, data_dir, "raster_files")
+def _scan(spark: SparkSession, data_dir: str, folder: str | None, with_pixels: bool) -> DataFrame:
+    if folder:
+        return geotiff.scan_folder(spark, folder, with_pixels)
+    scanned = geotiff.scan(load_files(spark, data_dir, "raster_files"), with_pixels)
+    return materialize(scanned) if with_pixels else scanned
 
 
 def read_geotiff_headers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """List the size, georeferencing and bands of every raster file, and whether all of it decodes."""
-    headers = geotiff.headers(geotiff.scan(_raster_files(spark, data_dir, folder), with_pixels=False))
+    headers = geotiff.headers(_scan(spark, data_dir, folder, with_pixels=False))
     return headers.select("file_path", "readable", "width", "height", "bands", "epsg", "res", "west", "north", "nodata")
 
 
@@ -31,7 +34,7 @@ def read_geotiff_cells(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Scan raster files into one row per pixel with a value, and report the unreadable files."""
-    scanned = materialize(geotiff.scan(_raster_files(spark, data_dir, folder)))
+    scanned = _scan(spark, data_dir, folder, with_pixels=True)
     unreadable = geotiff.headers(scanned).where("NOT readable").select("file_path", "error")
     write_report(unreadable, f"{output_folder(spark, out_dir)}/unreadable_rasters")
     return geotiff.pixels(scanned).selectExpr(
@@ -48,10 +51,10 @@ def check_raster_files(
     spark: SparkSession, data_dir: str, folder: str | None = None, grid: Grid = SMALL_TILE_GRID
 ) -> DataFrame:
     """Find the tile rasters that must not be merged, and why. Having no raster at all is an error."""
-    raster_files = _raster_files(spark, data_dir, folder)
-    if (raster_files if folder else load(spark, data_dir, "raster_files")).isEmpty():
+    listed = files.list_files(spark, folder, (".tif",)) if folder else load(spark, data_dir, "raster_files")
+    if listed.isEmpty():
         raise ValueError(f"there are no raster files in {folder or data_dir}")
-    checked = geotiff.check_tiles(geotiff.scan(raster_files, with_pixels=False), grid)
+    checked = geotiff.check_tiles(_scan(spark, data_dir, folder, with_pixels=False), grid)
     return checked.selectExpr("file_path", "explode(problems) AS problem")
 
 
@@ -67,7 +70,7 @@ def merge_raster_files(
     Files that are unreadable or do not match their tile are quarantined with their problems.
     """
     out = output_folder(spark, out_dir)
-    checked = geotiff.check_tiles(materialize(geotiff.scan(_raster_files(spark, data_dir, folder))), grid)
+    checked = geotiff.check_tiles(_scan(spark, data_dir, folder, with_pixels=True), grid)
     rejected = geotiff.headers(checked).where("size(problems) > 0").select("file_path", "problems", "error")
     write_report(rejected, f"{out}/quarantined_rasters")
 
@@ -88,7 +91,7 @@ def write_geotiff_tiles(
     """Export each year's total as byte GeoTIFF tiles. One row per file, with what reading it back gives."""
     path = f"{output_folder(spark, out_dir)}/total_geotiff"
     written = _export_totals(load_totals(spark, data_dir), STANDARD_GRID, path, overflow)
-    checksums = geotiff.checksums(geotiff.scan(geotiff.fetch(written)))
+    checksums = geotiff.checksums(geotiff.scan_paths(written.withColumnRenamed("block_bytes", "length")))
     return written.select(*YEAR, "tile_no", "file_path").join(checksums, "file_path").selectExpr(
         *YEAR,
         "tile_no",
@@ -104,9 +107,29 @@ def write_geotiff_tiles(
     )
 
 
+def write_shard_rasters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, grid: Grid = SMALL_TILE_GRID
+) -> DataFrame:
+    """Draw each CSV shard onto the tiles that it reaches, as one GeoTIFF file per shard and tile.
+
+    The files are laid out as `YEAR/rasters/tile_N/STEM.tif` under a new `folder`, for tools that
+    expect per-shard rasters and for `merge_raster_files`. One row per file.
+    """
+    path = f"{output_folder(spark, out_dir)}/shard_geotiff"
+    folder = F.lit(f"{path}/files/{files.unique_name()}")
+    stem = F.regexp_replace("shard_file", r"\.csv\z", "")
+    file_path = F.format_string("%s/%d/rasters/tile_%03d/%s.tif", folder, "snapshot_year", "tile_no", stem)
+    pixels = shards.rasterize_shards(load_for_decoding(spark, data_dir, "shard_rows"), grid)
+    cells = layers.place_pixels(pixels, grid).withColumnRenamed("pixel", "value")
+    written = geotiff.write_tiles(cells, grid, shards.SHARD_FILE, file_path).select(
+        *shards.SHARD_FILE, "tile_no", "cell_count", "value_sum", folder.alias("folder"), "file_path"
+    )
+    return Table(spark, path).write(written, grid=grid.definition()).read()
+
+
 def _export_totals(totals: DataFrame, grid: Grid, path: str, overflow: str) -> DataFrame:
     """Write one file per year and tile into a new folder, and then commit the list of them."""
     folder = F.concat_ws("/", F.lit(f"{path}/files/{files.unique_name()}"), "snapshot_year")
     file_path = geotiff.tile_path(folder, assets.file_name(F.lit(None), F.lit(grid.res_m)))
-    tiles = geotiff.write_tiles(totals.withColumnRenamed("total", "value"), grid, YEAR, file_path, overflow)
+    tiles = geotiff.write_tiles(totals.withColumnRenamed("total", "value"), grid, YEAR, file_path, geotiff.Profile(overflow))
     return Table(totals.sparkSession, path).write(tiles, grid=grid.definition()).read()

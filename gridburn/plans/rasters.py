@@ -7,8 +7,8 @@ from gridburn.functions import names
 from gridburn.grid import CELL, STANDARD_GRID
 from gridburn.operators import layers
 from gridburn.operators.layers import BYTE_MAX, LAYER, YEAR
-from gridburn.plans.common import clustered, load_layers, load_pixels, load_totals, write_raster
-from gridburn.runtime import output_folder
+from gridburn.plans.common import load_layers, load_pixels, load_totals, write_raster
+from gridburn.runtime import clustered, output_folder
 from gridburn.sources.store import UnitTable
 from gridburn.sources.tables import input_fingerprint, load
 

@@ -10,7 +10,7 @@ from gridburn.plans.common import pick_snapshots, verify_and_record
 from gridburn.runtime import output_folder
 from gridburn.sources import snapshots as scans
 from gridburn.sources.store import write_report
-from gridburn.sources.tables import load, load_for_decoding
+from gridburn.sources.tables import load, load_files
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +35,11 @@ def acquire_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None =
     return verify_and_record(pick_snapshots(spark, data_dir), pieces, output_folder(spark, out_dir))
 
 
+def plan_download_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the snapshot pieces that still have to be fetched, and the byte that each can resume from."""
+    return snapshots.download_retries(load(spark, data_dir, "snapshot_files"))
+
+
 def read_pbf_snapshots(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
@@ -59,7 +64,7 @@ def _read_entities(spark: SparkSession, data_dir: str, out_dir: str | None, fold
     if folder:
         key, scanned = "file_path", scans.scan_folder(spark, folder, (f".{suffix}",))
     else:
-        downloads = load_for_decoding(spark, data_dir, "snapshot_files").where(f"endswith(url, '.{suffix}')")
+        downloads = load_files(spark, data_dir, "snapshot_files").where(f"endswith(url, '.{suffix}')")
         key, scanned = "file_id", scans.scan_downloads(downloads)
     entities, problems = scans.separate_problems(scanned, key)
     write_report(problems, f"{output_folder(spark, out_dir)}/quarantined_{suffix}_files")

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridburn.functions import names
+from gridburn.functions import names, tags
 from gridburn.grid import STANDARD_GRID, Grid
-from gridburn.operators import audits, changes, features, shards
+from gridburn.operators import audits, features, shards
 from gridburn.operators.joins import broadcast_if_small
 from gridburn.plans.common import load_features, load_records, load_shapes
-from gridburn.runtime import output_folder
+from gridburn.runtime import materialize, output_folder
 from gridburn.sources import files, shard_csv
 from gridburn.sources.store import Table, YearTable
 from gridburn.sources.tables import input_fingerprint, load, load_for_decoding
@@ -18,8 +18,9 @@ SHARD_SIZE = 1_000_000
 
 def parse_feature_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every feature's tags, with the number of times that each key stands in its line."""
-    pair_count = "size(pairs.keys) - size(array_remove(pairs.keys, tag_key)) AS pair_count"
-    return features.explode_tags(load_features(spark, data_dir)).selectExpr("line_no", *features.PAIR, pair_count)
+    keyed = load_features(spark, data_dir).withColumn("keys", tags.pair_keys("tag_text"))
+    pair_count = "size(keys) - size(array_remove(keys, tag_key)) AS pair_count"
+    return features.explode_tags(keyed).selectExpr("line_no", *features.PAIR, pair_count)
 
 
 def match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_shards(spark: SparkSession, data_dir: str, shard_size: int = 100) -> DataFrame:
     """Number each year's and tag's records in input order and cut them into shards."""
-    records = load_records(spark, data_dir).select("line_no", "tag", "snapshot_year")
+    records = materialize(load_records(spark, data_dir).select("line_no", "tag", "snapshot_year"))
     return shards.assign_shards(records, shards.line_ranges(load(spark, data_dir, "feature_lines")), shard_size)
 
 
@@ -48,15 +49,19 @@ def split_text_to_shards(
     run = input_fingerprint(spark, data_dir, ["feature_lines", "tag_weights"], shard_size)
     folder = f"{output_folder(spark, out_dir)}/shards/{run}"
     lines = load(spark, data_dir, "feature_lines")
+    line_counts = dict(lines.groupBy("snapshot_year").count().collect())
 
     def split(unfinished: list[int]) -> DataFrame:
         is_unfinished = F.col("snapshot_year").isin(unfinished)
         records = load_records(spark, data_dir).where(is_unfinished)
-        numbered = shards.assign_shards(records, shards.line_ranges(lines.where(is_unfinished)), shard_size)
+        if all(line_counts.get(year, 0) <= shard_size for year in unfinished):
+            numbered = records.withColumn("shard", F.lit(1))
+        else:
+            numbered = shards.assign_shards(records, shards.line_ranges(lines.where(is_unfinished)), shard_size)
         placed = numbered.join(_subfolders(load(spark, data_dir, "tag_weights")), "tag")
         return shard_csv.write_shards(placed, f"{folder}/csv/{files.unique_name()}")
 
-    return YearTable(spark, folder).complete(years or changes.years_of(lines), split).drop("file_path")
+    return YearTable(spark, folder).complete(years or sorted(line_counts), split).drop("file_path")
 
 
 def _subfolders(weights: DataFrame) -> DataFrame:

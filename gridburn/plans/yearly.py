@@ -17,14 +17,15 @@ from gridburn.grid import DEFAULT_TILE_DEG, RES_300M, WORLD, Grid
 from gridburn.operators import assets, entities, features, layers, snapshots
 from gridburn.operators.joins import broadcast_if_small
 from gridburn.operators.layers import LAYER, YEAR
+from gridburn.operators.legacy import absorb_layers, sum_absorbed
 from gridburn.plans.common import pick_snapshots, verify_and_record
 from gridburn.plans.text import SHARD_SIZE
-from gridburn.runtime import materialize, output_folder
+from gridburn.runtime import materialize, output_folder, task_count
 from gridburn.sources import files, geotiff
 from gridburn.sources import snapshots as scans
-from gridburn.sources.asset_store import AssetStore
+from gridburn.sources.asset_store import TRUE_TOTALS, AssetStore
 from gridburn.sources.store import YearTable, write_report
-from gridburn.sources.tables import SCHEMAS, input_fingerprint, load, load_for_decoding
+from gridburn.sources.tables import SCHEMAS, input_fingerprint, load
 from gridburn.sources.weights import read_weights
 
 log = logging.getLogger(__name__)
@@ -42,12 +43,14 @@ def yearly_run(
     tile_deg: int = DEFAULT_TILE_DEG,
     shard_size: int = SHARD_SIZE,
     merged_only: bool = False,
+    legacy: bool = False,
 ) -> DataFrame:
     """Verify, decode, rasterize and publish the snapshot of `year`, or of every requested year.
 
     One row per year and tag layer, and one with a null tag for the total. Its `status` is `skipped`
     if the catalog holds the asset, `withheld` under `merged_only`, `failed - <reason>`, or `imported`.
-    Years that cannot be built are logged and reported with their reason.
+    Years that cannot be built are logged and reported with their reason. With `legacy` the
+    rasters have the quirks of earlier releases, and the total is capped to a byte as theirs was.
     """
     grid, out = Grid.covering(bounds, resolution, tile_deg), output_folder(spark, out_dir)
     pieces = materialize(snapshots.current_files(load(spark, data_dir, "snapshot_files")))
@@ -55,11 +58,11 @@ def yearly_run(
 
     def scan(years: list[int]) -> DataFrame:
         current = _only(verified, years).join(pieces, "url").select(*YEAR, "file_id")
-        downloads = load_for_decoding(spark, data_dir, "snapshot_files").join(broadcast_if_small(current), "file_id")
-        return scans.scan_downloads(downloads, YEAR)
+        downloads = load(spark, data_dir, "snapshot_files").join(broadcast_if_small(current), "file_id")
+        return scans.scan_downloads(downloads.repartition(task_count(spark), "file_id"), YEAR)
 
     inputs = input_fingerprint(spark, data_dir, ["snapshot_listing", "snapshot_files", "tag_weights"])
-    run = _Run(spark, out, f"{out}/stages/{inputs}", load(spark, data_dir, "tag_weights"), grid, shard_size)
+    run = _Run(spark, out, f"{out}/stages/{inputs}", load(spark, data_dir, "tag_weights"), grid, shard_size, legacy)
     tiles = run.build(dict(verified.select(*YEAR, "status").collect()), scan)
     return run.publish(tiles, load(spark, data_dir, "asset_catalog"), merged_only)
 
@@ -75,12 +78,13 @@ def build_from_files(
     tile_deg: int = DEFAULT_TILE_DEG,
     shard_size: int = SHARD_SIZE,
     merged_only: bool = False,
+    legacy: bool = False,
 ) -> DataFrame:
     """Run one year from a folder of PBF or bzip2 XML files and a JSON weight file, with no tables."""
     grid, out = Grid.covering(bounds, resolution, tile_deg), output_folder(spark, out_dir)
     inputs = files.fingerprint(spark, [snapshot_dir, weights_file])
-    run = _Run(spark, out, f"{out}/stages/{inputs}", read_weights(spark, weights_file), grid, shard_size)
-    status = "missing" if files.scan_folder(spark, snapshot_dir, scans.SUFFIXES).isEmpty() else "ready"
+    run = _Run(spark, out, f"{out}/stages/{inputs}", read_weights(spark, weights_file), grid, shard_size, legacy)
+    status = "missing" if files.list_files(spark, snapshot_dir, scans.SUFFIXES).isEmpty() else "ready"
     scanned = scans.scan_folder(spark, snapshot_dir).withColumn("snapshot_year", F.lit(year))
     tiles = run.build({year: status}, lambda years: _only(scanned, years), strict=True)
     return run.publish(tiles, spark.createDataFrame([], SCHEMAS["asset_catalog"]), merged_only)
@@ -98,6 +102,7 @@ class _Run:
     weights: DataFrame
     grid: Grid
     shard_size: int
+    legacy: bool
 
     def build(self, statuses: dict[int, str], scan: Callable[[list[int]], DataFrame], strict: bool = False) -> DataFrame:
         """Take the ready years as far as GeoTIFF files, and return one row per file."""
@@ -107,16 +112,17 @@ class _Run:
         self._report_unbuilt({year: status for year, status in statuses.items() if year not in ready} | undecodable, strict)
 
         years = [year for year in ready if year not in undecodable]
-        on_grid = f"{self.stages}/grid_{self.grid.res_m}m_{files.digest(self.grid)}"
+        mode = f"{self.stages}/{'legacy' if self.legacy else 'corrected'}"
+        on_grid = f"{mode}/grid_{self.grid.res_m}m_{files.digest(self.grid)}"
         definition = self.grid.definition()
-        shapes = YearTable(self.spark, f"{self.stages}/shapes", maxRecordsPerFile=self.shard_size).complete(
+        shapes = YearTable(self.spark, f"{mode}/shapes", maxRecordsPerFile=self.shard_size).complete(
             years, lambda todo: self._weigh(_only(scanned, todo))
         )
         strips = YearTable(self.spark, f"{on_grid}/layers").complete(
             years, lambda todo: layers.draw_layers(_only(shapes, todo), self.grid), grid=definition
         )
         return YearTable(self.spark, f"{on_grid}/tiles").complete(
-            years, lambda todo: self._export(_only(strips, todo)), grid=definition
+            years, lambda todo: self._export(_only(strips, todo), shapes), grid=definition
         )
 
     def _report_unbuilt(self, reasons: dict[int, str], strict: bool) -> None:
@@ -130,13 +136,17 @@ class _Run:
     def _weigh(self, scanned: DataFrame) -> DataFrame:
         assembly = entities.assemble(entities.want_listed_keys(scans.as_map_data(scanned, YEAR), self.weights))
         write_report(assembly.dropped, f"{self.out}/dropped_entities")
-        return features.match_weights(entities.entity_shapes(assembly), self.weights, cut_values=True)
-
-    def _export(self, strips: DataFrame) -> DataFrame:
-        cells = assets.asset_cells(layers.layer_cells(strips), layers.sum_strips(strips))
+        return features.match_weights(entities.entity_shapes(assembly, self.legacy), self.weights, cut_values=True)
+
+    def _export(self, strips: DataFrame, shapes: DataFrame) -> DataFrame:
+        if self.legacy:
+            absorbed = absorb_layers(strips, shapes)
+            cells, profile = assets.asset_cells(absorbed, sum_absorbed(absorbed)), geotiff.Profile()
+        else:
+            cells, profile = assets.asset_cells(layers.layer_cells(strips), layers.sum_strips(strips)), TRUE_TOTALS
         folder = F.concat_ws("/", F.lit(f"{self.out}/geotiff/{files.unique_name()}"), *YEAR, names.folder_name("tag"))
         file_path = geotiff.tile_path(folder, assets.file_name(F.col("tag"), F.lit(self.grid.res_m)))
-        return geotiff.write_tiles(cells, self.grid, LAYER, file_path)
+        return geotiff.write_tiles(cells, self.grid, LAYER, file_path, profile)
 
     def publish(self, tiles: DataFrame, catalog: DataFrame, merged_only: bool) -> DataFrame:
         """Copy the assets that are new into the store, and describe all of them."""

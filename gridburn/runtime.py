@@ -56,10 +56,15 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def clustered(rows: DataFrame, *columns: str) -> DataFrame:
+    """Rows in equal ranges of the columns. Written by folder, a small one gets one file, a large one many."""
+    return rows.repartitionByRange(task_count(rows.sparkSession), *columns)
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed once per row, however often filters mention it.
 
     Spark copies an ordinary column's expression into each filter that it pushes down. It leaves a
     generated column alone.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.expr(f"explode(array({name}))"))

@@ -21,6 +21,9 @@ from gridburn.sources import files, geotiff
 
 ASSET = ("asset_id", "snapshot_year", "tag", "file_name")
 
+# Layers are bytes. A total can exceed 255, and a published one must not lose that.
+TRUE_TOTALS = geotiff.Profile(wide="tag IS NULL")
+
 
 class AssetStore:
     """Publishing is `missing`, then `upload_cells` or `upload_files`, then `register`."""
@@ -45,6 +48,7 @@ class AssetStore:
             grid,
             ASSET,
             geotiff.tile_path(self._path(self._upload)),
+            TRUE_TOTALS,
             keep_going=True,
         )
 

@@ -74,23 +74,18 @@ def create_json(spark: SparkSession, path: str, document: dict) -> None:
         raise FileExistsError(f"{path} was written by another run")
 
 
-def scan_folder(spark: SparkSession, folder: str, suffixes: tuple[str, ...]) -> DataFrame:
-    """The `file_path`, `length` and `content` of the files under a folder that have one of the suffixes.
+def list_files(spark: SparkSession, folder: str, suffixes: tuple[str, ...]) -> DataFrame:
+    """The `file_path` and `length` of the files under a folder that have one of the suffixes.
 
-    Content is only read by plans that use it. Spark passes over empty files, so they are listed
-    separately: an empty file is a failed delivery and must not go unnoticed.
+    Spark's own listing passes over empty files, but a failed delivery must not go unnoticed.
     """
-    pattern = f"*{{{','.join(suffixes)}}}"
-    found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    filled = found.selectExpr("path AS file_path", "length", "content")
     root = qualified(spark, folder)
     system, name = _arrow_path(root)
-    empty = [
-        (root + info.path.removeprefix(name), 0, b"")
-        for info in system.get_file_info(arrow_fs.FileSelector(name, recursive=True))
-        if info.is_file and info.size == 0 and info.path.endswith(suffixes)
-    ]
-    return filled.union(spark.createDataFrame(empty, filled.schema)) if empty else filled
+    entries = system.get_file_info(arrow_fs.FileSelector(name, recursive=True))
+    found = [entry for entry in entries if entry.is_file and entry.path.endswith(suffixes)]
+    paths = pa.array((root + entry.path.removeprefix(name) for entry in found), pa.string())
+    lengths = pa.array((entry.size for entry in found), pa.int64())
+    return spark.createDataFrame(pa.table({"file_path": paths, "length": lengths}))
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str], *settings: object) -> str:

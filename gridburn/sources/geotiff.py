@@ -1,9 +1,10 @@
 """GeoTIFF files as a parallel source and sink of sparse rasters."""
 
-from collections.abc import Iterator, Sequence
+import io
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain, groupby
+from typing import BinaryIO, NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from gridburn.functions import names
 from gridburn.grid import BLOCK_SIDE, EPSG, Grid
+from gridburn.operators.joins import broadcast_if_small
 from gridburn.operators.layers import narrow_to_byte
-from gridburn.runtime import task_count
+from gridburn.runtime import materialize, task_count
 from gridburn.sources import files, tiff
 
 _INTS = pa.list_(pa.int32())
@@ -26,67 +28,84 @@ _SCANNED = pa.schema(
         **dict.fromkeys(tiff.Pixels._fields, _INTS),
     }
 )
+SPLIT_BYTES = 4 << 20
 _BATCH_PIXELS = 1 << 20
 _RES_TOLERANCE = 1e-9
 _CORNER_TOLERANCE_CELLS = 0.001
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The `content` of each `.tif` file under a folder, and its `file_path` within that folder."""
-    below = len(files.qualified(spark, folder)) + 2
-    return files.scan_folder(spark, folder, (".tif",)).selectExpr(f"substr(file_path, {below}) AS file_path", "content")
-
-
-def fetch(listed: DataFrame) -> DataFrame:
-    """The `content` of each listed `file_path`."""
-    paths = listed.select("file_path").repartition(task_count(listed.sparkSession), "file_path")
-    return paths.mapInArrow(_fetch_files, "file_path string, content binary")
+class Profile(NamedTuple):
+    """How rasters are written.
 
+    Samples are bytes, and `overflow` is the policy of `narrow_to_byte`. Rasters whose keys meet the
+    SQL condition `wide` get 32-bit samples instead, and so keep their true values.
+    """
 
-def _fetch_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for path in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
-        with files.open_in_task(path) as file:
-            yield pa.record_batch({"file_path": [path], "content": [file.read()]})
+    overflow: str = "saturate"
+    wide: str = "false"
+    nodata: int | None = None
 
 
 def scan(raster_files: DataFrame, with_pixels: bool = True) -> DataFrame:
     """Decode rows of `file_path` and `content`. Pass the result to `headers` and `pixels`."""
+    return _scan(raster_files.select("file_path", "content"), lambda row: io.BytesIO(row["content"]), with_pixels)
+
+
+def scan_paths(listed: DataFrame, with_pixels: bool = True, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Like `scan`, for rows of `file_path` and `length`. Several tasks share the blocks of a large file."""
+    shares = listed.selectExpr("file_path", f"length div {split_bytes} + 1 AS parts")
+    shares = shares.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+    spread = shares.repartition(task_count(listed.sparkSession), "file_path", "part")
+    scanned = materialize(_scan(spread, lambda row: files.open_in_task(row["file_path"]), with_pixels))
+    failed = scanned.where("error IS NOT NULL").groupBy("file_path", "is_header").agg(F.expr("min(error) AS error"))
+    sound = scanned.join(broadcast_if_small(failed.select("file_path")), "file_path", "left_anti")
+    return sound.unionByName(failed, allowMissingColumns=True)
 
+
+def scan_folder(spark: SparkSession, folder: str, with_pixels: bool = True, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Like `scan`, for the `.tif` files under a folder. Each `file_path` is relative to that folder."""
+    scanned = scan_paths(files.list_files(spark, folder, (".tif",)), with_pixels, split_bytes)
+    return scanned.withColumn("file_path", F.expr(f"substr(file_path, {len(files.qualified(spark, folder)) + 2})"))
+
+
+def _scan(work: DataFrame, open_file: Callable[[dict], BinaryIO], with_pixels: bool) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, weight = [], 0
-            for path, content in zip(*batch.columns):
-                for row in _scan_file(path.as_py(), content.as_py() or b"", with_pixels):
-                    rows.append(row)
-                    weight += len(row.get("values", ()))
-                    if weight >= _BATCH_PIXELS:
-                        yield pa.RecordBatch.from_pylist(rows, _SCANNED)
-                        rows, weight = [], 0
+            for share in batch.to_pylist():
+                with open_file(share) as file:
+                    for row in _scan_share(file, share.get("part", 0), share.get("parts", 1), with_pixels):
+                        rows.append({"file_path": share["file_path"], **row})
+                        weight += len(row.get("values", ()))
+                        if weight >= _BATCH_PIXELS:
+                            yield pa.RecordBatch.from_pylist(rows, _SCANNED)
+                            rows, weight = [], 0
             yield pa.RecordBatch.from_pylist(rows, _SCANNED)
 
-    return raster_files.select("file_path", "content").mapInArrow(decode, from_arrow_schema(_SCANNED))
+    return work.mapInArrow(decode, from_arrow_schema(_SCANNED))
 
 
-def _scan_file(path: str, content: bytes, with_pixels: bool) -> Iterator[dict]:
-    """A header row, then a row per block with pixels.
+def _scan_share(file: BinaryIO, part: int, parts: int, with_pixels: bool) -> Iterator[dict]:
+    """A header row from the first share of a file, and a row per block with pixels.
 
-    No pixel is given out before every block has decoded. A file with too many pixels to hold
-    meanwhile is decoded a second time.
+    No pixel is given out before every block of the share has decoded. A share with too many pixels
+    to hold meanwhile is decoded a second time.
     """
     try:
-        reader, held, seen = tiff.Reader(content), [], 0
-        for block in reader.pixels():
+        reader, held, seen = tiff.Reader(file), [], 0
+        for block in reader.pixels(part, parts):
             seen += len(block.values)
             if seen <= _BATCH_PIXELS:
                 held.append(block)
     except tiff.BAD_CONTENT as error:
-        yield {"file_path": path, "is_header": True, "error": repr(error)}
+        yield {"is_header": True, "error": repr(error)}
         return
-    described = {"file_path": path, **reader.header._asdict()}
-    yield {**described, "is_header": True}
+    header = reader.header._asdict()
+    if part == 0:
+        yield {**header, "is_header": True}
     if with_pixels:
-        for rows, cols, values in held if seen <= _BATCH_PIXELS else reader.pixels():
-            yield {**described, "is_header": False, "rows": rows, "cols": cols, "values": values.astype(np.int32)}
+        for block in held if seen <= _BATCH_PIXELS else reader.pixels(part, parts):
+            yield {**header, "is_header": False, **block._asdict()}
 
 
 def headers(scanned: DataFrame) -> DataFrame:
@@ -136,7 +155,7 @@ def write_tiles(
     grid: Grid,
     keys: Sequence[str],
     file_path: Column,
-    overflow: str = "saturate",
+    profile: Profile = Profile(),
     keep_going: bool = False,
 ) -> DataFrame:
     """A plan that writes one file per key and tile of `value` cells, and yields one row per file.
@@ -150,7 +169,7 @@ def write_tiles(
     """
     file = [*keys, "tile_no"]
     tasks = task_count(cells.sparkSession)
-    blocks = _compressed_blocks(cells, grid, file, overflow, tasks)
+    blocks = _compressed_blocks(cells, grid, file, profile, tasks)
     whole_file = f"OVER (PARTITION BY {', '.join(file)})"
     described = (
         blocks.repartition(tasks, *file)
@@ -161,8 +180,9 @@ def write_tiles(
                        sum(cell_count) {whole_file} AS cell_count,
                        sum(value_sum) {whole_file} AS value_sum,
                        max(max_value) {whole_file} AS max_value,
+                       sum(length(data)) {whole_file} AS block_bytes,
                        string(NULL) AS error) AS file""",
-            f"sum(length(data)) {whole_file} AS block_bytes",
+            "bits",
             "first_row",
             "first_col",
             "last_row - first_row + 1 AS height",
@@ -178,11 +198,11 @@ def write_tiles(
     def write_file(rows: Iterator[dict]) -> dict:
         first = next(rows)
         corner = (west + first["first_col"] * res, north - first["first_row"] * res)
-        header = tiff.Header(first["width"], first["height"], res, res, *corner)
+        header = tiff.Header(first["width"], first["height"], res, res, *corner, nodata=profile.nodata)
         numbered = ((row["block_no"], row["data"]) for row in chain([first], rows))
         try:
             with files.create_in_task(first["file"]["file_path"]) as stream:
-                tiff.write(stream, header, numbered, first["block_bytes"])
+                tiff.write(stream, header, first["bits"], numbered, first["file"]["block_bytes"])
         except OSError as error:
             if not keep_going:
                 raise
@@ -197,14 +217,15 @@ def write_tiles(
     return described.mapInArrow(write_files, written)
 
 
-def _compressed_blocks(cells: DataFrame, grid: Grid, file: Sequence[str], overflow: str, tasks: int) -> DataFrame:
+def _compressed_blocks(cells: DataFrame, grid: Grid, file: Sequence[str], profile: Profile, tasks: int) -> DataFrame:
     row, col = f"(cell_row % {grid.tile_side})", f"(cell_col % {grid.tile_side})"
     block = [*file, "block_row", "block_col"]
-    packed = cells.withColumns({"tile_no": grid.tile_of_cell().cast("int"), "byte": narrow_to_byte("value", overflow)}).selectExpr(
+    sample = F.when(F.expr(profile.wide), F.col("value")).otherwise(narrow_to_byte("value", profile.overflow))
+    packed = cells.withColumns({"tile_no": grid.tile_of_cell().cast("int"), "sample": sample}).selectExpr(
         *file,
         f"{row} div {BLOCK_SIDE} AS block_row",
         f"{col} div {BLOCK_SIDE} AS block_col",
-        f"int(({row} % {BLOCK_SIDE} * {BLOCK_SIDE} + {col} % {BLOCK_SIDE}) << 8 | byte) AS packed",
+        f"(greatest(sample, 0L) * {BLOCK_SIDE} + {row} % {BLOCK_SIDE}) * {BLOCK_SIDE} + {col} % {BLOCK_SIDE} AS packed",
         "bigint(value) AS value",
     )
     filled = packed.repartition(tasks, *block).groupBy(block).agg(
@@ -212,13 +233,17 @@ def _compressed_blocks(cells: DataFrame, grid: Grid, file: Sequence[str], overfl
         F.expr("count(*) AS cell_count"),
         F.expr("sum(value) AS value_sum"),
         F.expr("max(value) AS max_value"),
+        F.expr(f"IF({profile.wide}, 32, 8) AS bits"),
     )
-    return filled.withColumn("data", F.arrow_udf(_compress_batch, "binary")("packed")).drop("packed")
+    return filled.withColumn("data", F.arrow_udf(_compress_batch, "binary")("packed", "bits")).drop("packed")
+
 
+def _compress_batch(blocks: pa.Array, bits: pa.Array) -> pa.Array:
+    def compress(block: pa.ListScalar, sample_bits: int) -> bytes:
+        samples, places = divmod(block.values.to_numpy(), BLOCK_SIDE**2)
+        return tiff.compress_block(places, samples, sample_bits)
 
-def _compress_batch(blocks: pa.Array) -> pa.Array:
-    packed = (block.values.to_numpy() for block in blocks)
-    return pa.array((tiff.compress_block(cells >> 8, cells & 0xFF) for cells in packed), pa.binary())
+    return pa.array(map(compress, blocks, bits.to_pylist()), pa.binary())
 
 
 def tile_path(folder: Column, file_name: str | Column = "file_name") -> Column:

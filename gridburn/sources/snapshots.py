@@ -67,7 +67,7 @@ def scan_folder(spark: SparkSession, folder: str, suffixes: tuple[str, ...] = SU
             with files.open_in_task(row["file_path"]) as file:
                 yield from _decode_range(row["file_path"], file, row["start"], row["stop"])
 
-    listing = files.scan_folder(spark, folder, suffixes).select("file_path", "length")
+    listing = files.list_files(spark, folder, suffixes)
     ranges = listing.mapInArrow(cut, "file_path string, start bigint, stop bigint")
     return _scan(ranges.repartition(task_count(spark), "file_path", "start"), ["file_path"], decode)
 

@@ -1,5 +1,6 @@
-"""Reading and writing one tiled byte GeoTIFF inside a task."""
+"""Reading and writing one tiled GeoTIFF of unsigned integers inside a task."""
 
+import io
 import math
 import struct
 import zlib
@@ -17,10 +18,13 @@ _BLOCK_WIDTH, _BLOCK_HEIGHT, _BLOCK_OFFSETS, _BLOCK_SIZES, _SAMPLE_FORMAT = 322,
 _PIXEL_SCALE, _TIE_POINT, _GEO_KEYS, _NODATA = 33550, 33922, 34735, 42113
 _MODEL_KEY, _RASTER_KEY, _GEOGRAPHIC_KEY, _PROJECTED_KEY = 1024, 1025, 2048, 3072
 _FIELD_TYPES = {1: "u1", 2: "u1", 3: "u2", 4: "u4", 12: "f8", 16: "u8"}
+_SAMPLE_TYPES = {8: "u1", 16: "u2", 32: "u4"}
 _UNCOMPRESSED, _DEFLATE, _OLD_DEFLATE = 1, 8, 32946
 
 BAD_CONTENT = (ValueError, LookupError, ArithmeticError, struct.error, zlib.error)
 
+_empty_blocks: dict[tuple, bytes] = {}
+
 
 class Header(NamedTuple):
     """A raster's size and place. `west` and `north` are the outer corner of its first pixel."""
@@ -47,11 +51,12 @@ class Pixels(NamedTuple):
 class Reader:
     """A classic or BigTIFF file of either byte order. Bad content raises one of `BAD_CONTENT`."""
 
-    def __init__(self, content: bytes):
-        self._content = content
-        self._tags = tags = _read_tags(content)
-        if set(tags[_BITS]) != {8} or self._first(_COMPRESSION) not in (_UNCOMPRESSED, _DEFLATE, _OLD_DEFLATE):
-            raise ValueError("only byte samples, plain or DEFLATE, are supported")
+    def __init__(self, file: BinaryIO):
+        self._file, self._length = file, file.seek(0, io.SEEK_END)
+        self._order = {b"II": "<", b"MM": ">"}[self._read(0, 2)]
+        self._tags = tags = self._read_tags()
+        if self._first(_COMPRESSION) not in (_UNCOMPRESSED, _DEFLATE, _OLD_DEFLATE) or self._first(_SAMPLE_FORMAT) != 1:
+            raise ValueError("only unsigned samples, plain or DEFLATE, are supported")
         keys = tags.get(_GEO_KEYS, [])
         geo = dict(zip(keys[4::4], keys[7::4]))
         (res, res_y), (col, row, _, lon, lat) = tags[_PIXEL_SCALE][:2], tags[_TIE_POINT][:5]
@@ -69,79 +74,84 @@ class Reader:
             nodata=int(nodata) if nodata.is_integer() and abs(nodata) < 2**31 else None,
         )
 
+    def _read(self, offset: int, size: int) -> bytes:
+        if offset + size > self._length:
+            raise ValueError("the file is cut short")
+        self._file.seek(offset)
+        return self._file.read(size)
+
+    def _unpack(self, layout: str, offset: int) -> tuple:
+        return struct.unpack(self._order + layout, self._read(offset, struct.calcsize(self._order + layout)))
+
+    def _read_tags(self) -> dict[int, list]:
+        count_layout, word, word_size = {42: ("H", "I", 4), 43: ("Q", "Q", 8)}[self._unpack("H", 2)[0]]
+        (at,) = self._unpack(word, word_size)
+        (entries,) = self._unpack(count_layout, at)
+        at += struct.calcsize(count_layout)
+        tags = {}
+        for _ in range(entries):
+            tag, field_type, count, offset = self._unpack(f"HH{word}{word}", at)
+            at += 4 + 2 * word_size
+            if field_type in _FIELD_TYPES:
+                dtype = np.dtype(self._order + _FIELD_TYPES[field_type])
+                size = count * dtype.itemsize
+                tags[tag] = np.frombuffer(self._read(offset if size > word_size else at - word_size, size), dtype).tolist()
+        return tags
+
     def _first(self, tag: int) -> int:
         return self._tags.get(tag, [1])[0]
 
-    def pixels(self) -> Iterator[Pixels]:
-        """Decode every block, and yield the pixels of band 1 that are neither 0 nor nodata."""
+    def pixels(self, part: int = 0, parts: int = 1) -> Iterator[Pixels]:
+        """Decode one of `parts` equal shares of band 1, and yield what is neither 0 nor nodata."""
         header, tags = self.header, self._tags
         block_width, block_height = tags[_BLOCK_WIDTH][0], tags[_BLOCK_HEIGHT][0]
-        across, down = math.ceil(header.width / block_width), math.ceil(header.height / block_height)
-        planes = header.bands if self._first(_PLANAR) == 2 else 1
-        extents = zip(range(across * down * planes), tags[_BLOCK_OFFSETS], tags[_BLOCK_SIZES], strict=True)
-        # A sparse file leaves empty blocks out; a compact one lets them all share the same bytes.
-        empty = {(0, 0)}
-        for number, offset, size in extents:
-            if (offset, size) in empty:
+        across = math.ceil(header.width / block_width)
+        count = across * math.ceil(header.height / block_height)
+        shape = (block_height, block_width, 1 if self._first(_PLANAR) == 2 else header.bands)
+        layout = shape, self._order + _SAMPLE_TYPES[tags[_BITS][0]], self._first(_COMPRESSION), self._first(_PREDICTOR)
+        # Most blocks are empty. They are left out, share their place, or repeat the same bytes.
+        empty_extent = (0, 0)
+        for number in range(count * part // parts, count * (part + 1) // parts):
+            extent = tags[_BLOCK_OFFSETS][number], tags[_BLOCK_SIZES][number]
+            if extent in (empty_extent, (0, 0)) or (data := self._read(*extent)) == _empty_blocks.get(layout):
+                empty_extent = extent
                 continue
-            block = self._block(offset, size, (block_height, block_width, header.bands // planes))
+            block = _decode_block(data, *layout)
             places = np.flatnonzero(block != 0)
             if not len(places):
-                empty.add((offset, size))
+                _empty_blocks[layout] = data
                 continue
             rows, cols = np.divmod(places.astype(np.int32), block_width)
             values = block[rows, cols]
             rows += number // across * block_height
             cols += number % across * block_width
             kept = (rows < header.height) & (cols < header.width) & (values != (header.nodata or 0))
-            yield Pixels(rows[kept], cols[kept], values[kept])
-
-    def _block(self, offset: int, size: int, shape: tuple[int, int, int]) -> np.ndarray:
-        data = self._content[offset : offset + size]
-        if len(data) != size:
-            raise ValueError("a block lies beyond the end of the file")
-        if self._first(_COMPRESSION) != _UNCOMPRESSED:
-            data = zlib.decompress(data, bufsize=BLOCK_SIDE**2)
-        band = np.frombuffer(data, np.uint8).reshape(shape)[:, :, 0]
-        return band.cumsum(axis=1, dtype=np.uint8) if self._first(_PREDICTOR) == 2 else band
-
-
-def _read_tags(content: bytes) -> dict[int, list]:
-    order = {b"II": "<", b"MM": ">"}.get(content[:2])
-    if order is None:
-        raise ValueError("not a TIFF file")
-    count_format, word = {42: ("H", "I"), 43: ("Q", "Q")}[struct.unpack_from(order + "H", content, 2)[0]]
-    word_size = struct.calcsize(order + word)
-    (at,) = struct.unpack_from(order + word, content, word_size)
-    (entries,) = struct.unpack_from(order + count_format, content, at)
-    at += struct.calcsize(order + count_format)
-    tags = {}
-    for _ in range(entries):
-        tag, field_type, count, offset = struct.unpack_from(f"{order}HH{word}{word}", content, at)
-        at += 4 + 2 * word_size
-        if field_type in _FIELD_TYPES:
-            dtype = np.dtype(order + _FIELD_TYPES[field_type])
-            start = at - word_size if count * dtype.itemsize <= word_size else offset
-            tags[tag] = np.frombuffer(content, dtype, count, start).tolist()
-    return tags
-
-
-def compress_block(places: np.ndarray, values: np.ndarray) -> bytes:
+            yield Pixels(rows[kept], cols[kept], values[kept].astype(np.int32))
+
+
+def _decode_block(data: bytes, shape: tuple[int, int, int], dtype: str, compression: int, predictor: int) -> np.ndarray:
+    if compression != _UNCOMPRESSED:
+        data = zlib.decompress(data, bufsize=BLOCK_SIDE**2)
+    band = np.frombuffer(data, dtype).reshape(shape)[:, :, 0]
+    return band.cumsum(axis=1).astype(dtype) if predictor == 2 else band
+
+
+def compress_block(places: np.ndarray, values: np.ndarray, bits: int) -> bytes:
     """A DEFLATE block that holds `values` at `places`, counted row by row, and 0 elsewhere."""
-    block = np.zeros(BLOCK_SIDE**2, np.uint8)
+    block = np.zeros(BLOCK_SIDE**2, "<" + _SAMPLE_TYPES[bits])
     block[places] = values
     # Run-length matching is both the fastest and the tightest choice for mostly empty blocks.
     deflate = zlib.compressobj(strategy=zlib.Z_RLE)
     return deflate.compress(block) + deflate.flush()
 
 
-def write(stream: BinaryIO, header: Header, blocks: Iterable[tuple[int, bytes]], block_bytes: int) -> None:
+def write(stream: BinaryIO, header: Header, bits: int, blocks: Iterable[tuple[int, bytes]], block_bytes: int) -> None:
     """Write a one-band BigTIFF from numbered `compress_block` results of `block_bytes` in all.
 
     Knowing that size up front puts the directory after the data without seeking back, so blocks
     stream through. All other blocks point at one shared block of zeros.
     """
-    zeros = compress_block(np.empty(0, np.int64), np.empty(0, np.uint8))
+    zeros = compress_block(np.empty(0, np.int64), np.empty(0), bits)
     end = 16 + len(zeros) + block_bytes
     padding = -end % 8
     stream.write(struct.pack("<2sHHHQ", b"II", 43, 8, 0, end + padding) + zeros)
@@ -153,13 +163,13 @@ def write(stream: BinaryIO, header: Header, blocks: Iterable[tuple[int, bytes]],
         stream.write(data)
         at += len(data)
 
-    short, long, double, long8 = 3, 4, 12, 16
+    text, short, long, double, long8 = 2, 3, 4, 12, 16
     geographic, pixel_is_area = 2, 1
     geo_keys = [(_MODEL_KEY, geographic), (_RASTER_KEY, pixel_is_area), (_GEOGRAPHIC_KEY, header.epsg)]
     tags = {
         _WIDTH: (long, [header.width]),
         _HEIGHT: (long, [header.height]),
-        _BITS: (short, [8]),
+        _BITS: (short, [bits]),
         _COMPRESSION: (short, [_DEFLATE]),
         _PHOTOMETRIC: (short, [1]),
         _SAMPLES: (short, [1]),
@@ -173,6 +183,8 @@ def write(stream: BinaryIO, header: Header, blocks: Iterable[tuple[int, bytes]],
         _TIE_POINT: (double, [0, 0, 0, header.west, header.north, 0]),
         _GEO_KEYS: (short, [1, 1, 0, len(geo_keys), *(n for key, value in geo_keys for n in (key, 0, 1, value))]),
     }
+    if header.nodata is not None:
+        tags[_NODATA] = (text, list(f"{header.nodata}\0".encode()))
     stream.write(bytes(padding) + _directory(tags, end + padding))
 
 

@@ -11,7 +11,7 @@ from gridburn.grid import BLOCK, CELL, STANDARD_GRID, block_of_cell
 from gridburn.operators import features, layers, strips
 from gridburn.operators.layers import LAYER, YEAR
 from gridburn.plans.text import SHARD_SIZE
-from gridburn.runtime import output_folder
+from gridburn.runtime import clustered, materialize, output_folder
 from gridburn.sources import shard_csv
 from gridburn.sources.store import UnitTable
 from gridburn.sources.tables import load, load_stream
@@ -29,26 +29,25 @@ def stream_infrastructure_index(
 ) -> DataFrame:
     """Keep the index current while feature lines arrive, so that finished regions can be used early.
 
-    Each stored cell remembers its tags, so a tag that reaches it again adds nothing.
+    The stored table has the totals in one folder and the layers behind them in another. Both are
+    committed together, and a tag that reaches a cell again adds nothing.
     """
     weights = load(spark, data_dir, "tag_weights")
 
-    def score(cells: DataFrame) -> DataFrame:
-        tagged = cells.groupBy(*YEAR, "strip", *CELL).agg(F.expr("sort_array(collect_set((tag, weight))) AS tags"))
-        return tagged.withColumns(block_of_cell()).selectExpr(
-            "*", "aggregate(tags, 0L, (sum, t) -> sum + t.weight) AS total", "size(tags) AS layer_count"
-        )
+    def with_totals(drawn: DataFrame) -> DataFrame:
+        state = drawn.selectExpr("*", "strip * 64 AS cell_col", "'layers' AS part")
+        totals = layers.sum_strips(drawn).selectExpr("*", "'totals' AS part")
+        return state.unionByName(totals, allowMissingColumns=True).withColumns(block_of_cell())
 
     def summarise(lines: DataFrame) -> DataFrame:
-        drawn = layers.draw_layers(features.weighted_shapes(lines, weights), STANDARD_GRID)
-        return score(strips.gathered_cells(drawn, YEAR))
+        return with_totals(materialize(layers.draw_layers(features.weighted_shapes(lines, weights), STANDARD_GRID)))
 
-    def merge(cells: DataFrame) -> DataFrame:
-        return score(cells.selectExpr(*YEAR, "strip", *CELL, "inline(tags)"))
+    def merge(rows: DataFrame) -> DataFrame:
+        return with_totals(strips.unite(rows.where("part = 'layers'"), [*LAYER, "weight"]))
 
-    table = UnitTable(spark, f"{output_folder(spark, out_dir)}/live_index", [*YEAR, *BLOCK], YEAR)
-    lines = load_stream(spark, data_dir, "feature_lines", files_per_batch)
-    return sinks.upsert_stream(lines, table, summarise, merge, follow).select(*YEAR, *CELL, "total", "layer_count")
+    table = UnitTable(spark, f"{output_folder(spark, out_dir)}/live_index", [*YEAR, *BLOCK], ["part", *YEAR])
+    stored = sinks.upsert_stream(load_stream(spark, data_dir, "feature_lines", files_per_batch), table, summarise, merge, follow)
+    return stored.where("part = 'totals'").select(*YEAR, *CELL, "total", "layer_count")
 
 
 def stream_mosaic_layers(
@@ -121,8 +120,7 @@ def stream_split_to_shards(
     folder = f"{output_folder(spark, out_dir)}/live_shards"
     lines = load_stream(spark, data_dir, "feature_lines", files_per_batch)
     records = features.match_weights(features.parse_features(lines), load(spark, data_dir, "tag_weights"))
-    # Line numbers are unique, so this gives no task more than one shard's worth of a tag at a time.
-    gathered = records.repartition(*LAYER, F.expr(f"line_no div {shard_size}"))
+    gathered = clustered(records, *LAYER, "line_no")
     rows = gathered.selectExpr("wkt AS WKT", "weight AS BURN", *YEAR, "url_encode(tag) AS tag")
     options = {"path": f"{folder}/csv", "header": True, "escape": '"'}
     writer = rows.writeStream.format("csv").partitionBy(*LAYER).options(**options, maxRecordsPerFile=shard_size)

@@ -137,7 +137,8 @@ def _read_tiff(content):
     pixels, blocks = {}, {}
     for (top, left), offset, size in zip(corners, tags[324], tags[325], strict=True):
         if offset not in blocks:
-            block = np.frombuffer(zlib.decompress(content[offset : offset + size]), np.uint8).reshape(256, 256, bands)
+            data = zlib.decompress(content[offset : offset + size])
+            block = np.frombuffer(data, f"<u{tags[258][0] // 8}").reshape(256, 256, bands)
             blocks[offset] = [(r, c, int(block[r, c, 0])) for r, c in np.argwhere(block[:, :, 0]).tolist()]
         for row, col, value in blocks[offset]:
             if top + row < height and left + col < width and value != nodata:

@@ -7,7 +7,7 @@ from functools import cache
 
 from tests.model.formats import read_snapshot
 from tests.model.geometry import STANDARD, Shape, touched
-from tests.model.text import grouped, layer_name, run_end, weights_of
+from tests.model.text import absorbed, grouped, layer_name, run_end, weights_of
 
 
 class World:
@@ -74,14 +74,15 @@ class World:
                 rings = tuple(self.path(nodes) for _, nodes in self.rings(area))
                 yield "relation", area, self.relations[area].tags, Shape(polygons=(rings,))
 
-    def tags_by_cell(self, weights, frame=STANDARD):
-        listed, cells = {tuple(tag.split("=", 1)): tag for tag in weights}, defaultdict(dict)
+    def tags_by_cell(self, weights, frame=STANDARD, legacy=False):
+        listed, cells, layers = {tuple(tag.split("=", 1)): tag for tag in weights}, defaultdict(dict), set()
         for _, _, tags, shape in self.features():
             for key, value in tags.items():
                 if value and (value := value[: run_end(value, 0, "_:-./%")]) and (tag := listed.get((key, value))):
-                    for cell in touched(shape, frame):
+                    layers.add(tag)
+                    for cell in touched(shape._replace(polygons=()) if legacy else shape, frame):
                         cells[cell][tag] = weights[tag]
-        return cells
+        return {cell: absorbed(tags, layers) for cell, tags in cells.items()} if legacy else cells
 
 
 @cache
@@ -93,11 +94,15 @@ def world_of(tables):
     )
 
 
-def index_from_entities(tables):
-    cells = world_of(tables).tags_by_cell(weights_of(tables))
+def index_from_entities(tables, legacy=False):
+    cells = world_of(tables).tags_by_cell(weights_of(tables), legacy=legacy)
     return [(*cell, sum(tags.values()), len(tags)) for cell, tags in cells.items()]
 
 
+def index_from_entities_legacy(tables):
+    return index_from_entities(tables, legacy=True)
+
+
 def stitch_relation_rings(tables):
     world = world_of(tables)
     whole = [area for area in world.areas if not world.area_problem(area)]
@@ -156,6 +161,17 @@ def is_complete(file):
     return bool(file.content) and ((file.expected_bytes or 0) <= 0 or file.expected_bytes == len(file.content))
 
 
+def plan_download_retries(tables):
+    rows = []
+    for piece, attempts in grouped(((file.url, file.piece_no), file) for file in tables.snapshot_files).items():
+        if not any(map(is_complete, attempts)):
+            last = max(attempts, key=lambda file: file.file_id)
+            have, expected = len(last.content or b""), last.expected_bytes or None
+            plan = ("resume", have, expected - have) if expected and 0 < have < expected else ("restart", 0, expected)
+            rows.append((*piece, len(attempts), *plan))
+    return rows
+
+
 def _read_snapshots(tables, suffix):
     rows = []
     for file in tables.snapshot_files:
@@ -182,7 +198,7 @@ def asset_names(year, tag, metres=300):
     return f"catalog/infra/{year}/{collection}{re.sub('[^-0-9A-Z_a-z]', '_', stem)}", stem + ".tif"
 
 
-def yearly_run(tables, frame=STANDARD, metres=300):
+def yearly_run(tables, frame=STANDARD, metres=300, legacy=False):
     catalog, rows = {row.asset_id for row in tables.asset_catalog}, []
     for year, status, url, *_ in tables.sql_rows("acquire_snapshots"):
         downloads = sorted(tables.snapshot_files, key=lambda file: file.file_id)
@@ -191,7 +207,7 @@ def yearly_run(tables, frame=STANDARD, metres=300):
         if status != "ready" or None in pieces:
             continue
         world = World(*({e.id: e for piece in pieces for e in piece if e.kind == kind} for kind in ("node", "way", "relation")))
-        cells = world.tags_by_cell(weights_of(tables), frame).values()
+        cells = world.tags_by_cell(weights_of(tables), frame, legacy).values()
         for tag, values in grouped(pair for tags in cells for pair in [*tags.items(), (None, sum(tags.values()))]).items():
             asset_id, _ = asset_names(year, tag, metres)
             status = "skipped" if asset_id in catalog else "imported"

@@ -110,20 +110,22 @@ def infrastructure_index_100m(tables):
     return [(y, r, c, r // 33_396 * 12 + c // 33_396 + 1, total) for (y, r, c), total in index(tables, frame=FINE).items()]
 
 
+@cache
+def _takes_in(layer, tag):
+    return (layer_name(tag) + "_").startswith(layer_name(layer) + "_")
+
+
+def absorbed(tags, layers):
+    """The value of each layer in a cell that the given tags touch, when layers absorb by name."""
+    values = grouped((layer, weight) for layer in layers for tag, weight in tags.items() if _takes_in(layer, tag))
+    return {layer: max(weights) for layer, weights in values.items()}
+
+
 @cache
 def infrastructure_index_legacy(tables):
-    layers = {(f.snapshot_year, tag) for f in features(tables, True) for tag in f.listed}
-    absorbers = grouped(
-        ((year, tag), layer)
-        for year, layer in layers
-        for tag in weights_of(tables)
-        if (layer_name(tag) + "_").startswith(layer_name(layer) + "_")
-    )
-    rows = []
-    for cell, tags in tags_by_cell(tables, legacy=True).items():
-        values = grouped((layer, weight) for tag, weight in tags.items() for layer in absorbers[cell[0], tag])
-        rows.append((*cell, sum(map(max, values.values())), len(values)))
-    return rows
+    layers = grouped({(f.snapshot_year, tag) for f in features(tables, True) for tag in f.listed})
+    cells = {cell: absorbed(tags, layers[cell[0]]) for cell, tags in tags_by_cell(tables, legacy=True).items()}
+    return [(*cell, sum(values.values()), len(values)) for cell, values in cells.items()]
 
 
 def legacy_index_difference(tables):

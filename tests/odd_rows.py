@@ -253,6 +253,9 @@ def snapshot_files():
         ("cache/2022.pbf", 1, None, 0, whole + whole[:-1]),
         ("m/2020.pbf", 0, None, 0, whole),
         ("m/2020.pbf", 1, None, 0, b""),
+        ("m/2024.bz2", 0, len(xml), 0, xml[:20]),
+        ("m/2024.bz2", 0, len(xml), 20, xml[:50]),
+        ("m/2024.bz2", 1, 5, 0, xml),
     ]
     return [(n, url, piece, NOON + timedelta(days=n), *rest) for n, (url, piece, *rest) in enumerate(downloads)]
 

@@ -17,6 +17,7 @@ from gridburn.sources import feature_text, geotiff, osm_pbf, osm_xml, shard_csv,
 from gridburn.sources import snapshots as scans
 from tests import encoders
 from tests.model import formats, rasters, text
+from tests.model.geometry import touched
 from tests.odd_rows import NODES, RELATIONS, WAYS
 from tests.support import assert_same_rows, report_rows, rows_of
 
@@ -90,7 +91,8 @@ def test_bad_downloads_are_quarantined(spark, built, tmp_path):
 @pytest.mark.parametrize("layout", [{"big": False}, {"order": ">"}, {"big": False, "order": ">"}, {"predictor": 2}])
 def test_other_tiff_layouts_are_read(layout):
     pixels = {(0, 0): 1, (5, 299): 255, (259, 7): 30}
-    reader = tiff.Reader(encoders.tiff({**pixels, (1, 1): 9}, (300, 260), (-3.5, 7.0), 0.5, bands=3, nodata=9, **layout))
+    content = encoders.tiff({**pixels, (1, 1): 9}, (300, 260), (-3.5, 7.0), 0.5, bands=3, nodata=9, **layout)
+    reader = tiff.Reader(io.BytesIO(content))
     assert reader.header == tiff.Header(300, 260, 0.5, 0.5, -3.5, 7.0, bands=3, epsg=4326, nodata=9)
     assert {(r, c): value for block in reader.pixels() for r, c, value in zip(*block)} == pixels
 
@@ -110,8 +112,41 @@ def test_written_tiles_hold_exactly_their_cells(spark, tmp_path):
         found |= {(top + r) * 1300 + left + c: value for (r, c), value in raster.pixels.items()}
     assert len(written) == len(list(tmp_path.iterdir())) == 4
     assert found == {n: min(n % 301, 255) for n in range(1300 * 1150) if n % 301}
-    scanned = geotiff.pixels(geotiff.scan(geotiff.read_folder(spark, str(tmp_path))))
-    assert tuple(scanned.selectExpr("count(*)", "sum(pixel)").first()) == (len(found), sum(found.values()))
+    for split_bytes in (geotiff.SPLIT_BYTES, 2000):
+        scanned = geotiff.pixels(geotiff.scan_folder(spark, str(tmp_path), split_bytes=split_bytes))
+        assert tuple(scanned.selectExpr("count(*)", "sum(pixel)").first()) == (len(found), sum(found.values()))
+
+
+def test_a_damaged_share_withdraws_the_whole_file(spark, tmp_path):
+    content = encoders.tiff({(0, 0): 1, (600, 600): 2}, (700, 700), (0, 0), 1)
+    (tmp_path / "sound.tif").write_bytes(content)
+    (tmp_path / "cut.tif").write_bytes(content[:-200])
+    scanned = geotiff.scan_folder(spark, str(tmp_path), split_bytes=500)
+    assert_same_rows(geotiff.headers(scanned).select("file_path", "readable"), [("sound.tif", True), ("cut.tif", False)])
+    assert_same_rows(geotiff.pixels(scanned).select("file_path", "pixel"), [("sound.tif", 1), ("sound.tif", 2)])
+
+
+@pytest.mark.parametrize(
+    ("profile", "value"),
+    [(geotiff.Profile(), 255), (geotiff.Profile("wrap", nodata=0), 112), (geotiff.Profile(wide="true"), 70_000)],
+)
+def test_the_profile_decides_what_becomes_of_a_large_value(spark, tmp_path, profile, value):
+    cells = spark.sql("SELECT 1L AS cell_row, 2L AS cell_col, 70000 AS value")
+    geotiff.write_tiles(cells, Grid(0.0, 0.0, 1.0, 9, 9, 9), [], F.lit(str(tmp_path / "a.tif")), profile).collect()
+    raster = formats.read_tiff((tmp_path / "a.tif").read_bytes())
+    assert (raster.pixels, raster.nodata) == ({(1, 2): value}, profile.nodata)
+    assert_same_rows(geotiff.pixels(geotiff.scan_folder(spark, str(tmp_path))).select("pixel"), [(value,)])
+
+
+def test_shard_rasters_merge_back_to_what_the_shards_draw(spark, built):
+    (folder,) = raster_files.write_shard_rasters(spark, built.folder).select("folder").first()
+    drawn = rasters.stacked(
+        ((row.snapshot_year, *cell), rasters.shard_name(row.shard_file)[0], row.burn)
+        for row, shape in rasters.usable(built)
+        for cell in touched(shape)
+    )
+    merged = raster_files.merge_raster_files(spark, "", folder=folder).drop("byte_value")
+    assert_same_rows(merged, [(*cell, sum(values.values()), len(values)) for cell, values in drawn.items()])
 
 
 def test_a_folder_of_rasters_merges_like_the_table(spark, built, tmp_path):

@@ -1,6 +1,7 @@
 """Publishing, and the yearly run that ends in it."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -26,7 +27,9 @@ def test_assets_are_published_once_and_a_failure_holds_up_no_other(spark, built,
     assert totals == dict.fromkeys([TOTAL_2024, "catalog/infra/2021/infra_2021_300m"], "imported")
     described = json.loads((tmp_path / "store" / TOTAL_2024 / "asset.json").read_text())
     assert described["properties"] == {"year": 2024, "resolution_m": 300}
-    assert len(described["tiles"]) == len(list((tmp_path / "store" / TOTAL_2024).rglob("*.tif")))
+    tiles = [formats.read_tiff(Path(tile["uri"].removeprefix("file:")).read_bytes()) for tile in described["tiles"]]
+    true_totals = [total for cell, total in rasters.totals_of(built).items() if cell[0] == 2024]
+    assert sorted(value for tile in tiles for value in tile.pixels.values()) == sorted(true_totals)
 
     # A file in the place of its folder makes one asset fail.
     blocked = "catalog/infra/2024/tags_2024_300m/rail_main_global_2024_300m"
@@ -72,6 +75,11 @@ def test_the_command_line_runs_one_year_with_its_own_settings(spark, built, tmp_
     assert [sum(len(raster.pixels) for raster in published)] == [row[4] for row in expected if row[1] is None]
 
 
+def test_a_year_can_be_built_as_earlier_releases_were(spark, built):
+    expected = [row for row in maps.yearly_run(built, legacy=True) if row[0] == 2024]
+    assert_same_rows(yearly.yearly_run(spark, built.folder, year=2024, legacy=True), expected)
+
+
 def test_a_year_can_be_built_from_plain_files(spark, built, tmp_path):
     def build():
         return yearly.build_from_files(spark, str(tmp_path / "map"), str(tmp_path / "weights.json"), 2024)
