@@ -64,7 +64,8 @@ def split_after_wkt(line: str) -> Column:
                 'chars', seen.chars + length(piece))),
             seen -> IF(seen.depth = 0 AND seen.chars > 0, seen.chars, NULL))"""
     matched = rf"length(get(regexp_extract_all({line}, r'\A[A-Z]++{_balanced(4)}', 0), 0))"
-    cut = f"transform(array(coalesce({matched}, {counted})), at -> array(left({line}, at - 1), substr({line}, at + 1)))[0]"
+    cut = f"""transform(array(coalesce({matched}, {counted})),
+                        at -> array(left({line}, at - 1), substr({line}, at + 1)))[0]"""
     is_flat = F.expr(f"contains(substring_index({line}, '(', 2), ')')")
     return F.when(is_flat, split_at_first_parenthesis(line)).otherwise(F.expr(cut))
 
@@ -84,9 +85,8 @@ def parse_wkt(wkt: str) -> Column:
     numbers = "CAST(array_remove(split(replace(substring_index(text, ')', 1), ' ', ','), ','), '') AS array<double>)"
     paths = f"""transform(transform({path_texts}, text -> {numbers}), xy -> named_struct(
                     'lons', filter(xy, (number, i) -> i % 2 = 0), 'lats', filter(xy, (number, i) -> i % 2 = 1)))"""
-    return F.expr(
-        f"IF({wkt} RLIKE r'{_WELL_FORMED}', transform({parts}, part -> named_struct('dim', {dim}, 'paths', {paths})), NULL)"
-    )
+    parsed = f"transform({parts}, part -> named_struct('dim', {dim}, 'paths', {paths}))"
+    return F.expr(f"IF({wkt} RLIKE r'{_WELL_FORMED}', {parsed}, NULL)")
 
 
 def is_sound(parts: str) -> Column:

@@ -21,7 +21,21 @@ from gridburn.plans import (
 )
 from gridburn.streaming import jobs as streams
 
-_MODULES = (yearly, index, snapshots, entities, text, drawing, rasters, raster_files, requests, publishing, history, analysis, streams)
+_MODULES = (
+    yearly,
+    index,
+    snapshots,
+    entities,
+    text,
+    drawing,
+    rasters,
+    raster_files,
+    requests,
+    publishing,
+    history,
+    analysis,
+    streams,
+)
 
 # The public functions of these modules are the jobs.
 JOBS: dict[str, Callable[..., DataFrame]] = {

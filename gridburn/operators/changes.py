@@ -11,21 +11,17 @@ from gridburn.grid import BLOCK, CELL, block_of_cell
 from gridburn.operators.joins import broadcast_if_small
 from gridburn.operators.layers import LAYER, YEAR
 from gridburn.operators.strips import STRIP, cells_as_strips, gathered_cells
+from gridburn.operators.years import in_years
 from gridburn.runtime import materialize
 from gridburn.sources.store import UnitTable
 
 
-def years_of(table: DataFrame) -> list[int]:
-    """The years that occur in a table, in ascending order."""
-    return sorted(row.snapshot_year for row in table.select(*YEAR).distinct().collect())
-
-
 def _both_sides(rows: DataFrame, years: list[int]) -> DataFrame:
     """Rows under the later year of each comparison that they take part in, with `is_new`."""
     later = [year for year in years if year - 1 in years]
     sides = rows.selectExpr("*", "explode(array(true, false)) AS is_new")
     shifted = sides.withColumn("snapshot_year", F.expr("try_add(snapshot_year, IF(is_new, 0, 1))"))
-    return shifted.where(F.col("snapshot_year").isin(later))
+    return in_years(shifted, later)
 
 
 def index_changes(strips: DataFrame, years: list[int]) -> DataFrame:

@@ -53,8 +53,12 @@ def member_refs(kind: str) -> str:
 
 def want(data: MapData, nodes: str = "false", ways: str = "false", relations: str = "false") -> MapData:
     """Mark the entities that meet their kind's SQL condition as `is_wanted`."""
-    conditions = (nodes, ways, relations)
-    return MapData(*(table.selectExpr("*", f"{holds} AS is_wanted") for table, holds in zip(data, conditions)), data.scope)
+    return MapData(
+        data.nodes.withColumn("is_wanted", F.expr(nodes)),
+        data.ways.withColumn("is_wanted", F.expr(ways)),
+        data.relations.withColumn("is_wanted", F.expr(relations)),
+        data.scope,
+    )
 
 
 def want_listed_keys(data: MapData, weights: DataFrame) -> MapData:

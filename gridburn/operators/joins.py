@@ -87,7 +87,7 @@ def join_hot_keys(
 
 def _salt_counts(hashes: DataFrame) -> list[tuple[int, int]]:
     """The keys that hold over half a task's share, of which there are at most two per task."""
-    slots = 2 * task_count(hashes.sparkSession)
+    slots = 2 * task_count(hashes)
     counts = hashes.sample(_SAMPLE_FRACTION, seed=1).rollup("key_hash").count()
     largest = dict(counts.orderBy(F.desc("count")).limit(slots + 1).collect())
     per_slot = max(largest.pop(None, 0) / slots, _FEWEST_SAMPLED_ROWS)

@@ -112,9 +112,3 @@ def mean_overviews(layers: DataFrame, grid: Grid, levels: int) -> DataFrame:
     return sums.drop("top_row", "top_col").selectExpr(
         "*", f"{grid_cells} AS grid_cells", f"value_sum / ({grid_cells}) AS mean_value"
     )
-
-
-def latest_year(table: DataFrame) -> DataFrame:
-    """The rows of the largest `snapshot_year`, selected by a filter that reaches the scan."""
-    year = table.agg(F.max("snapshot_year")).first()[0]
-    return table.where(F.col("snapshot_year") == year)

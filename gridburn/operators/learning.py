@@ -63,16 +63,21 @@ def _describe_roads(roads: DataFrame) -> DataFrame:
 
 
 def _predict(roads: DataFrame, train: DataFrame) -> DataFrame:
-    labels = [row.road_class for row in train.groupBy("road_class").count().orderBy(F.desc("count"), "road_class").collect()]
-    seen = train.selectExpr("explode(traits) AS trait").groupBy("trait").count().where(f"count >= {_FEWEST_SIGHTINGS}")
-    traits = [row.trait for row in seen.orderBy(F.desc("count"), "trait").take(_MOST_TRAITS)]
+    labels = [row.value for row in _by_frequency(train, "road_class").collect()]
+    common = _by_frequency(train, "explode(traits)").where(f"count >= {_FEWEST_SIGHTINGS}")
+    traits = [row.value for row in common.take(_MOST_TRAITS)]
     if len(labels) < 2 or not traits:
         return roads.withColumn("predicted_class", F.lit(labels[0] if labels else None).cast("string"))
-    vectors = CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="features")
-    indices = StringIndexerModel.from_labels(labels, inputCol="road_class", outputCol="label")
-    model = NaiveBayes(smoothing=0.5, probabilityCol="", rawPredictionCol="").fit(indices.transform(vectors.transform(train)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=labels)
-    return names.transform(model.transform(vectors.transform(roads)))
+    to_vector = CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="features")
+    to_label = StringIndexerModel.from_labels(labels, inputCol="road_class", outputCol="label")
+    to_class = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=labels)
+    examples = to_label.transform(to_vector.transform(train))
+    model = NaiveBayes(smoothing=0.5, probabilityCol="", rawPredictionCol="").fit(examples)
+    return to_class.transform(model.transform(to_vector.transform(roads)))
+
+
+def _by_frequency(rows: DataFrame, value: str) -> DataFrame:
+    return rows.selectExpr(f"{value} AS value").groupBy("value").count().orderBy(F.desc("count"), "value")
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
@@ -104,18 +109,17 @@ def cluster_blocks(layers: DataFrame, clusters: int, seed: int) -> tuple[DataFra
         )
     )
     keys = sorted(row[0] for row in blocks.selectExpr("explode(map_keys(by_key))").distinct().collect())
-    profiles = blocks.withColumn("keys", F.lit(keys).cast("array<string>")).selectExpr(
-        *BLOCK, "value_sum", "keys", "transform(keys, k -> coalesce(try_element_at(by_key, k), 0) / value_sum) AS profile"
-    )
+    shares = "transform(keys, k -> coalesce(try_element_at(by_key, k), 0) / value_sum) AS profile"
+    profiles = blocks.withColumn("keys", F.lit(keys).cast("array<string>")).selectExpr("* EXCEPT (by_key)", shares)
     assigned = _assign_clusters(profiles, clusters, seed) if keys else profiles.withColumn("cluster", F.lit(0))
     means = materialize(
         assigned.selectExpr("cluster", "inline(arrays_zip(keys, profile)) AS (tag_key, share)")
         .groupBy("cluster", "tag_key")
         .agg(F.expr("avg(share) AS mean_share"), F.expr("count(*) AS block_count"))
     )
-    centres = means.groupBy("cluster").agg(F.expr("sort_array(collect_list((tag_key, mean_share))).mean_share AS centre"))
+    centre = F.expr("sort_array(collect_list((tag_key, mean_share))).mean_share AS centre")
     distance = "sqrt(aggregate(zip_with(profile, centre, (a, b) -> pow(a - b, 2)), 0D, (sum, square) -> sum + square))"
-    placed = assigned.join(broadcast_if_small(centres), "cluster")
+    placed = assigned.join(broadcast_if_small(means.groupBy("cluster").agg(centre)), "cluster")
     return placed.selectExpr(*BLOCK, "value_sum", "cluster", f"{distance} AS distance"), means
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridburn.grid import BLOCK, BLOCK_SIDE, CELL, Grid
 from gridburn.operators.strips import STRIP, run_mask, strips_between
-from gridburn.runtime import task_count
+from gridburn.runtime import spread
 
 _PIECE_SIDE = 64
 
@@ -22,10 +22,10 @@ def window_sums(totals: DataFrame, grid: Grid, radius: int) -> DataFrame:
         totals.selectExpr("cell_row AS row", "cell_col AS col", "total")
         .selectExpr("*", f"explode({_pieces_near('row', radius, grid.height)}) AS piece_row")
         .selectExpr("*", f"explode({_pieces_near('col', radius, grid.width)}) AS piece_col")
-        .repartition(task_count(totals.sparkSession), *piece)
     )
     along_rows = (
-        pieces.selectExpr("*", f"explode({_near('col', 'piece_col', radius, grid.width)}) AS cell_col")
+        spread(pieces, *piece)
+        .selectExpr("*", f"explode({_near('col', 'piece_col', radius, grid.width)}) AS cell_col")
         .groupBy(*piece, "row", "cell_col")
         .agg(F.expr("sum(IF(col = cell_col, total, 0)) AS own"), F.expr("sum(total) AS row_sum"))
     )
@@ -57,9 +57,9 @@ def distance_counts(cells: DataFrame, grid: Grid, buffer: int) -> DataFrame:
     along_rows = sources.groupBy(F.expr("cell_row AS row"), "strip").agg(
         *(F.expr(f"bit_or({widened(d)}) AS within_{d}") for d in distances)
     )
+    pieces = along_rows.selectExpr("*", f"explode({_pieces_near('row', buffer, grid.height)}) AS piece_row")
     squares = (
-        along_rows.selectExpr("*", f"explode({_pieces_near('row', buffer, grid.height)}) AS piece_row")
-        .repartition(task_count(cells.sparkSession), "piece_row", "strip")
+        spread(pieces, "piece_row", "strip")
         .selectExpr("*", f"explode({_near('row', 'piece_row', buffer, grid.height)}) AS cell_row")
         .groupBy("piece_row", *STRIP)
         .agg(*(F.expr(f"bit_or(IF(abs(cell_row - row) <= {d}, within_{d}, 0L)) AS within_{d}") for d in distances))

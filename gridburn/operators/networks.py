@@ -27,15 +27,15 @@ def way_networks(ways: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataF
     nodes = materialize(stops.groupBy("node_id").agg(F.expr("min(way_id) AS owner"), F.expr("count(*) AS degree")))
     junctions = join_hot_keys(stops, nodes.where("degree > 1"), ["node_id"], spread_by=["way_id"])
     components = connected_components(junctions.selectExpr("owner AS a", "way_id AS b"), edges_per_task)
+    # Each node counts for the smallest way at it, and every way has a row even if it owns none.
     owned = (
-        nodes.selectExpr("owner AS node", "1 AS nodes")
+        nodes.selectExpr("owner AS way_id", "1 AS nodes")
         .union(ways.selectExpr("way_id", "0"))
-        .groupBy("node")
+        .groupBy("way_id")
         .agg(F.expr("sum(nodes) AS nodes"))
     )
-    labelled = materialize(
-        owned.join(components, "node", "left").selectExpr("node AS way_id", "coalesce(component, node) AS component", "nodes")
-    )
+    linked = owned.join(components.withColumnRenamed("node", "way_id"), "way_id", "left")
+    labelled = materialize(linked.withColumn("component", F.coalesce("component", "way_id")))
     networks = labelled.groupBy("component").agg(
         F.expr("min(way_id) AS network_id"), F.expr("count(*) AS way_count"), F.expr("sum(nodes) AS node_count")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridburn.grid import CELL, Grid
 from gridburn.operators.components import connected_components, label_components
-from gridburn.runtime import materialize, task_count
+from gridburn.runtime import materialize, spread
 
 # A band has about this many cells, which bounds the memory of a task whatever the data.
 BAND_CELLS = 1 << 23
@@ -66,9 +66,9 @@ def _patches(totals: DataFrame, grid: Grid, keys: Sequence[str], band_cells: int
 
     key_columns = [f"{key} {totals.schema[key].dataType.simpleString()}" for key in keys]
     bands = f"sequence(greatest(cell_row - 1, 0) div {band_rows}, cell_row div {band_rows})"
+    banded = totals.selectExpr(*keys, *CELL, "total", f"explode({bands}) AS band")
     pieces = materialize(
-        totals.selectExpr(*keys, *CELL, "total", f"explode({bands}) AS band")
-        .repartition(task_count(totals.sparkSession), *keys, "band")
+        spread(banded, *keys, "band")
         .groupBy(*keys, "band")
         .applyInArrow(label_band, ", ".join([*key_columns, _PIECE_COLUMNS]))
         .withColumn("node", F.monotonically_increasing_id())
@@ -95,7 +95,8 @@ def _scored_runs(cells: pa.Table) -> _Runs:
     row, col, total = row[order], col[order], total[order]
     starts = np.flatnonzero(np.append(True, (np.diff(row) != 0) | (np.diff(col) != 1)))
     ends = np.append(starts[1:], len(row)) - 1
-    return _Runs(row[starts], col[starts], col[ends], np.add.reduceat(total, starts), np.maximum.reduceat(total, starts))
+    sums, maxima = np.add.reduceat(total, starts), np.maximum.reduceat(total, starts)
+    return _Runs(row[starts], col[starts], col[ends], sums, maxima)
 
 
 def _gaps(runs: _Runs, rows: np.ndarray, width: int) -> _Runs:

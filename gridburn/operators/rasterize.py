@@ -149,7 +149,11 @@ def _segments(strokes: DataFrame, carried: Sequence[str]) -> DataFrame:
         f"{_y(f'lats[i + {reach}]')} AS yb",
     )
     return segments.where("NOT (continues AND floor(xa) = floor(xb) AND floor(ya) = floor(yb))").selectExpr(
-        *carried, "IF(ya <= yb, xa, xb) AS x0", "least(ya, yb) AS y0", "IF(ya <= yb, xb, xa) AS x1", "greatest(ya, yb) AS y1"
+        *carried,
+        "IF(ya <= yb, xa, xb) AS x0",
+        "least(ya, yb) AS y0",
+        "IF(ya <= yb, xb, xa) AS x1",
+        "greatest(ya, yb) AS y1",
     )
 
 

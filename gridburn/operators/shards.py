@@ -1,7 +1,5 @@
 """Cutting weighted features into numbered shards, and drawing shards onto tiles."""
 
-from collections.abc import Sequence
-
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +10,7 @@ from gridburn.operators.features import decode_wkt
 from gridburn.operators.joins import join_hot_keys
 from gridburn.operators.layers import BYTE_MAX, LAYER, YEAR, sum_layers
 from gridburn.operators.rasterize import burn, on_grid, on_tiles
-from gridburn.operators.strips import gathered_cells
+from gridburn.operators.strips import clustered_by_cells, keep_largest, strip_cells
 from gridburn.runtime import task_count
 
 SHARD_FILE = ("snapshot_year", "shard_file")
@@ -24,7 +22,7 @@ _BURN_IN_RANGE = f"burn >= 1 AND burn <= {BYTE_MAX}"
 
 def line_ranges(lines: DataFrame) -> Bucketizer:
     """A step that adds `line_range`: which of many equally filled ranges holds a row's `line_no`."""
-    count = 4 * task_count(lines.sparkSession)
+    count = 4 * task_count(lines)
     cuts = lines.approxQuantile("line_no", [i / count for i in range(1, count)], 0.25 / count)
     splits = [float("-inf"), *sorted({0.0, *cuts}), float("inf")]
     return Bucketizer(splits=splits, inputCol="line_no", outputCol="line_range")
@@ -97,20 +95,16 @@ def rasterize_shards(shard_rows: DataFrame, grid: Grid, units: DataFrame | None
         open_tiles = units.groupBy(*SHARD_FILE).agg(F.expr("collect_set(tile_no) AS open_tiles"))
         rows = join_hot_keys(shard_rows, open_tiles, SHARD_FILE, spread_by=["row_id"])
         framed = on_tiles(usable_shapes(rows), grid).where("array_contains(open_tiles, tile_no)")
-    cells = gathered_cells(burn(framed, [*SHARD_FILE, "burn"]), SHARD_FILE, by_region=True)
-    pixels = cells.groupBy(*SHARD_FILE, "strip", *CELL).agg(F.expr("max(burn) AS pixel"))
-    return _as_tile_pixels(pixels.withColumns(names.read_shard_name("shard_file")), grid, SHARD_FILE)
-
-
-def _as_tile_pixels(cells: DataFrame, grid: Grid, keys: Sequence[str]) -> DataFrame:
+    drawn = clustered_by_cells(burn(framed, [*SHARD_FILE, "burn"]), *YEAR, "strip", "cell_row", "shard_file")
+    cells = strip_cells(keep_largest(drawn, SHARD_FILE, "burn").withColumns(names.read_shard_name("shard_file")))
     return cells.withColumn("tile_no", grid.tile_of_cell().cast("int")).selectExpr(
-        *keys,
+        *SHARD_FILE,
         "tile_no",
         f"cell_row % {grid.tile_side} AS px_row",
         f"cell_col % {grid.tile_side} AS px_col",
         "layer",
         "shard",
-        "pixel",
+        "burn AS pixel",
     )
 
 

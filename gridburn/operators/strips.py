@@ -7,7 +7,7 @@ however many features share a place, and they shuffle areas in a 64th of the row
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridburn.runtime import clustered
@@ -45,6 +45,18 @@ def strip_cells(strips: DataFrame) -> DataFrame:
     return bits.selectExpr("*", "strip * 64 + bit AS cell_col")
 
 
+def clustered_by_cells(strips: DataFrame, *columns: str) -> DataFrame:
+    """Strips in ranges of the columns that hold about equally many cells.
+
+    Ranges are balanced by rows, so full strips are first cut into pieces of a few cells. Otherwise
+    one large polygon would give a single task 64 times its share.
+    """
+    pieces = "(bit_count(mask) div 4 + 1)"
+    piece = run_mask(f"strip * 64 + 64 * piece div {pieces}", f"strip * 64 + 64 * (piece + 1) div {pieces} - 1")
+    cut = strips.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS piece")
+    return clustered(cut.selectExpr("* EXCEPT (mask, piece)", f"mask & {piece} AS mask"), *columns)
+
+
 def gathered_cells(strips: DataFrame, keys: Sequence[str], by_region: bool = False) -> DataFrame:
     """Like `strip_cells`, after bringing all rows of a key and strip into one partition.
 
@@ -53,5 +65,12 @@ def gathered_cells(strips: DataFrame, keys: Sequence[str], by_region: bool = Fal
     `by_region` a partition is a band of columns, which reaches few tiles.
     """
     if by_region:
-        return strip_cells(clustered(strips, *keys[:1], "strip", "cell_row", *keys[1:]))
+        return strip_cells(clustered_by_cells(strips, *keys, "strip", "cell_row"))
     return strip_cells(strips.repartition(*keys, *STRIP))
+
+
+def keep_largest(strips: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Leave each cell of a key only in the strip with the largest value."""
+    larger = Window.partitionBy(*keys, *STRIP).orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
+    hidden = strips.withColumn("hidden", F.bit_or("mask").over(larger))
+    return hidden.selectExpr("* EXCEPT (mask, hidden)", "mask & ~coalesce(hidden, 0L) AS mask")

@@ -10,7 +10,9 @@ from gridburn.grid import STANDARD_GRID, Grid
 from gridburn.operators import features, layers, snapshots
 from gridburn.operators.entities import MapData
 from gridburn.operators.layers import YEAR
-from gridburn.runtime import clustered, materialize
+from gridburn.operators.strips import clustered_by_cells
+from gridburn.operators.years import in_latest_year
+from gridburn.runtime import materialize
 from gridburn.sources.store import Table, write_report
 from gridburn.sources.tables import load, load_for_decoding
 
@@ -37,7 +39,7 @@ def load_map(spark: SparkSession, data_dir: str) -> MapData:
 def load_pixels(spark: SparkSession, data_dir: str, latest_only: bool = False) -> DataFrame:
     """The pixels of `tile_pixels`, placed on the standard grid."""
     pixels = load(spark, data_dir, "tile_pixels")
-    return layers.place_pixels(layers.latest_year(pixels) if latest_only else pixels, STANDARD_GRID)
+    return layers.place_pixels(in_latest_year(pixels) if latest_only else pixels, STANDARD_GRID)
 
 
 def load_layers(spark: SparkSession, data_dir: str, latest_only: bool = False) -> DataFrame:
@@ -70,7 +72,7 @@ def verify_and_record(picks: DataFrame, pieces: DataFrame, out: str) -> DataFram
 def write_layers(strips: DataFrame, path: str, grid: Grid, keys: Sequence[str] = YEAR) -> Table:
     """Store drawn layers as cells, with a folder per key and tag."""
     folders = [*keys, "layer"]
-    named = clustered(strips, *keys, "tag", "cell_row").withColumn("layer", names.folder_name("tag"))
+    named = clustered_by_cells(strips, *keys, "tag", "cell_row").withColumn("layer", names.folder_name("tag"))
     return Table(strips.sparkSession, path, folders).write(layers.layer_cells(named, folders), grid=grid.definition())
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from gridburn.functions import geometry, names
 from gridburn.grid import CELL, SMALL_TILE_GRID, STANDARD_GRID, Grid
-from gridburn.operators import changes, features, layers, rasterize, shards, strips
+from gridburn.operators import features, layers, rasterize, shards, strips
 from gridburn.operators.layers import YEAR
+from gridburn.operators.years import in_years, years_of
 from gridburn.plans.common import load_pixels, write_raster
 from gridburn.runtime import materialize, output_folder
 from gridburn.sources.store import Table, UnitTable
@@ -87,7 +88,8 @@ def rasterize_shards(
 
 def pending_tile_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the combinations of shard and tile that a restarted run still has to draw."""
-    return shards.pending_units(load(spark, data_dir, "shard_rows"), load(spark, data_dir, "tile_pixels"), STANDARD_GRID)
+    rows, pixels = load(spark, data_dir, "shard_rows"), load(spark, data_dir, "tile_pixels")
+    return shards.pending_units(rows, pixels, STANDARD_GRID)
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -104,7 +106,7 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, out_dir: str | None =
         pixels = shards.rasterize_shards(load_for_decoding(spark, data_dir, "shard_rows"), grid, pending)
         drawn.replace(pixels, pending, grid=grid.definition())
 
-    years = changes.years_of(load(spark, data_dir, "shard_rows"))
-    kept = load_pixels(spark, data_dir).where(F.col("snapshot_year").isin(years))
-    totals = shards.combine_work(kept.withColumn("layer", names.layer_name("tag")), layers.place_pixels(drawn.read(), grid))
+    years = years_of(load(spark, data_dir, "shard_rows"))
+    kept = in_years(load_pixels(spark, data_dir), years).withColumn("layer", names.layer_name("tag"))
+    totals = shards.combine_work(kept, layers.place_pixels(drawn.read(), grid))
     return write_raster(totals, f"{out}/total_{grid.res_m}m", grid)

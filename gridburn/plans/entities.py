@@ -1,11 +1,10 @@
 """Jobs on a decoded snapshot: the tables `map_nodes`, `map_ways` and `map_relations`."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gridburn.functions import geometry, tags
 from gridburn.operators import entities, learning, networks, repair, rings
+from gridburn.operators.entities import IS_CLOSED, IS_LINE, IS_LOCATED, IS_POLYGON, IS_TAGGED
 from gridburn.plans.common import load_map
 from gridburn.runtime import materialize, output_folder
 from gridburn.sources.store import Table, write_report
@@ -20,14 +19,17 @@ def filter_entities_by_keys(spark: SparkSession, data_dir: str, out_dir: str | N
     Stores the three smaller tables, and returns each kept entity with the `reason` it was kept.
     """
     out, weights = output_folder(spark, out_dir), load(spark, data_dir, "tag_weights")
-    kinds = ("node", "way", "relation")
     kept = entities.keep_needed(entities.want_listed_keys(load_map(spark, data_dir), weights))
-    stored = (Table(spark, f"{out}/kept_{kind}s").write(table.drop("is_wanted")).read() for kind, table in zip(kinds, kept))
-    reasons = (
+    stored = entities.MapData(
+        nodes=Table(spark, f"{out}/kept_nodes").write(kept.nodes.drop("is_wanted")).read(),
+        ways=Table(spark, f"{out}/kept_ways").write(kept.ways.drop("is_wanted")).read(),
+        relations=Table(spark, f"{out}/kept_relations").write(kept.relations.drop("is_wanted")).read(),
+    )
+    nodes, ways, relations = (
         table.selectExpr(f"'{kind}' AS kind", f"{kind}_id AS entity_id", "IF(is_wanted, 'matched', 'needed') AS reason")
-        for kind, table in zip(kinds, entities.want_listed_keys(entities.MapData(*stored), weights))
+        for kind, table in zip(("node", "way", "relation"), entities.want_listed_keys(stored, weights))
     )
-    return reduce(DataFrame.union, reasons)
+    return nodes.union(ways).union(relations)
 
 
 def assemble_ways(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -36,12 +38,14 @@ def assemble_ways(spark: SparkSession, data_dir: str, out_dir: str | None = None
     A way that lacks any position is dropped whole, and the number of those is stored.
     """
     data = load_map(spark, data_dir)
-    ways = materialize(entities.trace_ways(data.ways.where(f"{entities.IS_TAGGED} AND {entities.IS_LINE}").drop("tags"), data.nodes))
-    write_report(ways.selectExpr("count_if(NOT is_whole) AS dropped_ways"), f"{output_folder(spark, out_dir)}/dropped_ways")
-    points = data.nodes.where(f"{entities.IS_TAGGED} AND {entities.IS_LOCATED}").selectExpr(
+    lines = data.ways.where(f"{IS_TAGGED} AND {IS_LINE}").drop("tags")
+    ways = materialize(entities.trace_ways(lines, data.nodes))
+    dropped = ways.selectExpr("count_if(NOT is_whole) AS dropped_ways")
+    write_report(dropped, f"{output_folder(spark, out_dir)}/dropped_ways")
+    points = data.nodes.where(f"{IS_TAGGED} AND {IS_LOCATED}").selectExpr(
         "'node' AS kind", "node_id AS entity_id", "array(lon) AS lons", "array(lat) AS lats", "false AS is_closed"
     )
-    return points.union(ways.where("is_whole").selectExpr("'way'", "way_id", "lons", "lats", entities.IS_CLOSED))
+    return points.union(ways.where("is_whole").selectExpr("'way'", "way_id", "lons", "lats", IS_CLOSED))
 
 
 def assemble_areas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -49,7 +53,7 @@ def assemble_areas(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     A relation with a missing or broken way or an open ring is dropped, and their number is stored.
     """
-    wanted = entities.want(load_map(spark, data_dir), ways=f"{entities.IS_TAGGED} AND {entities.IS_POLYGON}", relations="true")
+    wanted = entities.want(load_map(spark, data_dir), ways=f"{IS_TAGGED} AND {IS_POLYGON}", relations="true")
     assembly = entities.assemble(wanted)
     write_report(assembly.dropped, f"{output_folder(spark, out_dir)}/dropped_areas")
     box = geometry.bounding_box("rings")

@@ -6,18 +6,21 @@ from pyspark.sql import functions as F
 from gridburn.grid import BLOCK, STANDARD_GRID, Grid
 from gridburn.operators import changes, layers
 from gridburn.operators.layers import YEAR
+from gridburn.operators.years import in_years, years_of
 from gridburn.plans.common import load_pixels, load_records, load_shapes, load_totals
 from gridburn.runtime import materialize, output_folder
 from gridburn.sources.store import UnitTable, YearTable
 from gridburn.sources.tables import load
 
+_CURRENT_INDEX = "cell_row bigint, cell_col bigint, total bigint, inserted_in int, changed_in int"
+
 
 def _years(spark: SparkSession, data_dir: str, table: str) -> list[int]:
-    return changes.years_of(load(spark, data_dir, table))
+    return years_of(load(spark, data_dir, table))
 
 
 def _draw_years(spark: SparkSession, data_dir: str, years: list[int], grid: Grid = STANDARD_GRID) -> DataFrame:
-    return layers.draw_layers(load_shapes(spark, data_dir).where(F.col("snapshot_year").isin(years)), grid)
+    return layers.draw_layers(in_years(load_shapes(spark, data_dir), years), grid)
 
 
 def index_change_by_year(spark: SparkSession, data_dir: str, grid: Grid = STANDARD_GRID) -> DataFrame:
@@ -52,10 +55,8 @@ def update_index_incrementally(
     ]
     strips = materialize(_draw_years(spark, data_dir, years))
     for year in years:
-        changes.merge_year(table, layers.sum_strips(strips.where(F.col("snapshot_year") == year)), year)
-    if not table.version:
-        return spark.createDataFrame([], "cell_row bigint, cell_col bigint, total bigint, inserted_in int, changed_in int")
-    return table.read().drop(*BLOCK)
+        changes.merge_year(table, layers.sum_strips(in_years(strips, [year])), year)
+    return table.read().drop(*BLOCK) if table.version else spark.createDataFrame([], _CURRENT_INDEX)
 
 
 def rebuild_year_in_store(
@@ -70,7 +71,7 @@ def rebuild_year_in_store(
     store = YearTable(spark, f"{output_folder(spark, out_dir)}/yearly_totals")
     store.complete(
         _years(spark, data_dir, "tile_pixels"),
-        lambda years: load_totals(spark, data_dir).where(F.col("snapshot_year").isin(years)),
+        lambda years: in_years(load_totals(spark, data_dir), years),
         grid=grid.definition(),
     )
     rebuilt = _years(spark, data_dir, "feature_lines")[-1:] if year is None else [year]

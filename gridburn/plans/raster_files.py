@@ -14,13 +14,13 @@ from gridburn.plans.common import load_totals
 from gridburn.runtime import clustered, materialize, output_folder
 from gridburn.sources import files, geotiff
 from gridburn.sources.store import Table, write_report
-from gridburn.sources.tables import load, load_files, load_for_decoding
+from gridburn.sources.tables import load, load_for_decoding
 
 
 def _scan(spark: SparkSession, data_dir: str, folder: str | None, with_pixels: bool) -> DataFrame:
     if folder:
         return geotiff.scan_folder(spark, folder, with_pixels)
-    scanned = geotiff.scan(load_files(spark, data_dir, "raster_files"), with_pixels)
+    scanned = geotiff.scan(load(spark, data_dir, "raster_files"), with_pixels)
     return materialize(scanned) if with_pixels else scanned
 
 
@@ -131,5 +131,6 @@ def _export_totals(totals: DataFrame, grid: Grid, path: str, overflow: str) -> D
     """Write one file per year and tile into a new folder, and then commit the list of them."""
     folder = F.concat_ws("/", F.lit(f"{path}/files/{files.unique_name()}"), "snapshot_year")
     file_path = geotiff.tile_path(folder, assets.file_name(F.lit(None), F.lit(grid.res_m)))
-    tiles = geotiff.write_tiles(totals.withColumnRenamed("total", "value"), grid, YEAR, file_path, geotiff.Profile(overflow))
+    cells = totals.withColumnRenamed("total", "value")
+    tiles = geotiff.write_tiles(cells, grid, YEAR, file_path, geotiff.Profile(overflow))
     return Table(totals.sparkSession, path).write(tiles, grid=grid.definition()).read()

@@ -10,7 +10,7 @@ from gridburn.plans.common import pick_snapshots, verify_and_record
 from gridburn.runtime import output_folder
 from gridburn.sources import snapshots as scans
 from gridburn.sources.store import write_report
-from gridburn.sources.tables import load, load_files
+from gridburn.sources.tables import load
 
 log = logging.getLogger(__name__)
 
@@ -60,11 +60,13 @@ def read_xml_snapshots(
     return _read_entities(spark, data_dir, out_dir, folder, "bz2")
 
 
-def _read_entities(spark: SparkSession, data_dir: str, out_dir: str | None, folder: str | None, suffix: str) -> DataFrame:
+def _read_entities(
+    spark: SparkSession, data_dir: str, out_dir: str | None, folder: str | None, suffix: str
+) -> DataFrame:
     if folder:
         key, scanned = "file_path", scans.scan_folder(spark, folder, (f".{suffix}",))
     else:
-        downloads = load_files(spark, data_dir, "snapshot_files").where(f"endswith(url, '.{suffix}')")
+        downloads = load(spark, data_dir, "snapshot_files").where(f"endswith(url, '.{suffix}')")
         key, scanned = "file_id", scans.scan_downloads(downloads)
     entities, problems = scans.separate_problems(scanned, key)
     write_report(problems, f"{output_folder(spark, out_dir)}/quarantined_{suffix}_files")

@@ -8,7 +8,9 @@ import re
 from pathlib import Path
 
 _FOLDER = Path(__file__).parent
-_STATEMENTS = {path.stem: path for folder in (_FOLDER, _FOLDER.parents[1] / "streaming") for path in folder.glob("*.sql")}
+_STATEMENTS = {
+    path.stem: path for folder in (_FOLDER, _FOLDER.parents[1] / "streaming") for path in folder.glob("*.sql")
+}
 _VIEWS = {path.stem: path for path in sorted((_FOLDER / "views").glob("*.sql"))}
 
 

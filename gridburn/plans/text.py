@@ -7,6 +7,7 @@ from gridburn.functions import names, tags
 from gridburn.grid import STANDARD_GRID, Grid
 from gridburn.operators import audits, features, shards
 from gridburn.operators.joins import broadcast_if_small
+from gridburn.operators.years import in_years
 from gridburn.plans.common import load_features, load_records, load_shapes
 from gridburn.runtime import materialize, output_folder
 from gridburn.sources import files, shard_csv
@@ -52,12 +53,11 @@ def split_text_to_shards(
     line_counts = dict(lines.groupBy("snapshot_year").count().collect())
 
     def split(unfinished: list[int]) -> DataFrame:
-        is_unfinished = F.col("snapshot_year").isin(unfinished)
-        records = load_records(spark, data_dir).where(is_unfinished)
+        records = in_years(load_records(spark, data_dir), unfinished)
         if all(line_counts.get(year, 0) <= shard_size for year in unfinished):
             numbered = records.withColumn("shard", F.lit(1))
         else:
-            numbered = shards.assign_shards(records, shards.line_ranges(lines.where(is_unfinished)), shard_size)
+            numbered = shards.assign_shards(records, shards.line_ranges(in_years(lines, unfinished)), shard_size)
         placed = numbered.join(_subfolders(load(spark, data_dir, "tag_weights")), "tag")
         return shard_csv.write_shards(placed, f"{folder}/csv/{files.unique_name()}")
 

@@ -18,9 +18,10 @@ from gridburn.operators import assets, entities, features, layers, snapshots
 from gridburn.operators.joins import broadcast_if_small
 from gridburn.operators.layers import LAYER, YEAR
 from gridburn.operators.legacy import absorb_layers, sum_absorbed
+from gridburn.operators.years import in_years
 from gridburn.plans.common import pick_snapshots, verify_and_record
 from gridburn.plans.text import SHARD_SIZE
-from gridburn.runtime import materialize, output_folder, task_count
+from gridburn.runtime import materialize, output_folder
 from gridburn.sources import files, geotiff
 from gridburn.sources import snapshots as scans
 from gridburn.sources.asset_store import TRUE_TOTALS, AssetStore
@@ -57,9 +58,9 @@ def yearly_run(
     verified = verify_and_record(pick_snapshots(spark, data_dir, year), pieces, out)
 
     def scan(years: list[int]) -> DataFrame:
-        current = _only(verified, years).join(pieces, "url").select(*YEAR, "file_id")
+        current = in_years(verified, years).join(pieces, "url").select(*YEAR, "file_id")
         downloads = load(spark, data_dir, "snapshot_files").join(broadcast_if_small(current), "file_id")
-        return scans.scan_downloads(downloads.repartition(task_count(spark), "file_id"), YEAR)
+        return scans.scan_downloads(downloads, [*YEAR, "file_id"])
 
     inputs = input_fingerprint(spark, data_dir, ["snapshot_listing", "snapshot_files", "tag_weights"])
     run = _Run(spark, out, f"{out}/stages/{inputs}", load(spark, data_dir, "tag_weights"), grid, shard_size, legacy)
@@ -86,16 +87,14 @@ def build_from_files(
     run = _Run(spark, out, f"{out}/stages/{inputs}", read_weights(spark, weights_file), grid, shard_size, legacy)
     status = "missing" if files.list_files(spark, snapshot_dir, scans.SUFFIXES).isEmpty() else "ready"
     scanned = scans.scan_folder(spark, snapshot_dir).withColumn("snapshot_year", F.lit(year))
-    tiles = run.build({year: status}, lambda years: _only(scanned, years), strict=True)
+    tiles = run.build({year: status}, lambda years: in_years(scanned, years), strict=True)
     return run.publish(tiles, spark.createDataFrame([], SCHEMAS["asset_catalog"]), merged_only)
 
 
-def _only(rows: DataFrame, years: list[int]) -> DataFrame:
-    return rows.where(F.col("snapshot_year").isin(years))
-
-
 @dataclass(frozen=True)
 class _Run:
+    """The stages that follow once the snapshot files of each year are known."""
+
     spark: SparkSession
     out: str
     stages: str
@@ -104,25 +103,28 @@ class _Run:
     shard_size: int
     legacy: bool
 
-    def build(self, statuses: dict[int, str], scan: Callable[[list[int]], DataFrame], strict: bool = False) -> DataFrame:
+    def build(
+        self, statuses: dict[int, str], scan: Callable[[list[int]], DataFrame], strict: bool = False
+    ) -> DataFrame:
         """Take the ready years as far as GeoTIFF files, and return one row per file."""
         ready = sorted(year for year, status in statuses.items() if status == "ready")
         scanned = YearTable(self.spark, f"{self.stages}/entities", ["kind"]).complete(ready, scan)
         undecodable = dict(scanned.where("kind = 'problem'").groupBy(*YEAR).agg(F.min("problem")).collect())
-        self._report_unbuilt({year: status for year, status in statuses.items() if year not in ready} | undecodable, strict)
+        not_ready = {year: status for year, status in statuses.items() if year not in ready}
+        self._report_unbuilt(not_ready | undecodable, strict)
 
         years = [year for year in ready if year not in undecodable]
         mode = f"{self.stages}/{'legacy' if self.legacy else 'corrected'}"
         on_grid = f"{mode}/grid_{self.grid.res_m}m_{files.digest(self.grid)}"
         definition = self.grid.definition()
         shapes = YearTable(self.spark, f"{mode}/shapes", maxRecordsPerFile=self.shard_size).complete(
-            years, lambda todo: self._weigh(_only(scanned, todo))
+            years, lambda todo: self._weigh(in_years(scanned, todo))
         )
         strips = YearTable(self.spark, f"{on_grid}/layers").complete(
-            years, lambda todo: layers.draw_layers(_only(shapes, todo), self.grid), grid=definition
+            years, lambda todo: layers.draw_layers(in_years(shapes, todo), self.grid), grid=definition
         )
         return YearTable(self.spark, f"{on_grid}/tiles").complete(
-            years, lambda todo: self._export(_only(strips, todo), shapes), grid=definition
+            years, lambda todo: self._export(in_years(strips, todo), shapes), grid=definition
         )
 
     def _report_unbuilt(self, reasons: dict[int, str], strict: bool) -> None:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from gridburn.sources import files
 
 _RUN_FOLDER = f"gridburn-{files.unique_name()}"
+_FEWEST_BYTES_PER_TASK = 1 << 19
+_scratch_folders: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,37 +30,51 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return files.qualified(spark, folder)
 
 
-_scratch_tables: list[str] = []
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder inside the shared folder, for files that only this run needs."""
+    folder = f"{shared_folder(spark)}/{_RUN_FOLDER}/scratch/{files.unique_name()}"
+    _scratch_folders.append(folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table in the shared folder, and read them from there.
+    """Compute rows once into a scratch table, and read them from there.
 
     The table survives the loss of executors, and later plans can prune it and know its true size.
     """
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/{_RUN_FOLDER}/scratch/{files.unique_name()}"
+    path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
-    _scratch_tables.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def discard_scratch(spark: SparkSession) -> None:
-    """Remove the scratch tables this process made. DataFrames that read them become unusable."""
-    while _scratch_tables:
-        system, location = files.hadoop_path(spark, _scratch_tables.pop())
+    """Remove the scratch folders this process made. DataFrames that read them become unusable."""
+    while _scratch_folders:
+        system, location = files.hadoop_path(spark, _scratch_folders.pop())
         system.delete(location, True)
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to give a stage whose work is far larger than its input bytes suggest."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+def task_count(rows: DataFrame) -> int:
+    """How many tasks to give a stage whose work is far larger than its shuffled bytes suggest.
+
+    That is the session's number of shuffle partitions, or fewer for a small input, but always
+    enough to fill the cores.
+    """
+    spark = rows.sparkSession
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(scans.apply(n).stats().sizeInBytes() for n in range(scans.size()))
+    wanted = min(int(spark.conf.get("spark.sql.shuffle.partitions")), input_bytes // _FEWEST_BYTES_PER_TASK)
+    return max(wanted, spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Rows hashed by the columns over `task_count` tasks, which adaptive execution does not merge."""
+    return rows.repartition(task_count(rows), *columns)
 
 
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     """Rows in equal ranges of the columns. Written by folder, a small one gets one file, a large one many."""
-    return rows.repartitionByRange(task_count(rows.sparkSession), *columns)
+    return rows.repartitionByRange(task_count(rows), *columns)
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

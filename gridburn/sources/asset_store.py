@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridburn.grid import Grid
 from gridburn.operators.joins import broadcast_if_small
-from gridburn.runtime import materialize, task_count
+from gridburn.runtime import materialize, spread
 from gridburn.sources import files, geotiff
 
 ASSET = ("asset_id", "snapshot_year", "tag", "file_name")
@@ -57,7 +57,7 @@ class AssetStore:
         named = tiles.alias("tile").join(assets.alias("asset"), _is_of_asset("tile"))
         copies = named.selectExpr("asset.*", "tile_no", "cell_count", "value_sum", "file_path AS source")
         return (
-            copies.repartition(task_count(tiles.sparkSession), "source")
+            spread(copies, "source")
             .withColumn("file_path", geotiff.tile_path(self._path(self._upload)))
             .withColumn("error", F.arrow_udf(_copy, "string").asNondeterministic()("source", "file_path"))
         )

@@ -5,17 +5,21 @@ Arrow's, so the paths given to them must be fully qualified.
 """
 
 import hashlib
+import io
 import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_READ_BUFFER_BYTES = 1 << 18
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system and path object for a path."""
@@ -118,10 +122,10 @@ def exists_in_task(path: str) -> bool:
     return system.get_file_info(name).is_file
 
 
-def open_in_task(path: str) -> pa.NativeFile:
-    """Open a file for random access."""
+def open_in_task(path: str) -> BinaryIO:
+    """Open a file for random access, buffered so that small reads are not each a request."""
     system, name = _arrow_path(path)
-    return system.open_input_file(name)
+    return io.BufferedReader(system.open_input_file(name), _READ_BUFFER_BYTES)
 
 
 @contextmanager

@@ -14,7 +14,7 @@ from gridburn.functions import names
 from gridburn.grid import BLOCK_SIDE, EPSG, Grid
 from gridburn.operators.joins import broadcast_if_small
 from gridburn.operators.layers import narrow_to_byte
-from gridburn.runtime import materialize, task_count
+from gridburn.runtime import materialize, spread
 from gridburn.sources import files, tiff
 
 _INTS = pa.list_(pa.int32())
@@ -47,22 +47,28 @@ class Profile(NamedTuple):
 
 
 def scan(raster_files: DataFrame, with_pixels: bool = True) -> DataFrame:
-    """Decode rows of `file_path` and `content`. Pass the result to `headers` and `pixels`."""
-    return _scan(raster_files.select("file_path", "content"), lambda row: io.BytesIO(row["content"]), with_pixels)
+    """Decode rows of `file_path` and `content`. Pass the result to `headers` and `pixels`.
+
+    The files are spread evenly first, as moving compressed bytes costs far less than decoding them.
+    """
+    work = spread(raster_files.select("file_path", "content"), "file_path")
+    return _scan(work, lambda row: io.BytesIO(row["content"]), with_pixels)
 
 
 def scan_paths(listed: DataFrame, with_pixels: bool = True, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Like `scan`, for rows of `file_path` and `length`. Several tasks share the blocks of a large file."""
     shares = listed.selectExpr("file_path", f"length div {split_bytes} + 1 AS parts")
     shares = shares.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
-    spread = shares.repartition(task_count(listed.sparkSession), "file_path", "part")
-    scanned = materialize(_scan(spread, lambda row: files.open_in_task(row["file_path"]), with_pixels))
+    work = spread(shares, "file_path", "part")
+    scanned = materialize(_scan(work, lambda row: files.open_in_task(row["file_path"]), with_pixels))
     failed = scanned.where("error IS NOT NULL").groupBy("file_path", "is_header").agg(F.expr("min(error) AS error"))
     sound = scanned.join(broadcast_if_small(failed.select("file_path")), "file_path", "left_anti")
     return sound.unionByName(failed, allowMissingColumns=True)
 
 
-def scan_folder(spark: SparkSession, folder: str, with_pixels: bool = True, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def scan_folder(
+    spark: SparkSession, folder: str, with_pixels: bool = True, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """Like `scan`, for the `.tif` files under a folder. Each `file_path` is relative to that folder."""
     scanned = scan_paths(files.list_files(spark, folder, (".tif",)), with_pixels, split_bytes)
     return scanned.withColumn("file_path", F.expr(f"substr(file_path, {len(files.qualified(spark, folder)) + 2})"))
@@ -110,7 +116,8 @@ def _scan_share(file: BinaryIO, part: int, parts: int, with_pixels: bool) -> Ite
 
 def headers(scanned: DataFrame) -> DataFrame:
     """One row per file: `readable`, else an `error`, and its size, place and bands."""
-    return scanned.where("is_header").drop("is_header", *tiff.Pixels._fields).selectExpr("*", "error IS NULL AS readable")
+    per_file = scanned.where("is_header").drop("is_header", *tiff.Pixels._fields)
+    return per_file.selectExpr("*", "error IS NULL AS readable")
 
 
 def pixels(scanned: DataFrame) -> DataFrame:
@@ -168,11 +175,10 @@ def write_tiles(
     brought together per file, and they stream through without being held.
     """
     file = [*keys, "tile_no"]
-    tasks = task_count(cells.sparkSession)
-    blocks = _compressed_blocks(cells, grid, file, profile, tasks)
+    blocks = _compressed_blocks(cells, grid, file, profile)
     whole_file = f"OVER (PARTITION BY {', '.join(file)})"
     described = (
-        blocks.repartition(tasks, *file)
+        spread(blocks, *file)
         .sortWithinPartitions(*file, "block_row", "block_col")
         .withColumns({**grid.tile_extent(), "file_path": file_path})
         .selectExpr(
@@ -217,7 +223,7 @@ def write_tiles(
     return described.mapInArrow(write_files, written)
 
 
-def _compressed_blocks(cells: DataFrame, grid: Grid, file: Sequence[str], profile: Profile, tasks: int) -> DataFrame:
+def _compressed_blocks(cells: DataFrame, grid: Grid, file: Sequence[str], profile: Profile) -> DataFrame:
     row, col = f"(cell_row % {grid.tile_side})", f"(cell_col % {grid.tile_side})"
     block = [*file, "block_row", "block_col"]
     sample = F.when(F.expr(profile.wide), F.col("value")).otherwise(narrow_to_byte("value", profile.overflow))
@@ -228,7 +234,7 @@ def _compressed_blocks(cells: DataFrame, grid: Grid, file: Sequence[str], profil
         f"(greatest(sample, 0L) * {BLOCK_SIDE} + {row} % {BLOCK_SIDE}) * {BLOCK_SIDE} + {col} % {BLOCK_SIDE} AS packed",
         "bigint(value) AS value",
     )
-    filled = packed.repartition(tasks, *block).groupBy(block).agg(
+    filled = spread(packed, *block).groupBy(block).agg(
         F.expr("collect_list(packed) AS packed"),
         F.expr("count(*) AS cell_count"),
         F.expr("sum(value) AS value_sum"),

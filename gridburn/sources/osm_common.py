@@ -1,4 +1,7 @@
-"""The Arrow batches in which the snapshot decoders hand entities to Spark."""
+"""What the two snapshot decoders share: finding where a range begins, and the batches they yield."""
+
+import re
+from typing import BinaryIO
 
 import pyarrow as pa
 
@@ -16,6 +19,20 @@ SCHEMA = pa.schema(
     }
 )
 
+# No mark that a decoder searches for is longer than this.
+LONGEST_MARK = 16
+_SEARCH_BYTES = 1 << 18
+
+
+def find_mark(file: BinaryIO, mark: re.Pattern, start: int, stop: int) -> int | None:
+    """The offset of the first match that begins from `start` up to `stop`."""
+    for offset in range(start, stop, _SEARCH_BYTES):
+        file.seek(offset)
+        found = mark.search(file.read(_SEARCH_BYTES + LONGEST_MARK))
+        if found and offset + found.start() < stop:
+            return offset + found.start()
+    return None
+
 
 def entity_batch(size: int, **columns: object) -> pa.RecordBatch:
     """A batch of `size` rows with the given columns, and nulls in all others."""

@@ -1,9 +1,11 @@
 """Decoding a range of an OSM PBF file inside a task.
 
-The file is a series of blobs that decode independently, so it can be cut between any two. Field
-numbers are those of the format's published `fileformat.proto` and `osmformat.proto`.
+The file is a series of blobs that decode independently, and a range owns the blobs that start in
+it. Field numbers are those of the format's published `fileformat.proto` and `osmformat.proto`.
 """
 
+import io
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -12,29 +14,26 @@ from typing import BinaryIO, NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from gridburn.sources.entity_batches import entity_batch
+from gridburn.sources.osm_common import entity_batch, find_mark
 
 _KINDS = ("node", "way", "relation")
 _KNOWN_FEATURES = {b"OsmSchema-V0.6", b"DenseNodes"}
-_LARGEST_HEADER = 64 << 10
+# A data blob starts with the length of its header, which is under 64 KiB, and that header's type.
+_BLOB_START = re.compile(rb"\x00\x00..\x0a\x07OSMData", re.DOTALL)
+_LARGEST_BLOB = 33 << 20
 
 Message = dict[int, list]
 
 
-def split_points(file: BinaryIO, length: int, split_bytes: int) -> list[int]:
-    """Offsets of blobs about `split_bytes` apart, found by reading blob headers only."""
-    points = [0]
-    for _, start, size in _blobs(file, 0, length):
-        if points[-1] + split_bytes <= start + size < length:
-            points.append(start + size)
-    return points
-
-
 def decode(file: BinaryIO, start: int, stop: int) -> Iterator[pa.RecordBatch]:
-    """The entities of the blobs between two split points."""
-    for blob_type, offset, size in _blobs(file, start, stop):
-        file.seek(offset)
-        blob = _message(file.read(size))
+    """The entities of the blobs that start within a range of bytes.
+
+    The blobs must end exactly where the next range finds its first one. A damaged or false mark is
+    therefore an error, and never loses or repeats a blob.
+    """
+    first, end = _next_blob(file, start) if start else 0, _next_blob(file, stop)
+    file.seek(first)
+    for blob_type, blob in _blobs(file.read(end - first)):
         block = _message(blob[1][0] if blob[1] else zlib.decompress(blob[3][0]))
         if blob_type == b"OSMHeader" and not _KNOWN_FEATURES.issuperset(block[4]):
             raise ValueError(f"unsupported features {block[4]}")
@@ -42,19 +41,22 @@ def decode(file: BinaryIO, start: int, stop: int) -> Iterator[pa.RecordBatch]:
             yield from _Block(block).batches()
 
 
-def _blobs(file: BinaryIO, offset: int, stop: int) -> Iterator[tuple[bytes, int, int]]:
-    """The type, offset and size of each blob's body."""
-    while offset < stop:
-        file.seek(offset)
-        header_size = int.from_bytes(file.read(4))
-        if header_size > _LARGEST_HEADER:
-            raise ValueError("not a PBF file")
-        header = _message(file.read(header_size))
-        start, size = offset + 4 + header_size, header[3][0]
-        offset = start + size
-        if size < 0 or offset > stop:
-            raise ValueError("the file ends inside a blob")
-        yield header[1][0], start, size
+def _next_blob(file: BinaryIO, offset: int) -> int:
+    limit = min(offset + _LARGEST_BLOB, file.seek(0, io.SEEK_END))
+    return find_mark(file, _BLOB_START, offset, limit) or limit
+
+
+def _blobs(data: bytes) -> Iterator[tuple[bytes, Message]]:
+    at = 0
+    while at < len(data):
+        body = at + 4 + int.from_bytes(data[at : at + 4])
+        if body > len(data):
+            raise ValueError("not the header of a blob")
+        header = _message(data[at + 4 : body])
+        at = body + header[3][0]
+        if not body <= at <= len(data):
+            raise ValueError("a blob is cut short")
+        yield header[1][0], _message(data[body:at])
 
 
 class _Lists(NamedTuple):

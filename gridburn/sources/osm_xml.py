@@ -14,29 +14,23 @@ from xml.parsers import expat
 
 import pyarrow as pa
 
-from gridburn.sources.entity_batches import entity_batch
+from gridburn.sources.osm_common import LONGEST_MARK, entity_batch, find_mark
 
 _STREAM_START = re.compile(rb"BZh[1-9]1AY&SY")
 _ELEMENT_START = re.compile(rb"<(?:node|way|relation|changeset)[\s/>]")
-_LONGEST_MARK = 11
 _CHUNK_BYTES = 1 << 20
 _COLUMNS = ("kind", "entity_id", "lon", "lat", "refs", "members", "tags")
 
 
-def split_points(file: BinaryIO, length: int, split_bytes: int) -> list[int]:
-    """Any offsets will do, since each range finds its own first stream."""
-    return [0, *range(split_bytes, length, split_bytes)]
-
-
 def decode(file: BinaryIO, start: int, stop: int) -> Iterator[pa.RecordBatch]:
-    """The entities that the range between two split points owns."""
+    """The entities that a range of bytes owns."""
     collector = _Collector()
     parser = expat.ParserCreate()
     parser.StartElementHandler = collector.start_element
     if start == 0:
         texts = _text(file, 0, stop)
     else:
-        texts = _from_first_element(_text(file, _first_stream(file, start, stop), stop))
+        texts = _from_first_element(_text(file, find_mark(file, _STREAM_START, start, stop), stop))
     has_text = start == 0
     for text in texts:
         has_text = True
@@ -81,15 +75,6 @@ class _Collector:
             del self.rows[:count]
 
 
-def _first_stream(file: BinaryIO, start: int, stop: int) -> int | None:
-    for offset in range(start, stop, _CHUNK_BYTES):
-        file.seek(offset)
-        found = _STREAM_START.search(file.read(_CHUNK_BYTES + _LONGEST_MARK))
-        if found and offset + found.start() < stop:
-            return offset + found.start()
-    return None
-
-
 def _inflate(file: BinaryIO, offset: int) -> Iterator[tuple[int, bytes]]:
     """Bounded chunks of text from a stream to the end of the file, each with its stream's offset."""
     file.seek(offset)
@@ -126,7 +111,7 @@ def _text(file: BinaryIO, first_stream: int | None, stop: int) -> Iterator[bytes
 def _from_first_element(texts: Iterator[bytes]) -> Iterator[bytes]:
     skipped = b""
     for text in texts:
-        skipped = skipped[-_LONGEST_MARK:] + text
+        skipped = skipped[-LONGEST_MARK:] + text
         if found := _ELEMENT_START.search(skipped):
             yield b"<osm>" + skipped[found.start() :]
             yield from texts

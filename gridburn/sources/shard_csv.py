@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridburn.functions import names
-from gridburn.runtime import task_count
+from gridburn.runtime import spread
 from gridburn.sources import files
 
 SCHEMA = "WKT string, BURN int"
@@ -67,7 +67,7 @@ def write_shards(records: DataFrame, folder: str) -> DataFrame:
         "length(wkt) AS chars",
         f"binary(concat({field}, ',', string(weight), '\\n')) AS text",
     )
-    shuffled = lines.repartition(task_count(records.sparkSession), *_SHARD).sortWithinPartitions(*_SHARD, "line_no")
+    shuffled = spread(lines, *_SHARD).sortWithinPartitions(*_SHARD, "line_no")
     return shuffled.groupBy(*_SHARD).applyInArrow(_write_shard, _WRITTEN)
 
 

@@ -1,5 +1,6 @@
 """Parallel scans of map snapshots: OSM PBF (`.pbf`) and bzip2-compressed OSM XML (`.bz2`).
 
+Files are cut into ranges that decode independently, so one planet file keeps a whole cluster busy.
 A scan gives one row per entity, and a row of kind `problem` for each file that is incomplete or
 fails to decode. Decoders stream, so a file's earlier entities may be out by then;
 `separate_problems` takes them back.
@@ -8,7 +9,7 @@ fails to decode. Decoders stream, so a file's earlier entities may be out by the
 import io
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import BinaryIO
+from itertools import pairwise
 from xml.parsers.expat import ExpatError
 
 import pyarrow as pa
@@ -20,56 +21,47 @@ from pyspark.sql.types import StructType
 from gridburn.operators.entities import MapData
 from gridburn.operators.joins import broadcast_if_small
 from gridburn.operators.snapshots import IS_COMPLETE
-from gridburn.runtime import materialize, task_count
-from gridburn.sources import entity_batches, files, osm_pbf, osm_xml
+from gridburn.runtime import materialize, scratch_folder, spread
+from gridburn.sources import files, osm_common, osm_pbf, osm_xml
 
 SUFFIXES = (".pbf", ".bz2")
-SPLIT_BYTES = 32 << 20
+SPLIT_BYTES = 1 << 20
 
 # What bad content raises. A failure to reach the file is not among them: it fails the task, which
 # Spark then retries.
 _BAD_CONTENT = (ValueError, LookupError, TypeError, OverflowError, zlib.error, ExpatError)
 _BATCH_ROWS = 10_000
+# A range either carries its `content` or lies in the file that `name` is the path of.
+_RANGE = pa.schema({"name": pa.string(), "content": pa.binary(), "start": pa.int64(), "stop": pa.int64()})
 
 
-def scan_downloads(downloads: DataFrame, keys: Sequence[str] = ("file_id",)) -> DataFrame:
-    """Decode rows that hold a file's `url`, `expected_bytes` and `content`, keeping their `keys`."""
-
-    def decode(row: dict) -> Iterator[pa.RecordBatch]:
-        if row["content"] is None:
-            yield _problem("incomplete")
-        else:
-            yield from _decode_range(row["url"], io.BytesIO(row["content"]), 0, len(row["content"]))
-
-    return _scan(downloads.selectExpr(*keys, "url", f"IF({IS_COMPLETE}, content, NULL) AS content"), keys, decode)
+def scan_downloads(
+    downloads: DataFrame, keys: Sequence[str] = ("file_id",), split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """Decode rows that hold a file's `url`, `expected_bytes` and `content`, keeping their `keys`.
 
+    Content of over `split_bytes` is first put into the shared folder, where many tasks can read it.
+    """
+    scratch = files.qualified(downloads.sparkSession, scratch_folder(downloads.sparkSession))
 
-def scan_folder(spark: SparkSession, folder: str, suffixes: tuple[str, ...] = SUFFIXES, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """Decode the snapshot files under a folder, keeping each entity's `file_path`.
+    def ranges_of(download: dict) -> list[dict]:
+        url, content = download["url"], download["content"] or b""
+        if len(content) <= split_bytes:
+            return [{"name": url, "content": content, "start": 0, "stop": len(content)}]
+        path = f"{scratch}/{files.unique_name()}.{url.rpartition('.')[2]}"
+        with files.create_in_task(path) as stream:
+            stream.write(content)
+        return _file_ranges(path, len(content), split_bytes)
 
-    Files are cut into ranges of about `split_bytes`, so one planet file keeps a whole cluster busy.
-    """
+    return _scan(downloads.selectExpr(*keys, "url", f"IF({IS_COMPLETE}, content, NULL) AS content"), keys, ranges_of)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            path, length = row["file_path"], row["length"]
-            with files.open_in_task(path) as file:
-                try:
-                    starts = _format(path).split_points(file, length, split_bytes)
-                except _BAD_CONTENT:
-                    starts = [0]
-            yield pa.record_batch({"file_path": [path] * len(starts), "start": starts, "stop": [*starts[1:], length]})
-
-    def decode(row: dict) -> Iterator[pa.RecordBatch]:
-        if row["stop"] == 0:
-            yield _problem("incomplete")
-        else:
-            with files.open_in_task(row["file_path"]) as file:
-                yield from _decode_range(row["file_path"], file, row["start"], row["stop"])
 
+def scan_folder(
+    spark: SparkSession, folder: str, suffixes: tuple[str, ...] = SUFFIXES, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """Decode the snapshot files under a folder, keeping each entity's `file_path`."""
     listing = files.list_files(spark, folder, suffixes)
-    ranges = listing.mapInArrow(cut, "file_path string, start bigint, stop bigint")
-    return _scan(ranges.repartition(task_count(spark), "file_path", "start"), ["file_path"], decode)
+    return _scan(listing, ["file_path"], lambda file: _file_ranges(file["file_path"], file["length"], split_bytes))
 
 
 def separate_problems(scanned: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -89,31 +81,54 @@ def as_map_data(entities: DataFrame, scope: Sequence[str] = ()) -> MapData:
     return MapData(table("node", "lon", "lat"), table("way", "refs"), table("relation", "members"), scope)
 
 
-def _format(name: str):
-    return osm_pbf if name.endswith(".pbf") else osm_xml
+def _scan(sources: DataFrame, keys: Sequence[str], ranges_of: Callable[[dict], list[dict]]) -> DataFrame:
+    """Cut each source into ranges, spread the ranges over the cluster, and decode them."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for source, key in _keyed_rows(batches, keys):
+            yield _with_key(key, pa.RecordBatch.from_pylist(ranges_of(source), _RANGE))
 
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = _keyed_rows(batches, keys)
+        return _combined(_with_key(key, entities) for row, key in rows for entities in _decode_range(row))
 
-def _problem(text: str) -> pa.RecordBatch:
-    return entity_batches.entity_batch(1, kind=["problem"], problem=[text])
+    def keyed_schema(schema: pa.Schema) -> StructType:
+        return StructType([*(sources.schema[key] for key in keys), *from_arrow_schema(schema)])
 
+    ranges = sources.mapInArrow(cut, keyed_schema(_RANGE))
+    return spread(ranges, *keys, "start").mapInArrow(decode, keyed_schema(osm_common.SCHEMA))
 
-def _decode_range(name: str, file: BinaryIO, start: int, stop: int) -> Iterator[pa.RecordBatch]:
-    try:
-        yield from _format(name).decode(file, start, stop)
-    except _BAD_CONTENT as error:
-        yield _problem(f"undecodable: {error!r}")
+
+def _keyed_rows(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[dict, dict]]:
+    for batch in batches:
+        for index in range(batch.num_rows):
+            yield batch.slice(index, 1).to_pylist()[0], {key: batch[key][index] for key in keys}
+
+
+def _with_key(key: dict[str, pa.Scalar], batch: pa.RecordBatch) -> pa.RecordBatch:
+    key_columns = [pa.repeat(value, batch.num_rows) for value in key.values()]
+    return pa.record_batch([*key_columns, *batch.columns], names=[*key, *batch.schema.names])
 
 
-def _scan(work: DataFrame, keys: Sequence[str], decode: Callable[[dict], Iterator[pa.RecordBatch]]) -> DataFrame:
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index in range(batch.num_rows):
-                for entities in decode(batch.slice(index, 1).to_pylist()[0]):
-                    key_columns = [pa.repeat(batch[key][index], entities.num_rows) for key in keys]
-                    yield pa.record_batch([*key_columns, *entities.columns], names=[*keys, *entities.schema.names])
+def _file_ranges(path: str, length: int, split_bytes: int) -> list[dict]:
+    bounds = [0, *range(split_bytes, length, split_bytes), length]
+    return [{"name": path, "start": start, "stop": stop} for start, stop in pairwise(bounds)]
 
-    schema = StructType([*(work.schema[key] for key in keys), *from_arrow_schema(entity_batches.SCHEMA)])
-    return work.mapInArrow(lambda batches: _combined(keyed(batches)), schema)
+
+def _decode_range(piece: dict) -> Iterator[pa.RecordBatch]:
+    if piece["stop"] == 0:
+        yield _problem("incomplete")
+        return
+    decoder = osm_pbf if piece["name"].endswith(".pbf") else osm_xml
+    with io.BytesIO(piece["content"]) if piece["content"] else files.open_in_task(piece["name"]) as file:
+        try:
+            yield from decoder.decode(file, piece["start"], piece["stop"])
+        except _BAD_CONTENT as error:
+            yield _problem(f"undecodable: {error!r}")
+
+
+def _problem(text: str) -> pa.RecordBatch:
+    return osm_common.entity_batch(1, kind=["problem"], problem=[text])
 
 
 def _combined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridburn.operators.joins import broadcast_if_small
+from gridburn.operators.years import in_years
 from gridburn.sources import files
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -127,12 +128,14 @@ class YearTable(_CommittedTable):
         holders = self._holders() | dict.fromkeys(years, attempt)
         self._commit(attempt, rows.schema.jsonValue(), {**properties, "years": holders})
 
-    def complete(self, years: Sequence[int], build: Callable[[list[int]], DataFrame], **properties: object) -> DataFrame:
+    def complete(
+        self, years: Sequence[int], build: Callable[[list[int]], DataFrame], **properties: object
+    ) -> DataFrame:
         """The rows of `years`, after storing what `build` makes for those that are not finished."""
         unfinished = [year for year in years if year not in self._holders()]
         if unfinished or not self.version:
             self.replace(build(unfinished), unfinished, **properties)
-        return self.read().where(F.col("snapshot_year").isin(list(years)))
+        return in_years(self.read(), years)
 
     def read(self) -> DataFrame:
         latest, holders = self._latest_attempt(), self._holders()

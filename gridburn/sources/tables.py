@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridburn.runtime import task_count
 from gridburn.sources import files
 
 SCHEMAS = {
@@ -56,12 +55,6 @@ def load_for_decoding(spark: SparkSession, data_dir: str, table: str) -> DataFra
     return _spread_if_small(load(spark, data_dir, table), table_path(data_dir, table))
 
 
-def load_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Scan a table of compressed files and spread them evenly, as decoding costs far more than that."""
-    rows = load(spark, data_dir, table)
-    return rows.repartition(task_count(spark), rows.columns[0])
-
-
 def load_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """Read the files of a table as they arrive."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)

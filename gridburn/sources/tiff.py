@@ -95,7 +95,8 @@ class Reader:
             if field_type in _FIELD_TYPES:
                 dtype = np.dtype(self._order + _FIELD_TYPES[field_type])
                 size = count * dtype.itemsize
-                tags[tag] = np.frombuffer(self._read(offset if size > word_size else at - word_size, size), dtype).tolist()
+                data = self._read(offset if size > word_size else at - word_size, size)
+                tags[tag] = np.frombuffer(data, dtype).tolist()
         return tags
 
     def _first(self, tag: int) -> int:

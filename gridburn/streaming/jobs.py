@@ -46,7 +46,8 @@ def stream_infrastructure_index(
         return with_totals(strips.unite(rows.where("part = 'layers'"), [*LAYER, "weight"]))
 
     table = UnitTable(spark, f"{output_folder(spark, out_dir)}/live_index", [*YEAR, *BLOCK], ["part", *YEAR])
-    stored = sinks.upsert_stream(load_stream(spark, data_dir, "feature_lines", files_per_batch), table, summarise, merge, follow)
+    lines = load_stream(spark, data_dir, "feature_lines", files_per_batch)
+    stored = sinks.upsert_stream(lines, table, summarise, merge, follow)
     return stored.where("part = 'totals'").select(*YEAR, *CELL, "total", "layer_count")
 
 
@@ -102,7 +103,8 @@ def stream_hourly_intake(
         )
 
     table = UnitTable(spark, f"{output_folder(spark, out_dir)}/hourly_intake", ["extract_name"])
-    return sinks.upsert_stream(load_stream(spark, data_dir, "feature_lines", files_per_batch), table, summarise, merge, follow)
+    lines = load_stream(spark, data_dir, "feature_lines", files_per_batch)
+    return sinks.upsert_stream(lines, table, summarise, merge, follow)
 
 
 def stream_split_to_shards(

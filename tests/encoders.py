@@ -68,11 +68,15 @@ def pbf_block(nodes=(), ways=(), relations=(), dense=True, raw=False, granularit
             for n, lon, lat, tags in nodes
         )
         groups.append(b"".join(_field(1, node) for node in plain))
-    groups.append(b"".join(_field(3, _field(1, n) + tag_fields(tags) + _field(8, _deltas(refs))) for n, refs, tags in ways))
+    groups.append(
+        b"".join(_field(3, _field(1, n) + tag_fields(tags) + _field(8, _deltas(refs))) for n, refs, tags in ways)
+    )
     for n, members, tags in relations:
         roles = _field(8, [word(role) for _, _, role in members])
         kinds = _field(10, [("node", "way", "relation").index(kind) for kind, _, _ in members])
-        groups.append(_field(4, _field(1, n) + tag_fields(tags) + roles + _field(9, _deltas(m[1] for m in members)) + kinds))
+        groups.append(
+            _field(4, _field(1, n) + tag_fields(tags) + roles + _field(9, _deltas(m[1] for m in members)) + kinds)
+        )
     block = _field(1, b"".join(_field(1, text.encode()) for text in words)) + b"".join(_field(2, g) for g in groups)
     return _blob(b"OSMData", block + _field(17, granularity) + _field(19, offset) + _field(20, offset), raw)
 
@@ -94,7 +98,9 @@ def xml_bz2(nodes=(), ways=(), relations=(), stream_bytes=10**9):
         element("changeset", 'id="1"', [], {"comment": "belongs to no entity"}),
         *(element("way", f'id="{n}"', (f'<nd ref="{r}"/>' for r in refs), tags) for n, refs, tags in ways),
         *(
-            element("relation", f'id="{n}"', ('<member type="{}" ref="{}" role="{}"/>'.format(*m) for m in members), tags)
+            element(
+                "relation", f'id="{n}"', ('<member type="{}" ref="{}" role="{}"/>'.format(*m) for m in members), tags
+            )
             for n, members, tags in relations
         ),
     ]
@@ -115,7 +121,16 @@ def tiff(pixels, size, corner, res, epsg=4326, bands=1, nodata=None, big=True, o
 
     data_start = 4096
     sizes = [len(block) for block in blocks]
-    shorts = {256: [size[0]], 257: [size[1]], 258: [8] * bands, 259: [8], 277: [bands], 317: [predictor], 322: [256], 323: [256]}
+    shorts = {
+        256: [size[0]],
+        257: [size[1]],
+        258: [8] * bands,
+        259: [8],
+        277: [bands],
+        317: [predictor],
+        322: [256],
+        323: [256],
+    }
     tags = {tag: (3, "H", values) for tag, values in shorts.items()} | {
         324: (4, "I", (data_start + np.cumsum([0, *sizes[:-1]])).tolist()),
         325: (4, "I", sizes),
@@ -127,7 +142,9 @@ def tiff(pixels, size, corner, res, epsg=4326, bands=1, nodata=None, big=True, o
         tags[42113] = (2, "B", f"{nodata}\0".encode())
 
     mark, word, width = b"II" if order == "<" else b"MM", "Q" if big else "I", 8 if big else 4
-    head = mark + (struct.pack(order + "HHHQQ", 43, 8, 0, 16, len(tags)) if big else struct.pack(order + "HIH", 42, 8, len(tags)))
+    head = mark + (
+        struct.pack(order + "HHHQQ", 43, 8, 0, 16, len(tags)) if big else struct.pack(order + "HIH", 42, 8, len(tags))
+    )
     values_start, long_values = 1024, b""
     for tag, (kind, code, values) in tags.items():
         data = struct.pack(f"{order}{len(values)}{code}", *values)

@@ -49,7 +49,9 @@ def _int64(data, number, default=0):
 
 
 def _entity(kind, entity_id, tags, lon=None, lat=None, refs=(), members=()):
-    return SimpleNamespace(kind=kind, id=entity_id, tags=dict(tags), lon=lon, lat=lat, refs=list(refs), members=list(members))
+    return SimpleNamespace(
+        kind=kind, id=entity_id, tags=dict(tags), lon=lon, lat=lat, refs=list(refs), members=list(members)
+    )
 
 
 def _block_entities(block):
@@ -102,7 +104,10 @@ def _xml_entities(content):
                 [(tag.get("k"), tag.get("v")) for tag in element.iter("tag")],
                 *(element.get(axis) and float(element.get(axis)) for axis in ("lon", "lat")),
                 [int(nd.get("ref")) for nd in element.iter("nd")],
-                [{"kind": m.get("type"), "ref": int(m.get("ref")), "role": m.get("role", "")} for m in element.iter("member")],
+                [
+                    {"kind": m.get("type"), "ref": int(m.get("ref")), "role": m.get("role", "")}
+                    for m in element.iter("member")
+                ],
             )
 
 

@@ -206,9 +206,13 @@ def yearly_run(tables, frame=STANDARD, metres=300, legacy=False):
         pieces = [read_snapshot(url, file.content) for file in current.values()]
         if status != "ready" or None in pieces:
             continue
-        world = World(*({e.id: e for piece in pieces for e in piece if e.kind == kind} for kind in ("node", "way", "relation")))
+        world = World(
+            *({e.id: e for piece in pieces for e in piece if e.kind == kind} for kind in ("node", "way", "relation"))
+        )
         cells = world.tags_by_cell(weights_of(tables), frame, legacy).values()
-        for tag, values in grouped(pair for tags in cells for pair in [*tags.items(), (None, sum(tags.values()))]).items():
+        for tag, values in grouped(
+            pair for tags in cells for pair in [*tags.items(), (None, sum(tags.values()))]
+        ).items():
             asset_id, _ = asset_names(year, tag, metres)
             status = "skipped" if asset_id in catalog else "imported"
             rows.append((year, tag, asset_id, status, len(values), sum(values), max(values)))

@@ -55,7 +55,9 @@ def burn_points(tables):
 
 
 def burn_lines(tables):
-    return [(row.row_id, *cell, row.burn) for row, shape in usable(tables) for cell in path_cells(shape.lines, STANDARD)]
+    return [
+        (row.row_id, *cell, row.burn) for row, shape in usable(tables) for cell in path_cells(shape.lines, STANDARD)
+    ]
 
 
 def burn_polygons(tables):
@@ -67,7 +69,9 @@ def burn_polygons(tables):
 
 
 def rasterize_shards(tables):
-    burns = grouped(((r.snapshot_year, r.shard_file, cell), r.burn) for r, shape in usable(tables) for cell in touched(shape))
+    burns = grouped(
+        ((r.snapshot_year, r.shard_file, cell), r.burn) for r, shape in usable(tables) for cell in touched(shape)
+    )
     return [
         (year, name, standard_tile(cell), cell[0] % 22_264, cell[1] % 22_264, shard_name(name)[0], max(values))
         for (year, name, cell), values in burns.items()
@@ -134,7 +138,9 @@ def publish_rasters(tables):
 def write_geotiff_tiles(tables):
     """All columns but the last, the open `file_path`."""
     side, rows = 22_264, []
-    files = grouped(((y, r // side, c // side), (r % side, c % side, min(t, 255))) for (y, r, c), t in totals_of(tables).items())
+    files = grouped(
+        ((y, r // side, c // side), (r % side, c % side, min(t, 255))) for (y, r, c), t in totals_of(tables).items()
+    )
     for (year, down, across), pixels in files.items():
         size = (side, min(side, STANDARD.height - down * side))
         corner = (STANDARD.west + across * side * STANDARD.res, STANDARD.north - down * side * STANDARD.res)
@@ -145,7 +151,9 @@ def write_geotiff_tiles(tables):
 
 def infrastructure_patches(tables):
     totals, rows = totals_of(tables), []
-    for patch in flood(totals, lambda c: ((c[0], c[1] + down, c[2] + across) for down, across in product((-1, 0, 1), repeat=2))):
+    for patch in flood(
+        totals, lambda c: ((c[0], c[1] + down, c[2] + across) for down, across in product((-1, 0, 1), repeat=2))
+    ):
         values, cols = [totals[cell] for cell in patch], [cell[2] for cell in patch]
         rows.append((*min(patch), len(patch), sum(values), max(values), max(patch)[1], min(cols), max(cols)))
     return rows
@@ -191,7 +199,9 @@ def _rasters(tables):
 
 def read_geotiff_headers(tables):
     fields = ("width", "height", "bands", "epsg", "res", "west", "north", "nodata")
-    return [(path, bool(tiff), *(getattr(tiff, field, None) for field in fields)) for path, tiff in _rasters(tables).items()]
+    return [
+        (path, bool(tiff), *(getattr(tiff, field, None) for field in fields)) for path, tiff in _rasters(tables).items()
+    ]
 
 
 def read_geotiff_cells(tables):
@@ -221,7 +231,9 @@ def _problems(path, tiff):
         "crs_mismatch": tiff.epsg != 4326,
         "res_mismatch": any(abs(res / STANDARD.res - 1) > 1e-9 for res in (tiff.res, tiff.res_y)),
         "corner_mismatch": max(abs(x - left), abs(y - top)) > 0.001,
-        "size_mismatch": (tiff.width, tiff.height) != (min(371, STANDARD.width - left), min(371, STANDARD.height - top)),
+        "size_mismatch": (tiff.width, tiff.height) != (
+            min(371, STANDARD.width - left), min(371, STANDARD.height - top)
+        ),
     }
     return [problem for problem, applies in found.items() if applies]
 
@@ -235,5 +247,7 @@ def merge_raster_files(tables):
     for path, tiff in _rasters(tables).items():
         if not _problems(path, tiff):
             year, top, left, layer = _tile_of(path)
-            contributions += [((year, top + row, left + col), layer, value) for (row, col), value in tiff.pixels.items()]
+            contributions += [
+                ((year, top + row, left + col), layer, value) for (row, col), value in tiff.pixels.items()
+            ]
     return [(*cell, sum(v.values()), len(v), min(sum(v.values()), 255)) for cell, v in stacked(contributions).items()]

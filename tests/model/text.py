@@ -107,7 +107,9 @@ stream_infrastructure_index = infrastructure_index
 
 
 def infrastructure_index_100m(tables):
-    return [(y, r, c, r // 33_396 * 12 + c // 33_396 + 1, total) for (y, r, c), total in index(tables, frame=FINE).items()]
+    return [
+        (y, r, c, r // 33_396 * 12 + c // 33_396 + 1, total) for (y, r, c), total in index(tables, frame=FINE).items()
+    ]
 
 
 @cache
@@ -143,7 +145,9 @@ def index_for_requests(tables):
     for request in tables.run_requests:
         given = (request.res, request.xmin, request.ymin, request.xmax, request.ymax, request.tile_deg)
         x0, y0 = STANDARD.west, -STANDARD.north
-        settings = [default if value is None else value for value, default in zip(given, (STANDARD.res, x0, y0, -x0, -y0, 60))]
+        settings = [
+            default if value is None else value for value, default in zip(given, (STANDARD.res, x0, y0, -x0, -y0, 60))
+        ]
         res, xmin, ymin, xmax, ymax, tile_deg = settings
         is_valid = request.snapshot_year is not None and all(map(math.isfinite, settings))
         if not (is_valid and res > 0 and xmin < xmax and ymin < ymax and (side := round(tile_deg / res)) >= 1):
@@ -210,11 +214,15 @@ def reserve_zonal_stats(tables):
 
 
 def parse_feature_tags(tables):
-    return [(f.line_no, key, values[-1], len(values)) for f in features(tables) for key, values in grouped(f.pairs).items()]
+    return [
+        (f.line_no, key, values[-1], len(values)) for f in features(tables) for key, values in grouped(f.pairs).items()
+    ]
 
 
 def match_weights(tables):
-    return [(f.line_no, tag, f.snapshot_year, weight, f.wkt) for f in features(tables) for tag, weight in f.listed.items()]
+    return [
+        (f.line_no, tag, f.snapshot_year, weight, f.wkt) for f in features(tables) for tag, weight in f.listed.items()
+    ]
 
 
 def _records(tables):

@@ -48,7 +48,8 @@ VALID_WKT = [
     "LINESTRING(179.99 88.05,180.05 87.99)",
     "MULTILINESTRING((10 20,10.01 20.01) , (10.02 20,10.01 20.01))",
     "POLYGON((10.0011 20.0011,10.0012 20.0011,10.0011 20.0012,10.00110 2.00011e1))",
-    "POLYGON((9.97 19.97,10.04 19.97,10.04 20.04,9.97 20.04,9.97 19.97),(9.99 19.99,10.02 19.99,10.01 20.02,9.99 19.99))",
+    "POLYGON((9.97 19.97,10.04 19.97,10.04 20.04,9.97 20.04,9.97 19.97),"
+    "(9.99 19.99,10.02 19.99,10.01 20.02,9.99 19.99))",
     "POLYGON((11 21,11.05 21.051,11.052 21,11 21.05,11 21))",
     "POLYGON((179.97 87.97,180.1 87.97,180.1 88.1,179.97 88.1,179.97 87.97))",
     "MULTIPOLYGON(((12 22,12.04 22,12.04 22.041,12 22)),((12.01 22,12.05 22,12.05 22.041,12.01 22)))",
@@ -124,11 +125,18 @@ def feature_lines():
 
 def shard_rows():
     choose = random.Random(2)
-    names = ["road_street_001.csv", "road_street_002.csv", "energy_380_001.csv", "lodging_refúgio_001.csv", "a+b %_001.csv"]
+    names = [
+        "road_street_001.csv", "road_street_002.csv", "energy_380_001.csv", "lodging_refúgio_001.csv", "a+b %_001.csv"
+    ]
     rows = [(2023, "rail_main_001.csv", wkt, 12) for wkt in [*VALID_WKT, *INVALID_WKT, None, "POINT (3 4) "]]
-    rows += [(choose.choice((2023, 2024)), choose.choice(names), wkt, choose.choice((1, 5, 255))) for wkt in VALID_WKT * 3]
+    rows += [
+        (choose.choice((2023, 2024)), choose.choice(names), wkt, choose.choice((1, 5, 255))) for wkt in VALID_WKT * 3
+    ]
     rows += [(2024, names[0], VALID_WKT[0], burn) for burn in (None, 0, -1, 256)]
-    rows += [(2021, name, VALID_WKT[0], 5) for name in ("x/road_001.csv", "road_01.csv", "road_1000.csv", "road_001.csv\n", "")]
+    rows += [
+        (2021, name, VALID_WKT[0], 5)
+        for name in ("x/road_001.csv", "road_01.csv", "road_1000.csv", "road_001.csv\n", "")
+    ]
     return [(n, *row) for n, row in enumerate(rows)]
 
 
@@ -204,7 +212,13 @@ def map_nodes():
 
 def map_ways():
     street = {"road": "street"}
-    return [*WAYS, (20, None, street), (21, [1, None, 30, None], street), (22, [None, 1, 2, None], None), (23, [1, 2], {"road": None})]
+    return [
+        *WAYS,
+        (20, None, street),
+        (21, [1, None, 30, None], street),
+        (22, [None, 1, 2, None], None),
+        (23, [1, 2], {"road": None}),
+    ]
 
 
 def map_relations():

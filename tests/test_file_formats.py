@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -15,6 +16,7 @@ from gridburn.plans import raster_files, snapshots
 from gridburn.plans import text as text_jobs
 from gridburn.sources import feature_text, geotiff, osm_pbf, osm_xml, shard_csv, tiff, weights
 from gridburn.sources import snapshots as scans
+from gridburn.sources.tables import load
 from tests import encoders
 from tests.model import formats, rasters, text
 from tests.model.geometry import touched
@@ -37,9 +39,10 @@ def as_entities(rows):
 
 
 def decode_in_ranges(codec, content, split_bytes):
-    starts = codec.split_points(io.BytesIO(content), len(content), split_bytes)
-    ranges = zip(starts, [*starts[1:], len(content)])
-    return as_entities(row for r in ranges for batch in codec.decode(io.BytesIO(content), *r) for row in batch.to_pylist())
+    ranges = pairwise([*range(0, len(content), split_bytes), len(content)])
+    return as_entities(
+        row for r in ranges for batch in codec.decode(io.BytesIO(content), *r) for row in batch.to_pylist()
+    )
 
 
 @pytest.mark.parametrize("layout", [{}, {"dense": False}, {"raw": True}, {"granularity": 1, "offset": -(10**12)}])
@@ -54,6 +57,14 @@ def test_dense_nodes_keep_any_ids_and_tags(nodes):
     assert decode_in_ranges(osm_pbf, content, 1) == [("node", n, 1.5, -2.5, None, None, tags) for n, tags in nodes]
 
 
+def test_text_that_looks_like_the_start_of_a_blob_never_yields_wrong_entities():
+    # The tag is made up to imitate a blob header.
+    content = encoders.pbf([(1, 1.5, 2.5, {"note": "\0\0\0\r\n\aOSMData"})], raw=True)
+    assert len(decode_in_ranges(osm_pbf, content, len(content))) == 1
+    with pytest.raises(ValueError, match="cut short"):
+        decode_in_ranges(osm_pbf, content, 10)
+
+
 def test_pbf_that_needs_unknown_features_is_refused():
     with pytest.raises(ValueError, match="unsupported"):
         decode_in_ranges(osm_pbf, encoders.pbf_header(b"HistoricalInformation"), 1)
@@ -69,7 +80,9 @@ def test_a_folder_is_scanned_in_ranges_and_damaged_files_give_nothing(spark, tmp
     blocks = [*(encoders.pbf_block([node]) for node in NODES), encoders.pbf_block([], WAYS, RELATIONS)]
     pbf, xml = encoders.pbf_header() + b"".join(blocks), encoders.xml_bz2(NODES, WAYS, RELATIONS, 300)
     # The damage is made up for the test.
-    damaged = {"cut.pbf": pbf[:-5], "cut.bz2": xml[:-5], "holed.bz2": xml[:900] + bytes(9) + xml[909:], "empty.pbf": b""}
+    damaged = {
+        "cut.pbf": pbf[:-5], "cut.bz2": xml[:-5], "holed.bz2": xml[:900] + bytes(9) + xml[909:], "empty.pbf": b""
+    }
     for name, content in {"a planet.pbf": pbf, "plänet.bz2": xml, "notes.txt": b"x", **damaged}.items():
         (tmp_path / name).write_bytes(content)
 
@@ -82,6 +95,12 @@ def test_a_folder_is_scanned_in_ranges_and_damaged_files_give_nothing(spark, tmp
     assert snapshots.read_pbf_snapshots(spark, "", folder=str(tmp_path)).count() == len(ENTITIES)
 
 
+def test_large_downloads_are_cut_into_ranges_with_the_same_result(spark, built):
+    downloads = load(spark, built.folder, "snapshot_files")
+    whole, cut = (scans.scan_downloads(downloads, split_bytes=size) for size in (10**9, 100))
+    assert_same_rows(scans.separate_problems(cut, "file_id")[0], scans.separate_problems(whole, "file_id")[0])
+
+
 def test_bad_downloads_are_quarantined(spark, built, tmp_path):
     snapshots.read_pbf_snapshots(spark, built.folder, str(tmp_path))
     problems = {row["file_id"]: row["problem"].partition(":")[0] for row in report_rows(tmp_path)}
@@ -99,7 +118,9 @@ def test_other_tiff_layouts_are_read(layout):
 
 def test_written_tiles_hold_exactly_their_cells(spark, tmp_path):
     grid = Grid(west=-10.0, north=50.0, res=0.25, width=1300, height=1150, tile_side=1100)
-    cells = spark.range(grid.width * grid.height).selectExpr("id div 1300 AS cell_row", "id % 1300 AS cell_col", "id % 301 AS value")
+    cells = spark.range(grid.width * grid.height).selectExpr(
+        "id div 1300 AS cell_row", "id % 1300 AS cell_col", "id % 301 AS value"
+    )
     path = geotiff.tile_path(F.lit(str(tmp_path)), F.lit("a.tif"))
     written = geotiff.write_tiles(cells.where("value > 0"), grid, [], path).collect()
 
@@ -122,7 +143,9 @@ def test_a_damaged_share_withdraws_the_whole_file(spark, tmp_path):
     (tmp_path / "sound.tif").write_bytes(content)
     (tmp_path / "cut.tif").write_bytes(content[:-200])
     scanned = geotiff.scan_folder(spark, str(tmp_path), split_bytes=500)
-    assert_same_rows(geotiff.headers(scanned).select("file_path", "readable"), [("sound.tif", True), ("cut.tif", False)])
+    assert_same_rows(
+        geotiff.headers(scanned).select("file_path", "readable"), [("sound.tif", True), ("cut.tif", False)]
+    )
     assert_same_rows(geotiff.pixels(scanned).select("file_path", "pixel"), [("sound.tif", 1), ("sound.tif", 2)])
 
 
@@ -156,10 +179,14 @@ def test_a_folder_of_rasters_merges_like_the_table(spark, built, tmp_path):
         path.write_bytes(row.content or b"")
     merged = raster_files.merge_raster_files(spark, "", str(tmp_path / "out"), folder=str(tmp_path / "in put"))
     assert_same_rows(merged, rasters.merge_raster_files(built))
-    quarantined = [(r["file_path"], p) for r in report_rows(tmp_path / "out" / "quarantined_rasters") for p in r["problems"]]
+    quarantined = [
+        (r["file_path"], p) for r in report_rows(tmp_path / "out" / "quarantined_rasters") for p in r["problems"]
+    ]
     assert_same_rows(quarantined, rasters.check_raster_files(built))
     written = [formats.read_tiff(path.read_bytes()) for path in (tmp_path / "out").rglob("*.tif")]
-    assert sorted(value for raster in written for value in raster.pixels.values()) == sorted(row[-1] for row in rows_of(merged))
+    assert sorted(
+        value for raster in written for value in raster.pixels.values()
+    ) == sorted(row[-1] for row in rows_of(merged))
 
 
 def test_shards_hold_their_records_in_order_and_read_back(spark, built, tmp_path):
@@ -181,7 +208,9 @@ def test_shards_hold_their_records_in_order_and_read_back(spark, built, tmp_path
     assert sorted(written) == sorted((names[key], as_csv(records)) for key, records in expected.items())
     (folder,) = tmp_path.glob("shards/*/csv/*")
     read_back = shard_csv.read_shards(spark, str(folder)).select("snapshot_year", "shard_file", "shard", "wkt", "burn")
-    assert_same_rows(read_back, [(k[0], names[k], k[2], *record) for k, records in expected.items() for record in records])
+    assert_same_rows(
+        read_back, [(k[0], names[k], k[2], *record) for k, records in expected.items() for record in records]
+    )
 
 
 def test_feature_text_takes_its_year_from_the_folder(spark, tmp_path):

@@ -8,7 +8,9 @@ from gridburn.grid import FINE_GRID, ORIGIN_LON, SMALL_TILE_GRID, STANDARD_GRID,
 
 
 def test_published_grids_have_their_known_sizes():
-    sizes = [(g.width, g.height, g.tile_side, g.tile_count, g.res_m) for g in (STANDARD_GRID, SMALL_TILE_GRID, FINE_GRID)]
+    sizes = [
+        (g.width, g.height, g.tile_side, g.tile_count, g.res_m) for g in (STANDARD_GRID, SMALL_TILE_GRID, FINE_GRID)
+    ]
     assert sizes == [
         (133_584, 65_308, 22_264, 18, 300),
         (133_584, 65_308, 371, 63_897, 300),

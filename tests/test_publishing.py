@@ -53,7 +53,9 @@ def test_a_stopped_yearly_run_goes_on_from_its_last_finished_stage(spark, built,
     for _ in range(2):
         assert_same_rows(yearly.yearly_run(spark, built.folder, str(tmp_path)), maps.yearly_run(built))
 
-    attempts = {stage: len(list(tmp_path.rglob(f"{stage}/data/*"))) for stage in ("entities", "shapes", "layers", "tiles")}
+    attempts = {
+        stage: len(list(tmp_path.rglob(f"{stage}/data/*"))) for stage in ("entities", "shapes", "layers", "tiles")
+    }
     assert attempts == {"entities": 1, "shapes": 1, "layers": 1, "tiles": 2}
     imported = sorted(row[2] for row in maps.yearly_run(built) if row[3] == "imported")
     assert sorted(row["asset_id"] for row in report_rows(tmp_path / "manifest")) == imported

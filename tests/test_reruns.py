@@ -58,11 +58,15 @@ def test_runs_can_go_layer_by_layer(spark, built, tmp_path):
 
 def test_runs_can_go_year_by_year(spark, built, tmp_path):
     text.split_text_to_shards(spark, built.folder, str(tmp_path), years=[2023])
-    assert_same_rows(text.split_text_to_shards(spark, built.folder, str(tmp_path)), text_model.split_text_to_shards(built))
+    assert_same_rows(
+        text.split_text_to_shards(spark, built.folder, str(tmp_path)), text_model.split_text_to_shards(built)
+    )
     assert len(list(tmp_path.rglob("2023/road_street_001.csv"))) == 1
 
     partly = history.update_index_incrementally(spark, built.folder, str(tmp_path), until=2023)
-    assert {row[:2]: row[2] for row in rows_of(partly)} == {c[1:]: t for c, t in text_model.index(built).items() if c[0] == 2023}
+    assert {row[:2]: row[2] for row in rows_of(partly)} == {
+        c[1:]: t for c, t in text_model.index(built).items() if c[0] == 2023
+    }
     final = history.update_index_incrementally(spark, built.folder, str(tmp_path))
     assert_same_rows(final, text_model.update_index_incrementally(built))
 

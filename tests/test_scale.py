@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridburn.grid import STANDARD_GRID, Grid
-from gridburn.operators import components, joins, layers, networks, patches, shards
+from gridburn.operators import components, joins, layers, networks, patches, shards, strips
 from gridburn.plans import common
 from gridburn.sources.tables import SCHEMAS
 from tests.model import maps, rasters
@@ -58,6 +58,15 @@ def test_one_huge_tag_is_numbered_in_many_tasks(spark):
         assert largest_share(numbered) < 0.3
 
 
+def test_one_large_polygon_is_expanded_in_many_tasks(spark):
+    sparse_then_full = spark.range(20_000).selectExpr(
+        "id AS cell_row", "0L AS strip", "IF(id < 18000, 5L, -1L) AS mask"
+    )
+    cells = strips.strip_cells(strips.clustered_by_cells(sparse_then_full, "cell_row"))
+    assert cells.select("cell_row", "cell_col").distinct().count() == cells.count() == 18_000 * 2 + 2000 * 64
+    assert largest_share(cells) < 0.2
+
+
 def test_the_index_plan_stays_in_the_jvm_and_shuffles_only_strips(spark, built, capsys):
     totals = layers.sum_strips(layers.draw_layers(common.load_shapes(spark, built.folder), STANDARD_GRID))
     plan = plan_of(totals, capsys)

@@ -34,7 +34,9 @@ def test_a_batch_that_dies_before_its_commit_is_counted_once(spark, built, tmp_p
     write_tables(tmp_path, feature_lines=rows[1::2])
     with stop_before_commit("hourly_intake"):
         jobs.stream_hourly_intake(spark, str(tmp_path), str(tmp_path / "out"))
-    assert_same_rows(jobs.stream_hourly_intake(spark, str(tmp_path), str(tmp_path / "out")), text.stream_hourly_intake(built))
+    assert_same_rows(
+        jobs.stream_hourly_intake(spark, str(tmp_path), str(tmp_path / "out")), text.stream_hourly_intake(built)
+    )
 
 
 def test_a_batch_replayed_after_its_commit_changes_nothing(spark, tmp_path):
