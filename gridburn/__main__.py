@@ -21,6 +21,7 @@ _GRID_FLAGS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="gridburn", description="Weighted infrastructure rasters on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
@@ -57,6 +58,7 @@ def _value_options(annotation: object) -> dict:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job named on the command line in the current or a new Spark session."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     settings = vars(build_parser().parse_args(argv))
     name, result_folder, cleanup = (settings.pop(key) for key in ("job", "result", "cleanup"))

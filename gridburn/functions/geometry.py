@@ -71,7 +71,7 @@ def split_after_wkt(line: str) -> Column:
 
 
 def parse_wkt(wkt: str) -> Column:
-    """The parts of well-formed WKT, else null. `is_sound` checks what syntax cannot.
+    """The parts of valid WKT, else null.
 
     Once the text is known to be well-formed, it is taken apart by splitting at single characters,
     which is several times faster than matching patterns.
@@ -86,24 +86,27 @@ def parse_wkt(wkt: str) -> Column:
     paths = f"""transform(transform({path_texts}, text -> {numbers}), xy -> named_struct(
                     'lons', filter(xy, (number, i) -> i % 2 = 0), 'lats', filter(xy, (number, i) -> i % 2 = 1)))"""
     parsed = f"transform({parts}, part -> named_struct('dim', {dim}, 'paths', {paths}))"
-    return F.expr(f"IF({wkt} RLIKE r'{_WELL_FORMED}', {parsed}, NULL)")
+    sound = f"get(filter(array({parsed}), parsed -> {_is_sound('parsed')}), 0)"
+    return F.expr(f"IF({wkt} RLIKE r'{_WELL_FORMED}', {sound}, NULL)")
 
 
-def is_sound(parts: str) -> Column:
-    """Whether all numbers are finite and all rings end where they start."""
-    return F.expr(f"""
+def _is_sound(parts: str) -> str:
+    """SQL for what syntax cannot check: all numbers are finite and all rings end where they start."""
+    return f"""
         forall({parts}, part -> forall(part.paths, p ->
             greatest(array_max(p.lons), -array_min(p.lons), array_max(p.lats), -array_min(p.lats))
                 < double('inf')
             AND (part.dim <> {POLYGON}
-                 OR p.lons[0] = element_at(p.lons, -1) AND p.lats[0] = element_at(p.lats, -1))))""")
+                 OR p.lons[0] = element_at(p.lons, -1) AND p.lats[0] = element_at(p.lats, -1))))"""
 
 
 def type_name(wkt: str) -> Column:
+    """The outermost type name of WKT."""
     return F.regexp_extract(wkt, r"\A[A-Z]+", 0)
 
 
 def parts_of_dim(parts: str, dim: int) -> Column:
+    """Only the points, the lines or the polygons of a decoded geometry."""
     return F.expr(f"filter({parts}, part -> part.dim = {dim})")
 
 

@@ -33,10 +33,12 @@ def resolution_label(res: str) -> Column:
 
 
 def shard_file_name(tag: str, shard: str) -> Column:
+    """The CSV file of a tag's shard, numbered with at least three digits."""
     return F.format_string("%s_%03d.csv", layer_name(tag), shard)
 
 
 def is_shard_file_name(name: str) -> Column:
+    """Whether a name is a layer, a three-digit shard number and `.csv`."""
     return F.col(name).rlike(rf"\A{_SHARD_STEM}\.csv\z")
 
 

@@ -4,13 +4,12 @@ Instead of joining a table to itself, each row is counted once as the new side o
 once as the old side of the next. A comparison is then a single aggregation over a single scan.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridburn.grid import BLOCK, CELL, block_of_cell
-from gridburn.operators.joins import broadcast_if_small
 from gridburn.operators.layers import LAYER, YEAR
-from gridburn.operators.strips import STRIP, cells_as_strips, gathered_cells
+from gridburn.operators.strips import STRIP, cells_as_strips, gather, sum_per_cell
 from gridburn.operators.years import in_years
 from gridburn.runtime import materialize
 from gridburn.sources.store import UnitTable
@@ -26,11 +25,9 @@ def _both_sides(rows: DataFrame, years: list[int]) -> DataFrame:
 
 def index_changes(strips: DataFrame, years: list[int]) -> DataFrame:
     """The cells of drawn layers whose total differs from the year before."""
-    cells = gathered_cells(_both_sides(strips, years), YEAR)
-    totals = cells.groupBy(*YEAR, "strip", *CELL).agg(
-        F.expr("sum(IF(is_new, 0, weight)) AS old_total"), F.expr("sum(IF(is_new, weight, 0)) AS new_total")
-    )
-    return totals.where("old_total <> new_total").drop("strip").selectExpr(
+    sides = gather(_both_sides(strips, years), YEAR)
+    totals = sum_per_cell(sides, YEAR, old_total="IF(is_new, 0, weight)", new_total="IF(is_new, weight, 0)")
+    return totals.where("old_total <> new_total").selectExpr(
         "*",
         "new_total - old_total AS delta",
         """CASE WHEN old_total = 0 THEN 'appeared' WHEN new_total = 0 THEN 'vanished'
@@ -85,15 +82,14 @@ def merge_year(table: UnitTable, totals: DataFrame, year: int) -> None:
         first_load = target.selectExpr("*", f"{year} AS inserted_in", f"{year} AS changed_in")
         table.replace(first_load, applied_year=year)
         return
-    current = table.read()
-    changes = materialize(
-        current.withColumnRenamed("total", "old_total")
-        .join(target, [*BLOCK, *CELL], "full")
-        .where("NOT total <=> old_total")
-        .selectExpr(*target.columns, f"coalesce(inserted_in, {year}) AS inserted_in", f"{year} AS changed_in")
-    )
-    blocks = changes.select(*BLOCK).distinct()
-    untouched = current.join(broadcast_if_small(blocks), list(BLOCK), "left_semi").join(
-        changes, list(CELL), "left_anti"
+    # Both sides are shuffled once, by block, which serves the comparison and the test for changes.
+    sides = table.read().withColumnRenamed("total", "old_total").unionByName(target, allowMissingColumns=True)
+    is_changed = "NOT max(total) <=> max(old_total)"
+    merged = sides.repartition(*BLOCK).groupBy(*BLOCK, *CELL).agg(
+        F.expr("max(total) AS total"),
+        F.expr(f"coalesce(max(inserted_in), {year}) AS inserted_in"),
+        F.expr(f"IF({is_changed}, {year}, max(changed_in)) AS changed_in"),
     )
-    table.replace(changes.where("total IS NOT NULL").unionByName(untouched), blocks, applied_year=year)
+    marked = merged.withColumn("block_changed_in", F.max("changed_in").over(Window.partitionBy(*BLOCK)))
+    changed_blocks = materialize(marked.where(f"block_changed_in = {year}").drop("block_changed_in"))
+    table.replace(changed_blocks.where("total IS NOT NULL"), changed_blocks, applied_year=year)

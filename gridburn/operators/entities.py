@@ -107,6 +107,7 @@ def trace_ways(ways: DataFrame, nodes: DataFrame, scope: Sequence[str] = ()) ->
 
 
 def member_ways(relations: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One row per relation and distinct `way_id` among its members."""
     return relations.selectExpr(*scope, "relation_id", f"explode({member_refs('way')}) AS way_id")
 
 

@@ -60,9 +60,7 @@ def mark_listed(rows: DataFrame, weights: DataFrame, *row_id: str) -> DataFrame:
 
 def decode_wkt(rows: DataFrame) -> DataFrame:
     """Add the `parts` of each row's `wkt`; null where the text is not valid WKT."""
-    parsed = rows.withColumn("parsed", geometry.parse_wkt("wkt"))
-    sound = F.when(geometry.is_sound("parsed"), F.col("parsed"))
-    return with_column_once(parsed, "parts", sound).drop("parsed")
+    return with_column_once(rows, "parts", geometry.parse_wkt("wkt"))
 
 
 def weighted_shapes(lines: DataFrame, weights: DataFrame, legacy: bool = False) -> DataFrame:

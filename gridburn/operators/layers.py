@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridburn.functions import names
 from gridburn.grid import CELL, Grid
 from gridburn.operators.rasterize import burn, on_grid
-from gridburn.operators.strips import gathered_cells, strip_cells
+from gridburn.operators.strips import gather, strip_cells, sum_per_cell
 
 YEAR = ("snapshot_year",)
 LAYER = ("snapshot_year", "tag")
@@ -30,8 +30,8 @@ def layer_cells(strips: DataFrame, keys: Sequence[str] = YEAR) -> DataFrame:
 
 def sum_strips(strips: DataFrame, keys: Sequence[str] = YEAR, by_region: bool = False) -> DataFrame:
     """The `total` and `layer_count` per cell of the result of `draw_layers`."""
-    cells = gathered_cells(strips, keys, by_region).withColumnRenamed("weight", "layer_value")
-    return sum_layers(cells, [*keys, "strip"]).drop("strip")
+    totals = sum_per_cell(gather(strips, keys, by_region), keys, total="weight", layer_count="1")
+    return totals.withColumn("layer_count", F.expr("int(layer_count)"))
 
 
 def place_pixels(pixels: DataFrame, grid: Grid) -> DataFrame:
@@ -47,9 +47,9 @@ def _locate(pixels: DataFrame, grid: Grid) -> DataFrame:
     return located.withColumn("is_placed", known & grid.holds_cell())
 
 
-def mosaic(cells: DataFrame, keys: Sequence[str] = LAYER, value: str = "pixel") -> DataFrame:
-    """The `layer_value` per layer and cell: the largest value, however many pieces overlap."""
-    return cells.groupBy(*keys, *CELL).agg(F.expr(f"max({value}) AS layer_value"))
+def mosaic(cells: DataFrame, keys: Sequence[str] = LAYER) -> DataFrame:
+    """The `layer_value` per layer and cell: the largest `pixel`, however many pieces overlap."""
+    return cells.groupBy(*keys, *CELL).agg(F.expr("max(pixel) AS layer_value"))
 
 
 def sum_layers(layers: DataFrame, keys: Sequence[str] = YEAR, *also: Column) -> DataFrame:

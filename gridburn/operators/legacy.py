@@ -11,31 +11,25 @@ from pyspark.sql import functions as F
 
 from gridburn.functions import names
 from gridburn.grid import CELL, Grid
-from gridburn.operators.features import weighted_shapes
+from gridburn.operators.features import decode_wkt, listed_tags, match_weights, parse_features, weighted_shapes
 from gridburn.operators.joins import broadcast_if_small
-from gridburn.operators.layers import LAYER, YEAR, draw_layers, mosaic, sum_layers
-from gridburn.operators.strips import gathered_cells
+from gridburn.operators.layers import LAYER, YEAR, draw_layers, sum_strips
+from gridburn.operators.strips import gather, keep_largest, sum_per_cell
 from gridburn.runtime import materialize
 
 
 def legacy_index(lines: DataFrame, weights: DataFrame, grid: Grid) -> DataFrame:
     """The `total` and `layer_count` per year and cell of feature lines, with both quirks."""
-    shapes = weighted_shapes(lines, weights, legacy=True)
-    return sum_absorbed(absorb_layers(draw_layers(shapes, grid), shapes))
+    records = match_weights(parse_features(lines, legacy=True), weights)
+    strips = materialize(draw_layers(decode_wkt(records), grid))
+    return sum_strips(absorb_layers(strips, records, weights))
 
 
-def absorb_layers(strips: DataFrame, records: DataFrame, keys: Sequence[str] = YEAR) -> DataFrame:
-    """The `layer_value` per tag and cell of drawn layers, once each has taken in its namesakes.
-
-    A layer exists if any of the weighted `records` carries its tag, even one that cannot be drawn.
-    """
-    cells = gathered_cells(strips.join(_absorbing_layers(records, keys), [*keys, "tag"]), keys)
-    return mosaic(cells, [*keys, "strip", "layer_tag"], "weight").withColumnRenamed("layer_tag", "tag")
-
-
-def sum_absorbed(layers: DataFrame, keys: Sequence[str] = YEAR) -> DataFrame:
-    """The `total` and `layer_count` per cell of the result of `absorb_layers`."""
-    return sum_layers(layers, [*keys, "strip"]).drop("strip")
+def absorb_layers(strips: DataFrame, records: DataFrame, weights: DataFrame, keys: Sequence[str] = YEAR) -> DataFrame:
+    """Stored strips of drawn layers, once each layer has taken in its namesakes' larger values."""
+    fed = strips.join(_absorbing_layers(strips, records, weights, keys), [*keys, "tag"])
+    layers = gather(fed.drop("tag").withColumnRenamed("layer_tag", "tag"), keys)
+    return keep_largest(layers, [*keys, "tag"], "weight")
 
 
 def quirk_effects(lines: DataFrame, weights: DataFrame, grid: Grid) -> DataFrame:
@@ -44,20 +38,16 @@ def quirk_effects(lines: DataFrame, weights: DataFrame, grid: Grid) -> DataFrame
     Geometry is drawn only once: what survives the cut is exactly the WKT without nesting.
     """
     shapes = weighted_shapes(lines, weights).selectExpr("*", "instr(wkt, ')') = length(wkt) AS survives")
-    strips = draw_layers(shapes, grid, [*YEAR, "survives"])
-    absorbing = _absorbing_layers(weighted_shapes(lines, weights, legacy=True), YEAR)
-    fed = strips.join(absorbing, list(LAYER), "left")
-    cells = gathered_cells(fed.withColumn("layer_tag", F.coalesce("layer_tag", "tag")), YEAR)
-    layers = cells.groupBy(*YEAR, "strip", *CELL, "layer_tag").agg(
-        F.expr("max(weight) FILTER (WHERE tag = layer_tag) AS corrected"),
-        F.expr("max(weight) FILTER (WHERE tag = layer_tag AND survives) AS cut"),
-        F.expr("max(weight) FILTER (WHERE survives) AS legacy"),
-    )
-    totals = layers.groupBy(*YEAR, "strip", *CELL).agg(
-        F.expr("coalesce(sum(corrected), 0) AS total"),
-        F.expr("coalesce(sum(cut), 0) AS cut_total"),
-        F.expr("coalesce(sum(legacy), 0) AS legacy_total"),
-    )
+    strips = materialize(draw_layers(shapes, grid, [*YEAR, "survives"]))
+    records = match_weights(parse_features(lines, legacy=True), weights)
+    fed = strips.join(_absorbing_layers(strips.where("survives"), records, weights, YEAR), list(LAYER), "left")
+    # Each strip is copied for every one of the three totals that it counts in.
+    is_own = "coalesce(layer_tag, tag) = tag"
+    counts_in = {"total": is_own, "cut_total": f"{is_own} AND survives", "legacy_total": "survives"}
+    targets = ", ".join(f"IF({holds}, '{name}', NULL)" for name, holds in counts_in.items())
+    copies = gather(fed, YEAR).selectExpr("*", f"explode(array({targets})) AS target").where("target IS NOT NULL")
+    layers = keep_largest(copies.withColumn("tag", F.coalesce("layer_tag", "tag")), [*LAYER, "target"], "weight")
+    totals = sum_per_cell(layers, YEAR, **{name: f"IF(target = '{name}', weight, 0)" for name in counts_in})
     return totals.selectExpr(
         *YEAR,
         *CELL,
@@ -68,11 +58,19 @@ def quirk_effects(lines: DataFrame, weights: DataFrame, grid: Grid) -> DataFrame
     ).where("cut_effect <> 0 OR absorb_effect <> 0")
 
 
-def _absorbing_layers(records: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key and carried `tag`, each `layer_tag` whose layer takes in its cells, its own included."""
-    carried = materialize(records.select(*keys, "tag").distinct()).withColumn("name", names.layer_name("tag"))
-    prefixes = carried.selectExpr("*", "split(name, '_') AS words").selectExpr(
+def _absorbing_layers(strips: DataFrame, records: DataFrame, weights: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and drawn `tag`, each `layer_tag` whose layer takes in its cells, its own included.
+
+    A layer exists if any of the weighted `records` carries its tag, even one that drew nothing.
+    They are only scanned again if a layer in question has no cells of its own.
+    """
+    drawn = strips.select(*keys, "tag").distinct().withColumn("words", F.split(names.layer_name("tag"), "_"))
+    prefixes = drawn.selectExpr(
         *keys, "tag", "explode(transform(words, (word, i) -> array_join(slice(words, 1, i + 1), '_'))) AS name"
     )
-    layers = carried.withColumnRenamed("tag", "layer_tag")
-    return broadcast_if_small(layers.join(prefixes, [*keys, "name"]).drop("name"))
+    listed = listed_tags(weights).select(F.col("tag").alias("layer_tag"), names.layer_name("tag").alias("name"))
+    pairs = materialize(prefixes.join(listed, "name").drop("name"))
+    layer = [*keys, "layer_tag"]
+    if not pairs.join(pairs.selectExpr(*keys, "tag AS layer_tag"), layer, "left_anti").isEmpty():
+        pairs = materialize(pairs.join(records.selectExpr(*keys, "tag AS layer_tag").distinct(), layer))
+    return broadcast_if_small(pairs)

@@ -101,7 +101,7 @@ def _strokes(shapes: DataFrame, carried: Sequence[str]) -> DataFrame:
     Only a polygon three cells tall and wide can have a cell that its rings miss, so the great
     majority need no hatching.
     """
-    parts = shapes.selectExpr(*carried, "inline(parts)").withColumns(bounding_box("paths"))
+    parts = shapes.selectExpr(*carried, "inline(parts)").withColumns(bounding_box(f"IF(dim = {POLYGON}, paths, NULL)"))
     top, bottom = f"{_row(_y('ymax'))} + 1", f"{_row(_y('ymin'))} - 1"
     has_inside = f"dim = {POLYGON} AND {top} <= {bottom} AND {_col(_x('xmin'))} + 1 < {_col(_x('xmax'))}"
     starts = f"IF({has_inside}, array_prepend(sequence({top}, {bottom}, {_BAND_ROWS}), NULL), array(NULL))"

@@ -39,6 +39,7 @@ def validate(requests: DataFrame) -> DataFrame:
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:
+    """The requests that `validate` finds no problem with."""
     return validate(requests).where("problem IS NULL").drop("problem")
 
 

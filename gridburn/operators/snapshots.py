@@ -24,6 +24,7 @@ IS_COMPLETE = (
 
 
 def requested_years(requests: DataFrame) -> DataFrame:
+    """The distinct years that requests name, whether or not the requests are valid."""
     return requests.select("snapshot_year").dropna().distinct()
 
 

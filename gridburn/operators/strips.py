@@ -7,7 +7,7 @@ however many features share a place, and they shuffle areas in a 64th of the row
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridburn.runtime import clustered
@@ -57,16 +57,34 @@ def clustered_by_cells(strips: DataFrame, *columns: str) -> DataFrame:
     return clustered(cut.selectExpr("* EXCEPT (mask, piece)", f"mask & {piece} AS mask"), *columns)
 
 
-def gathered_cells(strips: DataFrame, keys: Sequence[str], by_region: bool = False) -> DataFrame:
-    """Like `strip_cells`, after bringing all rows of a key and strip into one partition.
+def gather(strips: DataFrame, keys: Sequence[str], by_region: bool = False) -> DataFrame:
+    """Bring all rows of a key and strip into one partition, so that no later step shuffles cells.
 
-    Aggregations that group by the keys, `strip` and the cell then need no shuffle of cells.
     `strips` must be united, so that a strip has no more rows than there are layers. With
     `by_region` a partition is a band of columns, which reaches few tiles.
     """
-    if by_region:
-        return strip_cells(clustered_by_cells(strips, *keys, "strip", "cell_row"))
-    return strip_cells(strips.repartition(*keys, *STRIP))
+    return clustered_by_cells(strips, *keys, "strip", "cell_row") if by_region else strips.repartition(*keys, *STRIP)
+
+
+def sum_per_cell(gathered: DataFrame, keys: Sequence[str], **values: str) -> DataFrame:
+    """For each key and cell, the sum of each named SQL value over the strips that hold the cell.
+
+    Cells whose sums are all 0 are left out. Eight neighbouring cells share a row of the aggregation,
+    which makes areas about four times cheaper than a row per cell would.
+    """
+    groups = gathered.selectExpr(
+        "*", "explode(sequence(0, 63, 8)) AS first_bit"
+    ).where("(mask >> first_bit) & 255 <> 0")
+
+    def eight_sums(name: str, value: str) -> Column:
+        sums = (f"sum(IF(getbit(mask, first_bit + {n}) = 1, {value}, 0))" for n in range(8))
+        return F.expr(f"array({', '.join(sums)}) AS {name}")
+
+    summed = groups.groupBy(*keys, *STRIP, "first_bit").agg(*(eight_sums(*item) for item in values.items()))
+    cells = summed.selectExpr("*", "explode(sequence(0, 7)) AS n").selectExpr(
+        *keys, "cell_row", "strip * 64 + first_bit + n AS cell_col", *(f"{name}[n] AS {name}" for name in values)
+    )
+    return cells.where(" OR ".join(f"{name} <> 0" for name in values))
 
 
 def keep_largest(strips: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

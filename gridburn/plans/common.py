@@ -33,6 +33,7 @@ def load_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_map(spark: SparkSession, data_dir: str) -> MapData:
+    """The nodes, ways and relations of the decoded snapshot."""
     return MapData(*(load(spark, data_dir, table) for table in ("map_nodes", "map_ways", "map_relations")))
 
 

@@ -8,7 +8,7 @@ from gridburn.grid import STANDARD_GRID, Grid
 from gridburn.operators import audits, features, shards
 from gridburn.operators.joins import broadcast_if_small
 from gridburn.operators.years import in_years
-from gridburn.plans.common import load_features, load_records, load_shapes
+from gridburn.plans.common import load_features, load_records
 from gridburn.runtime import materialize, output_folder
 from gridburn.sources import files, shard_csv
 from gridburn.sources.store import Table, YearTable
@@ -95,4 +95,5 @@ def approx_frequent_tags(spark: SparkSession, data_dir: str, support: float = 0.
 
 def line_length_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the kilometres of road, rail and other linear infrastructure per year and extract."""
-    return audits.line_lengths(load_shapes(spark, data_dir).where("contains(wkt, 'LINESTRING')"))
+    lines = load_for_decoding(spark, data_dir, "feature_lines").where("contains(line, 'LINESTRING')")
+    return audits.line_lengths(features.weighted_shapes(lines, load(spark, data_dir, "tag_weights")))

@@ -17,7 +17,7 @@ from gridburn.grid import DEFAULT_TILE_DEG, RES_300M, WORLD, Grid
 from gridburn.operators import assets, entities, features, layers, snapshots
 from gridburn.operators.joins import broadcast_if_small
 from gridburn.operators.layers import LAYER, YEAR
-from gridburn.operators.legacy import absorb_layers, sum_absorbed
+from gridburn.operators.legacy import absorb_layers
 from gridburn.operators.years import in_years
 from gridburn.plans.common import pick_snapshots, verify_and_record
 from gridburn.plans.text import SHARD_SIZE
@@ -85,7 +85,9 @@ def build_from_files(
     grid, out = Grid.covering(bounds, resolution, tile_deg), output_folder(spark, out_dir)
     inputs = files.fingerprint(spark, [snapshot_dir, weights_file])
     run = _Run(spark, out, f"{out}/stages/{inputs}", read_weights(spark, weights_file), grid, shard_size, legacy)
-    status = "missing" if files.list_files(spark, snapshot_dir, scans.SUFFIXES).isEmpty() else "ready"
+    listing = files.list_files(spark, snapshot_dir, scans.SUFFIXES).withColumn("snapshot_year", F.lit(year))
+    write_report(listing, f"{out}/source_files", YEAR)
+    status = "missing" if listing.isEmpty() else "ready"
     scanned = scans.scan_folder(spark, snapshot_dir).withColumn("snapshot_year", F.lit(year))
     tiles = run.build({year: status}, lambda years: in_years(scanned, years), strict=True)
     return run.publish(tiles, spark.createDataFrame([], SCHEMAS["asset_catalog"]), merged_only)
@@ -142,13 +144,13 @@ class _Run:
 
     def _export(self, strips: DataFrame, shapes: DataFrame) -> DataFrame:
         if self.legacy:
-            absorbed = absorb_layers(strips, shapes)
-            cells, profile = assets.asset_cells(absorbed, sum_absorbed(absorbed)), geotiff.Profile()
-        else:
-            cells, profile = assets.asset_cells(layers.layer_cells(strips), layers.sum_strips(strips)), TRUE_TOTALS
+            strips = absorb_layers(strips, shapes, self.weights)
+        cells = assets.asset_cells(layers.layer_cells(strips), layers.sum_strips(strips))
         folder = F.concat_ws("/", F.lit(f"{self.out}/geotiff/{files.unique_name()}"), *YEAR, names.folder_name("tag"))
         file_path = geotiff.tile_path(folder, assets.file_name(F.col("tag"), F.lit(self.grid.res_m)))
-        return geotiff.write_tiles(cells, self.grid, LAYER, file_path, profile)
+        return geotiff.write_tiles(
+            cells, self.grid, LAYER, file_path, geotiff.Profile() if self.legacy else TRUE_TOTALS
+        )
 
     def publish(self, tiles: DataFrame, catalog: DataFrame, merged_only: bool) -> DataFrame:
         """Copy the assets that are new into the store, and describe all of them."""

@@ -78,7 +78,7 @@ class AssetStore:
                 'id', asset_id,
                 'properties', named_struct('year', snapshot_year, 'resolution_m', {grid.res_m}, 'tag', tag),
                 'bands', array(named_struct('id', 'b1')),
-                'overviews', 'mean',
+                'overview_policy', 'mean',
                 'tiles', tiles)), NULL)""")
         announce = F.arrow_udf(_create, "string").asNondeterministic()
         announced = assets.withColumns({"uri": self._path(), "error": announce(self._path("asset.json"), document)})

@@ -1,0 +1,77 @@
+"""Decompressing a bzip2 file from the middle.
+
+A bzip2 stream is a series of independent blocks and an end mark. Each starts with a 48-bit magic
+number, but at any bit. A block is decompressed by wrapping its bits into a stream of its own.
+"""
+
+import bz2
+import io
+import re
+from collections.abc import Iterator
+from itertools import islice
+from typing import BinaryIO
+
+# The stream header, and the magic numbers of a block and of a stream's end.
+_HEADER, _BLOCK, _END = b"BZh9", bytes.fromhex("314159265359"), bytes.fromhex("177245385090")
+_MAGIC = re.compile(re.escape(_BLOCK) + b"|" + re.escape(_END))
+_MAGIC_BITS, _CHECKSUM_BITS = 48, 32
+_SEARCH_BYTES = 1 << 18
+_LARGEST_BLOCK = 3 << 20
+
+
+def blocks(file: BinaryIO, start: int) -> Iterator[tuple[int, bytes]]:
+    """The byte offset and text of each block from `start` on. Damage raises `ValueError`.
+
+    Compressed data can imitate a magic number. A block that does not decompress is therefore tried
+    again up to the next mark but one, and a reader that starts mid-file may skip its first mark.
+    If that was a damaged block, the reader that comes to it from before reports it.
+    """
+    marks, ahead = _marks(file, start), []
+    expected = None if start else 8 * len(_HEADER)
+    while ahead := ahead + list(islice(marks, 3 - len(ahead))):
+        bit, magic = ahead.pop(0)
+        if expected is not None and bit != expected:
+            if bit > expected:
+                raise ValueError(f"no bzip2 block at bit {expected}")
+        elif magic == _END:
+            # The next stream starts at a whole byte. A first mark is not trusted enough to say where.
+            expected = expected and 8 * ((bit + _MAGIC_BITS + _CHECKSUM_BITS + 7) // 8 + len(_HEADER))
+        else:
+            for end, _ in ahead:
+                if (text := _decompress(file, bit, end)) is not None:
+                    yield bit // 8, text
+                    expected = end
+                    break
+    if expected is not None and expected != 8 * (file.seek(0, io.SEEK_END) + len(_HEADER)):
+        raise ValueError("the file does not end with a whole bzip2 stream")
+
+
+def _marks(file: BinaryIO, start: int) -> Iterator[tuple[int, bytes]]:
+    """The bit offset of each magic number from a byte offset on, until a gap that no block can fill."""
+    offset = last_found = start
+    while offset - last_found <= _LARGEST_BLOCK:
+        file.seek(offset)
+        if not (data := file.read(_SEARCH_BYTES + len(_BLOCK))):
+            return
+        bits = int.from_bytes(data)
+        marks = sorted(
+            (8 * (offset + found.start()) + shift, found[0])
+            for shift in range(8)
+            for found in _MAGIC.finditer((bits << shift).to_bytes(len(data) + 1)[1:])
+            if found.start() < _SEARCH_BYTES
+        )
+        yield from marks
+        offset, last_found = offset + _SEARCH_BYTES, offset if marks else last_found
+
+
+def _decompress(file: BinaryIO, first_bit: int, end_bit: int) -> bytes | None:
+    size = end_bit - first_bit
+    file.seek(first_bit // 8)
+    block = int.from_bytes(file.read((end_bit + 7) // 8 - first_bit // 8)) >> (-end_bit % 8) & ((1 << size) - 1)
+    # The checksum of a stream of one block is that of the block, which follows its magic number.
+    checksum = (block << (-size % 8)).to_bytes((size + 7) // 8)[6:10]
+    stream = (block << _MAGIC_BITS + _CHECKSUM_BITS | int.from_bytes(_END + checksum)) << (-size % 8)
+    try:
+        return bz2.decompress(_HEADER + stream.to_bytes((size + 7) // 8 + 10))
+    except (OSError, ValueError):
+        return None

@@ -35,7 +35,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def unique_name() -> str:
     """A name that no other run uses, and that sorts by time."""
-    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -175,28 +175,7 @@ def write_tiles(
     brought together per file, and they stream through without being held.
     """
     file = [*keys, "tile_no"]
-    blocks = _compressed_blocks(cells, grid, file, profile)
-    whole_file = f"OVER (PARTITION BY {', '.join(file)})"
-    described = (
-        spread(blocks, *file)
-        .sortWithinPartitions(*file, "block_row", "block_col")
-        .withColumns({**grid.tile_extent(), "file_path": file_path})
-        .selectExpr(
-            f"""struct({", ".join(file)}, file_path,
-                       sum(cell_count) {whole_file} AS cell_count,
-                       sum(value_sum) {whole_file} AS value_sum,
-                       max(max_value) {whole_file} AS max_value,
-                       sum(length(data)) {whole_file} AS block_bytes,
-                       string(NULL) AS error) AS file""",
-            "bits",
-            "first_row",
-            "first_col",
-            "last_row - first_row + 1 AS height",
-            "last_col - first_col + 1 AS width",
-            f"block_row * ((last_col - first_col) div {BLOCK_SIDE} + 1) + block_col AS block_no",
-            "data",
-        )
-    )
+    described = _in_file_order(_compressed_blocks(cells, grid, file, profile), grid, file, file_path)
     written = described.schema["file"].dataType
     arrow_schema = to_arrow_schema(written)
     west, north, res = grid.west, grid.north, grid.res
@@ -223,6 +202,27 @@ def write_tiles(
     return described.mapInArrow(write_files, written)
 
 
+def _in_file_order(blocks: DataFrame, grid: Grid, file: Sequence[str], file_path: Column) -> DataFrame:
+    """Each file's blocks in a row, every one with the tile's extent and a summary of the whole `file`."""
+    whole_file = f"OVER (PARTITION BY {', '.join(file)})"
+    ordered = spread(blocks, *file).sortWithinPartitions(*file, "block_row", "block_col")
+    return ordered.withColumns({**grid.tile_extent(), "file_path": file_path}).selectExpr(
+        f"""struct({", ".join(file)}, file_path,
+                   sum(cell_count) {whole_file} AS cell_count,
+                   sum(value_sum) {whole_file} AS value_sum,
+                   max(max_value) {whole_file} AS max_value,
+                   sum(length(data)) {whole_file} AS block_bytes,
+                   string(NULL) AS error) AS file""",
+        "bits",
+        "first_row",
+        "first_col",
+        "last_row - first_row + 1 AS height",
+        "last_col - first_col + 1 AS width",
+        f"block_row * ((last_col - first_col) div {BLOCK_SIDE} + 1) + block_col AS block_no",
+        "data",
+    )
+
+
 def _compressed_blocks(cells: DataFrame, grid: Grid, file: Sequence[str], profile: Profile) -> DataFrame:
     row, col = f"(cell_row % {grid.tile_side})", f"(cell_col % {grid.tile_side})"
     block = [*file, "block_row", "block_col"]

@@ -14,13 +14,15 @@ from typing import BinaryIO, NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from gridburn.sources.osm_common import entity_batch, find_mark
+from gridburn.sources.entity_batches import entity_batch
 
 _KINDS = ("node", "way", "relation")
 _KNOWN_FEATURES = {b"OsmSchema-V0.6", b"DenseNodes"}
 # A data blob starts with the length of its header, which is under 64 KiB, and that header's type.
 _BLOB_START = re.compile(rb"\x00\x00..\x0a\x07OSMData", re.DOTALL)
+_BLOB_START_BYTES = 13
 _LARGEST_BLOB = 33 << 20
+_SEARCH_BYTES = 1 << 18
 
 Message = dict[int, list]
 
@@ -41,9 +43,14 @@ def decode(file: BinaryIO, start: int, stop: int) -> Iterator[pa.RecordBatch]:
             yield from _Block(block).batches()
 
 
-def _next_blob(file: BinaryIO, offset: int) -> int:
-    limit = min(offset + _LARGEST_BLOB, file.seek(0, io.SEEK_END))
-    return find_mark(file, _BLOB_START, offset, limit) or limit
+def _next_blob(file: BinaryIO, start: int) -> int:
+    """The offset of the first data blob from `start` on, or of where the search had to end."""
+    limit = min(start + _LARGEST_BLOB, file.seek(0, io.SEEK_END))
+    for offset in range(start, limit, _SEARCH_BYTES):
+        file.seek(offset)
+        if found := _BLOB_START.search(file.read(_SEARCH_BYTES + _BLOB_START_BYTES)):
+            return offset + found.start()
+    return limit
 
 
 def _blobs(data: bytes) -> Iterator[tuple[bytes, Message]]:

@@ -1,12 +1,10 @@
 """Decoding a range of a bzip2-compressed OSM XML file inside a task.
 
-Large dumps are many bzip2 streams laid end to end. A range owns the streams that start in it. Its
-text begins with the first element that starts in those streams and runs on into the next range's
-streams until an element starts there, much as a split of a text file owns whole lines. A file of
-a single stream is read by the task that owns its start.
+A range owns the bzip2 blocks that start in it. Its text begins with the first element that starts
+in those blocks and runs on into the next range's blocks until an element starts there, much as a
+split of a text file owns whole lines.
 """
 
-import bz2
 import re
 from collections.abc import Iterator
 from typing import BinaryIO
@@ -14,11 +12,11 @@ from xml.parsers import expat
 
 import pyarrow as pa
 
-from gridburn.sources.osm_common import LONGEST_MARK, entity_batch, find_mark
+from gridburn.sources import bzip2
+from gridburn.sources.entity_batches import entity_batch
 
-_STREAM_START = re.compile(rb"BZh[1-9]1AY&SY")
 _ELEMENT_START = re.compile(rb"<(?:node|way|relation|changeset)[\s/>]")
-_CHUNK_BYTES = 1 << 20
+_LONGEST_START = len("<changeset ")
 _COLUMNS = ("kind", "entity_id", "lon", "lat", "refs", "members", "tags")
 
 
@@ -27,10 +25,7 @@ def decode(file: BinaryIO, start: int, stop: int) -> Iterator[pa.RecordBatch]:
     collector = _Collector()
     parser = expat.ParserCreate()
     parser.StartElementHandler = collector.start_element
-    if start == 0:
-        texts = _text(file, 0, stop)
-    else:
-        texts = _from_first_element(_text(file, find_mark(file, _STREAM_START, start, stop), stop))
+    texts = _from_first_element(_text(file, start, stop)) if start else _text(file, start, stop)
     has_text = start == 0
     for text in texts:
         has_text = True
@@ -75,29 +70,10 @@ class _Collector:
             del self.rows[:count]
 
 
-def _inflate(file: BinaryIO, offset: int) -> Iterator[tuple[int, bytes]]:
-    """Bounded chunks of text from a stream to the end of the file, each with its stream's offset."""
-    file.seek(offset)
-    data = file.read(_CHUNK_BYTES)
-    while data:
-        stream, offset = bz2.BZ2Decompressor(), file.tell() - len(data)
-        while not stream.eof:
-            if stream.needs_input and not (data := data or file.read(_CHUNK_BYTES)):
-                raise ValueError("the file ends inside a bzip2 stream")
-            try:
-                text, data = stream.decompress(data, _CHUNK_BYTES), b""
-            except OSError as error:
-                raise ValueError(f"not bzip2 data: {error}") from error
-            yield offset, text
-        data = stream.unused_data or file.read(_CHUNK_BYTES)
-
-
-def _text(file: BinaryIO, first_stream: int | None, stop: int) -> Iterator[bytes]:
-    """The text of the streams before `stop`, and what follows up to the next element."""
-    if first_stream is None:
-        return
+def _text(file: BinaryIO, start: int, stop: int) -> Iterator[bytes]:
+    """The text of the blocks that start in a range, and what follows up to the next element."""
     beyond = b""
-    for offset, text in _inflate(file, first_stream):
+    for offset, text in bzip2.blocks(file, start):
         if offset < stop:
             yield text
             continue
@@ -111,7 +87,7 @@ def _text(file: BinaryIO, first_stream: int | None, stop: int) -> Iterator[bytes
 def _from_first_element(texts: Iterator[bytes]) -> Iterator[bytes]:
     skipped = b""
     for text in texts:
-        skipped = skipped[-LONGEST_MARK:] + text
+        skipped = skipped[-_LONGEST_START:] + text
         if found := _ELEMENT_START.search(skipped):
             yield b"<osm>" + skipped[found.start() :]
             yield from texts

@@ -22,7 +22,7 @@ from gridburn.operators.entities import MapData
 from gridburn.operators.joins import broadcast_if_small
 from gridburn.operators.snapshots import IS_COMPLETE
 from gridburn.runtime import materialize, scratch_folder, spread
-from gridburn.sources import files, osm_common, osm_pbf, osm_xml
+from gridburn.sources import entity_batches, files, osm_pbf, osm_xml
 
 SUFFIXES = (".pbf", ".bz2")
 SPLIT_BYTES = 1 << 20
@@ -96,7 +96,7 @@ def _scan(sources: DataFrame, keys: Sequence[str], ranges_of: Callable[[dict], l
         return StructType([*(sources.schema[key] for key in keys), *from_arrow_schema(schema)])
 
     ranges = sources.mapInArrow(cut, keyed_schema(_RANGE))
-    return spread(ranges, *keys, "start").mapInArrow(decode, keyed_schema(osm_common.SCHEMA))
+    return spread(ranges, *keys, "start").mapInArrow(decode, keyed_schema(entity_batches.SCHEMA))
 
 
 def _keyed_rows(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[dict, dict]]:
@@ -128,7 +128,7 @@ def _decode_range(piece: dict) -> Iterator[pa.RecordBatch]:
 
 
 def _problem(text: str) -> pa.RecordBatch:
-    return osm_common.entity_batch(1, kind=["problem"], problem=[text])
+    return entity_batches.entity_batch(1, kind=["problem"], problem=[text])
 
 
 def _combined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

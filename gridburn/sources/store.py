@@ -35,6 +35,8 @@ def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
 
 
 class _CommittedTable:
+    """Writing attempts and committing them. Subclasses decide which attempts make up the table."""
+
     def __init__(
         self,
         spark: SparkSession,
@@ -61,6 +63,15 @@ class _CommittedTable:
         """What the latest write recorded about the table, such as its grid."""
         return self._head.get("properties", {})
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders of earlier attempts that nothing current lies in, for the owner to remove."""
+        current = {self._data_folder(attempt) for attempt in self._current_attempts()}
+        folders = (f"{self.path}/data/{name}" for name in files.list_names(self.spark, f"{self.path}/data"))
+        return [folder for folder in folders if folder not in current and folder < max(current)]
+
+    def _current_attempts(self) -> set[str]:
+        return {self._latest_attempt()}
+
     def _latest_attempt(self) -> str:
         if not self.version:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
@@ -105,6 +116,7 @@ class Table(_CommittedTable):
         self._commit(attempt, schema, {})
 
     def read(self) -> DataFrame:
+        """The rows of the latest write."""
         return self._scan([self._latest_attempt()], self._head["schema"]).drop("attempt")
 
     @property
@@ -122,6 +134,9 @@ class YearTable(_CommittedTable):
     def _holders(self) -> dict[int, str]:
         return {int(year): attempt for year, attempt in self.properties.get("years", {}).items()}
 
+    def _current_attempts(self) -> set[str]:
+        return {self._latest_attempt(), *self._holders().values()}
+
     def replace(self, rows: DataFrame, years: Sequence[int], **properties: object) -> None:
         """Make `rows` the whole content of `years`, leaving the files of other years untouched."""
         attempt = self._write_data(rows)
@@ -138,9 +153,9 @@ class YearTable(_CommittedTable):
         return in_years(self.read(), years)
 
     def read(self) -> DataFrame:
-        latest, holders = self._latest_attempt(), self._holders()
-        rows = self._scan(sorted({latest, *holders.values()}), self._head["schema"])
-        current = [f"snapshot_year = {year} AND attempt = '{attempt}'" for year, attempt in holders.items()]
+        """The current rows of all finished years."""
+        rows = self._scan(sorted(self._current_attempts()), self._head["schema"])
+        current = [f"snapshot_year = {year} AND attempt = '{attempt}'" for year, attempt in self._holders().items()]
         return rows.where(" OR ".join(current) or "false").drop("attempt")
 
 
@@ -167,6 +182,9 @@ class UnitTable(_CommittedTable):
         schema = StructType([columns[key] for key in self.unit]).add("attempt", "string")
         return self.spark.read.schema(schema).parquet(path)
 
+    def _current_attempts(self) -> set[str]:
+        return {self._latest_attempt(), *_attempts_in(self._ledger())}
+
     def pending(self, wanted: DataFrame) -> DataFrame:
         """The rows of `wanted` whose unit is not finished."""
         if not self.version:
@@ -186,11 +204,11 @@ class UnitTable(_CommittedTable):
         attempt = self._write_data(rows)
         if units is None:
             units = self._scan([attempt], schema)
-        entries = units.selectExpr(*self.unit, "string(NULL) AS attempt")
+        replaced = units.select(self.unit).distinct()
+        ledger = replaced.withColumn("attempt", F.lit(attempt))
         if self.version:
-            entries = entries.unionByName(self._ledger())
-        holder = F.expr(f"IF(count(attempt) < count(*), '{attempt}', max(attempt)) AS attempt")
-        entries.groupBy(self.unit).agg(holder).write.parquet(f"{self.path}/units/{attempt}")
+            ledger = ledger.unionByName(self._ledger().join(replaced, self.unit, "left_anti"))
+        ledger.write.parquet(f"{self.path}/units/{attempt}")
         self._commit(attempt, schema, properties)
 
     def read(self, units: DataFrame | None = None) -> DataFrame:
@@ -201,12 +219,18 @@ class UnitTable(_CommittedTable):
         ledger = self._ledger()
         if units is not None:
             ledger = ledger.join(units, self.unit, "left_semi")
-        attempts = []
-        if self.version > 1:
-            attempts = [row.attempt for row in ledger.select("attempt").distinct().collect()]
+        attempts = _attempts_in(ledger) if self.version > 1 else []
         rows = self._scan(attempts or [latest], schema)
         return rows.join(ledger, [*self.unit, "attempt"], "left_semi").select(rows.columns[:-1])
 
+    def compact(self) -> None:
+        """Rewrite all units into one attempt, so that reads no longer pass over superseded rows."""
+        self.replace(self.read(), self._ledger(), **self.properties)
+
+
+def _attempts_in(ledger: DataFrame) -> list[str]:
+    return [row.attempt for row in ledger.select("attempt").distinct().collect()]
+
 
 def write_report(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Table:
     """Store rows as JSON records for people and monitoring to read."""

@@ -42,6 +42,7 @@ _SMALLEST_SPLIT = 4 << 20
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where a table lies within the input folder."""
     return f"{data_dir}/{table}.parquet"
 
 

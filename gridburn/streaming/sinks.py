@@ -10,6 +10,8 @@ from gridburn.sources.store import UnitTable
 
 Step = Callable[[DataFrame], DataFrame]
 
+_COMMITS_PER_COMPACTION = 32
+
 
 def run(writer: DataStreamWriter, checkpoint: str, follow: bool) -> None:
     """Process the files that have arrived and return; with `follow`, keep waiting for more."""
@@ -42,3 +44,5 @@ def upsert_batch(table: UnitTable, rows: DataFrame, merge: Step, batch_id: int)
         arrived = materialize(rows)
         touched = arrived.select(*table.unit).distinct()
         table.replace(merge(table.read(touched).unionByName(arrived)), touched, batch_id=batch_id)
+        if table.version % _COMMITS_PER_COMPACTION == 0:
+            table.compact()

@@ -105,7 +105,7 @@ def xml_bz2(nodes=(), ways=(), relations=(), stream_bytes=10**9):
         ),
     ]
     text = "\n".join(['<?xml version="1.0" encoding="UTF-8"?>', '<osm version="0.6">', *elements, "</osm>\n"]).encode()
-    return b"".join(bz2.compress(text[at : at + stream_bytes]) for at in range(0, len(text), stream_bytes))
+    return b"".join(bz2.compress(text[at : at + stream_bytes], 1) for at in range(0, len(text), stream_bytes))
 
 
 def tiff(pixels, size, corner, res, epsg=4326, bands=1, nodata=None, big=True, order="<", predictor=1):

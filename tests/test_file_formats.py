@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+from contextlib import suppress
 from itertools import pairwise
 
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from gridburn.grid import Grid
 from gridburn.plans import raster_files, snapshots
 from gridburn.plans import text as text_jobs
-from gridburn.sources import feature_text, geotiff, osm_pbf, osm_xml, shard_csv, tiff, weights
+from gridburn.sources import bzip2, feature_text, geotiff, osm_pbf, osm_xml, shard_csv, tiff, weights
 from gridburn.sources import snapshots as scans
 from gridburn.sources.tables import load
 from tests import encoders
@@ -76,6 +77,38 @@ def test_xml_gives_each_entity_once_wherever_streams_and_ranges_are_cut(stream_b
     assert decode_in_ranges(osm_xml, encoders.xml_bz2(NODES, WAYS, RELATIONS, stream_bytes), split_bytes) == ENTITIES
 
 
+MANY_NODES = [(n, n / 7e3, n / 9e3, {"name": f"n{n}"} if n % 3 else {}) for n in range(12_000)]
+
+
+def test_a_single_bzip2_stream_is_shared_between_ranges():
+    content = encoders.xml_bz2(MANY_NODES)
+    expected = [("node", n, lon, lat, None, None, tags) for n, lon, lat, tags in MANY_NODES]
+    assert decode_in_ranges(osm_xml, content, 9000) == expected
+    second_half = osm_xml.decode(io.BytesIO(content), len(content) // 2, len(content))
+    assert 4000 < sum(batch.num_rows for batch in second_half) < 8000
+
+
+def test_false_bzip2_marks_are_passed_over(monkeypatch):
+    content, true_marks = encoders.xml_bz2(MANY_NODES), bzip2._marks
+
+    def with_false_marks(file, start):
+        false = [(8 * 18_000 + 3, bzip2._BLOCK), (8 * 90_000 + 5, bzip2._END)]
+        return iter(sorted([*true_marks(file, start), *(mark for mark in false if mark[0] >= 8 * start)]))
+
+    expected = decode_in_ranges(osm_xml, content, len(content))
+    monkeypatch.setattr(bzip2, "_marks", with_false_marks)
+    assert decode_in_ranges(osm_xml, content, 18_000) == expected
+
+
+@settings(deadline=None, max_examples=200)
+@given(place=st.floats(0, 1), size=st.integers(1, 600), split_bytes=st.integers(50, 3000))
+def test_bytes_lost_from_a_bzip2_file_never_go_unnoticed(place, size, split_bytes):
+    content = encoders.xml_bz2(NODES, WAYS, RELATIONS, 400)
+    at = int(place * (len(content) - size))
+    with suppress(ValueError):
+        assert decode_in_ranges(osm_xml, content[:at] + bytes(size) + content[at + size :], split_bytes) == ENTITIES
+
+
 def test_a_folder_is_scanned_in_ranges_and_damaged_files_give_nothing(spark, tmp_path):
     blocks = [*(encoders.pbf_block([node]) for node in NODES), encoders.pbf_block([], WAYS, RELATIONS)]
     pbf, xml = encoders.pbf_header() + b"".join(blocks), encoders.xml_bz2(NODES, WAYS, RELATIONS, 300)

@@ -80,6 +80,21 @@ def test_a_large_polygon_stays_packed_in_strips(spark):
     assert cells == 3711**2 and rows < cells / 60
 
 
+def test_a_layer_absorbs_in_years_where_any_feature_carries_its_tag(spark):
+    ramp = "POINT(0.5 7.5) road=main_ramp"
+    lines = [
+        (2022, ramp), (2023, ramp), (2023, "POINT(99 99) road=main"), (2024, ramp), (2024, "POLYGON((1) road=main")
+    ]
+    lines = spark.createDataFrame(lines, "snapshot_year int, line string")
+    weights = spark.createDataFrame([("road=main", 9), ("road=main_ramp", 4)], "tag string, weight int")
+    assert sorted(rows_of(legacy.legacy_index(lines, weights, UNIT))) == [
+        (2022, 0, 0, 4, 1), (2023, 0, 0, 8, 2), (2024, 0, 0, 8, 2)
+    ]
+    assert sorted(
+        rows_of(legacy.quirk_effects(lines, weights, UNIT))
+    ) == [(year, 0, 0, 4, 8, 0, 4) for year in (2023, 2024)]
+
+
 def test_one_tag_counts_once_and_different_tags_add_up(spark):
     lines = [
         "LINESTRING(0.5 6.5,3.5 6.5) road=main",

@@ -47,6 +47,12 @@ def test_units_are_replaced_one_by_one(spark, tmp_path):
     assert_same_rows(table.read(rows(("a", 0), ("z", 0))), [("a", 1)])
     assert_same_rows(table.pending(rows(("c", 0), ("d", 0))), [("d", 0)])
 
+    assert table.superseded_folders() == []
+    table.compact()
+    assert len(table.superseded_folders()) == 2
+    assert_same_rows(table.read(), [("a", 1), ("b", 5)])
+    assert table.is_finished(rows(("c", 0)))
+
 
 def test_a_file_that_fails_midway_never_gets_its_name(tmp_path):
     with pytest.raises(ZeroDivisionError), files.create_in_task(f"file:{tmp_path}/a.tif") as stream:
