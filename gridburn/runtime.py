@@ -57,14 +57,16 @@ def discard_scratch(spark: SparkSession) -> None:
 def task_count(rows: DataFrame) -> int:
     """How many tasks to give a stage whose work is far larger than its shuffled bytes suggest.
 
-    That is the session's number of shuffle partitions, or fewer for a small input, but always
-    enough to fill the cores.
+    That is the session's number of shuffle partitions, or fewer if the rows come from small tables
+    alone, but always enough to fill the cores.
     """
     spark = rows.sparkSession
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    input_bytes = sum(scans.apply(n).stats().sizeInBytes() for n in range(scans.size()))
-    wanted = min(int(spark.conf.get("spark.sql.shuffle.partitions")), input_bytes // _FEWEST_BYTES_PER_TASK)
-    return max(wanted, spark.sparkContext.defaultParallelism)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    inputs = [leaves.apply(n) for n in range(leaves.size())]
+    if all(source.nodeName() == "LogicalRelation" for source in inputs):
+        tasks = min(tasks, sum(source.stats().sizeInBytes() for source in inputs) // _FEWEST_BYTES_PER_TASK)
+    return max(tasks, spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:

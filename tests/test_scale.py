@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from gridburn.grid import STANDARD_GRID, Grid
 from gridburn.operators import components, joins, layers, networks, patches, shards, strips
 from gridburn.plans import common
+from gridburn.runtime import task_count
+from gridburn.sources import files
 from gridburn.sources.tables import SCHEMAS
 from tests.model import maps, rasters
 from tests.model.text import grouped
@@ -50,6 +52,12 @@ def test_a_long_list_is_joined_with_the_same_result(spark, max_rows):
     assert_same_rows(mark(rows, ["id"], F.col("names"), "hit").select("id", "hit"), [(n, n == 1) for n in range(1, 5)])
 
 
+def test_small_tables_get_few_tasks_but_a_short_list_of_files_does_not(spark, built):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        assert task_count(common.load_pixels(spark, built.folder)) == spark.sparkContext.defaultParallelism
+        assert task_count(files.list_files(spark, built.folder, (".parquet",))) == 5000
+
+
 def test_one_huge_tag_is_numbered_in_many_tasks(spark):
     records = spark.range(30_000).selectExpr("id * id AS line_no", "2024 AS snapshot_year", "'a=b' AS tag")
     with session_settings(spark, SHUFFLE_EVERYTHING):
