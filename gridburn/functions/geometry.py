@@ -78,10 +78,13 @@ def parse_wkt(wkt: str) -> Column:
     """
     parts = f"""IF(startswith({wkt}, 'MULTIPOLYGON') OR startswith({wkt}, 'GEOMETRYCOLLECTION'),
                    regexp_extract_all({wkt}, r'{_PART_TEXT}', 0), array({wkt}))"""
-    dim = f"""CASE WHEN startswith(part, 'LINE') OR startswith(part, 'MULTILINE') THEN {LINE}
-                   WHEN startswith(part, 'POINT') OR startswith(part, 'MULTIPOINT') THEN {POINT}
-                   ELSE {POLYGON} END"""
-    path_texts = r"filter(split(part, r'\('), text -> contains(text, ')'))"
+    is_points = "startswith(part, 'POINT') OR startswith(part, 'MULTIPOINT')"
+    is_lines = "startswith(part, 'LINE') OR startswith(part, 'MULTILINE')"
+    dim = f"CASE WHEN {is_lines} THEN {LINE} WHEN {is_points} THEN {POINT} ELSE {POLYGON} END"
+    # Each point may or may not have parentheses of its own, so all of them make one path.
+    path_texts = rf"""IF({is_points},
+                         array(replace(replace(substring_index(part, 'POINT', -1), '(', ' '), ')', ' ')),
+                         filter(split(part, r'\('), text -> contains(text, ')')))"""
     numbers = "CAST(array_remove(split(replace(substring_index(text, ')', 1), ' ', ','), ','), '') AS array<double>)"
     paths = f"""transform(transform({path_texts}, text -> {numbers}), xy -> named_struct(
                     'lons', filter(xy, (number, i) -> i % 2 = 0), 'lats', filter(xy, (number, i) -> i % 2 = 1)))"""
