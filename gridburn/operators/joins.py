@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridburn.runtime import task_count
+from gridburn.runtime import literal_rows, task_count
 
 BROADCAST_ROWS = 200_000
 INLINE_ROWS = 1_000
@@ -74,7 +74,7 @@ def join_hot_keys(
     # Spark underestimates exploded rows, and without the merge hint might choose to broadcast them.
     if not salt_counts:
         return rows.join(lookup.hint("merge"), list(keys), how)
-    hot = F.broadcast(rows.sparkSession.createDataFrame(salt_counts, "key_hash bigint, salts int"))
+    hot = F.broadcast(literal_rows(rows.sparkSession, salt_counts, "key_hash bigint, salts int"))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = side.select("*", key_hash).join(hot, "key_hash", "left").fillna({"salts": 1})

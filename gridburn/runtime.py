@@ -1,15 +1,24 @@
 """Where a run keeps its files, and how it cuts lineage."""
 
+import functools
+import json
 import tempfile
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from gridburn.sources import files
 
 _RUN_FOLDER = f"gridburn-{files.unique_name()}"
 _FEWEST_BYTES_PER_TASK = 1 << 19
-_scratch_folders: list[str] = []
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_run_scratch: list[str] = []
+_scope_scratch: ContextVar[list[str]] = ContextVar("scope_scratch")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,7 +42,7 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder inside the shared folder, for files that only this run needs."""
     folder = f"{shared_folder(spark)}/{_RUN_FOLDER}/scratch/{files.unique_name()}"
-    _scratch_folders.append(folder)
+    _scope_scratch.get(_run_scratch).append(folder)
     return folder
 
 
@@ -42,18 +51,63 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The table survives the loss of executors, and later plans can prune it and know its true size.
     """
-    path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+def materialized(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator on a DataFrame store its result and free the scratch tables that led to it."""
+
+    @functools.wraps(operator)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        path = scratch_folder(rows.sparkSession)
+        with scratch_scope(rows.sparkSession):
+            return _store(operator(rows, *args, **kwargs), path)
+
+    return run
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    """Write and reread rows. Their shuffle files go at once, not at the next garbage collection."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving the block, the scratch folders that were made inside it."""
+    folders: list[str] = []
+    token = _scope_scratch.set(folders)
+    try:
+        yield
+    finally:
+        _scope_scratch.reset(token)
+        _remove(spark, folders)
 
 
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders this process made. DataFrames that read them become unusable."""
-    while _scratch_folders:
-        system, location = files.hadoop_path(spark, _scratch_folders.pop())
+    _remove(spark, _run_scratch)
+
+
+def _remove(spark: SparkSession, scratch_folders: list[str]) -> None:
+    while scratch_folders:
+        system, location = files.hadoop_path(spark, scratch_folders.pop())
         system.delete(location, True)
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows as a constant of the plan. Unlike `createDataFrame`, it needs no Python workers."""
+    names = DataType.fromDDL(schema).names
+    records = json.dumps([dict(zip(names, row, strict=True)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), f"array<struct<{schema}>>")))
+
+
 def task_count(rows: DataFrame) -> int:
     """How many tasks to give a stage whose work is far larger than its shuffled bytes suggest.
 

@@ -53,17 +53,17 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def load_for_decoding(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Scan a table whose rows are costly to decode, making sure that every core gets some."""
-    return _spread_if_small(load(spark, data_dir, table), table_path(data_dir, table))
+    return spread_if_small(load(spark, data_dir, table), table_path(data_dir, table))
 
 
 def load_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """Read the files of a table as they arrive."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     # A stream cannot start from the path of a single file, but it can from a pattern matching it.
-    return _spread_if_small(reader.parquet(table_path(data_dir, f"{{{table}}}")), table_path(data_dir, table))
+    return spread_if_small(reader.parquet(table_path(data_dir, f"{{{table}}}")), table_path(data_dir, table))
 
 
-def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     """Shuffle a table only if it is too small to fill the cores with its own splits."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_small = files.is_smaller_than(rows.sparkSession, path, cores * _SMALLEST_SPLIT)
