@@ -11,10 +11,38 @@ from pyspark.sql import functions as F
 
 from gridburn.llm.corpus import load, load_documents
 from gridburn.llm.decontamination import flag_contaminated
+from gridburn.llm.jaccard_join import similarity_components
+from gridburn.llm.line_dedup import remove_repeated_lines
 from gridburn.llm.packing import pack_documents
 from gridburn.llm.pii import find_pii
 from gridburn.llm.secret_scan import find_secrets
+from gridburn.llm.substring_dedup import remove_repeated_passages
 from gridburn.llm.tokenizing import TOKEN_TYPE
+from gridburn.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+
+
+def texts_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the paragraphs and long passages that stand earlier in the corpus."""
+    return remove_repeated_passages(load_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of lines that stand earlier in the corpus."""
+    return remove_repeated_lines(load_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at a Jaccard similarity of 0.75 on five-word shingles."""
+    return similarity_components(load_documents(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a quarter are `held_out`, so that accuracy can be measured."""
+    docs = load_documents(spark, data_dir).select("doc_id", "text")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = fit_toxicity(docs, load(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
