@@ -18,6 +18,9 @@ METRES_PER_DEGREE = 111_320
 EPSG = 4326
 BLOCK_SIDE = 256
 
+# The west, south, east and north edges of an area, in degrees.
+Bounds = tuple[float, float, float, float]
+
 CELL = ("cell_row", "cell_col")
 BLOCK = ("block_row", "block_col")
 
@@ -40,7 +43,7 @@ class Grid:
     @classmethod
     def covering(
         cls,
-        bounds: tuple[float, float, float, float] = WORLD,
+        bounds: Bounds = WORLD,
         res: float = RES_300M,
         tile_deg: float = DEFAULT_TILE_DEG,
     ) -> "Grid":
@@ -76,6 +79,16 @@ class Grid:
     def tile_count(self) -> int:
         return self.tiles_across * math.ceil(self.height / self.tile_side)
 
+    @property
+    def placement(self) -> tuple:
+        """What tells one set of cells from another. Tiling and rounding in the last digits do not."""
+        return round(self.west, 9), round(self.north, 9), self.res, self.width, self.height
+
+    def coarsened(self, factor: int) -> "Grid":
+        """The grid whose cells each cover `factor` by `factor` of these, from the same corner."""
+        sides = {name: math.ceil(getattr(self, name) / factor) for name in ("width", "height", "tile_side")}
+        return replace(self, res=self.res * factor, **sides)
+
     def definition(self) -> dict:
         """Everything a reader needs to put stored cells on the map."""
         return {**asdict(self), "res_m": self.res_m, "crs": f"EPSG:{EPSG}"}

@@ -1,27 +1,29 @@
 """Models learned from the map: the class of a road, and the landscape type of a block."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridburn.functions import geometry, tags
 from gridburn.grid import BLOCK, block_of_cell
 from gridburn.operators.entities import IS_CLOSED, trace_ways
 from gridburn.operators.features import listed_tags
-from gridburn.operators.joins import broadcast_if_small
-from gridburn.runtime import materialize
+from gridburn.operators.joins import broadcast_if_small, join_hot_keys
+from gridburn.runtime import literal_rows, materialize
 
 UNKNOWN_CLASS = "unknown"
 
-# The model knows this many traits, each seen at least this often. Names and dates fall below it.
-_MOST_TRAITS = 20_000
-_FEWEST_SIGHTINGS = 5
+# Each trait counts as seen this much more often, spread over the classes by their share of the roads.
+_PRIOR_SIGHTINGS = 5
+# Sums are taken over multiples of the inverse of this, so that they do not depend on the order of rows.
+_FIXED_POINT = 2**38
 
-# K-means draws its start per partition, so their number is fixed to make it repeatable anywhere.
-_PROFILE_PARTITIONS = 8
+_STARTING_BLOCKS = 1024
+_STARTS = 8
+_MOST_PASSES = 50
+_SETTLED_SHARE = 0.01
 
 
 def classify_roads(ways: DataFrame, nodes: DataFrame, weights: DataFrame, key: str) -> DataFrame:
@@ -63,21 +65,24 @@ def _describe_roads(roads: DataFrame) -> DataFrame:
 
 
 def _predict(roads: DataFrame, train: DataFrame) -> DataFrame:
-    labels = [row.value for row in _by_frequency(train, "road_class").collect()]
-    common = _by_frequency(train, "explode(traits)").where(f"count >= {_FEWEST_SIGHTINGS}")
-    traits = [row.value for row in common.take(_MOST_TRAITS)]
-    if len(labels) < 2 or not traits:
-        return roads.withColumn("predicted_class", F.lit(labels[0] if labels else None).cast("string"))
-    to_vector = CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="features")
-    to_label = StringIndexerModel.from_labels(labels, inputCol="road_class", outputCol="label")
-    to_class = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=labels)
-    examples = to_label.transform(to_vector.transform(train))
-    model = NaiveBayes(smoothing=0.5, probabilityCol="", rawPredictionCol="").fit(examples)
-    return to_class.transform(model.transform(to_vector.transform(roads)))
-
-
-def _by_frequency(rows: DataFrame, value: str) -> DataFrame:
-    return rows.selectExpr(f"{value} AS value").groupBy("value").count().orderBy(F.desc("count"), "value")
+    """Keep a row of evidence per trait, however rare, and add up each road's by a salted join."""
+    sizes = train.groupBy("road_class").count().orderBy(F.desc("count"), "road_class").collect()
+    if not sizes:
+        return roads.withColumn("predicted_class", F.lit(None).cast("string"))
+    shares = {name: count / sum(count for _, count in sizes) for name, count in sizes}
+
+    def evidence_for(name: str) -> Column:
+        sightings = F.count_if(F.col("road_class") == name)
+        return F.round(F.log1p(sightings / (_PRIOR_SIGHTINGS * shares[name])) * _FIXED_POINT).cast("bigint")
+
+    sightings = train.selectExpr("road_class", "explode(traits) AS trait")
+    evidence = materialize(sightings.groupBy("trait").agg(F.array(*map(evidence_for, shares)).alias("evidence")))
+    traits = join_hot_keys(roads.selectExpr("way_id", "explode(traits) AS trait"), evidence, ["trait"], ["way_id"])
+    priors = [round(math.log(share) * _FIXED_POINT) for share in shares.values()]
+    scores = F.array(*(F.sum(F.col("evidence")[n]) + prior for n, prior in enumerate(priors)))
+    best = F.expr("int(coalesce(array_position(scores, array_max(scores)), 1))")
+    scored = roads.join(traits.groupBy("way_id").agg(scores.alias("scores")), "way_id", "left")
+    return materialize(scored.withColumn("predicted_class", F.element_at(F.lit(list(shares)), best)).drop("scores"))
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
@@ -99,33 +104,65 @@ def cluster_blocks(layers: DataFrame, clusters: int, seed: int) -> tuple[DataFra
     """Group blocks by the share that each tag key has in their value.
 
     Returns each block's `cluster` and `distance` from its mean, and the clusters' mean profiles.
+    K-means starts from means fitted to a few blocks picked by hash, and then passes over all blocks
+    until under one in a hundred would move. Profiles stay sparse, as one row per block and key.
     """
     by_key = layers.withColumns(block_of_cell()).groupBy(*BLOCK, tags.tag_key("tag").alias("tag_key")).agg(
         F.expr("sum(layer_value) AS value")
     )
-    blocks = materialize(
-        by_key.groupBy(*BLOCK).agg(
-            F.expr("sum(value) AS value_sum"), F.expr("map_from_entries(collect_list((tag_key, value))) AS by_key")
+    summed = by_key.selectExpr("*", f"sum(value) OVER (PARTITION BY {', '.join(BLOCK)}) AS value_sum")
+    shares = materialize(summed.selectExpr("* EXCEPT (value)", "value / value_sum AS share"))
+    blocks = _measured(shares.withColumn("cluster", F.lit(0)), _starting_means(shares, clusters, seed), clusters)
+    for _ in range(_MOST_PASSES):
+        assigned = blocks.selectExpr(*BLOCK, "nearest AS cluster")
+        members = shares.join(assigned, list(BLOCK))
+        sums = members.groupBy("cluster", "tag_key").agg(F.expr(f"sum(bigint(round(share * {_FIXED_POINT}))) AS sum"))
+        means = materialize(
+            sums.join(F.broadcast(assigned.groupBy("cluster").count()), "cluster").selectExpr(
+                "cluster", "tag_key", f"sum / {_FIXED_POINT} / count AS mean_share", "count AS block_count"
+            )
         )
-    )
-    keys = sorted(row[0] for row in blocks.selectExpr("explode(map_keys(by_key))").distinct().collect())
-    shares = "transform(keys, k -> coalesce(try_element_at(by_key, k), 0) / value_sum) AS profile"
-    profiles = blocks.withColumn("keys", F.lit(keys).cast("array<string>")).selectExpr("* EXCEPT (by_key)", shares)
-    assigned = _assign_clusters(profiles, clusters, seed) if keys else profiles.withColumn("cluster", F.lit(0))
-    means = materialize(
-        assigned.selectExpr("cluster", "inline(arrays_zip(keys, profile)) AS (tag_key, share)")
-        .groupBy("cluster", "tag_key")
-        .agg(F.expr("avg(share) AS mean_share"), F.expr("count(*) AS block_count"))
-    )
-    centre = F.expr("sort_array(collect_list((tag_key, mean_share))).mean_share AS centre")
-    distance = "sqrt(aggregate(zip_with(profile, centre, (a, b) -> pow(a - b, 2)), 0D, (sum, square) -> sum + square))"
-    placed = assigned.join(broadcast_if_small(means.groupBy("cluster").agg(centre)), "cluster")
-    return placed.selectExpr(*BLOCK, "value_sum", "cluster", f"{distance} AS distance"), means
-
-
-def _assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
-    vectors = profiles.withColumn("features", array_to_vector("profile"))
-    ordered = vectors.repartition(_PROFILE_PARTITIONS, *BLOCK).sortWithinPartitions(*BLOCK)
-    # The block solver fails when there are fewer distinct profiles than clusters.
-    k_means = KMeans(k=clusters, seed=seed, maxIter=50, solver="row", predictionCol="cluster")
-    return k_means.fit(ordered).transform(vectors)
+        blocks = _measured(members, means, clusters)
+        if (blocks.selectExpr("avg(int(nearest <> cluster))").first()[0] or 0) < _SETTLED_SHARE:
+            break
+    return blocks.selectExpr(*BLOCK, "value_sum", "cluster", "sqrt(squares[cluster]) AS distance"), means
+
+
+def _measured(members: DataFrame, means: DataFrame, clusters: int) -> DataFrame:
+    """Per block, the `squares` of its distances from the means, and the `nearest` of them."""
+    lengths = means.groupBy("cluster").agg(F.expr("count(*)"), F.expr("sum(pow(mean_share, 2))")).collect()
+    squares = ["double('inf')"] * clusters
+    for cluster, key_count, square in lengths:
+        mean = f"try_element_at(means, {cluster})"
+        lacking = f"IF(count({mean}) = {key_count}, 0, greatest({square!r}D - coalesce(sum(pow({mean}, 2)), 0), 0))"
+        squares[cluster] = f"sum(pow(share - coalesce({mean}, 0), 2)) + {lacking}"
+    by_key = means.groupBy("tag_key").agg(F.expr("map_from_entries(collect_list((cluster, mean_share))) AS means"))
+    compared = join_hot_keys(members, by_key, ["tag_key"], spread_by=BLOCK, how="left")
+    blocks = compared.groupBy(*BLOCK, "value_sum", "cluster").agg(F.expr(f"array({', '.join(squares)}) AS squares"))
+    rounded = "transform(squares, square -> round(square, 12))"
+    return materialize(blocks.selectExpr("*", f"int(array_position({rounded}, array_min({rounded})) - 1) AS nearest"))
+
+
+def _starting_means(shares: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """The best of a few runs of k-means++ on `_STARTING_BLOCKS` blocks."""
+    picked = shares.select(*BLOCK).distinct().orderBy(F.xxhash64(*BLOCK, F.lit(seed))).limit(_STARTING_BLOCKS)
+    sample = shares.join(F.broadcast(picked), list(BLOCK)).toArrow().to_pandas()
+    profiles = sample.pivot(index=list(BLOCK), columns="tag_key", values="share").fillna(0.0).sort_index()
+    random = np.random.default_rng(seed)
+    runs = [_k_means(profiles.to_numpy(), clusters, random) for _ in range(_STARTS if len(sample) else 0)]
+    _, means = min(runs, key=lambda run: run[0], default=(0, []))
+    rows = [(n, key, share) for n, mean in enumerate(means) for key, share in zip(profiles.columns, mean) if share]
+    return literal_rows(shares.sparkSession, rows, "cluster int, tag_key string, mean_share double")
+
+
+def _k_means(points: np.ndarray, clusters: int, random: np.random.Generator) -> tuple[float, list[np.ndarray]]:
+    def squares(means: list[np.ndarray]) -> np.ndarray:
+        return np.array([((points - mean) ** 2).sum(axis=1) for mean in means])
+
+    means = [random.choice(points)]
+    while len(means) < clusters and (gaps := squares(means).min(axis=0)).any():
+        means.append(random.choice(points, p=gaps / gaps.sum()))
+    for _ in range(_MOST_PASSES):
+        nearest = squares(means).argmin(axis=0)
+        means = [points[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)]
+    return squares(means).min(axis=0).sum(), means

@@ -45,34 +45,35 @@ def way_networks(ways: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataF
 
 
 def nested_ways(relations: DataFrame, ways: DataFrame) -> DataFrame:
-    """Each relation with every existing way that it contains, directly or not, and the least `depth`."""
+    """Each relation with every existing way that it contains, directly or not, and the least `depth`.
+
+    Ways are passed upward: each pass hands those found at the last `stride` depths to the relations
+    that lie `stride` steps higher. The stride doubles as long as that does not multiply the links,
+    so a chain takes a logarithmic number of passes, and nothing is stored but links and results.
+    """
     existing = ways.select("way_id")
     direct = join_hot_keys(member_ways(relations), existing, ["way_id"], spread_by=["relation_id"], how="left_semi")
-    itself = relations.selectExpr("relation_id", "relation_id AS child", "0 AS depth")
-    reached = join_hot_keys(
-        _descendants(relations).union(itself),
-        direct.selectExpr("relation_id AS child", "way_id"),
-        ["child"],
-        spread_by=["relation_id"],
-    )
-    return reached.groupBy("relation_id", "way_id").agg(F.expr("min(depth) + 1 AS depth"))
+    found = news = materialize(direct.selectExpr("relation_id", "way_id", "1 AS depth"))
+    children = relations.selectExpr("relation_id", f"explode({member_refs('relation')}) AS child")
+    links = materialize(children.where("child <> relation_id"))
+    most_links, known, stride = 2 * links.count(), 1, 1
+    while not news.isEmpty():
+        if known == 2 * stride and _two_step_count(links) <= most_links:
+            links, stride = materialize(_lifted(links, links).distinct()), known
+        lifted = _lifted(found.where(f"depth > {known - stride}"), links)
+        nearest = lifted.groupBy("relation_id", "way_id").agg(F.expr(f"min(depth) + {stride} AS depth"))
+        news = materialize(nearest.join(found, ["relation_id", "way_id"], "left_anti"))
+        found, known = found.union(news), known + stride
+    return found
 
 
-def _descendants(relations: DataFrame) -> DataFrame:
-    """Every (`relation_id`, `child`) with its least `depth`.
+def _lifted(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of each relation, handed to every relation that links to it."""
+    upward, below = links.withColumnRenamed("child", "via"), rows.withColumnRenamed("relation_id", "via")
+    return join_hot_keys(upward, below, ["via"], spread_by=["relation_id"]).select(rows.columns)
 
-    A shortest path longer than `known` starts with a shortest path of exactly `known` steps, so
-    only those are extended, by the known paths of up to `stride` steps. Where paths multiply with
-    depth the stride is 1, which avoids finding each one many times over. Along chains it grows, and
-    each pass doubles the depth. Cycles end by themselves, as they never shorten a path.
-    """
-    children = relations.selectExpr("relation_id", f"explode({member_refs('relation')}) AS child", "1 AS depth")
-    paths, known = materialize(children.where("child <> relation_id")), 1
-    while known in (per_depth := dict(paths.groupBy("depth").count().collect())):
-        stride = next((depth for depth in range(1, known) if per_depth[depth + 1] > 2 * per_depth[1]), known)
-        onward = paths.where(f"depth <= {stride}").toDF("child", "target", "further")
-        longer = join_hot_keys(paths.where(f"depth = {known}"), onward, ["child"], spread_by=["relation_id"])
-        found = longer.where("target <> relation_id").selectExpr("relation_id", "target", "depth + further")
-        paths = materialize(paths.union(found).groupBy("relation_id", "child").agg(F.expr("min(depth) AS depth")))
-        known += stride
-    return paths
+
+def _two_step_count(links: DataFrame) -> int:
+    ends = links.selectExpr("stack(2, child, 1, 0, relation_id, 0, 1) AS (relation, arriving, leaving)")
+    through = ends.groupBy("relation").agg(F.expr("sum(arriving) * sum(leaving) AS paths"))
+    return through.agg(F.sum("paths")).first()[0] or 0

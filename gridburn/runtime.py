@@ -101,10 +101,23 @@ def _remove(spark: SparkSession, scratch_folders: list[str]) -> None:
         system.delete(location, True)
 
 
+class WorkFolder:
+    """A folder for intermediates, named by a fingerprint so that a later run can go on from it."""
+
+    def __init__(self, spark: SparkSession, parent: str, fingerprint: str):
+        self.spark, self.path = spark, f"{parent}/{files.digest(fingerprint)}"
+        system, location = files.hadoop_path(spark, self.path)
+        self._made_here = [self.path] if not system.exists(location) and system.mkdirs(location) else []
+
+    def discard(self) -> None:
+        """Remove the folder if this run made it. One that an earlier run left is for its owner to remove."""
+        _remove(self.spark, self._made_here)
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows as a constant of the plan. Unlike `createDataFrame`, it needs no Python workers."""
     names = DataType.fromDDL(schema).names
-    records = json.dumps([dict(zip(names, row, strict=True)) for row in rows])
+    records = json.dumps([dict(zip(names, row, strict=True)) for row in rows], default=str)
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), f"array<struct<{schema}>>")))
 
 
