@@ -134,9 +134,11 @@ def path_length_km(path: str) -> str:
     return f"aggregate(sequence(1, size({path}.lons) - 1), 0D, (km, i) -> km + {arc})"
 
 
-def _path_text(path: str) -> str:
+def _path_text(path: str, at_least: int = 1) -> str:
     positions = f"zip_with({path}.lons, {path}.lats, (x, y) -> concat(string(x), ' ', string(y)))"
-    return f"concat('(', array_join({positions}, ','), ')')"
+    last = f"concat(',', string(element_at({path}.lons, -1)), ' ', string(element_at({path}.lats, -1)))"
+    padding = f"IF(size({path}.lons) < {at_least}, repeat({last}, {at_least} - size({path}.lons)), '')"
+    return f"concat('(', array_join({positions}, ','), {padding}, ')')"
 
 
 def path_wkt(geom_type: str, path: str) -> Column:
@@ -145,8 +147,11 @@ def path_wkt(geom_type: str, path: str) -> Column:
 
 
 def multipolygon_wkt(polygons: str) -> Column:
-    """An array of polygons, each an array of rings with the shell first, as WKT."""
-    polygon = f"concat('(', array_join(transform(polygon, ring -> {_path_text('ring')}), ','), ')')"
+    """An array of polygons, each an array of rings with the shell first, as WKT.
+
+    A ring of under four positions repeats its last, as it would not be valid otherwise.
+    """
+    polygon = f"concat('(', array_join(transform(polygon, ring -> {_path_text('ring', 4)}), ','), ')')"
     return F.expr(
         f"concat('MULTIPOLYGON(', array_join(transform({polygons}, polygon -> {polygon}), ','), ')')"
     )

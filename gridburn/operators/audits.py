@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridburn.functions import geometry, tags
 from gridburn.grid import CELL, Grid
 from gridburn.operators.features import PAIR, decode_wkt, explode_tags, listed_tags, mark_listed, split_lines
-from gridburn.operators.joins import broadcast_if_small
+from gridburn.operators.joins import broadcast_if_small, join_hot_keys
 from gridburn.operators.layers import BYTE_MAX, LAYER, YEAR
 from gridburn.operators.rasterize import burn, on_grid
 from gridburn.operators.strips import strip_cells
@@ -145,3 +145,28 @@ def overflowing_cells(traced: DataFrame) -> DataFrame:
     """The rows of `trace_layers` in cells whose total exceeds a byte."""
     totals = traced.selectExpr("*", "sum(weight) OVER (PARTITION BY snapshot_year, cell_row, cell_col) AS total")
     return totals.where(f"total > {BYTE_MAX}")
+
+
+def sole_contributions(records: DataFrame, grid: Grid) -> DataFrame:
+    """Per object, its `touched_cells`, the `sole_cells` that it has alone, and the `score_loss` without it.
+
+    An object is a year's records with the same WKT, named by the first `line_no`. It is drawn once,
+    and then counted in the layer of each of its tags and in one layer of all objects.
+    """
+    objects = records.groupBy(*YEAR, F.expr("unhex(sha2(wkt, 256))")).agg(
+        F.expr("min(line_no) AS line_no"), F.expr("first(wkt) AS wkt"), F.expr("collect_set((tag, weight)) AS layers")
+    )
+    objects = materialize(objects.select("line_no", *YEAR, "wkt", "layers"))
+    drawn = materialize(burn(on_grid(decode_wkt(objects), grid), ["line_no", *YEAR]))
+    layered = join_hot_keys(drawn, objects.select("line_no", "layers"), ["line_no"], spread_by=["cell_row"]).selectExpr(
+        "* EXCEPT (layers)", "inline(array_append(layers, named_struct('tag', string(NULL), 'weight', 0)))"
+    )
+    holders = strip_cells(layered).groupBy(*LAYER, "weight", *CELL).agg(
+        F.expr("count(*) AS holders"), F.expr("min(line_no) AS line_no")
+    )
+    alone = holders.where("holders = 1").selectExpr(
+        "line_no", *YEAR, "0 AS cells", "int(tag IS NULL) AS sole", "weight"
+    )
+    return alone.union(drawn.selectExpr("line_no", *YEAR, "bit_count(mask)", "0", "0")).groupBy("line_no", *YEAR).agg(
+        F.expr("sum(cells) AS touched_cells"), F.expr("sum(sole) AS sole_cells"), F.expr("sum(weight) AS score_loss")
+    )

@@ -1,7 +1,8 @@
 """From a snapshot's nodes, ways and relations to geometry.
 
-The only things ever collected are the positions of one way and the ways of one relation. Both are
-bounded by a list that a single input row already holds.
+Drawing only ever collects the positions of one way and the end nodes of one relation's ways. Both
+are bounded by a list that a single input row already holds. A relation's positions are brought
+into one row only to be written out as rings, and only once it is known to be whole.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridburn.functions import tags
 from gridburn.functions.geometry import LINE, POINT, POLYGON
+from gridburn.operators.features import match_weights
 from gridburn.operators.joins import any_of_marker, join_hot_keys
 from gridburn.runtime import materialize
 
@@ -22,6 +24,8 @@ IS_CLOSED = "((size(refs) >= 4 AND get(refs, 0) = try_element_at(refs, -1)) IS T
 IS_LINE = f"NOT ({IS_CLOSED} AND try_element_at(tags, 'area') <=> 'yes')"
 IS_POLYGON = f"({IS_CLOSED} AND NOT try_element_at(tags, 'area') <=> 'no')"
 
+_ENDS = "get(refs, 0) AS head, try_element_at(refs, -1) AS tail"
+
 
 class MapData(NamedTuple):
     """The three entity tables. Ids are resolved within equal values of the `scope` columns."""
@@ -36,12 +40,13 @@ class Assembly(NamedTuple):
     """The wanted entities with their positions, and a count of those that had to be dropped.
 
     `nodes` are located, `ways` are whole and have `lons` and `lats`, and `areas` are whole area
-    relations with an `outline`: their distinct member ways, in id order.
+    relations. `traced` has the positions of all ways that were needed, their members included.
     """
 
     nodes: DataFrame
     ways: DataFrame
     areas: DataFrame
+    traced: DataFrame
     dropped: DataFrame
     scope: Sequence[str]
 
@@ -119,8 +124,7 @@ def outline_relations(
     The outline lists the member ways that exist, with their end nodes and the given `fields`.
     """
     relation = [*scope, "relation_id"]
-    ends = "get(refs, 0) AS head, try_element_at(refs, -1) AS tail"
-    described = ways.selectExpr(*scope, "way_id", f"struct({', '.join(['way_id', 'is_whole', ends, *fields])}) AS way")
+    described = ways.selectExpr(*scope, "way_id", f"struct({', '.join(['way_id', 'is_whole', _ENDS, *fields])}) AS way")
     outlines = (
         join_hot_keys(member_ways(relations, scope), described, [*scope, "way_id"], spread_by=["relation_id"])
         .groupBy(relation)
@@ -149,9 +153,9 @@ def assemble(data: MapData) -> Assembly:
     """Resolve the geometry of the entities marked `is_wanted`, joining the nodes only once."""
     scope = data.scope
     relations = data.relations.where(f"is_wanted AND {IS_AREA_RELATION}")
-    needed = _wanted_or_named(data.ways, relations, member_refs("way"), scope, "way_id")
+    needed = materialize(_wanted_or_named(data.ways, relations, member_refs("way"), scope, "way_id"))
     ways = materialize(trace_ways(needed, data.nodes, scope).drop("steps"))
-    areas = materialize(outline_relations(relations, ways, ["refs", "lons", "lats"], scope).drop("members"))
+    areas = materialize(outline_relations(relations, ways, [], scope).drop("outline"))
     outcomes = ways.where("is_wanted").selectExpr(*scope, "NOT is_whole AS lost_way", "false AS lost_relation").union(
         areas.selectExpr(*scope, "false", "problem IS NOT NULL")
     )
@@ -159,6 +163,7 @@ def assemble(data: MapData) -> Assembly:
         nodes=data.nodes.where(f"is_wanted AND {IS_LOCATED}"),
         ways=ways.where("is_wanted AND is_whole"),
         areas=areas.where("problem IS NULL"),
+        traced=ways.select(*scope, "way_id", "refs", "lons", "lats"),
         dropped=outcomes.groupBy(*scope).agg(
             F.expr("count_if(lost_way) AS dropped_ways"), F.expr("count_if(lost_relation) AS dropped_relations")
         ),
@@ -166,12 +171,27 @@ def assemble(data: MapData) -> Assembly:
     )
 
 
-def entity_shapes(assembly: Assembly, legacy: bool = False) -> DataFrame:
-    """The `tags` and drawable `parts` of each assembled entity.
+def _with_member_ways(areas: DataFrame, assembly: Assembly) -> DataFrame:
+    """One row per row of `areas` and distinct member way, with the way's positions."""
+    members = areas.selectExpr("* EXCEPT (members)", f"explode({member_refs('way')}) AS way_id")
+    return join_hot_keys(members, assembly.traced, [*assembly.scope, "way_id"], spread_by=["relation_id"])
+
+
+def outlined_areas(assembly: Assembly) -> DataFrame:
+    """The whole area relations, each with an `outline`: its distinct member ways, in id order."""
+    relation = [*assembly.scope, "relation_id"]
+    outlines = _with_member_ways(assembly.areas.select(*relation, "members"), assembly).groupBy(relation).agg(
+        F.expr(f"sort_array(collect_list(struct(way_id, {_ENDS}, refs, lons, lats))) AS outline")
+    )
+    return assembly.areas.select(*relation, "tags").join(outlines, relation)
 
-    The even-odd rule does not depend on the order of edges, so a relation's member ways are drawn
-    as they are, without being stitched into rings. In legacy mode polygons are lost, as they were
-    in earlier releases, and a closed way is at most an outline.
+
+def entity_shapes(assembly: Assembly, weights: DataFrame, legacy: bool = False) -> DataFrame:
+    """The drawable `parts` of the assembled entities, once for each listed `tag`, with its `weight`.
+
+    Values match as if they had passed through feature text. The even-odd rule does not depend on
+    the order of edges, so a relation gives one row per member way and needs no rings. In legacy
+    mode polygons are lost, as they were in earlier releases, and a closed way is at most an outline.
     """
 
     def parts(dim: int, paths: str) -> str:
@@ -182,13 +202,14 @@ def entity_shapes(assembly: Assembly, legacy: bool = False) -> DataFrame:
     # A polygon covers every cell that its ring would cover as a line.
     as_line = IS_LINE if legacy else f"NOT {IS_POLYGON}"
     way = f"IF({as_line}, {parts(LINE, own_path)}, {parts(POLYGON, own_path)})"
-    area = parts(POLYGON, "transform(outline, way -> struct(way.lons AS lons, way.lats AS lats))")
-    columns = [*assembly.scope, "tags"]
-    return (
-        assembly.nodes.selectExpr(*columns, f"{point} AS parts")
-        .union(assembly.ways.selectExpr(*columns, way))
-        .union(assembly.areas.selectExpr(*columns, area))
+    scope = assembly.scope
+    nodes = assembly.nodes.selectExpr(*scope, "tags", f"{point} AS parts")
+    plain = match_weights(nodes.union(assembly.ways.selectExpr(*scope, "tags", way)), weights, cut_values=True)
+    areas = match_weights(assembly.areas.select(*scope, "relation_id", "members", "tags"), weights, cut_values=True)
+    pieces = _with_member_ways(areas, assembly).selectExpr(
+        *scope, "tag", "weight", f"{parts(POLYGON, own_path)} AS parts", "relation_id AS outline_of", "way_id"
     )
+    return plain.unionByName(pieces, allowMissingColumns=True)
 
 
 def broken_entities(data: MapData) -> DataFrame:

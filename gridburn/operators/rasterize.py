@@ -1,25 +1,27 @@
 """All-touched rasterization of points, lines and polygons, in built-in expressions only.
 
-Everything is reduced to segments. A point is a segment of length zero, and the inside of a polygon
-is hatched with one segment per row and pair of ring crossings. A segment gives one run of columns
-in each row it passes, and runs are cut into strips. So all geometry is drawn in a single pass with
-no shuffle, and nothing outside the grid is ever generated.
+Everything is reduced to segments, a point being one of length zero. A segment gives one run of
+columns in each row it passes, and runs are cut into strips, which unite before the shuffle. The
+edges of a polygon also note where they cross into each row. Those crossings are shuffled by row and
+paired there, so the inside of even one polygon is filled by many tasks, and its edges need never
+meet in one. Nothing outside the grid is generated.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridburn.functions.geometry import POINT, POLYGON, bounding_box, parts_of_dim
 from gridburn.grid import CELL, Grid
 from gridburn.operators.strips import STRIP, run_mask, strip_cells, strips_between, unite
+from gridburn.runtime import spread
 
 # The columns that tell each row where to draw: its grid, and the part of it to keep.
 FRAME = ("west", "north", "res", "first_row", "last_row", "first_col", "last_col")
 
-# Polygons are hatched this many rows at a time, which bounds the crossings held in memory.
-_BAND_ROWS = 256
+# A polygon may come as several rows. They share an `outline_of`, and differ in `way_id`.
+OUTLINE = ("outline_of", "way_id")
 
 
 def on_grid(shapes: DataFrame, grid: Grid) -> DataFrame:
@@ -74,7 +76,7 @@ def burn(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
 def burn_with_boundary(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The touched cells per key, with `on_boundary` false for those wholly inside a polygon."""
     strips = _touched_strips(shapes, keys).groupBy(*keys, *STRIP).agg(
-        F.expr("bit_or(mask) AS mask"), F.expr("bit_or(IF(is_hatch, 0L, mask)) AS boundary")
+        F.expr("bit_or(mask) AS mask"), F.expr("bit_or(IF(is_inside, 0L, mask)) AS boundary")
     )
     return strip_cells(strips).selectExpr(*keys, *CELL, "getbit(boundary, bit) = 1 AS on_boundary")
 
@@ -89,60 +91,64 @@ def count_points(shapes: DataFrame, grid: Grid, keys: Sequence[str]) -> DataFram
 
 
 def _touched_strips(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    carried = [*keys, *FRAME, "is_hatch"]
-    runs = _runs(_segments(_strokes(shapes, [*keys, *FRAME]), carried), carried)
-    strips = runs.selectExpr("*", f"explode({strips_between('run_first', 'run_last')}) AS strip")
-    return strips.selectExpr(*keys, "is_hatch", *STRIP, f"{run_mask('run_first', 'run_last')} AS mask")
+    """The strips under all segments, and those between a polygon's crossings, marked `is_inside`.
 
+    A closed outline crosses into a row an even number of times. Its inside lies between the first
+    and second crossing, the third and fourth, and so on.
+    """
+    carried = [*keys, *FRAME, "polygon"]
+    runs = _runs(_segments(_paths(shapes, [*keys, *FRAME]), carried), [*carried, "edge"])
+    along_row = Window.partitionBy(*keys, "cell_row").orderBy(F.asc_nulls_last("polygon"), "crossing")
+    inside_until = F.when(F.row_number().over(along_row) % 2 == 1, F.lead("crossing").over(along_row) - 1)
+    paired = spread(_strips_and_crossings(runs, keys), *keys, "cell_row").withColumn("inside_until", inside_until)
+    strips = f"explode(IF(polygon IS NULL, array(strip), {strips_between('crossing', 'inside_until')})) AS strip"
+    return paired.selectExpr("* EXCEPT (strip)", strips).selectExpr(
+        *keys,
+        "polygon IS NOT NULL AS is_inside",
+        *STRIP,
+        f"IF(polygon IS NULL, mask, {run_mask('crossing', 'inside_until')}) AS mask",
+    )
 
-def _strokes(shapes: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """One row of `lons` and `lats` per path, and one per band of hatching.
 
-    Only a polygon three cells tall and wide can have a cell that its rings miss, so the great
-    majority need no hatching.
-    """
-    parts = shapes.selectExpr(*carried, "inline(parts)").withColumns(bounding_box(f"IF(dim = {POLYGON}, paths, NULL)"))
-    top, bottom = f"{_row(_y('ymax'))} + 1", f"{_row(_y('ymin'))} - 1"
-    has_inside = f"dim = {POLYGON} AND {top} <= {bottom} AND {_col(_x('xmin'))} + 1 < {_col(_x('xmax'))}"
-    starts = f"IF({has_inside}, array_prepend(sequence({top}, {bottom}, {_BAND_ROWS}), NULL), array(NULL))"
-    bands = parts.selectExpr(*carried, "dim", "paths", f"explode({starts}) AS band")
-    hatched = bands.selectExpr("*", f"IF(band IS NULL, NULL, {_crossings()}) AS crossings")
-    return hatched.selectExpr(
-        *carried,
-        "dim",
-        "band IS NOT NULL AS is_hatch",
-        "inline(IF(band IS NULL, paths, array(struct(crossings.lon AS lons, crossings.lat AS lats))))",
+def _strips_and_crossings(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per touched strip, and one with a null strip per crossing. Copies of a polygon count once."""
+    strips = strips_between("run_first", "run_last")
+    marks = runs.selectExpr(
+        "*", f"explode(IF(crossing IS NULL, {strips}, array_append(coalesce({strips}, array()), NULL))) AS strip"
     )
+    of_crossing = (F.expr(f"IF(strip IS NULL, {name}, NULL) AS {name}") for name in ("polygon", "edge", "crossing"))
+    mask = F.expr(f"bit_or({run_mask('run_first', 'run_last')}) AS mask")
+    return marks.groupBy(*keys, *STRIP, *of_crossing).agg(mask).drop("edge")
 
 
-def _crossings() -> str:
-    """SQL for where `paths` cross the centre lines of a band's rows, by row and then from the west.
+def _paths(shapes: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """One row of `lons` and `lats` per `path`, with a hash of its `polygon` if that must be filled.
 
-    An edge owns its north end only, so each row is crossed an even number of times, and the
-    polygon's inside lies between the first and second crossing, the third and fourth, and so on.
+    Only a polygon three cells tall and wide can have a cell that its rings miss, so the great
+    majority need no filling.
     """
-    edges = f"""
-        flatten(transform(paths, p -> transform(sequence(1, size(p.lons) - 1), i -> named_struct(
-            'x0', p.lons[i - 1], 'y0', {_y("p.lats[i - 1]")},
-            'x1', p.lons[i], 'y1', {_y("p.lats[i]")}))))"""
-    start = "ceil(greatest(least(e.y0, e.y1) - 0.5D, band))"
-    stop = f"ceil(least(greatest(e.y0, e.y1) - 0.5D, band + {_BAND_ROWS}, last_row + 1))"
-    return f"""
-        sort_array(flatten(transform(filter({edges}, e -> {start} < {stop}), e ->
-            transform(sequence({start}, {stop} - 1), r -> named_struct(
-                'lat', north - (r + 0.5D) * res, 'lon', {_x_at("(r + 0.5D)", "e.")})))))"""
-
-
-def _segments(strokes: DataFrame, carried: Sequence[str]) -> DataFrame:
+    if OUTLINE[0] not in shapes.columns:
+        shapes = shapes.selectExpr("*", *(f"bigint(NULL) AS {name}" for name in OUTLINE))
+    parts = shapes.selectExpr(*carried, *OUTLINE, "inline(parts)")
+    is_tall, is_wide = f"{_row(_y('ymax'))} + 1 < {_row(_y('ymin'))}", f"{_col(_x('xmin'))} + 1 < {_col(_x('xmax'))}"
+    polygon = f"""CASE WHEN dim <> {POLYGON} THEN NULL
+                       WHEN outline_of IS NOT NULL THEN xxhash64(first_col, outline_of)
+                       WHEN {is_tall} AND {is_wide} THEN xxhash64(first_col, paths) END AS polygon"""
+    named = parts.withColumns(bounding_box(f"IF(dim = {POLYGON}, paths, NULL)")).selectExpr("*", polygon)
+    paths = named.selectExpr(*carried, "dim", "polygon", "way_id", "posexplode(paths) AS (path_no, positions)")
+    return paths.selectExpr(*carried, "dim", "polygon", "xxhash64(way_id, path_no) AS path", "positions.*")
+
+
+def _segments(paths: DataFrame, carried: Sequence[str]) -> DataFrame:
     """One row per segment, in cell units, from its north end (x0, y0) to its south end (x1, y1).
 
     Most segments of a path end in the cell where the one before ended. They add nothing.
     """
     reach = f"IF(dim = {POINT}, 0, 1)"
-    starts = f"IF(size(lons) > 0, sequence(0, size(lons) - 1 - {reach}, IF(is_hatch, 2, 1)), NULL)"
-    segments = strokes.selectExpr("*", f"explode({starts}) AS i").selectExpr(
+    segments = paths.selectExpr("*", f"explode(sequence(0, size(lons) - 1 - {reach})) AS i").selectExpr(
         *carried,
-        f"i > 0 AND dim <> {POINT} AND NOT is_hatch AS continues",
+        "xxhash64(path, i) AS edge",
+        f"i > 0 AND dim <> {POINT} AS continues",
         f"{_x('lons[i]')} AS xa",
         f"{_y('lats[i]')} AS ya",
         f"{_x(f'lons[i + {reach}]')} AS xb",
@@ -150,6 +156,7 @@ def _segments(strokes: DataFrame, carried: Sequence[str]) -> DataFrame:
     )
     return segments.where("NOT (continues AND floor(xa) = floor(xb) AND floor(ya) = floor(yb))").selectExpr(
         *carried,
+        "edge",
         "IF(ya <= yb, xa, xb) AS x0",
         "least(ya, yb) AS y0",
         "IF(ya <= yb, xb, xa) AS x1",
@@ -158,7 +165,10 @@ def _segments(strokes: DataFrame, carried: Sequence[str]) -> DataFrame:
 
 
 def _runs(segments: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """The columns `run_first` to `run_last` that a segment touches in each `cell_row` it passes."""
+    """The columns `run_first` to `run_last` that a segment touches in each `cell_row` it passes.
+
+    An edge of a polygon that comes from the row above also gives the column of its `crossing`.
+    """
     top, bottom = "greatest(floor(y0), first_row)", "least(floor(y1), last_row)"
     rows = segments.selectExpr(
         "*", f"explode(IF({top} <= {bottom}, sequence({top}, {bottom}), NULL)) AS cell_row"
@@ -166,6 +176,7 @@ def _runs(segments: DataFrame, carried: Sequence[str]) -> DataFrame:
     spans = rows.selectExpr(
         *carried,
         "cell_row",
+        "polygon IS NOT NULL AND y0 < cell_row AS crosses",
         "y1 < cell_row + 1 AS ends_here",
         f"IF(y0 >= cell_row, x0, {_x_at('cell_row')}) AS x_in",
         f"IF(y1 < cell_row + 1, x1, {_x_at('(cell_row + 1)')}) AS x_out",
@@ -178,17 +189,14 @@ def _runs(segments: DataFrame, carried: Sequence[str]) -> DataFrame:
         "cell_row",
         "greatest(floor(least(x_in, x_out)), first_col) AS run_first",
         f"least({east}, last_col) AS run_last",
+        f"IF(crosses, {_clamp('floor(x_in)', 'first_col', 'last_col + 1')}, NULL) AS crossing",
     )
 
 
-def _x_at(y: str, of: str = "") -> str:
+def _x_at(y: str) -> str:
     """SQL for x at a given y on a segment, measured from the nearer end to keep precision."""
-    x0, y0, x1, y1 = (of + name for name in ("x0", "y0", "x1", "y1"))
-    slope = f"({x1} - {x0}) / ({y1} - {y0})"
-    return (
-        f"IF(abs({y} - {y0}) <= abs({y} - {y1}),"
-        f" {x0} + ({y} - {y0}) * {slope}, {x1} + ({y} - {y1}) * {slope})"
-    )
+    slope = "(x1 - x0) / (y1 - y0)"
+    return f"IF(abs({y} - y0) <= abs({y} - y1), x0 + ({y} - y0) * {slope}, x1 + ({y} - y1) * {slope})"
 
 
 def _x(lon: str) -> str:

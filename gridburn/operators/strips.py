@@ -17,7 +17,7 @@ STRIP = ("cell_row", "strip")
 
 def strips_between(first_col: str, last_col: str) -> str:
     """SQL for the strips that a run of columns on the grid reaches; null if the run is empty."""
-    return f"IF({first_col} <= {last_col}, sequence({first_col} >> 6, {last_col} >> 6), NULL)"
+    return f"IF({first_col} <= {last_col}, sequence(shiftright({first_col}, 6), shiftright({last_col}, 6)), NULL)"
 
 
 def run_mask(first_col: str, last_col: str) -> str:

@@ -1,6 +1,7 @@
 """Jobs on a decoded snapshot: the tables `map_nodes`, `map_ways` and `map_relations`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridburn.functions import geometry, tags
 from gridburn.operators import entities, learning, networks, repair, rings
@@ -69,17 +70,20 @@ def assemble_areas(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def stitch_relation_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain the unordered, partly reversed member ways of whole area relations into closed rings."""
-    areas = entities.assemble(entities.want(load_map(spark, data_dir), relations="true")).areas
+    areas = entities.outlined_areas(entities.assemble(entities.want(load_map(spark, data_dir), relations="true")))
     stitched = rings.stitch_rings(areas).selectExpr("relation_id", "inline_outer(rings)")
     return stitched.selectExpr("relation_id", "way_ids[0] AS first_way_id", "way_ids", "node_ids")
 
 
-def export_feature_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_feature_text(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int | None = None
+) -> DataFrame:
     """Turn the entities with a listed key into lines of WKT and tags, and write them as text files.
 
-    The table of lines is committed last. If it exists for the same input, the export is skipped.
+    Given the snapshot's `year`, the files go into a folder named for it. The table of lines is
+    committed last. If it exists for the same input, the export is skipped.
     """
-    run = input_fingerprint(spark, data_dir, ["map_nodes", "map_ways", "map_relations", "tag_weights"])
+    run = input_fingerprint(spark, data_dir, ["map_nodes", "map_ways", "map_relations", "tag_weights"], year)
     folder = f"{output_folder(spark, out_dir)}/feature_text/{run}"
     exported = Table(spark, f"{folder}/lines")
     if not exported.version:
@@ -87,7 +91,8 @@ def export_feature_text(spark: SparkSession, data_dir: str, out_dir: str | None
         assembly = entities.assemble(wanted)
         write_report(assembly.dropped, f"{folder}/dropped_entities")
         with exported.staged(rings.feature_text(assembly)) as lines:
-            Table(spark, f"{folder}/text", file_format="text").write(lines.select("line"))
+            folders = {} if year is None else {"snapshot_year": F.lit(year)}
+            Table(spark, f"{folder}/text", list(folders), "text").write(lines.select("line").withColumns(folders))
     return exported.read()
 
 
