@@ -1,7 +1,9 @@
 """Cutting weighted features into numbered shards, and drawing shards onto tiles."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridburn.functions import names
@@ -57,14 +59,19 @@ def usable_shapes(shard_rows: DataFrame) -> DataFrame:
     return decode_wkt(candidates).where("parts IS NOT NULL")
 
 
-def unusable_rows(shard_rows: DataFrame) -> DataFrame:
-    """The shard rows that `usable_shapes` leaves out, each with its first `problem`."""
+def judge_rows(shard_rows: DataFrame, has_proper_name: Column) -> DataFrame:
+    """Give each usable row its `parts`, and each other its first `problem`. Only those keep their `wkt`."""
     problem = (
-        F.when(~names.is_shard_file_name("shard_file"), "bad_name")
+        F.when(~has_proper_name, "bad_name")
         .when(F.expr(f"({_BURN_IN_RANGE}) IS NOT TRUE"), "bad_burn")
         .when(F.isnull("parts"), "invalid_wkt")
     )
-    return decode_wkt(shard_rows).withColumn("problem", problem).where("problem IS NOT NULL").drop("parts")
+    return decode_wkt(shard_rows).withColumns({"problem": problem, "wkt": F.when(problem.isNotNull(), F.col("wkt"))})
+
+
+def unusable_rows(shard_rows: DataFrame) -> DataFrame:
+    """The shard rows that `usable_shapes` leaves out, each with its first `problem`."""
+    return judge_rows(shard_rows, names.is_shard_file_name("shard_file")).where("problem IS NOT NULL").drop("parts")
 
 
 def wanted_units(shard_rows: DataFrame, grid: Grid) -> DataFrame:
@@ -95,15 +102,25 @@ def rasterize_shards(shard_rows: DataFrame, grid: Grid, units: DataFrame | None
         open_tiles = units.groupBy(*SHARD_FILE).agg(F.expr("collect_set(tile_no) AS open_tiles"))
         rows = join_hot_keys(shard_rows, open_tiles, SHARD_FILE, spread_by=["row_id"])
         framed = on_tiles(usable_shapes(rows), grid).where("array_contains(open_tiles, tile_no)")
-    drawn = clustered_by_cells(burn(framed, [*SHARD_FILE, "burn"]), *YEAR, "strip", "cell_row", "shard_file")
-    cells = strip_cells(keep_largest(drawn, SHARD_FILE, "burn").withColumns(names.read_shard_name("shard_file")))
+    pixels = _tile_pixels(framed, grid, SHARD_FILE, names.read_shard_name("shard_file"))
+    return pixels.select(*SHARD_FILE, "tile_no", "px_row", "px_col", "layer", "shard", "pixel")
+
+
+def tile_pixels(shapes: DataFrame, grid: Grid, keys: Sequence[str]) -> DataFrame:
+    """The largest `burn` of decoded shapes per key and cell, as pixels of the grid's tiles."""
+    return _tile_pixels(on_grid(shapes, grid), grid, keys, {})
+
+
+def _tile_pixels(framed: DataFrame, grid: Grid, keys: Sequence[str], per_strip: dict[str, Column]) -> DataFrame:
+    order = [*YEAR, "strip", "cell_row", *(key for key in keys if key not in YEAR)]
+    drawn = clustered_by_cells(burn(framed, [*keys, "burn"]), *order)
+    cells = strip_cells(keep_largest(drawn, keys, "burn").withColumns(per_strip))
     return cells.withColumn("tile_no", grid.tile_of_cell().cast("int")).selectExpr(
-        *SHARD_FILE,
+        *keys,
+        *per_strip,
         "tile_no",
         f"cell_row % {grid.tile_side} AS px_row",
         f"cell_col % {grid.tile_side} AS px_col",
-        "layer",
-        "shard",
         "burn AS pixel",
     )
 

@@ -13,6 +13,7 @@ from gridburn.operators.layers import YEAR
 from gridburn.plans.common import load_totals
 from gridburn.runtime import clustered, materialize, output_folder
 from gridburn.sources import files, geotiff
+from gridburn.sources.listing import list_files
 from gridburn.sources.store import Table, write_report
 from gridburn.sources.tables import load, load_for_decoding
 
@@ -51,7 +52,7 @@ def check_raster_files(
     spark: SparkSession, data_dir: str, folder: str | None = None, grid: Grid = SMALL_TILE_GRID
 ) -> DataFrame:
     """Find the tile rasters that must not be merged, and why. Having no raster at all is an error."""
-    listed = files.list_files(spark, folder, (".tif",)) if folder else load(spark, data_dir, "raster_files")
+    listed = list_files(spark, folder, (".tif",)) if folder else load(spark, data_dir, "raster_files")
     if listed.isEmpty():
         raise ValueError(f"there are no raster files in {folder or data_dir}")
     checked = geotiff.check_tiles(_scan(spark, data_dir, folder, with_pixels=False), grid)
@@ -86,11 +87,15 @@ def merge_raster_files(
 
 
 def write_geotiff_tiles(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, overflow: str = "saturate"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    overflow: str = "saturate",
+    grid: Grid = STANDARD_GRID,
 ) -> DataFrame:
     """Export each year's total as byte GeoTIFF tiles. One row per file, with what reading it back gives."""
     path = f"{output_folder(spark, out_dir)}/total_geotiff"
-    written = _export_totals(load_totals(spark, data_dir), STANDARD_GRID, path, overflow)
+    written = _export_totals(load_totals(spark, data_dir, grid=grid), grid, path, overflow)
     checksums = geotiff.checksums(geotiff.scan_paths(written.withColumnRenamed("block_bytes", "length")))
     return written.select(*YEAR, "tile_no", "file_path").join(checksums, "file_path").selectExpr(
         *YEAR,

@@ -1,13 +1,11 @@
 """Jobs on exported feature text: parsing it, splitting it into shards, and accounting for it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from gridburn.functions import names, tags
+from gridburn.functions import tags
 from gridburn.grid import STANDARD_GRID, Grid
 from gridburn.operators import audits, features, shards
-from gridburn.operators.joins import broadcast_if_small
-from gridburn.operators.years import in_years
+from gridburn.operators.years import in_years, years_of
 from gridburn.plans.common import load_features, load_records
 from gridburn.runtime import materialize, output_folder
 from gridburn.sources import files, shard_csv
@@ -49,25 +47,13 @@ def split_text_to_shards(
     """
     run = input_fingerprint(spark, data_dir, ["feature_lines", "tag_weights"], shard_size)
     folder = f"{output_folder(spark, out_dir)}/shards/{run}"
-    lines = load(spark, data_dir, "feature_lines")
-    line_counts = dict(lines.groupBy("snapshot_year").count().collect())
 
     def split(unfinished: list[int]) -> DataFrame:
-        records = in_years(load_records(spark, data_dir), unfinished)
-        if all(line_counts.get(year, 0) <= shard_size for year in unfinished):
-            numbered = records.withColumn("shard", F.lit(1))
-        else:
-            numbered = shards.assign_shards(records, shards.line_ranges(in_years(lines, unfinished)), shard_size)
-        placed = numbered.join(_subfolders(load(spark, data_dir, "tag_weights")), "tag")
-        return shard_csv.write_shards(placed, f"{folder}/csv/{files.unique_name()}")
+        records, weights = in_years(load_records(spark, data_dir), unfinished), load(spark, data_dir, "tag_weights")
+        return shard_csv.split_into_shards(records, weights, shard_size, f"{folder}/csv/{files.unique_name()}")
 
-    return YearTable(spark, folder).complete(years or sorted(line_counts), split).drop("file_path")
-
-
-def _subfolders(weights: DataFrame) -> DataFrame:
-    """A folder of its own for each tag whose file names another tag would take too."""
-    namesakes = F.count("*").over(Window.partitionBy(names.layer_name("tag")))
-    return broadcast_if_small(weights.select("tag", F.when(namesakes > 1, names.folder_name("tag")).alias("subfolder")))
+    years = years or years_of(load(spark, data_dir, "feature_lines"))
+    return YearTable(spark, folder).complete(years, split).drop("file_path")
 
 
 def feature_line_audit(

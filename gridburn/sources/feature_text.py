@@ -6,8 +6,8 @@ from gridburn.functions import geometry, names
 from gridburn.operators.features import parse_features
 
 
-def read_feature_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The `snapshot_year` and `line` of all text under `<folder>/<year>/`. Plain and bzip2 files split."""
+def read_feature_lines(spark: SparkSession, folder: str | list[str]) -> DataFrame:
+    """The `snapshot_year` and `line` of all text in the year folders under `folder`. Plain and bzip2 files split."""
     text = spark.read.text(folder, recursiveFileLookup=True)
     year = names.year_of_file("_metadata.file_path").alias("snapshot_year")
     return text.select(year, text.value.alias("line"))

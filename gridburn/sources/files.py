@@ -15,7 +15,7 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 _READ_BUFFER_BYTES = 1 << 18
@@ -78,20 +78,6 @@ def create_json(spark: SparkSession, path: str, document: dict) -> None:
         raise FileExistsError(f"{path} was written by another run")
 
 
-def list_files(spark: SparkSession, folder: str, suffixes: tuple[str, ...]) -> DataFrame:
-    """The `file_path` and `length` of the files under a folder that have one of the suffixes.
-
-    Spark's own listing passes over empty files, but a failed delivery must not go unnoticed.
-    """
-    root = qualified(spark, folder)
-    system, name = _arrow_path(root)
-    entries = system.get_file_info(arrow_fs.FileSelector(name, recursive=True))
-    found = [entry for entry in entries if entry.is_file and entry.path.endswith(suffixes)]
-    paths = pa.array((root + entry.path.removeprefix(name) for entry in found), pa.string())
-    lengths = pa.array((entry.size for entry in found), pa.int64())
-    return spark.createDataFrame(pa.table({"file_path": paths, "length": lengths}))
-
-
 def fingerprint(spark: SparkSession, paths: Sequence[str], *settings: object) -> str:
     """A digest of settings and of the name, size and age of every file under `paths`.
 
@@ -122,6 +108,13 @@ def exists_in_task(path: str) -> bool:
     return system.get_file_info(name).is_file
 
 
+def list_in_task(folder: str) -> list[arrow_fs.FileInfo]:
+    """The files and folders directly inside a folder."""
+    system, name = _arrow_path(folder)
+    entries = system.get_file_info(arrow_fs.FileSelector(name))
+    return [entry for entry in entries if entry.type in (arrow_fs.FileType.File, arrow_fs.FileType.Directory)]
+
+
 def open_in_task(path: str) -> BinaryIO:
     """Open a file for random access, buffered so that small reads are not each a request."""
     system, name = _arrow_path(path)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 from itertools import chain, groupby
 from typing import BinaryIO, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from gridburn.functions import names
 from gridburn.grid import BLOCK_SIDE, EPSG, Grid
 from gridburn.operators.joins import broadcast_if_small
 from gridburn.operators.layers import narrow_to_byte
+from gridburn.operators.strips import run_mask
 from gridburn.runtime import materialize, spread
 from gridburn.sources import files, tiff
+from gridburn.sources.listing import list_files
 
 _INTS = pa.list_(pa.int32())
 _SCANNED = pa.schema(
@@ -70,7 +73,7 @@ def scan_folder(
     spark: SparkSession, folder: str, with_pixels: bool = True, split_bytes: int = SPLIT_BYTES
 ) -> DataFrame:
     """Like `scan`, for the `.tif` files under a folder. Each `file_path` is relative to that folder."""
-    scanned = scan_paths(files.list_files(spark, folder, (".tif",)), with_pixels, split_bytes)
+    scanned = scan_paths(list_files(spark, folder, (".tif",)), with_pixels, split_bytes)
     return scanned.withColumn("file_path", F.expr(f"substr(file_path, {len(files.qualified(spark, folder)) + 2})"))
 
 
@@ -167,6 +170,7 @@ def write_tiles(
 ) -> DataFrame:
     """A plan that writes one file per key and tile of `value` cells, and yields one row per file.
 
+    Cells of equal value may come as strips, which stay packed until they are inside their block.
     `file_path` is an expression over the keys and `tile_no`. The rows also give the `cell_count`,
     `value_sum` and `max_value` before narrowing to bytes. A file that cannot be written fails the
     job, or with `keep_going` gets an `error`.
@@ -227,29 +231,53 @@ def _compressed_blocks(cells: DataFrame, grid: Grid, file: Sequence[str], profil
     row, col = f"(cell_row % {grid.tile_side})", f"(cell_col % {grid.tile_side})"
     block = [*file, "block_row", "block_col"]
     sample = F.when(F.expr(profile.wide), F.col("value")).otherwise(narrow_to_byte("value", profile.overflow))
-    packed = cells.withColumns({"tile_no": grid.tile_of_cell().cast("int"), "sample": sample}).selectExpr(
+    runs = _cut_at_blocks(cells, grid) if "mask" in cells.columns else cells.selectExpr("*", "1L AS mask")
+    packed = runs.withColumns({"tile_no": grid.tile_of_cell().cast("int"), "sample": sample}).selectExpr(
         *file,
         f"{row} div {BLOCK_SIDE} AS block_row",
         f"{col} div {BLOCK_SIDE} AS block_col",
         f"(greatest(sample, 0L) * {BLOCK_SIDE} + {row} % {BLOCK_SIDE}) * {BLOCK_SIDE} + {col} % {BLOCK_SIDE} AS packed",
+        "mask",
         "bigint(value) AS value",
     )
     filled = spread(packed, *block).groupBy(block).agg(
-        F.expr("collect_list(packed) AS packed"),
-        F.expr("count(*) AS cell_count"),
-        F.expr("sum(value) AS value_sum"),
+        F.expr("collect_list(struct(packed, mask)) AS runs"),
+        F.expr("sum(bit_count(mask)) AS cell_count"),
+        F.expr("sum(value * bit_count(mask)) AS value_sum"),
         F.expr("max(value) AS max_value"),
         F.expr(f"IF({profile.wide}, 32, 8) AS bits"),
     )
-    return filled.withColumn("data", F.arrow_udf(_compress_batch, "binary")("packed", "bits")).drop("packed")
-
-
-def _compress_batch(blocks: pa.Array, bits: pa.Array) -> pa.Array:
-    def compress(block: pa.ListScalar, sample_bits: int) -> bytes:
-        samples, places = divmod(block.values.to_numpy(), BLOCK_SIDE**2)
+    data = F.arrow_udf(_compress_batch, "binary")("runs.packed", "runs.mask", "bits")
+    return filled.withColumn("data", data).drop("runs")
+
+
+def _cut_at_blocks(strips: DataFrame, grid: Grid) -> DataFrame:
+    """Cut strips where tiles and their blocks begin. Bit 0 of a piece's `mask` is its `cell_col`."""
+    side = grid.tile_side
+    first_tile = f"strip * 64 div {side} * {side}"
+    in_tiles = strips.selectExpr("*", f"explode(sequence({first_tile}, strip * 64 + 63, {side})) AS left")
+    first_block = f"left + greatest(strip * 64 - left, 0) div {BLOCK_SIDE} * {BLOCK_SIDE}"
+    right = f"least(strip * 64 + 63, left + {side - 1})"
+    in_blocks = in_tiles.selectExpr("*", f"explode(sequence({first_block}, {right}, {BLOCK_SIDE})) AS block_left")
+    piece = f"mask & {run_mask('block_left', f'least({right}, block_left + {BLOCK_SIDE - 1})')}"
+    return in_blocks.selectExpr(
+        "* EXCEPT (mask)",
+        "greatest(block_left, strip * 64) AS cell_col",
+        f"shiftrightunsigned({piece}, int(greatest(block_left - strip * 64, 0))) AS mask",
+    ).where("mask <> 0")
+
+
+def _compress_batch(blocks: pa.Array, masks: pa.Array, bits: pa.Array) -> pa.Array:
+    def compress(block: pa.ListScalar, block_masks: pa.ListScalar, sample_bits: int) -> bytes:
+        firsts, left, cells = block.values.to_numpy(), block_masks.values.to_numpy().view(np.uint64), []
+        while len(left):
+            cells.append(firsts + np.bitwise_count(~left & (left - 1)))
+            left = left & (left - 1)
+            firsts, left = firsts[left != 0], left[left != 0]
+        samples, places = divmod(np.concatenate(cells), BLOCK_SIDE**2)
         return tiff.compress_block(places, samples, sample_bits)
 
-    return pa.array(map(compress, blocks, bits.to_pylist()), pa.binary())
+    return pa.array(map(compress, blocks, masks, bits.to_pylist()), pa.binary())
 
 
 def tile_path(folder: Column, file_name: str | Column = "file_name") -> Column:

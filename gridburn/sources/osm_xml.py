@@ -1,47 +1,62 @@
-"""Decoding a range of a bzip2-compressed OSM XML file inside a task.
+"""Decoding bzip2-compressed OSM XML inside a task, as a stream."""
 
-A range owns the bzip2 blocks that start in it. Its text begins with the first element that starts
-in those blocks and runs on into the next range's blocks until an element starts there, much as a
-split of a text file owns whole lines.
-"""
-
-import re
-from collections.abc import Iterator
+import bz2
+from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
 from xml.parsers import expat
 
 import pyarrow as pa
 
-from gridburn.sources import bzip2
 from gridburn.sources.entity_batches import entity_batch
 
-_ELEMENT_START = re.compile(rb"<(?:node|way|relation|changeset)[\s/>]")
-_LONGEST_START = len("<changeset ")
+BAD_CONTENT = (ValueError, LookupError, OverflowError, EOFError, expat.ExpatError)
+
 _COLUMNS = ("kind", "entity_id", "lon", "lat", "refs", "members", "tags")
+_TEXT_BYTES = 1 << 20
+
+
+def decode(file: BinaryIO) -> Iterator[pa.RecordBatch]:
+    """The entities of a file whose bzip2 streams together hold one document."""
+    return parse(_decompressed(file))
 
 
-def decode(file: BinaryIO, start: int, stop: int) -> Iterator[pa.RecordBatch]:
-    """The entities that a range of bytes owns."""
-    collector = _Collector()
-    parser = expat.ParserCreate()
+def parse(texts: Iterable[bytes], on_other_element: Callable[[str], None] | None = None) -> Iterator[pa.RecordBatch]:
+    """The entities of a document that comes in pieces. Bad content raises one of `BAD_CONTENT`."""
+    collector, parser = _Collector(on_other_element), expat.ParserCreate()
     parser.StartElementHandler = collector.start_element
-    texts = _from_first_element(_text(file, start, stop)) if start else _text(file, start, stop)
-    has_text = start == 0
     for text in texts:
-        has_text = True
         parser.Parse(text, False)
         yield from collector.drain(keep=1)
-    if has_text:
-        parser.Parse(b"", True)
+    parser.Parse(b"", True)
     yield from collector.drain(keep=0)
 
 
+def frame_of(file: BinaryIO) -> tuple[bytes, bytes]:
+    """All that stands before the first element inside the root, and the root's end tag."""
+    starts, parser, text = [], expat.ParserCreate(), next(_decompressed(file), b"")
+    parser.StartElementHandler = lambda name, _: starts.append((name, parser.CurrentByteIndex))
+    parser.Parse(text, False)
+    (root, _), (_, first_child) = starts[:2]
+    return text[:first_child], f"</{root}>".encode()
+
+
+def _decompressed(file: BinaryIO) -> Iterator[bytes]:
+    """The bz2 module reports damage as an OSError, which must not be taken for a file out of reach."""
+    streams = bz2.BZ2File(file)
+    try:
+        while text := streams.read(_TEXT_BYTES):
+            yield text
+    except OSError as error:
+        raise (ValueError(error) if str(error) == "Invalid data stream" else error) from None
+
+
 class _Collector:
     """Gathers entities from start tags. The latest one may still be getting children."""
 
-    def __init__(self):
+    def __init__(self, on_other_element: Callable[[str], None] | None):
         self.rows = []
         self.refs = self.members = self.tags = None
+        self.on_other_element = on_other_element
 
     def start_element(self, name: str, attributes: dict) -> None:
         if name == "nd":
@@ -62,32 +77,11 @@ class _Collector:
             self.rows.append((name, int(attributes["id"]), *position, self.refs, self.members, self.tags))
         elif name == "changeset":
             self.refs = self.members = self.tags = None
+        elif self.on_other_element:
+            self.on_other_element(name)
 
     def drain(self, keep: int) -> Iterator[pa.RecordBatch]:
         count = len(self.rows) - keep
         if count > 0:
             yield entity_batch(count, **dict(zip(_COLUMNS, zip(*self.rows[:count]))))
             del self.rows[:count]
-
-
-def _text(file: BinaryIO, start: int, stop: int) -> Iterator[bytes]:
-    """The text of the blocks that start in a range, and what follows up to the next element."""
-    beyond = b""
-    for offset, text in bzip2.blocks(file, start):
-        if offset < stop:
-            yield text
-            continue
-        beyond += text
-        if found := _ELEMENT_START.search(beyond):
-            yield beyond[: found.start()] + b"</osm>"
-            return
-    yield beyond
-
-
-def _from_first_element(texts: Iterator[bytes]) -> Iterator[bytes]:
-    skipped = b""
-    for text in texts:
-        skipped = skipped[-_LONGEST_START:] + text
-        if found := _ELEMENT_START.search(skipped):
-            yield b"<osm>" + skipped[found.start() :]
-            yield from texts

@@ -1,15 +1,22 @@
 """CSV shards: files named `<layer>_<NNN>.csv` that hold `WKT,BURN` records, in one folder per year."""
 
+import csv
+import io
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from gridburn.functions import names
-from gridburn.runtime import spread
+from gridburn.operators import shards
+from gridburn.operators.joins import broadcast_if_small
+from gridburn.runtime import materialize, spread
 from gridburn.sources import files
+from gridburn.sources.listing import list_files
 
 SCHEMA = "WKT string, BURN int"
 
@@ -18,18 +25,58 @@ _WRITTEN = (
     "row_count bigint, wkt_chars bigint, first_line_no bigint, last_line_no bigint"
 )
 _SHARD = ("snapshot_year", "tag", "shard", "file_name", "burn", "file_path")
+_CHARS_PER_BATCH = 4 << 20
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The records under `<folder>/<year>/`, with the year, `shard_file`, `layer` and `shard` of each."""
-    records = spark.read.csv(
-        folder, schema=SCHEMA, header=True, escape='"', recursiveFileLookup=True, pathGlobFilter="*.csv"
-    )
-    # Spark reports file names as parts of a URI, in which a plus sign stands for itself.
-    shard_file = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS shard_file")
-    year = names.year_of_file("_metadata.file_path").alias("snapshot_year")
-    located = records.select(year, shard_file, F.expr("WKT AS wkt"), F.expr("BURN AS burn"))
-    return located.withColumns(names.read_shard_name("shard_file"))
+    listed = list_files(spark, folder, (".csv",)).withColumn("snapshot_year", names.year_of_file("file_path"))
+    return read_files(with_shard_names(listed.drop("length")))
+
+
+def with_shard_names(listed: DataFrame) -> DataFrame:
+    """Add the `shard_file`, `layer` and `shard` that each `file_path` names."""
+    named = listed.withColumn("shard_file", F.substring_index("file_path", "/", -1))
+    return named.withColumns(names.read_shard_name("shard_file"))
+
+
+def read_files(listed: DataFrame) -> DataFrame:
+    """The `wkt` and `burn` of each record in each `file_path`, beside the file's other columns.
+
+    Tasks open the files themselves, since Spark's reader hides or rejects some names. Quoted fields
+    may hold line breaks. An empty field, or a burn that is not a whole number, is null.
+    """
+    schema = StructType([*listed.drop("file_path").schema, *DataType.fromDDL("wkt array<string>, burn array<string>")])
+    tasks = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    batches = listed.repartition(tasks, "file_path").mapInArrow(_read_files, schema)
+    records = batches.selectExpr("* EXCEPT (wkt, burn)", "inline(arrays_zip(wkt, burn))")
+    return records.withColumns({"wkt": F.expr("nullif(wkt, '')"), "burn": F.col("burn").try_cast("int")})
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    strings = pa.list_(pa.string())
+    for batch in batches:
+        for index, path in enumerate(batch["file_path"].to_pylist()):
+            file = batch.slice(index, 1).drop_columns("file_path")
+            for wkts, burns in _read_fields(path):
+                with_wkt = file.append_column("wkt", pa.array([wkts], strings))
+                yield with_wkt.append_column("burn", pa.array([burns], strings))
+
+
+def _read_fields(path: str) -> Iterator[tuple[list[str], list[str]]]:
+    """The two columns of a file, a few megabytes at a time."""
+    csv.field_size_limit(sys.maxsize)
+    with io.TextIOWrapper(files.open_in_task(path), "utf-8", "replace", newline="") as text:
+        records, wkts, burns, chars = filter(None, csv.reader(text)), [], [], 0
+        next(records, None)
+        for wkt, *rest in records:
+            wkts.append(wkt)
+            burns.append(rest[0] if rest else "")
+            chars += len(wkt) + 1
+            if chars >= _CHARS_PER_BATCH:
+                yield wkts, burns
+                wkts, burns, chars = [], [], 0
+        yield wkts, burns
 
 
 def summarise_shards(records: DataFrame) -> DataFrame:
@@ -43,6 +90,18 @@ def summarise_shards(records: DataFrame) -> DataFrame:
     )
 
 
+def split_into_shards(records: DataFrame, weights: DataFrame, shard_size: int, folder: str) -> DataFrame:
+    """A plan that fills each year's and tag's shards in `line_no` order, and yields one row per file.
+
+    A tag whose file names another tag would take too gets a subfolder of its own.
+    """
+    records = materialize(records.select("line_no", "snapshot_year", "tag", "weight", "wkt"))
+    namesakes = F.count("*").over(Window.partitionBy(names.layer_name("tag")))
+    subfolders = weights.select("tag", F.when(namesakes > 1, names.folder_name("tag")).alias("subfolder"))
+    numbered = shards.assign_shards(records, shards.line_ranges(records), shard_size)
+    return write_shards(numbered.join(broadcast_if_small(subfolders), "tag"), folder)
+
+
 def write_shards(records: DataFrame, folder: str) -> DataFrame:
     """A plan that writes weighted records to their `shard` files and yields one row per file.
 

@@ -1,16 +1,14 @@
 """Parallel scans of map snapshots: OSM PBF (`.pbf`) and bzip2-compressed OSM XML (`.bz2`).
 
-Files are cut into ranges that decode independently, so one planet file keeps a whole cluster busy.
-A scan gives one row per entity, and a row of kind `problem` for each file that is incomplete or
-fails to decode. Decoders stream, so a file's earlier entities may be out by then;
-`separate_problems` takes them back.
+Each download in a table is decoded by one task. Files in a folder can be whole planets, so PBF files
+are cut between blobs and huge XML files are read in splits. A scan gives one row per entity, and a
+row of kind `problem` for each file that is incomplete or fails to decode. Decoders stream, so a
+file's earlier entities may be out by then; `separate_problems` takes them back.
 """
 
 import io
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
-from xml.parsers.expat import ExpatError
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,47 +19,46 @@ from pyspark.sql.types import StructType
 from gridburn.operators.entities import MapData
 from gridburn.operators.joins import broadcast_if_small
 from gridburn.operators.snapshots import IS_COMPLETE
-from gridburn.runtime import materialize, scratch_folder, spread
+from gridburn.runtime import materialize, spread
 from gridburn.sources import entity_batches, files, osm_pbf, osm_xml
+from gridburn.sources.listing import list_files
+from gridburn.sources.osm_xml_splits import scan_splits
 
 SUFFIXES = (".pbf", ".bz2")
 SPLIT_BYTES = 1 << 20
 
 # What bad content raises. A failure to reach the file is not among them: it fails the task, which
 # Spark then retries.
-_BAD_CONTENT = (ValueError, LookupError, TypeError, OverflowError, zlib.error, ExpatError)
+_BAD_CONTENT = (*osm_xml.BAD_CONTENT, TypeError, zlib.error)
 _BATCH_ROWS = 10_000
-# A range either carries its `content` or lies in the file that `name` is the path of.
-_RANGE = pa.schema({"name": pa.string(), "content": pa.binary(), "start": pa.int64(), "stop": pa.int64()})
 
 
-def scan_downloads(
-    downloads: DataFrame, keys: Sequence[str] = ("file_id",), split_bytes: int = SPLIT_BYTES
-) -> DataFrame:
-    """Decode rows that hold a file's `url`, `expected_bytes` and `content`, keeping their `keys`.
-
-    Content of over `split_bytes` is first put into the shared folder, where many tasks can read it.
-    """
-    scratch = files.qualified(downloads.sparkSession, scratch_folder(downloads.sparkSession))
-
-    def ranges_of(download: dict) -> list[dict]:
-        url, content = download["url"], download["content"] or b""
-        if len(content) <= split_bytes:
-            return [{"name": url, "content": content, "start": 0, "stop": len(content)}]
-        path = f"{scratch}/{files.unique_name()}.{url.rpartition('.')[2]}"
-        with files.create_in_task(path) as stream:
-            stream.write(content)
-        return _file_ranges(path, len(content), split_bytes)
-
-    return _scan(downloads.selectExpr(*keys, "url", f"IF({IS_COMPLETE}, content, NULL) AS content"), keys, ranges_of)
+def scan_downloads(downloads: DataFrame, keys: Sequence[str] = ("file_id",)) -> DataFrame:
+    """Decode rows that hold a file's `url`, `expected_bytes` and `content`, keeping their `keys`."""
+    complete = downloads.selectExpr(*keys, "url AS name", f"IF({IS_COMPLETE}, content, NULL) AS content")
+    return _scan(complete.selectExpr("*", "0 AS start", "coalesce(length(content), 0) AS stop"), keys)
 
 
 def scan_folder(
     spark: SparkSession, folder: str, suffixes: tuple[str, ...] = SUFFIXES, split_bytes: int = SPLIT_BYTES
 ) -> DataFrame:
-    """Decode the snapshot files under a folder, keeping each entity's `file_path`."""
-    listing = files.list_files(spark, folder, suffixes)
-    return _scan(listing, ["file_path"], lambda file: _file_ranges(file["file_path"], file["length"], split_bytes))
+    """Decode the snapshot files under a folder, keeping each entity's `file_path`.
+
+    An XML file with more than one core's share of all bytes is tried in splits first. If they do
+    not prove to fit together, one task reads it, so the rows never depend on a file's size.
+    """
+    listing = list_files(spark, folder, suffixes).withColumn("is_xml", F.col("file_path").endswith(".bz2"))
+    share = (listing.agg(F.sum("length")).first()[0] or 0) // spark.sparkContext.defaultParallelism
+    huge = listing.where(f"is_xml AND length > {max(share, split_bytes)}")
+    from_splits, finished = scan_splits(spark, [row.file_path for row in huge.collect()])
+
+    size = f"IF(is_xml, greatest(length, 1), {split_bytes})"
+    starts = listing.where(~F.col("file_path").isin(finished)).selectExpr(
+        "*", f"explode(sequence(0, greatest(length - 1, 0), {size})) AS start"
+    )
+    ranges = starts.selectExpr("file_path", "file_path AS name", "start", f"least(start + {size}, length) AS stop")
+    scanned = _scan(ranges, ["file_path"])
+    return scanned.unionByName(from_splits) if finished else scanned
 
 
 def separate_problems(scanned: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -81,22 +78,15 @@ def as_map_data(entities: DataFrame, scope: Sequence[str] = ()) -> MapData:
     return MapData(table("node", "lon", "lat"), table("way", "refs"), table("relation", "members"), scope)
 
 
-def _scan(sources: DataFrame, keys: Sequence[str], ranges_of: Callable[[dict], list[dict]]) -> DataFrame:
-    """Cut each source into ranges, spread the ranges over the cluster, and decode them."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for source, key in _keyed_rows(batches, keys):
-            yield _with_key(key, pa.RecordBatch.from_pylist(ranges_of(source), _RANGE))
+def _scan(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Decode the bytes from `start` to `stop` of each row's `content`, or else of the file `name`."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = _keyed_rows(batches, keys)
         return _combined(_with_key(key, entities) for row, key in rows for entities in _decode_range(row))
 
-    def keyed_schema(schema: pa.Schema) -> StructType:
-        return StructType([*(sources.schema[key] for key in keys), *from_arrow_schema(schema)])
-
-    ranges = sources.mapInArrow(cut, keyed_schema(_RANGE))
-    return spread(ranges, *keys, "start").mapInArrow(decode, keyed_schema(entity_batches.SCHEMA))
+    schema = StructType([*(ranges.schema[key] for key in keys), *from_arrow_schema(entity_batches.SCHEMA)])
+    return spread(ranges, *keys, "start").mapInArrow(decode, schema)
 
 
 def _keyed_rows(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[dict, dict]]:
@@ -110,19 +100,16 @@ def _with_key(key: dict[str, pa.Scalar], batch: pa.RecordBatch) -> pa.RecordBatc
     return pa.record_batch([*key_columns, *batch.columns], names=[*key, *batch.schema.names])
 
 
-def _file_ranges(path: str, length: int, split_bytes: int) -> list[dict]:
-    bounds = [0, *range(split_bytes, length, split_bytes), length]
-    return [{"name": path, "start": start, "stop": stop} for start, stop in pairwise(bounds)]
-
-
 def _decode_range(piece: dict) -> Iterator[pa.RecordBatch]:
     if piece["stop"] == 0:
         yield _problem("incomplete")
         return
-    decoder = osm_pbf if piece["name"].endswith(".pbf") else osm_xml
-    with io.BytesIO(piece["content"]) if piece["content"] else files.open_in_task(piece["name"]) as file:
+    with io.BytesIO(piece["content"]) if "content" in piece else files.open_in_task(piece["name"]) as file:
         try:
-            yield from decoder.decode(file, piece["start"], piece["stop"])
+            if piece["name"].endswith(".pbf"):
+                yield from osm_pbf.decode(file, piece["start"], piece["stop"])
+            else:
+                yield from osm_xml.decode(file)
         except _BAD_CONTENT as error:
             yield _problem(f"undecodable: {error!r}")
 

@@ -1,8 +1,10 @@
 """Readers and writers, against files that independent code makes and reads."""
 
+import bz2
 import csv
 import io
 import json
+import random
 from contextlib import suppress
 from itertools import pairwise
 
@@ -13,16 +15,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from gridburn.grid import Grid
+from gridburn.operators.strips import strip_cells
 from gridburn.plans import raster_files, snapshots
 from gridburn.plans import text as text_jobs
-from gridburn.sources import bzip2, feature_text, geotiff, osm_pbf, osm_xml, shard_csv, tiff, weights
+from gridburn.sources import feature_text, geotiff, osm_pbf, osm_xml, shard_csv, tiff, weights
 from gridburn.sources import snapshots as scans
-from gridburn.sources.tables import load
+from gridburn.sources.osm_xml_splits import scan_splits
 from tests import encoders
 from tests.model import formats, rasters, text
 from tests.model.geometry import touched
 from tests.odd_rows import NODES, RELATIONS, WAYS
-from tests.support import assert_same_rows, report_rows, rows_of
+from tests.support import assert_same_rows, report_rows, rows_of, session_settings
 
 ENTITIES = [
     *(("node", n, lon, lat, None, None, tags) for n, lon, lat, tags in NODES),
@@ -71,42 +74,67 @@ def test_pbf_that_needs_unknown_features_is_refused():
         decode_in_ranges(osm_pbf, encoders.pbf_header(b"HistoricalInformation"), 1)
 
 
-@settings(deadline=None, max_examples=50)
-@given(stream_bytes=st.integers(3, 5000), split_bytes=st.integers(20, 3000))
-def test_xml_gives_each_entity_once_wherever_streams_and_ranges_are_cut(stream_bytes, split_bytes):
-    assert decode_in_ranges(osm_xml, encoders.xml_bz2(NODES, WAYS, RELATIONS, stream_bytes), split_bytes) == ENTITIES
-
+def decode_xml(content):
+    return as_entities(row for batch in osm_xml.decode(io.BytesIO(content)) for row in batch.to_pylist())
 
-MANY_NODES = [(n, n / 7e3, n / 9e3, {"name": f"n{n}"} if n % 3 else {}) for n in range(12_000)]
 
+@settings(deadline=None, max_examples=50)
+@given(stream_bytes=st.integers(3, 5000))
+def test_xml_gives_each_entity_once_wherever_its_streams_are_cut(stream_bytes):
+    assert decode_xml(encoders.xml_bz2(NODES, WAYS, RELATIONS, stream_bytes)) == ENTITIES
 
-def test_a_single_bzip2_stream_is_shared_between_ranges():
-    content = encoders.xml_bz2(MANY_NODES)
-    expected = [("node", n, lon, lat, None, None, tags) for n, lon, lat, tags in MANY_NODES]
-    assert decode_in_ranges(osm_xml, content, 9000) == expected
-    second_half = osm_xml.decode(io.BytesIO(content), len(content) // 2, len(content))
-    assert 4000 < sum(batch.num_rows for batch in second_half) < 8000
 
+@settings(deadline=None, max_examples=200)
+@given(place=st.floats(0, 1), size=st.integers(1, 600))
+def test_bytes_lost_from_a_bzip2_file_never_go_unnoticed(place, size):
+    content = encoders.xml_bz2(NODES, WAYS, RELATIONS, 400)
+    at = int(place * (len(content) - size))
+    with suppress(*osm_xml.BAD_CONTENT):
+        assert decode_xml(content[:at] + bytes(size) + content[at + size :]) == ENTITIES
 
-def test_false_bzip2_marks_are_passed_over(monkeypatch):
-    content, true_marks = encoders.xml_bz2(MANY_NODES), bzip2._marks
 
-    def with_false_marks(file, start):
-        false = [(8 * 18_000 + 3, bzip2._BLOCK), (8 * 90_000 + 5, bzip2._END)]
-        return iter(sorted([*true_marks(file, start), *(mark for mark in false if mark[0] >= 8 * start)]))
+MANY_NODES = [("node", n, n / 7e3, n / 9e3, None, None, {"name": f"é{n}"}) for n in range(6000)]
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "1"}
 
-    expected = decode_in_ranges(osm_xml, content, len(content))
-    monkeypatch.setattr(bzip2, "_marks", with_false_marks)
-    assert decode_in_ranges(osm_xml, content, 18_000) == expected
 
+def many_nodes(encoding="UTF-8", after=lambda n: "\n", doctype="", accent="é", stream_bytes=10**9):
+    nodes = (
+        f'<node id="{n}" lon="{lon}" lat="{lat}"><tag k="name" v="{accent}{n}"/></node>{after(n)}'
+        for _, n, lon, lat, *_ in MANY_NODES
+    )
+    text = f'<?xml version="1.0" encoding="{encoding}"?>{doctype}<osm>{"".join(nodes)}</osm>'.encode(encoding)
+    return b"".join(bz2.compress(text[at : at + stream_bytes], 1) for at in range(0, len(text), stream_bytes))
+
+
+def test_xml_gives_the_same_rows_whole_and_in_splits(spark, tmp_path):
+    decoys = "".join(f'<node id="-{n}" lon="{n / 7}" lat="{n / 11}"/>' for n in range(12_000))
+    splittable = {
+        "plain.bz2": many_nodes(),
+        "latin 1.bz2": many_nodes("ISO-8859-1"),
+        "one_line.bz2": many_nodes(after=lambda n: ""),
+        "streams.bz2": many_nodes(stream_bytes=33_333),
+        "doctype.bz2": many_nodes(doctype='<!DOCTYPE osm [<!ENTITY e "é">]>', accent="&e;"),
+    }
+    others = {
+        "comments.bz2": many_nodes(after=lambda n: '<!-- <node id="-1"/> <way id="-1"/> -->'),
+        "long_comment.bz2": many_nodes(after=lambda n: f"<!-- {decoys} -->" * (n == 9)),
+        "cdata.bz2": many_nodes(after=lambda n: f"<![CDATA[{decoys}]]>" * (n == 3000)),
+        "wide.bz2": many_nodes("UTF-16"),
+        "_hidden.bz2": many_nodes(),
+    }
+    # The damage is made up for the test.
+    for name, content in {**splittable, **others, "cut.bz2": many_nodes()[:-3]}.items():
+        (tmp_path / name).write_bytes(content)
 
-@settings(deadline=None, max_examples=200)
-@given(place=st.floats(0, 1), size=st.integers(1, 600), split_bytes=st.integers(50, 3000))
-def test_bytes_lost_from_a_bzip2_file_never_go_unnoticed(place, size, split_bytes):
-    content = encoders.xml_bz2(NODES, WAYS, RELATIONS, 400)
-    at = int(place * (len(content) - size))
-    with suppress(ValueError):
-        assert decode_in_ranges(osm_xml, content[:at] + bytes(size) + content[at + size :], split_bytes) == ENTITIES
+    with session_settings(spark, SMALL_SPLITS):
+        entities, finished = scan_splits(spark, [f"file:{path}" for path in tmp_path.iterdir()])
+        assert sorted(path.rpartition("/")[2] for path in finished) == sorted(splittable)
+        assert_same_rows(as_entities(entities.toArrow().to_pylist()), MANY_NODES * len(splittable))
+        assert len(entities.inputFiles()) > 3 * len(splittable)
+        sound, _ = scans.separate_problems(scans.scan_folder(spark, str(tmp_path), split_bytes=1), "file_path")
+    by_file = text.grouped((row["file_path"].rpartition("/")[2], row) for row in sound.toArrow().to_pylist())
+    assert by_file.keys() == splittable.keys() | others.keys()
+    assert all(sorted(as_entities(rows), key=lambda row: row[1]) == MANY_NODES for rows in by_file.values())
 
 
 def test_a_folder_is_scanned_in_ranges_and_damaged_files_give_nothing(spark, tmp_path):
@@ -128,10 +156,12 @@ def test_a_folder_is_scanned_in_ranges_and_damaged_files_give_nothing(spark, tmp
     assert snapshots.read_pbf_snapshots(spark, "", folder=str(tmp_path)).count() == len(ENTITIES)
 
 
-def test_large_downloads_are_cut_into_ranges_with_the_same_result(spark, built):
-    downloads = load(spark, built.folder, "snapshot_files")
-    whole, cut = (scans.scan_downloads(downloads, split_bytes=size) for size in (10**9, 100))
-    assert_same_rows(scans.separate_problems(cut, "file_id")[0], scans.separate_problems(whole, "file_id")[0])
+def test_a_large_download_keeps_its_encoding_and_its_comments(spark):
+    content = many_nodes("ISO-8859-1", lambda n: f'<!-- <node id="-1"/> {random.Random(n).randbytes(200).hex()} -->')
+    assert len(content) > scans.SPLIT_BYTES
+    columns = "file_id int, url string, expected_bytes int, content binary"
+    downloads = spark.createDataFrame([(1, "a.bz2", 0, content)], columns)
+    assert as_entities(scans.scan_downloads(downloads).toArrow().to_pylist()) == MANY_NODES
 
 
 def test_bad_downloads_are_quarantined(spark, built, tmp_path):
@@ -171,6 +201,20 @@ def test_written_tiles_hold_exactly_their_cells(spark, tmp_path):
         assert tuple(scanned.selectExpr("count(*)", "sum(pixel)").first()) == (len(found), sum(found.values()))
 
 
+@pytest.mark.parametrize("tile_side", [20, 300])
+def test_strips_are_written_like_their_cells(spark, tmp_path, tile_side):
+    grid = Grid(west=0.0, north=0.0, res=1.0, width=704, height=3, tile_side=tile_side)
+    strips = spark.range(33).selectExpr(
+        "id div 11 AS cell_row", "id % 11 AS strip", "xxhash64(id) AS mask", "id + 1 AS value"
+    )
+    written = {}
+    for name, rows in {"strips": strips, "cells": strip_cells(strips).drop("mask")}.items():
+        summary = geotiff.write_tiles(rows, grid, [], geotiff.tile_path(F.lit(str(tmp_path / name)), F.lit("a.tif")))
+        summary = sorted(summary.drop("file_path").collect())
+        written[name] = summary, {path.name: path.read_bytes() for path in (tmp_path / name).iterdir()}
+    assert written["strips"] == written["cells"]
+
+
 def test_a_damaged_share_withdraws_the_whole_file(spark, tmp_path):
     content = encoders.tiff({(0, 0): 1, (600, 600): 2}, (700, 700), (0, 0), 1)
     (tmp_path / "sound.tif").write_bytes(content)
@@ -246,6 +290,21 @@ def test_shards_hold_their_records_in_order_and_read_back(spark, built, tmp_path
     )
 
 
+def test_shards_are_read_whatever_their_names_and_line_breaks(spark, tmp_path):
+    names = ["_x_y_001.csv", ".z_001.csv", "a:b_001.csv", "[a*] 50%+é_001.csv"]
+    long = f"LINESTRING({','.join(['1 2'] * 1_500_000)})"
+    (tmp_path / "2024").mkdir()
+    for name in names:
+        (tmp_path / "2024" / name).write_bytes(b'WKT,BURN\r\n"POINT(1\r\n""2"")",7\r\n,\r\n x ,high\r\n')
+    (tmp_path / "2024" / "long_002.csv").write_text(f'WKT,BURN\n"{long}",1\nshort')
+    records = [('POINT(1\r\n"2")', 7), (None, None), (" x ", None)]
+    expected = [(2024, name, *record) for name in names for record in records]
+    assert_same_rows(
+        shard_csv.read_shards(spark, str(tmp_path)).select("snapshot_year", "shard_file", "wkt", "burn"),
+        [*expected, (2024, "long_002.csv", long, 1), (2024, "long_002.csv", "short", None)],
+    )
+
+
 def test_feature_text_takes_its_year_from_the_folder(spark, tmp_path):
     (tmp_path / "2019").mkdir()
     (tmp_path / "2019" / "a.txt").write_text("POINT(1 2) a=é,b=(c)\n POINT(1 2) a=b\nPOLYGON((1 2)) a=b a=c\n", "utf-8")
