@@ -29,7 +29,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_parameters(command, job)
         command.add_argument("--result", metavar="FOLDER", help="write the result here instead of showing some rows")
-        command.add_argument("--cleanup", action="store_true", help="remove this run's scratch tables at the end")
+        command.add_argument("--cleanup", action="store_true", help="remove this run's intermediates at the end")
     return parser
 
 
@@ -40,7 +40,7 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
                 command.add_argument(flag, default=argparse.SUPPRESS, **options)
         elif parameter.default is parameter.empty:
             command.add_argument(parameter.name, type=parameter.annotation)
-        else:
+        elif parameter.name != "cleanup":
             flag = "--" + parameter.name.replace("_", "-")
             options = _value_options(parameter.annotation)
             command.add_argument(flag, default=parameter.default, help="default: %(default)s", **options)
@@ -62,7 +62,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     settings = vars(build_parser().parse_args(argv))
     name, result_folder, cleanup = (settings.pop(key) for key in ("job", "result", "cleanup"))
-    if "grid" in inspect.signature(JOBS[name]).parameters:
+    parameters = inspect.signature(JOBS[name]).parameters
+    if "cleanup" in parameters:
+        settings["cleanup"] = cleanup
+    if "grid" in parameters:
         given = [options["dest"] for options in _GRID_FLAGS.values() if options["dest"] in settings]
         if given:
             settings["grid"] = Grid.covering(**{key: settings.pop(key) for key in given})

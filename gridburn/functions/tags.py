@@ -64,6 +64,11 @@ def format_tags(tags: str) -> Column:
     return F.expr(f"array_join(transform(map_entries({tags}), t -> {pair}), ',')")
 
 
+def cut_exported_pair(pair: str) -> Column:
+    """One pair of `format_tags`, with its value cut as `cut_value` would have cut it."""
+    return F.regexp_extract(pair, f"^[^=]*+=(?:%25%|[{_VALUE_CHARS.replace('%', '')}])*+", 0)
+
+
 def _escape(text: str) -> str:
     escaped = text
     for code in _ESCAPED:

@@ -55,11 +55,15 @@ def unpublished(assets: DataFrame, catalog: DataFrame) -> DataFrame:
     return assets.join(catalog, "asset_id", "left_anti")
 
 
-def to_publish(assets: DataFrame, catalog: DataFrame, merged_only: bool) -> DataFrame:
-    """The unpublished assets. Of tags whose names reduce to the same id, only the smallest."""
-    chosen = assets.where("tag IS NULL") if merged_only else assets
+def first_per_id(assets: DataFrame) -> DataFrame:
+    """Of tags whose names reduce to the same asset id, only the smallest."""
     rank = F.row_number().over(Window.partitionBy("asset_id").orderBy("tag"))
-    return unpublished(chosen, catalog).withColumn("rank", rank).where("rank = 1").drop("rank")
+    return assets.withColumn("rank", rank).where("rank = 1").drop("rank")
+
+
+def to_publish(assets: DataFrame, catalog: DataFrame, merged_only: bool) -> DataFrame:
+    """The unpublished assets, or just the totals among them, each id once."""
+    return first_per_id(unpublished(assets.where("tag IS NULL") if merged_only else assets, catalog))
 
 
 def asset_cells(layers: DataFrame, totals: DataFrame) -> DataFrame:

@@ -52,6 +52,27 @@ def match_weights(features: DataFrame, weights: DataFrame, cut_values: bool = Fa
     return pairs.join(broadcast_if_small(listed_tags(weights)), PAIR).drop(*PAIR)
 
 
+def match_exported(lines: DataFrame, weights: DataFrame) -> DataFrame:
+    """One row of `wkt`, `tag` and `weight` per exported `line` and listed tag of its entity.
+
+    Our own export escapes its separators, so it can be split exactly instead of searched for pairs.
+    That gives just the matches that the entities have.
+    """
+    entries = listed_tags(weights).withColumn("entry", F.create_map(*PAIR))
+    written = entries.select("tag", "weight", tags.format_tags("entry").alias("pair"))
+    split = lines.selectExpr("*", "substring_index(line, ' ', -1) AS tag_text").selectExpr(
+        "* EXCEPT (line)", "left(line, length(line) - length(tag_text) - 1) AS wkt"
+    )
+    uncut = split.withColumn("pair", F.explode(F.split("tag_text", ",")))
+    pairs = uncut.withColumn("pair", tags.cut_exported_pair("pair"))
+    return pairs.join(broadcast_if_small(written), "pair").drop("pair", "tag_text")
+
+
+def weights_digest(weights: DataFrame) -> str:
+    """A short name that changes when a listed tag or its weight does, and only then."""
+    return listed_tags(weights).agg(F.expr("lower(hex(coalesce(bit_xor(xxhash64(tag, weight)), 0)))")).first()[0]
+
+
 def mark_listed(rows: DataFrame, weights: DataFrame, *row_id: str) -> DataFrame:
     """Add `is_listed`: whether any of a row's `tags` has a weight."""
     carried = F.expr("transform(map_entries(tags), t -> concat(t.key, '=', t.value))")

@@ -86,16 +86,16 @@ def list_layers(pixels: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
-def mean_overviews(layers: DataFrame, grid: Grid, levels: int) -> DataFrame:
-    """The mean total over squares of 2, 4, ... 2**levels cells, zeros included.
+def mean_overviews(layers: DataFrame, grid: Grid, levels: int, keys: Sequence[str] = YEAR) -> DataFrame:
+    """Per key, the mean total over squares of 2, 4, ... 2**levels cells, zeros included.
 
     Sums can be taken in any order, so level 1 comes straight from the layers. It is then shuffled
     once, by the largest square, and all levels are added up where it lands.
     """
-    finest = layers.groupBy(*YEAR, F.expr("cell_row >> 1 AS row"), F.expr("cell_col >> 1 AS col")).agg(
+    finest = layers.groupBy(*keys, F.expr("cell_row >> 1 AS row"), F.expr("cell_col >> 1 AS col")).agg(
         F.expr("sum(layer_value) AS value")
     )
-    square = [*YEAR, "top_row", "top_col"]
+    square = [*keys, "top_row", "top_col"]
     top = levels - 1
     sums = (
         finest.selectExpr("*", f"row >> {top} AS top_row", f"col >> {top} AS top_col")

@@ -123,3 +123,10 @@ def verify_downloads(picks: DataFrame, pieces: DataFrame) -> DataFrame:
         "snapshot_date",
         *(f"IF(status = 'ready', {name}, NULL) AS {name}" for name in provenance),
     )
+
+
+def provenance(verified: DataFrame) -> DataFrame:
+    """One record per ready snapshot. Its `source_id` stays the same if the snapshot is downloaded again."""
+    source_id = "left(sha2(to_json(struct(url, snapshot_date, piece_count, size_mb)), 256), 16) AS source_id"
+    ready = verified.where("status = 'ready'")
+    return ready.selectExpr("snapshot_year AS year_requested", "* EXCEPT (status)", source_id)

@@ -1,6 +1,6 @@
 """The inputs and outputs that several jobs share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,9 @@ from gridburn.operators.entities import MapData
 from gridburn.operators.layers import YEAR
 from gridburn.operators.strips import clustered_by_cells
 from gridburn.operators.years import in_latest_year
-from gridburn.runtime import materialize
-from gridburn.sources.store import Table, write_report
+from gridburn.runtime import literal_rows, materialize
+from gridburn.sources import files
+from gridburn.sources.store import Table
 from gridburn.sources.tables import load, load_for_decoding
 
 
@@ -37,20 +38,20 @@ def load_map(spark: SparkSession, data_dir: str) -> MapData:
     return MapData(*(load(spark, data_dir, table) for table in ("map_nodes", "map_ways", "map_relations")))
 
 
-def load_pixels(spark: SparkSession, data_dir: str, latest_only: bool = False) -> DataFrame:
-    """The pixels of `tile_pixels`, placed on the standard grid."""
+def load_pixels(spark: SparkSession, data_dir: str, latest_only: bool = False, grid: Grid = STANDARD_GRID) -> DataFrame:
+    """The pixels of `tile_pixels`, placed on the grid whose tiles they were drawn on."""
     pixels = load(spark, data_dir, "tile_pixels")
-    return layers.place_pixels(in_latest_year(pixels) if latest_only else pixels, STANDARD_GRID)
+    return layers.place_pixels(in_latest_year(pixels) if latest_only else pixels, grid)
 
 
-def load_layers(spark: SparkSession, data_dir: str, latest_only: bool = False) -> DataFrame:
+def load_layers(spark: SparkSession, data_dir: str, latest_only: bool = False, grid: Grid = STANDARD_GRID) -> DataFrame:
     """The `layer_value` per year, tag and cell of `tile_pixels`."""
-    return layers.mosaic(load_pixels(spark, data_dir, latest_only))
+    return layers.mosaic(load_pixels(spark, data_dir, latest_only, grid))
 
 
-def load_totals(spark: SparkSession, data_dir: str, latest_only: bool = False) -> DataFrame:
+def load_totals(spark: SparkSession, data_dir: str, latest_only: bool = False, grid: Grid = STANDARD_GRID) -> DataFrame:
     """The `total` per year and cell of `tile_pixels`."""
-    return layers.sum_layers(load_layers(spark, data_dir, latest_only))
+    return layers.sum_layers(load_layers(spark, data_dir, latest_only, grid))
 
 
 def pick_snapshots(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
@@ -62,12 +63,27 @@ def pick_snapshots(spark: SparkSession, data_dir: str, year: int | None = None)
     return snapshots.select_snapshots(years, load(spark, data_dir, "snapshot_listing"))
 
 
-def verify_and_record(picks: DataFrame, pieces: DataFrame, out: str) -> DataFrame:
-    """The status of each picked snapshot, after writing a JSON record for each that is ready."""
-    statuses = materialize(snapshots.verify_downloads(picks, pieces))
-    ready = statuses.where("status = 'ready'").selectExpr("snapshot_year AS year_requested", "* EXCEPT (status)")
-    write_report(ready, f"{out}/provenance", YEAR)
-    return statuses
+def load_downloads(spark: SparkSession, data_dir: str, urls: Iterable[str]) -> DataFrame:
+    """The rows of `snapshot_files` for some snapshots. The filter reaches the scan, which skips the others."""
+    return load(spark, data_dir, "snapshot_files").where(F.col("url").isin(sorted(urls)))
+
+
+def verify_snapshots(spark: SparkSession, data_dir: str, year: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The status and provenance of each picked snapshot, and the current file of each of its pieces."""
+    picks = pick_snapshots(spark, data_dir, year).select(*YEAR, "url", "snapshot_date").collect()
+    downloads = load_downloads(spark, data_dir, {pick.url for pick in picks if pick.url})
+    pieces = materialize(snapshots.current_files(downloads))
+    listed = literal_rows(spark, picks, "snapshot_year int, url string, snapshot_date date")
+    return materialize(snapshots.verify_downloads(listed, pieces)), pieces
+
+
+def pin_weights(weights: DataFrame, folder: str) -> None:
+    """Tie a folder that is built up over many runs to the weights of its first, and refuse any others."""
+    spark, pinned = weights.sparkSession, {"digest": features.weights_digest(weights)}
+    if "weights.json" not in files.list_names(spark, folder):
+        files.create_json(spark, f"{folder}/weights.json", pinned)
+    elif files.read_json(spark, f"{folder}/weights.json") != pinned:
+        raise ValueError(f"{folder} was built with other weights; start again in a new folder")
 
 
 def write_layers(strips: DataFrame, path: str, grid: Grid, keys: Sequence[str] = YEAR) -> Table:

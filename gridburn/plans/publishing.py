@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridburn.grid import STANDARD_GRID
+from gridburn.grid import STANDARD_GRID, Grid
 from gridburn.operators import assets, layers, requests
-from gridburn.operators.layers import YEAR
+from gridburn.operators.layers import LAYER, YEAR
 from gridburn.plans.common import load_layers, load_pixels
 from gridburn.runtime import materialize, output_folder
 from gridburn.sources.asset_store import AssetStore
-from gridburn.sources.store import write_report
 from gridburn.sources.tables import load
 
+PYRAMID_LEVELS = 10
+
 
 def _request_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = requests.valid_requests(load(spark, data_dir, "run_requests"))
@@ -39,16 +40,44 @@ def publish_rasters(
     out_dir: str | None = None,
     store_dir: str | None = None,
     merged_only: bool = False,
+    grid: Grid = STANDARD_GRID,
 ) -> DataFrame:
     """Publish the totals and, unless `merged_only`, the tag layers that neither catalog nor store has.
 
-    Returns the manifest, which is also written as JSON per year: one row per attempted asset,
-    imported or failed.
+    One row per attempted asset, imported or failed. The rows are added to each year's manifest in
+    the store. An id under which the store holds other cells is left alone and reported as failed.
     """
-    grid, out = STANDARD_GRID, output_folder(spark, out_dir)
-    store = AssetStore(spark, store_dir or f"{out}/store")
-    merged = materialize(load_layers(spark, data_dir))
-    named = assets.name_assets(assets.yearly_assets(merged).withColumn("res_m", F.lit(grid.res_m)))
-    due = store.missing(assets.to_publish(named, load(spark, data_dir, "asset_catalog"), merged_only))
-    uploads = store.upload_cells(due, assets.asset_cells(merged, layers.sum_layers(merged)), grid)
-    return write_report(store.register(uploads, grid), f"{out}/manifest", YEAR).read()
+    store = AssetStore(spark, store_dir or f"{output_folder(spark, out_dir)}/store")
+    attempted = _publish_layers(store, data_dir, grid, merged_only, 0).where("NOT was_held OR status <> 'imported'")
+    return attempted.drop("source_id", "was_held")
+
+
+def publish_asset_pyramids(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    store_dir: str | None = None,
+    levels: int = PYRAMID_LEVELS,
+    grid: Grid = STANDARD_GRID,
+) -> DataFrame:
+    """Publish the assets that the catalog lacks, each with its mean pyramid, and read all levels back.
+
+    Level 0 is the asset itself, and each further level halves the resolution. An asset is announced
+    only once all its levels are written.
+    """
+    store = AssetStore(spark, store_dir or f"{output_folder(spark, out_dir)}/store")
+    imported = _publish_layers(store, data_dir, grid, False, levels).where("status = 'imported'")
+    finest = store.read_cells(imported).selectExpr(
+        "asset_id", "0 AS level", "cell_row AS coarse_row", "cell_col AS coarse_col", "double(cell_value) AS mean_value"
+    )
+    return finest.union(store.read_overviews(imported))
+
+
+def _publish_layers(store: AssetStore, data_dir: str, grid: Grid, merged_only: bool, levels: int) -> DataFrame:
+    """A checksum of its layers' cells stands for the source of each asset."""
+    merged = materialize(load_layers(store.spark, data_dir, grid=grid))
+    checksum = F.expr("lower(hex(bit_xor(xxhash64(tag, cell_row, cell_col, layer_value)))) AS source_id")
+    rasters = merged.groupingSets([LAYER, YEAR], *LAYER).agg(checksum)
+    named = assets.name_assets(rasters.withColumn("res_m", F.lit(grid.res_m)))
+    due = assets.to_publish(named, load(store.spark, data_dir, "asset_catalog"), merged_only)
+    return store.publish_cells(due, assets.asset_cells(merged, layers.sum_layers(merged)), grid, "tile pixels", levels)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridburn.functions import names
-from gridburn.grid import CELL, STANDARD_GRID
+from gridburn.grid import CELL, STANDARD_GRID, Grid
 from gridburn.operators import layers
 from gridburn.operators.layers import BYTE_MAX, LAYER, YEAR
 from gridburn.plans.common import load_layers, load_pixels, load_totals, write_raster
@@ -25,28 +25,34 @@ def list_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mosaic_layers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, tags: list[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tags: list[str] | None = None,
+    grid: Grid = STANDARD_GRID,
 ) -> DataFrame:
     """Merge the rasters of every tag, or of `tags`, from all tiles into one stored layer per year.
 
     Layers that an earlier run stored from the same input are skipped.
     """
-    run = input_fingerprint(spark, data_dir, ["tile_pixels"], STANDARD_GRID)
+    run = input_fingerprint(spark, data_dir, ["tile_pixels"], grid)
     stored = UnitTable(spark, f"{output_folder(spark, out_dir)}/mosaics/{run}", LAYER, [*YEAR, "layer"])
-    pixels = load_pixels(spark, data_dir)
+    pixels = load_pixels(spark, data_dir, grid=grid)
     if tags:
         pixels = pixels.where(F.col("tag").isin(tags))
     if not stored.is_finished(pixels):
         pending = stored.pending(pixels)
         merged = clustered(layers.mosaic(pending), *LAYER, "cell_row").withColumn("layer", names.folder_name("tag"))
-        stored.replace(merged, pending, grid=STANDARD_GRID.definition())
+        stored.replace(merged, pending, grid=grid.definition())
     return stored.read().drop("layer")
 
 
-def sum_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sum_layers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, grid: Grid = STANDARD_GRID
+) -> DataFrame:
     """Add the tag layers up into each year's total, and store it with its grid definition."""
-    path = f"{output_folder(spark, out_dir)}/total_{STANDARD_GRID.res_m}m"
-    return write_raster(load_totals(spark, data_dir), path, STANDARD_GRID)
+    path = f"{output_folder(spark, out_dir)}/total_{grid.res_m}m"
+    return write_raster(load_totals(spark, data_dir, grid=grid), path, grid)
 
 
 def narrow_total_to_byte(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -63,8 +69,10 @@ def narrow_total_to_byte(spark: SparkSession, data_dir: str, strict: bool = Fals
     )
 
 
-def mean_overviews(spark: SparkSession, data_dir: str, out_dir: str | None = None, levels: int = 10) -> DataFrame:
+def mean_overviews(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, levels: int = 10, grid: Grid = STANDARD_GRID
+) -> DataFrame:
     """Build the zoom pyramid of each year's total by averaging, and store it by year and level."""
-    pyramid = layers.mean_overviews(load_layers(spark, data_dir), STANDARD_GRID, levels)
-    path = f"{output_folder(spark, out_dir)}/overviews_{STANDARD_GRID.res_m}m"
-    return write_raster(pyramid, path, STANDARD_GRID, [*YEAR, "level"])
+    pyramid = layers.mean_overviews(load_layers(spark, data_dir, grid=grid), grid, levels)
+    path = f"{output_folder(spark, out_dir)}/overviews_{grid.res_m}m"
+    return write_raster(pyramid, path, grid, [*YEAR, "level"])

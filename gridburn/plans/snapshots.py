@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridburn.functions import tags
 from gridburn.operators import snapshots
-from gridburn.plans.common import pick_snapshots, verify_and_record
+from gridburn.operators.years import years_of
+from gridburn.plans.common import pick_snapshots, verify_snapshots
 from gridburn.runtime import output_folder
 from gridburn.sources import snapshots as scans
-from gridburn.sources.store import write_report
+from gridburn.sources.store import YearTable, write_report
 from gridburn.sources.tables import load
 
 log = logging.getLogger(__name__)
@@ -31,8 +32,11 @@ def select_snapshots(spark: SparkSession, data_dir: str, strict: bool = False) -
 
 def acquire_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pick each requested year's snapshot, check the sizes of its files, and record its provenance."""
-    pieces = snapshots.current_files(load(spark, data_dir, "snapshot_files"))
-    return verify_and_record(pick_snapshots(spark, data_dir), pieces, output_folder(spark, out_dir))
+    verified, _ = verify_snapshots(spark, data_dir)
+    records = snapshots.provenance(verified)
+    stored = YearTable(spark, f"{output_folder(spark, out_dir)}/provenance", file_format="json", ignoreNullFields=False)
+    stored.replace(records, years_of(records))
+    return verified
 
 
 def plan_download_retries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,25 +13,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridburn.functions import names
-from gridburn.grid import DEFAULT_TILE_DEG, RES_300M, WORLD, Grid
+from gridburn.grid import DEFAULT_TILE_DEG, RES_300M, WORLD, Bounds, Grid
 from gridburn.operators import assets, entities, features, layers, snapshots
 from gridburn.operators.joins import broadcast_if_small
-from gridburn.operators.layers import LAYER, YEAR
+from gridburn.operators.layers import BYTE_MAX, LAYER, YEAR
 from gridburn.operators.legacy import absorb_layers
-from gridburn.operators.years import in_years
-from gridburn.plans.common import pick_snapshots, verify_and_record
+from gridburn.operators.strips import STRIP, cells_as_strips
+from gridburn.operators.years import in_years, years_of
+from gridburn.plans.common import load_downloads, verify_snapshots
 from gridburn.plans.text import SHARD_SIZE
-from gridburn.runtime import materialize, output_folder
+from gridburn.runtime import WorkFolder, literal_rows, materialized, output_folder, scratch_scope
 from gridburn.sources import files, geotiff
 from gridburn.sources import snapshots as scans
-from gridburn.sources.asset_store import TRUE_TOTALS, AssetStore
-from gridburn.sources.store import YearTable, write_report
+from gridburn.sources.asset_store import AssetStore
+from gridburn.sources.listing import list_files
+from gridburn.sources.store import YearTable
 from gridburn.sources.tables import SCHEMAS, input_fingerprint, load
 from gridburn.sources.weights import read_weights
 
 log = logging.getLogger(__name__)
 
-Bounds = tuple[float, float, float, float]
+_RESULT = (
+    "snapshot_year int, tag string, asset_id string, status string, "
+    "cell_count bigint, value_sum bigint, max_value bigint"
+)
+
+# Takes years, and gives the entities of their snapshots with a `snapshot_year`.
+Scan = Callable[[list[int]], DataFrame]
 
 
 def yearly_run(
@@ -45,6 +53,7 @@ def yearly_run(
     shard_size: int = SHARD_SIZE,
     merged_only: bool = False,
     legacy: bool = False,
+    cleanup: bool = False,
 ) -> DataFrame:
     """Verify, decode, rasterize and publish the snapshot of `year`, or of every requested year.
 
@@ -52,20 +61,56 @@ def yearly_run(
     if the catalog holds the asset, `withheld` under `merged_only`, `failed - <reason>`, or `imported`.
     Years that cannot be built are logged and reported with their reason. With `legacy` the
     rasters have the quirks of earlier releases, and the total is capped to a byte as theirs was.
+    With `cleanup`, a run in which every ready year succeeds removes the intermediates that it made.
     """
     grid, out = Grid.covering(bounds, resolution, tile_deg), output_folder(spark, out_dir)
-    pieces = materialize(snapshots.current_files(load(spark, data_dir, "snapshot_files")))
-    verified = verify_and_record(pick_snapshots(spark, data_dir, year), pieces, out)
+    verified, pieces = verify_snapshots(spark, data_dir, year)
+    picks = verified.collect()
 
     def scan(years: list[int]) -> DataFrame:
+        downloads = load_downloads(spark, data_dir, {pick.url for pick in picks if pick.snapshot_year in years})
         current = in_years(verified, years).join(pieces, "url").select(*YEAR, "file_id")
-        downloads = load(spark, data_dir, "snapshot_files").join(broadcast_if_small(current), "file_id")
-        return scans.scan_downloads(downloads, [*YEAR, "file_id"])
+        return scans.scan_downloads(downloads.join(broadcast_if_small(current), "file_id"), [*YEAR, "file_id"])
+
+    # A run that cleans up shares no stages with runs for other years.
+    inputs = input_fingerprint(spark, data_dir, ["snapshot_listing", "snapshot_files", "tag_weights"], cleanup and year)
+    weights, catalog = load(spark, data_dir, "tag_weights"), load(spark, data_dir, "asset_catalog")
+    run = _Run(spark, out, inputs, weights, catalog, grid, shard_size, merged_only, legacy, cleanup)
+    return run.finish({pick.snapshot_year: pick.status for pick in picks}, snapshots.provenance(verified), scan)
+
 
-    inputs = input_fingerprint(spark, data_dir, ["snapshot_listing", "snapshot_files", "tag_weights"])
-    run = _Run(spark, out, f"{out}/stages/{inputs}", load(spark, data_dir, "tag_weights"), grid, shard_size, legacy)
-    tiles = run.build(dict(verified.select(*YEAR, "status").collect()), scan)
-    return run.publish(tiles, load(spark, data_dir, "asset_catalog"), merged_only)
+def backfill_years_with_lineage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_intermediates: bool = False
+) -> DataFrame:
+    """Run every requested year in turn into one store, and trace each published asset to its snapshot.
+
+    The earliest published year is run once more at the end, which fails the job if the store no
+    longer holds what that year gives. The result is read from the store alone: the manifests, the
+    provenance records and the assets' own cells.
+    """
+    out = output_folder(spark, out_dir)
+    store = AssetStore(spark, f"{out}/store")
+
+    def failures_of(year: int) -> list[str]:
+        with scratch_scope(spark):
+            outcomes = yearly_run(spark, data_dir, out, year, cleanup=not keep_intermediates)
+            return [row.asset_id for row in outcomes.where("startswith(status, 'failed')").collect()]
+
+    for year in years_of(snapshots.requested_years(load(spark, data_dir, "run_requests"))):
+        if failed := failures_of(year):
+            log.error("%s could not be published", failed)
+    imported = store.manifest().where("status = 'imported'").drop("cell_count")
+    for year in years_of(imported)[:1]:
+        if changed := imported.where(F.col("asset_id").isin(failures_of(year))).first():
+            raise ValueError(f"a rerun of {year} does not give the stored {changed.asset_id}")
+
+    sizes = store.read_cells(imported).groupBy("asset_id").agg(F.expr("count(*) AS cell_count"))
+    traced = imported.join(store.provenance(), [*YEAR, "source_id"], "left").join(sizes, "asset_id", "left")
+    return traced.fillna({"cell_count": 0}).select(
+        *("asset_id", "snapshot_year", "file_name", "bands", "status", "uri"),
+        *("url", "snapshot_date", "size_mb", "download_date", "resumed", "compressed"),
+        "cell_count",
+    )
 
 
 def build_from_files(
@@ -80,17 +125,28 @@ def build_from_files(
     shard_size: int = SHARD_SIZE,
     merged_only: bool = False,
     legacy: bool = False,
+    cleanup: bool = False,
 ) -> DataFrame:
     """Run one year from a folder of PBF or bzip2 XML files and a JSON weight file, with no tables."""
     grid, out = Grid.covering(bounds, resolution, tile_deg), output_folder(spark, out_dir)
-    inputs = files.fingerprint(spark, [snapshot_dir, weights_file])
-    run = _Run(spark, out, f"{out}/stages/{inputs}", read_weights(spark, weights_file), grid, shard_size, legacy)
-    listing = files.list_files(spark, snapshot_dir, scans.SUFFIXES).withColumn("snapshot_year", F.lit(year))
-    write_report(listing, f"{out}/source_files", YEAR)
-    status = "missing" if listing.isEmpty() else "ready"
-    scanned = scans.scan_folder(spark, snapshot_dir).withColumn("snapshot_year", F.lit(year))
-    tiles = run.build({year: status}, lambda years: in_years(scanned, years), strict=True)
-    return run.publish(tiles, spark.createDataFrame([], SCHEMAS["asset_catalog"]), merged_only)
+    listing = list_files(spark, snapshot_dir, scans.SUFFIXES)
+    source_id = files.fingerprint(spark, [snapshot_dir])
+    provenance = listing.agg(
+        F.lit(year).alias("snapshot_year"),
+        F.lit(source_id).alias("source_id"),
+        F.lit(files.qualified(spark, snapshot_dir)).alias("url"),
+        F.expr("count(*) AS piece_count"),
+        F.expr("bround(sum(length) / 1048576, 2) AS size_mb"),
+        F.expr("any(endswith(file_path, '.bz2')) AS compressed"),
+    )
+
+    def scan(years: list[int]) -> DataFrame:
+        return in_years(scans.scan_folder(spark, snapshot_dir).withColumn("snapshot_year", F.lit(year)), years)
+
+    inputs = files.fingerprint(spark, [weights_file], source_id, cleanup and year)
+    weights, catalog = read_weights(spark, weights_file), literal_rows(spark, [], SCHEMAS["asset_catalog"])
+    run = _Run(spark, out, inputs, weights, catalog, grid, shard_size, merged_only, legacy, cleanup, strict=True)
+    return run.finish({year: "missing" if listing.isEmpty() else "ready"}, provenance, scan)
 
 
 @dataclass(frozen=True)
@@ -99,60 +155,86 @@ class _Run:
 
     spark: SparkSession
     out: str
-    stages: str
+    inputs: str
     weights: DataFrame
+    catalog: DataFrame
     grid: Grid
     shard_size: int
+    merged_only: bool
     legacy: bool
+    cleanup: bool
+    strict: bool = False
 
-    def build(
-        self, statuses: dict[int, str], scan: Callable[[list[int]], DataFrame], strict: bool = False
-    ) -> DataFrame:
-        """Take the ready years as far as GeoTIFF files, and return one row per file."""
+    @property
+    def mode(self) -> str:
+        return "legacy" if self.legacy else "corrected"
+
+    def finish(self, statuses: dict[int, str], provenance: DataFrame, scan: Scan) -> DataFrame:
+        """Build and publish the years whose status is `ready`, and describe their rasters."""
         ready = sorted(year for year, status in statuses.items() if status == "ready")
-        scanned = YearTable(self.spark, f"{self.stages}/entities", ["kind"]).complete(ready, scan)
-        undecodable = dict(scanned.where("kind = 'problem'").groupBy(*YEAR).agg(F.min("problem")).collect())
         not_ready = {year: status for year, status in statuses.items() if year not in ready}
-        self._report_unbuilt(not_ready | undecodable, strict)
+        if not ready:
+            self._report_unbuilt(not_ready)
+            return literal_rows(self.spark, [], _RESULT)
 
-        years = [year for year in ready if year not in undecodable]
-        mode = f"{self.stages}/{'legacy' if self.legacy else 'corrected'}"
-        on_grid = f"{mode}/grid_{self.grid.res_m}m_{files.digest(self.grid)}"
-        definition = self.grid.definition()
-        shapes = YearTable(self.spark, f"{mode}/shapes", maxRecordsPerFile=self.shard_size).complete(
-            years, lambda todo: self._weigh(in_years(scanned, todo))
-        )
-        strips = YearTable(self.spark, f"{on_grid}/layers").complete(
-            years, lambda todo: layers.draw_layers(in_years(shapes, todo), self.grid), grid=definition
-        )
-        return YearTable(self.spark, f"{on_grid}/tiles").complete(
-            years, lambda todo: self._export(in_years(strips, todo), shapes), grid=definition
-        )
+        stages = WorkFolder(self.spark, f"{self.out}/stages", self.inputs)
+        store = AssetStore(self.spark, f"{self.out}/store")
+        store.record_provenance(provenance)
+        scanned = YearTable(self.spark, f"{stages.path}/entities", ["kind"]).complete(ready, scan)
+        undecodable = dict(scanned.where("kind = 'problem'").groupBy(*YEAR).agg(F.min("problem")).collect())
+        self._report_unbuilt(not_ready | undecodable)
+
+        tiles = self._build(scanned, [year for year in ready if year not in undecodable], stages.path)
+        if not self.cleanup:
+            return self._publish(tiles, provenance, store)
+        result = materialized(self._publish)(tiles, provenance, store)
+        if not undecodable and result.where("startswith(status, 'failed')").isEmpty():
+            stages.discard()
+        return result
 
-    def _report_unbuilt(self, reasons: dict[int, str], strict: bool) -> None:
+    def _report_unbuilt(self, reasons: dict[int, str]) -> None:
         report = [{"year": year, "reason": reason} for year, reason in sorted(reasons.items())]
         files.create_json(self.spark, f"{self.out}/unbuilt_years/{files.unique_name()}.json", {"years": report})
         for entry in report:
             log.error("year %(year)d cannot be built: %(reason)s", entry)
-        if strict and report:
+        if self.strict and report:
             raise ValueError(f"cannot build {report}")
 
-    def _weigh(self, scanned: DataFrame) -> DataFrame:
-        assembly = entities.assemble(entities.want_listed_keys(scans.as_map_data(scanned, YEAR), self.weights))
-        write_report(assembly.dropped, f"{self.out}/dropped_entities")
-        return features.match_weights(entities.entity_shapes(assembly, self.legacy), self.weights, cut_values=True)
-
-    def _export(self, strips: DataFrame, shapes: DataFrame) -> DataFrame:
+    def _build(self, scanned: DataFrame, years: list[int], stages: str) -> DataFrame:
+        """Take decoded years as far as GeoTIFF files, and return one row per file."""
+        on_grid = f"{stages}/{self.mode}/grid_{self.grid.res_m}m_{files.digest(self.grid)}"
+        definition = self.grid.definition()
+        with scratch_scope(self.spark):
+            shapes = YearTable(self.spark, f"{stages}/{self.mode}/shapes", maxRecordsPerFile=self.shard_size).complete(
+                years, lambda todo: self._weigh(scanned, todo)
+            )
+            strips = YearTable(self.spark, f"{on_grid}/layers").complete(
+                years, lambda todo: layers.draw_layers(in_years(shapes, todo), self.grid), grid=definition
+            )
+            return YearTable(self.spark, f"{on_grid}/tiles").complete(
+                years, lambda todo: self._export(in_years(strips, todo), shapes, on_grid), grid=definition
+            )
+
+    def _weigh(self, scanned: DataFrame, years: list[int]) -> DataFrame:
+        data = scans.as_map_data(in_years(scanned, years), YEAR)
+        assembly = entities.assemble(entities.want_listed_keys(data, self.weights))
+        YearTable(self.spark, f"{self.out}/dropped_entities", file_format="json").replace(assembly.dropped, years)
+        return entities.entity_shapes(assembly, self.weights, self.legacy)
+
+    def _export(self, strips: DataFrame, shapes: DataFrame, folder: str) -> DataFrame:
+        """Tag layers have byte samples unless some weight needs more. Only a legacy total is ever capped."""
         if self.legacy:
             strips = absorb_layers(strips, shapes, self.weights)
-        cells = assets.asset_cells(layers.layer_cells(strips), layers.sum_strips(strips))
-        folder = F.concat_ws("/", F.lit(f"{self.out}/geotiff/{files.unique_name()}"), *YEAR, names.folder_name("tag"))
-        file_path = geotiff.tile_path(folder, assets.file_name(F.col("tag"), F.lit(self.grid.res_m)))
-        return geotiff.write_tiles(
-            cells, self.grid, LAYER, file_path, geotiff.Profile() if self.legacy else TRUE_TOTALS
-        )
-
-    def publish(self, tiles: DataFrame, catalog: DataFrame, merged_only: bool) -> DataFrame:
+        totals = cells_as_strips(layers.sum_strips(strips)).selectExpr(*YEAR, "NULL", *STRIP, "mask", "total")
+        values = strips.selectExpr(*LAYER, *STRIP, "mask", "weight AS value").union(totals)
+        has_heavy_tag = not self.weights.where(f"weight > {BYTE_MAX}").isEmpty()
+        profile = geotiff.Profile(wide=f"IF(tag IS NULL, {not self.legacy}, {has_heavy_tag})")
+        root = F.lit(f"{folder}/geotiff/{files.unique_name()}")
+        layer_folder = F.concat_ws("/", root, *YEAR, names.folder_name("tag"))
+        file_path = geotiff.tile_path(layer_folder, assets.file_name(F.col("tag"), F.lit(self.grid.res_m)))
+        return geotiff.write_tiles(values, self.grid, LAYER, file_path, profile)
+
+    def _publish(self, tiles: DataFrame, provenance: DataFrame, store: AssetStore) -> DataFrame:
         """Copy the assets that are new into the store, and describe all of them."""
         rasters = tiles.groupBy(*LAYER).agg(
             F.expr("sum(cell_count) AS cell_count"),
@@ -160,12 +242,12 @@ class _Run:
             F.expr("max(max_value) AS max_value"),
         )
         named = assets.name_assets(rasters.withColumn("res_m", F.lit(self.grid.res_m)))
-        store = AssetStore(self.spark, f"{self.out}/store")
-        uploads = store.upload_files(store.missing(assets.to_publish(named, catalog, merged_only)), tiles)
-        manifest = write_report(store.register(uploads, self.grid), f"{self.out}/manifest", YEAR).read()
-
-        outcomes = manifest.select("asset_id", "status").union(catalog.selectExpr("asset_id", "'skipped'")).distinct()
-        otherwise = "IF(tag IS NULL, 'imported', 'withheld')" if merged_only else "'imported'"
-        return named.join(outcomes, "asset_id", "left").selectExpr(
-            *LAYER, "asset_id", f"coalesce(status, {otherwise}) AS status", "cell_count", "value_sum", "max_value"
+        sources = provenance.select(*YEAR, "source_id")
+        due = assets.to_publish(named, self.catalog, self.merged_only).join(sources, list(YEAR))
+        method = f"{self.mode}, weights {features.weights_digest(self.weights)}"
+        published = store.publish_files(due, tiles, self.grid, method)
+
+        skipped = self.catalog.selectExpr("asset_id", "'skipped'").distinct()
+        return named.join(published.select("asset_id", "status").union(skipped), "asset_id", "left").selectExpr(
+            *LAYER, "asset_id", "coalesce(status, 'withheld') AS status", "cell_count", "value_sum", "max_value"
         )

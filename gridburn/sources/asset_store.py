@@ -1,130 +1,313 @@
 """The folder that rasters are published to.
 
-    <store>/<asset id>/<upload>/<stem>_tile_NNN.tif    the asset's GeoTIFF tiles
-    <store>/<asset id>/asset.json                      its properties and the list of those tiles
+    <store>/<asset id>/<upload>/<stem>_tile_NNN.tif      the asset's GeoTIFF tiles
+    <store>/<asset id>/<upload>/level_NN/*.parquet       its mean overviews, if it has any
+    <store>/<asset id>/asset.json                        its properties, grid, recipe and files
+    <store>/catalog/infra/<year>/manifest/*.json         what each run did with the year's assets
+    <store>/catalog/infra/<year>/provenance/*.json       each snapshot that the year was built from
 
 An asset exists once its `asset.json` does, and that is written last. Every upload has a folder of
-its own, so neither a published asset nor the remains of a failed upload are ever overwritten.
+its own and every run only adds records, so nothing in the store is ever overwritten.
 """
 
+import json
 import shutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridburn.grid import Grid
+from gridburn.grid import CELL, Grid
+from gridburn.operators import layers
+from gridburn.operators.assets import CATALOG_ROOT
 from gridburn.operators.joins import broadcast_if_small
-from gridburn.runtime import materialize, spread
+from gridburn.runtime import literal_rows, materialize, spread
 from gridburn.sources import files, geotiff
 
-ASSET = ("asset_id", "snapshot_year", "tag", "file_name")
+# `source_id` stands for the data that an asset is made from.
+ASSET = ("asset_id", "snapshot_year", "tag", "file_name", "source_id")
 
 # Layers are bytes. A total can exceed 255, and a published one must not lose that.
 TRUE_TOTALS = geotiff.Profile(wide="tag IS NULL")
 
+_GRID = (
+    "struct<west:double,north:double,res:double,width:bigint,height:bigint,tile_side:bigint,res_m:bigint,crs:string>"
+)
+_DESCRIPTION = (
+    f"grid {_GRID}, recipe struct<source_id:string,placement:string,method:string,levels:int>, "
+    "cell_count bigint, value_sum bigint, tiles array<struct<uri:string,bytes:bigint>>, "
+    "levels array<struct<level:int,uris:array<string>>>"
+)
+_MANIFEST = (
+    "asset_id string, snapshot_year int, tag string, file_name string, source_id string, bands int, status string, "
+    "cell_count bigint, value_sum bigint, uri string, run string"
+)
+_PROVENANCE = (
+    "snapshot_year int, source_id string, url string, snapshot_date date, piece_count bigint, size_mb double, "
+    "download_date date, resumed boolean, compressed boolean"
+)
+_MEANS = "coarse_row bigint, coarse_col bigint, mean_value double"
+_OVERVIEW_FILES = "asset_id string, level int, uri string, error string"
+_OVERVIEW_FILE_SIDE = 1 << 14
+
+# Takes the assets that are due, and gives a plan that writes their files, with one row per asset.
+Upload = Callable[[DataFrame], DataFrame]
+
 
 class AssetStore:
-    """Publishing is `missing`, then `upload_cells` or `upload_files`, then `register`."""
+    """Publishes `ASSET` rows, and reads assets and their records back.
+
+    Publishing returns one outcome per asset: `imported`, or `failed - <reason>`, which holds up no
+    other. An asset that is there already counts as imported, with `was_held`, only if it was made
+    from the same source, on the same cells and by the same `method`.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.folder = files.qualified(spark, folder)
-        self._upload = files.unique_name()
 
-    def _path(self, *below: str) -> Column:
-        return F.concat_ws("/", F.lit(self.folder), "asset_id", *map(F.lit, below))
+    def publish_cells(self, assets: DataFrame, cells: DataFrame, grid: Grid, method: str, levels: int = 0) -> DataFrame:
+        """Publish from cells with a year, `tag` and `value`, together with `levels` of mean overviews."""
+        run = files.unique_name()
 
-    def missing(self, assets: DataFrame) -> DataFrame:
-        """The assets that the store does not hold at this moment."""
-        is_held = F.arrow_udf(_exist, "boolean").asNondeterministic()(self._path("asset.json"))
-        return materialize(assets.where(~is_held).select(*ASSET))
-
-    def upload_cells(self, assets: DataFrame, cells: DataFrame, grid: Grid) -> DataFrame:
-        """A plan that writes the tiles of `assets` from cells with a year, `tag` and `value`."""
-        named = cells.alias("cell").join(broadcast_if_small(assets).alias("asset"), _is_of_asset("cell"))
-        return geotiff.write_tiles(
-            named.select("asset.*", "cell_row", "cell_col", "value"),
-            grid,
-            ASSET,
-            geotiff.tile_path(self._path(self._upload)),
-            TRUE_TOTALS,
-            keep_going=True,
-        )
+        def upload(due: DataFrame) -> DataFrame:
+            named = cells.alias("cell").join(broadcast_if_small(due).alias("asset"), _is_of_asset("cell"))
+            named = named.select("asset.*", *CELL, "value")
+            tile_path = geotiff.tile_path(self._path(run))
+            tiles = geotiff.write_tiles(named, grid, ASSET, tile_path, TRUE_TOTALS, keep_going=True)
+            return self._per_asset(tiles, self._write_overviews(named, grid, levels, run) if levels else None)
+
+        return self._publish(assets, upload, grid, method, levels, run)
+
+    def publish_files(self, assets: DataFrame, tiles: DataFrame, grid: Grid, method: str) -> DataFrame:
+        """Publish by copying the tiles from where `geotiff.write_tiles` put them."""
+        run = files.unique_name()
+
+        def upload(due: DataFrame) -> DataFrame:
+            named = tiles.alias("tile").join(due.alias("asset"), _is_of_asset("tile"))
+            copies = named.selectExpr(
+                "asset.*", "tile_no", "cell_count", "value_sum", "block_bytes", "file_path AS source"
+            )
+            return self._per_asset(
+                spread(copies, "source")
+                .withColumn("file_path", geotiff.tile_path(self._path(run)))
+                .withColumn("error", _file_action(_copy, "source", "file_path"))
+            )
+
+        return self._publish(assets, upload, grid, method, 0, run)
+
+    def record_provenance(self, snapshots: DataFrame) -> None:
+        """Keep the record of each `snapshot_year` and `source_id`, unless the store has it."""
+        self._record(snapshots, "provenance", F.col("source_id"))
 
-    def upload_files(self, assets: DataFrame, tiles: DataFrame) -> DataFrame:
-        """A plan that copies the tiles of `assets` from where `write_tiles` put them."""
-        named = tiles.alias("tile").join(assets.alias("asset"), _is_of_asset("tile"))
-        copies = named.selectExpr("asset.*", "tile_no", "cell_count", "value_sum", "file_path AS source")
-        return (
-            spread(copies, "source")
-            .withColumn("file_path", geotiff.tile_path(self._path(self._upload)))
-            .withColumn("error", F.arrow_udf(_copy, "string").asNondeterministic()("source", "file_path"))
+    def provenance(self) -> DataFrame:
+        """The stored provenance records of all years."""
+        return self._records("provenance", _PROVENANCE)
+
+    def manifest(self) -> DataFrame:
+        """One record per asset that any run attempted: that of its import, or else its latest failure."""
+        current = F.expr("max_by(struct(*), struct(status = 'imported', run)) AS record")
+        return self._records("manifest", _MANIFEST).groupBy("asset_id").agg(current).select("record.*")
+
+    def read_cells(self, assets: DataFrame) -> DataFrame:
+        """The cells above 0 of those `asset_id`s that the store holds, placed by each file's georeferencing."""
+        tiles = materialize(self._described(assets).selectExpr("asset_id", "held.grid", "inline(held.tiles)"))
+        tiles = tiles.withColumnsRenamed({"uri": "file_path", "bytes": "length"})
+        scanned = geotiff.scan_paths(tiles).join(broadcast_if_small(tiles), "file_path")
+        if damaged := scanned.where("error IS NOT NULL").first():
+            raise ValueError(f"{damaged.file_path} cannot be read: {damaged.error}")
+        return geotiff.pixels(scanned).selectExpr(
+            "asset_id",
+            "bigint(round((grid.north - north) / res_y)) + px_row AS cell_row",
+            "bigint(round((west - grid.west) / res)) + px_col AS cell_col",
+            "bigint(pixel) AS cell_value",
+            "west + (px_col + 0.5D) * res AS lon",
+            "north - (px_row + 0.5D) * res_y AS lat",
         )
 
-    def register(self, uploads: DataFrame, grid: Grid) -> DataFrame:
-        """A plan that announces each asset whose tiles all arrived, and yields the manifest.
+    def read_overviews(self, assets: DataFrame, level: int | None = None) -> DataFrame:
+        """The mean cells of one `level` of the given `asset_id`s, or of all. No other file is opened."""
+        levels = self._described(assets).selectExpr("asset_id", "inline(held.levels)")
+        wanted = levels if level is None else levels.where(F.col("level") == level)
+        parts = spread(wanted.selectExpr("asset_id", "level", "explode(uris) AS uri"), "uri")
+        return parts.mapInArrow(_read_means, f"asset_id string, level int, {_MEANS}")
+
+    def _path(self, *below: str | Column) -> Column:
+        return F.concat_ws("/", F.lit(self.folder), "asset_id", *map(F.lit, below))
+
+    def _described(self, assets: DataFrame) -> DataFrame:
+        """Add what the store says of each asset as `held`, which is null if it has no such asset."""
+        document = _file_action(_read_if_present, self._path("asset.json"))
+        return assets.withColumn("held", F.from_json(document, _DESCRIPTION))
+
+    def _publish(self, assets: DataFrame, upload: Upload, grid: Grid, method: str, levels: int, run: str) -> DataFrame:
+        recipe = F.struct(
+            "source_id",
+            F.lit(files.digest(grid.placement)).alias("placement"),
+            F.lit(method).alias("method"),
+            F.lit(levels).alias("levels"),
+        )
+        checked = materialize(self._described(assets.select(*ASSET)))
+        announced = self._announce(upload(checked.where("held IS NULL").drop("held")), grid, recipe)
+        conflict = "the store holds a raster with another source, grid or method under this id"
+        held = checked.where("held IS NOT NULL").select(
+            *ASSET,
+            F.when(~F.col("held.recipe").eqNullSafe(recipe), conflict).alias("error"),
+            "held.cell_count",
+            "held.value_sum",
+        )
+        outcomes = materialize(
+            announced.withColumn("was_held", F.lit(False))
+            .unionByName(held.withColumn("was_held", F.lit(True)))
+            .withColumn("uri", self._path())
+            .selectExpr(
+                *ASSET,
+                "IF(error IS NULL, 1, NULL) AS bands",
+                "coalesce(concat('failed - ', error), 'imported') AS status",
+                "IF(error IS NULL, cell_count, NULL) AS cell_count",
+                "IF(error IS NULL, value_sum, NULL) AS value_sum",
+                "uri",
+                "was_held",
+            )
+        )
+        # A held asset lacks its record if the run that imported it stopped before it came this far.
+        news = outcomes.join(self._records("manifest", _MANIFEST), ["asset_id", "status"], "left_anti")
+        self._record(news.drop("was_held").withColumn("run", F.lit(run)), "manifest", F.lit(run))
+        return outcomes
 
-        A failed asset gets the status `failed - <reason>` and does not hold up the others.
-        """
-        assets = uploads.groupBy(*ASSET).agg(
-            F.expr("min(error) AS upload_error"),
+    @staticmethod
+    def _per_asset(tiles: DataFrame, overviews: DataFrame | None = None) -> DataFrame:
+        assets = tiles.groupBy(*ASSET).agg(
+            F.expr("min(error) AS error"),
             F.expr("sum(cell_count) AS cell_count"),
             F.expr("sum(value_sum) AS value_sum"),
-            F.expr("sort_array(collect_list(struct(tile_no, file_path AS uri))) AS tiles"),
+            F.expr("sort_array(collect_list(struct(tile_no, file_path AS uri, block_bytes AS bytes))) AS tiles"),
         )
-        document = F.expr(f"""
-            IF(upload_error IS NULL, to_json(named_struct(
-                'id', asset_id,
-                'properties', named_struct('year', snapshot_year, 'resolution_m', {grid.res_m}, 'tag', tag),
-                'bands', array(named_struct('id', 'b1')),
-                'overview_policy', 'mean',
-                'tiles', tiles)), NULL)""")
-        announce = F.arrow_udf(_create, "string").asNondeterministic()
-        announced = assets.withColumns({"uri": self._path(), "error": announce(self._path("asset.json"), document)})
-        failure = "coalesce(upload_error, error)"
-        return announced.selectExpr(
-            *ASSET,
-            f"IF({failure} IS NULL, 1, NULL) AS bands",
-            f"coalesce(concat('failed - ', {failure}), 'imported') AS status",
-            "cell_count",
-            "value_sum",
-            "uri",
+        if overviews is None:
+            return assets.withColumn("levels", F.array())
+        return assets.join(overviews, "asset_id").withColumn("error", F.coalesce("error", "overview_error"))
+
+    def _announce(self, uploads: DataFrame, grid: Grid, recipe: Column) -> DataFrame:
+        """A plan that writes `asset.json` for each asset whose files all arrived."""
+        description = F.struct(
+            F.col("asset_id").alias("id"),
+            F.expr(f"named_struct('year', snapshot_year, 'resolution_m', {grid.res_m}, 'tag', tag) AS properties"),
+            F.expr("array(named_struct('id', 'b1')) AS bands"),
+            F.lit("mean").alias("overview_policy"),
+            _grid_literal(grid).alias("grid"),
+            recipe.alias("recipe"),
+            *("cell_count", "value_sum", "tiles", "levels"),
+        )
+        document = F.when(F.isnull("error"), F.to_json(description))
+        announced = uploads.withColumn("late_error", _file_action(_create, self._path("asset.json"), document))
+        return announced.selectExpr(*ASSET, "coalesce(error, late_error) AS error", "cell_count", "value_sum")
+
+    def _write_overviews(self, cells: DataFrame, grid: Grid, levels: int, run: str) -> DataFrame:
+        """A plan that writes each asset's overviews, and yields their description as `levels`."""
+        means = layers.mean_overviews(cells.withColumnRenamed("value", "layer_value"), grid, levels, ["asset_id"])
+        corner = (F.expr(f"{axis} div {_OVERVIEW_FILE_SIDE}") for axis in ("coarse_row", "coarse_col"))
+        uri = self._path(run, F.format_string("level_%02d/part_%d_%d.parquet", "level", *corner)).alias("uri")
+        file = ["asset_id", "level", "uri"]
+        placed = spread(means.select("asset_id", "level", uri, "coarse_row", "coarse_col", "mean_value"), *file)
+        written = placed.groupBy(*file).applyInArrow(_write_means, _OVERVIEW_FILES)
+        grids = F.array(*(_grid_literal(grid.coarsened(2**level)) for level in range(levels + 1)))
+        per_level = written.groupBy("asset_id", "level").agg(
+            F.expr("sort_array(collect_list(uri)) AS uris"), F.expr("min(error) AS error")
+        )
+        return per_level.withColumn("grid", grids[F.col("level")]).groupBy("asset_id").agg(
+            F.expr("sort_array(collect_list(struct(level, grid, uris))) AS levels"),
+            F.expr("min(error) AS overview_error"),
         )
 
+    def _record(self, rows: DataFrame, kind: str, name: Column) -> None:
+        path = F.format_string(f"%s/{CATALOG_ROOT}/%d/{kind}/%s.json", F.lit(self.folder), "snapshot_year", name)
+        lines = rows.select(path.alias("path"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line"))
+        lines.groupBy("path").applyInArrow(_write_lines, "path string").collect()
+
+    def _records(self, kind: str, schema: str) -> DataFrame:
+        root = f"{self.folder}/{CATALOG_ROOT}"
+        folders = (f"{root}/{year}/{kind}" for year in files.list_names(self.spark, root))
+        folders = [folder for folder in folders if files.list_names(self.spark, folder)]
+        return self.spark.read.json(folders, schema) if folders else literal_rows(self.spark, [], schema)
+
+
+def _grid_literal(grid: Grid) -> Column:
+    return F.from_json(F.lit(json.dumps(grid.definition())), _GRID)
+
 
 def _is_of_asset(side: str) -> Column:
     return F.expr(f"{side}.snapshot_year = asset.snapshot_year AND {side}.tag <=> asset.tag")
 
 
-def _exist(paths: pa.Array) -> pa.Array:
-    return pa.array(map(files.exists_in_task, paths.to_pylist()), pa.bool_())
+def _file_action(action: Callable[..., str | None], *columns: str | Column) -> Column:
+    """The result of `action` on each row. Spark neither repeats it nor moves it past a filter."""
+
+    @F.arrow_udf("string")
+    def run(*arrays: pa.Array) -> pa.Array:
+        return pa.array(map(action, *(array.to_pylist() for array in arrays)), pa.string())
 
+    return run.asNondeterministic()(*columns)
 
-def _copy(sources: pa.Array, targets: pa.Array) -> pa.Array:
-    def copy(source: str, target: str) -> None:
-        with files.open_in_task(source) as original, files.create_in_task(target) as stream:
+
+def _read_if_present(path: str) -> str | None:
+    if not files.exists_in_task(path):
+        return None
+    with files.open_in_task(path) as file:
+        return file.read().decode()
+
+
+def _copy(source: str, target: str) -> str | None:
+    def write(stream: pa.NativeFile) -> None:
+        with files.open_in_task(source) as original:
             shutil.copyfileobj(original, stream)
 
-    return _errors_of(copy, sources, targets)
+    return _error_of_creating(target, write)
+
+
+def _create(path: str, document: str | None) -> str | None:
+    if document is None or files.exists_in_task(path):
+        return None
+    return _error_of_creating(path, lambda stream: stream.write(document.encode()))
+
+
+def _error_of_creating(path: str, write: Callable[[pa.NativeFile], object]) -> str | None:
+    try:
+        with files.create_in_task(path) as stream:
+            write(stream)
+    except OSError as error:
+        return str(error)
+    return None
+
+
+def _write_lines(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    path = key[0].as_py()
+    if not files.exists_in_task(path):
+        with files.create_in_task(path) as stream:
+            for batch in batches:
+                stream.write("".join(f"{line}\n" for line in batch["line"].to_pylist()).encode())
+    yield pa.record_batch({"path": [path]})
+
 
+def _write_means(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file = dict(zip(("asset_id", "level", "uri"), key))
 
-def _create(paths: pa.Array, documents: pa.Array) -> pa.Array:
-    def create(path: str, document: str | None) -> None:
-        if document is not None and not files.exists_in_task(path):
-            with files.create_in_task(path) as stream:
-                stream.write(document.encode())
+    def write(stream: pa.NativeFile) -> None:
+        first = next(batches).drop_columns(list(file))
+        with pq.ParquetWriter(stream, first.schema) as writer:
+            writer.write_batch(first)
+            for batch in batches:
+                writer.write_batch(batch.drop_columns(list(file)))
 
-    return _errors_of(create, paths, documents)
+    error = pa.scalar(_error_of_creating(file["uri"].as_py(), write), pa.string())
+    yield pa.record_batch({name: pa.repeat(value, 1) for name, value in {**file, "error": error}.items()})
 
 
-def _errors_of(action: Callable[..., None], *columns: pa.Array) -> pa.Array:
-    """Run a file action on each row, and return what went wrong, or null."""
-    errors = []
-    for arguments in zip(*(column.to_pylist() for column in columns)):
-        try:
-            action(*arguments)
-            errors.append(None)
-        except OSError as error:
-            errors.append(str(error))
-    return pa.array(errors, pa.string())
+def _read_means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for asset_id, level, uri in zip(*batch.columns):
+            with files.open_in_task(uri.as_py()) as file:
+                for means in pq.ParquetFile(file).iter_batches(use_threads=False):
+                    keys = {"asset_id": pa.repeat(asset_id, len(means)), "level": pa.repeat(level, len(means))}
+                    yield pa.record_batch(keys | dict(zip(means.schema.names, means.columns)))

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from functools import cache
 
 from tests.model.formats import read_snapshot
-from tests.model.geometry import STANDARD, Shape, touched
+from tests.model.geometry import FINE, STANDARD, Frame, Shape, touched
 from tests.model.text import absorbed, grouped, layer_name, run_end, weights_of
 
 
@@ -217,3 +217,19 @@ def yearly_run(tables, frame=STANDARD, metres=300, legacy=False):
             status = "skipped" if asset_id in catalog else "imported"
             rows.append((year, tag, asset_id, status, len(values), sum(values), max(values)))
     return rows
+
+
+def regional_run_by_stages(tables):
+    res = FINE.res
+    west, north = FINE.west + (-96.9 - FINE.west) // res * res, FINE.north - (FINE.north - 28) // res * res
+    weights = {tag: weight for tag, weight in weights_of(tables).items() if 1 <= weight <= 255}
+    cells = world_of(tables).tags_by_cell(weights, Frame(west, north, res, 274_849, 93_509))
+    drawn = sorted({tag for tags in cells.values() for tag in tags}, reverse=True)
+    owners = {asset_names(2024, tag, 100)[0]: tag for tag in (*drawn, None)}
+    ids = {tag: asset_id for asset_id, tag in owners.items()}
+    return [
+        (ids[tag], row, col, value, west + (col + 0.5) * res, north - (row + 0.5) * res)
+        for (row, col), tags in cells.items()
+        for tag, value in [*tags.items(), (None, sum(tags.values()))]
+        if tag in ids
+    ]

@@ -251,3 +251,16 @@ def merge_raster_files(tables):
                 ((year, top + row, left + col), layer, value) for (row, col), value in tiff.pixels.items()
             ]
     return [(*cell, sum(v.values()), len(v), min(sum(v.values()), 255)) for cell, v in stacked(contributions).items()]
+
+
+def publish_asset_pyramids(tables):
+    ids, sums = {(year, tag): asset_id for asset_id, year, tag, *_ in publish_rasters(tables)}, defaultdict(int)
+    for (year, row, col), layers in stacked(placed(tables)).items():
+        for tag, value in [*layers.items(), (None, sum(layers.values()))]:
+            for level in range(11 if (year, tag) in ids else 0):
+                sums[ids[year, tag], level, row // 2**level, col // 2**level] += value
+
+    def covered(level, row, col):
+        return min(2**level, STANDARD.height - row * 2**level) * min(2**level, STANDARD.width - col * 2**level)
+
+    return [(*key, total / covered(*key[1:])) for key, total in sums.items()]

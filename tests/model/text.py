@@ -324,3 +324,17 @@ def line_length_by_tag(tables):
         lengths = [km(*segment) for wkt in set(wkts) for line in parse(wkt).lines for segment in pairwise(line)]
         rows.append((*key, len(set(wkts)), len(lengths), sum(lengths)))
     return rows
+
+
+def feature_score_impact(tables):
+    objects = [
+        (copies[0].line_no, year, {tag for f in copies for tag in f.listed}, touched(parse(wkt)))
+        for (year, wkt), copies in grouped(((f.snapshot_year, f.wkt), f) for f in features(tables) if f.listed).items()
+    ]
+    holders = Counter((year, tag, cell) for _, year, tags, cells in objects for tag in (*tags, None) for cell in cells)
+    rows, weights = [], weights_of(tables)
+    for line_no, year, tags, cells in objects:
+        alone = {tag: sum(holders[year, tag, cell] == 1 for cell in cells) for tag in (*tags, None)}
+        if cells:
+            rows.append((line_no, year, len(cells), alone[None], sum(weights[tag] * alone[tag] for tag in tags)))
+    return rows

@@ -1,5 +1,6 @@
 """Publishing, and the yearly run that ends in it."""
 
+import itertools
 import json
 from pathlib import Path
 
@@ -9,10 +10,11 @@ from gridburn.__main__ import build_parser, main
 from gridburn.grid import Grid
 from gridburn.jobs import JOBS
 from gridburn.plans import publishing, yearly
+from gridburn.sources.asset_store import AssetStore
 from tests import encoders, odd_rows
 from tests.model import formats, maps, rasters
 from tests.model.geometry import Frame
-from tests.support import assert_same_rows, files_under, report_rows, stop_before_commit
+from tests.support import assert_same_rows, files_under, rows_of, stop_before_commit, write_tables
 
 TOTAL_2024 = "catalog/infra/2024/infra_2024_300m"
 
@@ -44,7 +46,8 @@ def test_assets_are_published_once_and_a_failure_holds_up_no_other(spark, built,
     (tmp_path / "store" / blocked).unlink()
     assert publish() == {blocked: "imported"}
     assert publish() == {}
-    assert len(report_rows(tmp_path / "manifest")) == len(expected) + 1
+    manifest = AssetStore(spark, str(tmp_path / "store")).manifest()
+    assert_same_rows(manifest.drop("source_id", "uri", "run"), rasters.publish_rasters(built))
 
 
 def test_a_stopped_yearly_run_goes_on_from_its_last_finished_stage(spark, built, tmp_path):
@@ -58,12 +61,62 @@ def test_a_stopped_yearly_run_goes_on_from_its_last_finished_stage(spark, built,
     }
     assert attempts == {"entities": 1, "shapes": 1, "layers": 1, "tiles": 2}
     imported = sorted(row[2] for row in maps.yearly_run(built) if row[3] == "imported")
-    assert sorted(row["asset_id"] for row in report_rows(tmp_path / "manifest")) == imported
+    assert sorted(row.asset_id for row in AssetStore(spark, str(tmp_path / "store")).manifest().collect()) == imported
     unbuilt = json.loads(max((tmp_path / "unbuilt_years").glob("2*.json")).read_text())["years"]
     reasons = {entry["year"]: entry["reason"].partition(":")[0] for entry in unbuilt}
     assert reasons == {2018: "not_found", 2019: "missing", 2020: "incomplete", 2021: "unsupported", 2022: "undecodable"}
 
 
+def test_years_run_one_by_one_keep_their_records_and_clean_up(spark, built, tmp_path):
+    lineage = yearly.backfill_years_with_lineage(spark, built.folder, str(tmp_path))
+    provenance = {year: (url, date, *rest) for year, _, url, date, _, *rest in built.sql_rows("acquire_snapshots")}
+    expected = {
+        asset_id: (asset_id, year, maps.asset_names(year, tag)[1], 1, status, *provenance[year], cell_count)
+        for year, tag, asset_id, status, cell_count, *_ in sorted(maps.yearly_run(built), key=str, reverse=True)
+        if status == "imported"
+    }
+    assert {row[1] for row in expected.values()} == {2023, 2024}
+    assert_same_rows(lineage.drop("uri"), expected.values())
+    for year, records in itertools.product(("2023", "2024"), ("manifest", "provenance")):
+        assert len(list((tmp_path / "store/catalog/infra" / year / records).iterdir())) == 1
+    # Only the year that could not be decoded leaves its intermediates.
+    assert {path.name for path in (tmp_path / "stages").rglob("snapshot_year=*")} == {"snapshot_year=2022"}
+    assert all("store" in path.parts for path in tmp_path.rglob("*.tif"))
+
+
+def test_a_heavy_weight_is_stored_whole_and_another_grid_is_not_called_imported(spark, tmp_path):
+    tables = write_tables(tmp_path, **odd_rows.all_tables() | {"tag_weights": [("ground=open_mine", 300, None)]})
+    out, bounds = str(tmp_path / "out"), (9, 19, 11, 21)
+    regional = yearly.yearly_run(spark, tables.folder, out, 2024, bounds=bounds)
+    assert rows_of(regional.select("status", "max_value")) == [("imported", 300)] * 2
+    store = AssetStore(spark, f"{out}/store")
+    stored = store.read_cells(regional).groupBy("asset_id", "cell_value").count()
+    assert_same_rows(stored, regional.select("asset_id", "max_value", "cell_count"))
+
+    before = files_under(tmp_path / "out/store")
+    statuses = [row.status for row in yearly.yearly_run(spark, tables.folder, out, 2024).collect()]
+    assert len(statuses) == 2 and all(status.startswith("failed - the store holds") for status in statuses)
+    assert before.items() <= files_under(tmp_path / "out/store").items()
+    assert [row.status for row in store.manifest().collect()] == ["imported"] * 2
+
+
+def test_one_level_of_one_asset_is_read_alone_and_a_rerun_adds_nothing(spark, built, tmp_path):
+    first = rows_of(publishing.publish_asset_pyramids(spark, built.folder, str(tmp_path), levels=3))
+    before = files_under(tmp_path)
+    assert_same_rows(publishing.publish_asset_pyramids(spark, built.folder, str(tmp_path), levels=3), first)
+    assert files_under(tmp_path) == before
+
+    levels = json.loads((tmp_path / "store" / TOTAL_2024 / "asset.json").read_text())["levels"]
+    sizes = [(level["level"], *(level["grid"][key] for key in ("width", "height", "res_m"))) for level in levels]
+    assert sizes == [(1, 66_792, 32_654, 600), (2, 33_396, 16_327, 1200), (3, 16_698, 8164, 2400)]
+    # The damage to all other files is made up for the test.
+    for path in tmp_path.rglob("*.parquet"):
+        if f"file:{path}" not in levels[1]["uris"]:
+            path.write_bytes(b"")
+    one = AssetStore(spark, str(tmp_path / "store")).read_overviews(spark.sql(f"SELECT '{TOTAL_2024}' AS asset_id"), 2)
+    assert_same_rows(one, [row for row in first if row[:2] == (TOTAL_2024, 2)])
+
+
 def test_the_command_line_runs_one_year_with_its_own_settings(spark, built, tmp_path):
     settings = "--year 2024 --resolution 0.001 --bounds -1 19 10.05 30 --tile-deg 1 --shard-size 2 --merged-only"
     folders = ["--out-dir", str(tmp_path), "--result", str(tmp_path / "result")]
