@@ -7,7 +7,7 @@ from gridburn.grid import BLOCK, STANDARD_GRID, Grid
 from gridburn.operators import changes, layers
 from gridburn.operators.layers import YEAR
 from gridburn.operators.years import in_years, years_of
-from gridburn.plans.common import load_pixels, load_records, load_shapes, load_totals
+from gridburn.plans.common import load_pixels, load_records, load_shapes, load_totals, pin_weights
 from gridburn.runtime import materialize, output_folder
 from gridburn.sources.store import UnitTable, YearTable
 from gridburn.sources.tables import load
@@ -45,8 +45,10 @@ def update_index_incrementally(
     """Keep one current index table by merging in each year's changes, up to the year `until`.
 
     Only years after the last one applied are drawn, so the job can be stopped or run yearly.
+    A run with other weights than the first is refused.
     """
     table = UnitTable(spark, f"{output_folder(spark, out_dir)}/current_index", BLOCK)
+    pin_weights(load(spark, data_dir, "tag_weights"), table.path)
     applied = table.properties.get("applied_year")
     years = [
         year

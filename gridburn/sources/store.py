@@ -70,9 +70,11 @@ class _CommittedTable:
         return [folder for folder in folders if folder not in current and folder < max(current)]
 
     def _current_attempts(self) -> set[str]:
-        return {self._latest_attempt()}
+        return {self.attempt}
 
-    def _latest_attempt(self) -> str:
+    @property
+    def attempt(self) -> str:
+        """The name of the latest write."""
         if not self.version:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
         return self._head["attempt"]
@@ -117,12 +119,12 @@ class Table(_CommittedTable):
 
     def read(self) -> DataFrame:
         """The rows of the latest write."""
-        return self._scan([self._latest_attempt()], self._head["schema"]).drop("attempt")
+        return self._scan([self.attempt], self._head["schema"]).drop("attempt")
 
     @property
     def folder(self) -> str:
         """Where the current files lie, for other tools to read."""
-        return self._data_folder(self._latest_attempt())
+        return self._data_folder(self.attempt)
 
 
 class YearTable(_CommittedTable):
@@ -135,7 +137,7 @@ class YearTable(_CommittedTable):
         return {int(year): attempt for year, attempt in self.properties.get("years", {}).items()}
 
     def _current_attempts(self) -> set[str]:
-        return {self._latest_attempt(), *self._holders().values()}
+        return {self.attempt, *self._holders().values()}
 
     def replace(self, rows: DataFrame, years: Sequence[int], **properties: object) -> None:
         """Make `rows` the whole content of `years`, leaving the files of other years untouched."""
@@ -177,13 +179,13 @@ class UnitTable(_CommittedTable):
         self.unit = list(unit)
 
     def _ledger(self) -> DataFrame:
-        path = f"{self.path}/units/{self._latest_attempt()}"
+        path = f"{self.path}/units/{self.attempt}"
         columns = StructType.fromJson(self._head["schema"])
         schema = StructType([columns[key] for key in self.unit]).add("attempt", "string")
         return self.spark.read.schema(schema).parquet(path)
 
     def _current_attempts(self) -> set[str]:
-        return {self._latest_attempt(), *_attempts_in(self._ledger())}
+        return {self.attempt, *_attempts_in(self._ledger())}
 
     def pending(self, wanted: DataFrame) -> DataFrame:
         """The rows of `wanted` whose unit is not finished."""
@@ -212,16 +214,22 @@ class UnitTable(_CommittedTable):
         self._commit(attempt, schema, properties)
 
     def read(self, units: DataFrame | None = None) -> DataFrame:
-        """The current rows of the given units, or of all."""
-        latest, schema = self._latest_attempt(), self._head["schema"]
+        """The current rows of the given units, or of all.
+
+        If each unit has folders of its own, no file of another unit or of a superseded attempt is read.
+        """
+        schema = self._head["schema"]
         if self.version == 1 and units is None:
-            return self._scan([latest], schema).drop("attempt")
+            return self._scan([self.attempt], schema).drop("attempt")
         ledger = self._ledger()
         if units is not None:
             ledger = ledger.join(units, self.unit, "left_semi")
-        attempts = _attempts_in(ledger) if self.version > 1 else []
-        rows = self._scan(attempts or [latest], schema)
-        return rows.join(ledger, [*self.unit, "attempt"], "left_semi").select(rows.columns[:-1])
+        holder = [*self.unit, "attempt"]
+        rows = self._scan(_attempts_in(ledger) or [self.attempt], schema)
+        if not set(self.unit) <= set(self._partition_by):
+            return rows.join(ledger, holder, "left_semi").select(rows.columns[:-1])
+        folder = F.concat_ws("/", *holder)
+        return rows.where(folder.isin([row[0] for row in ledger.select(folder).collect()])).drop("attempt")
 
     def compact(self) -> None:
         """Rewrite all units into one attempt, so that reads no longer pass over superseded rows."""

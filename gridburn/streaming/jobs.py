@@ -1,15 +1,19 @@
 """Streaming jobs over input tables that grow by new files.
 
 Each job works off what has arrived and returns the stored result. Running it again with the same
-`out_dir` goes on where it stopped; with `follow` it keeps running.
+`out_dir` goes on where it stopped; with `follow` it keeps running. A restart with other weights is
+refused, since the stored rows would no longer fit the new ones.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridburn.grid import BLOCK, CELL, STANDARD_GRID, block_of_cell
+from gridburn.grid import CELL, STANDARD_GRID
 from gridburn.operators import features, layers, strips
 from gridburn.operators.layers import LAYER, YEAR
+from gridburn.plans.common import pin_weights
 from gridburn.plans.text import SHARD_SIZE
 from gridburn.runtime import clustered, materialize, output_folder
 from gridburn.sources import shard_csv
@@ -19,6 +23,11 @@ from gridburn.streaming import sinks
 
 FILES_PER_BATCH = 10_000
 
+# Stored rasters are read and rewritten in regions, which are the tiles of this grid.
+_REGIONS = replace(STANDARD_GRID, tile_side=4096)
+_YEAR_REGION = (*YEAR, "region")
+_EXTRACT_GROUPS = 32
+
 
 def stream_infrastructure_index(
     spark: SparkSession,
@@ -37,7 +46,7 @@ def stream_infrastructure_index(
     def with_totals(drawn: DataFrame) -> DataFrame:
         state = drawn.selectExpr("*", "strip * 64 AS cell_col", "'layers' AS part")
         totals = layers.sum_strips(drawn).selectExpr("*", "'totals' AS part")
-        return state.unionByName(totals, allowMissingColumns=True).withColumns(block_of_cell())
+        return state.unionByName(totals, allowMissingColumns=True).withColumn("region", _REGIONS.tile_of_cell())
 
     def summarise(lines: DataFrame) -> DataFrame:
         return with_totals(materialize(layers.draw_layers(features.weighted_shapes(lines, weights), STANDARD_GRID)))
@@ -45,7 +54,8 @@ def stream_infrastructure_index(
     def merge(rows: DataFrame) -> DataFrame:
         return with_totals(strips.unite(rows.where("part = 'layers'"), [*LAYER, "weight"]))
 
-    table = UnitTable(spark, f"{output_folder(spark, out_dir)}/live_index", [*YEAR, *BLOCK], ["part", *YEAR])
+    table = UnitTable(spark, f"{output_folder(spark, out_dir)}/live_index", _YEAR_REGION, ["part", *_YEAR_REGION])
+    pin_weights(weights, table.path)
     lines = load_stream(spark, data_dir, "feature_lines", files_per_batch)
     stored = sinks.upsert_stream(lines, table, summarise, merge, follow)
     return stored.where("part = 'totals'").select(*YEAR, *CELL, "total", "layer_count")
@@ -63,15 +73,15 @@ def stream_mosaic_layers(
     def merge(cells: DataFrame) -> DataFrame:
         return cells.groupBy(*LAYER, *CELL).agg(
             F.expr("max(layer_value) AS layer_value"), F.expr("max(last_written_at) AS last_written_at")
-        ).withColumns(block_of_cell())
+        ).withColumn("region", _REGIONS.tile_of_cell())
 
     def summarise(pixels: DataFrame) -> DataFrame:
         placed = layers.place_pixels(pixels, STANDARD_GRID)
         return merge(placed.withColumnsRenamed({"pixel": "layer_value", "written_at": "last_written_at"}))
 
-    table = UnitTable(spark, f"{output_folder(spark, out_dir)}/live_layers", [*YEAR, *BLOCK], YEAR)
+    table = UnitTable(spark, f"{output_folder(spark, out_dir)}/live_layers", _YEAR_REGION, _YEAR_REGION)
     pixels = load_stream(spark, data_dir, "tile_pixels", files_per_batch)
-    return sinks.upsert_stream(pixels, table, summarise, merge, follow).drop(*BLOCK)
+    return sinks.upsert_stream(pixels, table, summarise, merge, follow).drop("region")
 
 
 def stream_hourly_intake(
@@ -87,7 +97,7 @@ def stream_hourly_intake(
 
     def merge(counts: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("line_count", "feature_count", "weighted_count"))
-        return counts.groupBy(hour).agg(*sums)
+        return counts.groupBy(hour).agg(*sums).withColumn("extract_group", F.crc32("extract_name") % _EXTRACT_GROUPS)
 
     def summarise(lines: DataFrame) -> DataFrame:
         marked = features.mark_listed(features.split_lines(lines.where("exported_at IS NOT NULL")), weights, "line_no")
@@ -102,9 +112,10 @@ def stream_hourly_intake(
             )
         )
 
-    table = UnitTable(spark, f"{output_folder(spark, out_dir)}/hourly_intake", ["extract_name"])
+    table = UnitTable(spark, f"{output_folder(spark, out_dir)}/hourly_intake", ["extract_group"], ["extract_group"])
+    pin_weights(weights, table.path)
     lines = load_stream(spark, data_dir, "feature_lines", files_per_batch)
-    return sinks.upsert_stream(lines, table, summarise, merge, follow)
+    return sinks.upsert_stream(lines, table, summarise, merge, follow).drop("extract_group")
 
 
 def stream_split_to_shards(
@@ -119,9 +130,10 @@ def stream_split_to_shards(
 
     The sink's own log lists the committed files, so records are neither lost nor repeated.
     """
-    folder = f"{output_folder(spark, out_dir)}/live_shards"
+    folder, weights = f"{output_folder(spark, out_dir)}/live_shards", load(spark, data_dir, "tag_weights")
+    pin_weights(weights, folder)
     lines = load_stream(spark, data_dir, "feature_lines", files_per_batch)
-    records = features.match_weights(features.parse_features(lines), load(spark, data_dir, "tag_weights"))
+    records = features.match_weights(features.parse_features(lines), weights)
     gathered = clustered(records, *LAYER, "line_no")
     rows = gathered.selectExpr("wkt AS WKT", "weight AS BURN", *YEAR, "url_encode(tag) AS tag")
     options = {"path": f"{folder}/csv", "header": True, "escape": '"'}

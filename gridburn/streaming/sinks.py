@@ -5,13 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from gridburn.runtime import materialize
+from gridburn.runtime import materialize, scratch_scope
 from gridburn.sources.store import UnitTable
 
 Step = Callable[[DataFrame], DataFrame]
 
-_COMMITS_PER_COMPACTION = 32
-
 
 def run(writer: DataStreamWriter, checkpoint: str, follow: bool) -> None:
     """Process the files that have arrived and return; with `follow`, keep waiting for more."""
@@ -23,11 +21,13 @@ def upsert_stream(stream: DataFrame, table: UnitTable, summarise: Step, merge: S
     """Keep `table` equal to the summary of everything that the stream has delivered, and read it.
 
     `summarise` turns a batch into rows of the table, and `merge` unites rows with the same key. The
-    table is the only state, so no row is ever too late and nothing grows in executor memory.
+    table is the only state, so no row is ever too late and nothing grows in executor memory. Each
+    unit has folders of its own, so a batch reads and rewrites only the units that it touches.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(table, summarise(batch), merge, batch_id)
+        with scratch_scope(table.spark):
+            upsert_batch(table, summarise(batch), merge, batch_id)
 
     run(stream.writeStream.foreachBatch(on_batch), f"{table.path}/checkpoint", follow)
     return table.read() if table.version else summarise(table.spark.createDataFrame([], stream.schema))
@@ -39,10 +39,9 @@ def upsert_batch(table: UnitTable, rows: DataFrame, merge: Step, batch_id: int)
     The batch id is committed with them, so a batch that is replayed after a stop is recognised.
     """
     if not table.version:
-        table.replace(rows, batch_id=batch_id)
+        table.replace(rows.hint("rebalance", *table.unit), batch_id=batch_id)
     elif batch_id > table.properties["batch_id"]:
         arrived = materialize(rows)
         touched = arrived.select(*table.unit).distinct()
-        table.replace(merge(table.read(touched).unionByName(arrived)), touched, batch_id=batch_id)
-        if table.version % _COMMITS_PER_COMPACTION == 0:
-            table.compact()
+        merged = merge(table.read(touched).unionByName(arrived))
+        table.replace(merged.hint("rebalance", *table.unit), touched, batch_id=batch_id)

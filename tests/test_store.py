@@ -70,3 +70,24 @@ def test_scratch_goes_to_the_shared_folder_and_only_scratch_is_discarded(spark,
     assert all(str(tmp_path) in path for path in stored.inputFiles())
     runtime.discard_scratch(spark)
     assert [path.name for path in files_under(tmp_path)] == ["someone else's"]
+
+
+def test_an_operator_keeps_its_result_and_frees_its_steps(spark):
+    steps = []
+
+    @runtime.materialized
+    def doubled(rows):
+        stored = runtime.materialize(rows)
+        steps.extend(stored.inputFiles())
+        return stored.selectExpr("id * 2 AS id")
+
+    assert_same_rows(doubled(spark.range(2)), [(0,), (2,)])
+    assert steps and not any(map(files.exists_in_task, steps))
+
+
+def test_a_work_folder_is_discarded_only_by_the_run_that_made_it(spark, tmp_path):
+    maker, later_run = (runtime.WorkFolder(spark, str(tmp_path), "inputs") for _ in range(2))
+    later_run.discard()
+    assert len(list(tmp_path.iterdir())) == 1
+    maker.discard()
+    assert not list(tmp_path.iterdir())

@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gridburn.plans import history
+from gridburn.runtime import shared_folder
 from gridburn.sources.store import UnitTable
 from gridburn.streaming import jobs, sinks
 from tests import odd_rows
 from tests.model import text
-from tests.support import assert_same_rows, stop_before_commit, write_tables
+from tests.support import assert_same_rows, files_under, stop_before_commit, write_tables
 
 STREAMS = [
     (jobs.stream_infrastructure_index, "feature_lines", text.infrastructure_index),
@@ -56,3 +58,36 @@ def test_streamed_shards_have_a_header_and_respect_their_size(spark, tmp_path):
     shards = [path.read_text().splitlines() for path in (tmp_path / "out").rglob("part-*.csv")]
     assert all(shard[0] == "WKT,BURN" and len(shard) <= 4 for shard in shards)
     assert [record for shard in shards for record in shard[1:]] == ['"LINESTRING(1 2,3 4)",5'] * 7
+
+
+def test_a_batch_reads_and_writes_only_its_region_and_leaves_no_scratch(spark, tmp_path):
+    def deliver(*lines):
+        write_tables(tmp_path, feature_lines=[(0, 2024, "a", line, None) for line in lines])
+        return jobs.stream_infrastructure_index(spark, str(tmp_path), str(tmp_path / "out"))
+
+    def data_files():
+        return set((tmp_path / "out/live_index/data").rglob("*.parquet"))
+
+    write_tables(tmp_path, tag_weights=odd_rows.WEIGHTS)
+    scratch = files_under(shared_folder(spark).removeprefix("file:"))
+    deliver("POINT(-179 87) road=street", "POINT(100 0) road=street")
+    before = data_files()
+    elsewhere = {path: path.read_bytes() for path in before if "region=1" not in path.parts}
+    # For the next batch, the test makes the files of the other region unreadable.
+    for path in elsewhere:
+        path.write_bytes(b"damaged")
+    deliver("POINT(-179 87) rail=main")
+    assert elsewhere and {path.parent.name for path in data_files() - before} == {"region=1"}
+    assert files_under(shared_folder(spark).removeprefix("file:")) == scratch
+    for path, content in elsewhere.items():
+        path.write_bytes(content)
+    assert_same_rows(deliver().select("total", "layer_count"), [(17, 2), (5, 1)])
+
+
+@pytest.mark.parametrize("job", [*(stream[0] for stream in STREAMS[:3]), history.update_index_incrementally])
+def test_other_weights_are_refused(spark, tmp_path, job):
+    write_tables(tmp_path, tag_weights=[("a=b", 1, None)], feature_lines=[(1, 2024, "a", "POINT(1 2) a=b", None)])
+    job(spark, str(tmp_path), str(tmp_path / "out"))
+    changed = write_tables(tmp_path / "changed", tag_weights=[("a=b", 2, None)], feature_lines=[])
+    with pytest.raises(ValueError, match="other weights"):
+        job(spark, changed.folder, str(tmp_path / "out"))
