@@ -16,6 +16,7 @@ from gridburn.plans import (
     rasters,
     requests,
     snapshots,
+    stages,
     text,
     yearly,
 )
@@ -23,6 +24,7 @@ from gridburn.streaming import jobs as streams
 
 _MODULES = (
     yearly,
+    stages,
     index,
     snapshots,
     entities,
