@@ -1,19 +1,33 @@
 """The paths that only large or skewed data takes, forced by small thresholds."""
 
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridburn.grid import STANDARD_GRID, Grid
-from gridburn.operators import components, joins, layers, networks, patches, shards, strips
+from gridburn.jobs import JOBS
+from gridburn.operators import (
+    components,
+    entities,
+    features,
+    joins,
+    layers,
+    learning,
+    networks,
+    patches,
+    rasterize,
+    shards,
+    strips,
+)
 from gridburn.plans import common
 from gridburn.runtime import task_count
-from gridburn.sources import files
+from gridburn.sources.listing import list_files
 from gridburn.sources.tables import SCHEMAS
 from tests.model import maps, rasters
 from tests.model.text import grouped
-from tests.support import assert_same_rows, rows_of, session_settings
+from tests.support import assert_same_rows, rows_of, session_settings, write_tables
 
 SHUFFLE_EVERYTHING = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -55,7 +69,7 @@ def test_a_long_list_is_joined_with_the_same_result(spark, max_rows):
 def test_small_tables_get_few_tasks_but_a_short_list_of_files_does_not(spark, built):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
         assert task_count(common.load_pixels(spark, built.folder)) == spark.sparkContext.defaultParallelism
-        assert task_count(files.list_files(spark, built.folder, (".parquet",))) == 5000
+        assert task_count(list_files(spark, built.folder, (".parquet",))) == 5000
 
 
 def test_one_huge_tag_is_numbered_in_many_tasks(spark):
@@ -66,7 +80,39 @@ def test_one_huge_tag_is_numbered_in_many_tasks(spark):
         assert largest_share(numbered) < 0.3
 
 
-def test_one_large_polygon_is_expanded_in_many_tasks(spark):
+def circle(vertices):
+    return [(math.cos(2 * math.pi * n / vertices), math.sin(2 * math.pi * n / vertices)) for n in range(vertices)]
+
+
+def assert_is_a_disc_filled_by_many_tasks(drawn):
+    sizes = [row[1] for row in drawn.groupBy(F.spark_partition_id()).agg(F.sum(F.bit_count("mask"))).collect()]
+    radius = 1 / STANDARD_GRID.res
+    # The cells that touch a convex shape cover its area, plus its width and height, plus one.
+    assert sum(sizes) == pytest.approx(math.pi * radius**2 + 4 * radius + 1, abs=150)
+    assert max(sizes) / sum(sizes) < 0.2
+
+
+def test_a_polygon_of_many_vertices_is_filled_by_many_tasks(spark):
+    ring = ",".join(f"{x} {y}" for x, y in [*circle(100_000), (1.0, 0.0)])
+    shapes = features.decode_wkt(spark.createDataFrame([(f"POLYGON(({ring}))",)] * 2, "wkt string"))
+    assert_is_a_disc_filled_by_many_tasks(rasterize.burn(rasterize.on_grid(shapes, STANDARD_GRID), []))
+
+
+def test_a_relation_is_drawn_without_gathering_its_positions(spark, tmp_path):
+    tables = write_tables(
+        tmp_path,
+        map_nodes=[(n, *place, None) for n, place in enumerate(circle(100_000))],
+        map_ways=[(n, [(500 * n + k) % 100_000 for k in range(501)][:: (-1) ** n], None) for n in range(200)],
+        map_relations=[(1, [("way", n, "") for n in range(200)], {"type": "boundary", "zone": "park"})],
+    )
+    assembly = entities.assemble(entities.want(common.load_map(spark, tables.folder), relations="true"))
+    shapes = entities.entity_shapes(assembly, spark.sql("SELECT 'zone=park' AS tag, 3 AS weight"))
+    assert "double" not in assembly.areas.schema.simpleString()
+    assert shapes.selectExpr("max(size(flatten(flatten(parts.paths).lons)))").first()[0] == 501
+    assert_is_a_disc_filled_by_many_tasks(layers.draw_layers(shapes, STANDARD_GRID, []))
+
+
+def test_full_strips_are_expanded_in_many_tasks(spark):
     sparse_then_full = spark.range(20_000).selectExpr(
         "id AS cell_row", "0L AS strip", "IF(id < 18000, 5L, -1L) AS mask"
     )
@@ -81,7 +127,57 @@ def test_the_index_plan_stays_in_the_jvm_and_shuffles_only_strips(spark, built,
     assert not any(word in plan for word in ("Python", "Arrow", "Cartesian", "NestedLoop", "SortMergeJoin"))
     assert "ReadSchema: struct<line_no:bigint,snapshot_year:int,line:string>" in plan
     shuffles = [line for line in plan.splitlines() if "Exchange hash" in line and "line_no" not in line]
-    assert len(shuffles) == 2 and all("strip" in line and "cell_col" not in line for line in shuffles)
+    assert len(shuffles) == 3 and all("cell_row" in line and "cell_col" not in line for line in shuffles)
+
+
+def test_only_the_content_of_picked_snapshots_is_scanned(spark, built, capsys, monkeypatch):
+    plans = []
+    monkeypatch.setattr(common, "materialize", lambda rows: plans.append(plan_of(rows, capsys)) or rows)
+    common.verify_snapshots(spark, built.folder, 2024)
+    assert "PushedFilters: [IsNotNull(url), EqualTo(url,m/2024.pbf)]" in plans[0]
+
+
+def test_a_tree_of_files_is_listed_by_many_tasks(spark, tmp_path):
+    paths = [tmp_path / f"{n % 3}" / f"_tile:{n}" / name for n in range(60) for name in ("a.tif", ".b.tif", "c.txt")]
+    for size, path in enumerate(paths):
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(bytes(size))
+    listed = list_files(spark, str(tmp_path), (".tif",))
+    assert_same_rows(listed, [(f"file:{path}", size) for size, path in enumerate(paths) if path.suffix == ".tif"])
+    assert largest_share(listed) < 0.7
+
+
+@pytest.mark.parametrize("name", ["road_network_components", "infrastructure_patches", "enclosed_empty_patches"])
+def test_component_jobs_give_the_same_rows_in_several_passes(spark, tmp_path, monkeypatch, name):
+    rows, passes, one_pass = range(1500), [], components.connected_components
+
+    def in_small_tasks(edges, edges_per_task=None, seed=0):
+        passes.append(seed)
+        return one_pass(edges, 8, seed)
+
+    for module in (components, networks, patches):
+        monkeypatch.setattr(module, "connected_components", in_small_tasks)
+    ladder = [(row, col) for row in rows for col in range(13) if col % 2 == 0 or row % 700 == 0]
+    tables = write_tables(
+        tmp_path,
+        tile_pixels=[("a=b", 2024, 1, 1, row + 1, col + 1, 2, None) for row, col in ladder],
+        map_ways=[(n, [n * 7 % 40, n * 7 % 40 + (n % 13 > 0)], {"road": "street"}) for n in range(40)],
+        tag_weights=[("road=street", 1, None)],
+    )
+    assert_same_rows(JOBS[name](spark, tables.folder), getattr(maps if "road" in name else rasters, name)(tables))
+    assert len(passes) > 1
+
+
+def test_blocks_with_keys_of_their_own_are_clustered_beyond_the_starting_sample(spark):
+    cells = spark.range(5000).selectExpr(
+        "id div 100 * 256 AS cell_row",
+        "id % 100 * 256 AS cell_col",
+        "stack(2, concat('kind', id % 4, '=x'), 9, concat('own', id, '=x'), 1) AS (tag, layer_value)",
+    )
+    blocks, _ = learning.cluster_blocks(cells, clusters=4, seed=1)
+    kinds = blocks.groupBy("cluster", F.col("block_col") % 4).agg(F.count("*"), F.min("distance"), F.max("distance"))
+    distance = pytest.approx(0.1 * math.sqrt(1249 / 1250))
+    assert [row[2:] for row in kinds.collect()] == [(1250, distance, distance)] * 4
 
 
 def test_components_of_a_long_path_a_hub_and_scattered_edges(spark):
@@ -113,3 +209,22 @@ def test_a_deep_cycle_of_relations_is_followed_to_its_end(spark):
     relations = spark.createDataFrame([(n, listed, None) for n, listed in enumerate(members)], SCHEMAS["map_relations"])
     found = networks.nested_ways(relations, spark.range(2).toDF("way_id"))
     assert_same_rows(found, [(n, 1, 70 - n) for n in range(70)])
+
+
+def test_long_chains_and_hubs_of_relations_store_no_closure(spark, monkeypatch):
+    sizes, store = [], networks.materialize
+
+    def store_and_count(rows):
+        sizes.append((stored := store(rows)).count())
+        return stored
+
+    monkeypatch.setattr(networks, "materialize", store_and_count)
+    chain = {n: [("relation", n + 1)] for n in range(1999)} | {1999: [("way", 1)]}
+    hub = {0: [("relation", n) for n in range(1, 1000)]}
+    hub |= {n: [("way", 1) if n < 1000 else ("relation", 0)] for n in range(1, 2000)}
+    for graph, depths in [(chain, range(2000, 0, -1)), (hub, [2] + [1] * 999 + [3] * 1000)]:
+        rows = [(n, [(*member, "") for member in members], None) for n, members in graph.items()]
+        relations = spark.createDataFrame(rows, SCHEMAS["map_relations"])
+        found = networks.nested_ways(relations, spark.range(2).toDF("way_id"))
+        assert_same_rows(found, [(n, 1, depth) for n, depth in enumerate(depths)])
+    assert max(sizes) <= 2000
