@@ -27,7 +27,8 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A shortened text gets its new `n_chars`. One that came in null or empty stays.
     """
-    edited = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("document")))
+    other_columns = F.struct("*").withField("text", F.lit("")).alias("document")
+    edited = remove_repeated_lines(docs.select("doc_id", "text", other_columns))
     untouched = F.col("removed_lines") == 0
     results = {"text": F.col("text")}
     if "n_chars" in docs.columns:
