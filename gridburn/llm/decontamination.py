@@ -133,12 +133,9 @@ def _verified(hits: DataFrame, scheme: SeedScheme) -> DataFrame:
         "greatest(first_hit - width + 1, 0, -shift) AS earliest",
         "least(last_hit, size(words) - width, size(doc_words) - shift - width) AS latest",
     )
-    matching_windows = """
-        filter(
-            if(earliest <= latest, sequence(earliest, latest), array()),
-            start -> size(filter(sequence(start, start + width - 1), n -> words[n] != doc_words[n + shift])) <= tolerance
-        )
-    """
+    substitutions = "size(filter(sequence(start, start + width - 1), n -> words[n] != doc_words[n + shift]))"
+    windows = "if(earliest <= latest, sequence(earliest, latest), array())"
+    matching_windows = f"filter({windows}, start -> {substitutions} <= tolerance)"
     matched = bounded.withColumn("starts", F.explode(F.array(F.expr(matching_windows)))).where("size(starts) > 0")
     covered = "array_distinct(flatten(transform(starts, start -> sequence(start, start + width - 1))))"
     return matched.select(

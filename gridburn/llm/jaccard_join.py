@@ -67,7 +67,9 @@ def similarity_components(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
     """The first row, unchanged, of each of the `similarity_components`.
 
     Documents without words all stay. Of rows with the same id and text, the one whose other
@@ -151,7 +153,8 @@ def _answer(tallies: pa.Table) -> pa.Table:
     subsets, deletions = np.minimum(totals, 2**29).astype(np.int32).reshape(-1, 2).T
     shared = ((subsets > 0) & (subsets + deletions > 1))[signature]
     offsets = np.append(0, np.cumsum(shared)[np.cumsum(sizes) - 1]).astype(np.int32)
-    lists = {"slots": slots[shared] & ~1, "subsets": subsets[signature[shared]], "deletions": deletions[signature[shared]]}
+    answered = signature[shared]
+    lists = {"slots": slots[shared] & ~1, "subsets": subsets[answered], "deletions": deletions[answered]}
     columns = {name: pa.ListArray.from_arrays(offsets, values) for name, values in lists.items()}
     return pa.table({"bucket": tallies["bucket"], "chunk": tallies["chunk"], **columns}).filter(np.diff(offsets) > 0)
 

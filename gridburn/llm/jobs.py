@@ -41,8 +41,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load_documents(spark, data_dir).select("doc_id", "text")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     model = fit_toxicity(docs, load(spark, data_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= THRESHOLD).cast("int")
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:

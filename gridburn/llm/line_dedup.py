@@ -23,7 +23,9 @@ _PLACE = (*DOCUMENT_KEY, "position")
 _SEQUENCE = (*DOCUMENT_KEY, "sequence")
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, doublings: int = DOUBLINGS_PER_SORT) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_chars: int = MIN_CHARS, doublings: int = DOUBLINGS_PER_SORT
+) -> DataFrame:
     """Delete repeated runs of lines from `text`, and add `removed_lines` and `longest_repeat`.
 
     A run of one or more whole lines is deleted if it has at least `min_chars` characters and also
@@ -78,11 +80,12 @@ def _find_repeats(docs: DataFrame, min_chars: int, doublings: int) -> DataFrame:
 
     is_earliest = F.struct(*_PLACE) == F.col("earliest")
     copy = F.expr("if(seen_before >= shortest, sequence(position, position + seen_before - 1), null)")
+    deleted = F.array_distinct(F.flatten(F.collect_list(copy)))
     return (
         join_hot_keys(suffixes, verdicts, ["rank"], _PLACE)
         .withColumn("seen_before", F.when(is_earliest, F.col("new_from") - 1).otherwise(F.col("longest")))
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.array_distinct(F.flatten(F.collect_list(copy))).alias("deleted"), F.max("repeat").alias("longest_repeat"))
+        .agg(deleted.alias("deleted"), F.max("repeat").alias("longest_repeat"))
     )
 
 

@@ -75,7 +75,8 @@ def _outside_main_component(seats: DataFrame, components: DataFrame) -> DataFram
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "item")))
     sizes = labelled.groupBy("pool", "component").count()
     mains = sizes.groupBy("pool").agg(F.expr("max(struct(count, component)).component AS main"))
-    grids = "CASE WHEN probing THEN array(int(component = main)) WHEN component = main THEN array(0) ELSE array(0, 1) END"
+    grids = """CASE WHEN probing THEN array(int(component = main))
+                    WHEN component = main THEN array(0) ELSE array(0, 1) END"""
     return join_hot_keys(labelled, mains, ["pool"], ["item"]).selectExpr(
         "pool", f"explode({grids}) AS grid", "item", "weight", "probing"
     )

@@ -92,7 +92,8 @@ class PigeonholeScheme:
             free_steps = np.count_nonzero(steps == 0)
             needed = self.most_different(size, min(size, _top_of(band))) + 1
             if free_steps < needed:
-                allowance = np.bincount(np.argsort(steps, kind="stable")[:needed] % len(subsets), minlength=len(subsets))
+                taken = np.argsort(steps, kind="stable")[:needed]
+                allowance = np.bincount(taken % len(subsets), minlength=len(subsets))
                 probes += [
                     subsets[(allowance >= 1) & (equal > 0)],
                     subsets[(allowance == 2) & (longer > 0)] | DELETION,

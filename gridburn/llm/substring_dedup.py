@@ -169,8 +169,9 @@ def _similar_paragraphs(paragraphs: DataFrame, texts: DataFrame, threshold: Frac
     items = materialize(paragraphs.dropDuplicates(list(_DIGEST)).withColumn("item", F.monotonically_increasing_id()))
     banded = items.select("item", F.explode("band_keys").alias("key"))
     collisions = materialize(banded.groupBy("key").count().where("count > 1").select("key"))
-    colliding = join_hot_keys(banded, collisions, ["key"], ["item"]).groupBy("item").agg(F.collect_list("key").alias("keys"))
-    wanted = items.join(colliding, "item").groupBy(*DOCUMENT_KEY).agg(F.expr("collect_list(struct(item, start, end, keys))"))
+    shared_keys = join_hot_keys(banded, collisions, ["key"], ["item"])
+    colliding = items.join(shared_keys.groupBy("item").agg(F.collect_list("key").alias("keys")), "item")
+    wanted = colliding.groupBy(*DOCUMENT_KEY).agg(F.expr("collect_list(struct(item, start, end, keys)) AS paragraphs"))
 
     sources = texts.dropDuplicates(list(DOCUMENT_KEY)).join(wanted, list(DOCUMENT_KEY)).drop(*DOCUMENT_KEY)
     sets = materialize(map_rows(sources, _shingle_sets, "item bigint, tokens array<bigint>, keys array<bigint>"))

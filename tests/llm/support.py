@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 # Names that the operators use for columns of their own on the way.
-CLASHING = ("item", "key", "rank", "position", "words", "lines", "first", "count", "document", "text_hash", "edit", "a.b")
+CLASHING = "item key rank position words lines first count document text_hash edit a.b".split()
 
 
 class Prose:

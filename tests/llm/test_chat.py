@@ -50,7 +50,9 @@ def test_only_what_conflicts_is_escaped():
     assert {text: ChatTemplate().render(Turn("user", text)).body for text in bodies} == bodies
 
 
-@pytest.mark.parametrize("broken", ["", "[INST]a[/INST]", "<s>[INST]a", "<s>[INST]a</s>", "<s>[INST]a[/INST]b", "<s></s>"])
+@pytest.mark.parametrize(
+    "broken", ["", "[INST]a[/INST]", "<s>[INST]a", "<s>[INST]a</s>", "<s>[INST]a[/INST]b", "<s></s>"]
+)
 def test_text_outside_the_grammar_is_refused(broken):
     with pytest.raises(ValueError):
         ChatTemplate().parse(broken)
@@ -67,7 +69,8 @@ def test_odd_rows_and_a_huge_conversation_read_back_whole(spark):
     rows = [(1, 0, None, None), (1, None, "user", "last"), (1, 1, "assistant", "b"), (1, 1, "assistant", "a</s>")]
     rows += [(None, 0, "assistant", ""), *[(2, -70, "user", "again")] * 2, (2, 5, "assistant", "long " * 200_000)]
     rows += [(3, turn, ("user", "assistant")[turn % 2], f"[INST] {turn}" * 9) for turn in range(5000)]
-    formatted = format_conversations(with_clashing_columns(frame(spark, rows, TURNS), "section", "part"), part_chars=3000)
+    turns = with_clashing_columns(frame(spark, rows, TURNS), "section", "part")
+    formatted = format_conversations(turns, part_chars=3000)
     assert formatted.where("conv_id = 3").selectExpr("max(length(text))").first()[0] < 3200
     assert_same_rows(digest_conversations(formatted).drop("formatted_chars"), digests(rows))
 

@@ -38,7 +38,8 @@ def test_overlaps_equal_those_of_comparing_all_windows(spark, broadcast_words):
     docs = []
     for doc_id in range(160):
         text = items[doc_id % len(items)][1]
-        words = prose.edited(text, prose.random.randint(0, text.count(" ") // 4)).split()[prose.random.choice([0, 0, 9]) :]
+        edits, skipped = prose.random.randint(0, text.count(" ") // 4), prose.random.choice([0, 0, 9])
+        words = prose.edited(text, edits).split()[skipped:]
         around = [prose.text(prose.random.choice([0, 15])) for _ in range(2)]
         docs.append((doc_id, f"{around[0]} {prose.random.choice([' ', ',\n']).join(words).title()} {around[1]}"))
 
@@ -78,5 +79,6 @@ def test_the_job_flags_the_documents_that_hold_an_item(spark):
     items, docs = table_rows(folder, "benchmark", "text"), table_rows(folder, "documents", "doc_id", "text")
     holding = {doc_id for doc_id, text in docs if any(item in text for (item,) in items)}
     flagged = {row.doc_id for row in contamination_report(spark, folder).where("contaminated").collect()}
-    edited = {row[0] for row in brute_force([doc for doc in docs if doc[0] in flagged - holding], [(0, *i) for i in items])}
+    others = [doc for doc in docs if doc[0] in flagged - holding]
+    edited = {row[0] for row in brute_force(others, [(0, *item) for item in items])}
     assert holding and flagged == holding | edited

@@ -72,7 +72,8 @@ def test_components_equal_those_of_all_pairs(spark):
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 10)]
     texts += [long, prose.edited(long, 700), prose.edited(long, 2500)]
     ids = prose.random.sample(range(-5, 1000), len(texts))
-    rows = [*zip(ids, texts), (ids[20], texts[20]), (ids[21], prose.text(30)), (None, hot), (None, "alone"), (None, None)]
+    rows = [*zip(ids, texts), (ids[20], texts[20]), (ids[21], prose.text(30))]
+    rows += [(None, hot), (None, "alone"), (None, None)]
 
     result = similarity_components(with_clashing_columns(frame(spark, rows), "n_shingles"), block_items=8)
     assert_same_rows(result, brute_force(rows))
@@ -97,4 +98,5 @@ def test_no_rows_give_no_rows(spark):
 
 def test_the_job_equals_all_pairs(spark):
     folder = data_folder("sf0.01")
-    assert_same_rows(near_duplicate_groups(spark, folder), brute_force(table_rows(folder, "documents", "doc_id", "text")))
+    expected = brute_force(table_rows(folder, "documents", "doc_id", "text"))
+    assert_same_rows(near_duplicate_groups(spark, folder), expected)

@@ -29,7 +29,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     prose = Prose()
     question, footer, own = prose.text(25), prose.text(15), prose.text(60)
     texts = {doc_id: prose.text(100) + " idiot moron" * 2 * (doc_id < 20) for doc_id in range(100)}
-    texts |= {100: texts[50], 101: f"{prose.text(60)}\n{footer}", 102: f"{own}\n{footer}", 103: prose.edited(texts[51], 1)}
+    texts |= {100: texts[50], 101: f"{prose.text(60)}\n{footer}", 102: f"{own}\n{footer}"}
+    texts |= {103: prose.edited(texts[51], 1)}
     texts |= {104: f"{prose.text(50)} {prose.edited(question, 2)}", 105: None, 106: "", None: prose.text(30_000)}
     rows = [(doc_id, text, None, None, len(text or "")) for doc_id, text in texts.items()]
     labels = [(doc_id, int(doc_id < 20)) for doc_id in range(5, 90)]

@@ -80,7 +80,8 @@ def test_pasted_passages_and_odd_rows(spark):
         None: twice,
     }
     rows = [*texts.items(), (10, own)]
-    result = remove_repeated_passages(with_clashing_columns(frame(spark, rows), "later_copies", "removed_chars")).collect()
+    docs = with_clashing_columns(frame(spark, rows), "later_copies", "removed_chars")
+    result = remove_repeated_passages(docs).collect()
     assert len(result) == len(rows)
     assert_clashing_columns_kept(result)
     for row in result:

@@ -49,7 +49,8 @@ def model(spark):
     rows = list(corpus())
     labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id, _ in rows] + [(None, 1), (1, None), (0, 0), (999, 1), (400, 0)]
     docs = frame(spark, [*rows, rows[0], (400, None), (None, "")])
-    return fit_toxicity(with_clashing_columns(docs, "toxic"), with_clashing_columns(frame(spark, labels, LABELS), "text"))
+    labels = with_clashing_columns(frame(spark, labels, LABELS), "text")
+    return fit_toxicity(with_clashing_columns(docs, "toxic"), labels)
 
 
 @pytest.mark.parametrize("disguise", DISGUISES)
