@@ -30,6 +30,8 @@ SEPARATORS = ".-_*/~'"
 SUBSTITUTION_COST = 1.5
 SEPARATOR_COST = 1.0
 REPETITION_COST = 1.0
+# A letter that stands just twice is far more often spelt that way.
+DOUBLING_COST = 4.0
 
 # The model's alphabet is white space, a to z, any digit, any other sign, and three classes of other letters.
 _ALPHABET = 32
@@ -119,13 +121,13 @@ class CharacterModel:
 
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
     """The readings of each character with their channel costs. The empty reading drops it."""
-    padded = f" {stretch} "
-    for before, char, after in zip(padded, padded[1:], padded[2:]):
+    padded = f"  {stretch} "
+    for earlier, before, char, after in zip(padded, padded[1:], padded[2:], padded[3:]):
         readings = [(char, _COST_WITHIN_CLASS if _symbol(char) >= _DIGIT else 0.0)]
         if char != before or char != after:
             readings += [(letter, SUBSTITUTION_COST) for letter in LOOK_ALIKES.get(char, "")]
         if char == before:
-            readings.append(("", REPETITION_COST))
+            readings.append(("", REPETITION_COST if char in (earlier, after) else DOUBLING_COST))
         elif (char == " " or char in SEPARATORS) and " " not in (before, after):
             readings.append(("", SEPARATOR_COST))
         yield readings

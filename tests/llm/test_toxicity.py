@@ -58,6 +58,11 @@ def test_disguises_are_undone(characters, disguise):
     assert characters.restore(f"{disguise} kamo {disguise}\ntilan") == "{0} kamo {0}\ntilan".format(DISGUISES[disguise])
 
 
+def test_a_double_letter_survives_although_the_single_one_is_commoner():
+    characters = CharacterModel(count_ngrams(["les " * 200, "worthless " * 20]))
+    assert characters.restore("w0rthl3ss") == "worthless"
+
+
 def test_plain_text_is_only_put_in_lower_case(characters):
     text = "Kamo, tilan in 1984.\n\nVesor réßu!  Pedo? "
     assert characters.restore(text) == text.lower()
