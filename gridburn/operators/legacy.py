@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridburn.functions import names
+from gridburn.functions.geometry import POINT
 from gridburn.grid import CELL, Grid
-from gridburn.operators.features import decode_wkt, listed_tags, match_weights, parse_features, weighted_shapes
+from gridburn.operators.features import listed_tags, match_weights, parse_features, weighted_shapes
 from gridburn.operators.joins import broadcast_if_small
 from gridburn.operators.layers import LAYER, YEAR, draw_layers, sum_strips
 from gridburn.operators.strips import gather, keep_largest, sum_per_cell
@@ -19,10 +20,16 @@ from gridburn.runtime import materialize
 
 
 def legacy_index(lines: DataFrame, weights: DataFrame, grid: Grid) -> DataFrame:
-    """The `total` and `layer_count` per year and cell of feature lines, with both quirks."""
-    records = match_weights(parse_features(lines, legacy=True), weights)
-    strips = materialize(draw_layers(decode_wkt(records), grid))
-    return sum_strips(absorb_layers(strips, records, weights))
+    """The `total` and `layer_count` per year and cell of feature lines, with both quirks.
+
+    Each record also draws the grid's corner with a null weight. That leaves one marker strip for
+    every layer that exists, even one without cells, so the text is parsed only once.
+    """
+    corner = f"struct(array({grid.west!r}D) AS lons, array({grid.north!r}D) AS lats)"
+    marker = f"struct(array(named_struct('dim', {POINT}, 'paths', array({corner}))) AS parts, int(NULL) AS weight)"
+    shapes = weighted_shapes(lines, weights, legacy=True)
+    drawn = materialize(draw_layers(shapes.selectExpr(*LAYER, f"inline(array(struct(parts, weight), {marker}))"), grid))
+    return sum_strips(absorb_layers(drawn.where("weight IS NOT NULL"), drawn.where("weight IS NULL"), weights))
 
 
 def absorb_layers(strips: DataFrame, records: DataFrame, weights: DataFrame, keys: Sequence[str] = YEAR) -> DataFrame:
