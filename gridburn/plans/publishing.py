@@ -40,16 +40,18 @@ def publish_rasters(
     out_dir: str | None = None,
     store_dir: str | None = None,
     merged_only: bool = False,
+    levels: int = 0,
     grid: Grid = STANDARD_GRID,
 ) -> DataFrame:
     """Publish the totals and, unless `merged_only`, the tag layers that neither catalog nor store has.
 
     One row per attempted asset, imported or failed. The rows are added to each year's manifest in
     the store. An id under which the store holds other cells is left alone and reported as failed.
+    Each asset gets `levels` of mean overviews.
     """
     store = AssetStore(spark, store_dir or f"{output_folder(spark, out_dir)}/store")
-    attempted = _publish_layers(store, data_dir, grid, merged_only, 0).where("NOT was_held OR status <> 'imported'")
-    return attempted.drop("source_id", "was_held")
+    outcomes = _publish_layers(store, data_dir, grid, merged_only, levels)
+    return outcomes.where("NOT was_held OR status <> 'imported'").drop("source_id", "was_held")
 
 
 def publish_asset_pyramids(
@@ -80,4 +82,4 @@ def _publish_layers(store: AssetStore, data_dir: str, grid: Grid, merged_only: b
     rasters = merged.groupingSets([LAYER, YEAR], *LAYER).agg(checksum)
     named = assets.name_assets(rasters.withColumn("res_m", F.lit(grid.res_m)))
     due = assets.to_publish(named, load(store.spark, data_dir, "asset_catalog"), merged_only)
-    return store.publish_cells(due, assets.asset_cells(merged, layers.sum_layers(merged)), grid, "tile pixels", levels)
+    return store.publish(due, assets.asset_cells(merged, layers.sum_layers(merged)), grid, "tile pixels", levels)

@@ -113,7 +113,7 @@ def publish_stage(
     cells = assets.asset_cells(merged.read(), total.read())
     known = {"res_m": F.lit(grid.res_m), "source_id": F.lit(total.properties["source_id"])}
     named = assets.first_per_id(assets.name_assets(cells.select(*LAYER).distinct().withColumns(known)))
-    return AssetStore(spark, store_dir or f"{run_dir}/store").publish_cells(named, cells, grid, "stages", levels)
+    return AssetStore(spark, store_dir or f"{run_dir}/store").publish(named, cells, grid, "stages", levels)
 
 
 def index_from_folder(

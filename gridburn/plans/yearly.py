@@ -7,7 +7,7 @@ the decoded and weighted features.
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from gridburn.operators.strips import STRIP, cells_as_strips
 from gridburn.operators.years import in_years, years_of
 from gridburn.plans.common import load_downloads, verify_snapshots
 from gridburn.plans.text import SHARD_SIZE
-from gridburn.runtime import WorkFolder, literal_rows, materialized, output_folder, scratch_scope
+from gridburn.runtime import WorkFolder, literal_rows, materialize, materialized, output_folder, scratch_scope
 from gridburn.sources import files, geotiff
 from gridburn.sources import snapshots as scans
 from gridburn.sources.asset_store import AssetStore
@@ -53,6 +53,7 @@ def yearly_run(
     shard_size: int = SHARD_SIZE,
     merged_only: bool = False,
     legacy: bool = False,
+    levels: int = 0,
     cleanup: bool = False,
 ) -> DataFrame:
     """Verify, decode, rasterize and publish the snapshot of `year`, or of every requested year.
@@ -61,7 +62,8 @@ def yearly_run(
     if the catalog holds the asset, `withheld` under `merged_only`, `failed - <reason>`, or `imported`.
     Years that cannot be built are logged and reported with their reason. With `legacy` the
     rasters have the quirks of earlier releases, and the total is capped to a byte as theirs was.
-    With `cleanup`, a run in which every ready year succeeds removes the intermediates that it made.
+    Published assets get `levels` of mean overviews. With `cleanup`, a run in which every ready year
+    succeeds removes the intermediates that it made.
     """
     grid, out = Grid.covering(bounds, resolution, tile_deg), output_folder(spark, out_dir)
     verified, pieces = verify_snapshots(spark, data_dir, year)
@@ -75,7 +77,7 @@ def yearly_run(
     # A run that cleans up shares no stages with runs for other years.
     inputs = input_fingerprint(spark, data_dir, ["snapshot_listing", "snapshot_files", "tag_weights"], cleanup and year)
     weights, catalog = load(spark, data_dir, "tag_weights"), load(spark, data_dir, "asset_catalog")
-    run = _Run(spark, out, inputs, weights, catalog, grid, shard_size, merged_only, legacy, cleanup)
+    run = _Run(spark, out, inputs, weights, catalog, grid, shard_size, merged_only, legacy, levels, cleanup)
     return run.finish({pick.snapshot_year: pick.status for pick in picks}, snapshots.provenance(verified), scan)
 
 
@@ -125,6 +127,7 @@ def build_from_files(
     shard_size: int = SHARD_SIZE,
     merged_only: bool = False,
     legacy: bool = False,
+    levels: int = 0,
     cleanup: bool = False,
 ) -> DataFrame:
     """Run one year from a folder of PBF or bzip2 XML files and a JSON weight file, with no tables."""
@@ -145,8 +148,8 @@ def build_from_files(
 
     inputs = files.fingerprint(spark, [weights_file], source_id, cleanup and year)
     weights, catalog = read_weights(spark, weights_file), literal_rows(spark, [], SCHEMAS["asset_catalog"])
-    run = _Run(spark, out, inputs, weights, catalog, grid, shard_size, merged_only, legacy, cleanup, strict=True)
-    return run.finish({year: "missing" if listing.isEmpty() else "ready"}, provenance, scan)
+    run = _Run(spark, out, inputs, weights, catalog, grid, shard_size, merged_only, legacy, levels, cleanup)
+    return replace(run, strict=True).finish({year: "missing" if listing.isEmpty() else "ready"}, provenance, scan)
 
 
 @dataclass(frozen=True)
@@ -162,6 +165,7 @@ class _Run:
     shard_size: int
     merged_only: bool
     legacy: bool
+    levels: int
     cleanup: bool
     strict: bool = False
 
@@ -184,10 +188,10 @@ class _Run:
         undecodable = dict(scanned.where("kind = 'problem'").groupBy(*YEAR).agg(F.min("problem")).collect())
         self._report_unbuilt(not_ready | undecodable)
 
-        tiles = self._build(scanned, [year for year in ready if year not in undecodable], stages.path)
+        strips, tiles = self._build(scanned, [year for year in ready if year not in undecodable], stages.path)
         if not self.cleanup:
-            return self._publish(tiles, provenance, store)
-        result = materialized(self._publish)(tiles, provenance, store)
+            return self._publish(tiles, strips, provenance, store)
+        result = materialized(self._publish)(tiles, strips, provenance, store)
         if not undecodable and result.where("startswith(status, 'failed')").isEmpty():
             stages.discard()
         return result
@@ -200,8 +204,8 @@ class _Run:
         if self.strict and report:
             raise ValueError(f"cannot build {report}")
 
-    def _build(self, scanned: DataFrame, years: list[int], stages: str) -> DataFrame:
-        """Take decoded years as far as GeoTIFF files, and return one row per file."""
+    def _build(self, scanned: DataFrame, years: list[int], stages: str) -> tuple[DataFrame, DataFrame]:
+        """Take decoded years as far as GeoTIFF files, and return the layers' strips and one row per file."""
         on_grid = f"{stages}/{self.mode}/grid_{self.grid.res_m}m_{files.digest(self.grid)}"
         definition = self.grid.definition()
         with scratch_scope(self.spark):
@@ -209,10 +213,10 @@ class _Run:
                 years, lambda todo: self._weigh(scanned, todo)
             )
             strips = YearTable(self.spark, f"{on_grid}/layers").complete(
-                years, lambda todo: layers.draw_layers(in_years(shapes, todo), self.grid), grid=definition
+                years, lambda todo: self._draw(in_years(shapes, todo)), grid=definition
             )
-            return YearTable(self.spark, f"{on_grid}/tiles").complete(
-                years, lambda todo: self._export(in_years(strips, todo), shapes, on_grid), grid=definition
+            return strips, YearTable(self.spark, f"{on_grid}/tiles").complete(
+                years, lambda todo: self._export(in_years(strips, todo), on_grid), grid=definition
             )
 
     def _weigh(self, scanned: DataFrame, years: list[int]) -> DataFrame:
@@ -221,10 +225,12 @@ class _Run:
         YearTable(self.spark, f"{self.out}/dropped_entities", file_format="json").replace(assembly.dropped, years)
         return entities.entity_shapes(assembly, self.weights, self.legacy)
 
-    def _export(self, strips: DataFrame, shapes: DataFrame, folder: str) -> DataFrame:
+    def _draw(self, shapes: DataFrame) -> DataFrame:
+        strips = layers.draw_layers(shapes, self.grid)
+        return absorb_layers(materialize(strips), shapes, self.weights) if self.legacy else strips
+
+    def _export(self, strips: DataFrame, folder: str) -> DataFrame:
         """Tag layers have byte samples unless some weight needs more. Only a legacy total is ever capped."""
-        if self.legacy:
-            strips = absorb_layers(strips, shapes, self.weights)
         totals = cells_as_strips(layers.sum_strips(strips)).selectExpr(*YEAR, "NULL", *STRIP, "mask", "total")
         values = strips.selectExpr(*LAYER, *STRIP, "mask", "weight AS value").union(totals)
         has_heavy_tag = not self.weights.where(f"weight > {BYTE_MAX}").isEmpty()
@@ -234,7 +240,7 @@ class _Run:
         file_path = geotiff.tile_path(layer_folder, assets.file_name(F.col("tag"), F.lit(self.grid.res_m)))
         return geotiff.write_tiles(values, self.grid, LAYER, file_path, profile)
 
-    def _publish(self, tiles: DataFrame, provenance: DataFrame, store: AssetStore) -> DataFrame:
+    def _publish(self, tiles: DataFrame, strips: DataFrame, provenance: DataFrame, store: AssetStore) -> DataFrame:
         """Copy the assets that are new into the store, and describe all of them."""
         rasters = tiles.groupBy(*LAYER).agg(
             F.expr("sum(cell_count) AS cell_count"),
@@ -245,7 +251,11 @@ class _Run:
         sources = provenance.select(*YEAR, "source_id")
         due = assets.to_publish(named, self.catalog, self.merged_only).join(sources, list(YEAR))
         method = f"{self.mode}, weights {features.weights_digest(self.weights)}"
-        published = store.publish_files(due, tiles, self.grid, method)
+        totals = layers.sum_strips(strips)
+        if self.legacy:
+            totals = totals.withColumn("total", layers.narrow_to_byte())
+        cells = assets.asset_cells(layers.layer_cells(strips), totals)
+        published = store.publish(due, cells, self.grid, method, self.levels, tiles)
 
         skipped = self.catalog.selectExpr("asset_id", "'skipped'").distinct()
         return named.join(published.select("asset_id", "status").union(skipped), "asset_id", "left").selectExpr(

@@ -52,51 +52,49 @@ _MEANS = "coarse_row bigint, coarse_col bigint, mean_value double"
 _OVERVIEW_FILES = "asset_id string, level int, uri string, error string"
 _OVERVIEW_FILE_SIDE = 1 << 14
 
-# Takes the assets that are due, and gives a plan that writes their files, with one row per asset.
-Upload = Callable[[DataFrame], DataFrame]
-
 
 class AssetStore:
-    """Publishes `ASSET` rows, and reads assets and their records back.
-
-    Publishing returns one outcome per asset: `imported`, or `failed - <reason>`, which holds up no
-    other. An asset that is there already counts as imported, with `was_held`, only if it was made
-    from the same source, on the same cells and by the same `method`.
-    """
+    """Publishes rasters, and reads them and their records back."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = files.qualified(spark, folder)
 
-    def publish_cells(self, assets: DataFrame, cells: DataFrame, grid: Grid, method: str, levels: int = 0) -> DataFrame:
-        """Publish from cells with a year, `tag` and `value`, together with `levels` of mean overviews."""
+    def publish(
+        self,
+        assets: DataFrame,
+        cells: DataFrame,
+        grid: Grid,
+        method: str,
+        levels: int = 0,
+        tiles: DataFrame | None = None,
+    ) -> DataFrame:
+        """Publish `ASSET` rows from cells with a year, `tag` and `value`, with `levels` of mean overviews.
+
+        If `geotiff.write_tiles` has written those cells already, its `tiles` are copied. Each asset
+        gets the `status` `imported`, or `failed - <reason>`, which holds up no other. One that
+        `was_held` before counts as imported only if it was made from the same source, on the same
+        cells and by the same `method`.
+        """
         run = files.unique_name()
+        recipe = F.struct(
+            "source_id",
+            F.lit(files.digest(grid.placement)).alias("placement"),
+            F.lit(method).alias("method"),
+            F.lit(levels).alias("levels"),
+        )
+        checked = materialize(self._described(assets.select(*ASSET)))
+        due = broadcast_if_small(checked.where("held IS NULL").drop("held")).alias("asset")
+        due_cells = cells.alias("cell").join(due, _is_of_asset("cell")).select("asset.*", *CELL, "value")
+        uploads = self._write_tiles(due_cells, grid, run) if tiles is None else self._copy_tiles(tiles, due, run)
+        overviews = self._write_overviews(due_cells, grid, levels, run) if levels else None
+        announced = self._announce(_per_asset(uploads, overviews), grid, recipe)
+        outcomes = materialize(self._outcomes(announced, checked.where("held IS NOT NULL"), recipe))
 
-        def upload(due: DataFrame) -> DataFrame:
-            named = cells.alias("cell").join(broadcast_if_small(due).alias("asset"), _is_of_asset("cell"))
-            named = named.select("asset.*", *CELL, "value")
-            tile_path = geotiff.tile_path(self._path(run))
-            tiles = geotiff.write_tiles(named, grid, ASSET, tile_path, TRUE_TOTALS, keep_going=True)
-            return self._per_asset(tiles, self._write_overviews(named, grid, levels, run) if levels else None)
-
-        return self._publish(assets, upload, grid, method, levels, run)
-
-    def publish_files(self, assets: DataFrame, tiles: DataFrame, grid: Grid, method: str) -> DataFrame:
-        """Publish by copying the tiles from where `geotiff.write_tiles` put them."""
-        run = files.unique_name()
-
-        def upload(due: DataFrame) -> DataFrame:
-            named = tiles.alias("tile").join(due.alias("asset"), _is_of_asset("tile"))
-            copies = named.selectExpr(
-                "asset.*", "tile_no", "cell_count", "value_sum", "block_bytes", "file_path AS source"
-            )
-            return self._per_asset(
-                spread(copies, "source")
-                .withColumn("file_path", geotiff.tile_path(self._path(run)))
-                .withColumn("error", _file_action(_copy, "source", "file_path"))
-            )
-
-        return self._publish(assets, upload, grid, method, 0, run)
+        # A held asset lacks its record if the run that imported it stopped before it came this far.
+        news = outcomes.join(self._records("manifest", _MANIFEST), ["asset_id", "status"], "left_anti")
+        self._record(news.drop("was_held").withColumn("run", F.lit(run)), "manifest", F.lit(run))
+        return outcomes
 
     def record_provenance(self, snapshots: DataFrame) -> None:
         """Keep the record of each `snapshot_year` and `source_id`, unless the store has it."""
@@ -142,52 +140,33 @@ class AssetStore:
         document = _file_action(_read_if_present, self._path("asset.json"))
         return assets.withColumn("held", F.from_json(document, _DESCRIPTION))
 
-    def _publish(self, assets: DataFrame, upload: Upload, grid: Grid, method: str, levels: int, run: str) -> DataFrame:
-        recipe = F.struct(
-            "source_id",
-            F.lit(files.digest(grid.placement)).alias("placement"),
-            F.lit(method).alias("method"),
-            F.lit(levels).alias("levels"),
-        )
-        checked = materialize(self._described(assets.select(*ASSET)))
-        announced = self._announce(upload(checked.where("held IS NULL").drop("held")), grid, recipe)
-        conflict = "the store holds a raster with another source, grid or method under this id"
-        held = checked.where("held IS NOT NULL").select(
-            *ASSET,
-            F.when(~F.col("held.recipe").eqNullSafe(recipe), conflict).alias("error"),
-            "held.cell_count",
-            "held.value_sum",
+    def _write_tiles(self, cells: DataFrame, grid: Grid, run: str) -> DataFrame:
+        return geotiff.write_tiles(cells, grid, ASSET, geotiff.tile_path(self._path(run)), TRUE_TOTALS, keep_going=True)
+
+    def _copy_tiles(self, tiles: DataFrame, due: DataFrame, run: str) -> DataFrame:
+        copies = tiles.alias("tile").join(due, _is_of_asset("tile")).selectExpr(
+            "asset.*", "tile_no", "cell_count", "value_sum", "block_bytes", "file_path AS source"
         )
-        outcomes = materialize(
-            announced.withColumn("was_held", F.lit(False))
-            .unionByName(held.withColumn("was_held", F.lit(True)))
-            .withColumn("uri", self._path())
-            .selectExpr(
-                *ASSET,
-                "IF(error IS NULL, 1, NULL) AS bands",
-                "coalesce(concat('failed - ', error), 'imported') AS status",
-                "IF(error IS NULL, cell_count, NULL) AS cell_count",
-                "IF(error IS NULL, value_sum, NULL) AS value_sum",
-                "uri",
-                "was_held",
-            )
+        return (
+            spread(copies, "source")
+            .withColumn("file_path", geotiff.tile_path(self._path(run)))
+            .withColumn("error", _file_action(_copy, "source", "file_path"))
         )
-        # A held asset lacks its record if the run that imported it stopped before it came this far.
-        news = outcomes.join(self._records("manifest", _MANIFEST), ["asset_id", "status"], "left_anti")
-        self._record(news.drop("was_held").withColumn("run", F.lit(run)), "manifest", F.lit(run))
-        return outcomes
 
-    @staticmethod
-    def _per_asset(tiles: DataFrame, overviews: DataFrame | None = None) -> DataFrame:
-        assets = tiles.groupBy(*ASSET).agg(
-            F.expr("min(error) AS error"),
-            F.expr("sum(cell_count) AS cell_count"),
-            F.expr("sum(value_sum) AS value_sum"),
-            F.expr("sort_array(collect_list(struct(tile_no, file_path AS uri, block_bytes AS bytes))) AS tiles"),
+    def _outcomes(self, announced: DataFrame, held: DataFrame, recipe: Column) -> DataFrame:
+        conflict = "the store holds a raster with another source, grid or method under this id"
+        error = F.when(~F.col("held.recipe").eqNullSafe(recipe), conflict).alias("error")
+        compared = held.select(*ASSET, error, "held.cell_count", "held.value_sum", F.lit(True).alias("was_held"))
+        both = announced.withColumn("was_held", F.lit(False)).unionByName(compared)
+        return both.withColumn("uri", self._path()).selectExpr(
+            *ASSET,
+            "IF(error IS NULL, 1, NULL) AS bands",
+            "coalesce(concat('failed - ', error), 'imported') AS status",
+            "IF(error IS NULL, cell_count, NULL) AS cell_count",
+            "IF(error IS NULL, value_sum, NULL) AS value_sum",
+            "uri",
+            "was_held",
         )
-        if overviews is None:
-            return assets.withColumn("levels", F.array())
-        return assets.join(overviews, "asset_id").withColumn("error", F.coalesce("error", "overview_error"))
 
     def _announce(self, uploads: DataFrame, grid: Grid, recipe: Column) -> DataFrame:
         """A plan that writes `asset.json` for each asset whose files all arrived."""
@@ -233,6 +212,18 @@ class AssetStore:
         return self.spark.read.json(folders, schema) if folders else literal_rows(self.spark, [], schema)
 
 
+def _per_asset(tiles: DataFrame, overviews: DataFrame | None) -> DataFrame:
+    assets = tiles.groupBy(*ASSET).agg(
+        F.expr("min(error) AS error"),
+        F.expr("sum(cell_count) AS cell_count"),
+        F.expr("sum(value_sum) AS value_sum"),
+        F.expr("sort_array(collect_list(struct(tile_no, file_path AS uri, block_bytes AS bytes))) AS tiles"),
+    )
+    if overviews is None:
+        return assets.withColumn("levels", F.array())
+    return assets.join(overviews, "asset_id").withColumn("error", F.coalesce("error", "overview_error"))
+
+
 def _grid_literal(grid: Grid) -> Column:
     return F.from_json(F.lit(json.dumps(grid.definition())), _GRID)
 

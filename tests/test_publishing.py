@@ -87,14 +87,16 @@ def test_years_run_one_by_one_keep_their_records_and_clean_up(spark, built, tmp_
 def test_a_heavy_weight_is_stored_whole_and_another_grid_is_not_called_imported(spark, tmp_path):
     tables = write_tables(tmp_path, **odd_rows.all_tables() | {"tag_weights": [("ground=open_mine", 300, None)]})
     out, bounds = str(tmp_path / "out"), (9, 19, 11, 21)
-    regional = yearly.yearly_run(spark, tables.folder, out, 2024, bounds=bounds)
+    regional = yearly.yearly_run(spark, tables.folder, out, 2024, bounds=bounds, levels=1)
     assert rows_of(regional.select("status", "max_value")) == [("imported", 300)] * 2
     store = AssetStore(spark, f"{out}/store")
     stored = store.read_cells(regional).groupBy("asset_id", "cell_value").count()
     assert_same_rows(stored, regional.select("asset_id", "max_value", "cell_count"))
+    means = store.read_overviews(regional).groupBy("asset_id").sum("mean_value")
+    assert_same_rows(means, regional.selectExpr("asset_id", "value_sum / 4"))
 
     before = files_under(tmp_path / "out/store")
-    statuses = [row.status for row in yearly.yearly_run(spark, tables.folder, out, 2024).collect()]
+    statuses = [row.status for row in yearly.yearly_run(spark, tables.folder, out, 2024, levels=1).collect()]
     assert len(statuses) == 2 and all(status.startswith("failed - the store holds") for status in statuses)
     assert before.items() <= files_under(tmp_path / "out/store").items()
     assert [row.status for row in store.manifest().collect()] == ["imported"] * 2
