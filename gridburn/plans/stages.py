@@ -55,10 +55,11 @@ def export_stage(spark: SparkSession, data_dir: str, run_dir: str, year: int) ->
         wanted = entities.want_listed_keys(load_map(spark, data_dir), load(spark, data_dir, "tag_weights"))
         assembly = entities.assemble(wanted)
         write_report(assembly.dropped, f"{run_dir}/dropped_entities")
-        return rings.feature_text(assembly).select(F.col("line").alias("value"), F.lit(year).alias("snapshot_year"))
+        return rings.feature_text(assembly).select("line", F.lit(year).alias("snapshot_year"))
 
     source_id = input_fingerprint(spark, data_dir, ["map_nodes", "map_ways", "map_relations", "tag_weights"], year)
-    return _complete(Table(spark, f"{run_dir}/text", YEAR, "text"), export, source_id=source_id)
+    text = _complete(Table(spark, f"{run_dir}/text", YEAR, "text"), export, source_id=source_id)
+    return read_feature_lines(spark, text.folder)
 
 
 def split_stage(spark: SparkSession, data_dir: str, run_dir: str, shard_size: int = SHARD_SIZE) -> DataFrame:
@@ -71,7 +72,7 @@ def split_stage(spark: SparkSession, data_dir: str, run_dir: str, shard_size: in
 
     made_from = files.digest(text.attempt, shard_size)
     source_id = files.digest(text.properties["source_id"], features.weights_digest(weights))
-    return _complete(Table(spark, f"{run_dir}/shards"), split, source_id=source_id, made_from=made_from)
+    return _complete(Table(spark, f"{run_dir}/shards"), split, source_id=source_id, made_from=made_from).read()
 
 
 def rasterize_stage(spark: SparkSession, run_dir: str, grid: Grid = STANDARD_GRID) -> DataFrame:
@@ -82,7 +83,8 @@ def rasterize_stage(spark: SparkSession, run_dir: str, grid: Grid = STANDARD_GRI
         records = shard_csv.read_files(listed.read().select(*LAYER, "shard", "file_path"))
         return shards.tile_pixels(_usable(records, F.lit(True), run_dir), grid, [*LAYER, "shard"])
 
-    return _complete(Table(spark, f"{run_dir}/tile_rasters", [*YEAR, "tile_no"]), rasterize, **_after(listed, grid))
+    rasters = Table(spark, f"{run_dir}/tile_rasters", [*YEAR, "tile_no"])
+    return _complete(rasters, rasterize, **_after(listed, grid)).read()
 
 
 def mosaic_stage(spark: SparkSession, run_dir: str, grid: Grid = STANDARD_GRID) -> DataFrame:
@@ -93,14 +95,14 @@ def mosaic_stage(spark: SparkSession, run_dir: str, grid: Grid = STANDARD_GRID)
         merged = layers.mosaic(layers.place_pixels(rasters.read(), grid))
         return clustered(merged, *LAYER, "cell_row").withColumn("layer", names.folder_name("tag"))
 
-    return _complete(Table(spark, f"{run_dir}/layers", [*YEAR, "layer"]), mosaic, **_after(rasters, grid))
+    return _complete(Table(spark, f"{run_dir}/layers", [*YEAR, "layer"]), mosaic, **_after(rasters, grid)).read()
 
 
 def sum_stage(spark: SparkSession, run_dir: str, grid: Grid = STANDARD_GRID) -> DataFrame:
     """Stage 5: add the layers up into the total. Layers of another grid are rejected."""
     merged = _on_grid(Table(spark, f"{run_dir}/layers"), grid)
     total = Table(spark, f"{run_dir}/total", YEAR)
-    return _complete(total, lambda: layers.sum_layers(merged.read()), **_after(merged, grid))
+    return _complete(total, lambda: layers.sum_layers(merged.read()), **_after(merged, grid)).read()
 
 
 def publish_stage(
@@ -155,11 +157,9 @@ def index_from_folder(
     return totals.withColumn("started_from", F.when(from_csv, "csv").otherwise("text"))
 
 
-def _complete(table: Table, build: Callable[[], DataFrame], **properties: object) -> DataFrame:
-    """The rows of a stage's table, which is built first unless it has just these properties."""
-    if table.properties != properties:
-        table.write(build(), **properties)
-    return table.read()
+def _complete(table: Table, build: Callable[[], DataFrame], **properties: object) -> Table:
+    """A stage's table, which is built first unless it has just these properties."""
+    return table if table.properties == properties else table.write(build(), **properties)
 
 
 def _after(previous: Table, grid: Grid) -> dict:
