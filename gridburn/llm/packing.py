@@ -118,8 +118,8 @@ def pack_documents(
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder, end = Encoder(definition.value), np.array([end_id], TOKEN_TYPE)
-        documents = ((doc_id, np.concatenate([encoder.encode(text), end])) for doc_id, text in rows)
+        encoded, end = Encoder(definition.value).encode_all(rows), np.array([end_id], TOKEN_TYPE)
+        documents = ((doc_id, np.concatenate([ids, end])) for doc_id, ids in encoded)
         return (_sequence(window, capacity, pad_id) for window in pack_stream(documents, capacity))
 
     stream = keyed_texts(docs).sortWithinPartitions(*DOCUMENT_KEY).select(id_at("doc_order").alias("doc_id"), "text")

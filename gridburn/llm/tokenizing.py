@@ -1,18 +1,21 @@
 """Turning texts into token ids with a published tokenizer file."""
 
+import itertools
 import json
 import os
-import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 TOKEN_TYPE = np.dtype("<u4")
 
-_REMEMBERED_CHARS = 6_000_000
-_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
+_BLOCK_BYTES = 1 << 25
+_WORDS_PER_CALL = 64
+# The next to last byte of every white-space character beyond ASCII, in UTF-8.
+_WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -21,42 +24,81 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives without added special tokens, but remembers words.
+    """Gives the ids that the tokenizer gives without added special tokens, in a fraction of the time.
 
-    A byte-level tokenizer never merges across a space that follows a word, so its ids for a text
-    are those of the words in turn. Any other kind of tokenizer is handed whole texts.
+    A byte-level tokenizer never merges across a space that follows a word. So a block of texts is
+    cut there, and each distinct word is tokenized once. Any other tokenizer is handed whole texts.
     """
 
     def __init__(self, definition: str):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        self._splits_at_spaces = _splits_at_spaces(json.loads(definition))
-        self._after_space: dict[str, bytes] = {}
-        self._remembered_chars = 0
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of one text."""
-        first, *words = _SPACE_AFTER_WORD.split(text) if self._splits_at_spaces else [text]
-        if self._remembered_chars > _REMEMBERED_CHARS:
-            self._after_space, self._remembered_chars = {}, 0
-        unseen = list(set(words).difference(self._after_space))
-        first_ids, *unseen_ids = self._encode_each([first, *(f" {word}" for word in unseen)])
-        self._after_space.update(zip(unseen, unseen_ids))
-        self._remembered_chars += sum(map(len, unseen))
-        return np.frombuffer(first_ids + b"".join(map(self._after_space.__getitem__, words)), TOKEN_TYPE)
-
-    def _encode_each(self, texts: Sequence[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, TOKEN_TYPE).tobytes() for encoding in encodings]
+        parsed = json.loads(definition)
+        self._token_bytes = _token_bytes(parsed) if _splits_at_spaces(parsed) else None
+
+    def encode_all[Key](self, texts: Iterable[tuple[Key, str]]) -> Iterator[tuple[Key, np.ndarray]]:
+        """Each key with the ids of its text, in order."""
+        if self._token_bytes is None:
+            yield from ((key, self._encode(text)) for key, text in texts)
+            return
+        keys, block, ends = [], bytearray(), []
+        for key, text in texts:
+            block += text.encode()
+            keys.append(key)
+            ends.append(len(block))
+            if len(block) >= _BLOCK_BYTES:
+                yield from zip(keys, self._encode_block(block, ends))
+                keys, block, ends = [], bytearray(), []
+        yield from zip(keys, self._encode_block(block, ends))
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_TYPE)
+
+    def _encode_block(self, block: bytearray, ends: Sequence[int]) -> Iterator[np.ndarray]:
+        is_cut = _safe_cuts(block)
+        is_cut[[0, *ends]] = True
+        cuts = np.flatnonzero(is_cut)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(block))
+        numbered = words.dictionary_encode()
+        ids_of_word = self._encode_words(numbered.dictionary.cast(pa.large_binary()).to_pylist())
+        for first, end in itertools.pairwise(np.searchsorted(cuts, [0, *ends])):
+            yield ids_of_word.take(numbered.indices[first:end]).flatten().to_numpy()
+
+    def _encode_words(self, words: Sequence[bytes]) -> pa.Array:
+        """Tokenize many words per call, and deal the ids out again by their lengths in bytes."""
+        joined, edges = b"".join(words), np.cumsum([0, *map(len, words)])
+        ends_call = ~_safe_cuts(joined)[edges]
+        ends_call[::_WORDS_PER_CALL] = True
+        calls = (self._encode(joined[start:end].decode()) for start, end in itertools.pairwise(edges[ends_call]))
+        ids = np.concatenate([np.empty(0, TOKEN_TYPE), *calls])
+        return pa.LargeListArray.from_arrays(np.searchsorted(np.cumsum(self._token_bytes[ids]), edges, "right"), ids)
+
+
+def _safe_cuts(utf8: bytes | bytearray) -> np.ndarray:
+    """For each offset, whether a space stands there that surely follows no white space."""
+    data, cuts = np.frombuffer(utf8, np.uint8), np.zeros(len(utf8) + 1, bool)
+    cuts[2:-1] = (data[2:] == ord(" ")) & (data[1:-1] > ord(" "))
+    for byte in _WIDE_SPACE_BYTES:
+        cuts[2:-1] &= data[:-2] != byte
+    return cuts
+
+
+def _token_bytes(definition: dict) -> np.ndarray:
+    """How many bytes of text each id stands for. A byte-level vocabulary has one character per byte."""
+    lengths = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+    lengths |= {added["id"]: len(added["content"].encode()) for added in definition["added_tokens"]}
+    return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
 
 
 def _splits_at_spaces(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
     return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
+        splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(" " in added["content"] or added["lstrip"] or added["rstrip"] for added in definition["added_tokens"])
+        and "merges" in model
+        and not any(definition.get(step) for step in ("normalizer", "truncation", "padding"))
+        and not any(model.get(affix) for affix in ("continuing_subword_prefix", "end_of_word_suffix"))
+        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
     )
