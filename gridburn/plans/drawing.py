@@ -9,7 +9,7 @@ from gridburn.operators import features, layers, rasterize, shards, strips
 from gridburn.operators.layers import YEAR
 from gridburn.operators.years import in_years, years_of
 from gridburn.plans.common import load_pixels, write_raster
-from gridburn.runtime import materialize, output_folder
+from gridburn.runtime import materialize, meanwhile, output_folder
 from gridburn.sources.store import Table, UnitTable
 from gridburn.sources.tables import input_fingerprint, load, load_for_decoding
 
@@ -72,17 +72,15 @@ def rasterize_shards(
     folder = f"{output_folder(spark, out_dir)}/tile_rasters/{run}"
     rows = load_for_decoding(spark, data_dir, "shard_rows")
     report = Table(spark, f"{folder}/unusable_rows")
-    if not report.version:
-        report.write(shards.unusable_rows(rows))
-
     rasters = UnitTable(spark, f"{folder}/pixels", _UNIT, [*YEAR, "tile_no"])
     wanted = shards.wanted_units(load(spark, data_dir, "shard_rows"), grid)
     if tiles:
         wanted = wanted.where(F.col("tile_no").isin(tiles))
-    if not rasters.is_finished(wanted):
-        pending = rasters.pending(wanted)
-        pixels = shards.rasterize_shards(rows, grid, pending if tiles or rasters.version else None)
-        rasters.replace(pixels, pending, grid=grid.definition())
+    with meanwhile(spark, lambda: report.version or report.write(shards.unusable_rows(rows))):
+        if not rasters.is_finished(wanted):
+            pending = rasters.pending(wanted)
+            pixels = shards.rasterize_shards(rows, grid, pending if tiles or rasters.version else None)
+            rasters.replace(pixels, pending, grid=grid.definition())
     return rasters.read().drop("shard")
 
 

@@ -22,7 +22,15 @@ from gridburn.operators.strips import STRIP, cells_as_strips
 from gridburn.operators.years import in_years, years_of
 from gridburn.plans.common import load_downloads, verify_snapshots
 from gridburn.plans.text import SHARD_SIZE
-from gridburn.runtime import WorkFolder, literal_rows, materialize, materialized, output_folder, scratch_scope
+from gridburn.runtime import (
+    WorkFolder,
+    literal_rows,
+    materialize,
+    materialized,
+    meanwhile,
+    output_folder,
+    scratch_scope,
+)
 from gridburn.sources import files, geotiff
 from gridburn.sources import snapshots as scans
 from gridburn.sources.asset_store import AssetStore
@@ -183,8 +191,8 @@ class _Run:
 
         stages = WorkFolder(self.spark, f"{self.out}/stages", self.inputs)
         store = AssetStore(self.spark, f"{self.out}/store")
-        store.record_provenance(provenance)
-        scanned = YearTable(self.spark, f"{stages.path}/entities", ["kind"]).complete(ready, scan)
+        with meanwhile(self.spark, lambda: store.record_provenance(provenance)):
+            scanned = YearTable(self.spark, f"{stages.path}/entities", ["kind"]).complete(ready, scan)
         undecodable = dict(scanned.where("kind = 'problem'").groupBy(*YEAR).agg(F.min("problem")).collect())
         self._report_unbuilt(not_ready | undecodable)
 
@@ -222,8 +230,9 @@ class _Run:
     def _weigh(self, scanned: DataFrame, years: list[int]) -> DataFrame:
         data = scans.as_map_data(in_years(scanned, years), YEAR)
         assembly = entities.assemble(entities.want_listed_keys(data, self.weights))
-        YearTable(self.spark, f"{self.out}/dropped_entities", file_format="json").replace(assembly.dropped, years)
-        return entities.entity_shapes(assembly, self.weights, self.legacy)
+        report = YearTable(self.spark, f"{self.out}/dropped_entities", file_format="json")
+        with meanwhile(self.spark, lambda: report.replace(assembly.dropped, years)):
+            return entities.entity_shapes(assembly, self.weights, self.legacy)
 
     def _draw(self, shapes: DataFrame) -> DataFrame:
         strips = layers.draw_layers(shapes, self.grid)

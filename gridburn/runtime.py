@@ -4,9 +4,11 @@ import functools
 import json
 import tempfile
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -114,6 +116,15 @@ class WorkFolder:
         _remove(self.spark, self._made_here)
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, write: Callable[[], object]) -> Iterator[Future]:
+    """Run an independent write beside the block, on the cores that it leaves idle. Its error is the block's."""
+    with ThreadPoolExecutor(1) as thread:
+        written = thread.submit(inheritable_thread_target(spark)(write))
+        yield written
+        written.result()
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows as a constant of the plan. Unlike `createDataFrame`, it needs no Python workers."""
     names = DataType.fromDDL(schema).names

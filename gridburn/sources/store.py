@@ -111,11 +111,11 @@ class Table(_CommittedTable):
         return self
 
     @contextmanager
-    def staged(self, rows: DataFrame) -> Iterator[DataFrame]:
+    def staged(self, rows: DataFrame, **properties: object) -> Iterator[DataFrame]:
         """Write `rows` and lend them to further steps. They are committed only if those succeed."""
         attempt, schema = self._write_data(rows), rows.schema.jsonValue()
         yield self._scan([attempt], schema).drop("attempt")
-        self._commit(attempt, schema, {})
+        self._commit(attempt, schema, properties)
 
     def read(self) -> DataFrame:
         """The rows of the latest write."""

@@ -24,6 +24,7 @@ _UNCOMPRESSED, _DEFLATE, _OLD_DEFLATE = 1, 8, 32946
 BAD_CONTENT = (ValueError, LookupError, ArithmeticError, struct.error, zlib.error)
 
 _empty_blocks: dict[tuple, bytes] = {}
+_zero_blocks: dict[int, bytes] = {}
 
 
 class Header(NamedTuple):
@@ -152,7 +153,9 @@ def write(stream: BinaryIO, header: Header, bits: int, blocks: Iterable[tuple[in
     Knowing that size up front puts the directory after the data without seeking back, so blocks
     stream through. All other blocks point at one shared block of zeros.
     """
-    zeros = compress_block(np.empty(0, np.int64), np.empty(0), bits)
+    if bits not in _zero_blocks:
+        _zero_blocks[bits] = compress_block(np.empty(0, np.int64), np.empty(0), bits)
+    zeros = _zero_blocks[bits]
     end = 16 + len(zeros) + block_bytes
     padding = -end % 8
     stream.write(struct.pack("<2sHHHQ", b"II", 43, 8, 0, end + padding) + zeros)

@@ -91,3 +91,8 @@ def test_a_work_folder_is_discarded_only_by_the_run_that_made_it(spark, tmp_path
     assert len(list(tmp_path.iterdir())) == 1
     maker.discard()
     assert not list(tmp_path.iterdir())
+
+
+def test_a_side_write_that_fails_fails_the_job(spark):
+    with pytest.raises(ZeroDivisionError), runtime.meanwhile(spark, lambda: 1 / 0):
+        spark.range(1).count()
