@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridburn.llm.corpus import DOCUMENT_KEY, id_at, keyed_texts, text_or_empty, unwrapped, with_findings, wrapped
 from gridburn.operators.joins import join_hot_keys
-from gridburn.runtime import materialize, materialized
+from gridburn.runtime import materialize, materialized, with_column_once
 
 BROADCAST_WORDS = 1_000_000
 
@@ -133,10 +133,12 @@ def _verified(hits: DataFrame, scheme: SeedScheme) -> DataFrame:
         "greatest(first_hit - width + 1, 0, -shift) AS earliest",
         "least(last_hit, size(words) - width, size(doc_words) - shift - width) AS latest",
     )
-    substitutions = "size(filter(sequence(start, start + width - 1), n -> words[n] != doc_words[n + shift]))"
-    windows = "if(earliest <= latest, sequence(earliest, latest), array())"
-    matching_windows = f"filter({windows}, start -> {substitutions} <= tolerance)"
-    matched = bounded.withColumn("starts", F.explode(F.array(F.expr(matching_windows)))).where("size(starts) > 0")
+    # Only the words nearby go on, or a long document would be copied for each of its hits.
+    around_hits = F.expr("slice(doc_words, earliest + shift + 1, latest - earliest + width)")
+    nearby = with_column_once(bounded.where("earliest <= latest"), "nearby", around_hits)
+    substitutions = "size(filter(sequence(start, start + width - 1), n -> words[n] != nearby[n - earliest]))"
+    matching_windows = f"filter(sequence(earliest, latest), start -> {substitutions} <= tolerance)"
+    matched = with_column_once(nearby, "starts", F.expr(matching_windows)).where("size(starts) > 0")
     covered = "array_distinct(flatten(transform(starts, start -> sequence(start, start + width - 1))))"
     return matched.select(
         *DOCUMENT_KEY,

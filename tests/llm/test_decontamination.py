@@ -69,6 +69,11 @@ def test_odd_rows(spark):
     assert_same_rows(kept.select("doc_id", "text"), [(1, None), (2, ""), (3, "clean")])
 
 
+def test_a_long_document_may_overlap_at_every_word(spark):
+    overlaps = find_overlaps(frame(spark, [(1, "again " * 100_000)]), frame(spark, [(1, "again " * 13)], BENCHMARK))
+    assert overlaps.count() == 100_000 - 12
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(frame(spark, []), frame(spark, [(1, "a b c d e f")], BENCHMARK)).collect() == []
     assert drop_contaminated(frame(spark, [(1, "a b c d e f")]), frame(spark, [], BENCHMARK)).count() == 1
