@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridburn.llm.corpus import DOCUMENT_KEY, keyed_texts, text_or_empty, unwrapped, with_findings
 from gridburn.llm.suffix_array import DOUBLINGS_PER_SORT, build_suffix_array, with_maximum_before
 from gridburn.operators.joins import join_hot_keys
-from gridburn.runtime import materialize, materialized
+from gridburn.runtime import materialize, materialized, with_column_once
 
 MIN_CHARS = 40
 
@@ -41,9 +41,8 @@ def remove_repeated_lines(
     """
     if min_chars < 1 or doublings < 1:
         raise ValueError("min_chars and doublings must be at least 1")
-    rows = with_findings(docs, _find_repeats(docs, min_chars, doublings)).withColumn(
-        "lines", F.when(F.size("deleted") > 0, _split_lines(text_or_empty("document.text")))
-    )
+    lines = F.when(F.size("deleted") > 0, _split_lines(text_or_empty("document.text")))
+    rows = with_column_once(with_findings(docs, _find_repeats(docs, min_chars, doublings)), "lines", lines)
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), deleted), position -> lines[position])")
     return unwrapped(
         rows,
