@@ -8,11 +8,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 TOKEN_TYPE = np.dtype("<u4")
 
-_BLOCK_BYTES = 1 << 25
+_BLOCK_BYTES = 1 << 24
 _WORDS_PER_CALL = 64
 # The next to last byte of every white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -56,25 +57,32 @@ class Encoder:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_TYPE)
 
     def _encode_block(self, block: bytearray, ends: Sequence[int]) -> Iterator[np.ndarray]:
-        is_cut = _safe_cuts(block)
-        is_cut[[0, *ends]] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(block))
-        numbered = words.dictionary_encode()
-        ids_of_word = self._encode_words(numbered.dictionary.cast(pa.large_binary()).to_pylist())
-        for first, end in itertools.pairwise(np.searchsorted(cuts, [0, *ends])):
-            yield ids_of_word.take(numbered.indices[first:end]).flatten().to_numpy()
-
-    def _encode_words(self, words: Sequence[bytes]) -> pa.Array:
+        words, first_words = _numbered_words(block, ends)
+        ids_of_word = self._encode_words(words.dictionary)
+        for first, end in itertools.pairwise(first_words):
+            yield ids_of_word.take(words.indices[first:end]).flatten().to_numpy()
+
+    def _encode_words(self, words: pa.LargeStringArray) -> pa.Array:
         """Tokenize many words per call, and deal the ids out again by their lengths in bytes."""
-        joined, edges = b"".join(words), np.cumsum([0, *map(len, words)])
+        _, offsets, data = words.buffers()
+        joined, edges = data.to_pybytes(), np.frombuffer(offsets, np.int64, len(words) + 1)
         ends_call = ~_safe_cuts(joined)[edges]
-        ends_call[::_WORDS_PER_CALL] = True
+        ends_call[::_WORDS_PER_CALL] = ends_call[-1] = True
         calls = (self._encode(joined[start:end].decode()) for start, end in itertools.pairwise(edges[ends_call]))
         ids = np.concatenate([np.empty(0, TOKEN_TYPE), *calls])
         return pa.LargeListArray.from_arrays(np.searchsorted(np.cumsum(self._token_bytes[ids]), edges, "right"), ids)
 
 
+def _numbered_words(block: bytearray, ends: Sequence[int]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of the texts that end at `ends`, and the place of each text's first word among them."""
+    is_cut = _safe_cuts(block)
+    is_cut[[0, *ends]] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(block))
+    # Arrow's own allocator would keep the large hash table's memory for the life of the worker.
+    return pc.dictionary_encode(words, memory_pool=pa.system_memory_pool()), np.searchsorted(cuts, [0, *ends])
+
+
 def _safe_cuts(utf8: bytes | bytearray) -> np.ndarray:
     """For each offset, whether a space stands there that surely follows no white space."""
     data, cuts = np.frombuffer(utf8, np.uint8), np.zeros(len(utf8) + 1, bool)
