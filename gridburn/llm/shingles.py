@@ -37,6 +37,26 @@ def shingle_hashes(words: Sequence[bytes], width: int = SHINGLE_WORDS) -> np.nda
     return mix(hashes)
 
 
+class RangeHashes:
+    """Two independent 64-bit hashes of any range of a text's words, each in constant time.
+
+    A range has at least `SHINGLE_WORDS` words. `digest` adds up its shingles, and `check` weights
+    them by their place in it.
+    """
+
+    def __init__(self, shingles: np.ndarray):
+        mixed = mix(shingles)
+        terms = np.stack([shingles, mixed, mixed * np.arange(1, 2 * len(shingles), 2, dtype=np.uint64)])
+        self._plain, self._mixed, self._weighted = np.cumulative_sum(terms, axis=1, include_initial=True).view(np.int64)
+
+    def digest(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return self._plain[ends - (SHINGLE_WORDS - 1)] - self._plain[starts]
+
+    def check(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        stops = ends - (SHINGLE_WORDS - 1)
+        return self._weighted[stops] - self._weighted[starts] - 2 * starts * (self._mixed[stops] - self._mixed[starts])
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The sorted distinct values. For arrays the size of a document, this is quicker than `np.unique`."""
     values = np.sort(values)

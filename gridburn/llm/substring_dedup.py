@@ -4,8 +4,7 @@ Each line of enough words is a paragraph. Distinct paragraphs are banded, those
 verified by the exact Jaccard similarity of their shingles, and each component keeps only its first.
 
 A passage pasted into the middle of a line, or across short lines, leaves no two paragraphs alike.
-So excerpts of nearly a paragraph's length are taken as well, at anchors that depend only on the
-words nearby. Every copy of a passage yields the same excerpts, and equal ones form a component too.
+Those are found word for word in the same pass over the texts (`verbatim`).
 """
 
 import re
@@ -21,7 +20,8 @@ from gridburn.llm.batches import map_rows, map_values
 from gridburn.llm.corpus import DOCUMENT_KEY, keyed_texts, text_or_empty, unwrapped, with_findings
 from gridburn.llm.linking import BLOCK_ITEMS, as_fraction, link_similar
 from gridburn.llm.minhash import Banding
-from gridburn.llm.shingles import SHINGLE_WORDS, distinct, mix, shingle_hashes, words_of
+from gridburn.llm.shingles import SHINGLE_WORDS, RangeHashes, distinct, shingle_hashes, words_of
+from gridburn.llm.verbatim import PLACE, cut_excerpts, repeated_places, verbatim_copies
 from gridburn.operators.joins import join_hot_keys
 from gridburn.runtime import materialize, materialized
 
@@ -29,58 +29,34 @@ MIN_WORDS = 50
 THRESHOLD = 0.75
 RECALL = 0.999
 
-_ANCHOR_STEPS = 5
 _DIGEST = ("digest", "check")
-_PLACE = (*DOCUMENT_KEY, "start", "end")
 _OUTLINES = (
     "doc_order bigint, text_hash bigint, "
-    "start array<int>, end array<int>, digest array<bigint>, check array<int>, band_keys array<bigint>"
+    "paragraphs struct<start:array<int>,end:array<int>,digest:array<bigint>,check:array<int>,band_keys:array<bigint>>, "
+    "excerpts struct<start:array<int>,end:array<int>,core:array<bigint>,wording:array<bigint>>"
 )
 _WORD = re.compile(r"\S+", re.ASCII)
 
 
 @dataclass(frozen=True)
 class Outliner:
-    """Cuts a text into passages: first its paragraphs, then its excerpts."""
+    """Cuts a text into paragraphs and into excerpts."""
 
     min_words: int
     banding: Banding
 
-    def outline(self, text: str) -> tuple[np.ndarray, ...]:
-        """The first word, end word and 96-bit digest of each passage, and the paragraphs' band keys."""
+    def outline(self, text: str) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+        """The first word, end word, 96-bit digest and band keys of each paragraph, and then the excerpts."""
         lines = [words_of(line) for line in text.split("\n")]
         shingles = shingle_hashes([word for line in lines for word in line])
         edges = np.cumsum([0, *map(len, lines)])
         is_paragraph = np.diff(edges) >= self.min_words
-        starts, stops = edges[:-1][is_paragraph], edges[1:][is_paragraph] - (SHINGLE_WORDS - 1)
-        band_keys = [shingles[:0], *(self.banding.keys(shingles[start:stop]) for start, stop in zip(starts, stops))]
-
-        anchors, length = self._excerpts(shingles)
-        starts, stops = np.concatenate([starts, anchors]), np.concatenate([stops, anchors + length])
-        sums = np.cumulative_sum(np.stack([shingles, mix(shingles)]), axis=1, include_initial=True)
-        digest, check = (sums[:, stops] - sums[:, starts]).view(np.int64)
-        ends = stops + (SHINGLE_WORDS - 1)
-        return starts, ends, digest, check.astype(np.int32), np.concatenate(band_keys).view(np.int64)
-
-    def _excerpts(self, shingles: np.ndarray) -> tuple[np.ndarray, int]:
-        """Where the excerpts start, and how many shingles each has.
-
-        In every stretch of `min_words`, the place of the smallest shingle hash, modulo a step, picks
-        an excerpt within that stretch. Neighbouring stretches mostly pick the same one (Groot
-        Koerkamp and Pibiri, "The mod-minimizer", 2024). Both ends of the text are anchors too.
-        """
-        fewest_shingles = self.min_words - SHINGLE_WORDS + 1
-        step = fewest_shingles // _ANCHOR_STEPS
-        stretch, length = step * _ANCHOR_STEPS, step * (_ANCHOR_STEPS - 1) + 1
-        if len(shingles) < fewest_shingles:
-            return np.empty(0, np.int64), length
-        smallest, reach = (shingles >> 32 << 32).view(np.int64) + np.arange(len(shingles)), 1
-        while reach < stretch:
-            shift = min(reach, stretch - reach)
-            smallest, reach = np.minimum(smallest[:-shift], smallest[shift:]), reach + shift
-        first = np.arange(len(smallest))
-        anchors = first + ((smallest & 0xFFFFFFFF) - first) % step
-        return distinct(np.append(anchors, [0, len(shingles) - length])), length
+        starts, ends = edges[:-1][is_paragraph], edges[1:][is_paragraph]
+        keys = (self.banding.keys(shingles[start : end - SHINGLE_WORDS + 1]) for start, end in zip(starts, ends))
+        band_keys = np.concatenate([shingles[:0], *keys]).view(np.int64)
+        hashes = RangeHashes(shingles)
+        paragraphs = starts, ends, hashes.digest(starts, ends), hashes.check(starts, ends).astype(np.int32), band_keys
+        return paragraphs, cut_excerpts(shingles, hashes, self.min_words)
 
 
 def remove_repeated_passages(
@@ -94,10 +70,9 @@ def remove_repeated_passages(
 
     A paragraph of `min_words` or more goes if it is linked, directly or through others, to an
     earlier one. The bands find a pair just at the `threshold` with chance `recall`, and closer
-    pairs more surely. A word-for-word copy of that length goes wherever it stands, except for less
-    than a fifth of `min_words` at either edge; one of about four fifths of that length may go.
-    `has_repeats` is also true for the document that keeps the first copy. Spans refer to the text
-    as it came in.
+    pairs more surely. A word-for-word copy of that length goes wherever it stands, from its first
+    word to its last, and a shorter one stays. `has_repeats` is also true for the document that keeps
+    the first copy. Spans refer to the text as it came in.
 
     Null, empty and short texts stay as they are, and long ones are searched whole. Of two copies in
     one document the second goes. Rows with the same id and text are one document, so neither is a
@@ -134,25 +109,17 @@ def _find_copies(docs: DataFrame, outliner: Outliner, threshold: Fraction, block
         return ((*key, *outliner.outline(text)) for *key, text in rows)
 
     outlines = materialize(map_rows(texts, outline, _OUTLINES))
-    zipped = "arrays_zip(start, end, digest, check)"
-    passages = outlines.selectExpr(*DOCUMENT_KEY, f"inline({zipped})")
-    paragraphs = outlines.selectExpr(
-        "*", f"posexplode(slice({zipped}, 1, int(size(band_keys) div {bands}))) AS (n, paragraph)"
-    ).selectExpr(*DOCUMENT_KEY, "paragraph.*", f"slice(band_keys, n * {bands} + 1, {bands}) AS band_keys")
-
-    similar = _similar_paragraphs(paragraphs, texts, threshold, block_items)
-    repeated = passages.groupBy(*_DIGEST).count().where("count > 1")
-    own_component = -1 - F.monotonically_increasing_id()
-    components = materialize(
-        repeated.join(similar, list(_DIGEST), "full").select(
-            *_DIGEST, F.coalesce("component", own_component).alias("component")
-        )
+    paragraphs = (
+        outlines.select(*DOCUMENT_KEY, "paragraphs.*")
+        .selectExpr("*", "posexplode(arrays_zip(start, end, digest, check)) AS (n, paragraph)")
+        .selectExpr(*DOCUMENT_KEY, "paragraph.*", f"slice(band_keys, n * {bands} + 1, {bands}) AS band_keys")
     )
-    copies = materialize(
-        join_hot_keys(passages, components, _DIGEST, _PLACE).select("component", F.struct(*_PLACE).alias("place"))
+    excerpts = outlines.select(*DOCUMENT_KEY, "excerpts.*").selectExpr(
+        *DOCUMENT_KEY, "inline(arrays_zip(start, end, core, wording))"
+    )
+    judged = _paragraph_copies(paragraphs, texts, threshold, block_items).union(
+        verbatim_copies(excerpts, texts, outliner.min_words)
     )
-    firsts = copies.groupBy("component").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    judged = join_hot_keys(copies, firsts.where("first != last").drop("last"), ["component"], ["place"])
     # In text that repeats itself, a copy can begin inside the one that is kept.
     start = "if(doc_order = first.doc_order AND text_hash = first.text_hash, greatest(start, first.end), start)"
     return (
@@ -163,6 +130,18 @@ def _find_copies(docs: DataFrame, outliner: Outliner, threshold: Fraction, block
     )
 
 
+@materialized
+def _paragraph_copies(paragraphs: DataFrame, texts: DataFrame, threshold: Fraction, block_items: int) -> DataFrame:
+    """The `place` of each paragraph that has a near copy, with the `first` place of its component.
+
+    One with only exact copies needs no component, as it is repeated word for word.
+    """
+    members = join_hot_keys(
+        paragraphs.drop("band_keys"), _similar_paragraphs(paragraphs, texts, threshold, block_items), _DIGEST, PLACE
+    )
+    return repeated_places(materialize(members.select("component", F.struct(*PLACE).alias("place"))), ["component"])
+
+
 @materialized
 def _similar_paragraphs(paragraphs: DataFrame, texts: DataFrame, threshold: Fraction, block_items: int) -> DataFrame:
     """The `component` of each distinct paragraph that collides with a similar one."""

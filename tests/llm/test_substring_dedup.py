@@ -1,3 +1,5 @@
+import itertools
+
 import numpy as np
 import pytest
 
@@ -22,6 +24,21 @@ def without_spans(text, spans):
     return text
 
 
+def without_repeated_stretches(texts, min_words):
+    """The words that stay in each text, and the texts with a repeat, from looking up every stretch."""
+    firsts, kept, repeating = {}, [], set()
+    for number, text in enumerate(texts):
+        words, cut = text.split(), set()
+        for start in range(len(words) - min_words + 1):
+            end = start + min_words
+            holder, first_end = firsts.setdefault(tuple(words[start:end]), (number, end))
+            if (holder, first_end) != (number, end):
+                repeating |= {holder, number}
+                cut.update(range(max(start, first_end) if holder == number else start, end))
+        kept.append([word for place, word in enumerate(words) if place not in cut])
+    return kept, repeating
+
+
 def test_bands_reach_the_recall_they_are_tuned_for():
     banding, random = Banding.tuned(0.75, 0.999), np.random.default_rng(0)
 
@@ -39,11 +56,33 @@ def test_copies_of_a_passage_always_share_an_excerpt(min_words):
     for before in range(200):
         passage = prose.text(min_words)
         broken = passage.replace(" ", "\n", before % 4)
-        one = outliner.outline(f"{prose.text(before % 70)} {passage} {prose.text(before % 3)}")
-        other = outliner.outline(f"{prose.text(20)} {broken} {prose.text(60)}")
+        _, one = outliner.outline(f"{prose.text(before % 70)} {passage} {prose.text(before % 3)}")
+        _, other = outliner.outline(f"{prose.text(20)} {broken} {prose.text(60)}")
         assert set(one[2]) & set(other[2])
 
 
+@pytest.mark.parametrize("min_words", [23, 50])
+def test_pasted_passages_go_as_looking_up_every_stretch_says(spark, min_words):
+    """The lines are too short to be paragraphs, so only word-for-word copies count."""
+    prose, texts = Prose(min_words), []
+    pick = prose.random.randint
+    sources = [prose.words(150) for _ in range(60)]
+    sources += [prose.words(period) * (200 // period) for period in (1, 2, 3, 7, 23, 46, 55)]
+    for _ in range(250):
+        words = []
+        for source in prose.random.choices(sources, k=pick(1, 3)):
+            start = pick(0, 80)
+            words += prose.words(max(pick(-5, 12), 0)) + source[start : start + pick(min_words - 10, min_words + 25)]
+        texts.append("\n".join(" ".join(line) for line in itertools.batched(words, pick(3, 15))))
+    texts += texts[:20]
+    kept, repeating = without_repeated_stretches(texts, min_words)
+    assert 20 < len(repeating) < len(texts) - 20
+
+    result = sorted(remove_repeated_passages(frame(spark, list(enumerate(texts))), min_words).collect())
+    assert [row.text.split() for row in result] == kept
+    assert {row.doc_id for row in result if row.has_repeats} == repeating
+
+
 def test_paragraphs_go_as_comparing_all_pairs_says(spark):
     """Each variant differs from the others within every 40 words, so no excerpts are equal."""
     prose, paragraphs = Prose(), []
@@ -64,7 +103,7 @@ def test_paragraphs_go_as_comparing_all_pairs_says(spark):
 
 def test_pasted_passages_and_odd_rows(spark):
     prose = Prose()
-    passage, short, twice, long, own = (prose.text(count) for count in (51, 30, 80, 40_000, 120))
+    passage, short, twice, long, own = (prose.text(count) for count in (50, 49, 80, 40_000, 120))
     texts = {
         1: f"{prose.text(17)} {passage} {prose.text(90)}",
         2: f"{prose.text(70)} {passage.replace(' ', '\n', 2)} {prose.text(11)}",
@@ -92,9 +131,9 @@ def test_pasted_passages_and_odd_rows(spark):
 
     cleaned = {row.doc_id: row.text for row in result}
     assert (cleaned[5], cleaned[7], cleaned[None]) == (f"{twice}\nbetween", "", "")
-    assert cleaned[11].split() == ["again"] * 41
+    assert cleaned[11].split() == ["again"] * 50
     left, before = cleaned[2].split(), texts[2].split()
-    assert left[:70] == before[:70] and left[-11:] == before[-11:] and len(left) <= len(before) - 41
+    assert left == before[:70] + before[-11:]
 
 
 def test_no_rows_give_no_rows(spark):
