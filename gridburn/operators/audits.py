@@ -9,9 +9,9 @@ from gridburn.functions import geometry, tags
 from gridburn.grid import CELL, Grid
 from gridburn.operators.features import PAIR, decode_wkt, explode_tags, listed_tags, mark_listed, split_lines
 from gridburn.operators.joins import broadcast_if_small, join_hot_keys
-from gridburn.operators.layers import BYTE_MAX, LAYER, YEAR
+from gridburn.operators.layers import BYTE_MAX, LAYER, YEAR, sum_strips
 from gridburn.operators.rasterize import burn, on_grid
-from gridburn.operators.strips import strip_cells
+from gridburn.operators.strips import STRIP, cells_as_strips, strip_cells, unite
 from gridburn.runtime import materialize
 
 EXTRACT = ("snapshot_year", "extract_name")
@@ -134,17 +134,30 @@ def line_lengths(shapes: DataFrame) -> DataFrame:
 
 def trace_layers(shapes: DataFrame, grid: Grid) -> DataFrame:
     """Each layer's cells with the number of features that touch them and the first of these."""
-    layer = [*LAYER, "weight"]
-    per_feature = burn(on_grid(shapes, grid), [*layer, "line_no"])
-    return strip_cells(per_feature).groupBy(*layer, *CELL).agg(
-        F.expr("count(*) AS feature_count"), F.expr("min(line_no) AS first_line_no")
-    )
+    return _features_per_cell(_strips_per_feature(shapes, grid))
+
+
+def trace_overflow(shapes: DataFrame, grid: Grid) -> DataFrame:
+    """The rows of `trace_layers` in cells whose `total` exceeds a byte.
+
+    Those cells are found from the united layers, so that a feature's other cells are never listed.
+    """
+    drawn = materialize(_strips_per_feature(shapes, grid))
+    cells = sum_strips(unite(drawn, [*LAYER, "weight"])).where(f"total > {BYTE_MAX}")
+    overflow = materialize(unite(cells_as_strips(cells), YEAR).withColumnRenamed("mask", "overflow"))
+    reaching = join_hot_keys(drawn, overflow, [*YEAR, *STRIP], spread_by=["line_no"])
+    traced = _features_per_cell(reaching.withColumn("mask", F.expr("mask & overflow")))
+    return traced.selectExpr("*", "sum(weight) OVER (PARTITION BY snapshot_year, cell_row, cell_col) AS total")
+
+
+def _strips_per_feature(shapes: DataFrame, grid: Grid) -> DataFrame:
+    return burn(on_grid(shapes, grid), [*LAYER, "weight", "line_no"])
 
 
-def overflowing_cells(traced: DataFrame) -> DataFrame:
-    """The rows of `trace_layers` in cells whose total exceeds a byte."""
-    totals = traced.selectExpr("*", "sum(weight) OVER (PARTITION BY snapshot_year, cell_row, cell_col) AS total")
-    return totals.where(f"total > {BYTE_MAX}")
+def _features_per_cell(strips: DataFrame) -> DataFrame:
+    return strip_cells(strips).groupBy(*LAYER, "weight", *CELL).agg(
+        F.expr("count(*) AS feature_count"), F.expr("min(line_no) AS first_line_no")
+    )
 
 
 def sole_contributions(records: DataFrame, grid: Grid) -> DataFrame:
