@@ -35,7 +35,16 @@ class Banding:
         """One key per band for a non-empty array of well-mixed 64-bit hashes."""
         blocks = (shingles[start : start + _SHINGLES_AT_ONCE] for start in range(0, len(shingles), _SHINGLES_AT_ONCE))
         minima = np.minimum.reduce([(self._permutations * block).min(axis=1) for block in blocks])
-        return mix(minima).reshape(self.bands, self.rows).sum(axis=1)
+        return self._banded(minima)
+
+    def keys_of_ranges(self, shingles: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The `keys` of many non-empty ranges of one array, one range after the other."""
+        padded, bounds = np.append(shingles, np.uint64(0)), np.column_stack([starts, stops]).ravel()
+        minima = [np.minimum.reduceat(padded * multiplier, bounds)[::2] for multiplier in self._permutations.ravel()]
+        return self._banded(np.column_stack(minima))
+
+    def _banded(self, minima: np.ndarray) -> np.ndarray:
+        return mix(minima).reshape(-1, self.rows).sum(axis=1)
 
     @cached_property
     def _permutations(self) -> np.ndarray:

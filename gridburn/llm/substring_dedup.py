@@ -7,12 +7,15 @@ A passage pasted into the middle of a line, or across short lines, leaves no two
 Those are found word for word in the same pass over the texts (`verbatim`).
 """
 
+import itertools
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +32,7 @@ MIN_WORDS = 50
 THRESHOLD = 0.75
 RECALL = 0.999
 
+_TEXT_BYTES_AT_ONCE = 1 << 17
 _DIGEST = ("digest", "check")
 _OUTLINES = (
     "doc_order bigint, text_hash bigint, "
@@ -40,23 +44,49 @@ _WORD = re.compile(r"\S+", re.ASCII)
 
 @dataclass(frozen=True)
 class Outliner:
-    """Cuts a text into paragraphs and into excerpts."""
+    """Cuts texts into paragraphs and into excerpts."""
 
     min_words: int
     banding: Banding
 
-    def outline(self, text: str) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
-        """The first word, end word, 96-bit digest and band keys of each paragraph, and then the excerpts."""
-        lines = [words_of(line) for line in text.split("\n")]
-        shingles = shingle_hashes([word for line in lines for word in line])
-        edges = np.cumsum([0, *map(len, lines)])
-        is_paragraph = np.diff(edges) >= self.min_words
-        starts, ends = edges[:-1][is_paragraph], edges[1:][is_paragraph]
-        keys = (self.banding.keys(shingles[start : end - SHINGLE_WORDS + 1]) for start, end in zip(starts, ends))
-        band_keys = np.concatenate([shingles[:0], *keys]).view(np.int64)
+    def outline(self, texts: Sequence[str]) -> dict[str, pa.StructArray]:
+        """For each text, the word ranges and hashes of its `paragraphs` and of its `excerpts`.
+
+        The texts are laid end to end, as a call to NumPy for each would cost more than its words do.
+        """
+        lines = [words_of(line) for text in texts for line in text.split("\n")]
+        line_edges = np.cumsum([0, *map(len, lines)])
+        text_edges = line_edges[np.cumsum([0, *(text.count("\n") + 1 for text in texts)])]
+        shingles = shingle_hashes(list(itertools.chain.from_iterable(lines)))
         hashes = RangeHashes(shingles)
-        paragraphs = starts, ends, hashes.digest(starts, ends), hashes.check(starts, ends).astype(np.int32), band_keys
-        return paragraphs, cut_excerpts(shingles, hashes, self.min_words)
+
+        is_paragraph = np.diff(line_edges) >= self.min_words
+        start, end = line_edges[:-1][is_paragraph], line_edges[1:][is_paragraph]
+        digest, check = hashes.digest(start, end), hashes.check(start, end).astype(np.int32)
+        band_keys = self.banding.keys_of_ranges(shingles, start, end - SHINGLE_WORDS + 1).view(np.int64)
+        return {
+            "paragraphs": _per_text(text_edges, start, end, digest=digest, check=check, band_keys=band_keys),
+            "excerpts": _per_text(text_edges, **cut_excerpts(shingles, hashes, text_edges, self.min_words)),
+        }
+
+    def outline_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The key and the `outline` of keyed texts, in blocks that fit a processor's cache."""
+        for batch in batches:
+            block_of_row = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _TEXT_BYTES_AT_ONCE
+            for first, end in itertools.pairwise([*np.flatnonzero(np.diff(block_of_row, prepend=-1)), len(batch)]):
+                block = batch[first:end]
+                keys = {name: block[name] for name in DOCUMENT_KEY}
+                yield pa.record_batch(keys | self.outline(block["text"].to_pylist()))
+
+
+def _per_text(text_edges: np.ndarray, start: np.ndarray, end: np.ndarray, **hashes: np.ndarray) -> pa.StructArray:
+    """Deal sorted word ranges out to their texts, each with its equal share of every array of hashes."""
+    offsets = np.searchsorted(start, text_edges).astype(np.int32)
+    origin = np.repeat(text_edges[:-1], np.diff(offsets))
+    fields = {"start": (start - origin).astype(np.int32), "end": (end - origin).astype(np.int32), **hashes}
+    ranges = max(len(start), 1)
+    lists = [pa.ListArray.from_arrays(offsets * (len(values) // ranges), values) for values in fields.values()]
+    return pa.StructArray.from_arrays(lists, list(fields))
 
 
 def remove_repeated_passages(
@@ -104,11 +134,7 @@ def remove_repeated_passages(
 def _find_copies(docs: DataFrame, outliner: Outliner, threshold: Fraction, block_items: int) -> DataFrame:
     """For each document that shares a passage, the word ranges of its `later_copies`."""
     texts, bands = keyed_texts(docs), outliner.banding.bands
-
-    def outline(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((*key, *outliner.outline(text)) for *key, text in rows)
-
-    outlines = materialize(map_rows(texts, outline, _OUTLINES))
+    outlines = materialize(texts.mapInArrow(outliner.outline_batches, _OUTLINES))
     paragraphs = (
         outlines.select(*DOCUMENT_KEY, "paragraphs.*")
         .selectExpr("*", "posexplode(arrays_zip(start, end, digest, check)) AS (n, paragraph)")

@@ -27,13 +27,19 @@ _ANCHOR_STEPS = 5
 _STRETCHES = "doc_order bigint, text_hash bigint, start array<int>, digest array<bigint>, check array<int>"
 
 
-def cut_excerpts(shingles: np.ndarray, hashes: RangeHashes, min_words: int) -> tuple[np.ndarray, ...]:
-    """The first word and end word of each excerpt of a text, and the hashes of its core and its whole wording."""
+def cut_excerpts(
+    shingles: np.ndarray, hashes: RangeHashes, text_edges: np.ndarray, min_words: int
+) -> dict[str, np.ndarray]:
+    """The `start` and `end` of each excerpt, and the hashes of its `core` and its whole `wording`.
+
+    The shingles are those of texts laid end to end, which meet at the words `text_edges`.
+    """
     step = (min_words - SHINGLE_WORDS + 1) // _ANCHOR_STEPS
-    words = len(shingles) + SHINGLE_WORDS - 1
-    anchors = _anchors(shingles, step, words - min_words + 1) if words >= min_words else np.empty(0, np.int64)
-    starts, ends = np.maximum(anchors - step + 1, 0), np.minimum(anchors + min_words, words)
-    return starts, ends, hashes.digest(anchors, anchors + min_words - step + 1), hashes.check(starts, ends)
+    text_start, text_end = (np.repeat(edges, np.diff(text_edges)) for edges in (text_edges[:-1], text_edges[1:]))
+    anchors = _anchors(shingles, step, np.flatnonzero(np.arange(len(text_end)) + min_words <= text_end))
+    start, end = np.maximum(anchors - step + 1, text_start[anchors]), np.minimum(anchors + min_words, text_end[anchors])
+    core = hashes.digest(anchors, anchors + min_words - step + 1)
+    return {"start": start, "end": end, "core": core, "wording": hashes.check(start, end)}
 
 
 def verbatim_copies(excerpts: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
@@ -76,8 +82,8 @@ def _with_shared_core(excerpts: DataFrame) -> DataFrame:
     return join_hot_keys(excerpts, cores, ["core"], PLACE)
 
 
-def _anchors(shingles: np.ndarray, step: int, stretches: int) -> np.ndarray:
-    """The words that the stretches pick, each among its first `step`.
+def _anchors(shingles: np.ndarray, step: int, starts: np.ndarray) -> np.ndarray:
+    """The words that the stretches at `starts` pick, each among its first `step`.
 
     The choice is the place of the stretch's smallest shingle hash, modulo the step (Groot Koerkamp
     and Pibiri, "The mod-minimizer", 2024).
@@ -86,8 +92,7 @@ def _anchors(shingles: np.ndarray, step: int, stretches: int) -> np.ndarray:
     while reach < width:
         shift = min(reach, width - reach)
         smallest, reach = np.minimum(smallest[:-shift], smallest[shift:]), reach + shift
-    first = np.arange(stretches)
-    return distinct(first + ((smallest[:stretches] & 0xFFFFFFFF) - first) % step)
+    return distinct(starts + ((smallest[starts] & 0xFFFFFFFF) - starts) % step)
 
 
 def _stretches(rows: Iterator[tuple], min_words: int) -> Iterator[tuple]:

@@ -56,9 +56,17 @@ def test_copies_of_a_passage_always_share_an_excerpt(min_words):
     for before in range(200):
         passage = prose.text(min_words)
         broken = passage.replace(" ", "\n", before % 4)
-        _, one = outliner.outline(f"{prose.text(before % 70)} {passage} {prose.text(before % 3)}")
-        _, other = outliner.outline(f"{prose.text(20)} {broken} {prose.text(60)}")
-        assert set(one[2]) & set(other[2])
+        one = f"{prose.text(before % 70)} {passage} {prose.text(before % 3)}"
+        other = f"{prose.text(20)} {broken} {prose.text(60)}"
+        cores = outliner.outline([one, other])["excerpts"].field("core").to_pylist()
+        assert set(cores[0]) & set(cores[1])
+
+
+def test_an_outline_does_not_depend_on_the_texts_beside_it():
+    prose, outliner = Prose(), Outliner(50, Banding(3, 2))
+    texts = ["\n".join(map(prose.text, lines)) for lines in ([0], [49], [50], [3], [70, 0, 20, 51], [0, 0], [30, 30])]
+    for part, together in outliner.outline(texts).items():
+        assert together.to_pylist() == [outliner.outline([text])[part][0].as_py() for text in texts]
 
 
 @pytest.mark.parametrize("min_words", [23, 50])
