@@ -1,9 +1,10 @@
 """Removing later copies of paragraphs, exact or near, by MinHash banding.
 
-Each line of enough words is a paragraph. Distinct paragraphs are banded, those that collide are
-verified by the exact Jaccard similarity of their shingles, and each component keeps only its first.
+Each line with a word is a paragraph, and a very short one is compared together with the words around
+it. Distinct paragraphs are banded, those that collide are verified by the exact Jaccard similarity of
+their shingles, and each component keeps only its first.
 
-A passage pasted into the middle of a line, or across short lines, leaves no two paragraphs alike.
+A passage pasted into the middle of a line, or broken into other lines, leaves no two paragraphs alike.
 Those are found word for word in the same pass over the texts (`verbatim`).
 """
 
@@ -29,6 +30,8 @@ from gridburn.operators.joins import join_hot_keys
 from gridburn.runtime import materialize, materialized
 
 MIN_WORDS = 50
+# Shorter lines are filled up to this from their neighbours. With more, the borrowed words alone could reach THRESHOLD.
+PARAGRAPH_WORDS = 10
 THRESHOLD = 0.75
 RECALL = 0.999
 
@@ -57,13 +60,15 @@ class Outliner:
         lines = [words_of(line) for text in texts for line in text.split("\n")]
         line_edges = np.cumsum([0, *map(len, lines)])
         text_edges = line_edges[np.cumsum([0, *(text.count("\n") + 1 for text in texts)])]
-        shingles = shingle_hashes(list(itertools.chain.from_iterable(lines)))
+        shingles = _shingle_at_each_word(list(itertools.chain.from_iterable(lines)), text_edges)
         hashes = RangeHashes(shingles)
 
-        is_paragraph = np.diff(line_edges) >= self.min_words
+        is_paragraph = np.diff(line_edges) > 0
         start, end = line_edges[:-1][is_paragraph], line_edges[1:][is_paragraph]
-        digest, check = hashes.digest(start, end), hashes.check(start, end).astype(np.int32)
-        band_keys = self.banding.keys_of_ranges(shingles, start, end - SHINGLE_WORDS + 1).view(np.int64)
+        next_text = np.searchsorted(text_edges, start, side="right")
+        left, right = _compared_words(start, end, text_edges[next_text - 1], text_edges[next_text])
+        digest, check = hashes.digest(left, right), hashes.check(left, right).astype(np.int32)
+        band_keys = self.banding.keys_of_ranges(shingles, left, right - SHINGLE_WORDS + 1).view(np.int64)
         return {
             "paragraphs": _per_text(text_edges, start, end, digest=digest, check=check, band_keys=band_keys),
             "excerpts": _per_text(text_edges, **cut_excerpts(shingles, hashes, text_edges, self.min_words)),
@@ -79,6 +84,24 @@ class Outliner:
                 yield pa.record_batch(keys | self.outline(block["text"].to_pylist()))
 
 
+def _shingle_at_each_word(words: list[bytes], text_edges: np.ndarray) -> np.ndarray:
+    """The shingles of texts laid end to end. A text too short for one has the hash of all its words first."""
+    shingles, sizes = shingle_hashes(words + [b""] * (SHINGLE_WORDS - 1)), np.diff(text_edges)
+    for text in np.flatnonzero((sizes > 0) & (sizes < SHINGLE_WORDS)):
+        start, end = text_edges[text : text + 2]
+        shingles[start] = shingle_hashes(words[start:end])[0]
+    return shingles
+
+
+def _compared_words(
+    start: np.ndarray, end: np.ndarray, text_start: np.ndarray | int, text_end: np.ndarray | int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Word ranges widened to `PARAGRAPH_WORDS`, evenly as far as their text allows. Each spans a shingle."""
+    width = np.maximum(end - start, np.minimum(text_end - text_start, PARAGRAPH_WORDS))
+    left = np.minimum(np.maximum((start + end - width) // 2, text_start), text_end - width)
+    return left, left + np.maximum(width, SHINGLE_WORDS)
+
+
 def _per_text(text_edges: np.ndarray, start: np.ndarray, end: np.ndarray, **hashes: np.ndarray) -> pa.StructArray:
     """Deal sorted word ranges out to their texts, each with its equal share of every array of hashes."""
     offsets = np.searchsorted(start, text_edges).astype(np.int32)
@@ -98,13 +121,14 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut later copies out of `text`, and add `has_repeats`, `removed_chars` and `removed_spans`.
 
-    A paragraph of `min_words` or more goes if it is linked, directly or through others, to an
-    earlier one. The bands find a pair just at the `threshold` with chance `recall`, and closer
-    pairs more surely. A word-for-word copy of that length goes wherever it stands, from its first
-    word to its last, and a shorter one stays. `has_repeats` is also true for the document that keeps
-    the first copy. Spans refer to the text as it came in.
+    A line of any length goes if it is linked, directly or through others, to an earlier one. One of
+    under `PARAGRAPH_WORDS` is judged with the words around it, but only its own are cut. The bands
+    find a pair just at the `threshold` with chance `recall`, and closer pairs more surely. A
+    word-for-word copy of `min_words` or more goes wherever it stands, also inside a line, from its
+    first word to its last. `has_repeats` is also true for the document that keeps the first copy.
+    Spans refer to the text as it came in.
 
-    Null, empty and short texts stay as they are, and long ones are searched whole. Of two copies in
+    Null and empty texts stay as they are, and all others are searched whole. Of two copies in
     one document the second goes. Rows with the same id and text are one document, so neither is a
     copy of the other; null ids come last. Other columns pass through, and those named like a result
     are replaced. No rows give no rows.
@@ -158,10 +182,7 @@ def _find_copies(docs: DataFrame, outliner: Outliner, threshold: Fraction, block
 
 @materialized
 def _paragraph_copies(paragraphs: DataFrame, texts: DataFrame, threshold: Fraction, block_items: int) -> DataFrame:
-    """The `place` of each paragraph that has a near copy, with the `first` place of its component.
-
-    One with only exact copies needs no component, as it is repeated word for word.
-    """
+    """The `place` of each paragraph that has an exact or near copy, with the `first` place of its component."""
     members = join_hot_keys(
         paragraphs.drop("band_keys"), _similar_paragraphs(paragraphs, texts, threshold, block_items), _DIGEST, PLACE
     )
@@ -170,26 +191,32 @@ def _paragraph_copies(paragraphs: DataFrame, texts: DataFrame, threshold: Fracti
 
 @materialized
 def _similar_paragraphs(paragraphs: DataFrame, texts: DataFrame, threshold: Fraction, block_items: int) -> DataFrame:
-    """The `component` of each distinct paragraph that collides with a similar one."""
-    items = materialize(paragraphs.dropDuplicates(list(_DIGEST)).withColumn("item", F.monotonically_increasing_id()))
+    """The `component` of each distinct paragraph that stands twice or collides with a similar one."""
+    one_copy = [F.first(name).alias(name) for name in (*PLACE, "band_keys")]
+    wordings = paragraphs.groupBy(*_DIGEST).agg(*one_copy, F.expr("count(*) > 1 AS is_repeated"))
+    items = materialize(wordings.withColumn("item", F.monotonically_increasing_id()))
     banded = items.select("item", F.explode("band_keys").alias("key"))
     collisions = materialize(banded.groupBy("key").count().where("count > 1").select("key"))
     shared_keys = join_hot_keys(banded, collisions, ["key"], ["item"])
     colliding = items.join(shared_keys.groupBy("item").agg(F.collect_list("key").alias("keys")), "item")
     wanted = colliding.groupBy(*DOCUMENT_KEY).agg(F.expr("collect_list(struct(item, start, end, keys)) AS paragraphs"))
 
-    sources = texts.dropDuplicates(list(DOCUMENT_KEY)).join(wanted, list(DOCUMENT_KEY)).drop(*DOCUMENT_KEY)
+    # Stored first, so that the shuffles of the band keys and of the texts are never on disk together.
+    sources = texts.dropDuplicates(list(DOCUMENT_KEY)).join(materialize(wanted), list(DOCUMENT_KEY)).drop(*DOCUMENT_KEY)
     sets = materialize(map_rows(sources, _shingle_sets, "item bigint, tokens array<bigint>, keys array<bigint>"))
     hopeful = materialize(_with_enough_shared(sets, threshold).selectExpr("item", "tokens", "keys AS probes"))
     components = link_similar(hopeful.withColumn("postings", F.col("probes")), threshold, block_items)
-    return components.join(items, "item").select(*_DIGEST, "component")
+    copied = items.join(components, "item", "left").where("is_repeated OR component IS NOT NULL")
+    return copied.select(*_DIGEST, F.coalesce("component", "item").alias("component"))
 
 
 def _shingle_sets(rows: Iterator[tuple]) -> Iterator[tuple]:
     for text, paragraphs in rows:
-        shingles = shingle_hashes(words_of(text)).view(np.int64)
-        for item, start, end, keys in map(dict.values, paragraphs):
-            yield item, distinct(shingles[start : end - SHINGLE_WORDS + 1]), keys
+        words = words_of(text)
+        shingles = shingle_hashes(words).view(np.int64)
+        items, starts, ends, keys = zip(*map(dict.values, paragraphs))
+        ranges = zip(*_compared_words(np.array(starts), np.array(ends), 0, len(words)))
+        yield from zip(items, (distinct(shingles[left : right - SHINGLE_WORDS + 1]) for left, right in ranges), keys)
 
 
 def _with_enough_shared(sets: DataFrame, threshold: Fraction) -> DataFrame:

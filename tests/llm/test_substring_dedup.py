@@ -3,6 +3,7 @@ import itertools
 import numpy as np
 import pytest
 
+from gridburn.llm import substring_dedup
 from gridburn.llm.jobs import texts_without_repeated_passages
 from gridburn.llm.minhash import Banding
 from gridburn.llm.substring_dedup import Outliner, remove_repeated_passages
@@ -24,11 +25,29 @@ def without_spans(text, spans):
     return text
 
 
-def without_repeated_stretches(texts, min_words):
+def later_paragraphs(texts):
+    """The places of the words in each text whose line is like an earlier one, from comparing all pairs."""
+    lines, sets = [], []
+    for number, text in enumerate(texts):
+        words, sizes = text.split(), [len(line.split()) for line in text.split("\n") if line.strip()]
+        for start, end in itertools.pairwise([0, *itertools.accumulate(sizes)]):
+            lines.append((number, range(start, end)))
+            left, right = start, end
+            while right - left < min(10, len(words)):
+                to_the_left = left > 0 and (start - left <= right - end or right == len(words))
+                left, right = (left - 1, right) if to_the_left else (left, right + 1)
+            sets.append(shingles(" ".join(words[left:right])))
+    cuts = [set() for _ in texts]
+    for line, ((number, places), first) in enumerate(zip(lines, components(sets))):
+        cuts[number].update(places if first != line else ())
+    return cuts
+
+
+def without_repeated_stretches(texts, min_words, also_cut=None):
     """The words that stay in each text, and the texts with a repeat, from looking up every stretch."""
     firsts, kept, repeating = {}, [], set()
     for number, text in enumerate(texts):
-        words, cut = text.split(), set()
+        words, cut = text.split(), set(also_cut[number] if also_cut else ())
         for start in range(len(words) - min_words + 1):
             end = start + min_words
             holder, first_end = firsts.setdefault(tuple(words[start:end]), (number, end))
@@ -70,8 +89,10 @@ def test_an_outline_does_not_depend_on_the_texts_beside_it():
 
 
 @pytest.mark.parametrize("min_words", [23, 50])
-def test_pasted_passages_go_as_looking_up_every_stretch_says(spark, min_words):
-    """The lines are too short to be paragraphs, so only word-for-word copies count."""
+def test_pasted_passages_go_as_looking_up_every_stretch_says(spark, monkeypatch, min_words):
+    """The word-for-word search by itself, so that no cut paragraph can hide a word that it missed."""
+    no_copies = spark.sql("SELECT null AS place, null AS first LIMIT 0")
+    monkeypatch.setattr(substring_dedup, "_paragraph_copies", lambda *_: no_copies)
     prose, texts = Prose(min_words), []
     pick = prose.random.randint
     sources = [prose.words(150) for _ in range(60)]
@@ -109,6 +130,37 @@ def test_paragraphs_go_as_comparing_all_pairs_says(spark):
         assert result[n] == (f"head {n}\n{paragraph}\ntail {n}" if firsts[n] == n else f"head {n}\ntail {n}")
 
 
+def test_every_word_lies_in_a_banded_paragraph():
+    prose, banding = Prose(), Banding(3, 2)
+    texts = ["\n".join(map(prose.text, lines)) for lines in ([1], [0], [2, 60, 0, 9, 49, 1], [3] * 30, [7], [2, 2])]
+    for text, found in zip(texts, Outliner(50, banding).outline(texts)["paragraphs"].to_pylist()):
+        covered = [word for start, end in zip(found["start"], found["end"]) for word in range(start, end)]
+        assert covered == list(range(len(text.split())))
+        assert len(found["band_keys"]) == banding.bands * len(found["start"])
+
+
+def test_edited_copies_made_of_short_paragraphs_go(spark):
+    prose = Prose()
+    paragraphs = [prose.text(count) for count in (20, 27, 35, 42, 49)]
+    edited = [f"{paragraph.rsplit(' ', 1)[0]} changed" for paragraph in paragraphs]
+    verses, own = [prose.text(4) for _ in range(30)], [prose.text(30) for _ in range(4)]
+    texts = [
+        "\n".join(paragraphs),
+        "\n".join(edited),
+        f"{own[0]}\nend\n{own[1]}",
+        f"{own[2]}\nend\n{own[3]}\n{own[0]}",
+        "\n".join(verses),
+        "\n".join(prose.edited(verse, 1) if n % 10 == 5 else verse for n, verse in enumerate(verses)),
+        f"{prose.text(60)} {' '.join(verses[:13])}",
+        *("two words", "two others", "two words"),
+    ]
+    result = [row.text for row in sorted(remove_repeated_passages(frame(spark, list(enumerate(texts)))).collect())]
+    assert result[:5] == [texts[0], "", texts[2], f"{own[2]}\nend\n{own[3]}", texts[4]]
+    assert len(result[5].split("\n")) <= 9
+    assert result[-3:] == ["two words", "two others", ""]
+    assert [text.split() for text in result] == without_repeated_stretches(texts, 50, later_paragraphs(texts))[0]
+
+
 def test_pasted_passages_and_odd_rows(spark):
     prose = Prose()
     passage, short, twice, long, own = (prose.text(count) for count in (50, 49, 80, 40_000, 120))
