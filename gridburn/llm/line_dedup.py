@@ -14,7 +14,7 @@ from gridburn.llm.suffix_array import DOUBLINGS_PER_SORT, build_suffix_array, wi
 from gridburn.operators.joins import join_hot_keys
 from gridburn.runtime import materialize, materialized, with_column_once
 
-MIN_CHARS = 40
+MIN_CHARS = 1
 
 _BREAK_BEFORE_TEXT = r"\n(?=[^\S\n]*+\S)"
 _WHITE_SPACE = " \t\n\x0b\f\r"
@@ -29,8 +29,9 @@ def remove_repeated_lines(
     """Delete repeated runs of lines from `text`, and add `removed_lines` and `longest_repeat`.
 
     A run of one or more whole lines is deleted if it has at least `min_chars` characters and also
-    begins at an earlier place, in the same document or an earlier one. So a short line such as a
-    closing brace goes only with its surroundings, and the first occurrence of every line stays.
+    begins at an earlier place, in the same document or an earlier one. By default that is every
+    later copy, however short; with a higher `min_chars`, a line such as a closing brace goes only
+    with its surroundings. The first occurrence of every line stays.
     Lines compare without trailing white space, and blank lines go with the line before them.
     `longest_repeat` counts the lines of the longest run, deleted or not, that occurs elsewhere too.
 
