@@ -32,6 +32,8 @@ SEPARATOR_COST = 1.0
 REPETITION_COST = 1.0
 # A letter that stands just twice is far more often spelt that way.
 DOUBLING_COST = 4.0
+# Likewise, a space between two longer fragments far more often parts two words.
+SPLITTING_COST = 4.0
 
 # The model's alphabet is white space, a to z, any digit, any other sign, and three classes of other letters.
 _ALPHABET = 32
@@ -40,13 +42,14 @@ _ORDER = 4
 _CONTEXTS = _ALPHABET ** (_ORDER - 1)
 _COST_WITHIN_CLASS = math.log(10)
 _CHARS_COUNTED_AT_ONCE = 1 << 21
+_CHARS_REMEMBERED = 1 << 21
 
 _INVISIBLE = re.compile(r"[­​-‍⁠﻿]")
 _INSIDE_WORD = re.escape("".join(LOOK_ALIKES) + SEPARATORS)
 _ENDING_WORD = re.escape("".join(LOOK_ALIKES).replace("!", ""))
 _SIGNS_OF_DISGUISE = (
     re.compile(f"[{_INSIDE_WORD}](?:(?=[a-z])|(?<=[a-z][{_ENDING_WORD}]))"),
-    re.compile(r"([a-z])\1(?:\1|([a-z])\2([a-z])\3)"),
+    re.compile(r"([^\W\d_])\1"),
     re.compile(r"\s(?:\S ){2,}\S(?!\w)"),
 )
 _REST_OF_WORD = re.compile(r"\S*")
@@ -63,6 +66,8 @@ class CharacterModel:
             variety = np.maximum(np.count_nonzero(seen, axis=-1, keepdims=True), 1)
             probabilities = (seen + variety * probabilities) / (seen.sum(axis=-1, keepdims=True) + variety)
         self._costs = -np.log(probabilities).astype(np.float32).ravel()
+        self._decoded: dict[str, str] = {}
+        self._decoded_chars = 0
 
     @classmethod
     def of_corpus(cls, docs: DataFrame) -> "CharacterModel":
@@ -79,16 +84,47 @@ class CharacterModel:
     def restore(self, text: str) -> str:
         """The likeliest plain form of a text, in lower case. Words without a sign of disguise stay."""
         text = f" {_normalised(text)}"
-        signs = sorted(match.span() for pattern in _SIGNS_OF_DISGUISE for match in pattern.finditer(text))
         pieces, done = [], 1
-        for start, end in signs:
+        for start, end in self._suspicious_stretches(text):
+            pieces += [text[done:start], self._decode_once(text[start:end])]
+            done = end
+        return "".join([*pieces, text[done:]])
+
+    def _suspicious_stretches(self, text: str) -> list[tuple[int, int]]:
+        """The whole words around each sign of disguise. Signs that share a word make one stretch."""
+        signs = [match.span() for pattern in _SIGNS_OF_DISGUISE for match in pattern.finditer(text)]
+        signs += [(space - 1, space + 2) for space in self._unlikely_spaces(text)]
+        stretches, done = [], 0
+        for start, end in sorted(signs):
             if end > done:
                 while start >= done and not text[start].isspace():
                     start -= 1
-                start, end = max(start + 1, done), _REST_OF_WORD.match(text, end).end()
-                pieces += [text[done:start], self.decode(lattice(text[start:end]))]
-                done = end
-        return "".join([*pieces, text[done:]])
+                start = start + 1 if start >= done else stretches.pop()[0]
+                done = _REST_OF_WORD.match(text, end).end()
+                stretches.append((start, done))
+        return stretches
+
+    def _unlikely_spaces(self, text: str) -> list[int]:
+        """The spaces between fragments that are likelier as one word, by more than `SPLITTING_COST`."""
+        ngrams = _ngrams(text + " " * (_ORDER - 1))
+        symbols = ngrams % _ALPHABET
+        in_word = symbols != _SPACE
+        spaces = np.flatnonzero(in_word[:-2] & ~in_word[1:-1] & in_word[2:]) + 1
+        joined, gain, goes_on = ngrams[spaces - 1], self._costs[ngrams[spaces]], True
+        for step in range(1, _ORDER):
+            places = spaces + step
+            joined = joined % _CONTEXTS * _ALPHABET + symbols[places]
+            gain += goes_on * (self._costs[ngrams[places]] - self._costs[joined])
+            goes_on &= in_word[places]
+        return [space for space in spaces[gain > SPLITTING_COST].tolist() if text[space] == " "]
+
+    def _decode_once(self, stretch: str) -> str:
+        if stretch not in self._decoded:
+            if self._decoded_chars > _CHARS_REMEMBERED:
+                self._decoded, self._decoded_chars = {}, 0
+            self._decoded[stretch] = self.decode(lattice(stretch))
+            self._decoded_chars += len(stretch)
+        return self._decoded[stretch]
 
     def decode(self, steps: Iterator[list[tuple[str, float]]]) -> str:
         """The cheapest path through steps of (reading, channel cost), between two spaces."""
@@ -157,10 +193,13 @@ def _symbol(char: str) -> int:
     return _SPACE if char.isspace() else _DIGIT if char.isdigit() else _SIGN
 
 
+_ASCII_SYMBOLS = np.array([_symbol(chr(point)) for point in range(128)], np.int32)
+
+
 def _ngrams(text: str) -> np.ndarray:
     """The number of the 4-gram that ends at each character. No context reaches back past a space."""
     points = np.frombuffer(text.encode("utf-32-le"), np.int32)
-    symbols = np.array([_symbol(chr(point)) for point in range(128)], np.int32).take(points, mode="clip")
+    symbols = _ASCII_SYMBOLS.take(points, mode="clip")
     beyond_ascii = np.flatnonzero(points > 127)
     symbols[beyond_ascii] = _OTHER_LETTER + points[beyond_ascii] % (_ALPHABET - _OTHER_LETTER)
     ngrams, carried = symbols.copy(), np.where(symbols[:-1] != _SPACE, np.int32(_ALPHABET), np.int32(0))

@@ -19,6 +19,13 @@ DISGUISES = {
     "s.t.u.p.i.d": "stupid",
     "stuuuuupid": "stupid",
     "ssttuuppiidd": "stupid",
+    "stuupid": "stupid",
+    "idiiot": "idiot",
+    "stu pid": "stupid",
+    "id iot": "idiot",
+    "st up id": "stupid",
+    "stuu pid": "stupid",
+    "1d iot": "idiot",
     "st*pid": "stupid",
     "l 0 5 3 r": "loser",
     "tr@sh": "trash",
@@ -63,6 +70,17 @@ def test_a_double_letter_survives_although_the_single_one_is_commoner():
     assert characters.restore("w0rthl3ss") == "worthless"
 
 
+def test_stretched_accented_letters_are_undone(characters):
+    assert characters.restore("kamo réééééka tiñññu") == "kamo réka tiñu"
+
+
+def test_a_stretch_is_decoded_only_once(monkeypatch):
+    characters = CharacterModel(count_ngrams(["stupid " * 200]))
+    assert characters.restore("stuupid") == "stupid"
+    monkeypatch.setattr(characters, "decode", pytest.fail)
+    assert characters.restore("stuupid\nstuupid") == "stupid\nstupid"
+
+
 def test_plain_text_is_only_put_in_lower_case(characters):
     text = "Kamo, tilan in 1984.\n\nVesor réßu!  Pedo? "
     assert characters.restore(text) == text.lower()
