@@ -231,10 +231,6 @@ class UnitTable(_CommittedTable):
         folder = F.concat_ws("/", *holder)
         return rows.where(folder.isin([row[0] for row in ledger.select(folder).collect()])).drop("attempt")
 
-    def compact(self) -> None:
-        """Rewrite all units into one attempt, so that reads no longer pass over superseded rows."""
-        self.replace(self.read(), self._ledger(), **self.properties)
-
 
 def _attempts_in(ledger: DataFrame) -> list[str]:
     return [row.attempt for row in ledger.select("attempt").distinct().collect()]

@@ -48,7 +48,7 @@ def test_units_are_replaced_one_by_one(spark, tmp_path):
     assert_same_rows(table.pending(rows(("c", 0), ("d", 0))), [("d", 0)])
 
     assert table.superseded_folders() == []
-    table.compact()
+    table.replace(table.read(), units=rows(("a", 0), ("b", 0), ("c", 0)))
     assert len(table.superseded_folders()) == 2
     assert_same_rows(table.read(), [("a", 1), ("b", 5)])
     assert table.is_finished(rows(("c", 0)))
