@@ -3,7 +3,9 @@
 import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -35,6 +37,12 @@ def map_values(function: Callable, return_type: str, *columns: Column) -> Column
     return run(*columns)
 
 
+def text_blocks(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
+    """Consecutive texts of about `block_bytes` together. No text is cut."""
+    block_of_row = np.cumsum(pc.binary_length(texts).to_numpy()) // block_bytes
+    return itertools.starmap(slice, itertools.pairwise([0, *np.flatnonzero(np.diff(block_of_row)) + 1, len(texts)]))
+
+
 def tuples_of(arrays: Sequence[pa.Array | pa.ChunkedArray]) -> Iterator[tuple]:
     """The rows of equally long Arrow arrays."""
     for start in range(0, len(arrays[0]), _ROWS_AT_ONCE):

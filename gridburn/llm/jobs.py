@@ -13,9 +13,12 @@ from gridburn.llm.corpus import load, load_documents
 from gridburn.llm.decontamination import flag_contaminated
 from gridburn.llm.jaccard_join import similarity_components
 from gridburn.llm.line_dedup import remove_repeated_lines
+from gridburn.llm.lm_scoring import fit_language_model, score_documents
 from gridburn.llm.packing import pack_documents
+from gridburn.llm.periodic_runs import collapse_periodic_runs
 from gridburn.llm.pii import find_pii
 from gridburn.llm.secret_scan import find_secrets
+from gridburn.llm.spelling_variants import count_words, group_variants, letter_runs
 from gridburn.llm.substring_dedup import remove_repeated_passages
 from gridburn.llm.tokenizing import TOKEN_TYPE
 from gridburn.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
@@ -31,6 +34,16 @@ def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFram
     return remove_repeated_lines(load_documents(spark, data_dir).select("doc_id", "text"))
 
 
+def texts_without_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its periodic runs of words, and with each of them cut down to one period."""
+    return collapse_periodic_runs(load_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each longer word that occurs twice, with the far commoner word that it is likely a misspelling of."""
+    return group_variants(count_words(letter_runs(load_documents(spark, data_dir))))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at a Jaccard similarity of 0.75 on five-word shingles."""
     return similarity_components(load_documents(spark, data_dir))
@@ -45,6 +58,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log-probability. A tenth are `held_out` of training, so that the model can be measured."""
+    docs = load_documents(spark, data_dir).select("doc_id", "text")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 10).eqNullSafe(0)
+    model = fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts and a digest of its emails, addresses, cards and phones, and all spans."""
     return _span_report(find_pii(load_documents(spark, data_dir)), "pii", ("email", "ip", "card", "phone"))
