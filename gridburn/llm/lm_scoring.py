@@ -29,9 +29,9 @@ from gridburn.operators.joins import join_hot_keys
 from gridburn.runtime import materialize, scratch_scope, task_count
 
 SMOOTHING = 0.1
-SYMBOLS = 16_384
+SYMBOLS = 4096
 ROUNDS = 4
-BROADCAST_BYTES = 8 << 20
+BROADCAST_BYTES = 4 << 20
 
 # The counts and the `base_score`, in DuckDB SQL over `split_documents` (doc_id, text, held_out).
 UNIGRAM_SCORES_SQL = r"""

@@ -24,8 +24,8 @@ class Architecture:
     """The size of a model and how it learns. `noise` counts the false candidates beside each true one."""
 
     context: int = 3
-    dimensions: int = 16
-    classes: int = 64
+    dimensions: int = 8
+    classes: int = 32
     noise: int = 2
     learning_rate: float = 0.4
     seed: int = 0
