@@ -134,9 +134,14 @@ def path_length_km(path: str) -> str:
     return f"aggregate(sequence(1, size({path}.lons) - 1), 0D, (km, i) -> km + {arc})"
 
 
+def position_text(lon: str, lat: str) -> str:
+    """SQL for a position as it stands in WKT."""
+    return f"concat(string({lon}), ' ', string({lat}))"
+
+
 def _path_text(path: str, at_least: int = 1) -> str:
-    positions = f"zip_with({path}.lons, {path}.lats, (x, y) -> concat(string(x), ' ', string(y)))"
-    last = f"concat(',', string(element_at({path}.lons, -1)), ' ', string(element_at({path}.lats, -1)))"
+    positions = f"zip_with({path}.lons, {path}.lats, (x, y) -> {position_text('x', 'y')})"
+    last = f"',' || {position_text(f'element_at({path}.lons, -1)', f'element_at({path}.lats, -1)')}"
     padding = f"IF(size({path}.lons) < {at_least}, repeat({last}, {at_least} - size({path}.lons)), '')"
     return f"concat('(', array_join({positions}, ','), {padding}, ')')"
 

@@ -2,7 +2,7 @@
 
 Drawing only ever collects the positions of one way and the end nodes of one relation's ways. Both
 are bounded by a list that a single input row already holds. A relation's positions are brought
-into one row only to be written out as rings, and only once it is known to be whole.
+into one row only to be written out as rings, and only once it is known to be whole and small.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridburn.functions import tags
 from gridburn.functions.geometry import LINE, POINT, POLYGON
 from gridburn.operators.features import match_weights
-from gridburn.operators.joins import any_of_marker, join_hot_keys
+from gridburn.operators.joins import any_of_marker, join_hot_keys, reduce_to_likely
 from gridburn.runtime import materialize
 
 IS_LOCATED = "(abs(lon) < double('inf') AND abs(lat) < double('inf'))"
@@ -40,7 +40,8 @@ class Assembly(NamedTuple):
     """The wanted entities with their positions, and a count of those that had to be dropped.
 
     `nodes` are located, `ways` are whole and have `lons` and `lats`, and `areas` are whole area
-    relations. `traced` has the positions of all ways that were needed, their members included.
+    relations with their `way_count` and `position_count`. `traced` has the positions of all ways
+    that were needed, their members included.
     """
 
     nodes: DataFrame
@@ -92,13 +93,15 @@ def _wanted_or_named(table: DataFrame, owners: DataFrame, refs: str, scope: Sequ
 def trace_ways(ways: DataFrame, nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add the `lons` and `lats` of a way's located nodes, their `steps` in refs, and `is_whole`.
 
-    Only ids and positions pass through the join with the nodes, the largest one of a run.
+    Only ids and positions pass through the join with the nodes, the largest one of a run. Most nodes
+    that no way names are dropped before they are shuffled.
     """
     way = [*scope, "way_id"]
     refs = ways.selectExpr(*way, "posexplode(refs) AS (step, node_id)")
     located = nodes.where(IS_LOCATED).select(*scope, "node_id", "lon", "lat")
+    likely = reduce_to_likely(located, refs, scope, "node_id")
     traces = (
-        join_hot_keys(refs, located, [*scope, "node_id"], spread_by=["way_id", "step"])
+        join_hot_keys(refs, likely, [*scope, "node_id"], spread_by=["way_id", "step"])
         .groupBy(way)
         .agg(F.expr("sort_array(collect_list(struct(step, lon, lat))) AS trace"))
     )
@@ -155,7 +158,13 @@ def assemble(data: MapData) -> Assembly:
     relations = data.relations.where(f"is_wanted AND {IS_AREA_RELATION}")
     needed = materialize(_wanted_or_named(data.ways, relations, member_refs("way"), scope, "way_id"))
     ways = materialize(trace_ways(needed, data.nodes, scope).drop("steps"))
-    areas = materialize(outline_relations(relations, ways, [], scope).drop("outline"))
+    areas = materialize(
+        outline_relations(relations, ways, ["size(refs) AS positions"], scope).selectExpr(
+            "* EXCEPT (outline)",
+            "size(outline) AS way_count",
+            "aggregate(outline.positions, 0L, (sum, positions) -> sum + positions) AS position_count",
+        )
+    )
     outcomes = ways.where("is_wanted").selectExpr(*scope, "NOT is_whole AS lost_way", "false AS lost_relation").union(
         areas.selectExpr(*scope, "false", "problem IS NOT NULL")
     )
@@ -171,16 +180,17 @@ def assemble(data: MapData) -> Assembly:
     )
 
 
-def _with_member_ways(areas: DataFrame, assembly: Assembly) -> DataFrame:
-    """One row per row of `areas` and distinct member way, with the way's positions."""
-    members = areas.selectExpr("* EXCEPT (members)", f"explode({member_refs('way')}) AS way_id")
+def with_member_ways(areas: DataFrame, assembly: Assembly) -> DataFrame:
+    """One row per row of `areas` and distinct member way, with its positions and its `way_no` in id order."""
+    numbered = f"posexplode(sort_array({member_refs('way')})) AS (way_no, way_id)"
+    members = areas.selectExpr("* EXCEPT (members)", numbered)
     return join_hot_keys(members, assembly.traced, [*assembly.scope, "way_id"], spread_by=["relation_id"])
 
 
 def outlined_areas(assembly: Assembly) -> DataFrame:
     """The whole area relations, each with an `outline`: its distinct member ways, in id order."""
     relation = [*assembly.scope, "relation_id"]
-    outlines = _with_member_ways(assembly.areas.select(*relation, "members"), assembly).groupBy(relation).agg(
+    outlines = with_member_ways(assembly.areas.select(*relation, "members"), assembly).groupBy(relation).agg(
         F.expr(f"sort_array(collect_list(struct(way_id, {_ENDS}, refs, lons, lats))) AS outline")
     )
     return assembly.areas.select(*relation, "tags").join(outlines, relation)
@@ -206,7 +216,7 @@ def entity_shapes(assembly: Assembly, weights: DataFrame, legacy: bool = False)
     nodes = assembly.nodes.selectExpr(*scope, "tags", f"{point} AS parts")
     plain = match_weights(nodes.union(assembly.ways.selectExpr(*scope, "tags", way)), weights, cut_values=True)
     areas = match_weights(assembly.areas.select(*scope, "relation_id", "members", "tags"), weights, cut_values=True)
-    pieces = _with_member_ways(areas, assembly).selectExpr(
+    pieces = with_member_ways(areas, assembly).selectExpr(
         *scope, "tag", "weight", f"{parts(POLYGON, own_path)} AS parts", "relation_id AS outline_of", "way_id"
     )
     return plain.unionByName(pieces, allowMissingColumns=True)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,15 @@ from gridburn.runtime import literal_rows, task_count
 
 BROADCAST_ROWS = 200_000
 INLINE_ROWS = 1_000
+BLOOM_WORDS = 1 << 22
 
 _SAMPLE_FRACTION = 0.01
 _FEWEST_SAMPLED_ROWS = 50
 # Salts are hashed onto tasks, so it takes many small ones to fill the tasks evenly.
 _SALTS_PER_SLOT = 16
+# With four bits set for each of eight keys in a 64-bit word, about 3 in 100 other keys pass.
+_BITS_PER_KEY, _KEYS_PER_WORD = 4, 8
+_ID_SHIFTS = (0, 3, 6, 9)
 
 # Takes the rows, the columns that identify a row, its array of values, and the name of the flag.
 Marker = Callable[[DataFrame, Sequence[str], Column, str], DataFrame]
@@ -85,6 +90,31 @@ def join_hot_keys(
     return left.join(right.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
+def reduce_to_likely(
+    rows: DataFrame, wanted: DataFrame, scope: Sequence[str], row_id: str, max_words: int = BLOOM_WORDS
+) -> DataFrame:
+    """The rows whose `scope` and integer id occur in `wanted`, and few others, without shuffling any.
+
+    The wanted keys go into a Bloom filter, a broadcast table of at most `max_words` 64-bit words in
+    which all bits of a key lie in one word. If there are too many, the filter holds short ranges of
+    ids instead, and if even those are too many, all rows stay. So do those of a table that Spark
+    would broadcast. `wanted` is read twice, so it should be cheap to compute.
+    """
+    if _passes_sparks_size_check(rows):
+        return rows
+    hashes = [F.xxhash64(*scope, F.shiftright(row_id, shift)) for shift in _ID_SHIFTS]
+    sizes = (1 + count // _KEYS_PER_WORD for count in wanted.agg(*map(F.approx_count_distinct, hashes)).first())
+    for key_hash, words in zip(hashes, sizes):
+        if words <= max_words:
+            word = F.shiftrightunsigned(key_hash, 6 * _BITS_PER_KEY) % words
+            places = (F.shiftright(key_hash, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+            bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.expr("1L"), place) for place in places))
+            bloom = wanted.groupBy(word.alias("bloom_word")).agg(F.bit_or(bits).alias("bloom_bits"))
+            is_set = (F.col("bloom_word") == word) & (F.bitwise_not("bloom_bits").bitwiseAND(bits) == 0)
+            return rows.join(F.broadcast(bloom), is_set, "left_semi")
+    return rows
+
+
 def _salt_counts(hashes: DataFrame) -> list[tuple[int, int]]:
     """The keys that hold over half a task's share, of which there are at most two per task."""
     slots = 2 * task_count(hashes)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridburn.functions import geometry, tags
+from gridburn.functions import tags
 from gridburn.operators import entities, learning, networks, repair, rings
 from gridburn.operators.entities import IS_CLOSED, IS_LINE, IS_LOCATED, IS_POLYGON, IS_TAGGED
 from gridburn.plans.common import load_map
@@ -57,24 +57,27 @@ def assemble_areas(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     wanted = entities.want(load_map(spark, data_dir), ways=f"{IS_TAGGED} AND {IS_POLYGON}", relations="true")
     assembly = entities.assemble(wanted)
     write_report(assembly.dropped, f"{output_folder(spark, out_dir)}/dropped_areas")
-    box = geometry.bounding_box("rings")
-    return rings.polygons(assembly).withColumns(box).selectExpr(
-        "kind",
-        "entity_id",
-        "size(rings) AS ring_count",
-        "bigint(size(flatten(rings.lons)) - size(rings)) AS segment_count",
-        *box,
-        "wkt",
-    )
+    return rings.polygons(assembly).select("kind", "entity_id", "ring_count", "segment_count", "box.*", "wkt")
 
 
 def stitch_relation_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain the unordered, partly reversed member ways of whole area relations into closed rings."""
-    areas = entities.outlined_areas(entities.assemble(entities.want(load_map(spark, data_dir), relations="true")))
-    stitched = rings.stitch_rings(areas).selectExpr("relation_id", "inline_outer(rings)")
+    stitched = rings.relation_rings(_assembled_relations(spark, data_dir))
     return stitched.selectExpr("relation_id", "way_ids[0] AS first_way_id", "way_ids", "node_ids")
 
 
+def nest_relation_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every ring of every whole area relation whether it is a shell or a hole, and of which shell.
+
+    Geometry alone decides, so the result can be held against the roles that mappers gave the members.
+    """
+    return rings.ring_roles(_assembled_relations(spark, data_dir))
+
+
+def _assembled_relations(spark: SparkSession, data_dir: str) -> entities.Assembly:
+    return entities.assemble(entities.want(load_map(spark, data_dir), relations="true"))
+
+
 def export_feature_text(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int | None = None
 ) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
@@ -20,6 +21,8 @@ from gridburn.plans import sql
 from gridburn.sources import files
 from gridburn.sources.tables import SCHEMAS
 
+SHUFFLE_EVERYTHING = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+
 
 class Tables:
     """A folder of input tables, whose rows are available as attributes."""
@@ -83,6 +86,24 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+def largest_share(rows):
+    """The share of the rows that lie in the fullest partition."""
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def plan_of(rows, capsys):
+    rows.explain()
+    return capsys.readouterr().out
+
+
+def write_files(folder, contents):
+    """Write text or bytes to each path below a folder."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+
+
 def files_under(folder):
     """The size and modification time of every file under a folder."""
     return {path: (path.stat().st_size, path.stat().st_mtime_ns) for path in Path(folder).rglob("*") if path.is_file()}

@@ -27,19 +27,15 @@ from gridburn.sources.listing import list_files
 from gridburn.sources.tables import SCHEMAS
 from tests.model import maps, rasters
 from tests.model.text import grouped
-from tests.support import assert_same_rows, rows_of, session_settings, write_tables
-
-SHUFFLE_EVERYTHING = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-
-
-def largest_share(rows):
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
-def plan_of(rows, capsys):
-    rows.explain()
-    return capsys.readouterr().out
+from tests.support import (
+    SHUFFLE_EVERYTHING,
+    assert_same_rows,
+    largest_share,
+    plan_of,
+    rows_of,
+    session_settings,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -66,6 +62,23 @@ def test_a_long_list_is_joined_with_the_same_result(spark, max_rows):
     assert_same_rows(mark(rows, ["id"], F.col("names"), "hit").select("id", "hit"), [(n, n == 1) for n in range(1, 5)])
 
 
+@pytest.mark.parametrize(("max_words", "most_kept"), [(joins.BLOOM_WORDS, 0.14), (1000, 0.14), (1, 1)])
+def test_few_unneeded_nodes_pass_the_filter_and_no_needed_one_is_lost(spark, capsys, max_words, most_kept):
+    nodes = spark.range(-100_000, 100_000).selectExpr("id AS node_id", "explode(array(2023, 2024)) AS year")
+    needed = nodes.where("year = 2024 AND pmod(node_id, 160) < 32")
+    with session_settings(spark, SHUFFLE_EVERYTHING):
+        likely = joins.reduce_to_likely(nodes, needed.union(needed), ["year"], "node_id", max_words)
+        assert ("BroadcastHashJoin" in plan_of(likely, capsys)) == (most_kept < 1)
+        assert needed.subtract(likely).isEmpty() and likely.count() <= most_kept * nodes.count()
+
+
+def test_ways_are_the_same_when_their_nodes_are_reduced_before_the_shuffle(spark, built, capsys):
+    data = common.load_map(spark, built.folder)
+    with session_settings(spark, SHUFFLE_EVERYTHING):
+        assert "bloom_bits" in plan_of(entities.trace_ways(data.ways, data.nodes), capsys)
+        assert_same_rows(JOBS["assemble_ways"](spark, built.folder), built.sql_rows("assemble_ways"))
+
+
 def test_small_tables_get_few_tasks_but_a_short_list_of_files_does_not(spark, built):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
         assert task_count(common.load_pixels(spark, built.folder)) == spark.sparkContext.defaultParallelism
