@@ -1,22 +1,26 @@
 """The inputs and outputs that several jobs share."""
 
+import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridburn.functions import names
 from gridburn.grid import STANDARD_GRID, Grid
-from gridburn.operators import features, layers, snapshots
+from gridburn.operators import features, layers, shards, snapshots
 from gridburn.operators.entities import MapData
-from gridburn.operators.layers import YEAR
-from gridburn.operators.strips import clustered_by_cells
+from gridburn.operators.layers import LAYER, YEAR
+from gridburn.operators.strips import clustered_by_cells, gather, keep_largest
 from gridburn.operators.years import in_latest_year
 from gridburn.runtime import literal_rows, materialize
-from gridburn.sources import files
+from gridburn.sources import files, shard_csv
+from gridburn.sources.listing import list_with_times
 from gridburn.sources.store import Table
 from gridburn.sources.tables import load, load_for_decoding
 
+log = logging.getLogger(__name__)
+
 
 def load_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of `feature_lines` that are features, with their `wkt` and `tags`."""
@@ -86,11 +90,60 @@ def pin_weights(weights: DataFrame, folder: str) -> None:
         raise ValueError(f"{folder} was built with other weights; start again in a new folder")
 
 
+def report_unbuilt(spark: SparkSession, out: str, reasons: dict[int, str]) -> None:
+    """Log and store why some years cannot be built."""
+    report = [{"year": year, "reason": reason} for year, reason in sorted(reasons.items())]
+    files.create_json(spark, f"{out}/unbuilt_years/{files.unique_name()}.json", {"years": report})
+    for entry in report:
+        log.error("year %(year)d cannot be built: %(reason)s", entry)
+
+
+def list_year_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """The files anywhere under `<folder>/<year>/`, each with its `snapshot_year`."""
+    return with_year_folder(list_with_times(spark, folder), folder).dropna(subset=YEAR)
+
+
+def with_year_folder(rows: DataFrame, folder: str) -> DataFrame:
+    """Add the `year_folder` directly under `folder` in which each `file_path` lies, and its `snapshot_year`."""
+    root = files.qualified(rows.sparkSession, folder)
+    name = F.substring_index(F.substr("file_path", F.lit(len(root) + 2)), "/", 1)
+    dated = rows.withColumn("year_folder", F.format_string("/%s/", name))
+    return dated.withColumns(
+        {"snapshot_year": names.year_of_file("year_folder"), "year_folder": F.concat_ws("/", F.lit(root), name)}
+    )
+
+
+def write_shards_as_read(records: DataFrame, weights: DataFrame, shard_size: int, folder: str) -> DataFrame:
+    """Lines in files have no numbers, so records fill their shards in the order in which they are read."""
+    numbered = records.withColumn("line_no", F.monotonically_increasing_id())
+    return shard_csv.split_into_shards(numbered, weights, shard_size, folder)
+
+
+def usable_records(records: DataFrame, has_proper_name: Column, out: str) -> DataFrame:
+    """Decode shard records once, report those that cannot be drawn, and return the others."""
+    judged = materialize(shards.judge_rows(records, has_proper_name))
+    Table(records.sparkSession, f"{out}/unusable_records").write(judged.where("problem IS NOT NULL").drop("parts"))
+    return judged.where("problem IS NULL")
+
+
+def draw_shard_files(shard_files: DataFrame, is_given: Column, grid: Grid, out: str) -> DataFrame:
+    """The strips of the layers that listed CSV shards name. Only a shard that `is_given` needs a proper name."""
+    records = shard_csv.read_files(shard_csv.with_shard_names(shard_files))
+    shapes = usable_records(records, ~is_given | names.is_shard_file_name("shard_file"), out)
+    drawn = layers.draw_layers(shapes.withColumnsRenamed({"layer": "tag", "burn": "weight"}), grid)
+    return keep_largest(gather(drawn, YEAR), LAYER, "weight")
+
+
+def cells_by_layer(strips: DataFrame, keys: Sequence[str] = YEAR) -> DataFrame:
+    """Drawn layers as cells, arranged for storing in a folder per key and `layer`."""
+    named = clustered_by_cells(strips, *keys, "tag", "cell_row").withColumn("layer", names.folder_name("tag"))
+    return layers.layer_cells(named, [*keys, "layer"])
+
+
 def write_layers(strips: DataFrame, path: str, grid: Grid, keys: Sequence[str] = YEAR) -> Table:
     """Store drawn layers as cells, with a folder per key and tag."""
-    folders = [*keys, "layer"]
-    named = clustered_by_cells(strips, *keys, "tag", "cell_row").withColumn("layer", names.folder_name("tag"))
-    return Table(strips.sparkSession, path, folders).write(layers.layer_cells(named, folders), grid=grid.definition())
+    table = Table(strips.sparkSession, path, [*keys, "layer"])
+    return table.write(cells_by_layer(strips, keys), grid=grid.definition())
 
 
 def write_raster(cells: DataFrame, path: str, grid: Grid, partition_by: Sequence[str] = YEAR) -> DataFrame:

@@ -3,15 +3,18 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridburn.functions import tags
-from gridburn.operators import snapshots
+from gridburn.operators import features, snapshots
 from gridburn.operators.years import years_of
 from gridburn.plans.common import pick_snapshots, verify_snapshots
 from gridburn.runtime import output_folder
 from gridburn.sources import snapshots as scans
+from gridburn.sources.osm_pbf_source import read_pbf
 from gridburn.sources.store import YearTable, write_report
 from gridburn.sources.tables import load
+from gridburn.sources.weights import read_weights
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +67,19 @@ def read_xml_snapshots(
     return _read_entities(spark, data_dir, out_dir, folder, "bz2")
 
 
+def count_ways_in_files(spark: SparkSession, snapshot_dir: str, weights_file: str) -> DataFrame:
+    """Size a run before it starts: count the ways of each listed tag in PBF files, and their node references.
+
+    Nodes, which are most of a snapshot, and relations are not decoded. A file in which a problem shows
+    all the same counts for nothing.
+    """
+    ways, _ = scans.separate_problems(read_pbf(spark, snapshot_dir, where="kind IN ('way', 'problem')"), "file_path")
+    weighted = features.match_weights(ways, read_weights(spark, weights_file), cut_values=True)
+    return weighted.groupBy("tag", "weight").agg(
+        F.expr("count(*) AS way_count"), F.expr("sum(size(refs)) AS ref_count")
+    )
+
+
 def _read_entities(
     spark: SparkSession, data_dir: str, out_dir: str | None, folder: str | None, suffix: str
 ) -> DataFrame:

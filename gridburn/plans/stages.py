@@ -6,21 +6,28 @@ input and settings have not changed since its last commit does nothing.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridburn.functions import names
 from gridburn.grid import RES_100M, STANDARD_GRID, Bounds, Grid
 from gridburn.operators import assets, entities, features, layers, rings, shards
 from gridburn.operators.layers import LAYER, YEAR
-from gridburn.operators.strips import gather, keep_largest
-from gridburn.plans.common import load_map, write_layers, write_raster
+from gridburn.operators.years import years_of
+from gridburn.plans.common import (
+    draw_shard_files,
+    list_year_folders,
+    load_map,
+    usable_records,
+    write_layers,
+    write_raster,
+    write_shards_as_read,
+)
 from gridburn.plans.text import SHARD_SIZE
 from gridburn.runtime import clustered, materialize, output_folder
-from gridburn.sources import files, shard_csv
+from gridburn.sources import feature_text, files, shard_csv
 from gridburn.sources.asset_store import AssetStore
-from gridburn.sources.feature_text import read_feature_lines
-from gridburn.sources.listing import list_files
+from gridburn.sources.listing import has_suffix
 from gridburn.sources.store import Table, write_report
 from gridburn.sources.tables import input_fingerprint, load
 from gridburn.sources.weights import read_weights
@@ -59,7 +66,7 @@ def export_stage(spark: SparkSession, data_dir: str, run_dir: str, year: int) ->
 
     source_id = input_fingerprint(spark, data_dir, ["map_nodes", "map_ways", "map_relations", "tag_weights"], year)
     text = _complete(Table(spark, f"{run_dir}/text", YEAR, "text"), export, source_id=source_id)
-    return read_feature_lines(spark, text.folder)
+    return feature_text.read_feature_lines(spark, text.folder)
 
 
 def split_stage(spark: SparkSession, data_dir: str, run_dir: str, shard_size: int = SHARD_SIZE) -> DataFrame:
@@ -67,8 +74,8 @@ def split_stage(spark: SparkSession, data_dir: str, run_dir: str, shard_size: in
     text, weights = Table(spark, f"{run_dir}/text"), load(spark, data_dir, "tag_weights")
 
     def split() -> DataFrame:
-        records = features.match_exported(read_feature_lines(spark, text.folder), weights)
-        return _write_shards(records, weights, shard_size, f"{files.qualified(spark, run_dir)}/shards")
+        records = features.match_exported(feature_text.read_feature_lines(spark, text.folder), weights)
+        return write_shards_as_read(records, weights, shard_size, _new_shard_folder(files.qualified(spark, run_dir)))
 
     made_from = files.digest(text.attempt, shard_size)
     source_id = files.digest(text.properties["source_id"], features.weights_digest(weights))
@@ -81,7 +88,7 @@ def rasterize_stage(spark: SparkSession, run_dir: str, grid: Grid = STANDARD_GRI
 
     def rasterize() -> DataFrame:
         records = shard_csv.read_files(listed.read().select(*LAYER, "shard", "file_path"))
-        return shards.tile_pixels(_usable(records, F.lit(True), run_dir), grid, [*LAYER, "shard"])
+        return shards.tile_pixels(usable_records(records, F.lit(True), run_dir), grid, [*LAYER, "shard"])
 
     rasters = Table(spark, f"{run_dir}/tile_rasters", [*YEAR, "tile_no"])
     return _complete(rasters, rasterize, **_after(listed, grid)).read()
@@ -132,26 +139,17 @@ def index_from_folder(
     shards under `out_dir`. A shard's name gives its layer. Stores the layers, the total, and the
     records that cannot be used.
     """
-    out, root = output_folder(spark, out_dir), files.qualified(spark, folder)
-    top_folder = F.substring_index(F.substr("file_path", F.lit(len(root) + 2)), "/", 1)
-    listed = list_files(spark, root).withColumn("year_folder", F.format_string("/%s/", top_folder))
-    listed = listed.withColumn("snapshot_year", names.year_of_file("year_folder")).dropna(subset=YEAR)
-    is_csv = F.col("file_path").endswith(".csv")
-    found = listed.groupBy(*YEAR, "year_folder").agg(F.bool_or(is_csv).alias("has_csv")).collect()
-    csv_years = sorted({row.snapshot_year for row in found if row.has_csv})
-
-    shard_files = listed.where(is_csv).select(*YEAR, "file_path")
-    if text_folders := [root + row.year_folder for row in found if row.snapshot_year not in csv_years]:
+    out, listed = output_folder(spark, out_dir), list_year_folders(spark, folder)
+    shard_files = listed.where(has_suffix([".csv"])).select(*YEAR, "file_path")
+    from_csv = F.col("snapshot_year").isin(years_of(shard_files))
+    texts = listed.where(has_suffix(feature_text.SUFFIXES) & ~from_csv)
+    if not texts.isEmpty():
         weights = read_weights(spark, weights_file)
-        records = features.match_weights(features.parse_features(read_feature_lines(spark, text_folders)), weights)
-        written = Table(spark, f"{out}/shards").write(_write_shards(records, weights, shard_size, f"{out}/shards"))
-        shard_files = shard_files.union(written.read().select(*YEAR, "file_path"))
-
-    from_csv = F.col("snapshot_year").isin(csv_years)
-    records = shard_csv.read_files(shard_csv.with_shard_names(shard_files))
-    shapes = _usable(records, ~from_csv | names.is_shard_file_name("shard_file"), out)
-    drawn = layers.draw_layers(shapes.withColumnsRenamed({"layer": "tag", "burn": "weight"}), grid)
-    strips = materialize(keep_largest(gather(drawn, YEAR), LAYER, "weight"))
+        records = features.match_weights(features.parse_features(feature_text.read_files(texts)), weights)
+        written = write_shards_as_read(records, weights, shard_size, _new_shard_folder(out))
+        shard_files = shard_files.union(Table(spark, f"{out}/shards").write(written).read().select(*YEAR, "file_path"))
+
+    strips = materialize(draw_shard_files(shard_files, from_csv, grid, out))
     write_layers(strips, f"{out}/layers_{grid.res_m}m", grid)
     totals = write_raster(layers.sum_strips(strips), f"{out}/total_{grid.res_m}m", grid)
     return totals.withColumn("started_from", F.when(from_csv, "csv").otherwise("text"))
@@ -173,14 +171,5 @@ def _on_grid(table: Table, grid: Grid) -> Table:
     return table
 
 
-def _write_shards(records: DataFrame, weights: DataFrame, shard_size: int, folder: str) -> DataFrame:
-    """Lines in files have no numbers, so records fill their shards in the order in which they are read."""
-    numbered = records.withColumn("line_no", F.monotonically_increasing_id())
-    return shard_csv.split_into_shards(numbered, weights, shard_size, f"{folder}/csv/{files.unique_name()}")
-
-
-def _usable(records: DataFrame, has_proper_name: Column, out: str) -> DataFrame:
-    """Decode records once, report those that cannot be drawn, and return the others."""
-    judged = materialize(shards.judge_rows(records, has_proper_name))
-    Table(records.sparkSession, f"{out}/unusable_records").write(judged.where("problem IS NOT NULL").drop("parts"))
-    return judged.where("problem IS NULL")
+def _new_shard_folder(out: str) -> str:
+    return f"{out}/shards/csv/{files.unique_name()}"

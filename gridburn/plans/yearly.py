@@ -20,7 +20,7 @@ from gridburn.operators.layers import BYTE_MAX, LAYER, YEAR
 from gridburn.operators.legacy import absorb_layers
 from gridburn.operators.strips import STRIP, cells_as_strips
 from gridburn.operators.years import in_years, years_of
-from gridburn.plans.common import load_downloads, verify_snapshots
+from gridburn.plans.common import load_downloads, report_unbuilt, verify_snapshots
 from gridburn.plans.text import SHARD_SIZE
 from gridburn.runtime import (
     WorkFolder,
@@ -34,7 +34,7 @@ from gridburn.runtime import (
 from gridburn.sources import files, geotiff
 from gridburn.sources import snapshots as scans
 from gridburn.sources.asset_store import AssetStore
-from gridburn.sources.listing import list_files
+from gridburn.sources.listing import has_suffix, list_with_times, state_of_files
 from gridburn.sources.store import YearTable
 from gridburn.sources.tables import SCHEMAS, input_fingerprint, load
 from gridburn.sources.weights import read_weights
@@ -140,8 +140,8 @@ def build_from_files(
 ) -> DataFrame:
     """Run one year from a folder of PBF or bzip2 XML files and a JSON weight file, with no tables."""
     grid, out = Grid.covering(bounds, resolution, tile_deg), output_folder(spark, out_dir)
-    listing = list_files(spark, snapshot_dir, scans.SUFFIXES)
-    source_id = files.fingerprint(spark, [snapshot_dir])
+    listing = list_with_times(spark, snapshot_dir).where(has_suffix(scans.SUFFIXES))
+    source_id = listing.agg(state_of_files()).first()[0]
     provenance = listing.agg(
         F.lit(year).alias("snapshot_year"),
         F.lit(source_id).alias("source_id"),
@@ -205,12 +205,9 @@ class _Run:
         return result
 
     def _report_unbuilt(self, reasons: dict[int, str]) -> None:
-        report = [{"year": year, "reason": reason} for year, reason in sorted(reasons.items())]
-        files.create_json(self.spark, f"{self.out}/unbuilt_years/{files.unique_name()}.json", {"years": report})
-        for entry in report:
-            log.error("year %(year)d cannot be built: %(reason)s", entry)
-        if self.strict and report:
-            raise ValueError(f"cannot build {report}")
+        report_unbuilt(self.spark, self.out, reasons)
+        if self.strict and reasons:
+            raise ValueError(f"cannot build {reasons}")
 
     def _build(self, scanned: DataFrame, years: list[int], stages: str) -> tuple[DataFrame, DataFrame]:
         """Take decoded years as far as GeoTIFF files, and return the layers' strips and one row per file."""

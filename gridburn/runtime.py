@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from gridburn.settings import overridden
 from gridburn.sources import files
 
 _RUN_FOLDER = f"gridburn-{files.unique_name()}"
@@ -71,12 +72,8 @@ def materialized(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]
 def _store(rows: DataFrame, path: str) -> DataFrame:
     """Write and reread rows. Their shuffle files go at once, not at the next garbage collection."""
     spark = rows.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with overridden(spark, _FREE_SHUFFLE_FILES, "true"):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -125,6 +122,13 @@ def meanwhile(spark: SparkSession, write: Callable[[], object]) -> Iterator[Futu
         written.result()
 
 
+def side_by_side(spark: SparkSession, job: Callable, inputs: Sequence, at_once: int) -> list:
+    """The results of a job on each input, with `at_once` of them sharing the cluster at any time."""
+    with ThreadPoolExecutor(at_once) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(job), each) for each in inputs]
+        return [future.result() for future in running]
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows as a constant of the plan. Unlike `createDataFrame`, it needs no Python workers."""
     names = DataType.fromDDL(schema).names

@@ -1,7 +1,12 @@
 """The Arrow batches in which the snapshot decoders hand entities to Spark."""
 
+import zlib
+from collections.abc import Iterable, Iterator
+from xml.parsers import expat
+
 import pyarrow as pa
 
+KINDS = ("node", "way", "relation")
 MEMBER = pa.struct({"kind": pa.string(), "ref": pa.int64(), "role": pa.string()})
 SCHEMA = pa.schema(
     {
@@ -16,8 +21,45 @@ SCHEMA = pa.schema(
     }
 )
 
+# What bad content raises. A failure to reach the file is not among them: it fails the task, which
+# Spark then retries.
+BAD_CONTENT = (ValueError, LookupError, OverflowError, EOFError, TypeError, expat.ExpatError, zlib.error)
+
+_BATCH_ROWS = 10_000
+
 
 def entity_batch(size: int, **columns: object) -> pa.RecordBatch:
     """A batch of `size` rows with the given columns, and nulls in all others."""
     arrays = [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in SCHEMA]
     return pa.record_batch(arrays, schema=SCHEMA)
+
+
+def or_problem(decoder: Iterator[pa.RecordBatch], is_complete: bool) -> Iterator[pa.RecordBatch]:
+    """What a decoder gives, ending in a row of kind `problem` if its file is incomplete or has bad content."""
+    try:
+        yield from decoder if is_complete else [_problem("incomplete")]
+    except BAD_CONTENT as error:
+        yield _problem(f"undecodable: {error!r}")
+
+
+def with_key(key: dict[str, pa.Scalar], batch: pa.RecordBatch) -> pa.RecordBatch:
+    """A batch with constant columns before its own."""
+    key_columns = [pa.repeat(value, batch.num_rows) for value in key.values()]
+    return pa.record_batch([*key_columns, *batch.columns], names=[*key, *batch.schema.names])
+
+
+def combined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join small batches, each of which would otherwise pay the full cost of a transfer."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += batch.num_rows
+        if rows >= _BATCH_ROWS:
+            yield pa.concat_batches(waiting)
+            waiting, rows = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _problem(text: str) -> pa.RecordBatch:
+    return entity_batch(1, kind=["problem"], problem=[text])

@@ -4,13 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridburn.functions import geometry, names
 from gridburn.operators.features import parse_features
+from gridburn.operators.joins import join_hot_keys
+from gridburn.sources.listing import list_files
+from gridburn.sources.text_lines import read_lines
 
+SUFFIXES = (".txt", ".txt.bz2", ".txt.gz")
 
-def read_feature_lines(spark: SparkSession, folder: str | list[str]) -> DataFrame:
-    """The `snapshot_year` and `line` of all text in the year folders under `folder`. Plain and bzip2 files split."""
-    text = spark.read.text(folder, recursiveFileLookup=True)
-    year = names.year_of_file("_metadata.file_path").alias("snapshot_year")
-    return text.select(year, text.value.alias("line"))
+
+def read_feature_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The `snapshot_year` and `line` of the text files in the year folders under `folder`. No other file is read."""
+    return read_files(list_files(spark, folder, SUFFIXES).withColumn("snapshot_year", names.year_of_file("file_path")))
+
+
+def read_files(listed: DataFrame) -> DataFrame:
+    """Each `line` of each listed `file_path`, beside its `snapshot_year`. Plain and bzip2 files split."""
+    years = listed.select("file_path", "snapshot_year")
+    lines = join_hot_keys(read_lines(listed), years, ["file_path"], spread_by=["split"])
+    return lines.selectExpr("snapshot_year", r"trim(TRAILING '\r' FROM line) AS line")
 
 
 def read_features(spark: SparkSession, folder: str) -> DataFrame:

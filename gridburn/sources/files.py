@@ -7,18 +7,25 @@ Arrow's, so the paths given to them must be fully qualified.
 import hashlib
 import io
 import json
+import os
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, suppress
 from datetime import UTC, datetime
 from typing import BinaryIO
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from gridburn.settings import overridden
+
 _READ_BUFFER_BYTES = 1 << 18
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Here an object appears whole when it is closed, and renaming would only copy it.
+_OBJECT_STORES = ("s3:", "s3a:", "gs:")
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -67,19 +74,57 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 def create_json(spark: SparkSession, path: str, document: dict) -> None:
     """Create one small JSON document, which appears whole or not at all."""
+    if not create_once(spark, qualified(spark, path), json.dumps(document, indent=2).encode()):
+        raise FileExistsError(f"{path} was written by another run")
+
+
+def create_once(spark: SparkSession, path: str, content: bytes) -> bool:
+    """Create a small file whole, unless it exists, and say whether this call did. Of rivals, just one does.
+
+    Each kind of file system has its own step that refuses to replace a file: a hard link on mounted
+    disks, a conditional write on object stores, and a rename on all others.
+    """
+    folder = path.rpartition("/")[0]
+    draft = f"{folder}/.{unique_name()}.part"
+    if path.startswith("file:"):
+        return _link_once(_arrow_path(draft)[1], _arrow_path(path)[1], content)
     system, location = hadoop_path(spark, path)
-    draft = location.suffix(f".{unique_name()}.part")
-    stream = system.create(draft, False)
+    written = location if path.startswith(_OBJECT_STORES) else hadoop_path(spark, draft)[1]
     try:
-        stream.write(json.dumps(document, indent=2).encode())
-    finally:
+        stream = system.create(written, False)
+        stream.write(content)
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"{path} was written by another run")
+        return written is location or (not system.exists(location) and system.rename(written, location))
+    except Py4JJavaError:
+        if system.exists(location):
+            return False
+        raise
+    finally:
+        if written is not location:
+            system.delete(written, False)
+
+
+def _link_once(draft: str, name: str, content: bytes) -> bool:
+    os.makedirs(os.path.dirname(name), exist_ok=True)
+    with open(draft, "xb") as file:
+        file.write(content)
+    try:
+        os.link(draft, name)
+    except FileExistsError:
+        return False
+    finally:
+        os.remove(draft)
+    return True
+
+
+def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager:
+    """Spark would otherwise start a task for each of the many paths or partition folders of a scan."""
+    tasks = min(int(spark.conf.get(_LISTING_TASKS)), spark.sparkContext.defaultParallelism)
+    return overridden(spark, _LISTING_TASKS, tasks)
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str], *settings: object) -> str:
-    """A digest of settings and of the name, size and age of every file under `paths`.
+    """A digest of settings and of the name, size and age of every file under `paths` that Spark's readers see.
 
     Resumable jobs keep their results in a folder of this name, so they never pick up work that
     was done for other input or other settings.
@@ -115,6 +160,14 @@ def list_in_task(folder: str) -> list[arrow_fs.FileInfo]:
     return [entry for entry in entries if entry.type in (arrow_fs.FileType.File, arrow_fs.FileType.Directory)]
 
 
+def walk_in_task(path: str) -> Iterator[tuple[str, int]]:
+    """The path and size of a file, or of all files anywhere under a folder."""
+    system, name = _arrow_path(path)
+    top = system.get_file_info(name)
+    entries = [top] if top.is_file else system.get_file_info(arrow_fs.FileSelector(name, recursive=True))
+    return ((path + entry.path.removeprefix(name), entry.size) for entry in entries if entry.is_file)
+
+
 def open_in_task(path: str) -> BinaryIO:
     """Open a file for random access, buffered so that small reads are not each a request."""
     system, name = _arrow_path(path)

@@ -1,31 +1,47 @@
 """Listing a tree of files in tasks, one level of folders at a time."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridburn.runtime import literal_rows, materialize
 from gridburn.sources import files
 
-_ENTRIES = "file_path string, length bigint, is_folder boolean"
+_ENTRIES = "file_path string, length bigint, modified_ns bigint, is_folder boolean"
 
 
-def list_files(spark: SparkSession, folder: str, suffixes: tuple[str, ...] = ("",)) -> DataFrame:
-    """The `file_path` and `length` of the files under a folder that have one of the suffixes.
+def list_files(spark: SparkSession, folders: str | Sequence[str], suffixes: tuple[str, ...] = ("",)) -> DataFrame:
+    """The `file_path` and `length` of the files under some folders that have one of the suffixes.
 
     Spark's own listing gathers every file in one process, and passes over empty ones and those whose
     names start with `_` or `.`. Here any name will do, and a failed delivery does not go unnoticed.
     """
-    found = level = literal_rows(spark, [(files.qualified(spark, folder), None, True)], _ENTRIES)
-    folder_count = 1
+    return list_with_times(spark, folders).where(has_suffix(suffixes)).drop("modified_ns")
+
+
+def list_with_times(spark: SparkSession, folders: str | Sequence[str]) -> DataFrame:
+    """All files as `list_files` gives them, with the time `modified_ns` of their last change."""
+    folders = [folders] if isinstance(folders, str) else folders
+    tops = [(files.qualified(spark, folder), None, None, True) for folder in folders]
+    found = level = literal_rows(spark, tops, _ENTRIES)
+    folder_count = len(tops)
     while folder_count:
-        folders = level.where("is_folder").repartition(min(folder_count, spark.sparkContext.defaultParallelism))
-        level = materialize(folders.mapInArrow(_list_folders, _ENTRIES))
+        parents = level.where("is_folder").repartition(min(folder_count, spark.sparkContext.defaultParallelism))
+        level = materialize(parents.mapInArrow(_list_folders, _ENTRIES))
         found, folder_count = found.union(level), level.where("is_folder").count()
-    has_suffix = F.array_contains(F.array(*map(F.col("file_path").endswith, suffixes)), True)
-    return found.where(~F.col("is_folder") & has_suffix).drop("is_folder")
+    return found.where("NOT is_folder").drop("is_folder")
+
+
+def has_suffix(suffixes: Sequence[str]) -> Column:
+    """Whether `file_path` ends in one of the suffixes."""
+    return F.array_contains(F.array(*map(F.col("file_path").endswith, suffixes)), True)
+
+
+def state_of_files() -> Column:
+    """An aggregate of `list_with_times` that changes when any file is added, removed or changed."""
+    return F.expr("lower(hex(coalesce(bit_xor(xxhash64(file_path, length, modified_ns)), 0)))")
 
 
 def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,6 +52,7 @@ def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 {
                     "file_path": pa.array((f"{folder}/{entry.base_name}" for entry in entries), pa.string()),
                     "length": pa.array((entry.size for entry in entries), pa.int64()),
+                    "modified_ns": pa.array((entry.mtime_ns for entry in entries), pa.int64()),
                     "is_folder": pa.array((not entry.is_file for entry in entries), pa.bool_()),
                 }
             )

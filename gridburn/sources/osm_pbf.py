@@ -7,16 +7,16 @@ it. Field numbers are those of the format's published `fileformat.proto` and `os
 import io
 import re
 import zlib
-from collections import defaultdict
-from collections.abc import Iterator
-from typing import BinaryIO, NamedTuple
+from collections.abc import Collection, Iterator
+from functools import cached_property
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 
-from gridburn.sources.entity_batches import entity_batch
+from gridburn.sources.entity_batches import KINDS, entity_batch
+from gridburn.sources.protobuf import Entries, Messages, fields, signed
 
-_KINDS = ("node", "way", "relation")
 _KNOWN_FEATURES = {b"OsmSchema-V0.6", b"DenseNodes"}
 # A data blob starts with the length of its header, which is under 64 KiB, and that header's type.
 _BLOB_START = re.compile(rb"\x00\x00..\x0a\x07OSMData", re.DOTALL)
@@ -24,11 +24,9 @@ _BLOB_START_BYTES = 13
 _LARGEST_BLOB = 33 << 20
 _SEARCH_BYTES = 1 << 18
 
-Message = dict[int, list]
 
-
-def decode(file: BinaryIO, start: int, stop: int) -> Iterator[pa.RecordBatch]:
-    """The entities of the blobs that start within a range of bytes.
+def decode(file: BinaryIO, start: int, stop: int, kinds: Collection[str] = KINDS) -> Iterator[pa.RecordBatch]:
+    """The entities of the given kinds in the blobs that start within a range of bytes.
 
     The blobs must end exactly where the next range finds its first one. A damaged or false mark is
     therefore an error, and never loses or repeats a blob.
@@ -36,11 +34,11 @@ def decode(file: BinaryIO, start: int, stop: int) -> Iterator[pa.RecordBatch]:
     first, end = _next_blob(file, start) if start else 0, _next_blob(file, stop)
     file.seek(first)
     for blob_type, blob in _blobs(file.read(end - first)):
-        block = _message(blob[1][0] if blob[1] else zlib.decompress(blob[3][0]))
+        block = fields(blob[1][0] if blob[1] else zlib.decompress(blob[3][0]))
         if blob_type == b"OSMHeader" and not _KNOWN_FEATURES.issuperset(block[4]):
             raise ValueError(f"unsupported features {block[4]}")
         if blob_type == b"OSMData":
-            yield from _Block(block).batches()
+            yield from _Block(block).batches(kinds)
 
 
 def _next_blob(file: BinaryIO, start: int) -> int:
@@ -53,45 +51,43 @@ def _next_blob(file: BinaryIO, start: int) -> int:
     return limit
 
 
-def _blobs(data: bytes) -> Iterator[tuple[bytes, Message]]:
+def _blobs(data: bytes) -> Iterator[tuple[bytes, dict[int, list]]]:
     at = 0
     while at < len(data):
         body = at + 4 + int.from_bytes(data[at : at + 4])
         if body > len(data):
             raise ValueError("not the header of a blob")
-        header = _message(data[at + 4 : body])
+        header = fields(data[at + 4 : body])
         at = body + header[3][0]
         if not body <= at <= len(data):
             raise ValueError("a blob is cut short")
-        yield header[1][0], _message(data[body:at])
-
-
-class _Lists(NamedTuple):
-    """One list of numbers per entity, stored end to end."""
-
-    offsets: np.ndarray
-    values: np.ndarray
-
-    def from_deltas(self) -> np.ndarray:
-        """The values of lists that store signed differences."""
-        sums = np.append(0, np.cumsum(_signed(self.values)))
-        return sums[1:] - np.repeat(sums[self.offsets[:-1]], np.diff(self.offsets))
+        yield header[1][0], fields(data[body:at])
 
 
 class _Block:
     """A primitive block: groups of entities that share a string table and a coordinate scale."""
 
-    def __init__(self, block: Message):
-        self.groups = map(_message, block[2])
-        self.strings = pa.array(_message(b"".join(block[1]))[1], pa.binary()).cast(pa.string())
+    def __init__(self, block: dict[int, list]):
+        self.string_table, self.groups = b"".join(block[1]), map(Entries, block[2])
         self.granularity = (block[17] or [100])[-1]
         self.lat_offset, self.lon_offset = (block[19] or [0])[-1], (block[20] or [0])[-1]
 
-    def batches(self) -> Iterator[pa.RecordBatch]:
+    @cached_property
+    def strings(self) -> pa.Array:
+        return Entries(self.string_table).strings(1)
+
+    def batches(self, kinds: Collection[str]) -> Iterator[pa.RecordBatch]:
+        readers = {
+            1: ("node", self._nodes),
+            2: ("node", self._dense_nodes),
+            3: ("way", self._ways),
+            4: ("relation", self._relations),
+        }
         for group in self.groups:
-            for field, read in {1: self._nodes, 2: self._dense_nodes, 3: self._ways, 4: self._relations}.items():
-                if group[field]:
-                    yield read([_message(data) for data in group[field]])
+            for field, (kind, read) in readers.items():
+                if kind in kinds and field in group:
+                    ids, columns = read(group.messages(field))
+                    yield entity_batch(len(ids), kind=pa.repeat(kind, len(ids)), entity_id=ids, **columns)
 
     def _positions(self, lats: np.ndarray, lons: np.ndarray) -> dict:
         return {
@@ -102,85 +98,35 @@ class _Block:
     def _tag_maps(self, offsets: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.Array:
         return pa.MapArray.from_arrays(offsets.astype(np.int32), self.strings.take(keys), self.strings.take(values))
 
-    def _tags(self, entities: list[Message]) -> pa.Array:
-        return self._tag_maps(*_packed(entities, 2), _packed(entities, 3).values)
+    def _tags(self, entities: Messages) -> pa.Array:
+        return self._tag_maps(*entities.numbers(2), entities.numbers(3).values)
 
-    def _nodes(self, nodes: list[Message]) -> pa.RecordBatch:
-        ids, lats, lons = (_signed(_single(nodes, field)) for field in (1, 8, 9))
-        return _batch("node", ids, tags=self._tags(nodes), **self._positions(lats, lons))
+    def _nodes(self, nodes: Messages) -> tuple[np.ndarray, dict]:
+        ids, lats, lons = (signed(nodes.number(field)) for field in (1, 8, 9))
+        return ids, {"tags": self._tags(nodes), **self._positions(lats, lons)}
 
-    def _dense_nodes(self, dense: list[Message]) -> pa.RecordBatch:
-        ids, lats, lons = (_packed(dense, field).from_deltas() for field in (1, 8, 9))
+    def _dense_nodes(self, dense: Messages) -> tuple[np.ndarray, dict]:
+        ids, lats, lons = (dense.numbers(field).from_deltas() for field in (1, 8, 9))
         # Each node's keys and values alternate, and a 0 in the place of a key ends them.
-        codes = _packed(dense, 10).values
+        codes = dense.numbers(10).values
         if not len(codes):
             codes = np.zeros_like(ids)
         zeros = np.flatnonzero(codes == 0)
         ends = zeros[np.diff(zeros, prepend=-1) % 2 == 1]
         pairs = np.delete(codes, ends)
         tags = self._tag_maps(np.append(0, (ends - np.arange(len(ends))) // 2), pairs[::2], pairs[1::2])
-        return _batch("node", ids, tags=tags, **self._positions(lats, lons))
+        return ids, {"tags": tags, **self._positions(lats, lons)}
 
-    def _ways(self, ways: list[Message]) -> pa.RecordBatch:
-        refs = _packed(ways, 8)
+    def _ways(self, ways: Messages) -> tuple[np.ndarray, dict]:
+        refs = ways.numbers(8)
         lists = pa.ListArray.from_arrays(refs.offsets, refs.from_deltas())
-        return _batch("way", _single(ways, 1), tags=self._tags(ways), refs=lists)
+        return ways.number(1), {"tags": self._tags(ways), "refs": lists}
 
-    def _relations(self, relations: list[Message]) -> pa.RecordBatch:
-        roles, refs, kinds = (_packed(relations, field) for field in (8, 9, 10))
+    def _relations(self, relations: Messages) -> tuple[np.ndarray, dict]:
+        roles, refs, kinds = (relations.numbers(field) for field in (8, 9, 10))
         members = pa.StructArray.from_arrays(
-            [pa.array(_KINDS).take(kinds.values), refs.from_deltas(), self.strings.take(roles.values)],
+            [pa.array(KINDS).take(kinds.values), refs.from_deltas(), self.strings.take(roles.values)],
             names=["kind", "ref", "role"],
         )
         lists = pa.ListArray.from_arrays(refs.offsets, members)
-        return _batch("relation", _single(relations, 1), tags=self._tags(relations), members=lists)
-
-
-def _batch(kind: str, ids: np.ndarray, **columns: object) -> pa.RecordBatch:
-    return entity_batch(len(ids), kind=pa.repeat(kind, len(ids)), entity_id=ids, **columns)
-
-
-def _message(data: bytes) -> Message:
-    """The values of each field of a protocol buffer message: 64-bit integers, or bytes."""
-    fields, at, end = defaultdict(list), 0, len(data)
-    while at < end:
-        key, at = _varint(data, at)
-        if key & 7 == 0:
-            value, at = _varint(data, at)
-            fields[key >> 3].append(value - (value >> 63 << 64))
-        else:
-            size, at = _varint(data, at) if key & 7 == 2 else ({1: 8, 5: 4}[key & 7], at)
-            fields[key >> 3].append(data[at : at + size])
-            at += size
-    if at > end:
-        raise ValueError("a message is cut short")
-    return fields
-
-
-def _varint(data: bytes, at: int) -> tuple[int, int]:
-    value = shift = 0
-    while (byte := data[at]) & 0x80:
-        value |= (byte & 0x7F) << shift
-        shift, at = shift + 7, at + 1
-    return value | byte << shift, at + 1
-
-
-def _single(messages: list[Message], field: int) -> np.ndarray:
-    return np.array([message[field][-1] for message in messages], np.int64)
-
-
-def _packed(messages: list[Message], field: int) -> _Lists:
-    """A packed field of all messages, decoded in one vectorised step."""
-    pieces = [b"".join(message[field]) for message in messages]
-    data = np.frombuffer(b"".join(pieces), np.uint8)
-    bounds = np.append(0, np.flatnonzero(data < 0x80) + 1)
-    piece_bounds = np.cumsum([0, *map(len, pieces)])
-    offsets = np.searchsorted(bounds, piece_bounds, "right") - 1
-    if not np.array_equal(bounds[offsets], piece_bounds):
-        raise ValueError("a packed field is cut short")
-    shifts = 7 * (np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds)))
-    return _Lists(offsets.astype(np.int32), np.add.reduceat((data & 0x7F).astype(np.int64) << shifts, bounds[:-1]))
-
-
-def _signed(zigzag: np.ndarray) -> np.ndarray:
-    return (zigzag.view(np.uint64) >> 1).view(np.int64) ^ -(zigzag & 1)
+        return relations.number(1), {"tags": self._tags(relations), "members": lists}

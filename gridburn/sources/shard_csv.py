@@ -1,21 +1,17 @@
 """CSV shards: files named `<layer>_<NNN>.csv` that hold `WKT,BURN` records, in one folder per year."""
 
-import csv
-import io
-import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
 
 from gridburn.functions import names
 from gridburn.operators import shards
-from gridburn.operators.joins import broadcast_if_small
-from gridburn.runtime import materialize, spread
-from gridburn.sources import files
+from gridburn.operators.joins import broadcast_if_small, join_hot_keys
+from gridburn.runtime import materialize, spread, with_column_once
+from gridburn.sources import csv_records, files
 from gridburn.sources.listing import list_files
 
 SCHEMA = "WKT string, BURN int"
@@ -25,7 +21,7 @@ _WRITTEN = (
     "row_count bigint, wkt_chars bigint, first_line_no bigint, last_line_no bigint"
 )
 _SHARD = ("snapshot_year", "tag", "shard", "file_name", "burn", "file_path")
-_CHARS_PER_BATCH = 4 << 20
+_HEADER = r'(?i)\A"?WKT"?,"?BURN"?(?:,|\z)'
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,40 +39,15 @@ def with_shard_names(listed: DataFrame) -> DataFrame:
 def read_files(listed: DataFrame) -> DataFrame:
     """The `wkt` and `burn` of each record in each `file_path`, beside the file's other columns.
 
-    Tasks open the files themselves, since Spark's reader hides or rejects some names. Quoted fields
-    may hold line breaks. An empty field, or a burn that is not a whole number, is null.
+    Files of any name and size are read in splits, and quoted fields may hold line breaks. The header
+    is known by its text. An empty field, or a burn that is not a whole number, is null.
     """
-    schema = StructType([*listed.drop("file_path").schema, *DataType.fromDDL("wkt array<string>, burn array<string>")])
-    tasks = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    batches = listed.repartition(tasks, "file_path").mapInArrow(_read_files, schema)
-    records = batches.selectExpr("* EXCEPT (wkt, burn)", "inline(arrays_zip(wkt, burn))")
-    return records.withColumns({"wkt": F.expr("nullif(wkt, '')"), "burn": F.col("burn").try_cast("int")})
-
-
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    strings = pa.list_(pa.string())
-    for batch in batches:
-        for index, path in enumerate(batch["file_path"].to_pylist()):
-            file = batch.slice(index, 1).drop_columns("file_path")
-            for wkts, burns in _read_fields(path):
-                with_wkt = file.append_column("wkt", pa.array([wkts], strings))
-                yield with_wkt.append_column("burn", pa.array([burns], strings))
-
-
-def _read_fields(path: str) -> Iterator[tuple[list[str], list[str]]]:
-    """The two columns of a file, a few megabytes at a time."""
-    csv.field_size_limit(sys.maxsize)
-    with io.TextIOWrapper(files.open_in_task(path), "utf-8", "replace", newline="") as text:
-        records, wkts, burns, chars = filter(None, csv.reader(text)), [], [], 0
-        next(records, None)
-        for wkt, *rest in records:
-            wkts.append(wkt)
-            burns.append(rest[0] if rest else "")
-            chars += len(wkt) + 1
-            if chars >= _CHARS_PER_BATCH:
-                yield wkts, burns
-                wkts, burns, chars = [], [], 0
-        yield wkts, burns
+    listed = materialize(listed)
+    records = csv_records.read_records(listed).where(~F.left("record", F.lit(16)).rlike(_HEADER))
+    fields = with_column_once(records, "record", F.array(*(csv_records.field("record", index) for index in (0, 1))))
+    typed = fields.selectExpr("file_path", "nullif(record[0], '') AS wkt", "try_cast(record[1] AS int) AS burn")
+    joined = join_hot_keys(typed, listed, ["file_path"], spread_by=["wkt"])
+    return joined.select(*listed.drop("file_path").columns, "wkt", "burn")
 
 
 def summarise_shards(records: DataFrame) -> DataFrame:

@@ -1,14 +1,14 @@
 """Parallel scans of map snapshots: OSM PBF (`.pbf`) and bzip2-compressed OSM XML (`.bz2`).
 
 Each download in a table is decoded by one task. Files in a folder can be whole planets, so PBF files
-are cut between blobs and huge XML files are read in splits. A scan gives one row per entity, and a
-row of kind `problem` for each file that is incomplete or fails to decode. Decoders stream, so a
-file's earlier entities may be out by then; `separate_problems` takes them back.
+go through the data source `osm_pbf` and huge XML files are read in splits. A scan gives one row per
+entity, and a row of kind `problem` for each file that is incomplete or fails to decode. Decoders
+stream, so a file's earlier entities may be out by then; `separate_problems` takes them back.
 """
 
 import io
-import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,42 +22,42 @@ from gridburn.operators.snapshots import IS_COMPLETE
 from gridburn.runtime import materialize, spread
 from gridburn.sources import entity_batches, files, osm_pbf, osm_xml
 from gridburn.sources.listing import list_files
+from gridburn.sources.osm_pbf_source import read_pbf
 from gridburn.sources.osm_xml_splits import scan_splits
 
 SUFFIXES = (".pbf", ".bz2")
 SPLIT_BYTES = 1 << 20
 
-# What bad content raises. A failure to reach the file is not among them: it fails the task, which
-# Spark then retries.
-_BAD_CONTENT = (*osm_xml.BAD_CONTENT, TypeError, zlib.error)
-_BATCH_ROWS = 10_000
-
 
 def scan_downloads(downloads: DataFrame, keys: Sequence[str] = ("file_id",)) -> DataFrame:
     """Decode rows that hold a file's `url`, `expected_bytes` and `content`, keeping their `keys`."""
     complete = downloads.selectExpr(*keys, "url AS name", f"IF({IS_COMPLETE}, content, NULL) AS content")
-    return _scan(complete.selectExpr("*", "0 AS start", "coalesce(length(content), 0) AS stop"), keys)
+    return _scan(complete.selectExpr("*", "coalesce(length(content), 0) AS length"), keys)
 
 
 def scan_folder(
-    spark: SparkSession, folder: str, suffixes: tuple[str, ...] = SUFFIXES, split_bytes: int = SPLIT_BYTES
+    spark: SparkSession,
+    folders: str | Sequence[str],
+    suffixes: tuple[str, ...] = SUFFIXES,
+    split_bytes: int | None = None,
 ) -> DataFrame:
-    """Decode the snapshot files under a folder, keeping each entity's `file_path`.
+    """Decode the snapshot files under some folders, keeping each entity's `file_path`."""
+    readers = {suffix: read_pbf if suffix.endswith(".pbf") else _read_xml for suffix in suffixes}
+    scans = (read(spark, folders, suffix, split_bytes) for suffix, read in readers.items())
+    return reduce(DataFrame.unionByName, scans)
+
+
+def _read_xml(spark: SparkSession, folders: str | Sequence[str], suffix: str, split_bytes: int | None) -> DataFrame:
+    """A file with more than one core's share of all bytes is tried in splits first.
 
-    An XML file with more than one core's share of all bytes is tried in splits first. If they do
-    not prove to fit together, one task reads it, so the rows never depend on a file's size.
+    If they do not prove to fit together, one task reads it, so the rows never depend on a file's size.
     """
-    listing = list_files(spark, folder, suffixes).withColumn("is_xml", F.col("file_path").endswith(".bz2"))
+    listing = list_files(spark, folders, (suffix,))
     share = (listing.agg(F.sum("length")).first()[0] or 0) // spark.sparkContext.defaultParallelism
-    huge = listing.where(f"is_xml AND length > {max(share, split_bytes)}")
+    huge = listing.where(f"length > {max(share, split_bytes or SPLIT_BYTES)}")
     from_splits, finished = scan_splits(spark, [row.file_path for row in huge.collect()])
-
-    size = f"IF(is_xml, greatest(length, 1), {split_bytes})"
-    starts = listing.where(~F.col("file_path").isin(finished)).selectExpr(
-        "*", f"explode(sequence(0, greatest(length - 1, 0), {size})) AS start"
-    )
-    ranges = starts.selectExpr("file_path", "file_path AS name", "start", f"least(start + {size}, length) AS stop")
-    scanned = _scan(ranges, ["file_path"])
+    others = listing.where(~F.col("file_path").isin(finished))
+    scanned = _scan(others.withColumn("name", F.col("file_path")), ["file_path"])
     return scanned.unionByName(from_splits) if finished else scanned
 
 
@@ -78,15 +78,16 @@ def as_map_data(entities: DataFrame, scope: Sequence[str] = ()) -> MapData:
     return MapData(table("node", "lon", "lat"), table("way", "refs"), table("relation", "members"), scope)
 
 
-def _scan(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Decode the bytes from `start` to `stop` of each row's `content`, or else of the file `name`."""
+def _scan(listed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Decode each row's `content`, or else the file `name`, which has `length` bytes."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = _keyed_rows(batches, keys)
-        return _combined(_with_key(key, entities) for row, key in rows for entities in _decode_range(row))
+        keyed = (entity_batches.with_key(key, entities) for row, key in rows for entities in _decode_file(row))
+        return entity_batches.combined(keyed)
 
-    schema = StructType([*(ranges.schema[key] for key in keys), *from_arrow_schema(entity_batches.SCHEMA)])
-    return spread(ranges, *keys, "start").mapInArrow(decode, schema)
+    schema = StructType([*(listed.schema[key] for key in keys), *from_arrow_schema(entity_batches.SCHEMA)])
+    return spread(listed, *keys).mapInArrow(decode, schema)
 
 
 def _keyed_rows(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[dict, dict]]:
@@ -95,37 +96,7 @@ def _keyed_rows(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Itera
             yield batch.slice(index, 1).to_pylist()[0], {key: batch[key][index] for key in keys}
 
 
-def _with_key(key: dict[str, pa.Scalar], batch: pa.RecordBatch) -> pa.RecordBatch:
-    key_columns = [pa.repeat(value, batch.num_rows) for value in key.values()]
-    return pa.record_batch([*key_columns, *batch.columns], names=[*key, *batch.schema.names])
-
-
-def _decode_range(piece: dict) -> Iterator[pa.RecordBatch]:
-    if piece["stop"] == 0:
-        yield _problem("incomplete")
-        return
-    with io.BytesIO(piece["content"]) if "content" in piece else files.open_in_task(piece["name"]) as file:
-        try:
-            if piece["name"].endswith(".pbf"):
-                yield from osm_pbf.decode(file, piece["start"], piece["stop"])
-            else:
-                yield from osm_xml.decode(file)
-        except _BAD_CONTENT as error:
-            yield _problem(f"undecodable: {error!r}")
-
-
-def _problem(text: str) -> pa.RecordBatch:
-    return entity_batches.entity_batch(1, kind=["problem"], problem=[text])
-
-
-def _combined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join small batches, each of which would otherwise pay the full cost of a transfer."""
-    waiting, rows = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        rows += batch.num_rows
-        if rows >= _BATCH_ROWS:
-            yield pa.concat_batches(waiting)
-            waiting, rows = [], 0
-    if waiting:
-        yield pa.concat_batches(waiting)
+def _decode_file(row: dict) -> Iterator[pa.RecordBatch]:
+    with io.BytesIO(row["content"] or b"") if "content" in row else files.open_in_task(row["name"]) as file:
+        decoder = osm_pbf.decode(file, 0, row["length"]) if row["name"].endswith(".pbf") else osm_xml.decode(file)
+        yield from entity_batches.or_problem(decoder, is_complete=row["length"] > 0)

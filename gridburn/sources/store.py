@@ -20,19 +20,6 @@ from gridburn.operators.joins import broadcast_if_small
 from gridburn.operators.years import in_years
 from gridburn.sources import files
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-
-@contextmanager
-def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """Spark would otherwise start a task for each of a table's many partition folders."""
-    before = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, min(int(before), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(_LISTING_TASKS, before)
-
 
 class _CommittedTable:
     """Writing attempts and committing them. Subclasses decide which attempts make up the table."""
@@ -91,7 +78,7 @@ class _CommittedTable:
     def _scan(self, attempts: Sequence[str], schema: dict) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(schema).add("attempt", "string"))
         folders = [self._data_folder(attempt) for attempt in attempts]
-        with _one_listing_task_per_core(self.spark):
+        with files.one_listing_task_per_core(self.spark):
             rows = reader.load(folders, self._format, basePath=f"{self.path}/data")
         return rows.selectExpr(*(f"`{field['name']}`" for field in schema["fields"]), "attempt")
 

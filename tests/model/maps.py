@@ -198,17 +198,33 @@ def asset_names(year, tag, metres=300):
     return f"catalog/infra/{year}/{collection}{re.sub('[^-0-9A-Z_a-z]', '_', stem)}", stem + ".tif"
 
 
-def yearly_run(tables, frame=STANDARD, metres=300, legacy=False):
-    catalog, rows = {row.asset_id for row in tables.asset_catalog}, []
+def way_counts(entities, weights):
+    carried = (
+        ((key, value[: run_end(value, 0, "_:-./%")]), len(entity.refs))
+        for entity in entities
+        for key, value in entity.tags.items()
+        if entity.kind == "way"
+    )
+    listed = {tuple(tag.split("=", 1)): (tag, weight) for tag, weight in weights.items()}
+    return [(*listed[pair], len(sizes), sum(sizes)) for pair, sizes in grouped(carried).items() if pair in listed]
+
+
+def ready_worlds(tables):
+    """Each year whose snapshot is complete and decodes, with its entities."""
     for year, status, url, *_ in tables.sql_rows("acquire_snapshots"):
         downloads = sorted(tables.snapshot_files, key=lambda file: file.file_id)
         current = {file.piece_no: file for file in downloads if file.url == url and is_complete(file)}
         pieces = [read_snapshot(url, file.content) for file in current.values()]
         if status != "ready" or None in pieces:
             continue
-        world = World(
+        yield year, World(
             *({e.id: e for piece in pieces for e in piece if e.kind == kind} for kind in ("node", "way", "relation"))
         )
+
+
+def yearly_run(tables, frame=STANDARD, metres=300, legacy=False):
+    catalog, rows = {row.asset_id for row in tables.asset_catalog}, []
+    for year, world in ready_worlds(tables):
         cells = world.tags_by_cell(weights_of(tables), frame, legacy).values()
         for tag, values in grouped(
             pair for tags in cells for pair in [*tags.items(), (None, sum(tags.values()))]
