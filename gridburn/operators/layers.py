@@ -61,15 +61,21 @@ def sum_layers(layers: DataFrame, keys: Sequence[str] = YEAR, *also: Column) ->
 
 def narrow_to_byte(total: str = "total", overflow: str = "saturate") -> Column:
     """A total as a byte. Beyond 255 it can `saturate`, `wrap`, or fail the job with an `error`."""
-    message = f"concat('total ', string({total}), ' does not fit into a byte')"
+    return narrow(total, BYTE_MAX, overflow).cast("int")
+
+
+def narrow(total: str, largest: int, overflow: str) -> Column:
+    """A total as a number up to `largest`, by a policy of `narrow_to_byte`."""
+    room = "a byte" if largest == BYTE_MAX else f"0 to {largest}"
+    message = f"concat('total ', string({total}), ' does not fit into {room}')"
     policies = {
-        "saturate": f"least({total}, {BYTE_MAX})",
-        "wrap": f"pmod({total}, {BYTE_MAX + 1})",
-        "error": f"IF({total} > {BYTE_MAX}, raise_error({message}), {total})",
+        "saturate": f"least({total}, {largest})",
+        "wrap": f"pmod({total}, {largest + 1})",
+        "error": f"IF({total} > {largest}, raise_error({message}), {total})",
     }
     if overflow not in policies:
         raise ValueError(f"overflow must be one of {sorted(policies)}, not {overflow!r}")
-    return F.expr(f"int({policies[overflow]})")
+    return F.expr(policies[overflow])
 
 
 def list_layers(pixels: DataFrame, grid: Grid) -> DataFrame:

@@ -90,12 +90,40 @@ def make_tiles(grids: DataFrame) -> DataFrame:
     )
 
 
-def index_per_request(shapes: DataFrame, grids: DataFrame) -> DataFrame:
-    """The `total` per snapped request and cell of its own grid, from one pass over the shapes.
+def windows_on(valid: DataFrame, grid: Grid) -> DataFrame:
+    """The cells from `top` and `left` to `bottom` and `right` that each request's bounds snap to on a given grid.
 
-    Requests with equal grids are drawn once, and a shape only goes to the grids that it is near.
+    Windows are clipped to the grid, and a request that lies off it has none.
     """
-    shared = grids.withColumn("grid_id", F.min("request_id").over(Window.partitionBy(*_GRID)))
+    res = f"{grid.res!r}D"
+    edges = snap(valid.withColumn("res", F.lit(grid.res))).selectExpr(
+        "request_id",
+        "snapshot_year",
+        f"floor(greatest(rint(({grid.north!r}D - north) / {res}), 0)) AS top",
+        f"floor(least(rint(({grid.north!r}D - south) / {res}), {grid.height}) - 1) AS bottom",
+        f"floor(greatest(rint((west - ({grid.west!r}D)) / {res}), 0)) AS left",
+        f"floor(least(rint((east - ({grid.west!r}D)) / {res}), {grid.width}) - 1) AS right",
+    )
+    return edges.where("top <= bottom AND left <= right")
+
+
+def index_per_request(shapes: DataFrame, grids: DataFrame) -> DataFrame:
+    """The `total` per snapped request and cell of its own grid, from one pass over the shapes."""
+    shared = with_grid_ids(grids)
+    totals = sum_strips(draw_per_grid(shapes, shared), ["grid_id"])
+    askers = broadcast_if_small(shared.select("grid_id", "request_id", "tile_side", "width"))
+    return totals.join(askers, "grid_id").selectExpr(
+        "request_id", *CELL, f"{_tile_no(*CELL)} AS tile_no", "total"
+    )
+
+
+def with_grid_ids(grids: DataFrame) -> DataFrame:
+    """Add a `grid_id` that snapped requests for the same year and cells share."""
+    return grids.withColumn("grid_id", F.min("request_id").over(Window.partitionBy(*_GRID)))
+
+
+def draw_per_grid(shapes: DataFrame, shared: DataFrame) -> DataFrame:
+    """The strips of each `grid_id` and `tag`. A shape only goes to the grids that it is near."""
     frames = shared.where("grid_id = request_id").selectExpr(
         "grid_id",
         "snapshot_year",
@@ -114,11 +142,7 @@ def index_per_request(shapes: DataFrame, grids: DataFrame) -> DataFrame:
         .join(broadcast_if_small(frames), "snapshot_year")
         .where("xmax >= west - res AND xmin <= east + res AND ymax >= south - res AND ymin <= north + res")
     )
-    totals = sum_strips(burn(near, ["grid_id", "tag", "weight"]), ["grid_id"])
-    askers = broadcast_if_small(shared.select("grid_id", "request_id", "tile_side", "width"))
-    return totals.join(askers, "grid_id").selectExpr(
-        "request_id", *CELL, f"{_tile_no(*CELL)} AS tile_no", "total"
-    )
+    return burn(near, ["grid_id", "tag", "weight"])
 
 
 def area_stats(totals: DataFrame, requests: DataFrame, grid: Grid) -> DataFrame:

@@ -1,11 +1,12 @@
-"""Reading a raster at points and inside zones."""
+"""Reading a raster at points and inside zones, and finding the features of zones."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridburn.grid import CELL, Grid
+from gridburn.operators import boxes
 from gridburn.operators.joins import join_hot_keys
 from gridburn.operators.layers import YEAR, sum_layers, sum_strips
 from gridburn.operators.rasterize import burn, on_grid
@@ -27,6 +28,48 @@ def zonal_stats(zones: DataFrame, strips: DataFrame, grid: Grid, zone_id: str) -
     return summarise_zones(sizes, inside.where("(zone_mask & mask) <> 0"), zone, "zone_cells")
 
 
+def features_in_zones(
+    zones: DataFrame, features: DataFrame, grid: Grid, keys: Sequence[str] = YEAR, where: Column | str = "true"
+) -> DataFrame:
+    """Each `zone_id` with each feature (`line_no`) of the same keys whose box meets its own and that passes `where`.
+
+    Both are stored tables of any size with decoded `parts` and their `box`. `box_inside` says whether
+    the feature's box lies in the zone's, and `shared_cells` counts the cells that both touch. Only
+    shapes that have a partner are drawn, and only as far as their partners reach.
+    """
+    pair = ["zone_id", "line_no"]
+    zone_boxes = zones.selectExpr(*keys, "zone_id", "box AS zone_box")
+    met = boxes.join_meeting(zone_boxes, "zone_box", features.select(*keys, "line_no", "box"), "box", keys)
+    pairs = materialize(met.where(where))
+    zone_strips = _drawn_near(zones, [*keys, "zone_id"], pairs, "box", grid).withColumnRenamed("mask", "zone_mask")
+    feature_strips = _drawn_near(features, [*keys, "line_no"], pairs, "zone_box", grid)
+    shared = (
+        join_hot_keys(feature_strips, zone_strips, [*keys, *STRIP], spread_by=["line_no"])
+        .where("(mask & zone_mask) <> 0")
+        .groupBy(pair)
+        .agg(F.expr("sum(bit_count(mask & zone_mask)) AS shared_cells"))
+    )
+    described = pairs.select(*pair, *keys, boxes.lies_within("box", "zone_box").alias("box_inside"))
+    return described.join(shared, pair, "left").fillna({"shared_cells": 0})
+
+
+def _drawn_near(shapes: DataFrame, shape: Sequence[str], pairs: DataFrame, partner_box: str, grid: Grid) -> DataFrame:
+    """The strips of each shape within the box around its partners, and a cell further for rounding."""
+
+    def cell(degrees: str, margin: int, count: int) -> Column:
+        return F.expr(f"floor(least(greatest(({degrees}) / res + {margin}, 0), {count - 1}))")
+
+    reaches = pairs.groupBy(*shape).agg(boxes.box_around(partner_box).alias("reach"))
+    frame = {
+        "first_row": cell("north - reach.ymax", -1, grid.height),
+        "last_row": cell("north - reach.ymin", 1, grid.height),
+        "first_col": cell("reach.xmin - west", -1, grid.width),
+        "last_col": cell("reach.xmax - west", 1, grid.width),
+    }
+    framed = on_grid(shapes.select(*shape, "parts").join(reaches, list(shape)), grid).withColumns(frame)
+    return materialize(burn(framed, shape))
+
+
 def summarise_zones(sizes: DataFrame, inside: DataFrame, zone: Sequence[str], size: str) -> DataFrame:
     """Add to each zone the count, sum, maximum and mean of the totals inside it; zeros if none."""
     stats = inside.groupBy(*zone).agg(

@@ -12,7 +12,7 @@ from gridburn.operators import assets, layers, shards
 from gridburn.operators.layers import YEAR
 from gridburn.plans.common import load_totals
 from gridburn.runtime import clustered, materialize, output_folder
-from gridburn.sources import files, geotiff
+from gridburn.sources import files, geotiff, geotiff_blocks
 from gridburn.sources.listing import list_files
 from gridburn.sources.store import Table, write_report
 from gridburn.sources.tables import load, load_for_decoding
@@ -82,7 +82,7 @@ def merge_raster_files(
     Table(spark, f"{out}/merged_layers", [*YEAR, "layer_folder"]).write(by_layer, grid=grid.definition())
 
     totals = layers.sum_layers(merged)
-    _export_totals(totals, grid, f"{out}/merged_geotiff", "saturate")
+    _export_totals(totals, grid, f"{out}/merged_geotiff", geotiff.Profile())
     return totals.withColumn("byte_value", layers.narrow_to_byte())
 
 
@@ -95,7 +95,7 @@ def write_geotiff_tiles(
 ) -> DataFrame:
     """Export each year's total as byte GeoTIFF tiles. One row per file, with what reading it back gives."""
     path = f"{output_folder(spark, out_dir)}/total_geotiff"
-    written = _export_totals(load_totals(spark, data_dir, grid=grid), grid, path, overflow)
+    written = _export_totals(load_totals(spark, data_dir, grid=grid), grid, path, geotiff.Profile(overflow))
     checksums = geotiff.checksums(geotiff.scan_paths(written.withColumnRenamed("block_bytes", "length")))
     return written.select(*YEAR, "tile_no", "file_path").join(checksums, "file_path").selectExpr(
         *YEAR,
@@ -112,6 +112,32 @@ def write_geotiff_tiles(
     )
 
 
+def export_geotiff_pyramids(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    sample_type: str = "float32",
+    compression: str = "deflate",
+    block_side: int = 128,
+    nodata: float | None = -1,
+    levels: int = 8,
+    grid: Grid = STANDARD_GRID,
+) -> DataFrame:
+    """Export each year's total as GeoTIFF tiles with their mean pyramid inside, so that map software can zoom out.
+
+    The settings override those of `geotiff.Profile`, and here keep totals uncapped and means
+    unrounded. One row per file, level and pixel above 0, as read back.
+    """
+    profile = geotiff.Profile(
+        nodata=nodata, sample_type=sample_type, compression=compression, block_side=block_side, levels=levels
+    )
+    path = f"{output_folder(spark, out_dir)}/total_pyramids"
+    written = _export_totals(load_totals(spark, data_dir, grid=grid), grid, path, profile)
+    return geotiff_blocks.read_levels(written.select(*YEAR, "tile_no", "file_path")).selectExpr(
+        *YEAR, "tile_no", "level", "px_row", "px_col", "width", "height", "pixel AS mean_value", "file_path"
+    )
+
+
 def write_shard_rasters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, grid: Grid = SMALL_TILE_GRID
 ) -> DataFrame:
@@ -132,10 +158,10 @@ def write_shard_rasters(
     return Table(spark, path).write(written, grid=grid.definition()).read()
 
 
-def _export_totals(totals: DataFrame, grid: Grid, path: str, overflow: str) -> DataFrame:
+def _export_totals(totals: DataFrame, grid: Grid, path: str, profile: geotiff.Profile) -> DataFrame:
     """Write one file per year and tile into a new folder, and then commit the list of them."""
     folder = F.concat_ws("/", F.lit(f"{path}/files/{files.unique_name()}"), "snapshot_year")
     file_path = geotiff.tile_path(folder, assets.file_name(F.lit(None), F.lit(grid.res_m)))
     cells = totals.withColumnRenamed("total", "value")
-    tiles = geotiff.write_tiles(cells, grid, YEAR, file_path, geotiff.Profile(overflow))
+    tiles = geotiff.write_tiles(cells, grid, YEAR, file_path, profile)
     return Table(totals.sparkSession, path).write(tiles, grid=grid.definition()).read()

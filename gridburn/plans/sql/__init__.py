@@ -21,10 +21,11 @@ def job_names() -> list[str]:
 
 def statement(job_name: str) -> str:
     """A job's statement, with the views that it uses written out."""
-    return _with_views(_STATEMENTS[job_name].read_text())
+    return with_views(_STATEMENTS[job_name].read_text())
 
 
-def _with_views(query: str) -> str:
+def with_views(query: str) -> str:
+    """A query with the shared views that it uses written out before it."""
     used = [name for name in _VIEWS if re.search(rf"(FROM|JOIN) {name}\b", query)]
-    views = ",\n".join(f"{name} AS (\n{_with_views(_VIEWS[name].read_text())})" for name in used)
+    views = ",\n".join(f"{name} AS (\n{with_views(_VIEWS[name].read_text())})" for name in used)
     return f"WITH {views}\nSELECT * FROM (\n{query})" if used else query

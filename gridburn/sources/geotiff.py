@@ -2,8 +2,10 @@
 
 import io
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import chain, groupby
-from typing import BinaryIO, NamedTuple
+from operator import itemgetter
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +16,8 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from gridburn.functions import names
 from gridburn.grid import BLOCK_SIDE, EPSG, Grid
 from gridburn.operators.joins import broadcast_if_small
-from gridburn.operators.layers import narrow_to_byte
-from gridburn.operators.strips import run_mask
+from gridburn.operators.layers import narrow
+from gridburn.operators.strips import run_mask, strip_cells
 from gridburn.runtime import materialize, spread
 from gridburn.sources import files, tiff
 from gridburn.sources.listing import list_files
@@ -35,18 +37,59 @@ SPLIT_BYTES = 4 << 20
 _BATCH_PIXELS = 1 << 20
 _RES_TOLERANCE = 1e-9
 _CORNER_TOLERANCE_CELLS = 0.001
+_LARGEST_BLOCK_SIDE = 1024
+_MOST_LEVELS = 30
+_BLOCK = ("level", "block_row", "block_col")
 
 
-class Profile(NamedTuple):
-    """How rasters are written.
+@dataclass(frozen=True)
+class Profile:
+    """How rasters are written. A setting that cannot be honoured is refused.
 
-    Samples are bytes, and `overflow` is the policy of `narrow_to_byte`. Rasters whose keys meet the
-    SQL condition `wide` get 32-bit samples instead, and so keep their true values.
+    A value that an integer `sample_type` cannot hold goes by `overflow`, a policy of
+    `narrow_to_byte`. Rasters whose keys meet the SQL condition `wide` get unsigned 32-bit samples
+    instead, and so keep their true values. Each file holds `levels` of mean overviews. A value that
+    would be written as `nodata`, and so be masked, fails the job.
     """
 
     overflow: str = "saturate"
     wide: str = "false"
-    nodata: int | None = None
+    nodata: float | None = None
+    sample_type: str = "uint8"
+    compression: str = "deflate"
+    block_side: int = BLOCK_SIDE
+    levels: int = 0
+
+    def __post_init__(self):
+        choices = {
+            "sample_type": tiff.SAMPLE_TYPES,
+            "compression": tuple(tiff.COMPRESSIONS),
+            "block_side": range(16, _LARGEST_BLOCK_SIDE + 1, 16),
+            "levels": range(_MOST_LEVELS + 1),
+        }
+        for name, allowed in choices.items():
+            if getattr(self, name) not in allowed:
+                raise ValueError(f"{name} must be in {allowed}, not {getattr(self, name)!r}")
+        with np.errstate(all="ignore"):
+            stored = np.float64(self.nodata or 0).astype(self.sample_type)
+        if not np.array_equal(float(stored), self.nodata or 0, equal_nan=True):
+            raise ValueError(f"nodata {self.nodata} is no value of {self.sample_type}")
+
+    def encoding(self, is_wide: bool) -> tiff.Encoding:
+        """How a raster's blocks are stored."""
+        return tiff.Encoding("uint32" if is_wide else self.sample_type, self.compression, self.block_side)
+
+    def sample(self, value: str) -> Column:
+        """What is stored for a value."""
+        sample = F.col(value).cast("float" if self.sample_type == "float32" else "double")
+        if np.issubdtype(self.sample_type, np.integer):
+            limits = np.iinfo(self.sample_type)
+            whole = f"greatest(round({value}), {limits.min})"
+            sample = F.when(F.expr(self.wide), F.expr(whole)).otherwise(narrow(whole, limits.max, self.overflow))
+        if self.nodata:
+            clash = F.raise_error(f"a pixel has the nodata value {self.nodata}")
+            sample = F.when(sample == self.nodata, clash).otherwise(sample)
+        return sample.cast("double")
 
 
 def scan(raster_files: DataFrame, with_pixels: bool = True) -> DataFrame:
@@ -102,6 +145,8 @@ def _scan_share(file: BinaryIO, part: int, parts: int, with_pixels: bool) -> Ite
     """
     try:
         reader, held, seen = tiff.Reader(file), [], 0
+        if reader.sample_type.kind != "u":
+            raise ValueError("only unsigned samples can be merged")
         for block in reader.pixels(part, parts):
             seen += len(block.values)
             if seen <= _BATCH_PIXELS:
@@ -114,7 +159,7 @@ def _scan_share(file: BinaryIO, part: int, parts: int, with_pixels: bool) -> Ite
         yield {**header, "is_header": True}
     if with_pixels:
         for block in held if seen <= _BATCH_PIXELS else reader.pixels(part, parts):
-            yield {**header, "is_header": False, **block._asdict()}
+            yield {**header, "is_header": False, **block._asdict(), "values": block.values.astype(np.int32)}
 
 
 def headers(scanned: DataFrame) -> DataFrame:
@@ -172,7 +217,7 @@ def write_tiles(
 
     Cells of equal value may come as strips, which stay packed until they are inside their block.
     `file_path` is an expression over the keys and `tile_no`. The rows also give the `cell_count`,
-    `value_sum` and `max_value` before narrowing to bytes. A file that cannot be written fails the
+    `value_sum` and `max_value` before any narrowing. A file that cannot be written fails the
     job, or with `keep_going` gets an `error`.
 
     Blocks are filled and compressed all over the cluster. Only their compressed bytes are then
@@ -188,10 +233,11 @@ def write_tiles(
         first = next(rows)
         corner = (west + first["first_col"] * res, north - first["first_row"] * res)
         header = tiff.Header(first["width"], first["height"], res, res, *corner, nodata=profile.nodata)
-        numbered = ((row["block_no"], row["data"]) for row in chain([first], rows))
+        blocks = map(itemgetter(*_BLOCK, "data"), chain([first], rows))
+        encoding = profile.encoding(first["is_wide"])
         try:
             with files.create_in_task(first["file"]["file_path"]) as stream:
-                tiff.write(stream, header, first["bits"], numbered, first["file"]["block_bytes"])
+                tiff.write(stream, header, encoding, blocks, first["file"]["block_bytes"], profile.levels)
         except OSError as error:
             if not keep_going:
                 raise
@@ -209,7 +255,7 @@ def write_tiles(
 def _in_file_order(blocks: DataFrame, grid: Grid, file: Sequence[str], file_path: Column) -> DataFrame:
     """Each file's blocks in a row, every one with the tile's extent and a summary of the whole `file`."""
     whole_file = f"OVER (PARTITION BY {', '.join(file)})"
-    ordered = spread(blocks, *file).sortWithinPartitions(*file, "block_row", "block_col")
+    ordered = spread(blocks, *file).sortWithinPartitions(*file, *_BLOCK)
     return ordered.withColumns({**grid.tile_extent(), "file_path": file_path}).selectExpr(
         f"""struct({", ".join(file)}, file_path,
                    sum(cell_count) {whole_file} AS cell_count,
@@ -217,49 +263,79 @@ def _in_file_order(blocks: DataFrame, grid: Grid, file: Sequence[str], file_path
                    max(max_value) {whole_file} AS max_value,
                    sum(length(data)) {whole_file} AS block_bytes,
                    string(NULL) AS error) AS file""",
-        "bits",
+        "is_wide",
         "first_row",
         "first_col",
         "last_row - first_row + 1 AS height",
         "last_col - first_col + 1 AS width",
-        f"block_row * ((last_col - first_col) div {BLOCK_SIDE} + 1) + block_col AS block_no",
+        *_BLOCK,
         "data",
     )
 
 
 def _compressed_blocks(cells: DataFrame, grid: Grid, file: Sequence[str], profile: Profile) -> DataFrame:
-    row, col = f"(cell_row % {grid.tile_side})", f"(cell_col % {grid.tile_side})"
-    block = [*file, "block_row", "block_col"]
-    sample = F.when(F.expr(profile.wide), F.col("value")).otherwise(narrow_to_byte("value", profile.overflow))
-    runs = _cut_at_blocks(cells, grid) if "mask" in cells.columns else cells.selectExpr("*", "1L AS mask")
-    packed = runs.withColumns({"tile_no": grid.tile_of_cell().cast("int"), "sample": sample}).selectExpr(
+    side, block = profile.block_side, [*file, *_BLOCK]
+    runs = _runs_of_pixels(cells, grid, file, profile).withColumn("sample", profile.sample("mean"))
+    placed = runs.selectExpr(
         *file,
-        f"{row} div {BLOCK_SIDE} AS block_row",
-        f"{col} div {BLOCK_SIDE} AS block_col",
-        f"(greatest(sample, 0L) * {BLOCK_SIDE} + {row} % {BLOCK_SIDE}) * {BLOCK_SIDE} + {col} % {BLOCK_SIDE} AS packed",
+        "level",
+        f"px_row div {side} AS block_row",
+        f"px_col div {side} AS block_col",
+        f"int(px_row % {side} * {side} + px_col % {side}) AS place",
         "mask",
-        "bigint(value) AS value",
+        "sample",
+        "IF(level = 0, bigint(value), NULL) AS value",
     )
-    filled = spread(packed, *block).groupBy(block).agg(
-        F.expr("collect_list(struct(packed, mask)) AS runs"),
-        F.expr("sum(bit_count(mask)) AS cell_count"),
+    filled = spread(placed, *block).groupBy(block).agg(
+        F.expr("collect_list(struct(place, mask, sample)) AS runs"),
+        F.expr("sum(bit_count(mask)) FILTER (WHERE level = 0) AS cell_count"),
         F.expr("sum(value * bit_count(mask)) AS value_sum"),
         F.expr("max(value) AS max_value"),
-        F.expr(f"IF({profile.wide}, 32, 8) AS bits"),
+        F.expr(f"({profile.wide}) IS TRUE AS is_wide"),
     )
-    data = F.arrow_udf(_compress_batch, "binary")("runs.packed", "runs.mask", "bits")
-    return filled.withColumn("data", data).drop("runs")
+    encodings = {is_wide: profile.encoding(is_wide) for is_wide in (False, True)}
 
+    @F.arrow_udf("binary")
+    def encode(places: pa.Array, masks: pa.Array, samples: pa.Array, is_wide: pa.Array) -> pa.Array:
+        return pa.array(map(_encode_runs, places, masks, samples, map(encodings.get, is_wide.to_pylist())), pa.binary())
 
-def _cut_at_blocks(strips: DataFrame, grid: Grid) -> DataFrame:
+    return filled.withColumn("data", encode("runs.place", "runs.mask", "runs.sample", "is_wide")).drop("runs")
+
+
+def _runs_of_pixels(cells: DataFrame, grid: Grid, file: Sequence[str], profile: Profile) -> DataFrame:
+    """The pixels of each file and `level` with their `mean`. Bit 0 of a row's `mask` is at `px_row` and `px_col`.
+
+    A pixel of an overview is the mean of all cells of the tile that it covers, zeros included.
+    """
+    if "mask" not in cells.columns:
+        runs = cells.selectExpr("*", "1L AS mask")
+    elif profile.levels:
+        runs = strip_cells(cells).withColumn("mask", F.expr("1L"))
+    else:
+        runs = _cut_at_blocks(cells, grid, profile.block_side)
+    pixels = runs.withColumn("tile_no", grid.tile_of_cell().cast("int")).selectExpr(
+        *file, f"cell_row % {grid.tile_side} AS px_row", f"cell_col % {grid.tile_side} AS px_col", "mask", "value"
+    )
+    if not profile.levels:
+        return pixels.selectExpr("*", "0 AS level", "value AS mean")
+    sums = (
+        pixels.selectExpr("*", f"explode(sequence(0, {profile.levels})) AS level")
+        .groupBy(*file, "level", F.expr("px_row >> level AS px_row"), F.expr("px_col >> level AS px_col"), "mask")
+        .agg(F.sum("value").alias("value"))
+    )
+    rows, cols = (f"least(1L << level, last_{a} - first_{a} + 1 - (px_{a} << level))" for a in ("row", "col"))
+    return sums.withColumns(grid.tile_extent()).selectExpr(*sums.columns, f"value / ({rows} * {cols}) AS mean")
+
+
+def _cut_at_blocks(strips: DataFrame, grid: Grid, block_side: int) -> DataFrame:
     """Cut strips where tiles and their blocks begin. Bit 0 of a piece's `mask` is its `cell_col`."""
     side = grid.tile_side
     first_tile = f"strip * 64 div {side} * {side}"
     in_tiles = strips.selectExpr("*", f"explode(sequence({first_tile}, strip * 64 + 63, {side})) AS left")
-    first_block = f"left + greatest(strip * 64 - left, 0) div {BLOCK_SIDE} * {BLOCK_SIDE}"
+    first_block = f"left + greatest(strip * 64 - left, 0) div {block_side} * {block_side}"
     right = f"least(strip * 64 + 63, left + {side - 1})"
-    in_blocks = in_tiles.selectExpr("*", f"explode(sequence({first_block}, {right}, {BLOCK_SIDE})) AS block_left")
-    piece = f"mask & {run_mask('block_left', f'least({right}, block_left + {BLOCK_SIDE - 1})')}"
+    in_blocks = in_tiles.selectExpr("*", f"explode(sequence({first_block}, {right}, {block_side})) AS block_left")
+    piece = f"mask & {run_mask('block_left', f'least({right}, block_left + {block_side - 1})')}"
     return in_blocks.selectExpr(
         "* EXCEPT (mask)",
         "greatest(block_left, strip * 64) AS cell_col",
@@ -267,17 +343,16 @@ def _cut_at_blocks(strips: DataFrame, grid: Grid) -> DataFrame:
     ).where("mask <> 0")
 
 
-def _compress_batch(blocks: pa.Array, masks: pa.Array, bits: pa.Array) -> pa.Array:
-    def compress(block: pa.ListScalar, block_masks: pa.ListScalar, sample_bits: int) -> bytes:
-        firsts, left, cells = block.values.to_numpy(), block_masks.values.to_numpy().view(np.uint64), []
-        while len(left):
-            cells.append(firsts + np.bitwise_count(~left & (left - 1)))
-            left = left & (left - 1)
-            firsts, left = firsts[left != 0], left[left != 0]
-        samples, places = divmod(np.concatenate(cells), BLOCK_SIDE**2)
-        return tiff.compress_block(places, samples, sample_bits)
-
-    return pa.array(map(compress, blocks, masks, bits.to_pylist()), pa.binary())
+def _encode_runs(places: pa.Scalar, masks: pa.Scalar, samples: pa.Scalar, encoding: tiff.Encoding) -> bytes:
+    left, runs, bits = masks.values.to_numpy().view(np.uint64), [np.arange(len(masks))], []
+    while len(left):
+        bits.append(np.bitwise_count(~left & (left - 1)))
+        left = left & (left - 1)
+        runs.append(runs[-1][left != 0])
+        left = left[left != 0]
+    run = np.concatenate(runs)
+    cells = places.values.to_numpy()[run] + np.concatenate(bits)
+    return tiff.encode_block(cells, samples.values.to_numpy()[run], encoding)
 
 
 def tile_path(folder: Column, file_name: str | Column = "file_name") -> Column:

@@ -1,4 +1,4 @@
-"""Reading and writing one tiled GeoTIFF of unsigned integers inside a task."""
+"""Reading and writing one tiled GeoTIFF, with its overviews, inside a task."""
 
 import io
 import math
@@ -12,19 +12,21 @@ import numpy as np
 from gridburn.grid import BLOCK_SIDE, EPSG
 
 # Tag numbers, GeoKeys and field types of the TIFF 6.0, BigTIFF and GeoTIFF 1.1 specifications.
-_WIDTH, _HEIGHT, _BITS, _COMPRESSION, _PHOTOMETRIC = 256, 257, 258, 259, 262
+_SUBFILE_TYPE, _WIDTH, _HEIGHT, _BITS, _COMPRESSION, _PHOTOMETRIC = 254, 256, 257, 258, 259, 262
 _SAMPLES, _PLANAR, _PREDICTOR = 277, 284, 317
 _BLOCK_WIDTH, _BLOCK_HEIGHT, _BLOCK_OFFSETS, _BLOCK_SIZES, _SAMPLE_FORMAT = 322, 323, 324, 325, 339
 _PIXEL_SCALE, _TIE_POINT, _GEO_KEYS, _NODATA = 33550, 33922, 34735, 42113
 _MODEL_KEY, _RASTER_KEY, _GEOGRAPHIC_KEY, _PROJECTED_KEY = 1024, 1025, 2048, 3072
 _FIELD_TYPES = {1: "u1", 2: "u1", 3: "u2", 4: "u4", 12: "f8", 16: "u8"}
-_SAMPLE_TYPES = {8: "u1", 16: "u2", 32: "u4"}
+_SAMPLE_FORMATS = {"u": 1, "i": 2, "f": 3}
 _UNCOMPRESSED, _DEFLATE, _OLD_DEFLATE = 1, 8, 32946
 
+SAMPLE_TYPES = ("uint8", "uint16", "uint32", "int8", "int16", "int32", "float32", "float64")
+COMPRESSIONS = {"deflate": _DEFLATE, "none": _UNCOMPRESSED}
 BAD_CONTENT = (ValueError, LookupError, ArithmeticError, struct.error, zlib.error)
 
 _empty_blocks: dict[tuple, bytes] = {}
-_zero_blocks: dict[int, bytes] = {}
+_zero_blocks: dict[tuple, bytes] = {}
 
 
 class Header(NamedTuple):
@@ -38,7 +40,15 @@ class Header(NamedTuple):
     north: float
     bands: int = 1
     epsg: int | None = EPSG
-    nodata: int | None = None
+    nodata: float | None = None
+
+
+class Encoding(NamedTuple):
+    """How the pixels of a file are stored."""
+
+    sample_type: str = "uint8"
+    compression: str = "deflate"
+    block_side: int = BLOCK_SIDE
 
 
 class Pixels(NamedTuple):
@@ -50,19 +60,29 @@ class Pixels(NamedTuple):
 
 
 class Reader:
-    """A classic or BigTIFF file of either byte order. Bad content raises one of `BAD_CONTENT`."""
+    """One image of a classic or BigTIFF file of either byte order. Bad content raises one of `BAD_CONTENT`.
+
+    `level` 0 is the full raster, which the `header` describes, and the others are its overviews.
+    """
 
-    def __init__(self, file: BinaryIO):
+    def __init__(self, file: BinaryIO, level: int = 0):
         self._file, self._length = file, file.seek(0, io.SEEK_END)
         self._order = {b"II": "<", b"MM": ">"}[self._read(0, 2)]
-        self._tags = tags = self._read_tags()
-        if self._first(_COMPRESSION) not in (_UNCOMPRESSED, _DEFLATE, _OLD_DEFLATE) or self._first(_SAMPLE_FORMAT) != 1:
-            raise ValueError("only unsigned samples, plain or DEFLATE, are supported")
+        images = self._directories()
+        self.level_count, tags = len(images), self._read_tags(images[0])
+        self._tags = image = self._read_tags(images[level]) if level else tags
+        if self._first(_COMPRESSION) not in (_UNCOMPRESSED, _DEFLATE, _OLD_DEFLATE) or self._first(_PREDICTOR) > 2:
+            raise ValueError("only plain and DEFLATE blocks are supported, with no predictor for floats")
+        dtypes = {(_SAMPLE_FORMATS[dtype.kind], 8 * dtype.itemsize): dtype for dtype in map(np.dtype, SAMPLE_TYPES)}
+        self.sample_type = dtypes[self._first(_SAMPLE_FORMAT), image[_BITS][0]]
+        self.size = image[_HEIGHT][0], image[_WIDTH][0]
+        self.block_size = image[_BLOCK_HEIGHT][0], image[_BLOCK_WIDTH][0]
+
         keys = tags.get(_GEO_KEYS, [])
         geo = dict(zip(keys[4::4], keys[7::4]))
         (res, res_y), (col, row, _, lon, lat) = tags[_PIXEL_SCALE][:2], tags[_TIE_POINT][:5]
         to_corner = 0.5 if geo.get(_RASTER_KEY) == 2 else 0
-        nodata = float(bytes(tags.get(_NODATA, b"")).rstrip(b"\0") or "nan")
+        self._nodata = nodata = float(bytes(tags.get(_NODATA, b"")).rstrip(b"\0") or "nan")
         self.header = Header(
             width=tags[_WIDTH][0],
             height=tags[_HEIGHT][0],
@@ -84,9 +104,20 @@ class Reader:
     def _unpack(self, layout: str, offset: int) -> tuple:
         return struct.unpack(self._order + layout, self._read(offset, struct.calcsize(self._order + layout)))
 
-    def _read_tags(self) -> dict[int, list]:
-        count_layout, word, word_size = {42: ("H", "I", 4), 43: ("Q", "Q", 8)}[self._unpack("H", 2)[0]]
-        (at,) = self._unpack(word, word_size)
+    def _layouts(self) -> tuple[str, str, int]:
+        return {42: ("H", "I", 4), 43: ("Q", "Q", 8)}[self._unpack("H", 2)[0]]
+
+    def _directories(self) -> list[int]:
+        count_layout, word, word_size = self._layouts()
+        found, (at,) = [], self._unpack(word, word_size)
+        while at and at not in found:
+            found.append(at)
+            entry_bytes = self._unpack(count_layout, at)[0] * (4 + 2 * word_size)
+            (at,) = self._unpack(word, at + struct.calcsize(count_layout) + entry_bytes)
+        return found
+
+    def _read_tags(self, at: int) -> dict[int, list]:
+        count_layout, word, word_size = self._layouts()
         (entries,) = self._unpack(count_layout, at)
         at += struct.calcsize(count_layout)
         tags = {}
@@ -105,15 +136,18 @@ class Reader:
 
     def pixels(self, part: int = 0, parts: int = 1) -> Iterator[Pixels]:
         """Decode one of `parts` equal shares of band 1, and yield what is neither 0 nor nodata."""
-        header, tags = self.header, self._tags
-        block_width, block_height = tags[_BLOCK_WIDTH][0], tags[_BLOCK_HEIGHT][0]
-        across = math.ceil(header.width / block_width)
-        count = across * math.ceil(header.height / block_height)
-        shape = (block_height, block_width, 1 if self._first(_PLANAR) == 2 else header.bands)
-        layout = shape, self._order + _SAMPLE_TYPES[tags[_BITS][0]], self._first(_COMPRESSION), self._first(_PREDICTOR)
+        count = math.prod(math.ceil(side / block_side) for side, block_side in zip(self.size, self.block_size))
+        return (pixels for _, pixels in self.blocks(range(count * part // parts, count * (part + 1) // parts)))
+
+    def blocks(self, numbers: Iterable[int]) -> Iterator[tuple[int, Pixels]]:
+        """Decode just the given blocks, counted row by row, and yield the `pixels` of those that have any."""
+        tags, (height, width), (block_height, block_width) = self._tags, self.size, self.block_size
+        across = math.ceil(width / block_width)
+        shape = (block_height, block_width, 1 if self._first(_PLANAR) == 2 else self._first(_SAMPLES))
+        layout = shape, self.sample_type.newbyteorder(self._order), self._first(_COMPRESSION), self._first(_PREDICTOR)
         # Most blocks are empty. They are left out, share their place, or repeat the same bytes.
         empty_extent = (0, 0)
-        for number in range(count * part // parts, count * (part + 1) // parts):
+        for number in numbers:
             extent = tags[_BLOCK_OFFSETS][number], tags[_BLOCK_SIZES][number]
             if extent in (empty_extent, (0, 0)) or (data := self._read(*extent)) == _empty_blocks.get(layout):
                 empty_extent = extent
@@ -127,78 +161,103 @@ class Reader:
             values = block[rows, cols]
             rows += number // across * block_height
             cols += number % across * block_width
-            kept = (rows < header.height) & (cols < header.width) & (values != (header.nodata or 0))
-            yield Pixels(rows[kept], cols[kept], values[kept].astype(np.int32))
+            kept = (rows < height) & (cols < width) & (values != self._nodata) & ~np.isnan(values)
+            yield number, Pixels(rows[kept], cols[kept], values[kept].astype(self.sample_type))
 
 
-def _decode_block(data: bytes, shape: tuple[int, int, int], dtype: str, compression: int, predictor: int) -> np.ndarray:
+def _decode_block(data: bytes, shape: tuple, dtype: np.dtype, compression: int, predictor: int) -> np.ndarray:
     if compression != _UNCOMPRESSED:
         data = zlib.decompress(data, bufsize=BLOCK_SIDE**2)
     band = np.frombuffer(data, dtype).reshape(shape)[:, :, 0]
     return band.cumsum(axis=1).astype(dtype) if predictor == 2 else band
 
 
-def compress_block(places: np.ndarray, values: np.ndarray, bits: int) -> bytes:
-    """A DEFLATE block that holds `values` at `places`, counted row by row, and 0 elsewhere."""
-    block = np.zeros(BLOCK_SIDE**2, "<" + _SAMPLE_TYPES[bits])
+def encode_block(places: np.ndarray, values: np.ndarray, encoding: Encoding) -> bytes:
+    """A block that holds `values` at `places`, counted row by row, and 0 elsewhere."""
+    block = np.zeros(encoding.block_side**2, np.dtype(encoding.sample_type).newbyteorder("<"))
     block[places] = values
+    if encoding.compression == "none":
+        return block.tobytes()
     # Run-length matching is both the fastest and the tightest choice for mostly empty blocks.
     deflate = zlib.compressobj(strategy=zlib.Z_RLE)
     return deflate.compress(block) + deflate.flush()
 
 
-def write(stream: BinaryIO, header: Header, bits: int, blocks: Iterable[tuple[int, bytes]], block_bytes: int) -> None:
-    """Write a one-band BigTIFF from numbered `compress_block` results of `block_bytes` in all.
+def write(
+    stream: BinaryIO,
+    header: Header,
+    encoding: Encoding,
+    blocks: Iterable[tuple[int, int, int, bytes]],
+    block_bytes: int,
+    levels: int = 0,
+) -> None:
+    """Write a one-band BigTIFF with `levels` of overviews, each half as wide and tall as the one before.
 
-    Knowing that size up front puts the directory after the data without seeking back, so blocks
+    A block is its level, row and column and an `encode_block` result, and those have `block_bytes` in
+    all. Knowing that size up front puts the directories after the data without seeking back, so blocks
     stream through. All other blocks point at one shared block of zeros.
     """
-    if bits not in _zero_blocks:
-        _zero_blocks[bits] = compress_block(np.empty(0, np.int64), np.empty(0), bits)
-    zeros = _zero_blocks[bits]
+    if encoding not in _zero_blocks:
+        _zero_blocks[encoding] = encode_block(np.empty(0, np.int64), np.empty(0), encoding)
+    zeros = _zero_blocks[encoding]
     end = 16 + len(zeros) + block_bytes
     padding = -end % 8
     stream.write(struct.pack("<2sHHHQ", b"II", 43, 8, 0, end + padding) + zeros)
 
-    count = math.ceil(header.width / BLOCK_SIDE) * math.ceil(header.height / BLOCK_SIDE)
-    offsets, sizes, at = np.full(count, 16), np.full(count, len(zeros)), 16 + len(zeros)
-    for number, data in blocks:
-        offsets[number], sizes[number] = at, len(data)
+    sizes = [[math.ceil(side / 2**level) for side in (header.height, header.width)] for level in range(levels + 1)]
+    shapes = ([math.ceil(side / encoding.block_side) for side in size] for size in sizes)
+    extents, at = [np.full((*shape, 2), (16, len(zeros))) for shape in shapes], 16 + len(zeros)
+    for level, row, col, data in blocks:
+        extents[level][row, col] = at, len(data)
         stream.write(data)
         at += len(data)
 
+    stream.write(bytes(padding))
+    at += padding
+    for level in range(levels + 1):
+        tags = _image_tags(header, encoding, level, sizes[level], extents[level].reshape(-1, 2))
+        directory = _directory(tags, at, is_last=level == levels)
+        stream.write(directory)
+        at += len(directory)
+
+
+def _image_tags(header: Header, encoding: Encoding, level: int, size: list[int], extents: np.ndarray) -> dict:
     text, short, long, double, long8 = 2, 3, 4, 12, 16
-    geographic, pixel_is_area = 2, 1
-    geo_keys = [(_MODEL_KEY, geographic), (_RASTER_KEY, pixel_is_area), (_GEOGRAPHIC_KEY, header.epsg)]
+    geographic, pixel_is_area, reduced_image = 2, 1, 1
+    sample_type, (offsets, block_sizes) = np.dtype(encoding.sample_type), extents.T
     tags = {
-        _WIDTH: (long, [header.width]),
-        _HEIGHT: (long, [header.height]),
-        _BITS: (short, [bits]),
-        _COMPRESSION: (short, [_DEFLATE]),
+        _WIDTH: (long, [size[1]]),
+        _HEIGHT: (long, [size[0]]),
+        _BITS: (short, [8 * sample_type.itemsize]),
+        _COMPRESSION: (short, [COMPRESSIONS[encoding.compression]]),
         _PHOTOMETRIC: (short, [1]),
         _SAMPLES: (short, [1]),
         _PLANAR: (short, [1]),
-        _BLOCK_WIDTH: (short, [BLOCK_SIDE]),
-        _BLOCK_HEIGHT: (short, [BLOCK_SIDE]),
-        _BLOCK_OFFSETS: (long if end < 2**32 else long8, offsets),
-        _BLOCK_SIZES: (long, sizes),
-        _SAMPLE_FORMAT: (short, [1]),
+        _BLOCK_WIDTH: (short, [encoding.block_side]),
+        _BLOCK_HEIGHT: (short, [encoding.block_side]),
+        _BLOCK_OFFSETS: (long if offsets.max() < 2**32 else long8, offsets),
+        _BLOCK_SIZES: (long, block_sizes),
+        _SAMPLE_FORMAT: (short, [_SAMPLE_FORMATS[sample_type.kind]]),
+    }
+    if header.nodata is not None:
+        tags[_NODATA] = (text, list(f"{header.nodata:.17g}\0".encode()))
+    if level:
+        return tags | {_SUBFILE_TYPE: (long, [reduced_image])}
+    geo_keys = [(_MODEL_KEY, geographic), (_RASTER_KEY, pixel_is_area), (_GEOGRAPHIC_KEY, header.epsg)]
+    return tags | {
         _PIXEL_SCALE: (double, [header.res, header.res_y, 0]),
         _TIE_POINT: (double, [0, 0, 0, header.west, header.north, 0]),
         _GEO_KEYS: (short, [1, 1, 0, len(geo_keys), *(n for key, value in geo_keys for n in (key, 0, 1, value))]),
     }
-    if header.nodata is not None:
-        tags[_NODATA] = (text, list(f"{header.nodata}\0".encode()))
-    stream.write(bytes(padding) + _directory(tags, end + padding))
 
 
-def _directory(tags: dict, offset: int) -> bytes:
+def _directory(tags: dict, offset: int, is_last: bool) -> bytes:
     entries, long_values = [struct.pack("<Q", len(tags))], []
     at = offset + 8 + 20 * len(tags) + 8
-    for tag, (field_type, values) in tags.items():
+    for tag, (field_type, values) in sorted(tags.items()):
         data = np.asarray(values, "<" + _FIELD_TYPES[field_type]).tobytes()
         if len(data) > 8:
-            long_values.append(data)
-            at, data = at + len(data), struct.pack("<Q", at)
+            long_values.append(data + bytes(len(data) % 2))
+            at, data = at + len(long_values[-1]), struct.pack("<Q", at)
         entries.append(struct.pack("<HHQ8s", tag, field_type, len(values), data))
-    return b"".join([*entries, bytes(8), *long_values])
+    return b"".join([*entries, struct.pack("<Q", 0 if is_last else at), *long_values])

@@ -127,15 +127,32 @@ def read_tiff(content):
         return None
 
 
-def _read_tiff(content):
+def tiff_directories(content):
+    """The tags of each image in a little-endian BigTIFF."""
     assert content[:4] == b"II+\0"
     (directory,) = struct.unpack_from("<Q", content, 8)
-    tags = {}
-    for entry in range(struct.unpack_from("<Q", content, directory)[0]):
-        at = directory + 8 + 20 * entry
-        tag, kind, count, offset = struct.unpack_from("<HHQQ", content, at)
-        layout = f"<{count}" + {2: "s", 3: "H", 4: "I", 12: "d", 16: "Q"}[kind]
-        tags[tag] = struct.unpack_from(layout, content, offset if struct.calcsize(layout) > 8 else at + 12)
+    while directory:
+        tags, (entries,) = {}, struct.unpack_from("<Q", content, directory)
+        for at in range(directory + 8, directory + 8 + 20 * entries, 20):
+            tag, kind, count, offset = struct.unpack_from("<HHQQ", content, at)
+            layout = f"<{count}" + {2: "s", 3: "H", 4: "I", 12: "d", 16: "Q"}[kind]
+            tags[tag] = struct.unpack_from(layout, content, offset if struct.calcsize(layout) > 8 else at + 12)
+        yield tags
+        (directory,) = struct.unpack_from("<Q", content, directory + 8 + 20 * entries)
+
+
+def tiff_image(content, tags):
+    """One image of one band as a dense array."""
+    (width,), (height,), (side,) = tags[256], tags[257], tags[322]
+    blocks = (content[offset : offset + size] for offset, size in zip(tags[324], tags[325], strict=True))
+    data = b"".join(map(zlib.decompress, blocks) if tags[259] == (8,) else blocks)
+    samples = np.frombuffer(data, f"<{' uif'[tags[339][0]]}{tags[258][0] // 8}")
+    rows_of_blocks = samples.reshape(-(-height // side), -(-width // side), side, side)
+    return np.block(list(map(list, rows_of_blocks)))[:height, :width]
+
+
+def _read_tiff(content):
+    tags = next(tiff_directories(content))
     (width,), (height,), (bands,) = tags[256], tags[257], tags[277]
     nodata = int(tags[42113][0].strip(b"\0")) if 42113 in tags else None
     corners = [(row, col) for row in range(0, height, 256) for col in range(0, width, 256)]

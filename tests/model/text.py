@@ -140,8 +140,8 @@ def legacy_index_difference(tables):
     return rows
 
 
-def index_for_requests(tables):
-    rows = []
+def request_frames(tables):
+    """Each valid request with its grid and its tile side."""
     for request in tables.run_requests:
         given = (request.res, request.xmin, request.ymin, request.xmax, request.ymax, request.tile_deg)
         x0, y0 = STANDARD.west, -STANDARD.north
@@ -154,10 +154,15 @@ def index_for_requests(tables):
             continue
         i0, i1 = math.floor((xmin - x0) / res), math.ceil((xmax - x0) / res)
         j0, j1 = math.floor((ymin - y0) / res), math.ceil((ymax - y0) / res)
-        frame = Frame(x0 + i0 * res, y0 + j1 * res, res, i1 - i0, j1 - j0)
-        for (_, r, c), total in index(tables, frame=frame, year=request.snapshot_year).items():
-            rows.append((request.request_id, r, c, r // side * math.ceil(frame.width / side) + c // side + 1, total))
-    return rows
+        yield request, Frame(x0 + i0 * res, y0 + j1 * res, res, i1 - i0, j1 - j0), side
+
+
+def index_for_requests(tables):
+    return [
+        (request.request_id, r, c, r // side * math.ceil(frame.width / side) + c // side + 1, total)
+        for request, frame, side in request_frames(tables)
+        for (_, r, c), total in index(tables, frame=frame, year=request.snapshot_year).items()
+    ]
 
 
 def _lines_by_layer_cell(tables):
@@ -338,3 +343,53 @@ def feature_score_impact(tables):
         if cells:
             rows.append((line_no, year, len(cells), alone[None], sum(weights[tag] * alone[tag] for tag in tags)))
     return rows
+
+
+def features_in_zone(tables, wkt):
+    """Each listed feature whose box meets that of the zone, with what is reported of the two."""
+    zone = parse(wkt)
+    (left, bottom, right, top), cells = zone.box, set(touched(zone))
+    for f, shape, (xmin, ymin, xmax, ymax) in _listed_shapes(tables):
+        if xmin <= right and left <= xmax and ymin <= top and bottom <= ymax:
+            is_inside = left <= xmin and xmax <= right and bottom <= ymin and ymax <= top
+            yield f.line_no, f.snapshot_year, is_inside, sum(f.listed.values()), len(cells & touched(shape))
+
+
+@cache
+def _listed_shapes(tables):
+    return [(f, shape, shape.box) for f in features(tables) if f.listed and (shape := parse(f.wkt))]
+
+
+def match_features_to_zones(tables):
+    return [
+        (zone.line_no, *row)
+        for zone in features(tables)
+        if "zone" in dict(zone.pairs) and parse(zone.wkt)
+        for row in features_in_zone(tables, zone.wkt)
+        if row[0] != zone.line_no and row[1] == zone.snapshot_year
+    ]
+
+
+def redraw_changed_tiles(tables):
+    def tile_of(row, col):
+        return row // 371 * 361 + col // 371 + 1
+
+    *_, old_year, new_year = None, None, *sorted({row.snapshot_year for row in tables.feature_lines})
+    old, new = contents = defaultdict(set), defaultdict(set)
+    for f in features(tables):
+        if f.listed and f.snapshot_year in (old_year, new_year):
+            for unit in {(tile_of(*cell), tag) for cell in touched(parse(f.wkt)) for tag in f.listed}:
+                contents[f.snapshot_year == new_year][unit].add(f.wkt)
+    statuses = {
+        unit: "added" if not old[unit] else "removed" if not new[unit] else ("redrawn", "kept")[old[unit] == new[unit]]
+        for unit in old.keys() | new.keys()
+    }
+    for tile, of_units in grouped((tile, status) for (tile, _), status in statuses.items()).items():
+        statuses[tile, None] = of_units[0] if len(set(of_units)) == 1 else "redrawn"
+    values = grouped(
+        ((tile_of(*cell), tag), value)
+        for (year, *cell), tags in tags_by_cell(tables).items()
+        if year == new_year
+        for tag, value in [*tags.items(), (None, sum(tags.values()))]
+    )
+    return [(*unit, status, len(values[unit]), sum(values[unit])) for unit, status in statuses.items()]

@@ -8,12 +8,17 @@ from tests.model import maps, rasters, text
 from tests.support import assert_same_rows
 
 BRUTE_FORCE = {name: getattr(model, name) for model in (text, maps, rasters) for name in JOBS if hasattr(model, name)}
-OPEN_COLUMNS = {"publish_rasters": ["uri"], "write_geotiff_tiles": ["file_path"]}
+OPEN_COLUMNS = {
+    "publish_rasters": ["uri"],
+    "write_geotiff_tiles": ["file_path"],
+    "export_geotiff_pyramids": ["file_path"],
+}
 
 
 @pytest.mark.parametrize("name", sql.job_names())
 def test_job_matches_its_sql(spark, tables, name):
-    result, expected = JOBS[name](spark, tables.folder), tables.query(sql.statement(name))
+    result = JOBS[name](spark, tables.folder).drop(*OPEN_COLUMNS.get(name, []))
+    expected = tables.query(sql.statement(name))
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
 
