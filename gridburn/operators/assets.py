@@ -55,9 +55,9 @@ def unpublished(assets: DataFrame, catalog: DataFrame) -> DataFrame:
     return assets.join(catalog, "asset_id", "left_anti")
 
 
-def first_per_id(assets: DataFrame) -> DataFrame:
-    """Of tags whose names reduce to the same asset id, only the smallest."""
-    rank = F.row_number().over(Window.partitionBy("asset_id").orderBy("tag"))
+def first_per_id(assets: DataFrame, *keys: str) -> DataFrame:
+    """Of tags whose names reduce to the same asset id, only the smallest for each value of the keys."""
+    rank = F.row_number().over(Window.partitionBy(*keys, "asset_id").orderBy("tag"))
     return assets.withColumn("rank", rank).where("rank = 1").drop("rank")
 
 

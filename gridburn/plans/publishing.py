@@ -1,13 +1,18 @@
 """Jobs that name rasters, compare them with the catalog, and publish them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import fields
+from functools import reduce
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridburn.grid import STANDARD_GRID, Grid
+from gridburn.grid import CELL, STANDARD_GRID, Grid
 from gridburn.operators import assets, layers, requests
-from gridburn.operators.layers import LAYER, YEAR
-from gridburn.plans.common import load_layers, load_pixels
-from gridburn.runtime import materialize, output_folder
+from gridburn.operators.layers import BYTE_MAX, LAYER, YEAR
+from gridburn.operators.years import in_years, years_of
+from gridburn.plans.common import load_layers, load_pixels, load_shapes
+from gridburn.runtime import clustered, materialize, output_folder, side_by_side
+from gridburn.sources import geotiff
 from gridburn.sources.asset_store import AssetStore
 from gridburn.sources.tables import load
 
@@ -75,6 +80,70 @@ def publish_asset_pyramids(
     return finest.union(store.read_overviews(imported))
 
 
+def publish_competing_runs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, store_dir: str | None = None, at_once: int = 6
+) -> DataFrame:
+    """Let every valid request publish its rasters into one store, `at_once` at a time and unaware of each other.
+
+    Asset ids ignore bounds, so runs collide, and each id gets just one run's complete raster. One row
+    per request and offered id, with the size of its own raster and of the one read from the store. An
+    offer is `imported`, `skipped` if the catalog has its id or the store its very raster, or `failed`.
+    The reasons are in the manifest that each run adds to the store.
+    """
+    store_dir = store_dir or f"{output_folder(spark, out_dir)}/store"
+    valid = requests.valid_requests(load(spark, data_dir, "run_requests"))
+    grids = materialize(requests.with_grid_ids(requests.snap(valid)))
+    cells = _cells_per_grid(data_dir, grids)
+    offers = materialize(_offers(cells, grids))
+    due = materialize(assets.unpublished(offers, load(spark, data_dir, "asset_catalog")))
+    runs = due.groupBy("request_id").agg(F.expr(f"any(tag IS NOT NULL AND max_value > {BYTE_MAX}) AS has_heavy_tag"))
+
+    def publish(run: Row) -> DataFrame:
+        outcomes = AssetStore(spark, store_dir).publish(
+            due.where(F.col("request_id") == run.request_id),
+            cells.where(F.col("grid_id") == run.grid_id).withColumn("snapshot_year", F.lit(run.snapshot_year)),
+            Grid(*(run[field.name] for field in fields(Grid))),
+            "request",
+            profile=geotiff.Profile(wide=f"tag IS NULL OR {run.has_heavy_tag}"),
+            as_rerun=False,
+        )
+        return outcomes.selectExpr(f"{run.request_id}L", "asset_id", "substring_index(status, ' ', 1)")
+
+    nothing = due.selectExpr("request_id", "asset_id", "'' AS status").limit(0)
+    reports = side_by_side(spark, publish, runs.join(grids, "request_id").collect(), at_once)
+    statuses = materialize(reduce(DataFrame.union, reports, nothing))
+    stored = AssetStore(spark, store_dir).read_cells(due.select("asset_id").distinct())
+    sizes = stored.groupBy("asset_id").agg(F.expr("count(*) AS stored_cells"), F.expr("sum(cell_value) AS stored_sum"))
+    return (
+        offers.join(statuses, ["request_id", "asset_id"], "left")
+        .join(sizes, "asset_id", "left")
+        .fillna({"status": "skipped"})
+        .select("request_id", "asset_id", "cell_count", "value_sum", "offer_count", "status", *sizes.columns[1:])
+    )
+
+
+def _cells_per_grid(data_dir: str, grids: DataFrame) -> DataFrame:
+    """The layers and the total of each `grid_id`, stored in its order, so that a run reads only its own."""
+    shapes = in_years(load_shapes(grids.sparkSession, data_dir), years_of(grids))
+    strips = materialize(requests.draw_per_grid(shapes, grids))
+    totals = layers.sum_strips(strips, ["grid_id"]).selectExpr("grid_id", "NULL AS tag", *CELL, "total AS value")
+    cells = totals.union(layers.layer_cells(strips, ["grid_id"])).where("value > 0")
+    return materialize(clustered(cells, "grid_id", "cell_row"))
+
+
+def _offers(cells: DataFrame, grids: DataFrame) -> DataFrame:
+    """The named rasters of each request, with the `offer_count` of requests that have one of that id."""
+    rasters = cells.groupBy("grid_id", "tag").agg(
+        F.expr("count(*) AS cell_count"),
+        F.expr("sum(value) AS value_sum"),
+        F.expr("max(value) AS max_value"),
+        F.expr("lower(hex(bit_xor(xxhash64(cell_row, cell_col, value)))) AS source_id"),
+    )
+    named = assets.name_assets(grids.join(rasters, "grid_id").where("tag IS NULL OR NOT merged_only"))
+    offer_count = F.count("*").over(Window.partitionBy("asset_id")).cast("int")
+    return assets.first_per_id(named, "request_id").withColumn("offer_count", offer_count)
+
+
 def _publish_layers(store: AssetStore, data_dir: str, grid: Grid, merged_only: bool, levels: int) -> DataFrame:
     """A checksum of its layers' cells stands for the source of each asset."""
     merged = materialize(load_layers(store.spark, data_dir, grid=grid))

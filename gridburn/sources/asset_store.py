@@ -8,15 +8,21 @@
 
 An asset exists once its `asset.json` does, and that is written last. Every upload has a folder of
 its own and every run only adds records, so nothing in the store is ever overwritten.
+
+Any number of runs may publish at once. Creating `asset.json` is the claim to an id, and only one
+run's can succeed. A run that loses or fails takes its own upload away again. Nothing is locked
+beforehand, so a run that dies blocks no id.
 """
 
 import json
 import shutil
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gridburn.grid import CELL, Grid
@@ -38,7 +44,7 @@ _GRID = (
 _DESCRIPTION = (
     f"grid {_GRID}, recipe struct<source_id:string,placement:string,method:string,levels:int>, "
     "cell_count bigint, value_sum bigint, tiles array<struct<uri:string,bytes:bigint>>, "
-    "levels array<struct<level:int,uris:array<string>>>"
+    "levels array<struct<level:int,uris:array<string>>>, run string"
 )
 _MANIFEST = (
     "asset_id string, snapshot_year int, tag string, file_name string, source_id string, bands int, status string, "
@@ -51,6 +57,16 @@ _PROVENANCE = (
 _MEANS = "coarse_row bigint, coarse_col bigint, mean_value double"
 _OVERVIEW_FILES = "asset_id string, level int, uri string, error string"
 _OVERVIEW_FILE_SIDE = 1 << 14
+_OUTCOME = "asset_id string, status string, cell_count bigint, value_sum bigint, was_held boolean"
+_CONFLICT = "failed - the store holds a raster with another source, grid or method under this id"
+
+
+class _Outcome(NamedTuple):
+    asset_id: str
+    status: str
+    cell_count: int | None = None
+    value_sum: int | None = None
+    was_held: bool = False
 
 
 class AssetStore:
@@ -68,13 +84,16 @@ class AssetStore:
         method: str,
         levels: int = 0,
         tiles: DataFrame | None = None,
+        profile: geotiff.Profile = TRUE_TOTALS,
+        as_rerun: bool = True,
     ) -> DataFrame:
         """Publish `ASSET` rows from cells with a year, `tag` and `value`, with `levels` of mean overviews.
 
         If `geotiff.write_tiles` has written those cells already, its `tiles` are copied. Each asset
-        gets the `status` `imported`, or `failed - <reason>`, which holds up no other. One that
-        `was_held` before counts as imported only if it was made from the same source, on the same
-        cells and by the same `method`.
+        gets the `status` `imported`, or `failed - <reason>`, which holds up no other. If the id
+        `was_held` by another run's raster, the asset fails unless that was made from the same source,
+        on the same cells and by the same `method`. Then it is `skipped`, but counts as imported if it
+        was there from the start and this run acts `as_rerun` of the one that stored it.
         """
         run = files.unique_name()
         recipe = F.struct(
@@ -84,15 +103,28 @@ class AssetStore:
             F.lit(levels).alias("levels"),
         )
         checked = materialize(self._described(assets.select(*ASSET)))
-        due = broadcast_if_small(checked.where("held IS NULL").drop("held")).alias("asset")
-        due_cells = cells.alias("cell").join(due, _is_of_asset("cell")).select("asset.*", *CELL, "value")
-        uploads = self._write_tiles(due_cells, grid, run) if tiles is None else self._copy_tiles(tiles, due, run)
-        overviews = self._write_overviews(due_cells, grid, levels, run) if levels else None
-        announced = self._announce(_per_asset(uploads, overviews), grid, recipe)
-        outcomes = materialize(self._outcomes(announced, checked.where("held IS NOT NULL"), recipe))
+        due = checked.where("held IS NULL").drop("held")
+        open_ids, outcomes = {row.asset_id for row in due.select("asset_id").collect()}, []
+        try:
+            uploads = self._upload(broadcast_if_small(due).alias("asset"), cells, tiles, grid, profile, levels, run)
+            for upload in _with_description(uploads, grid, recipe, run).collect():
+                outcomes.append(self._commit(upload))
+                if outcomes[-1].status == "imported":
+                    open_ids.discard(upload.asset_id)
+        finally:
+            for asset_id in open_ids:
+                self._withdraw(asset_id, run)
+
+        if_equal = "imported" if as_rerun else "skipped"
+        status = F.when(F.col("held.recipe").eqNullSafe(recipe), if_equal).otherwise(_CONFLICT)
+        held = checked.where("held IS NOT NULL").select(
+            *ASSET, status, "held.cell_count", "held.value_sum", F.lit(True).alias("was_held")
+        )
+        outcomes = self._reported(due.join(literal_rows(self.spark, outcomes, _OUTCOME), "asset_id").union(held))
 
         # A held asset lacks its record if the run that imported it stopped before it came this far.
-        news = outcomes.join(self._records("manifest", _MANIFEST), ["asset_id", "status"], "left_anti")
+        on_record = self._records("manifest", _MANIFEST) if as_rerun else literal_rows(self.spark, [], _MANIFEST)
+        news = outcomes.join(on_record, ["asset_id", "status"], "left_anti")
         self._record(news.drop("was_held").withColumn("run", F.lit(run)), "manifest", F.lit(run))
         return outcomes
 
@@ -105,7 +137,7 @@ class AssetStore:
         return self._records("provenance", _PROVENANCE)
 
     def manifest(self) -> DataFrame:
-        """One record per asset that any run attempted: that of its import, or else its latest failure."""
+        """One record per asset that any run attempted: that of its import, or else the latest."""
         current = F.expr("max_by(struct(*), struct(status = 'imported', run)) AS record")
         return self._records("manifest", _MANIFEST).groupBy("asset_id").agg(current).select("record.*")
 
@@ -140,8 +172,24 @@ class AssetStore:
         document = _file_action(_read_if_present, self._path("asset.json"))
         return assets.withColumn("held", F.from_json(document, _DESCRIPTION))
 
-    def _write_tiles(self, cells: DataFrame, grid: Grid, run: str) -> DataFrame:
-        return geotiff.write_tiles(cells, grid, ASSET, geotiff.tile_path(self._path(run)), TRUE_TOTALS, keep_going=True)
+    def _upload(
+        self,
+        due: DataFrame,
+        cells: DataFrame,
+        tiles: DataFrame | None,
+        grid: Grid,
+        profile: geotiff.Profile,
+        levels: int,
+        run: str,
+    ) -> DataFrame:
+        """A plan that writes the files of the due assets into this run's folders, and yields one row per asset."""
+        due_cells = cells.alias("cell").join(due, _is_of_asset("cell")).select("asset.*", *CELL, "value")
+        if tiles is None:
+            paths = geotiff.tile_path(self._path(run))
+            written = geotiff.write_tiles(due_cells, grid, ASSET, paths, profile, keep_going=True)
+        else:
+            written = self._copy_tiles(tiles, due, run)
+        return _per_asset(written, self._write_overviews(due_cells, grid, levels, run) if levels else None)
 
     def _copy_tiles(self, tiles: DataFrame, due: DataFrame, run: str) -> DataFrame:
         copies = tiles.alias("tile").join(due, _is_of_asset("tile")).selectExpr(
@@ -153,36 +201,37 @@ class AssetStore:
             .withColumn("error", _file_action(_copy, "source", "file_path"))
         )
 
-    def _outcomes(self, announced: DataFrame, held: DataFrame, recipe: Column) -> DataFrame:
-        conflict = "the store holds a raster with another source, grid or method under this id"
-        error = F.when(~F.col("held.recipe").eqNullSafe(recipe), conflict).alias("error")
-        compared = held.select(*ASSET, error, "held.cell_count", "held.value_sum", F.lit(True).alias("was_held"))
-        both = announced.withColumn("was_held", F.lit(False)).unionByName(compared)
-        return both.withColumn("uri", self._path()).selectExpr(
+    def _commit(self, upload: Row) -> _Outcome:
+        """Claim the id of an asset whose files all arrived. If a rival was quicker, compare with what it stored."""
+        path, error = f"{self.folder}/{upload.asset_id}/asset.json", upload.error
+        try:
+            if error is None and files.create_once(self.spark, path, upload.description.encode()):
+                return _Outcome(upload.asset_id, "imported", upload.cell_count, upload.value_sum)
+        except (OSError, Py4JJavaError) as refusal:
+            error = str(refusal)
+        if error is not None:
+            return _Outcome(upload.asset_id, f"failed - {error}")
+        is_equal = files.read_json(self.spark, path)["recipe"] == json.loads(upload.description)["recipe"]
+        return _Outcome(upload.asset_id, "skipped" if is_equal else _CONFLICT, was_held=True)
+
+    def _withdraw(self, asset_id: str, run: str) -> None:
+        """Remove the folder that this run made for an asset, unless its claim got through after all."""
+        folder = f"{self.folder}/{asset_id}"
+        system, description = files.hadoop_path(self.spark, f"{folder}/asset.json")
+        if not system.exists(description) or files.read_json(self.spark, f"{folder}/asset.json").get("run") != run:
+            system.delete(files.hadoop_path(self.spark, f"{folder}/{run}")[1], True)
+
+    def _reported(self, outcomes: DataFrame) -> DataFrame:
+        return outcomes.withColumn("uri", self._path()).selectExpr(
             *ASSET,
-            "IF(error IS NULL, 1, NULL) AS bands",
-            "coalesce(concat('failed - ', error), 'imported') AS status",
-            "IF(error IS NULL, cell_count, NULL) AS cell_count",
-            "IF(error IS NULL, value_sum, NULL) AS value_sum",
+            "IF(status = 'imported', 1, NULL) AS bands",
+            "status",
+            "IF(status = 'imported', cell_count, NULL) AS cell_count",
+            "IF(status = 'imported', value_sum, NULL) AS value_sum",
             "uri",
             "was_held",
         )
 
-    def _announce(self, uploads: DataFrame, grid: Grid, recipe: Column) -> DataFrame:
-        """A plan that writes `asset.json` for each asset whose files all arrived."""
-        description = F.struct(
-            F.col("asset_id").alias("id"),
-            F.expr(f"named_struct('year', snapshot_year, 'resolution_m', {grid.res_m}, 'tag', tag) AS properties"),
-            F.expr("array(named_struct('id', 'b1')) AS bands"),
-            F.lit("mean").alias("overview_policy"),
-            _grid_literal(grid).alias("grid"),
-            recipe.alias("recipe"),
-            *("cell_count", "value_sum", "tiles", "levels"),
-        )
-        document = F.when(F.isnull("error"), F.to_json(description))
-        announced = uploads.withColumn("late_error", _file_action(_create, self._path("asset.json"), document))
-        return announced.selectExpr(*ASSET, "coalesce(error, late_error) AS error", "cell_count", "value_sum")
-
     def _write_overviews(self, cells: DataFrame, grid: Grid, levels: int, run: str) -> DataFrame:
         """A plan that writes each asset's overviews, and yields their description as `levels`."""
         means = layers.mean_overviews(cells.withColumnRenamed("value", "layer_value"), grid, levels, ["asset_id"])
@@ -224,6 +273,21 @@ def _per_asset(tiles: DataFrame, overviews: DataFrame | None) -> DataFrame:
     return assets.join(overviews, "asset_id").withColumn("error", F.coalesce("error", "overview_error"))
 
 
+def _with_description(uploads: DataFrame, grid: Grid, recipe: Column, run: str) -> DataFrame:
+    """What the driver needs to commit each asset. A run has no more of them than years times weighted tags."""
+    description = F.struct(
+        F.col("asset_id").alias("id"),
+        F.expr(f"named_struct('year', snapshot_year, 'resolution_m', {grid.res_m}, 'tag', tag) AS properties"),
+        F.expr("array(named_struct('id', 'b1')) AS bands"),
+        F.lit("mean").alias("overview_policy"),
+        _grid_literal(grid).alias("grid"),
+        recipe.alias("recipe"),
+        F.lit(run).alias("run"),
+        *("cell_count", "value_sum", "tiles", "levels"),
+    )
+    return uploads.select("asset_id", "error", "cell_count", "value_sum", F.to_json(description).alias("description"))
+
+
 def _grid_literal(grid: Grid) -> Column:
     return F.from_json(F.lit(json.dumps(grid.definition())), _GRID)
 
@@ -257,12 +321,6 @@ def _copy(source: str, target: str) -> str | None:
     return _error_of_creating(target, write)
 
 
-def _create(path: str, document: str | None) -> str | None:
-    if document is None or files.exists_in_task(path):
-        return None
-    return _error_of_creating(path, lambda stream: stream.write(document.encode()))
-
-
 def _error_of_creating(path: str, write: Callable[[pa.NativeFile], object]) -> str | None:
     try:
         with files.create_in_task(path) as stream:
