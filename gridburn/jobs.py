@@ -9,6 +9,8 @@ from gridburn.plans import (
     analysis,
     drawing,
     entities,
+    extracts,
+    folders,
     history,
     index,
     publishing,
@@ -25,6 +27,7 @@ from gridburn.streaming import jobs as streams
 _MODULES = (
     yearly,
     stages,
+    folders,
     index,
     snapshots,
     entities,
@@ -33,6 +36,7 @@ _MODULES = (
     rasters,
     raster_files,
     requests,
+    extracts,
     publishing,
     history,
     analysis,

@@ -68,6 +68,33 @@ def on_tiles(shapes: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
+def touched_tiles(shapes: DataFrame, grid: Grid, keys: Sequence[str]) -> DataFrame:
+    """The `tile_no` of every tile with a cell that a stored shape touches. The keys identify a shape.
+
+    Nearly all shapes lie within one tile. Only the others are traced, since they may miss tiles of their box.
+    """
+    side, framed = grid.tile_side, on_grid(shapes, grid)
+    boxed = framed.withColumns(bounding_box("flatten(parts.paths)")).selectExpr(
+        *framed.columns,
+        f"{_row(_y('ymax'))} AS cell_row",
+        f"{_col(_x('xmin'))} AS cell_col",
+        f"{_row(_y('ymin'))} AS bottom",
+        f"{_col(_x('xmax'))} AS right",
+    )
+    is_in_one = F.expr(
+        f"""cell_row >= 0 AND bottom <= last_row AND cell_row div {side} = bottom div {side}
+            AND cell_col >= 0 AND right <= last_col AND cell_col div {side} = right div {side}"""
+    )
+    tile_starts = f"sequence(strip * 64 div {side} * {side}, strip * 64 + 63, {side})"
+    traced = (
+        _touched_strips(boxed.where(~is_in_one), keys)
+        .selectExpr("*", f"explode({tile_starts}) AS cell_col")
+        .where(f"(mask & {run_mask('cell_col', f'cell_col + {side - 1}')}) <> 0")
+    )
+    tile = [*keys, grid.tile_of_cell().cast("int").alias("tile_no")]
+    return boxed.where(is_in_one).select(tile).union(traced.select(tile).distinct())
+
+
 def burn(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The strips of cells that the `parts` of framed shapes touch, united per key."""
     return unite(_touched_strips(shapes, keys), keys)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridburn.grid import BLOCK, STANDARD_GRID, Grid
+from gridburn.grid import BLOCK, SMALL_TILE_GRID, STANDARD_GRID, Grid
 from gridburn.operators import changes, layers
 from gridburn.operators.layers import YEAR
 from gridburn.operators.years import in_years, years_of
@@ -11,6 +11,7 @@ from gridburn.plans.common import load_pixels, load_records, load_shapes, load_t
 from gridburn.runtime import materialize, output_folder
 from gridburn.sources.store import UnitTable, YearTable
 from gridburn.sources.tables import load
+from gridburn.sources.tile_store import TileStore
 
 _CURRENT_INDEX = "cell_row bigint, cell_col bigint, total bigint, inserted_in int, changed_in int"
 
@@ -61,6 +62,30 @@ def update_index_incrementally(
     return table.read().drop(*BLOCK) if table.version else spark.createDataFrame([], _CURRENT_INDEX)
 
 
+def redraw_changed_tiles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, grid: Grid = SMALL_TILE_GRID
+) -> DataFrame:
+    """Refresh stored layers and their total from the latest export, drawing only the tiles whose features changed.
+
+    An empty store is first filled from the export before. One row per tile and listed tag, and one
+    with a null tag for the tile's total. It says whether that was `added`, `removed`, `kept` or
+    `redrawn`, and counts and adds the cells that the store now holds there.
+    """
+    store = TileStore(spark, f"{output_folder(spark, out_dir)}/tile_store")
+    years, records = _years(spark, data_dir, "feature_lines"), load_records(spark, data_dir)
+    if not store.exists:
+        store.refresh(in_years(records, years[-2:-1]), grid)
+    statuses = store.refresh(in_years(records, years[-1:]), grid)
+    sizes = store.cells().groupBy("tile_no", "tag").agg(
+        F.expr("count(*) AS cell_count"), F.expr("sum(value) AS value_sum")
+    )
+    return statuses.unionByName(sizes, allowMissingColumns=True).groupBy("tile_no", "tag").agg(
+        F.expr("max(status) AS status"),
+        F.expr("coalesce(sum(cell_count), 0) AS cell_count"),
+        F.expr("coalesce(sum(value_sum), 0) AS value_sum"),
+    )
+
+
 def rebuild_year_in_store(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int | None = None
 ) -> DataFrame:
