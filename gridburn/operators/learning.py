@@ -22,7 +22,7 @@ _FIXED_POINT = 2**38
 
 _STARTING_BLOCKS = 1024
 _STARTS = 8
-_MOST_PASSES = 50
+_STARTING_PASSES = 50
 _SETTLED_SHARE = 0.01
 
 
@@ -105,7 +105,8 @@ def cluster_blocks(layers: DataFrame, clusters: int, seed: int) -> tuple[DataFra
 
     Returns each block's `cluster` and `distance` from its mean, and the clusters' mean profiles.
     K-means starts from means fitted to a few blocks picked by hash, and then passes over all blocks
-    until under one in a hundred would move. Profiles stay sparse, as one row per block and key.
+    until under one in a hundred would move. Every pass lowers the summed distances, so that time
+    comes. Profiles stay sparse, as one row per block and key.
     """
     by_key = layers.withColumns(block_of_cell()).groupBy(*BLOCK, tags.tag_key("tag").alias("tag_key")).agg(
         F.expr("sum(layer_value) AS value")
@@ -113,7 +114,7 @@ def cluster_blocks(layers: DataFrame, clusters: int, seed: int) -> tuple[DataFra
     summed = by_key.selectExpr("*", f"sum(value) OVER (PARTITION BY {', '.join(BLOCK)}) AS value_sum")
     shares = materialize(summed.selectExpr("* EXCEPT (value)", "value / value_sum AS share"))
     blocks = _measured(shares.withColumn("cluster", F.lit(0)), _starting_means(shares, clusters, seed), clusters)
-    for _ in range(_MOST_PASSES):
+    while True:
         assigned = blocks.selectExpr(*BLOCK, "nearest AS cluster")
         members = shares.join(assigned, list(BLOCK))
         sums = members.groupBy("cluster", "tag_key").agg(F.expr(f"sum(bigint(round(share * {_FIXED_POINT}))) AS sum"))
@@ -124,8 +125,7 @@ def cluster_blocks(layers: DataFrame, clusters: int, seed: int) -> tuple[DataFra
         )
         blocks = _measured(members, means, clusters)
         if (blocks.selectExpr("avg(int(nearest <> cluster))").first()[0] or 0) < _SETTLED_SHARE:
-            break
-    return blocks.selectExpr(*BLOCK, "value_sum", "cluster", "sqrt(squares[cluster]) AS distance"), means
+            return blocks.selectExpr(*BLOCK, "value_sum", "cluster", "sqrt(squares[cluster]) AS distance"), means
 
 
 def _measured(members: DataFrame, means: DataFrame, clusters: int) -> DataFrame:
@@ -162,7 +162,7 @@ def _k_means(points: np.ndarray, clusters: int, random: np.random.Generator) ->
     means = [random.choice(points)]
     while len(means) < clusters and (gaps := squares(means).min(axis=0)).any():
         means.append(random.choice(points, p=gaps / gaps.sum()))
-    for _ in range(_MOST_PASSES):
+    for _ in range(_STARTING_PASSES):
         nearest = squares(means).argmin(axis=0)
         means = [points[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)]
     return squares(means).min(axis=0).sum(), means
