@@ -1,26 +1,32 @@
 """From colliding keys to components of verified similar sets, without listing the candidate pairs.
 
-Items that probe the same keys form a pool, together with the items that post those keys. A pool's
-probers and posters are cut into blocks. One task takes a block of each, joins them by key, verifies
-the candidates that it has not yet connected, and returns only a spanning forest. Nearly all pools
-fit one such tile. In a large pool, the first block of probers goes ahead. What that connects to the
-pool's main component needs no more comparing within itself, so a huge group of close copies costs
-about two looks per member. Every other collision is still examined, and no link is lost.
+Items that probe the same keys form a pool, together with the items that post those keys. A task
+takes a tile, which is a block of a pool's probers and one of its posters. It joins them by key,
+verifies the candidates that it has not yet connected, and returns only a spanning forest. Nearly all
+pools have one block of probers. The members of a crowded pool are thinned out first, by exact steps:
+
+1. They get new keys, their rarest tokens. A set that is mostly its own, or too unlike the others in
+   size, is left without any.
+2. Each is compared with one leader, the most typical set on its keys. That connects a huge group of
+   close copies with one look per member, and a key whose sets are all connected is done.
+3. Only the sets on keys that are still open meet in tiles, and those of a pool's main component not
+   with each other. No link is lost.
 """
 
 import itertools
+import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from fractions import Fraction
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridburn.llm.batches import map_rows
 from gridburn.operators.components import connected_components
 from gridburn.operators.joins import join_hot_keys
-from gridburn.runtime import materialize, materialized, spread
+from gridburn.runtime import materialize, materialized, spread, task_count
 
 BLOCK_ITEMS = 128
 
@@ -41,20 +47,89 @@ def link_similar(items: DataFrame, threshold: Fraction, block_items: int = BLOCK
     """The `component` of each `item` that is linked to another.
 
     `items` is a stored table with a unique `item` and three arrays of bigints: distinct `tokens`,
-    `probes` and `postings`. Two items are linked if the one with more tokens (on a tie, the higher
-    item) probes a key that the other posts, and their tokens have a Jaccard similarity of at least
-    `threshold`.
+    `probes` and `postings`. Only items whose tokens have a Jaccard similarity of at least `threshold`
+    are linked. They surely are if the one with more tokens (on a tie, the higher item) probes a key
+    that the other posts.
     """
-    seats = materialize(_on_grids(_pool_seats(items).withColumn("grid", F.lit(0)), block_items))
-    first_blocks = seats.where("NOT probing OR block = 0").withColumn("rows", F.lit(1))
-    links = materialize(_link_tiles(first_blocks, items, threshold))
-    components = connected_components(links).withColumnRenamed("node", "item")
+    seats = _on_grids(_pool_seats(items).withColumn("grid", F.lit(0)), block_items)
+    links = _link_tiles(seats.where("rows = 1"), items, threshold)
+    crowded = seats.where("rows > 1").select("item").distinct()
+    if not crowded.isEmpty():
+        crowd = materialize(items.select("item", "tokens").join(crowded, "item"))
+        links = links.union(_link_crowd(crowd, threshold, block_items))
+    return _components(links)
 
-    waiting = seats.where("rows > 1 AND (NOT probing OR block > 0)")
-    if waiting.isEmpty():
-        return components
-    more_links = _link_tiles(_on_grids(_outside_main_component(waiting, components), block_items), items, threshold)
-    return connected_components(links.union(more_links)).withColumnRenamed("node", "item")
+
+@materialized
+def _link_crowd(crowd: DataFrame, threshold: Fraction, block_items: int) -> DataFrame:
+    """Links that connect all similar sets of a crowd. Leaders are followed for as long as that halves the work."""
+    keys = _rare_token_keys(crowd, threshold).withColumn("component", F.col("item"))
+    links, open_before = crowd.selectExpr("item AS a", "item AS b").limit(0), math.inf
+    on_one_key = crowd.selectExpr("*", "array(0L) AS probes", "array(0L) AS postings")
+    while True:
+        keys = _open_keys(keys)
+        open_now = keys.select("component").distinct().count()
+        if open_now <= block_items or open_now > open_before / 2:
+            break
+        links = links.union(_link_tiles(_on_grids(_leader_seats(keys), block_items), on_one_key, threshold))
+        labelled = keys.drop("component").join(_components(links), "item", "left")
+        keys, open_before = materialize(labelled.withColumn("component", F.coalesce("component", "item"))), open_now
+    if not open_now:
+        return links
+
+    rekeyed = keys.groupBy("item", "component").agg(
+        F.expr("collect_list(key) AS probes"), F.expr("collect_list(key) FILTER (WHERE reach >= size) AS postings")
+    )
+    rest = materialize(crowd.join(rekeyed, "item"))
+    seats = materialize(_pool_seats(rest).join(rest.select("item", "component"), "item"))
+    return links.union(_link_tiles(_on_grids(_outside_main_component(seats), block_items), rest, threshold))
+
+
+@materialized
+def _rare_token_keys(crowd: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each `key` that can be the rarest token which a set of some `size` shares with a similar one.
+
+    Only the tokens from there on can then be shared, which suffices for partners of up to `reach`
+    tokens (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008).
+    """
+    numerator, denominator = threshold.as_integer_ratio()
+    tokens = crowd.selectExpr("item", "bigint(size(tokens)) AS size", "explode(tokens) AS key")
+    shared = materialize(tokens.groupBy("key").count().where("count > 1"))
+    from_here = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("count"), "key"))
+    return (
+        join_hot_keys(tokens, shared, ["key"], ["item"])
+        .withColumn("from_here", from_here)
+        .selectExpr("item", "size", "key", f"from_here * {numerator + denominator}L div {numerator} - size AS reach")
+        .where(f"reach * {denominator} >= size * {numerator}")
+    )
+
+
+@materialized
+def _open_keys(keys: DataFrame) -> DataFrame:
+    """The rows that can still give a new link, each with the `leader` of its key.
+
+    The smaller set of a pair must reach at least its own size, and the larger must reach that one's.
+    """
+    sized = _with_totals(keys.drop("leader"), ["key"], smallest=(F.min, "IF(reach >= size, size, NULL)"))
+    compared = _with_totals(
+        materialize(sized.where("reach >= smallest")),
+        ["key"],
+        first=(F.min, "component"),
+        last=(F.max, "component"),
+        holders=(F.sum, "1L"),
+        best=(F.max, "struct(reach - size AS slack, item, size, component)"),
+    )
+    leader = "struct(holders, best.*) AS leader"
+    return compared.where("first <> last").selectExpr("item", "size", "key", "reach", "component", leader)
+
+
+def _leader_seats(keys: DataFrame) -> DataFrame:
+    """A pool for each leader, with the sets of other components for which it leads their commonest key."""
+    apart = keys.where("component <> leader.component")
+    followers = apart.groupBy("item", "size").agg(F.max("leader").alias("leader"))
+    both = "stack(2, item, size, true, leader.item, leader.size, false) AS (item, size, probing)"
+    seats = followers.selectExpr("leader.item AS pool", "0 AS grid", both)
+    return seats.selectExpr("* EXCEPT (size)", f"1 + size div {_TOKENS_PER_SEAT} AS weight").distinct()
 
 
 def _pool_seats(items: DataFrame) -> DataFrame:
@@ -69,30 +144,38 @@ def _pool_seats(items: DataFrame) -> DataFrame:
     return pooled.selectExpr("coalesce(component, node) AS pool", "item", "weight", "probing").distinct()
 
 
-def _outside_main_component(seats: DataFrame, components: DataFrame) -> DataFrame:
+def _outside_main_component(seats: DataFrame) -> DataFrame:
     """Two grids per pool: probers outside its main component with all, and those inside with the rest."""
-    labelled = join_hot_keys(seats, components, ["item"], ["pool"], "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "item")))
-    sizes = labelled.groupBy("pool", "component").count()
-    mains = sizes.groupBy("pool").agg(F.expr("max(struct(count, component)).component AS main"))
-    grids = """CASE WHEN probing THEN array(int(component = main))
-                    WHEN component = main THEN array(0) ELSE array(0, 1) END"""
-    return join_hot_keys(labelled, mains, ["pool"], ["item"]).selectExpr(
+    counted = materialize(_with_totals(seats, ["pool", "component"], members=(F.sum, "1L")))
+    grids = """CASE WHEN probing THEN array(int(component = main.component))
+                    WHEN component = main.component THEN array(0) ELSE array(0, 1) END"""
+    return _with_totals(counted, ["pool"], main=(F.max, "struct(members, component)")).selectExpr(
         "pool", f"explode({grids}) AS grid", "item", "weight", "probing"
     )
 
 
+@materialized
 def _on_grids(seats: DataFrame, block_items: int) -> DataFrame:
     """Add the `rows` of probers and `columns` of posters in each grid, and each seat's own `block`."""
-    seats = materialize(seats)
-    shapes = seats.groupBy("pool", "grid").agg(
-        F.expr(f"int(ceil(sum(weight) FILTER (WHERE probing) / {block_items})) AS rows"),
-        F.expr(f"int(ceil(sum(weight) FILTER (WHERE NOT probing) / {block_items})) AS columns"),
-    )
-    shaped = join_hot_keys(seats, shapes.dropna(), ["pool", "grid"], ["item"])
+    sides = {"rows": (F.sum, "IF(probing, weight, NULL)"), "columns": (F.sum, "IF(probing, NULL, weight)")}
+    weighed = _with_totals(materialize(seats), ["pool", "grid"], **sides).dropna()
+    shaped = weighed.withColumns({side: F.ceil(F.col(side) / block_items).cast("int") for side in sides})
     return shaped.withColumn("block", F.expr("pmod(hash(item, rows), if(probing, rows, columns))"))
 
 
+def _with_totals(rows: DataFrame, group: Sequence[str], /, **totals: tuple[Callable[..., Column], str]) -> DataFrame:
+    """Add sums, minima or maxima over each row's group. A group's rows stay spread by their `item`."""
+    salted = rows.withColumn("salt", F.pmod(F.hash("item"), F.lit(task_count(rows))))
+    parts = salted.groupBy(*group, "salt").agg(*(of(F.expr(value)).alias(name) for name, (of, value) in totals.items()))
+    wholes = parts.withColumns({name: of(name).over(Window.partitionBy(*group)) for name, (of, _) in totals.items()})
+    return salted.join(wholes, [*group, "salt"]).drop("salt")
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links).withColumnRenamed("node", "item")
+
+
+@materialized
 def _link_tiles(seats: DataFrame, items: DataFrame, threshold: Fraction) -> DataFrame:
     """Send each seat along its row or column of the grid, and link what meets in each tile."""
 
@@ -120,12 +203,12 @@ def _spanning_links(members: Iterable[tuple], threshold: Fraction) -> Iterator[t
             for key in keys.tolist():
                 posters[key].append(item)
 
-    rank = {item: (len(tokens), item) for item, tokens in sets.items()}
-    group = {item: [item] for item in sets}
+    group, compared = {item: [item] for item in sets}, defaultdict(set)
     numerator, denominator = threshold.as_integer_ratio()
     for item, keys in probes.items():
-        for other in set().union(*(posters.get(key, ()) for key in keys)):
-            if rank[other] < rank[item] and group[other] is not group[item]:
+        compared[item] = set().union(*(posters.get(key, ()) for key in keys))
+        for other in compared[item]:
+            if group[other] is not group[item] and item not in compared[other]:
                 shared = len(sets[item] & sets[other])
                 if shared * denominator >= numerator * (len(sets[item]) + len(sets[other]) - shared):
                     smaller, larger = sorted((group[item], group[other]), key=len)
