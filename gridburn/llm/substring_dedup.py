@@ -1,36 +1,36 @@
 """Removing later copies of paragraphs, exact or near, by MinHash banding.
 
-Each line with a word is a paragraph, and a very short one is compared together with the words around
-it. Distinct paragraphs are banded, those that collide are verified by the exact Jaccard similarity of
-their shingles, and each component keeps only its first.
+A line is a paragraph, but neighbouring short lines are joined into one. Every word thus lies in exactly
+one paragraph. Distinct paragraphs are banded, those that collide are verified by the exact Jaccard
+similarity of their own shingles, and each component keeps only its first.
 
 A passage pasted into the middle of a line, or broken into other lines, leaves no two paragraphs alike.
 Those are found word for word in the same pass over the texts (`verbatim`).
 """
 
 import itertools
-import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridburn.llm.batches import map_rows, map_values
+from gridburn.llm.batches import map_rows, map_values, text_blocks
 from gridburn.llm.corpus import DOCUMENT_KEY, keyed_texts, text_or_empty, unwrapped, with_findings
 from gridburn.llm.linking import BLOCK_ITEMS, as_fraction, link_similar
 from gridburn.llm.minhash import Banding
 from gridburn.llm.shingles import SHINGLE_WORDS, RangeHashes, distinct, shingle_hashes, words_of
 from gridburn.llm.verbatim import PLACE, cut_excerpts, repeated_places, verbatim_copies
+from gridburn.llm.words import cut_words, merged_ranges
 from gridburn.operators.joins import join_hot_keys
 from gridburn.runtime import materialize, materialized
 
 MIN_WORDS = 50
-# Shorter lines are filled up to this from their neighbours. With more, the borrowed words alone could reach THRESHOLD.
+# Short lines are joined until they have so many words. Fewer are no evidence of copying by themselves.
 PARAGRAPH_WORDS = 10
 THRESHOLD = 0.75
 RECALL = 0.999
@@ -42,7 +42,10 @@ _OUTLINES = (
     "paragraphs struct<start:array<int>,end:array<int>,digest:array<bigint>,check:array<int>,band_keys:array<bigint>>, "
     "excerpts struct<start:array<int>,end:array<int>,core:array<bigint>,wording:array<bigint>>"
 )
-_WORD = re.compile(r"\S+", re.ASCII)
+_EDIT = (
+    "struct<text:string,spans:array<struct<start:bigint,end:bigint>>,"
+    "longest_shared:bigint,paragraph_words:bigint,pasted_words:bigint>"
+)
 
 
 @dataclass(frozen=True)
@@ -57,18 +60,20 @@ class Outliner:
 
         The texts are laid end to end, as a call to NumPy for each would cost more than its words do.
         """
-        lines = [words_of(line) for text in texts for line in text.split("\n")]
-        line_edges = np.cumsum([0, *map(len, lines)])
-        text_edges = line_edges[np.cumsum([0, *(text.count("\n") + 1 for text in texts)])]
-        shingles = _shingle_at_each_word(list(itertools.chain.from_iterable(lines)), text_edges)
+        lines = [list(map(words_of, text.split("\n"))) for text in texts]
+        words = list(itertools.chain.from_iterable(itertools.chain.from_iterable(lines)))
+        sizes = [_paragraph_sizes(map(len, of_text)) for of_text in lines]
+        text_edges, edges = np.cumsum([0, *map(sum, sizes)]), np.cumsum([0, *itertools.chain.from_iterable(sizes)])
+        start, end = edges[:-1], edges[1:]
+
+        # A paragraph too short for a shingle has the hash of its words instead, which is put after all shingles.
+        is_tiny, first, count = end - start < SHINGLE_WORDS, start.copy(), np.maximum(end - start, SHINGLE_WORDS)
+        first[is_tiny] = len(words) + np.arange(is_tiny.sum())
+        tiny = [xxhash.xxh3_64_intdigest(b" ".join(words[a:b])) for a, b in zip(start[is_tiny], end[is_tiny])]
+        shingles = np.append(shingle_hashes(words + [b""] * (SHINGLE_WORDS - 1))[: len(words)], np.uint64(tiny))
         hashes = RangeHashes(shingles)
-
-        is_paragraph = np.diff(line_edges) > 0
-        start, end = line_edges[:-1][is_paragraph], line_edges[1:][is_paragraph]
-        next_text = np.searchsorted(text_edges, start, side="right")
-        left, right = _compared_words(start, end, text_edges[next_text - 1], text_edges[next_text])
-        digest, check = hashes.digest(left, right), hashes.check(left, right).astype(np.int32)
-        band_keys = self.banding.keys_of_ranges(shingles, left, right - SHINGLE_WORDS + 1).view(np.int64)
+        digest, check = hashes.digest(first, first + count), hashes.check(first, first + count).astype(np.int32)
+        band_keys = self.banding.keys_of_ranges(shingles, first, first + count - SHINGLE_WORDS + 1).view(np.int64)
         return {
             "paragraphs": _per_text(text_edges, start, end, digest=digest, check=check, band_keys=band_keys),
             "excerpts": _per_text(text_edges, **cut_excerpts(shingles, hashes, text_edges, self.min_words)),
@@ -77,29 +82,20 @@ class Outliner:
     def outline_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The key and the `outline` of keyed texts, in blocks that fit a processor's cache."""
         for batch in batches:
-            block_of_row = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _TEXT_BYTES_AT_ONCE
-            for first, end in itertools.pairwise([*np.flatnonzero(np.diff(block_of_row, prepend=-1)), len(batch)]):
-                block = batch[first:end]
-                keys = {name: block[name] for name in DOCUMENT_KEY}
-                yield pa.record_batch(keys | self.outline(block["text"].to_pylist()))
-
+            for rows in text_blocks(batch["text"], _TEXT_BYTES_AT_ONCE):
+                keys = {name: batch[name][rows] for name in DOCUMENT_KEY}
+                yield pa.record_batch(keys | self.outline(batch["text"][rows].to_pylist()))
 
-def _shingle_at_each_word(words: list[bytes], text_edges: np.ndarray) -> np.ndarray:
-    """The shingles of texts laid end to end. A text too short for one has the hash of all its words first."""
-    shingles, sizes = shingle_hashes(words + [b""] * (SHINGLE_WORDS - 1)), np.diff(text_edges)
-    for text in np.flatnonzero((sizes > 0) & (sizes < SHINGLE_WORDS)):
-        start, end = text_edges[text : text + 2]
-        shingles[start] = shingle_hashes(words[start:end])[0]
-    return shingles
 
-
-def _compared_words(
-    start: np.ndarray, end: np.ndarray, text_start: np.ndarray | int, text_end: np.ndarray | int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Word ranges widened to `PARAGRAPH_WORDS`, evenly as far as their text allows. Each spans a shingle."""
-    width = np.maximum(end - start, np.minimum(text_end - text_start, PARAGRAPH_WORDS))
-    left = np.minimum(np.maximum((start + end - width) // 2, text_start), text_end - width)
-    return left, left + np.maximum(width, SHINGLE_WORDS)
+def _paragraph_sizes(line_sizes: Iterable[int]) -> list[int]:
+    """A long line is never joined to another, so that it is compared alike wherever it stands."""
+    sizes = []
+    for size in filter(None, line_sizes):
+        if sizes and max(sizes[-1], size) < PARAGRAPH_WORDS:
+            sizes[-1] += size
+        else:
+            sizes.append(size)
+    return sizes
 
 
 def _per_text(text_edges: np.ndarray, start: np.ndarray, end: np.ndarray, **hashes: np.ndarray) -> pa.StructArray:
@@ -119,14 +115,18 @@ def remove_repeated_passages(
     recall: float = RECALL,
     block_items: int = BLOCK_ITEMS,
 ) -> DataFrame:
-    """Cut later copies out of `text`, and add `has_repeats`, `removed_chars` and `removed_spans`.
+    """Cut later copies out of `text`, and add what was shared and what was cut.
 
-    A line of any length goes if it is linked, directly or through others, to an earlier one. One of
-    under `PARAGRAPH_WORDS` is judged with the words around it, but only its own are cut. The bands
-    find a pair just at the `threshold` with chance `recall`, and closer pairs more surely. A
-    word-for-word copy of `min_words` or more goes wherever it stands, also inside a line, from its
-    first word to its last. `has_repeats` is also true for the document that keeps the first copy.
-    Spans refer to the text as it came in.
+    A paragraph goes if it is linked, directly or through others, to an earlier one. The bands find a
+    pair just at the `threshold` with chance `recall`, and closer pairs more surely. A word-for-word
+    copy of `min_words` or more goes wherever it stands, also inside a line, from its first word to
+    its last. A copy of under `PARAGRAPH_WORDS`, such as a common heading, goes only together with a
+    neighbour, or if it is the whole text.
+
+    `longest_shared` counts the words of the longest stretch that has a copy anywhere, also in the
+    document that keeps it, and `has_repeats` says whether they reach `min_words`. `removed_spans` of
+    `removed_chars` refer to the text as it came in. Of the words cut, `paragraph_words` were found
+    by MinHash, and `pasted_words` only word for word.
 
     Null and empty texts stay as they are, and all others are searched whole. Of two copies in
     one document the second goes. Rows with the same id and text are one document, so neither is a
@@ -137,26 +137,21 @@ def remove_repeated_passages(
         raise ValueError(f"min_words must be at least {2 * SHINGLE_WORDS}")
     similarity = as_fraction(threshold)
     copies = _find_copies(docs, Outliner(min_words, Banding.tuned(threshold, recall)), similarity, block_items)
-    text_to_cut = F.when(F.size("later_copies") > 0, text_or_empty("document.text"))
-    edit = map_values(
-        _cut_words,
-        "struct<text:string,spans:array<struct<start:bigint,end:bigint>>>",
-        text_to_cut,
-        F.col("later_copies.start"),
-        F.col("later_copies.end"),
-    )
+    text_to_cut = F.when(F.col("has_later_copy"), text_or_empty("document.text"))
+    fields = (F.col(f"shared.{name}") for name in ("start", "cut_from", "end", "is_paragraph"))
     return unwrapped(
-        with_findings(docs, copies).withColumn("edit", edit),
+        with_findings(docs, copies).withColumn("edit", map_values(_edit, _EDIT, text_to_cut, *fields)),
         text=F.coalesce("edit.text", "document.text"),
-        has_repeats=F.col("later_copies").isNotNull(),
+        has_repeats=F.col("edit.longest_shared") >= min_words,
         removed_chars=F.expr("aggregate(edit.spans, 0L, (chars, span) -> chars + span.end - span.start)"),
         removed_spans=F.col("edit.spans"),
+        **{name: F.col(f"edit.{name}") for name in ("longest_shared", "paragraph_words", "pasted_words")},
     )
 
 
 @materialized
 def _find_copies(docs: DataFrame, outliner: Outliner, threshold: Fraction, block_items: int) -> DataFrame:
-    """For each document that shares a passage, the word ranges of its `later_copies`."""
+    """For each document that shares a passage, its `shared` ranges of words, and where each is `cut_from`."""
     texts, bands = keyed_texts(docs), outliner.banding.bands
     outlines = materialize(texts.mapInArrow(outliner.outline_batches, _OUTLINES))
     paragraphs = (
@@ -167,16 +162,18 @@ def _find_copies(docs: DataFrame, outliner: Outliner, threshold: Fraction, block
     excerpts = outlines.select(*DOCUMENT_KEY, "excerpts.*").selectExpr(
         *DOCUMENT_KEY, "inline(arrays_zip(start, end, core, wording))"
     )
-    judged = _paragraph_copies(paragraphs, texts, threshold, block_items).union(
-        verbatim_copies(excerpts, texts, outliner.min_words)
-    )
+    similar = _paragraph_copies(paragraphs, texts, threshold, block_items).selectExpr("*", "1 AS is_paragraph")
+    judged = similar.union(verbatim_copies(excerpts, texts, outliner.min_words).selectExpr("*", "0"))
     # In text that repeats itself, a copy can begin inside the one that is kept.
-    start = "if(doc_order = first.doc_order AND text_hash = first.text_hash, greatest(start, first.end), start)"
+    cut_from = "if(doc_order = first.doc_order AND text_hash = first.text_hash, greatest(start, first.end), start)"
     return (
-        judged.selectExpr("place.*", "first")
-        .withColumn("start", F.expr(start))
+        judged.selectExpr("place.*", "first", "is_paragraph")
+        .withColumn("cut_from", F.expr(cut_from))
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.expr("collect_set(struct(start, end)) FILTER (WHERE start < end) AS later_copies"))
+        .agg(
+            F.expr("collect_set(struct(start, cut_from, end, is_paragraph)) AS shared"),
+            F.expr("any(cut_from < end) AS has_later_copy"),
+        )
     )
 
 
@@ -213,10 +210,8 @@ def _similar_paragraphs(paragraphs: DataFrame, texts: DataFrame, threshold: Frac
 def _shingle_sets(rows: Iterator[tuple]) -> Iterator[tuple]:
     for text, paragraphs in rows:
         words = words_of(text)
-        shingles = shingle_hashes(words).view(np.int64)
-        items, starts, ends, keys = zip(*map(dict.values, paragraphs))
-        ranges = zip(*_compared_words(np.array(starts), np.array(ends), 0, len(words)))
-        yield from zip(items, (distinct(shingles[left : right - SHINGLE_WORDS + 1]) for left, right in ranges), keys)
+        for item, start, end, keys in map(dict.values, paragraphs):
+            yield item, distinct(shingle_hashes(words[start:end]).view(np.int64)), keys
 
 
 def _with_enough_shared(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -231,23 +226,20 @@ def _with_enough_shared(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return counted.where(shared * threshold.denominator >= F.size("tokens").cast("bigint") * threshold.numerator)
 
 
-def _cut_words(text: str | None, starts: Iterable[int], ends: Iterable[int]) -> tuple[str | None, list]:
-    """The text without the given ranges of words, and the spans of characters that were cut."""
-    if text is None:
-        return None, []
-    ranges = []
-    for start, end in sorted(zip(starts, ends)):
-        if ranges and start <= ranges[-1][1]:
-            ranges[-1][1] = max(end, ranges[-1][1])
-        else:
-            ranges.append([start, end])
-
-    words, spans = [word.span() for word in _WORD.finditer(text)], []
-    for start, end in ranges:
-        left, right = words[start][0], words[end - 1][1]
-        following = words[end][0] if end < len(words) else len(text)
-        # One of the two gaps around the words goes with them. A line break after them is spared.
-        takes_gap_before = start > 0 and (end == len(words) or "\n" in text[right:following])
-        spans.append((words[start - 1][1], right) if takes_gap_before else (left, following))
-    edges = [0, *(edge for span in spans for edge in span), len(text)]
-    return "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), spans
+def _edit(text: str | None, *shared: np.ndarray | None) -> tuple:
+    """The fields of `_EDIT` for one text, which is null unless it has a later copy."""
+    if shared[0] is None:
+        return None, [], 0, 0, 0
+    starts, cut_froms, ends, is_paragraph = (values.tolist() for values in shared)
+    longest = max(end - start for start, end in merged_ranges(zip(starts, ends)))
+    later = [copy for copy in zip(cut_froms, ends, is_paragraph) if copy[0] < copy[1]]
+    similar = merged_ranges(copy[:2] for copy in later if copy[2])
+    lone = {(start, end) for start, end in similar if end - start < PARAGRAPH_WORDS}
+    cuts = merged_ranges(copy[:2] for copy in later)
+    spared = lone.intersection(map(tuple, cuts))
+    if len(cuts) == len(spared) == 1 and cuts[0][0] == 0:
+        spared.discard((0, len(words_of(text))))
+    if len(cuts) == len(spared):
+        return None, [], longest, 0, 0
+    found, in_all, left = (sum(end - start for start, end in ranges) for ranges in (similar, cuts, spared))
+    return *cut_words(text, set(map(tuple, cuts)) - spared), longest, found - left, in_all - found

@@ -1,20 +1,14 @@
 """The words of texts, for use inside tasks. A word is a run of anything but ASCII white space."""
 
-import re
 from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Closes the words of each text. No word is empty, so none can be mistaken for it.
-END = ""
-
-_WORD = re.compile(r"\S+", re.ASCII)
-
 
 def closed_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts in a row, each text's followed by `END`, and the edges between the texts."""
+    """The words of all texts in a row, and the edges between the texts. An empty word closes each text."""
     blank, nothing = (pa.scalar(text, texts.type) for text in (" ", ""))
     pieces = pc.ascii_split_whitespace(pc.binary_join_element_wise(texts, nothing, blank))
     words, last = pieces.flatten(), np.cumsum(pieces.value_lengths().to_numpy()) - 1
@@ -36,12 +30,15 @@ def merged_ranges(ranges: Iterable[tuple[int, int]]) -> list[list[int]]:
 
 def cut_words(text: str, ranges: Iterable[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:
     """The text without the given ranges of words, and the spans of characters that were cut."""
-    words, spans = [word.span() for word in _WORD.finditer(text)], []
+    chars = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
+    is_space = (chars == 0x20) | (chars - 0x09 < 5)
+    starts, ends = np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2).T
+    spans = []
     for start, end in merged_ranges(ranges):
-        left, right = words[start][0], words[end - 1][1]
-        following = words[end][0] if end < len(words) else len(text)
+        left, right = int(starts[start]), int(ends[end - 1])
+        following = int(starts[end]) if end < len(starts) else len(text)
         # One of the two gaps around the words goes with them. A line break after them is spared.
-        takes_gap_before = start > 0 and (end == len(words) or "\n" in text[right:following])
-        spans.append((words[start - 1][1], right) if takes_gap_before else (left, following))
+        takes_gap_before = start > 0 and (end == len(starts) or "\n" in text[right:following])
+        spans.append((int(ends[start - 1]), right) if takes_gap_before else (left, following))
     edges = [0, *(edge for span in spans for edge in span), len(text)]
     return "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), spans

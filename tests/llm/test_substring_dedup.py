@@ -1,4 +1,6 @@
 import itertools
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -26,20 +28,22 @@ def without_spans(text, spans):
 
 
 def later_paragraphs(texts):
-    """The places of the words in each text whose line is like an earlier one, from comparing all pairs."""
+    """The places of the words in each text whose paragraph is like an earlier one, from comparing all pairs."""
     lines, sets = [], []
     for number, text in enumerate(texts):
-        words, sizes = text.split(), [len(line.split()) for line in text.split("\n") if line.strip()]
-        for start, end in itertools.pairwise([0, *itertools.accumulate(sizes)]):
+        words, edges = text.split(), [0]
+        for size in (len(line.split()) for line in text.split("\n") if line.strip()):
+            is_joined = len(edges) > 1 and size < 10 and edges[-1] - edges[-2] < 10
+            edges.append((edges.pop() if is_joined else edges[-1]) + size)
+        for start, end in itertools.pairwise(edges):
             lines.append((number, range(start, end)))
-            left, right = start, end
-            while right - left < min(10, len(words)):
-                to_the_left = left > 0 and (start - left <= right - end or right == len(words))
-                left, right = (left - 1, right) if to_the_left else (left, right + 1)
-            sets.append(shingles(" ".join(words[left:right])))
+            sets.append(shingles(" ".join(words[start:end])))
     cuts = [set() for _ in texts]
     for line, ((number, places), first) in enumerate(zip(lines, components(sets))):
         cuts[number].update(places if first != line else ())
+    for text, cut in zip(texts, cuts):
+        for _, stretch in itertools.groupby(range(len(text.split())), set(cut).__contains__):
+            cut -= places if len(places := set(stretch)) < min(10, len(text.split())) else set()
     return cuts
 
 
@@ -161,6 +165,25 @@ def test_edited_copies_made_of_short_paragraphs_go(spark):
     assert [text.split() for text in result] == without_repeated_stretches(texts, 50, later_paragraphs(texts))[0]
 
 
+def test_a_corpus_without_repeats_comes_back_unchanged_whatever_its_line_lengths(spark):
+    choose, numbers = Prose().random, itertools.count()
+    texts = ["milk\neggs\nbread\nbutter", "A title\nby Jane Doe\nKind regards\nJohn Smith"]
+    for _ in range(300):
+        sizes = choose.choices([0, 1, 1, 2, 3, 4, 5, 9, 10, 11, 60], k=choose.randint(1, 9))
+        texts.append("\n".join(" ".join(f"w{next(numbers)}" for _ in range(size)) for size in sizes))
+    result = sorted(remove_repeated_passages(frame(spark, list(enumerate(texts)))).collect())
+    assert [row.text for row in result] == texts and not any(row.longest_shared for row in result)
+
+
+def test_long_passages_are_reported_apart_from_shared_lines_and_by_method(spark):
+    prose = Prose()
+    footer, passage = prose.text(12), prose.text(55)
+    texts = [f"{prose.text(30)}\n{footer}" for _ in range(2)] + [f"{prose.text(99)} {passage}" for _ in range(2)]
+    result = remove_repeated_passages(frame(spark, list(enumerate(texts)))).orderBy("doc_id")
+    report = result.select("has_repeats", "longest_shared", "paragraph_words", "pasted_words").collect()
+    assert report == [(False, 12, 0, 0), (False, 12, 12, 0), (True, 55, 0, 0), (True, 55, 0, 55)]
+
+
 def test_pasted_passages_and_odd_rows(spark):
     prose = Prose()
     passage, short, twice, long, own = (prose.text(count) for count in (50, 49, 80, 40_000, 120))
@@ -179,7 +202,7 @@ def test_pasted_passages_and_odd_rows(spark):
         None: twice,
     }
     rows = [*texts.items(), (10, own)]
-    docs = with_clashing_columns(frame(spark, rows), "later_copies", "removed_chars")
+    docs = with_clashing_columns(frame(spark, rows), "shared", "removed_chars")
     result = remove_repeated_passages(docs).collect()
     assert len(result) == len(rows)
     assert_clashing_columns_kept(result)
@@ -210,3 +233,26 @@ def test_the_job_cuts_every_document_that_repeats_fifty_words(spark):
         seen |= stretches
     cut = {row.doc_id for row in texts_without_repeated_passages(spark, folder).where("removed_chars > 0").collect()}
     assert repeating and repeating <= cut
+
+
+def test_the_job_cuts_all_lines_that_resemble_earlier_ones_and_nothing_that_stands_only_once(spark):
+    folder = data_folder("sf0.01")
+    texts = dict(sorted(table_rows(folder, "documents", "doc_id", "text")))
+    spans = {row.doc_id: row.removed_spans for row in texts_without_repeated_passages(spark, folder).collect()}
+    corpus = f" {' '.join(' '.join(texts.values()).lower().split())} "
+    words = corpus.split()
+    counts = Counter(zip(*(words[offset:] for offset in range(5))))
+    for cut in (texts[doc_id][start:end].lower().split() for doc_id in texts for start, end in spans[doc_id]):
+        repeated = {n + k for n in range(len(cut) - 4) if counts[tuple(cut[n : n + 5])] > 1 for k in range(5)}
+        assert len(repeated) >= 0.75 * len(cut) or corpus.count(" ".join(cut)) > 1
+
+    earlier, copies = defaultdict(set), 0
+    for doc_id, text in texts.items():
+        for start, line in ((match.start(), match[0]) for match in re.finditer(".+", text)):
+            own = frozenset(shingles(line) if len(line.split()) >= 10 else ())
+            if any(4 * len(own & other) >= 3 * len(own | other) for other in set().union(*(earlier[s] for s in own))):
+                copies += 1
+                assert any(left <= start + len(line) // 2 < right for left, right in spans[doc_id])
+            for shingle in own:
+                earlier[shingle].add(own)
+    assert copies > 500
