@@ -23,6 +23,7 @@ from gridburn.llm.batches import map_rows, map_values, text_blocks
 from gridburn.llm.corpus import DOCUMENT_KEY, keyed_texts, text_or_empty, unwrapped, with_findings
 from gridburn.llm.linking import BLOCK_ITEMS, as_fraction, link_similar
 from gridburn.llm.minhash import Banding
+from gridburn.llm.shared_keys import with_shared_key
 from gridburn.llm.shingles import SHINGLE_WORDS, RangeHashes, distinct, shingle_hashes, words_of
 from gridburn.llm.verbatim import PLACE, cut_excerpts, repeated_places, verbatim_copies
 from gridburn.llm.words import cut_words, merged_ranges
@@ -162,8 +163,9 @@ def _find_copies(docs: DataFrame, outliner: Outliner, threshold: Fraction, block
     excerpts = outlines.select(*DOCUMENT_KEY, "excerpts.*").selectExpr(
         *DOCUMENT_KEY, "inline(arrays_zip(start, end, core, wording))"
     )
-    similar = _paragraph_copies(paragraphs, texts, threshold, block_items).selectExpr("*", "1 AS is_paragraph")
-    judged = similar.union(verbatim_copies(excerpts, texts, outliner.min_words).selectExpr("*", "0"))
+    similar = _paragraph_copies(paragraphs, texts, bands, threshold, block_items).selectExpr("*", "1 AS is_paragraph")
+    excerpt_count = outlines.agg(F.sum(F.size("excerpts.start"))).first()[0] or 0
+    judged = similar.union(verbatim_copies(excerpts, excerpt_count, texts, outliner.min_words).selectExpr("*", "0"))
     # In text that repeats itself, a copy can begin inside the one that is kept.
     cut_from = "if(doc_order = first.doc_order AND text_hash = first.text_hash, greatest(start, first.end), start)"
     return (
@@ -178,23 +180,25 @@ def _find_copies(docs: DataFrame, outliner: Outliner, threshold: Fraction, block
 
 
 @materialized
-def _paragraph_copies(paragraphs: DataFrame, texts: DataFrame, threshold: Fraction, block_items: int) -> DataFrame:
+def _paragraph_copies(
+    paragraphs: DataFrame, texts: DataFrame, bands: int, threshold: Fraction, block_items: int
+) -> DataFrame:
     """The `place` of each paragraph that has an exact or near copy, with the `first` place of its component."""
-    members = join_hot_keys(
-        paragraphs.drop("band_keys"), _similar_paragraphs(paragraphs, texts, threshold, block_items), _DIGEST, PLACE
-    )
+    components = _similar_paragraphs(paragraphs, texts, bands, threshold, block_items)
+    members = join_hot_keys(paragraphs.drop("band_keys"), components, _DIGEST, PLACE)
     return repeated_places(materialize(members.select("component", F.struct(*PLACE).alias("place"))), ["component"])
 
 
 @materialized
-def _similar_paragraphs(paragraphs: DataFrame, texts: DataFrame, threshold: Fraction, block_items: int) -> DataFrame:
+def _similar_paragraphs(
+    paragraphs: DataFrame, texts: DataFrame, bands: int, threshold: Fraction, block_items: int
+) -> DataFrame:
     """The `component` of each distinct paragraph that stands twice or collides with a similar one."""
     one_copy = [F.first(name).alias(name) for name in (*PLACE, "band_keys")]
     wordings = paragraphs.groupBy(*_DIGEST).agg(*one_copy, F.expr("count(*) > 1 AS is_repeated"))
     items = materialize(wordings.withColumn("item", F.monotonically_increasing_id()))
     banded = items.select("item", F.explode("band_keys").alias("key"))
-    collisions = materialize(banded.groupBy("key").count().where("count > 1").select("key"))
-    shared_keys = join_hot_keys(banded, collisions, ["key"], ["item"])
+    shared_keys = with_shared_key(banded, "key", items.count() * bands)
     colliding = items.join(shared_keys.groupBy("item").agg(F.collect_list("key").alias("keys")), "item")
     wanted = colliding.groupBy(*DOCUMENT_KEY).agg(F.expr("collect_list(struct(item, start, end, keys)) AS paragraphs"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gridburn.llm.batches import map_rows
 from gridburn.llm.corpus import DOCUMENT_KEY
+from gridburn.llm.shared_keys import with_shared_key
 from gridburn.llm.shingles import SHINGLE_WORDS, RangeHashes, distinct, shingle_hashes, words_of
 from gridburn.operators.joins import join_hot_keys
 from gridburn.runtime import materialize
@@ -42,15 +43,16 @@ def cut_excerpts(
     return {"start": start, "end": end, "core": core, "wording": hashes.check(start, end)}
 
 
-def verbatim_copies(excerpts: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+def verbatim_copies(excerpts: DataFrame, excerpt_count: int, texts: DataFrame, min_words: int) -> DataFrame:
     """Each `place` of a repeated passage, with the `first` place of the same words.
 
     `excerpts` has the `PLACE`, `core` and `wording` of what `cut_excerpts` gives for the keyed
     `texts`. The places cover just the stretches of `min_words` that stand more than once.
     """
-    shared = materialize(_with_shared_core(excerpts).select("core", "wording", F.struct(*PLACE).alias("place")))
+    shared = with_shared_key(excerpts, "core", excerpt_count)
+    shared = materialize(shared.select("core", "wording", F.struct(*PLACE).alias("place")))
     wordings = materialize(_first_places(shared, ["core", "wording"]))
-    edges = _with_shared_core(wordings.select("core", "first.*"))
+    edges = with_shared_key(wordings.select("core", "first.*"), "core", wordings.count())
     wanted = materialize(edges.groupBy(*DOCUMENT_KEY).agg(F.expr("collect_list(struct(start, end)) AS edges")))
 
     sources = texts.join(wanted, list(DOCUMENT_KEY)).select(*DOCUMENT_KEY, "text", "edges.start", "edges.end")
@@ -77,11 +79,6 @@ def _beside_first(passages: DataFrame, firsts: DataFrame, keys: Sequence[str]) -
     return join_hot_keys(passages, firsts.where("is_repeated"), keys, ["place"]).select("place", "first")
 
 
-def _with_shared_core(excerpts: DataFrame) -> DataFrame:
-    cores = materialize(excerpts.groupBy("core").count().where("count > 1").select("core"))
-    return join_hot_keys(excerpts, cores, ["core"], PLACE)
-
-
 def _anchors(shingles: np.ndarray, step: int, starts: np.ndarray) -> np.ndarray:
     """The words that the stretches at `starts` pick, each among its first `step`.
 

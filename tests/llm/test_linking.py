@@ -1,4 +1,4 @@
-"""Crowds of sets that all collide."""
+"""Keys that many rows share, and crowds of sets that all collide."""
 
 import random
 from fractions import Fraction
@@ -6,9 +6,11 @@ from fractions import Fraction
 import pytest
 
 from gridburn.llm import linking
+from gridburn.llm.shared_keys import with_shared_key
 from gridburn.runtime import materialize
 from tests.llm.support import components, frame
 from tests.model.text import grouped
+from tests.support import assert_same_rows, largest_share
 
 BASE = range(100)
 
@@ -24,6 +26,14 @@ def variant(choose, edits, pool=10**9):
     return set(choose.sample(BASE, len(BASE) - edits)) | set(choose.sample(range(-pool, 0), edits))
 
 
+def test_rows_with_a_shared_key_are_found_and_those_of_a_hot_one_stay_spread(spark):
+    rows = spark.range(60_000).selectExpr("int(id) AS row", "xxhash64(IF(id % 3 = 0, -1, id % 55001)) AS key")
+    shared = with_shared_key(rows, "key", 60_000, rows_at_once=1000)
+    expected = rows.join(rows.groupBy("key").count().where("count > 1"), "key").select("row", "key")
+    assert_same_rows(shared, expected)
+    assert largest_share(shared) < 0.5
+
+
 def test_a_crowd_around_the_threshold_is_linked_as_comparing_all_pairs_says(spark):
     choose = random.Random(0)
     sets = [variant(choose, choose.randint(7, 24), pool=80) for _ in range(250)]
