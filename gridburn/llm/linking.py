@@ -20,6 +20,9 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from fractions import Fraction
 from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +35,7 @@ BLOCK_ITEMS = 128
 
 # An item takes one more seat in its block for each of so many tokens.
 _TOKENS_PER_SEAT = 2048
+_TOKENS_PER_CHUNK = 1 << 19
 _TILE = ("pool", "grid", "row", "column")
 
 
@@ -91,17 +95,30 @@ def _rare_token_keys(crowd: DataFrame, threshold: Fraction) -> DataFrame:
 
     Only the tokens from there on can then be shared, which suffices for partners of up to `reach`
     tokens (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008).
+    The sets of a crowd have mostly the same tokens, so each chunk of them counts its own first.
     """
     numerator, denominator = threshold.as_integer_ratio()
-    tokens = crowd.selectExpr("item", "bigint(size(tokens)) AS size", "explode(tokens) AS key")
-    shared = materialize(tokens.groupBy("key").count().where("count > 1"))
-    from_here = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("count"), "key"))
-    return (
-        join_hot_keys(tokens, shared, ["key"], ["item"])
-        .withColumn("from_here", from_here)
-        .selectExpr("item", "size", "key", f"from_here * {numerator + denominator}L div {numerator} - size AS reach")
-        .where(f"reach * {denominator} >= size * {numerator}")
-    )
+    chunk_count = max(task_count(crowd), crowd.agg(F.sum(F.size("tokens"))).first()[0] // _TOKENS_PER_CHUNK)
+    chunks = crowd.withColumn("chunk", F.pmod(F.xxhash64("item"), F.lit(chunk_count))).groupBy("chunk")
+
+    def tally(sets: pa.Table) -> pa.Table:
+        keys, counts = pc.value_counts(pc.list_flatten(sets["tokens"])).flatten()
+        return pa.table({"chunk": pa.repeat(sets["chunk"][0], len(keys)), "key": keys, "count": counts})
+
+    def choose(sets: pa.Table, shared: pa.Table) -> pa.Table:
+        common_first = shared.sort_by([("holders", "descending"), ("key", "ascending")])["key"].combine_chunks()
+        rank = pc.index_in(pc.list_flatten(sets["tokens"]), common_first).fill_null(-1).to_numpy()
+        sizes = pc.list_value_length(sets["tokens"]).to_numpy().astype(np.int64)
+        owner, rank = np.divmod(np.sort((np.repeat(np.arange(len(sets)), sizes) << 32 | rank)[rank >= 0]), 1 << 32)
+        from_here, size = np.arange(len(owner)) - np.searchsorted(owner, owner) + 1, sizes[owner]
+        reach = from_here * (numerator + denominator) // numerator - size
+        keys = {"item": sets["item"].take(owner), "size": size, "key": common_first.take(rank), "reach": reach}
+        return pa.table(keys).filter(reach * denominator >= size * numerator)
+
+    tallies = materialize(chunks.applyInArrow(tally, "chunk bigint, key bigint, count bigint"))
+    counted = _with_totals(tallies.withColumn("item", F.col("chunk")), ["key"], holders=(F.sum, "count"))
+    answers = counted.where("holders > 1").select("chunk", "key", "holders").groupBy("chunk")
+    return chunks.cogroup(answers).applyInArrow(choose, "item bigint, size bigint, key bigint, reach bigint")
 
 
 @materialized
