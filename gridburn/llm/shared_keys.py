@@ -5,30 +5,41 @@ rows by key and cuts it into one parcel per bucket, and each bucket sorts its pa
 of a chunk prove that their key is shared, so its further rows go round the bucket, however many.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from gridburn.runtime import spread, task_count
 
 ROWS_AT_ONCE = 1 << 19
 
 
-def with_shared_key(rows: DataFrame, key: str, row_count: int, rows_at_once: int = ROWS_AT_ONCE) -> DataFrame:
+def with_shared_key(
+    rows: DataFrame,
+    key: str,
+    row_count: int,
+    packed: Mapping[str, pa.DataType] | None = None,
+    rows_at_once: int = ROWS_AT_ONCE,
+) -> DataFrame:
     """The rows whose `key` another row has too. All columns are integers without nulls, and keys are 64-bit hashes.
 
+    A given row may stand for several, whose values lie end to end in the binary columns `packed`.
     The rows must come straight from a stored table, so that a repeated task cuts the same chunks.
     `row_count` sizes the buckets, so that no task holds many more than `rows_at_once`.
     """
-    layout = np.dtype([(field.name, field.type.to_pandas_dtype()) for field in to_arrow_schema(rows.schema)])
+    packed = packed or {}
+    schema = pa.schema({field.name: packed.get(field.name, field.type) for field in to_arrow_schema(rows.schema)})
+    layout = np.dtype([(field.name, field.type.to_pandas_dtype()) for field in schema])
     buckets = max(4 * task_count(rows), row_count // rows_at_once)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, chunk in enumerate(_chunks(batches, layout, rows_at_once)):
+        arrived = (_records(batch, layout, packed) for batch in batches)
+        for number, chunk in enumerate(_chunks(arrived, rows_at_once)):
             records, keys = _sorted(chunk, key)
             is_surplus = np.zeros(len(keys), bool)
             is_surplus[2:] = keys[2:] == keys[:-2]
@@ -47,14 +58,29 @@ def with_shared_key(rows: DataFrame, key: str, row_count: int, rows_at_once: int
         return pa.table({name: records[name].copy() for name in layout.names})
 
     parcels = rows.mapInArrow(pack, "bucket bigint, parcel binary")
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-    return spread(parcels, "bucket").groupBy("bucket").applyInArrow(unpack, schema)
+    return spread(parcels, "bucket").groupBy("bucket").applyInArrow(unpack, from_arrow_schema(schema))
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], layout: np.dtype, size: int) -> Iterator[np.ndarray]:
+def as_packed(lists: pa.ListArray) -> pa.Array:
+    """Lists of numbers as their bytes, which Spark moves and stores without a step per number."""
+    values = lists.values.to_numpy()
+    offsets = lists.offsets.to_numpy() * np.int32(values.itemsize)
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _records(batch: pa.RecordBatch, layout: np.dtype, packed: Mapping[str, pa.DataType]) -> np.ndarray:
+    columns, counts = {}, 1
+    for name in packed:
+        columns[name] = np.frombuffer(b"".join(batch[name].to_numpy(zero_copy_only=False)), layout[name])
+        counts = pc.binary_length(batch[name]).to_numpy() // layout[name].itemsize
+    arrays = [columns[name] if name in packed else np.repeat(batch[name].to_numpy(), counts) for name in layout.names]
+    return np.rec.fromarrays(arrays, layout)
+
+
+def _chunks(arrived: Iterator[np.ndarray], size: int) -> Iterator[np.ndarray]:
     waiting = []
-    for batch in filter(len, batches):
-        waiting.append(np.rec.fromarrays([column.to_numpy() for column in batch.columns], layout))
+    for records in filter(len, arrived):
+        waiting.append(records)
         if sum(map(len, waiting)) >= size:
             yield np.concatenate(waiting)
             waiting = []

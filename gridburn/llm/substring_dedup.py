@@ -23,7 +23,7 @@ from gridburn.llm.batches import map_rows, map_values, text_blocks
 from gridburn.llm.corpus import DOCUMENT_KEY, keyed_texts, text_or_empty, unwrapped, with_findings
 from gridburn.llm.linking import BLOCK_ITEMS, as_fraction, link_similar
 from gridburn.llm.minhash import Banding
-from gridburn.llm.shared_keys import with_shared_key
+from gridburn.llm.shared_keys import as_packed, with_shared_key
 from gridburn.llm.shingles import SHINGLE_WORDS, RangeHashes, distinct, shingle_hashes, words_of
 from gridburn.llm.verbatim import PLACE, cut_excerpts, repeated_places, verbatim_copies
 from gridburn.llm.words import cut_words, merged_ranges
@@ -40,8 +40,8 @@ _TEXT_BYTES_AT_ONCE = 1 << 17
 _DIGEST = ("digest", "check")
 _OUTLINES = (
     "doc_order bigint, text_hash bigint, "
-    "paragraphs struct<start:array<int>,end:array<int>,digest:array<bigint>,check:array<int>,band_keys:array<bigint>>, "
-    "excerpts struct<start:array<int>,end:array<int>,core:array<bigint>,wording:array<bigint>>"
+    "paragraphs struct<start:array<int>,end:array<int>,digest:array<bigint>,check:array<int>,band_keys:array<binary>>, "
+    "excerpts struct<start:binary,end:binary,core:binary,wording:binary>"
 )
 _EDIT = (
     "struct<text:string,spans:array<struct<start:bigint,end:bigint>>,"
@@ -81,11 +81,22 @@ class Outliner:
         }
 
     def outline_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The key and the `outline` of keyed texts, in blocks that fit a processor's cache."""
+        """The key and the packed `outline` of keyed texts, in blocks that fit a processor's cache."""
         for batch in batches:
             for rows in text_blocks(batch["text"], _TEXT_BYTES_AT_ONCE):
                 keys = {name: batch[name][rows] for name in DOCUMENT_KEY}
-                yield pa.record_batch(keys | self.outline(batch["text"][rows].to_pylist()))
+                yield pa.record_batch(keys | self._packed(**self.outline(batch["text"][rows].to_pylist())))
+
+    def _packed(self, paragraphs: pa.StructArray, excerpts: pa.StructArray) -> dict[str, pa.StructArray]:
+        """The band keys of each paragraph as one value, and likewise each field of a text's excerpts."""
+        *others, keys = paragraphs.flatten()
+        bounds = np.arange(0, len(keys.values) + 1, self.banding.bands, dtype=np.int32)
+        per_paragraph = as_packed(pa.ListArray.from_arrays(bounds, keys.values))
+        packed_keys = pa.ListArray.from_arrays(others[0].offsets, per_paragraph)
+        return {
+            "paragraphs": pa.StructArray.from_arrays([*others, packed_keys], paragraphs.type.names),
+            "excerpts": pa.StructArray.from_arrays(list(map(as_packed, excerpts.flatten())), excerpts.type.names),
+        }
 
 
 def _paragraph_sizes(line_sizes: Iterable[int]) -> list[int]:
@@ -155,17 +166,12 @@ def _find_copies(docs: DataFrame, outliner: Outliner, threshold: Fraction, block
     """For each document that shares a passage, its `shared` ranges of words, and where each is `cut_from`."""
     texts, bands = keyed_texts(docs), outliner.banding.bands
     outlines = materialize(texts.mapInArrow(outliner.outline_batches, _OUTLINES))
-    paragraphs = (
-        outlines.select(*DOCUMENT_KEY, "paragraphs.*")
-        .selectExpr("*", "posexplode(arrays_zip(start, end, digest, check)) AS (n, paragraph)")
-        .selectExpr(*DOCUMENT_KEY, "paragraph.*", f"slice(band_keys, n * {bands} + 1, {bands}) AS band_keys")
-    )
-    excerpts = outlines.select(*DOCUMENT_KEY, "excerpts.*").selectExpr(
-        *DOCUMENT_KEY, "inline(arrays_zip(start, end, core, wording))"
+    paragraphs = outlines.select(*DOCUMENT_KEY, "paragraphs.*").selectExpr(
+        *DOCUMENT_KEY, "inline(arrays_zip(start, end, digest, check, band_keys))"
     )
+    excerpts = outlines.select(*DOCUMENT_KEY, "excerpts.*")
     similar = _paragraph_copies(paragraphs, texts, bands, threshold, block_items).selectExpr("*", "1 AS is_paragraph")
-    excerpt_count = outlines.agg(F.sum(F.size("excerpts.start"))).first()[0] or 0
-    judged = similar.union(verbatim_copies(excerpts, excerpt_count, texts, outliner.min_words).selectExpr("*", "0"))
+    judged = similar.union(verbatim_copies(excerpts, texts, outliner.min_words).selectExpr("*", "0"))
     # In text that repeats itself, a copy can begin inside the one that is kept.
     cut_from = "if(doc_order = first.doc_order AND text_hash = first.text_hash, greatest(start, first.end), start)"
     return (
@@ -197,8 +203,8 @@ def _similar_paragraphs(
     one_copy = [F.first(name).alias(name) for name in (*PLACE, "band_keys")]
     wordings = paragraphs.groupBy(*_DIGEST).agg(*one_copy, F.expr("count(*) > 1 AS is_repeated"))
     items = materialize(wordings.withColumn("item", F.monotonically_increasing_id()))
-    banded = items.select("item", F.explode("band_keys").alias("key"))
-    shared_keys = with_shared_key(banded, "key", items.count() * bands)
+    banded = items.select("item", F.col("band_keys").alias("key"))
+    shared_keys = with_shared_key(banded, "key", items.count() * bands, {"key": pa.int64()})
     colliding = items.join(shared_keys.groupBy("item").agg(F.collect_list("key").alias("keys")), "item")
     wanted = colliding.groupBy(*DOCUMENT_KEY).agg(F.expr("collect_list(struct(item, start, end, keys)) AS paragraphs"))
 

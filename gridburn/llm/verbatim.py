@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from gridburn.runtime import materialize
 PLACE = (*DOCUMENT_KEY, "start", "end")
 
 _ANCHOR_STEPS = 5
+_EXCERPT = {"start": pa.int32(), "end": pa.int32(), "core": pa.int64(), "wording": pa.int64()}
 _STRETCHES = "doc_order bigint, text_hash bigint, start array<int>, digest array<bigint>, check array<int>"
 
 
@@ -43,13 +45,14 @@ def cut_excerpts(
     return {"start": start, "end": end, "core": core, "wording": hashes.check(start, end)}
 
 
-def verbatim_copies(excerpts: DataFrame, excerpt_count: int, texts: DataFrame, min_words: int) -> DataFrame:
+def verbatim_copies(excerpts: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
     """Each `place` of a repeated passage, with the `first` place of the same words.
 
-    `excerpts` has the `PLACE`, `core` and `wording` of what `cut_excerpts` gives for the keyed
-    `texts`. The places cover just the stretches of `min_words` that stand more than once.
+    `excerpts` has a row for each of the keyed `texts`, with what `cut_excerpts` gives for it in
+    packed columns. The places cover just the stretches of `min_words` that stand more than once.
     """
-    shared = with_shared_key(excerpts, "core", excerpt_count)
+    excerpt_count = (excerpts.agg(F.sum(F.length("core"))).first()[0] or 0) // _EXCERPT["core"].byte_width
+    shared = with_shared_key(excerpts, "core", excerpt_count, _EXCERPT)
     shared = materialize(shared.select("core", "wording", F.struct(*PLACE).alias("place")))
     wordings = materialize(_first_places(shared, ["core", "wording"]))
     edges = with_shared_key(wordings.select("core", "first.*"), "core", wordings.count())
