@@ -1,14 +1,20 @@
 """Finding benchmark passages in training documents with spaced seeds, in built-in expressions only.
 
-Words are runs of letters and digits, in lower case. A document overlaps a benchmark item where a
-window of consecutive words of each agree in all but a few places. A spaced seed (Ma, Tromp and Li,
-"PatternHunter", 2002) hashes just the words under the ones of a mask, so it survives substitutions
-under the zeros. Equal seeds propose an alignment, and the words around them are then compared.
+Words are runs of letters and digits, in lower case; in scripts without spaces each character is one.
+A document overlaps a benchmark item where a window of consecutive words of each agree in all but a
+few places. A spaced seed (Ma, Tromp and Li, "PatternHunter", 2002) hashes just the words under the
+ones of a mask, so it survives substitutions under the zeros. Equal seeds propose an alignment, and
+the words around them are then compared.
+
+Many items may share a phrase, and with it a seed. Such a seed proposes nothing by itself. The windows
+around it are hashed again under all masks that ignore just the tolerated number of places. Those
+agree only where there is an overlap, so a common phrase does not pair every document with every item.
 """
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +25,21 @@ from gridburn.runtime import materialize, materialized, with_column_once
 
 BROADCAST_WORDS = 1_000_000
 
+_ITEMS_PER_SEED = 4
+# The Unicode blocks of Thai, Lao, Myanmar, Khmer, kana and the Chinese characters.
+_UNSPACED = (
+    r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}"
+    r"\x{20000}-\x{3FFFF}"
+)
+_WORD = rf"(?:[a-z0-9]++|[\p{{L}}\p{{N}}&&[^{_UNSPACED}]])++|[\p{{L}}\p{{N}}]"
+
 
 @dataclass(frozen=True)
 class SeedScheme:
     """What counts as an overlap, and the masks that find every one.
 
-    An item shorter than `window` must occur whole and unchanged. One that is shorter than every
-    mask is too short to be evidence, and overlaps nothing.
+    An item shorter than `window`, however short, is one window by itself. It may have substitutions
+    at the same rate, rounded down.
     """
 
     window: int = 13
@@ -33,14 +47,25 @@ class SeedScheme:
     masks: Sequence[str] = ("111111", "11001010011")
 
     def __post_init__(self):
+        if (changed := self._missed(self.window)) is not None:
+            raise ValueError(f"the masks miss a window with substitutions at {changed}")
+
+    def ignored_places(self, width: int) -> list[tuple[int, ...]]:
+        """All ways to place the substitutions that a window of some width may have."""
+        return list(itertools.combinations(range(width), self.substitutions * width // self.window))
+
+    def masks_for(self, width: int) -> Sequence[str]:
+        """The masks if they miss nothing in such a window, or else the longest solid one that does not."""
+        if self._missed(width) is None:
+            return tuple(self.masks)
+        return ("1" * (width // (len(self.ignored_places(width)[0]) + 1)),)
+
+    def _missed(self, width: int) -> tuple[int, ...] | None:
         placements = [
-            {start + offset for offset in _ones(mask)}
-            for mask in self.masks
-            for start in range(self.window - len(mask) + 1)
+            {start + offset for offset in _ones(mask)} for mask in self.masks for start in range(width - len(mask) + 1)
         ]
-        for changed in itertools.combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"the masks miss a window with substitutions at {changed}")
+        missed = (places for places in self.ignored_places(width) if not any(map(set(places).isdisjoint, placements)))
+        return next(missed, None)
 
 
 @materialized
@@ -56,23 +81,30 @@ def find_overlaps(
     """
     scheme = scheme or SeedScheme()
     items = benchmark.groupBy(_words(text_or_empty()).alias("words")).agg(F.min("item_id").alias("item_id"))
-    items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
-    is_small = (items.agg(F.sum(F.size("words"))).first()[0] or 0) <= broadcast_words
+    numbered = {"item": F.monotonically_increasing_id(), "width": F.least(F.size("words"), F.lit(scheme.window))}
+    items = materialize(items.withColumns(numbered)).where("width > 0")
+    words_by_width = dict(items.groupBy("width").agg(F.sum(F.size("words"))).collect()) or {scheme.window: 0}
 
-    def join_benchmark(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    def join_benchmark(rows: DataFrame, lookup: DataFrame, key: str, size: int | None = None) -> DataFrame:
+        is_small = (size or sum(words_by_width.values())) <= broadcast_words
         return rows.join(F.broadcast(lookup), key) if is_small else join_hot_keys(rows, lookup, [key], DOCUMENT_KEY)
 
-    texts = keyed_texts(docs)
-    doc_seeds = _seeds(texts.withColumn("words", _words("text")), DOCUMENT_KEY, scheme)
-    item_seeds = _seeds(items, ["item"], scheme).withColumnRenamed("position", "item_position")
-    hits = materialize(
-        join_benchmark(doc_seeds, item_seeds, "seed")
-        .groupBy(*DOCUMENT_KEY, "item", F.expr("position - item_position AS shift"))
-        .agg(F.min("item_position").alias("first_hit"), F.max("item_position").alias("last_hit"))
-    )
+    texts, item_seeds = keyed_texts(docs), _item_seeds(items, words_by_width, scheme)
+    masks = sorted({mask for width in words_by_width for mask in scheme.masks_for(width)})
+    doc_seeds = _seeds(texts.withColumn("words", _words("text")), DOCUMENT_KEY, masks)
+    # A common seed stands once, for no item, so the shift of a hit on it is its position in the document.
+    proposals = item_seeds.selectExpr(
+        "seed", "IF(is_common, NULL, item) AS item", "IF(is_common, 0, position) AS item_position"
+    ).distinct()
+    hits = materialize(_alignments(join_benchmark(doc_seeds, proposals, "seed")))
     suspects = texts.join(hits, list(DOCUMENT_KEY), "left_semi").dropDuplicates(list(DOCUMENT_KEY))
-    suspects = suspects.select(*DOCUMENT_KEY, _words("text").alias("doc_words"))
-    return _verified(join_benchmark(hits, items, "item").join(suspects.hint("merge"), list(DOCUMENT_KEY)), scheme)
+    suspects = suspects.select(*DOCUMENT_KEY, _words("text").alias("words"))
+    if not hits.where("item IS NULL").isEmpty():
+        suspects = materialize(suspects)
+        hits = materialize(_with_common_seeds_resolved(hits, suspects, item_seeds, items, scheme, join_benchmark))
+    candidates = join_benchmark(hits, items, "item")
+    doc_words = suspects.withColumnRenamed("words", "doc_words").hint("merge")
+    return _verified(candidates.join(doc_words, list(DOCUMENT_KEY)), scheme)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme | None = None) -> DataFrame:
@@ -98,26 +130,74 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme | None = None) -> DataFrame:
-    """The rows, unchanged, that `flag_contaminated` would not flag."""
+    """The rows, unchanged, that `flag_contaminated` would not flag.
+
+    Null and empty texts stay, and so do repeated rows and all other columns. No rows give no rows.
+    """
     return unwrapped(wrapped(docs).join(find_overlaps(docs, benchmark, scheme), list(DOCUMENT_KEY), "left_anti"))
 
 
 def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
 def _ones(mask: str) -> list[int]:
     return [offset for offset, bit in enumerate(mask) if bit == "1"]
 
 
-def _seeds(texts: DataFrame, keys: Sequence[str], scheme: SeedScheme) -> DataFrame:
-    """The `seed` of every mask at every `position` of `words` where the mask fits."""
+def _item_seeds(items: DataFrame, widths: Iterable[int], scheme: SeedScheme) -> DataFrame:
+    """The seeds of each item under the masks for its `width`. One that many items have `is_common`."""
+    by_masks = itertools.groupby(sorted(widths), scheme.masks_for)
+    parts = (_seeds(items.where(F.col("width").isin(*some)), ["item", "width"], masks) for masks, some in by_masks)
+    seeds = materialize(reduce(DataFrame.union, parts).dropna())
+    counted = seeds.groupBy("seed").agg((F.count_distinct("item") > _ITEMS_PER_SEED).alias("is_common"))
+    return materialize(join_hot_keys(seeds, counted, ["seed"], ["item"]))
+
+
+def _alignments(matches: DataFrame) -> DataFrame:
+    return matches.groupBy(*DOCUMENT_KEY, "item", F.expr("position - item_position AS shift")).agg(
+        F.min("item_position").alias("first_hit"), F.max("item_position").alias("last_hit")
+    )
+
+
+def _with_common_seeds_resolved(
+    hits: DataFrame, suspects: DataFrame, item_seeds: DataFrame, items: DataFrame, scheme: SeedScheme, join: Callable
+) -> DataFrame:
+    """The hits, with those on common seeds replaced by the matching windows around them."""
+    common = item_seeds.where("is_common")
+    widths = [row.width for row in common.select("width").distinct().collect()]
+    in_items = items.join(common.groupBy("item").agg(F.collect_set("position").alias("positions")), "item")
+    places = hits.where("item IS NULL").groupBy(*DOCUMENT_KEY).agg(F.collect_list("shift").alias("positions"))
+    in_docs = materialize(suspects.join(places, list(DOCUMENT_KEY)))
+
+    doc_keys = reduce(DataFrame.union, (_window_seeds(in_docs, DOCUMENT_KEY, width, scheme) for width in widths))
+    item_parts = (_window_seeds(in_items.where(F.col("width") == width), ["item"], width, scheme) for width in widths)
+    item_keys = materialize(reduce(DataFrame.union, item_parts).withColumnRenamed("position", "item_position"))
+    return (
+        _alignments(join(doc_keys, item_keys, "seed", item_keys.count()))
+        .union(hits.where("item IS NOT NULL"))
+        .groupBy(*DOCUMENT_KEY, "item", "shift")
+        .agg(F.min("first_hit").alias("first_hit"), F.max("last_hit").alias("last_hit"))
+    )
+
+
+def _window_seeds(texts: DataFrame, keys: Sequence[str], width: int, scheme: SeedScheme) -> DataFrame:
+    """For each window of `words` that holds one of the `positions`, a `seed` per choice of ignored places."""
+    starts = f"array_distinct(flatten(transform(positions, last -> sequence(last - {width - 1}, last))))"
+    hashed = f"transform(slice(words, position + 1, {width}), (word, n) -> xxhash64({width}, n, word)) AS hashes"
+    fitting = f"filter({starts}, position -> position >= 0 AND position + {width} <= size(words))"
+    windows = texts.selectExpr(*keys, f"inline(transform({fitting}, position -> struct(position, {hashed})))")
+    summed = windows.withColumn("whole", reduce(Column.bitwiseXOR, (F.col("hashes")[n] for n in range(width))))
+    seeds = (" ^ ".join(["whole", *(f"hashes[{n}]" for n in places)]) for places in scheme.ignored_places(width))
+    return summed.selectExpr(*keys, "position", f"explode(array({', '.join(seeds)})) AS seed")
+
+
+def _seeds(texts: DataFrame, keys: Sequence[str], masks: Sequence[str]) -> DataFrame:
+    """The `seed` of every mask at every `position` of `words`, or null where the mask does not fit."""
     words, position = F.col("words"), F.col("position")
-    last = F.size(words) - min(map(len, scheme.masks))
-    seeds = [
-        F.when(position + len(mask) <= F.size(words), F.xxhash64(F.lit(n), *(words[position + k] for k in _ones(mask))))
-        for n, mask in enumerate(scheme.masks)
-    ]
+    last = F.size(words) - min(map(len, masks))
+    hashes = {mask: F.xxhash64(F.lit(int(mask, 2)), *(words[position + k] for k in _ones(mask))) for mask in masks}
+    seeds = [F.when(position + len(mask) <= F.size(words), seed) for mask, seed in hashes.items()]
     placed = texts.select(*keys, words, F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("position"))
     return placed.select(*keys, position, F.explode(F.array(*seeds)).alias("seed"))
 
@@ -126,10 +206,7 @@ def _verified(hits: DataFrame, scheme: SeedScheme) -> DataFrame:
     """Compare the words of every window that reaches a hit, and keep the alignments with a match."""
     bounded = hits.selectExpr(
         "*",
-        f"least({scheme.window}, size(words)) AS width",
-        f"if(size(words) < {scheme.window}, 0, {scheme.substitutions}) AS tolerance",
-    ).selectExpr(
-        "*",
+        f"{scheme.substitutions} * width div {scheme.window} AS tolerance",
         "greatest(first_hit - width + 1, 0, -shift) AS earliest",
         "least(last_hit, size(words) - width, size(doc_words) - shift - width) AS latest",
     )

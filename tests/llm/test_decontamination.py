@@ -2,6 +2,7 @@ import re
 
 import pytest
 
+from gridburn.llm import decontamination
 from gridburn.llm.decontamination import SeedScheme, drop_contaminated, find_overlaps, flag_contaminated
 from gridburn.llm.jobs import contamination_report
 from tests.llm.support import Prose, assert_clashing_columns_kept, data_folder, frame, table_rows, with_clashing_columns
@@ -14,14 +15,14 @@ def brute_force(docs, items):
     """Compares every window of every document with every window of every item."""
     for doc_id, doc in ((key, re.findall(r"\w+", text.lower())) for key, text in docs):
         for item_id, item in ((key, re.findall(r"\w+", text.lower())) for key, text in items):
-            width, tolerance = (13, 2) if len(item) >= 13 else (len(item), 0)
+            width, tolerance = (13, 2) if len(item) >= 13 else (len(item), int(len(item) >= 7))
             for shift in range(-len(item), len(doc)):
                 starts = [
                     start
                     for start in range(max(0, -shift), min(len(item), len(doc) - shift) - width + 1)
                     if sum(item[n] != doc[n + shift] for n in range(start, start + width)) <= tolerance
                 ]
-                if starts and width >= 6:
+                if starts:
                     covered = {n for start in starts for n in range(start, start + width)}
                     yield doc_id, item_id, starts[0] + shift, starts[0], len(covered)
 
@@ -50,6 +51,30 @@ def test_overlaps_equal_those_of_comparing_all_windows(spark, broadcast_words):
     assert_same_rows(overlaps.select("doc_id", "item_id", "doc_start", "item_start", "n_words"), expected)
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    prose = Prose()
+    items = ["who wrote the iliad", "Ulaanbaatar", prose.text(12), "下列哪一项是中国最长的河流？请说明理由。"]
+    leaks = ["So: Who wrote the Iliad?", "in ulaanbaatar.", prose.edited(items[2], 1), f"问{items[3].replace('长', '大')}答"]
+    clean = ["who wrote the odyssey", "ulaanbaatars", prose.edited(items[2], 2), "下列哪一项不是"]
+    docs, benchmark = frame(spark, list(enumerate(leaks + clean))), frame(spark, list(enumerate(items)), BENCHMARK)
+    assert_same_rows(find_overlaps(docs, benchmark).select("doc_id", "item_id"), [(n, n) for n in range(4)])
+
+
+@pytest.mark.parametrize("broadcast_words", [0, 1_000_000])
+def test_a_phrase_that_all_items_share_gives_a_document_few_candidates(spark, monkeypatch, broadcast_words):
+    prose, phrase = Prose(), "which of the following is true"
+    items = [(n, f"{prose.text(n % 4)} {phrase} {prose.text(3 + n % 11)}".strip()) for n in range(40)]
+    docs = [(n, f"{prose.text(9)} {phrase} {prose.text(9)}") for n in range(100)]
+    docs += [(100 + n, f"{prose.text(n % 3)} {prose.edited(text, n % 4)}") for n, text in items]
+    candidates, verify = [], decontamination._verified
+    monkeypatch.setattr(decontamination, "_verified", lambda *args: candidates.append(args[0].count()) or verify(*args))
+
+    overlaps = find_overlaps(frame(spark, docs), frame(spark, items, BENCHMARK), broadcast_words=broadcast_words)
+    found = overlaps.select("doc_id", "item_id", "doc_start", "item_start", "n_words")
+    assert_same_rows(found, brute_force(docs, items))
+    assert 20 < overlaps.count() <= candidates[0] < len(docs) * len(items) / 10
+
+
 def test_odd_rows(spark):
     prose = Prose()
     question, other = prose.text(20), prose.text(20)
