@@ -48,10 +48,10 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_base64", re.compile(r"[A-Za-z0-9+/_-]+=*"), 20, 3.75),
 )
 
-# Random-looking strings that are harmless. A run is passed over if one of these is found in it.
+# Random-looking strings that are harmless. A match is passed over with the letters and digits beside it.
 ALLOW_LIST = (
     r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",  # a UUID
-    r"^sha(?:1|256|384|512)-",  # a subresource checksum
+    r"^sha(?:1|256|384|512)-.*",  # a subresource checksum
     r"(?i:example|sample|dummy|placeholder|changeme|xxxxxx)",  # a placeholder
     r"(?i:abcdefgh|01234567|qwertyui)",  # an alphabet
     r"^(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)=*$",  # one long word or number
@@ -60,6 +60,7 @@ ALLOW_LIST = (
 )
 
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+=*")
+_PART = re.compile(r"[A-Za-z0-9]+")
 
 
 def window_entropies(value: str, window: int) -> Iterator[float]:
@@ -110,12 +111,19 @@ def _random_runs(candidate: re.Match, classes: Sequence[CharacterClass], allow_l
     def is_allowed(value: str) -> bool:
         return any(re.search(pattern, value) for pattern in allow_list)
 
-    if is_allowed(candidate[0]):
-        return
+    visible, offset = _without_allowed(candidate[0], allow_list), candidate.start()
     for kind, pattern, window, min_bits in classes:
-        for run in pattern.finditer(candidate.string, *candidate.span()):
+        for run in pattern.finditer(visible):
             if len(run[0]) >= window and not is_allowed(run[0]) and (bits := peak_entropy(run[0], window)) >= min_bits:
-                yield Span(kind, *run.span(), bits)
+                yield Span(kind, offset + run.start(), offset + run.end(), bits)
+
+
+def _without_allowed(candidate: str, allow_list: Sequence[str]) -> str:
+    """A candidate with blanks for the parts, between its separators, that the allow-list reaches."""
+    reached = bytearray(len(candidate))
+    for match in (match for pattern in allow_list for match in re.finditer(pattern, candidate)):
+        reached[match.start() : match.end()] = b"\1" * len(match[0])
+    return _PART.sub(lambda part: " " * len(part[0]) if any(reached[slice(*part.span())]) else part[0], candidate)
 
 
 def find_secrets(

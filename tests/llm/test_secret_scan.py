@@ -91,6 +91,12 @@ def test_the_allow_list_suppresses_only_what_entropy_found():
     assert found(text, allow_list=allow_list) == [("assign", f"token={RANDOM_KEY}")]
 
 
+@pytest.mark.parametrize("before", ["/v1/", "/samples/", "3f2b8c1e-9d47-4a06-b5e3-7c90d1f6a824/", "example_"])
+def test_an_allowed_stretch_does_not_hide_the_key_beside_it(before):
+    ((_, value),) = found(f"GET {before}{RANDOM_KEY}")
+    assert value.endswith(RANDOM_KEY)
+
+
 def test_odd_rows(spark):
     long = "Ab9" * 50_000 + f" {RANDOM_KEY}"
     rows = [(1, None), (2, ""), (3, long), *[(None, "😀 secret: '" + "0a" * 12 + "'")] * 2]
