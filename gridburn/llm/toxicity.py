@@ -29,6 +29,7 @@ MIN_LIFT = 8
 _WORD = re.compile(r"[^\W\d_]+")
 _SHORTEST_STEM, _LONGEST_PREFIX = 4, 16
 _NEAR_COPIES = Banding(bands=6, rows=2)
+_NEAR_COPY_SIMILARITY = 0.75
 _NEWTON_STEPS = 30
 _STEMS_PER_TALLY = 200_000
 
@@ -95,7 +96,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, unchanged, whose score is below `threshold`."""
+    """The rows, unchanged, whose score is below `threshold`.
+
+    Null and empty texts are scored like any other, repeated rows share their fate, and all columns
+    pass through. No rows give no rows.
+    """
     return docs.where(map_values(model.score, "double", text_or_empty()) < threshold)
 
 
@@ -120,10 +125,23 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     """Otherwise every word of a much-copied toxic text would look toxic."""
     keyed = examples.select("doc_id", "toxic", F.explode("keys").alias("key"))
     firsts = keyed.groupBy("toxic", "key").agg(F.min("doc_id").alias("first"))
-    later = keyed.join(firsts, ["toxic", "key"]).where("doc_id != first").select("doc_id")
+    pairs = keyed.join(firsts, ["toxic", "key"]).where("doc_id != first").select("doc_id", "first").distinct()
+    pairs, texts = materialize(pairs), examples.select("doc_id", "restored")
+    # A much-copied text is handed to its copies where it lies, so they need not all come to it.
+    originals = texts.toDF("first", "original").join(F.broadcast(pairs), "first")
+    compared = originals.join(texts.join(F.broadcast(pairs), "doc_id", "left_semi").hint("merge"), "doc_id")
+    similarity = map_values(_similarity, "double", F.col("original"), F.col("restored")).alias("similarity")
+    verified = materialize(compared.select("doc_id", similarity))
+    later = verified.where(F.col("similarity") >= _NEAR_COPY_SIMILARITY)
     return materialize(examples.join(F.broadcast(later), "doc_id", "left_anti").select("toxic", "restored"))
 
 
+def _similarity(text: str, other: str) -> float:
+    sets = shingle_set(text), shingle_set(other)
+    shared = len(np.intersect1d(*sets, assume_unique=True))
+    return shared / (sum(map(len, sets)) - shared)
+
+
 def _learn_lexicon(examples: DataFrame) -> Lexicon:
     """The stems with a lift of `MIN_LIFT` whose likelihood ratio exceeds the number of stems tried."""
     tallies = map_rows(examples, _tally_stems, "toxic boolean, stem array<string>, count array<bigint>")

@@ -5,6 +5,7 @@ import zlib
 
 import pytest
 
+from gridburn.llm import toxicity
 from gridburn.llm.deobfuscation import CharacterModel, count_ngrams, lattice
 from gridburn.llm.jobs import toxicity_scores
 from gridburn.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, score_toxicity
@@ -128,6 +129,25 @@ def test_without_rows_or_labels_nothing_is_toxic(spark):
     assert score_toxicity(frame(spark, []), model).collect() == []
 
 
+def test_only_verified_near_copies_count_once_among_the_examples(spark, characters):
+    prose = Prose(3)
+    footer, copied = prose.text(50), prose.text(300)
+    texts = [f"{prose.text(50)} {footer}" for _ in range(40)] + [prose.edited(copied, 1) for _ in range(10)]
+    labels = frame(spark, [(doc_id, 0) for doc_id in range(50)], LABELS)
+    examples = toxicity._restored_examples(frame(spark, list(enumerate(texts))), labels, characters, 50)
+    assert toxicity._without_near_copies(examples).count() == 41
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    scores = []
+    for flip in (False, True):
+        labels = [(n, int((n % 5 == 0) != (flip and zlib.crc32(str(n).encode()) % 4 == 2))) for n, _ in corpus()]
+        frame(spark, corpus()).write.parquet(f"{tmp_path}/{flip}/documents.parquet")
+        frame(spark, labels, LABELS).write.parquet(f"{tmp_path}/{flip}/labels.parquet")
+        scores.append(sorted(toxicity_scores(spark, f"{tmp_path}/{flip}").collect()))
+    assert scores[0] == scores[1] and any(row.held_out and row.predicted for row in scores[0])
+
+
 def test_accuracy_on_held_out_labels(spark):
     folder = data_folder("sf0.1")
     labels = dict(table_rows(folder, "labels", "doc_id", "toxic"))
