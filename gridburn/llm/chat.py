@@ -68,6 +68,9 @@ def digest_conversations(formatted: DataFrame, template: ChatTemplate | None = N
     `turns_sha256` covers role, newline, text, newline of each of the `n_turns`. `loss_sha256` and
     `loss_chars` cover the unescaped text under the mask. Parts are parsed where they lie. SHA-256
     cannot be split, so each conversation's results then stream through one task, a part at a time.
+
+    Parts with a null `conv_id` are one conversation, and a repeated part counts again. Other columns
+    are ignored. No rows give no rows.
     """
     template = template or ChatTemplate()
 

@@ -3,7 +3,8 @@
 A sketch is the sorted set of a text's shingle hashes that lie in the lowest 1/scale of the hash
 range (FracMinHash: Irber et al., 2022). All texts are sampled by the same rule, so sketches grow
 with their texts, merge by union, and estimate how much of a short text lies in a far longer one.
-The smallest hash is kept even if it is above the threshold, so that very short texts still differ.
+The smallest hash is kept even if it is above the threshold, so that very short texts still differ. It
+says nothing about longer texts, whose sketches leave it out, and so counts for no containment.
 """
 
 from collections.abc import Callable, Mapping
@@ -43,17 +44,23 @@ def merge(first: Column, second: Column, scale: int = SCALE) -> Column:
     return _retained(F.concat(first, second), scale)
 
 
-def containment(part: Column, whole: Column) -> Column:
+def sample_size(hashes: Column, scale: int = SCALE) -> Column:
+    """How many hashes of a sketch lie below the threshold. A `containment` rests on those alone."""
+    return F.when(F.get(hashes, 0) <= _LARGEST_HASH // scale, F.size(hashes)).otherwise(0)
+
+
+def containment(part: Column, whole: Column, scale: int = SCALE) -> Column:
     """The estimated share of the first text's shingles that the second has.
 
-    A text without words counts as contained in another such text, and in no other.
+    It is null, for no evidence, if the `sample_size` of the first is 0.
     """
-    return _share(F.size(F.array_intersect(part, whole)), F.size(part), F.size(whole) == 0)
+    return F.try_divide(F.size(F.array_intersect(part, whole)), sample_size(part, scale))
 
 
 def resemblance(first: Column, second: Column) -> Column:
     """The estimated Jaccard similarity of two texts; 1 if neither has words."""
-    return _share(F.size(F.array_intersect(first, second)), F.size(F.array_union(first, second)), F.lit(True))
+    shared = F.size(F.array_intersect(first, second))
+    return F.coalesce(F.try_divide(shared, F.size(F.array_union(first, second))), F.lit(1.0))
 
 
 def to_fingerprint(hashes: Column) -> Column:
@@ -71,7 +78,9 @@ def fingerprint_documents(docs: DataFrame, versions: Mapping[str, str] | None =
     """Add the `fingerprint` of `text`, and compare it with other texts in the same row.
 
     `versions` maps a name to a text column. Each adds `<name>_fingerprint` and `near_<name>`, the
-    `containment` of `text` in that version. Nothing is shuffled.
+    `containment` of `text` in that version. `n_sampled` is the `sample_size` behind that. Where it is
+    0 there is no evidence of containment, and `near_<name>` only says whether the fingerprints are
+    equal. Nothing is shuffled.
 
     Every row, repeated or not, gets one result, and equal texts get equal fingerprints. That of a
     null or empty text is the empty string; that of a long text has about two characters per word.
@@ -80,9 +89,10 @@ def fingerprint_documents(docs: DataFrame, versions: Mapping[str, str] | None =
     versions = versions or {}
     sketches = F.array(*(sketch(column, scale) for column in ("text", *versions.values())))
     own, *others = (F.col("fingerprint")[n] for n in range(1 + len(versions)))
-    results = {"fingerprint": to_fingerprint(own)}
+    results = {"fingerprint": to_fingerprint(own), "n_sampled": sample_size(own, scale).cast("bigint")}
     for name, other in zip(versions, others):
-        results |= {f"{name}_fingerprint": to_fingerprint(other), f"near_{name}": containment(own, other)}
+        likeness = F.coalesce(containment(own, other, scale), (own == other).cast("double"))
+        results |= {f"{name}_fingerprint": to_fingerprint(other), f"near_{name}": likeness}
     return docs.withColumn("fingerprint", sketches).withColumns(results)
 
 
@@ -97,10 +107,6 @@ def _retained(hashes: Column, scale: int) -> Column:
     return _using(hashes, select)
 
 
-def _share(count: Column, total: Column, if_empty: Column) -> Column:
-    return F.coalesce(F.try_divide(count, total), if_empty.cast("double"))
-
-
 def _using(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once. Mentioned inside an array function, it would be redone for each element."""
     return F.transform(F.array(value), body)[0]

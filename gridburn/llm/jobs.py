@@ -1,7 +1,7 @@
 """The corpus operators as jobs on a folder of Parquet tables.
 
-The folder holds `documents` (doc_id, text), and for some jobs `benchmark` (item_id, text) or
-`labels` (doc_id, toxic).
+The folder holds `documents` (doc_id, text), and for some jobs `benchmark` (item_id, text),
+`labels` (doc_id, toxic) or `conversations` (conv_id, turn, role, text).
 """
 
 from collections.abc import Sequence
@@ -9,8 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridburn.llm.chat import format_conversations
 from gridburn.llm.corpus import load, load_documents
 from gridburn.llm.decontamination import flag_contaminated
+from gridburn.llm.fingerprints import fingerprint_documents
 from gridburn.llm.jaccard_join import similarity_components
 from gridburn.llm.line_dedup import remove_repeated_lines
 from gridburn.llm.lm_scoring import fit_language_model, score_documents
@@ -49,6 +51,16 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_components(load_documents(spark, data_dir))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's threshold-scaled fingerprint, for estimating later how much of it another text holds."""
+    return fingerprint_documents(load_documents(spark, data_dir)).select("doc_id", "fingerprint", "n_sampled")
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text that parses back to its turns, with the spans of its loss mask."""
+    return format_conversations(load(spark, data_dir, "conversations"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity. The labels of a quarter are `held_out`, so that accuracy can be measured."""
     docs = load_documents(spark, data_dir).select("doc_id", "text")

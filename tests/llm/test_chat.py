@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 
 from gridburn.llm.chat import digest_conversations, format_conversations
 from gridburn.llm.chat_template import ChatTemplate, Turn
-from tests.llm.support import frame, with_clashing_columns
+from gridburn.llm.jobs import formatted_conversations
+from tests.llm.support import data_folder, frame, table_rows, with_clashing_columns
 from tests.support import assert_same_rows
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -77,3 +78,9 @@ def test_odd_rows_and_a_huge_conversation_read_back_whole(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert digest_conversations(format_conversations(frame(spark, [], TURNS))).collect() == []
+
+
+def test_the_job_reads_back_as_its_table(spark):
+    folder = data_folder("sf0.01")
+    expected = digests(table_rows(folder, "conversations", "conv_id", "turn", "role", "text"))
+    assert_same_rows(digest_conversations(formatted_conversations(spark, folder)).drop("formatted_chars"), expected)
