@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridburn.llm.batches import batch_of, map_rows, tuples_of
-from gridburn.llm.corpus import DOCUMENT_KEY, document_key, id_at, text_or_empty, unwrapped, wrapped
+from gridburn.llm.corpus import DOCUMENT_KEY, document_key, id_at, keyed_texts, text_or_empty, unwrapped, wrapped
 from gridburn.llm.linking import BLOCK_ITEMS, as_fraction, link_similar
 from gridburn.llm.pigeonhole import ListLengths, PigeonholeScheme
 from gridburn.llm.shingles import SHINGLE_WORDS, shingle_set
@@ -83,6 +83,41 @@ def drop_near_duplicates(
     return unwrapped(rows.join(firsts, list(DOCUMENT_KEY), "left").where(F.col("is_first") | ~has_words))
 
 
+def drop_remains_of_near_copies(
+    docs: DataFrame, originals: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """The rows, unchanged, but for those that were near copies of an earlier row until lines were deleted from them.
+
+    Deleting repeated lines leaves just the edited lines of a near copy, and those no longer resemble
+    anything. So the rows are linked by the texts that `originals` has under their ids.
+
+    Only a row that lost lines can go. One stays if its id is null, names no text or several in
+    `originals`, or names one that lacks some of its lines. Repeated rows share their fate, and other
+    columns pass through. No rows give no rows.
+    """
+    remains = _remains_of_near_copies(docs, originals, threshold, shingle_words)
+    return unwrapped(wrapped(docs).join(remains, list(DOCUMENT_KEY), "left_anti"))
+
+
+@materialized
+def _remains_of_near_copies(docs: DataFrame, originals: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    line_hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    kept = keyed_texts(docs).select(*DOCUMENT_KEY, line_hashes.alias("lines")).dropDuplicates(list(DOCUMENT_KEY))
+    sources = (
+        keyed_texts(originals.where("doc_id IS NOT NULL"))
+        .groupBy("doc_order")
+        .agg(F.first("text").alias("text"), F.min("text_hash").alias("source"), F.max("text_hash").alias("other"))
+    )
+    before = materialize(
+        kept.join(sources.where("source = other"), "doc_order")
+        .where(F.size(F.array_except("lines", line_hashes)) == 0)
+        .selectExpr("doc_order AS doc_id", "text", "text_hash", "text_hash <> source AS is_shortened")
+    )
+    later = similarity_components(before, threshold, shingle_words).where("doc_id <> component_id")
+    remains = before.where("is_shortened").join(later, "doc_id", "left_semi")
+    return remains.selectExpr("doc_id AS doc_order", "text_hash")
+
+
 def _text_key() -> list[Column]:
     """128 bits that stand for the text."""
     return [document_key()[1], F.xxhash64(F.lit(1), F.coalesce("text", F.lit(""))).alias("second_hash")]

@@ -4,7 +4,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from gridburn.llm.jaccard_join import drop_near_duplicates, similarity_components
+from gridburn.llm.jaccard_join import drop_near_duplicates, drop_remains_of_near_copies, similarity_components
 from gridburn.llm.jobs import near_duplicate_groups
 from gridburn.llm.pigeonhole import PigeonholeScheme
 from tests.llm.support import (
@@ -92,6 +92,18 @@ def test_one_row_of_each_group_stays(spark):
     assert_clashing_columns_kept(kept)
 
 
+def test_only_shortened_near_copies_go_by_their_original_texts(spark):
+    prose = Prose()
+    shared, own = prose.text(200), [prose.text(8) for _ in range(8)]
+    originals = [(n, f"{shared}\n{line}") for n, line in enumerate(own)] + [(4, "again"), (None, shared), (8, "a\nb")]
+    going = [(1, own[1])] * 2
+    staying = [originals[0], originals[2], (3, "another text"), (4, own[4]), (None, ""), (8, "b"), (9, None)]
+    docs = with_clashing_columns(frame(spark, going + staying), "source")
+    kept = drop_remains_of_near_copies(docs, with_clashing_columns(frame(spark, originals * 2))).collect()
+    assert_same_rows([row[:2] for row in kept], staying)
+    assert_clashing_columns_kept(kept)
+
+
 def test_no_rows_give_no_rows(spark):
     assert similarity_components(frame(spark, [])).collect() == []
 

@@ -58,6 +58,15 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert {doc_id: tokenizer.decode(tokens[:-1]) for doc_id, tokens in ids.items()} == expected | {102: own}
 
 
+def test_edited_copies_of_many_lines_leave_no_tokens(spark, tmp_path):
+    prose = Prose()
+    texts = ["\n".join(prose.text(20) for _ in range(10)) for _ in range(20)]
+    texts += [prose.edited(text, 2) for text in texts]
+    write_tables(spark, tmp_path, documents=[(n, text, None, None, len(text)) for n, text in enumerate(texts)])
+    packed = {doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect() for doc_id in row.doc_ids}
+    assert packed == set(range(20))
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     write_tables(spark, tmp_path)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
