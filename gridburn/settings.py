@@ -1,11 +1,13 @@
-"""Changing a session's settings for the length of one step."""
+"""Changing a session's settings for the length of one step. No module that travels to tasks may import this."""
 
 import threading
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _lock = threading.Lock()
 _originals: dict[tuple[SparkSession, str], list[str]] = {}
 
@@ -25,3 +27,9 @@ def overridden(spark: SparkSession, key: str, value: str | int) -> Iterator[None
             if not originals:
                 spark.conf.set(key, original)
                 del _originals[spark, key]
+
+
+def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager:
+    """Spark would otherwise start a task for each of the many paths or partition folders of a scan."""
+    tasks = min(int(spark.conf.get(_LISTING_TASKS)), spark.sparkContext.defaultParallelism)
+    return overridden(spark, _LISTING_TASKS, tasks)

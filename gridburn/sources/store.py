@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from gridburn.operators.joins import broadcast_if_small
 from gridburn.operators.years import in_years
+from gridburn.settings import one_listing_task_per_core
 from gridburn.sources import files
 
 
@@ -78,7 +79,7 @@ class _CommittedTable:
     def _scan(self, attempts: Sequence[str], schema: dict) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(schema).add("attempt", "string"))
         folders = [self._data_folder(attempt) for attempt in attempts]
-        with files.one_listing_task_per_core(self.spark):
+        with one_listing_task_per_core(self.spark):
             rows = reader.load(folders, self._format, basePath=f"{self.path}/data")
         return rows.selectExpr(*(f"`{field['name']}`" for field in schema["fields"]), "attempt")
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridburn.runtime import literal_rows, spread
+from gridburn.settings import one_listing_task_per_core
 from gridburn.sources import files
 
 _LINES = "file_path string, split bigint, line string"
@@ -45,7 +46,7 @@ def _names_that_spark_refuses(spark: SparkSession) -> re.Pattern:
 
 
 def _in_jvm(spark: SparkSession, paths: list[str]) -> DataFrame:
-    with files.one_listing_task_per_core(spark):
+    with one_listing_task_per_core(spark):
         text = spark.read.text([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths], lineSep="\n")
     return text.selectExpr(
         "replace(url_decode(replace(_metadata.file_path, '+', '%2B')), ':///', ':/') AS file_path",
