@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from gridburn.llm.batches import map_rows
 from gridburn.operators.components import connected_components
-from gridburn.operators.joins import join_hot_keys
+from gridburn.operators.joins import broadcast_if_small, join_hot_keys
 from gridburn.runtime import materialize, materialized, spread, task_count
 
 BLOCK_ITEMS = 128
@@ -36,6 +36,8 @@ BLOCK_ITEMS = 128
 # An item takes one more seat in its block for each of so many tokens.
 _TOKENS_PER_SEAT = 2048
 _TOKENS_PER_CHUNK = 1 << 19
+# Up to so many blocks, tiles cost less than another round of leaders.
+_BLOCKS_WORTH_TILING = 12
 _TILE = ("pool", "grid", "row", "column")
 
 
@@ -57,15 +59,15 @@ def link_similar(items: DataFrame, threshold: Fraction, block_items: int = BLOCK
     """
     seats = _on_grids(_pool_seats(items).withColumn("grid", F.lit(0)), block_items)
     links = _link_tiles(seats.where("rows = 1"), items, threshold)
-    crowded = seats.where("rows > 1").select("item").distinct()
+    crowded = seats.where("rows > 1").select("pool", "item", "weight", "probing")
     if not crowded.isEmpty():
-        crowd = materialize(items.select("item", "tokens").join(crowded, "item"))
-        links = links.union(_link_crowd(crowd, threshold, block_items))
+        crowd = materialize(items.select("item", "tokens").join(crowded, "item", "left_semi"))
+        links = links.union(_link_crowd(crowd, crowded, threshold, block_items))
     return _components(links)
 
 
 @materialized
-def _link_crowd(crowd: DataFrame, threshold: Fraction, block_items: int) -> DataFrame:
+def _link_crowd(crowd: DataFrame, seats: DataFrame, threshold: Fraction, block_items: int) -> DataFrame:
     """Links that connect all similar sets of a crowd. Leaders are followed for as long as that halves the work."""
     keys = _rare_token_keys(crowd, threshold).withColumn("component", F.col("item"))
     links, open_before = crowd.selectExpr("item AS a", "item AS b").limit(0), math.inf
@@ -73,7 +75,8 @@ def _link_crowd(crowd: DataFrame, threshold: Fraction, block_items: int) -> Data
     while True:
         keys = _open_keys(keys)
         open_now = keys.select("component").distinct().count()
-        if open_now <= block_items or open_now > open_before / 2:
+        blocks = 1 if open_before == math.inf else _BLOCKS_WORTH_TILING
+        if open_now <= blocks * block_items or open_now > open_before / 2:
             break
         links = links.union(_link_tiles(_on_grids(_leader_seats(keys), block_items), on_one_key, threshold))
         labelled = keys.drop("component").join(_components(links), "item", "left")
@@ -85,7 +88,7 @@ def _link_crowd(crowd: DataFrame, threshold: Fraction, block_items: int) -> Data
         F.expr("collect_list(key) AS probes"), F.expr("collect_list(key) FILTER (WHERE reach >= size) AS postings")
     )
     rest = materialize(crowd.join(rekeyed, "item"))
-    seats = materialize(_pool_seats(rest).join(rest.select("item", "component"), "item"))
+    seats = materialize(seats.join(rest.select("item", "component"), "item"))
     return links.union(_link_tiles(_on_grids(_outside_main_component(seats), block_items), rest, threshold))
 
 
@@ -127,17 +130,18 @@ def _open_keys(keys: DataFrame) -> DataFrame:
 
     The smaller set of a pair must reach at least its own size, and the larger must reach that one's.
     """
-    sized = _with_totals(keys.drop("leader"), ["key"], smallest=(F.min, "IF(reach >= size, size, NULL)"))
     compared = _with_totals(
-        materialize(sized.where("reach >= smallest")),
+        keys.drop("leader"),
         ["key"],
+        smallest=(F.min, "IF(reach >= size, size, NULL)"),
         first=(F.min, "component"),
         last=(F.max, "component"),
         holders=(F.sum, "1L"),
         best=(F.max, "struct(reach - size AS slack, item, size, component)"),
     )
     leader = "struct(holders, best.*) AS leader"
-    return compared.where("first <> last").selectExpr("item", "size", "key", "reach", "component", leader)
+    still_open = compared.where("reach >= smallest AND first <> last")
+    return still_open.selectExpr("item", "size", "key", "reach", "component", leader)
 
 
 def _leader_seats(keys: DataFrame) -> DataFrame:
@@ -163,10 +167,11 @@ def _pool_seats(items: DataFrame) -> DataFrame:
 
 def _outside_main_component(seats: DataFrame) -> DataFrame:
     """Two grids per pool: probers outside its main component with all, and those inside with the rest."""
-    counted = materialize(_with_totals(seats, ["pool", "component"], members=(F.sum, "1L")))
+    sizes = seats.groupBy("pool", "component").count()
+    mains = materialize(sizes.groupBy("pool").agg(F.expr("max(struct(count, component)) AS main")))
     grids = """CASE WHEN probing THEN array(int(component = main.component))
                     WHEN component = main.component THEN array(0) ELSE array(0, 1) END"""
-    return _with_totals(counted, ["pool"], main=(F.max, "struct(members, component)")).selectExpr(
+    return seats.join(broadcast_if_small(mains), "pool").selectExpr(
         "pool", f"explode({grids}) AS grid", "item", "weight", "probing"
     )
 
