@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridburn.llm.corpus import load, load_documents, unwrapped
 from gridburn.llm.decontamination import drop_contaminated
-from gridburn.llm.jaccard_join import drop_near_duplicates, drop_remains_of_near_copies
+from gridburn.llm.jaccard_join import drop_near_duplicates
 from gridburn.llm.line_dedup import remove_repeated_lines
 from gridburn.llm.packing import pack_documents
 from gridburn.llm.toxicity import drop_toxic, fit_toxicity
@@ -42,7 +42,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     The line stage hides that a document was an edited copy, by deleting all that it shared. So the
     documents that lost lines are also linked by the text that they had before.
     """
-    return drop_near_duplicates(drop_remains_of_near_copies(docs, load(spark, sf_dir, "documents")))
+    return drop_near_duplicates(docs, originals=load(spark, sf_dir, "documents"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

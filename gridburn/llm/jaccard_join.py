@@ -11,6 +11,9 @@ The index has more entries than the corpus has words, so step 2 moves them in ar
 texts counts its own keys and sends four bytes for each to the key's bucket, which answers only for
 shared keys. A key is thus sent once per chunk however hot it is. Two keys that share those four
 bytes merely look more costly than they are.
+
+A document may bring an earlier version of its text, whose item is the complement of its own. Both
+are joined in the same pass. They stand on a list once, and are no candidates for each other.
 """
 
 import itertools
@@ -27,8 +30,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from gridburn.llm.batches import batch_of, map_rows, tuples_of
 from gridburn.llm.corpus import DOCUMENT_KEY, document_key, id_at, keyed_texts, text_or_empty, unwrapped, wrapped
 from gridburn.llm.linking import BLOCK_ITEMS, as_fraction, link_similar
-from gridburn.llm.pigeonhole import ListLengths, PigeonholeScheme
-from gridburn.llm.shingles import SHINGLE_WORDS, shingle_set
+from gridburn.llm.pigeonhole import DELETION, ListLengths, PigeonholeScheme
+from gridburn.llm.shingles import SHINGLE_WORDS, distinct, shingle_set
+from gridburn.operators.components import connected_components
 from gridburn.operators.joins import join_hot_keys
 from gridburn.runtime import materialize, materialized
 
@@ -68,14 +72,22 @@ def similarity_components(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    originals: DataFrame | None = None,
 ) -> DataFrame:
     """The first row, unchanged, of each of the `similarity_components`.
 
+    Deleting repeated lines leaves just the edited lines of a near copy, and those no longer resemble
+    anything. Given the `originals` from before that step, a row that lost lines also stands for the
+    text that it had, and two rows are linked if any text of one is similar to any of the other. A row
+    has no such text if its id is null, names no text or several, or names one that lacks some of its lines.
+
     Documents without words all stay. Of rows with the same id and text, the one whose other
-    columns come first as JSON stays.
+    columns come first as JSON stays. No rows give no rows.
     """
-    groups = _group_texts(docs, threshold, shingle_words, BLOCK_ITEMS)
+    groups = _group_texts(docs, threshold, shingle_words, BLOCK_ITEMS, originals)
     firsts = groups.select("first.*").distinct().withColumn("is_first", F.lit(True))
     documents = wrapped(docs).groupBy(*DOCUMENT_KEY)
     rows = documents.agg(F.min_by("document", F.to_json(F.col("document").dropFields("text"))).alias("document"))
@@ -83,57 +95,51 @@ def drop_near_duplicates(
     return unwrapped(rows.join(firsts, list(DOCUMENT_KEY), "left").where(F.col("is_first") | ~has_words))
 
 
-def drop_remains_of_near_copies(
-    docs: DataFrame, originals: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
-) -> DataFrame:
-    """The rows, unchanged, but for those that were near copies of an earlier row until lines were deleted from them.
-
-    Deleting repeated lines leaves just the edited lines of a near copy, and those no longer resemble
-    anything. So the rows are linked by the texts that `originals` has under their ids.
-
-    Only a row that lost lines can go. One stays if its id is null, names no text or several in
-    `originals`, or names one that lacks some of its lines. Repeated rows share their fate, and other
-    columns pass through. No rows give no rows.
-    """
-    remains = _remains_of_near_copies(docs, originals, threshold, shingle_words)
-    return unwrapped(wrapped(docs).join(remains, list(DOCUMENT_KEY), "left_anti"))
+def _text_key(*more: str) -> list[Column]:
+    """128 bits that stand for the text, and for those of some `more` columns that are not null."""
+    return [document_key()[1], F.xxhash64(F.lit(1), F.coalesce("text", F.lit("")), *more).alias("second_hash")]
 
 
-@materialized
-def _remains_of_near_copies(docs: DataFrame, originals: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
-    line_hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
-    kept = keyed_texts(docs).select(*DOCUMENT_KEY, line_hashes.alias("lines")).dropDuplicates(list(DOCUMENT_KEY))
+def _with_earlier_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """Each row's `doc_id` and `text`, and its `earlier` text if it has lost lines of that and kept some words."""
     sources = (
         keyed_texts(originals.where("doc_id IS NOT NULL"))
         .groupBy("doc_order")
-        .agg(F.first("text").alias("text"), F.min("text_hash").alias("source"), F.max("text_hash").alias("other"))
+        .agg(F.first("text").alias("earlier"), F.min("text_hash").alias("source"), F.max("text_hash").alias("other"))
     )
-    before = materialize(
-        kept.join(sources.where("source = other"), "doc_order")
-        .where(F.size(F.array_except("lines", line_hashes)) == 0)
-        .selectExpr("doc_order AS doc_id", "text", "text_hash", "text_hash <> source AS is_shortened")
-    )
-    later = similarity_components(before, threshold, shingle_words).where("doc_id <> component_id")
-    remains = before.where("is_shortened").join(later, "doc_id", "left_semi")
-    return remains.selectExpr("doc_id AS doc_order", "text_hash")
+    new_lines = F.array_except(F.split(text_or_empty(), "\n"), F.split("earlier", "\n"))
+    is_shortened = F.expr("text_hash <> source") & text_or_empty().rlike(r"\S") & (F.size(new_lines) == 0)
+    rows = docs.select("doc_id", "text", *document_key()).join(sources.where("source = other"), "doc_order", "left")
+    return rows.select("doc_id", "text", F.when(is_shortened, F.col("earlier")).alias("earlier"))
 
 
-def _text_key() -> list[Column]:
-    """128 bits that stand for the text."""
-    return [document_key()[1], F.xxhash64(F.lit(1), F.coalesce("text", F.lit(""))).alias("second_hash")]
+@materialized
+def _distinct_texts(docs: DataFrame, originals: DataFrame | None) -> DataFrame:
+    """One `item` for each distinct `text` and `earlier` text, with its first `doc_order` and its `bytes`."""
+    if originals is None:
+        versions = docs.selectExpr("doc_id", "text", "string(NULL) AS earlier")
+    else:
+        versions = materialize(_with_earlier_texts(docs, originals))
+    texts = versions.groupBy(*_text_key("earlier")).agg(
+        F.min(document_key()[0]).alias("doc_order"),
+        F.first(text_or_empty()).alias("text"),
+        F.first("earlier").alias("earlier"),
+    )
+    size = F.expr("bigint(octet_length(text)) + coalesce(octet_length(earlier), 0)")
+    return texts.withColumns({"item": F.monotonically_increasing_id(), "bytes": size})
 
 
 @materialized
-def _group_texts(docs: DataFrame, threshold: float, shingle_words: int, block_items: int) -> DataFrame:
+def _group_texts(
+    docs: DataFrame, threshold: float, shingle_words: int, block_items: int, originals: DataFrame | None = None
+) -> DataFrame:
     """For each distinct text, its `n_shingles` and the key of the `first` document of its component."""
-    scheme = PigeonholeScheme(as_fraction(threshold))
-    texts = materialize(
-        docs.groupBy(*_text_key())
-        .agg(F.min(document_key()[0]).alias("doc_order"), F.first(text_or_empty()).alias("text"))
-        .withColumns({"item": F.monotonically_increasing_id(), "bytes": F.octet_length("text")})
-    )
+    scheme, texts = PigeonholeScheme(as_fraction(threshold)), _distinct_texts(docs, originals)
     sets = _allocate_probes(texts, scheme, shingle_words)
     components = link_similar(sets.where("size(probes) + size(postings) > 0"), scheme.threshold, block_items)
+    if originals is not None:
+        owners = components.selectExpr("greatest(item, ~item) AS a", "greatest(component, ~component) AS b")
+        components = connected_components(owners).withColumnRenamed("node", "item")
 
     labelled = materialize(
         texts.select("item", "doc_order", *_TEXT_KEY)
@@ -149,22 +155,53 @@ def _group_texts(docs: DataFrame, threshold: float, shingle_words: int, block_it
 def _allocate_probes(texts: DataFrame, scheme: PigeonholeScheme, shingle_words: int) -> DataFrame:
     """Each text's `n_shingles`, and its `tokens`, `probes` and `postings` if it may resemble another."""
     buckets = 1 + (texts.agg(F.sum("bytes")).first()[0] or 0) // _TEXT_BYTES_PER_BUCKET
-    chunks = texts.selectExpr(f"item div {_TEXTS_PER_CHUNK} AS chunk", "item", "text")
+    chunks = texts.selectExpr(f"item div {_TEXTS_PER_CHUNK} AS chunk", "item", "text", "earlier")
     tallies = map_rows(chunks, partial(_tally, scheme=scheme, shingle_words=shingle_words, buckets=buckets), _TALLIES)
     answers = materialize(tallies.groupBy("bucket").applyInArrow(_answer, _ANSWERS))
 
     def allocate(members: pa.Table, replies: pa.Table) -> pa.Table:
         list_lengths, rows = _list_lengths(replies, buckets), []
-        for item, text in tuples_of([members["item"], members["text"]]):
-            tokens = shingle_set(text, shingle_words)
-            keys = scheme.allocate(tokens, list_lengths) if len(tokens) else (tokens, tokens)
-            needed = tokens if any(map(len, keys)) else np.empty(0, np.uint64)
-            rows.append((item, len(tokens), *(values.view(np.int64) for values in (needed, *keys))))
+        for item, *versions in tuples_of([members["item"], members["text"], members["earlier"]]):
+            sets = _shingle_sets(versions, shingle_words)
+            for version, tokens, lengths in zip((item, ~item), sets, _lengths_for_each(sets, scheme, list_lengths)):
+                keys = scheme.allocate(tokens, lengths) if len(tokens) else (tokens, tokens)
+                needed = tokens if any(map(len, keys)) else np.empty(0, np.uint64)
+                rows.append((version, len(tokens), *(values.view(np.int64) for values in (needed, *keys))))
         return pa.Table.from_batches([batch_of(rows, _SETS)])
 
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(allocate, from_arrow_schema(_SETS))
 
 
+def _shingle_sets(versions: list[str | None], shingle_words: int) -> list[np.ndarray]:
+    return [shingle_set(text, shingle_words) for text in versions if text is not None]
+
+
+def _document_keys(sets: list[np.ndarray], scheme: PigeonholeScheme) -> np.ndarray:
+    """The index keys of a document's versions, each once."""
+    keys = [scheme.index_keys(tokens) for tokens in sets]
+    return keys[0] if len(keys) == 1 else distinct(np.concatenate(keys))
+
+
+def _lengths_for_each(sets: list[np.ndarray], scheme: PigeonholeScheme, list_lengths: ListLengths) -> list[ListLengths]:
+    """For each version of a document, the lengths that its lists would have without the other version.
+
+    That one adds to them only where a subset of either is a one-deletion neighbour in the other.
+    """
+    if len(sets) == 1:
+        return [list_lengths]
+
+    def without(keys: np.ndarray, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        subsets, deletions = list_lengths(signatures)
+        both = np.flatnonzero((subsets > 0) & (deletions > 0))
+        subsets[both] -= np.isin(signatures[both], keys)
+        deletions[both] -= np.isin(signatures[both] | DELETION, keys)
+        return subsets, deletions
+
+    current, earlier = (distinct(scheme.index_keys(tokens)) for tokens in sets)
+    of_earlier = np.intersect1d(current ^ DELETION, earlier, assume_unique=True)
+    return [partial(without, of_earlier), partial(without, of_earlier ^ DELETION)]
+
+
 def _slots_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Keys with their upper four bytes reduced to a bucket number."""
     return ((keys >> 32) % buckets << 32 | keys & 0xFFFFFFFF).view(np.int64)
@@ -173,7 +210,8 @@ def _slots_of(keys: np.ndarray, buckets: int) -> np.ndarray:
 def _tally(rows: Iterator[tuple], scheme: PigeonholeScheme, shingle_words: int, buckets: int) -> Iterator[tuple]:
     """What each chunk sends to each bucket: its keys there, and how often (up to 127) it has them."""
     for chunk, members in itertools.groupby(rows, itemgetter(0)):
-        keys = np.concatenate([scheme.index_keys(shingle_set(text, shingle_words)) for *_, text in members])
+        documents = (_shingle_sets(versions, shingle_words) for _, _, *versions in members)
+        keys = np.concatenate([_document_keys(sets, scheme) for sets in documents])
         slots, counts = np.unique(_slots_of(keys, buckets), return_counts=True)
         bucket, counts = slots >> 32, np.minimum(counts, 127).astype(np.int8)
         for start, end in itertools.pairwise([*np.flatnonzero(np.diff(bucket, prepend=-1)), len(slots)]):

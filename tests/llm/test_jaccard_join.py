@@ -4,7 +4,8 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from gridburn.llm.jaccard_join import drop_near_duplicates, drop_remains_of_near_copies, similarity_components
+from gridburn.llm import jaccard_join
+from gridburn.llm.jaccard_join import drop_near_duplicates, similarity_components
 from gridburn.llm.jobs import near_duplicate_groups
 from gridburn.llm.pigeonhole import PigeonholeScheme
 from tests.llm.support import (
@@ -92,18 +93,57 @@ def test_one_row_of_each_group_stays(spark):
     assert_clashing_columns_kept(kept)
 
 
-def test_only_shortened_near_copies_go_by_their_original_texts(spark):
-    prose = Prose()
+def first_of_each_group(versions):
+    """Compares all texts of all documents, and hands the smallest id along until nothing changes."""
+    owners = [doc_id for doc_id, texts in versions.items() for _ in texts]
+    linked = components([shingles(text) for texts in versions.values() for text in texts])
+    pairs, first = [(owner, owners[other]) for owner, other in zip(owners, linked)], {owner: owner for owner in owners}
+    while apart := [(a, b) for a, b in pairs if first[a] != first[b]]:
+        for a, b in apart:
+            first[a] = first[b] = min(first[a], first[b])
+    return set(first.values())
+
+
+def test_shortened_rows_are_linked_by_either_text_as_all_pairs_say(spark):
+    prose, versions = Prose(), {}
+    for words in (3, 10, 11, 30):
+        base = "\n".join(prose.text(words) for _ in range(10))
+        for edits in range(25):
+            lines = prose.edited(base, edits * words // 40).split("\n")
+            kept = sorted(prose.random.sample(range(len(lines)), min(len(lines), prose.random.choice([1, 5, 9, 10]))))
+            versions[100 + len(versions)] = ["\n".join(lines[n] for n in kept), "\n".join(lines)]
+    alike_now = prose.text(80)
+    for doc_id, text in ((300, alike_now), (301, prose.edited(alike_now, 1))):
+        versions[doc_id] = [text, f"{prose.text(200)}\n{text}"]
+    firsts = first_of_each_group(versions)
+    assert 301 not in firsts and firsts < first_of_each_group({doc_id: texts[:1] for doc_id, texts in versions.items()})
+
     shared, own = prose.text(200), [prose.text(8) for _ in range(8)]
     originals = [(n, f"{shared}\n{line}") for n, line in enumerate(own)] + [(4, "again"), (None, shared), (8, "a\nb")]
-    going = [(1, own[1])] * 2
-    staying = [originals[0], originals[2], (3, "another text"), (4, own[4]), (None, ""), (8, "b"), (9, None)]
-    docs = with_clashing_columns(frame(spark, going + staying), "source")
-    kept = drop_remains_of_near_copies(docs, with_clashing_columns(frame(spark, originals * 2))).collect()
-    assert_same_rows([row[:2] for row in kept], staying)
+    originals += [(-1, f"{shared}\n"), *((doc_id, texts[1]) for doc_id, texts in versions.items())]
+    going = [(1, own[1]), (1, own[1]), originals[2]]
+    staying = [(-1, ""), originals[0], (3, "another text"), (4, own[4]), (None, ""), (8, "b"), (9, None)]
+    rows = [(doc_id, texts[0]) for doc_id, texts in versions.items()]
+    docs = with_clashing_columns(frame(spark, going + staying + rows), "source", "earlier")
+    kept = drop_near_duplicates(docs, originals=with_clashing_columns(frame(spark, originals * 2))).collect()
+    assert_same_rows([row[:2] for row in kept], staying + [row for row in rows if row[0] in firsts])
     assert_clashing_columns_kept(kept)
 
 
+def test_a_text_is_no_candidate_for_its_own_earlier_version(spark, monkeypatch):
+    prose, candidates = Prose(), []
+    parts = [(prose.text(100), prose.text(6), prose.text(100)) for _ in range(50)]
+    docs = frame(spark, [(n, "\n".join(lines[::2])) for n, lines in enumerate(parts)])
+
+    def link_nothing(sets, *_):
+        candidates.extend(sets.collect())
+        return sets.selectExpr("item", "item AS component")
+
+    monkeypatch.setattr(jaccard_join, "link_similar", link_nothing)
+    kept = drop_near_duplicates(docs, originals=frame(spark, [(n, "\n".join(lines)) for n, lines in enumerate(parts)]))
+    assert kept.count() == len(parts) and not candidates
+
+
 def test_no_rows_give_no_rows(spark):
     assert similarity_components(frame(spark, [])).collect() == []
 
