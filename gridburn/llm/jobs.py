@@ -14,7 +14,7 @@ from gridburn.llm.corpus import load, load_documents
 from gridburn.llm.decontamination import flag_contaminated
 from gridburn.llm.fingerprints import fingerprint_documents
 from gridburn.llm.jaccard_join import similarity_components
-from gridburn.llm.line_dedup import remove_repeated_lines
+from gridburn.llm.line_dedup import remove_repeated_lines, repeated_runs
 from gridburn.llm.lm_scoring import fit_language_model, score_documents
 from gridburn.llm.packing import pack_documents
 from gridburn.llm.periodic_runs import collapse_periodic_runs
@@ -36,6 +36,11 @@ def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFram
     return remove_repeated_lines(load_documents(spark, data_dir).select("doc_id", "text"))
 
 
+def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each maximal run of lines that stands elsewhere too, with its number of copies and the place of the first."""
+    return repeated_runs(load_documents(spark, data_dir))
+
+
 def texts_without_loops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its periodic runs of words, and with each of them cut down to one period."""
     return collapse_periodic_runs(load_documents(spark, data_dir).select("doc_id", "text"))

@@ -9,7 +9,7 @@ others are deleted; deletions from neighbouring places add up to the maximal rep
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridburn.llm.corpus import DOCUMENT_KEY, keyed_texts, text_or_empty, unwrapped, with_findings
+from gridburn.llm.corpus import DOCUMENT_KEY, id_at, keyed_texts, text_or_empty, unwrapped, with_findings
 from gridburn.llm.suffix_array import DOUBLINGS_PER_SORT, build_suffix_array, with_maximum_before
 from gridburn.operators.joins import join_hot_keys
 from gridburn.runtime import materialize, materialized, with_column_once
@@ -53,6 +53,65 @@ def remove_repeated_lines(
     )
 
 
+@materialized
+def repeated_runs(docs: DataFrame, doublings: int = DOUBLINGS_PER_SORT) -> DataFrame:
+    """One row per maximal repeated run: `doc_id`, `start`, `length`, `copies`, `first_doc_id` and `first_start`.
+
+    A run of lines is repeated if it also begins at another place, and maximal if it would no longer be
+    with the line before or after it. Such runs may overlap. `copies` counts all places where the run
+    begins, and the first of them may be its own. Lines count from 0, and are cut and compared as by
+    `remove_repeated_lines`, so this tells where the lines that it deletes come from.
+
+    A null or empty text has no run, and runs may have any length. Rows with the same id and text are
+    one document; null ids come last. Other columns are ignored. No rows give no rows.
+    """
+    if doublings < 1:
+        raise ValueError("doublings must be at least 1")
+    lines = _line_sequences(docs, MIN_CHARS).select(*_SEQUENCE, "position", "symbol", "lines_left")
+    suffixes, neighbours = build_suffix_array(lines.withColumn("line", F.col("symbol")), _SEQUENCE, doublings)
+    entries = materialize(
+        suffixes.groupBy("rank", "line", "lines_left")
+        .agg(F.min(F.struct(*_PLACE)).alias("earliest"), F.count("*").alias("places"))
+        .join(neighbours, "rank")
+        .join(neighbours.selectExpr("previous_rank AS rank", "lcp AS next_lcp"), "rank", "left")
+        .withColumn("length", F.expr("greatest(lcp, next_lcp, if(places > 1, lines_left, 0))"))
+    )
+    end, in_document = F.col("position") + F.col("length"), Window.partitionBy(*DOCUMENT_KEY).orderBy("position")
+    runs = materialize(
+        join_hot_keys(suffixes.select(*_PLACE, "rank"), entries.select("rank", "line", "length"), ["rank"], _PLACE)
+        .withColumn("is_maximal", end > F.lag(end, default=0).over(in_document))
+        .where("is_maximal")
+    )
+    return join_hot_keys(runs, _intervals_of_runs(entries, runs), ["rank"], _PLACE).select(
+        id_at("doc_order").alias("doc_id"),
+        F.col("position").cast("bigint").alias("start"),
+        "length",
+        "copies",
+        id_at("first.doc_order").alias("first_doc_id"),
+        F.col("first.position").cast("bigint").alias("first_start"),
+    )
+
+
+@materialized
+def _intervals_of_runs(entries: DataFrame, runs: DataFrame) -> DataFrame:
+    """For the `rank` of each run, the `first` place and the `copies` in the interval that shares its `length`.
+
+    A suffix is listed only at the depths that some run from its first line has, not at all that it shares.
+    """
+    depths = materialize(runs.groupBy("line").agg(F.collect_set("length").alias("depths")))
+    members = materialize(
+        join_hot_keys(entries, depths, ["line"], ["rank"]).selectExpr(
+            "rank", "lcp", "length", "earliest", "places", "explode(filter(depths, depth -> depth <= length)) AS depth"
+        )
+    )
+    opening, interval = F.when(F.col("lcp") < F.col("depth"), F.col("rank")), ["depth", "opened_at"]
+    opened = with_maximum_before(members, "opened_at", opening, ["depth"], few_groups=False)
+    members = materialize(opened.withColumn("opened_at", F.coalesce(opening, "opened_at")))
+    totals = members.groupBy(interval).agg(F.min("earliest").alias("first"), F.sum("places").alias("copies"))
+    deepest = join_hot_keys(members.where("depth = length"), materialize(totals), interval, ["rank"])
+    return deepest.select("rank", "first", "copies")
+
+
 def _split_lines(text: Column | str) -> Column:
     return F.split(text, _BREAK_BEFORE_TEXT)
 

@@ -59,10 +59,13 @@ def build_suffix_array(symbols: DataFrame, sequence: Sequence[str], doublings: i
     return SuffixArray(materialize(suffixes), _common_prefixes(levels))
 
 
-def with_maximum_before(rows: DataFrame, name: str, value: Column, within: Sequence[str] = ()) -> DataFrame:
-    """Add the largest `value` among the stored rows of lower `rank`, `within` each of a few groups.
+def with_maximum_before(
+    rows: DataFrame, name: str, value: Column, within: Sequence[str] = (), few_groups: bool = True
+) -> DataFrame:
+    """Add the largest `value` among the stored rows of lower `rank`, `within` each group.
 
-    Each sort partition is scanned by its own task, and hands on one row per group.
+    Each sort partition is scanned by its own task, and hands on one row per group. Those rows are
+    broadcast only if there are known to be `few_groups`.
     """
     placed = rows.withColumn("sort_partition", F.shiftright("rank", _PARTITION_BIT))
     stretch = [*within, "sort_partition"]
@@ -72,7 +75,7 @@ def with_maximum_before(rows: DataFrame, name: str, value: Column, within: Seque
         "handed_on", F.max("handed_on").over(earlier.partitionBy(*within).orderBy("sort_partition"))
     )
     return (
-        placed.join(F.broadcast(handed_on), stretch)
+        placed.join(F.broadcast(handed_on) if few_groups else handed_on, stretch)
         .withColumn(name, F.greatest(F.max(value).over(earlier.partitionBy(*stretch).orderBy("rank")), "handed_on"))
         .drop("sort_partition", "handed_on")
     )
