@@ -31,7 +31,7 @@ from gridburn.llm.batches import batch_of, map_rows, tuples_of
 from gridburn.llm.corpus import DOCUMENT_KEY, document_key, id_at, keyed_texts, text_or_empty, unwrapped, wrapped
 from gridburn.llm.linking import BLOCK_ITEMS, as_fraction, link_similar
 from gridburn.llm.pigeonhole import DELETION, ListLengths, PigeonholeScheme
-from gridburn.llm.shingles import SHINGLE_WORDS, distinct, shingle_set
+from gridburn.llm.shingles import SHINGLE_WORDS, distinct, shingle_sets
 from gridburn.operators.components import connected_components
 from gridburn.operators.joins import join_hot_keys
 from gridburn.runtime import materialize, materialized
@@ -95,9 +95,9 @@ def drop_near_duplicates(
     return unwrapped(rows.join(firsts, list(DOCUMENT_KEY), "left").where(F.col("is_first") | ~has_words))
 
 
-def _text_key(*more: str) -> list[Column]:
-    """128 bits that stand for the text, and for those of some `more` columns that are not null."""
-    return [document_key()[1], F.xxhash64(F.lit(1), F.coalesce("text", F.lit("")), *more).alias("second_hash")]
+def _text_key() -> list[Column]:
+    """128 bits that stand for the text."""
+    return [document_key()[1], F.xxhash64(F.lit(1), F.coalesce("text", F.lit(""))).alias("second_hash")]
 
 
 def _with_earlier_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
@@ -114,17 +114,22 @@ def _with_earlier_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
 
 
 @materialized
-def _distinct_texts(docs: DataFrame, originals: DataFrame | None) -> DataFrame:
-    """One `item` for each distinct `text` and `earlier` text, with its first `doc_order` and its `bytes`."""
+def _numbered_texts(docs: DataFrame, originals: DataFrame | None) -> DataFrame:
+    """One `item` for each distinct `text`, with its first `doc_order`, its `earlier` text and its `bytes`.
+
+    Rows that have lost their repeated lines are seldom equal, so they are not shuffled to find those
+    that are. Each is an item, and equal ones are linked like any others.
+    """
+    doc_order = document_key()[0]
     if originals is None:
-        versions = docs.selectExpr("doc_id", "text", "string(NULL) AS earlier")
+        texts = docs.groupBy(*_text_key()).agg(
+            F.min(doc_order).alias("doc_order"),
+            F.first(text_or_empty()).alias("text"),
+            F.expr("string(NULL) AS earlier"),
+        )
     else:
-        versions = materialize(_with_earlier_texts(docs, originals))
-    texts = versions.groupBy(*_text_key("earlier")).agg(
-        F.min(document_key()[0]).alias("doc_order"),
-        F.first(text_or_empty()).alias("text"),
-        F.first("earlier").alias("earlier"),
-    )
+        versions = _with_earlier_texts(docs, originals)
+        texts = versions.select(*_text_key(), doc_order, text_or_empty().alias("text"), "earlier")
     size = F.expr("bigint(octet_length(text)) + coalesce(octet_length(earlier), 0)")
     return texts.withColumns({"item": F.monotonically_increasing_id(), "bytes": size})
 
@@ -133,8 +138,8 @@ def _distinct_texts(docs: DataFrame, originals: DataFrame | None) -> DataFrame:
 def _group_texts(
     docs: DataFrame, threshold: float, shingle_words: int, block_items: int, originals: DataFrame | None = None
 ) -> DataFrame:
-    """For each distinct text, its `n_shingles` and the key of the `first` document of its component."""
-    scheme, texts = PigeonholeScheme(as_fraction(threshold)), _distinct_texts(docs, originals)
+    """For each numbered text, its `n_shingles` and the key of the `first` document of its component."""
+    scheme, texts = PigeonholeScheme(as_fraction(threshold)), _numbered_texts(docs, originals)
     sets = _allocate_probes(texts, scheme, shingle_words)
     components = link_similar(sets.where("size(probes) + size(postings) > 0"), scheme.threshold, block_items)
     if originals is not None:
@@ -173,7 +178,7 @@ def _allocate_probes(texts: DataFrame, scheme: PigeonholeScheme, shingle_words:
 
 
 def _shingle_sets(versions: list[str | None], shingle_words: int) -> list[np.ndarray]:
-    return [shingle_set(text, shingle_words) for text in versions if text is not None]
+    return shingle_sets([text for text in versions if text is not None], shingle_words)
 
 
 def _document_keys(sets: list[np.ndarray], scheme: PigeonholeScheme) -> np.ndarray:
@@ -193,13 +198,18 @@ def _lengths_for_each(sets: list[np.ndarray], scheme: PigeonholeScheme, list_len
     def without(keys: np.ndarray, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         subsets, deletions = list_lengths(signatures)
         both = np.flatnonzero((subsets > 0) & (deletions > 0))
-        subsets[both] -= np.isin(signatures[both], keys)
-        deletions[both] -= np.isin(signatures[both] | DELETION, keys)
+        subsets[both] -= _among(signatures[both], keys)
+        deletions[both] -= _among(signatures[both] | DELETION, keys)
         return subsets, deletions
 
     current, earlier = (distinct(scheme.index_keys(tokens)) for tokens in sets)
     of_earlier = np.intersect1d(current ^ DELETION, earlier, assume_unique=True)
-    return [partial(without, of_earlier), partial(without, of_earlier ^ DELETION)]
+    return [partial(without, of_earlier), partial(without, np.sort(of_earlier ^ DELETION))]
+
+
+def _among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    """Like `np.isin`, without sorting either array again."""
+    return ascending.searchsorted(values, "right") > ascending.searchsorted(values)
 
 
 def _slots_of(keys: np.ndarray, buckets: int) -> np.ndarray:

@@ -28,9 +28,16 @@ def words_of(text: str) -> list[bytes]:
 
 def shingle_hashes(words: Sequence[bytes], width: int = SHINGLE_WORDS) -> np.ndarray:
     """The hash of every `width` consecutive words, in order. Fewer words make one shingle, none make none."""
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    width = max(min(width, len(words)), 1)
-    count = len(words) - width + 1
+    return _shingles_of(_word_hashes(words), width)
+
+
+def _word_hashes(words: Sequence[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def _shingles_of(word_hashes: np.ndarray, width: int) -> np.ndarray:
+    width = max(min(width, len(word_hashes)), 1)
+    count = len(word_hashes) - width + 1
     hashes = word_hashes[:count]
     for offset in range(1, width):
         hashes = hashes * _ODD_MULTIPLIER + word_hashes[offset : offset + count]
@@ -66,3 +73,12 @@ def distinct(values: np.ndarray) -> np.ndarray:
 def shingle_set(text: str, width: int = SHINGLE_WORDS) -> np.ndarray:
     """The distinct shingles of a text."""
     return distinct(shingle_hashes(words_of(text), width))
+
+
+def shingle_sets(texts: Sequence[str], width: int = SHINGLE_WORDS) -> list[np.ndarray]:
+    """The `shingle_set` of each version of a text. The words of a line that they share are hashed once."""
+    if len(texts) == 1:
+        return [shingle_set(texts[0], width)]
+    versions = [text.split("\n") for text in texts]
+    hashes = {line: _word_hashes(words_of(line)) for line in set().union(*versions)}
+    return [distinct(_shingles_of(np.concatenate([hashes[line] for line in lines]), width)) for lines in versions]

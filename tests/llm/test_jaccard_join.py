@@ -1,3 +1,4 @@
+import itertools
 from collections import Counter
 from fractions import Fraction
 
@@ -8,6 +9,7 @@ from gridburn.llm import jaccard_join
 from gridburn.llm.jaccard_join import drop_near_duplicates, similarity_components
 from gridburn.llm.jobs import near_duplicate_groups
 from gridburn.llm.pigeonhole import PigeonholeScheme
+from gridburn.llm.shingles import shingle_set, shingle_sets
 from tests.llm.support import (
     Prose,
     assert_clashing_columns_kept,
@@ -144,6 +146,23 @@ def test_a_text_is_no_candidate_for_its_own_earlier_version(spark, monkeypatch):
     assert kept.count() == len(parts) and not candidates
 
 
+def test_versions_that_share_lines_have_the_shingles_that_each_has_alone():
+    lines = [Prose().text(12), "", "ONE two\r", "\tdrei \u00e9\u2028vier", " ", "five"]
+    for kept in itertools.product([False, True], repeat=len(lines)):
+        texts = ["\n".join(itertools.compress(lines, kept)), "\n".join(lines * 2)]
+        assert [tokens.tolist() for tokens in shingle_sets(texts)] == [shingle_set(text).tolist() for text in texts]
+
+
+def test_a_crowd_of_equal_shortened_rows_leaves_one(spark):
+    prose = Prose()
+    text, footer, other = prose.text(40), prose.text(20), prose.text(40)
+    staying = [(0, text), (400, other), (401, "one"), (403, ""), (404, ""), (405, None)]
+    rows = [*staying, (402, "one"), *((n, text) for n in range(300))]
+    originals = frame(spark, [(n, f"{text}\n{footer}") for n in range(0, 300, 2)])
+    kept = drop_near_duplicates(frame(spark, rows), originals=originals).collect()
+    assert_same_rows([row[:2] for row in kept], staying)
+
+
 def test_no_rows_give_no_rows(spark):
     assert similarity_components(frame(spark, [])).collect() == []
 
