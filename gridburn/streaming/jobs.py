@@ -15,7 +15,7 @@ from gridburn.operators import features, layers, strips
 from gridburn.operators.layers import LAYER, YEAR
 from gridburn.plans.common import pin_weights
 from gridburn.plans.text import SHARD_SIZE
-from gridburn.runtime import clustered, materialize, output_folder
+from gridburn.runtime import clustered, output_folder
 from gridburn.sources import shard_csv
 from gridburn.sources.store import UnitTable
 from gridburn.sources.tables import load, load_stream
@@ -43,21 +43,25 @@ def stream_infrastructure_index(
     """
     weights = load(spark, data_dir, "tag_weights")
 
-    def with_totals(drawn: DataFrame) -> DataFrame:
-        state = drawn.selectExpr("*", "strip * 64 AS cell_col", "'layers' AS part")
-        totals = layers.sum_strips(drawn).selectExpr("*", "'totals' AS part")
-        return state.unionByName(totals, allowMissingColumns=True).withColumn("region", _REGIONS.tile_of_cell())
+    def in_part(rows: DataFrame, part: str) -> DataFrame:
+        return rows.withColumns({"part": F.lit(part), "region": _REGIONS.tile_of_cell()})
+
+    def as_layers(drawn: DataFrame) -> DataFrame:
+        return in_part(drawn.selectExpr("*", "strip * 64 AS cell_col"), "layers")
 
     def summarise(lines: DataFrame) -> DataFrame:
-        return with_totals(materialize(layers.draw_layers(features.weighted_shapes(lines, weights), STANDARD_GRID)))
+        return as_layers(layers.draw_layers(features.weighted_shapes(lines, weights), STANDARD_GRID))
 
     def merge(rows: DataFrame) -> DataFrame:
-        return with_totals(strips.unite(rows.where("part = 'layers'"), [*LAYER, "weight"]))
+        return as_layers(strips.unite(rows.where("part = 'layers'"), [*LAYER, "weight"]))
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return in_part(layers.sum_strips(rows.drop("cell_col", "part", "region")), "totals")
 
     table = UnitTable(spark, f"{output_folder(spark, out_dir)}/live_index", _YEAR_REGION, ["part", *_YEAR_REGION])
     pin_weights(weights, table.path)
     lines = load_stream(spark, data_dir, "feature_lines", files_per_batch)
-    stored = sinks.upsert_stream(lines, table, summarise, merge, follow)
+    stored = sinks.upsert_stream(lines, table, summarise, merge, follow, derive=totals)
     return stored.where("part = 'totals'").select(*YEAR, *CELL, "total", "layer_count")
 
 

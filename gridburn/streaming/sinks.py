@@ -17,31 +17,43 @@ def run(writer: DataStreamWriter, checkpoint: str, follow: bool) -> None:
     writer.option("checkpointLocation", checkpoint).trigger(**trigger).start().awaitTermination()
 
 
-def upsert_stream(stream: DataFrame, table: UnitTable, summarise: Step, merge: Step, follow: bool) -> DataFrame:
+def upsert_stream(
+    stream: DataFrame, table: UnitTable, summarise: Step, merge: Step, follow: bool, derive: Step | None = None
+) -> DataFrame:
     """Keep `table` equal to the summary of everything that the stream has delivered, and read it.
 
     `summarise` turns a batch into rows of the table, and `merge` unites rows with the same key. The
     table is the only state, so no row is ever too late and nothing grows in executor memory. Each
     unit has folders of its own, so a batch reads and rewrites only the units that it touches.
+
+    `derive` computes further rows of those units, such as totals, once they are merged. They are
+    committed together with the others, and `merge` must leave them out.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(table.spark):
-            upsert_batch(table, summarise(batch), merge, batch_id)
+            upsert_batch(table, summarise(batch), merge, batch_id, derive)
 
     run(stream.writeStream.foreachBatch(on_batch), f"{table.path}/checkpoint", follow)
-    return table.read() if table.version else summarise(table.spark.createDataFrame([], stream.schema))
+    if table.version:
+        return table.read()
+    return _with_derived(summarise(table.spark.createDataFrame([], stream.schema)), derive)
 
 
-def upsert_batch(table: UnitTable, rows: DataFrame, merge: Step, batch_id: int) -> None:
+def upsert_batch(table: UnitTable, rows: DataFrame, merge: Step, batch_id: int, derive: Step | None = None) -> None:
     """Merge rows into the units that they touch.
 
     The batch id is committed with them, so a batch that is replayed after a stop is recognised.
     """
     if not table.version:
-        table.replace(rows.hint("rebalance", *table.unit), batch_id=batch_id)
+        first = _with_derived(materialize(rows), derive) if derive else rows
+        table.replace(first.hint("rebalance", *table.unit), batch_id=batch_id)
     elif batch_id > table.properties["batch_id"]:
         arrived = materialize(rows)
         touched = arrived.select(*table.unit).distinct()
-        merged = merge(table.read(touched).unionByName(arrived))
-        table.replace(merged.hint("rebalance", *table.unit), touched, batch_id=batch_id)
+        merged = merge(table.read(touched).select(arrived.columns).union(arrived))
+        table.replace(_with_derived(merged, derive).hint("rebalance", *table.unit), touched, batch_id=batch_id)
+
+
+def _with_derived(rows: DataFrame, derive: Step | None) -> DataFrame:
+    return rows.unionByName(derive(rows), allowMissingColumns=True) if derive else rows

@@ -1,8 +1,11 @@
 """Streams give the batch result whatever the batches, and survive a stop at any point."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
+from gridburn.operators import layers
 from gridburn.plans import history
 from gridburn.runtime import shared_folder
 from gridburn.sources.store import UnitTable
@@ -51,6 +54,17 @@ def test_a_batch_replayed_after_its_commit_changes_nothing(spark, tmp_path):
     assert_same_rows(UnitTable(spark, str(tmp_path), ["key"]).read(), [("a", 2)])
 
 
+def test_each_batch_sums_the_totals_once(spark, tmp_path, monkeypatch):
+    sum_strips = Mock(wraps=layers.sum_strips)
+    monkeypatch.setattr(layers, "sum_strips", sum_strips)
+    write_tables(tmp_path, tag_weights=odd_rows.WEIGHTS)
+    for tags in ("road=street", "road=street,rail=main"):
+        write_tables(tmp_path, feature_lines=[(0, 2024, "a", f"POINT(1 2) {tags}", None)])
+    index = jobs.stream_infrastructure_index(spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1)
+    assert_same_rows(index.select("total", "layer_count"), [(17, 2)])
+    assert sum_strips.call_count == 2
+
+
 def test_streamed_shards_have_a_header_and_respect_their_size(spark, tmp_path):
     lines = [(n, 2024, "a", "LINESTRING(1 2,3 4) road=street", None) for n in range(7)]
     write_tables(tmp_path, tag_weights=odd_rows.WEIGHTS, feature_lines=lines)
