@@ -40,10 +40,21 @@ def read_records(listed: DataFrame) -> DataFrame:
 
 
 def field(record: str, index: int) -> Column:
-    """A field of a record, counted from 0 and without its quotes. One that the record lacks is empty."""
+    """A field of a record, counted from 0 and without its quotes. One that the record lacks is empty.
+
+    Most records have no quotes but those around their first field, and are cut without a pattern.
+    """
     before = rf"\A(?:{_FIELD},){{{index}}}+"
     quoted, plain = (F.regexp_extract(record, f'{before}(?:"({_QUOTED})"?+)?+([^,]*+)', group) for group in (1, 2))
-    return F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), plain)
+    opening, rest = F.substring_index(record, '"', 2), F.substring_index(record, '"', -1)
+    in_rest = F.split_part(rest, F.lit(","), F.lit(index + 1))
+    has_two_quotes = F.octet_length(opening) + 1 + F.octet_length(rest) == F.octet_length(record)
+    after_quotes = in_rest if index else F.concat(F.substring_index(opening, '"', -1), in_rest)
+    return (
+        F.when(F.col(record).startswith('"') & has_two_quotes, after_quotes)
+        .when(~F.col(record).contains('"'), in_rest)
+        .otherwise(F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), plain))
+    )
 
 
 def _rejoined(lines: DataFrame) -> DataFrame:

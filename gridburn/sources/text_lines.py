@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridburn.runtime import literal_rows, spread
-from gridburn.settings import one_listing_task_per_core
+from gridburn.settings import one_listing_task_per_core, text_split_bytes
 from gridburn.sources import files
 
 _LINES = "file_path string, split bigint, line string"
@@ -56,7 +56,7 @@ def _in_jvm(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def _in_python(spark: SparkSession, paths: list[str]) -> DataFrame:
-    split_bytes = spark._jconf.filesMaxPartitionBytes()
+    split_bytes = text_split_bytes(spark)
     named = spread(literal_rows(spark, [(path,) for path in paths], "file_path string"), "file_path")
     splits = named.mapInArrow(partial(_splits, split_bytes=split_bytes), "file_path string, split bigint")
     return spread(splits, "file_path", "split").mapInArrow(partial(_read_splits, split_bytes=split_bytes), _LINES)

@@ -11,8 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from gridburn.plans import common
 from gridburn.plans.snapshots import count_ways_in_files
-from gridburn.sources import csv_records, feature_text, osm_pbf, protobuf, shard_csv
+from gridburn.sources import csv_records, feature_text, osm_pbf, protobuf, shard_csv, text_lines
 from gridburn.sources.listing import list_files, list_with_times, state_of_files
 from gridburn.sources.osm_pbf_source import read_pbf
 from tests import encoders
@@ -108,6 +109,21 @@ def test_one_large_shard_is_read_by_many_tasks_without_python(spark, tmp_path, c
     assert ("Exchange hash" in plan) == (gap == "\n")
 
 
+def test_the_large_shards_among_many_small_ones_are_decoded_by_several_tasks(spark, tmp_path):
+    record = f'"POINT(1 2){" " * 1000}",3\n'
+    counts = [3000] * 8 + [1] * 120
+    write_files(tmp_path / "in", {f"2024/a_{n:03}.csv": "WKT,BURN\n" + record * size for n, size in enumerate(counts)})
+    shapes = common.usable_records(shard_csv.read_shards(spark, f"{tmp_path}/in"), F.lit(True), f"{tmp_path}/out")
+    per_task = [row["count"] for row in shapes.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == sum(counts) and max(per_task) < 0.4 * sum(counts)
+
+
+def test_a_large_text_file_with_a_hidden_name_is_read_in_splits(spark, tmp_path):
+    write_files(tmp_path, {"_a.txt": ("x" * 999 + "\n") * 20_000})
+    per_split = text_lines.read_lines(list_files(spark, str(tmp_path))).groupBy("split").count().collect()
+    assert len(per_split) > 1 and sum(row["count"] for row in per_split) == 20_000
+
+
 def test_every_text_export_and_nothing_else_is_read_as_text(spark, tmp_path):
     lines = [f"POINT({n} 1) a=é" for n in range(300)]
     content = "\r\n".join(lines).encode()
