@@ -3,7 +3,7 @@
 import io
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from typing import BinaryIO
 
@@ -35,6 +35,10 @@ _SCANNED = pa.schema(
 )
 SPLIT_BYTES = 4 << 20
 _BATCH_PIXELS = 1 << 20
+# As Python objects, even a block with a single pixel takes over a kilobyte.
+_BATCH_ROWS = 512
+# What the arrays of a decoded block take while they are still empty, counted in pixels.
+_PIXELS_PER_HELD_BLOCK = 32
 _RES_TOLERANCE = 1e-9
 _CORNER_TOLERANCE_CELLS = 0.001
 _LARGEST_BLOCK_SIDE = 1024
@@ -124,12 +128,12 @@ def _scan(work: DataFrame, open_file: Callable[[dict], BinaryIO], with_pixels: b
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, weight = [], 0
-            for share in batch.to_pylist():
+            for share in _rows_of(batch):
                 with open_file(share) as file:
                     for row in _scan_share(file, share.get("part", 0), share.get("parts", 1), with_pixels):
                         rows.append({"file_path": share["file_path"], **row})
                         weight += len(row.get("values", ()))
-                        if weight >= _BATCH_PIXELS:
+                        if weight >= _BATCH_PIXELS or len(rows) >= _BATCH_ROWS:
                             yield pa.RecordBatch.from_pylist(rows, _SCANNED)
                             rows, weight = [], 0
             yield pa.RecordBatch.from_pylist(rows, _SCANNED)
@@ -137,6 +141,11 @@ def _scan(work: DataFrame, open_file: Callable[[dict], BinaryIO], with_pixels: b
     return work.mapInArrow(decode, from_arrow_schema(_SCANNED))
 
 
+def _rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
+    for start in range(0, len(batch), _BATCH_ROWS):
+        yield from batch.slice(start, _BATCH_ROWS).to_pylist()
+
+
 def _scan_share(file: BinaryIO, part: int, parts: int, with_pixels: bool) -> Iterator[dict]:
     """A header row from the first share of a file, and a row per block with pixels.
 
@@ -148,7 +157,7 @@ def _scan_share(file: BinaryIO, part: int, parts: int, with_pixels: bool) -> Ite
         if reader.sample_type.kind != "u":
             raise ValueError("only unsigned samples can be merged")
         for block in reader.pixels(part, parts):
-            seen += len(block.values)
+            seen += len(block.values) + _PIXELS_PER_HELD_BLOCK
             if seen <= _BATCH_PIXELS:
                 held.append(block)
     except tiff.BAD_CONTENT as error:
@@ -245,9 +254,10 @@ def write_tiles(
         return first["file"]
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-        results = [write_file(group) for _, group in groupby(rows, lambda row: row["file"])]
-        yield pa.RecordBatch.from_pylist(results, arrow_schema)
+        rows = chain.from_iterable(map(_rows_of, batches))
+        results = (write_file(group) for _, group in groupby(rows, lambda row: row["file"]))
+        for some in batched(results, _BATCH_ROWS):
+            yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
     return described.mapInArrow(write_files, written)
 
