@@ -1,7 +1,7 @@
 """The relational jobs on a few rows, against results worked out by hand.
 
 In 2024 the first three cells of the grid total 255, 256 and 945. In 2023 the first totals 7, and
-one cell of tile 8 totals 3.
+one cell of tile 8 totals 3. The only relation is a triangle of two untagged ways.
 """
 
 import math
@@ -44,8 +44,8 @@ TABLES = {
     ],
     "asset_catalog": [(TOTAL_ID, "image", None)],
     "map_nodes": [(1, -179.997, 87.999, {"name": "hut"}), (2, 5.0, 6.0, None), (3, 7.0, 8.0, None)],
-    "map_ways": [(1, [2, 1], {"a": "other"}), (2, [3, 99], {"name": "cut"})],
-    "map_relations": [],
+    "map_ways": [(1, [2, 1], {"a": "other"}), (2, [3, 99], {"name": "cut"}), (3, [1, 2, 3], None), (4, [1, 3], None)],
+    "map_relations": [(1, [("way", 4, "outer"), ("way", 3, "outer")], {"type": "multipolygon"})],
     "snapshot_listing": [
         ("old.pbf", "pbf", date(2023, 12, 25), 200, None, None),
         ("new.bz2", "archive", date(2023, 12, 31), 200, None, None),
@@ -69,6 +69,13 @@ def area(*rows):
     return sum((RES_300M * 111.32) ** 2 * math.cos(math.radians(latitude)) for latitude in latitudes)
 
 
+def pyramid_pixel(year, tile_no, level, row, col, value_sum):
+    side = (22_264, 11_132, 5566, 2783, 1392, 696, 348, 174, 87)[level]
+    return year, tile_no, level, row, col, side, side, value_sum / 4**level
+
+
+# These name a new folder in every run.
+OPEN_COLUMNS = {"export_geotiff_pyramids": ["file_path"]}
 EXPECTED = {
     "acquire_snapshots": [
         (2023, "ready", "old.pbf", date(2023, 12, 25), 1, 0.5, date(2024, 1, 2), True, False),
@@ -90,6 +97,14 @@ EXPECTED = {
         (2024, 0, 1, "a=x", 255, 255 / 256),
         (2024, 0, 2, "a=x", 255, 255 / 945),
     ],
+    "export_geotiff_pyramids": [
+        *(pyramid_pixel(2023, 1, level, 0, 0, 7) for level in range(9)),
+        pyramid_pixel(2023, 8, 0, 1, 1, 3),
+        *(pyramid_pixel(2023, 8, level, 0, 0, 3) for level in range(1, 9)),
+        *(pyramid_pixel(2024, 1, 0, 0, col, total) for col, total in enumerate([255, 256, 945])),
+        *(pyramid_pixel(2024, 1, 1, 0, col, total) for col, total in enumerate([511, 945])),
+        *(pyramid_pixel(2024, 1, level, 0, 0, 1456) for level in range(2, 9)),
+    ],
     "filter_entities_by_keys": [("way", 1, "matched"), ("node", 1, "needed"), ("node", 2, "needed")],
     "key_subtotals": [
         (2023, "a", 0, 0, 7, 1),
@@ -161,6 +176,7 @@ EXPECTED = {
         (1, 2, 0, 1201, 1201 / 9),
         (1, 3, 0, 945, 945 / 9),
     ],
+    "nest_relation_rings": [(1, 3, 2, 3, False, 3, -179.997, 6.0, 7.0, 87.999)],
     "pending_tile_shards": [(2023, "a_x_001.csv", tile, "a_x", 1, 1) for tile in range(1, 19) if tile not in (2, 8)],
     "place_tile_pixels": [
         (2023, "a=x", 1, 2, 0, 0, 7, True),
@@ -188,6 +204,7 @@ EXPECTED = {
     ],
     "select_snapshots": [(2023, True, "pbf", date(2023, 12, 25), 6, "old.pbf"), (2024, False, *[None] * 4)],
     "snap_request_bounds": [(1, True, WEST, 86.999238137, EAST, 88.999238137, 1, 2, 111_320), (2, False, *[None] * 7)],
+    "stitch_relation_rings": [(1, 3, [3, 4], [1, 2, 3, 1])],
     "stream_mosaic_layers": [(*layer, None) for layer in LAYERS],
     "sum_layers": [
         (2023, 0, 0, 7, 1),
@@ -212,4 +229,5 @@ def few_rows(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", sql.job_names())
 def test_job_gives_the_rows_worked_out_by_hand(spark, few_rows, name):
-    assert_same_rows(JOBS[name](spark, few_rows.folder, **SETTINGS.get(name, {})), EXPECTED[name])
+    result = JOBS[name](spark, few_rows.folder, **SETTINGS.get(name, {}))
+    assert_same_rows(result.drop(*OPEN_COLUMNS.get(name, [])), EXPECTED[name])
