@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from gridburn.grid import CELL, Grid
 from gridburn.operators import boxes
-from gridburn.operators.joins import join_hot_keys
+from gridburn.operators.joins import join_hot_keys, reduce_to_likely
 from gridburn.operators.layers import YEAR, sum_layers, sum_strips
 from gridburn.operators.rasterize import burn, on_grid
 from gridburn.operators.strips import STRIP, cells_as_strips
 from gridburn.runtime import materialize
+from gridburn.settings import no_broadcast_by_size
+
+# A patch is a square of cells one strip wide. Its window adds the three patches to its south and east.
+_PATCH = ("patch_row", "patch_col")
+_STRIPS_WITHOUT_LOOP = 6
 
 
 def zonal_stats(zones: DataFrame, strips: DataFrame, grid: Grid, zone_id: str) -> DataFrame:
@@ -29,45 +34,130 @@ def zonal_stats(zones: DataFrame, strips: DataFrame, grid: Grid, zone_id: str) -
 
 
 def features_in_zones(
-    zones: DataFrame, features: DataFrame, grid: Grid, keys: Sequence[str] = YEAR, where: Column | str = "true"
+    zones: DataFrame,
+    features: DataFrame,
+    grid: Grid,
+    keys: Sequence[str] = YEAR,
+    where: Column | str = "true",
+    details: DataFrame | None = None,
 ) -> DataFrame:
     """Each `zone_id` with each feature (`line_no`) of the same keys whose box meets its own and that passes `where`.
 
     Both are stored tables of any size with decoded `parts` and their `box`. `box_inside` says whether
-    the feature's box lies in the zone's, and `shared_cells` counts the cells that both touch. Only
-    shapes that have a partner are drawn, and only as far as their partners reach.
+    the feature's box lies in the zone's, and `shared_cells` counts the cells that both touch. With
+    `details`, pairs also get the other columns of their feature's row there.
+
+    Where zones overlap, pairs far outnumber shapes. So a feature that fits into the window of a patch
+    carries its cells into the join, each zone carries those it has in that window, and their pairs are
+    finished without being shuffled or stored. Only larger features meet their zones strip by strip.
+    Shapes far from any partner are not drawn, and large ones only as far as their partners reach.
     """
-    pair = ["zone_id", "line_no"]
-    zone_boxes = zones.selectExpr(*keys, "zone_id", "box AS zone_box")
-    met = boxes.join_meeting(zone_boxes, "zone_box", features.select(*keys, "line_no", "box"), "box", keys)
-    pairs = materialize(met.where(where))
-    zone_strips = _drawn_near(zones, [*keys, "zone_id"], pairs, "box", grid).withColumnRenamed("mask", "zone_mask")
-    feature_strips = _drawn_near(features, [*keys, "line_no"], pairs, "zone_box", grid)
-    shared = (
-        join_hot_keys(feature_strips, zone_strips, [*keys, *STRIP], spread_by=["line_no"])
+    zone, feature = [*keys, "zone_id"], [*keys, "line_no"]
+
+    def described(rows: DataFrame) -> DataFrame:
+        return rows if details is None else rows.join(details, feature)
+
+    placed = features.select(*feature, "parts", "box").withColumns(_patch_of("box", grid))
+    small, large = placed.where("patch_row IS NOT NULL"), placed.where("patch_row IS NULL")
+    crowds = small.groupBy(*keys, *_PATCH).agg(boxes.box_around("box").alias("box"))
+    partners = materialize(crowds.unionByName(large.drop("parts"), allowMissingColumns=True))
+    zone_boxes = zones.selectExpr(*zone, "box AS zone_box")
+    near = materialize(boxes.join_meeting(zone_boxes, "zone_box", partners, "box", keys))
+    near = near.where("patch_row IS NOT NULL").union(near.where("patch_row IS NULL").where(where))
+    zone_strips = _drawn_near(zones, zone, near, "box", grid)
+
+    windows = near.where("patch_row IS NOT NULL").select(*zone, *_PATCH, "zone_box")
+    wanted = reduce_to_likely(small, windows, [*keys, "patch_row"], "patch_col")
+    cells = _packed(burn(on_grid(wanted, grid), feature), feature, "places", "masks")
+    small_pairs = _pairs_in_windows(
+        materialize(_with_zone_cells(windows, zone_strips, zone)),
+        materialize(described(wanted.drop("parts")).join(cells, feature, "left")),
+        keys,
+    )
+
+    met = near.where("patch_row IS NULL").drop(*_PATCH)
+    shared = _shared_by_strips(_drawn_near(large, feature, met, "zone_box", grid), zone_strips, keys)
+    large_pairs = described(met).join(shared, ["zone_id", "line_no"], "left")
+    return small_pairs.where(where).unionByName(large_pairs).select(
+        "zone_id",
+        "line_no",
+        *keys,
+        boxes.lies_within("box", "zone_box").alias("box_inside"),
+        F.expr("coalesce(shared_cells, 0) AS shared_cells"),
+        *([] if details is None else details.drop(*feature).columns),
+    )
+
+
+def _patch_of(box: str, grid: Grid) -> dict[str, Column]:
+    """The patch of a box's north-west corner; null if the box does not fit into that patch's window."""
+    top, bottom, left, right = (F.shiftright(edge, 6) for edge in _frame_around(box, grid).values())
+    fits = (bottom <= top + 1) & (right <= left + 1)
+    return {"patch_row": F.when(fits, top), "patch_col": F.when(fits, left)}
+
+
+def _packed(strips: DataFrame, group: Sequence[str], places: str, masks: str) -> DataFrame:
+    """The strips of each group, which lie in one window and so are 256 at most, as two arrays."""
+    listed = F.expr("collect_list(struct(smallint((cell_row & 127) * 2 + (strip & 1)) AS place, mask)) AS strips")
+    return strips.groupBy(*group).agg(listed).selectExpr(*group, f"strips.place AS {places}", f"strips.mask AS {masks}")
+
+
+def _with_zone_cells(windows: DataFrame, zone_strips: DataFrame, zone: Sequence[str]) -> DataFrame:
+    """Add to each zone and patch the `zone_places` and `zone_masks` of the zone's strips in the patch's window."""
+    in_rows = zone_strips.selectExpr("*", "explode(array(cell_row div 64 - 1, cell_row div 64)) AS patch_row")
+    in_windows = in_rows.selectExpr("*", "explode(array(strip - 1, strip)) AS patch_col")
+    likely, window = reduce_to_likely(in_windows, windows, [*zone, "patch_row"], "patch_col"), [*zone, *_PATCH]
+    return windows.join(_packed(likely, window, "zone_places", "zone_masks").hint("merge"), window, "left")
+
+
+def _pairs_in_windows(zones: DataFrame, features: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The pairs of packed zones and features, with their `shared_cells`."""
+
+    def shared_in(index: int | str) -> str:
+        zone_mask = f"get(zone_masks, int(array_position(zone_places, places[{index}])) - 1)"
+        return f"coalesce(bit_count(masks[{index}] & {zone_mask}), 0)"
+
+    # Stored masks compress so well that their size says nothing about the memory a broadcast would take.
+    with no_broadcast_by_size(zones.sparkSession):
+        pairs = boxes.join_meeting(zones, "zone_box", features, "box", [*keys, *_PATCH])
+    # Most features have few strips. Spark compiles their written-out sum into the join, which a loop would prevent.
+    of_few = " + ".join(f"IF(size(masks) > {index}, {shared_in(index)}, 0)" for index in range(_STRIPS_WITHOUT_LOOP))
+    of_many = f"aggregate(sequence(0, size(masks) - 1), 0, (cells, i) -> cells + {shared_in('i')})"
+    has_many = F.expr(f"(size(masks) > {_STRIPS_WITHOUT_LOOP}) IS TRUE")
+    few = pairs.where(~has_many).selectExpr("*", f"bigint({of_few}) AS shared_cells")
+    many = pairs.where(has_many).selectExpr("*", f"bigint({of_many}) AS shared_cells")
+    return few.union(many).drop(*_PATCH, "places", "masks", "zone_places", "zone_masks")
+
+
+def _shared_by_strips(feature_strips: DataFrame, zone_strips: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `shared_cells` of each `zone_id` and `line_no` that have any."""
+    zone_masks = zone_strips.withColumnRenamed("mask", "zone_mask")
+    return (
+        join_hot_keys(feature_strips, zone_masks, [*keys, *STRIP], spread_by=["line_no"])
         .where("(mask & zone_mask) <> 0")
-        .groupBy(pair)
+        .groupBy("zone_id", "line_no")
         .agg(F.expr("sum(bit_count(mask & zone_mask)) AS shared_cells"))
     )
-    described = pairs.select(*pair, *keys, boxes.lies_within("box", "zone_box").alias("box_inside"))
-    return described.join(shared, pair, "left").fillna({"shared_cells": 0})
 
 
 def _drawn_near(shapes: DataFrame, shape: Sequence[str], pairs: DataFrame, partner_box: str, grid: Grid) -> DataFrame:
-    """The strips of each shape within the box around its partners, and a cell further for rounding."""
+    """The strips of each shape within the box around its partners."""
+    reaches = pairs.groupBy(*shape).agg(boxes.box_around(partner_box).alias("reach"))
+    framed = on_grid(shapes.select(*shape, "parts").join(reaches, list(shape)), grid)
+    return materialize(burn(framed.withColumns(_frame_around("reach", grid)), shape))
+
+
+def _frame_around(box: str, grid: Grid) -> dict[str, Column]:
+    """The rows and columns of the grid that a box reaches, and a cell further for rounding."""
 
     def cell(degrees: str, margin: int, count: int) -> Column:
-        return F.expr(f"floor(least(greatest(({degrees}) / res + {margin}, 0), {count - 1}))")
+        return F.expr(f"floor(least(greatest(({degrees}) / {grid.res!r}D + {margin}, 0), {count - 1}))")
 
-    reaches = pairs.groupBy(*shape).agg(boxes.box_around(partner_box).alias("reach"))
-    frame = {
-        "first_row": cell("north - reach.ymax", -1, grid.height),
-        "last_row": cell("north - reach.ymin", 1, grid.height),
-        "first_col": cell("reach.xmin - west", -1, grid.width),
-        "last_col": cell("reach.xmax - west", 1, grid.width),
+    return {
+        "first_row": cell(f"{grid.north!r}D - {box}.ymax", -1, grid.height),
+        "last_row": cell(f"{grid.north!r}D - {box}.ymin", 1, grid.height),
+        "first_col": cell(f"{box}.xmin - {grid.west!r}D", -1, grid.width),
+        "last_col": cell(f"{box}.xmax - {grid.west!r}D", 1, grid.width),
     }
-    framed = on_grid(shapes.select(*shape, "parts").join(reaches, list(shape)), grid).withColumns(frame)
-    return materialize(burn(framed, shape))
 
 
 def summarise_zones(sizes: DataFrame, inside: DataFrame, zone: Sequence[str], size: str) -> DataFrame:

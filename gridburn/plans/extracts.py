@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from gridburn.functions import names
 from gridburn.grid import CELL, STANDARD_GRID, Grid
 from gridburn.operators import boxes, features, requests, zones
-from gridburn.operators.joins import join_hot_keys
 from gridburn.operators.layers import YEAR
 from gridburn.plans.common import load_features
 from gridburn.runtime import materialize
@@ -16,6 +15,8 @@ from gridburn.sources.tables import load
 
 ZONE_KEY = "zone"
 
+_MATCH = ("zone_id", "line_no", *YEAR, "box_inside", "weight_sum", "shared_cells")
+
 
 def match_features_to_zones(
     spark: SparkSession, data_dir: str, zone_key: str = ZONE_KEY, grid: Grid = STANDARD_GRID
@@ -27,8 +28,8 @@ def match_features_to_zones(
     """
     shapes, weight_sums = _weighted_shapes(spark, data_dir, F.map_contains_key("tags", zone_key))
     mapped = shapes.where("is_zone").withColumnRenamed("line_no", "zone_id")
-    pairs = zones.features_in_zones(mapped, shapes.where("is_listed"), grid, where="zone_id <> line_no")
-    return _with_weights(pairs, weight_sums).withColumnRenamed("zone_id", "zone_line_no")
+    pairs = zones.features_in_zones(mapped, shapes.where("is_listed"), grid, YEAR, "zone_id <> line_no", weight_sums)
+    return pairs.select(*_MATCH).withColumnRenamed("zone_id", "zone_line_no")
 
 
 def match_features_to_areas(
@@ -42,8 +43,8 @@ def match_features_to_areas(
     shapes, weight_sums = _weighted_shapes(spark, data_dir, F.lit(False))
     areas = spark.read.parquet(areas_table)
     keys = [key for key in YEAR if key in areas.columns]
-    pairs = zones.features_in_zones(_stored_shapes(areas.select(*keys, "zone_id", "wkt")), shapes, grid, keys)
-    return _with_weights(pairs, weight_sums)
+    stored = _stored_shapes(areas.select(*keys, "zone_id", "wkt"))
+    return zones.features_in_zones(stored, shapes, grid, keys, details=weight_sums).select(*_MATCH)
 
 
 def cut_raster_windows(spark: SparkSession, data_dir: str, folder: str, grid: Grid = STANDARD_GRID) -> DataFrame:
@@ -73,8 +74,3 @@ def _weighted_shapes(spark: SparkSession, data_dir: str, is_zone: Column) -> tup
 def _stored_shapes(rows: DataFrame) -> DataFrame:
     valid = features.decode_wkt(rows).where("parts IS NOT NULL").drop("wkt")
     return materialize(valid.withColumn("box", boxes.box_of("flatten(parts.paths)")))
-
-
-def _with_weights(pairs: DataFrame, weight_sums: DataFrame) -> DataFrame:
-    weighted = join_hot_keys(materialize(pairs.drop(*YEAR)), weight_sums, ["line_no"], spread_by=["zone_id"])
-    return weighted.select("zone_id", "line_no", *YEAR, "box_inside", "weight_sum", "shared_cells")

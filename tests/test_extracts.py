@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gridburn import runtime
 from gridburn.grid import Grid
 from gridburn.operators import boxes
 from gridburn.plans import extracts
@@ -79,6 +80,27 @@ def test_a_hundred_thousand_areas_join_crowded_features_by_key(spark, capsys):
         assert len(expected) > 33_333 and largest_share(pairs) < 0.3
 
 
+def test_the_pairs_of_overlapping_zones_are_never_stored(spark, tmp_path, monkeypatch):
+    def triangle(x, y, side):
+        return f"POLYGON(({x} {y},{x + side} {y},{x} {y + side},{x} {y}))"
+
+    def place():
+        return choose.uniform(10, 10.2), choose.uniform(20, 20.2)
+
+    # The features range from one cell to more than a window, and the zones reach over several windows.
+    choose = random.Random(0)
+    lines = [f"{triangle(*place(), choose.choice([0.02, 0.2, 0.4]))} zone=park" for _ in range(12)]
+    lines += [f"{triangle(10.1 + n / 1e5, 20.1, 0.006)} zone=park,road=street" for n in range(200)]
+    lines += [f"{triangle(*place(), side)} road=street" for side in [0.0001, 0.01, 0.03] * 30 + [0.15, 0.25, 0.4] * 2]
+    rows = [(number, 2024, "town", line, None) for number, line in enumerate(lines)]
+    tables = write_tables(tmp_path, feature_lines=rows, tag_weights=[("road=street", 3, None)])
+    stored, store = [], runtime._store
+    monkeypatch.setattr(runtime, "_store", lambda *args: stored.append(store(*args)) or stored[-1])
+    expected = text.match_features_to_zones(tables)
+    assert_same_rows(extracts.match_features_to_zones(spark, tables.folder), expected)
+    assert sum(table.count() for table in stored) < len(expected) / 3
+
+
 def test_areas_may_come_as_a_table_of_their_own(spark, built, tmp_path):
     areas = {"near": "POLYGON((9.99 19.99,10.02 19.99,10.02 20.03,9.99 19.99))", "far": "POINT(-70 -70)"}
     table = spark.createDataFrame([*areas.items(), ("cut", "POINT(")], "zone_id string, wkt string")
