@@ -38,6 +38,8 @@ SPLITTING_COST = 4.0
 # The model's alphabet is white space, a to z, any digit, any other sign, and three classes of other letters.
 _ALPHABET = 32
 _SPACE, _DIGIT, _SIGN, _OTHER_LETTER = 0, 27, 28, 29
+_LETTER_SYMBOLS = {letter: symbol for symbol, letter in enumerate(string.ascii_lowercase, 1)}
+_FREE_LETTERS = {(letter, 0.0) for letter in _LETTER_SYMBOLS}
 _ORDER = 4
 _CONTEXTS = _ALPHABET ** (_ORDER - 1)
 _COST_WITHIN_CLASS = math.log(10)
@@ -47,12 +49,11 @@ _CHARS_REMEMBERED = 1 << 21
 _INVISIBLE = re.compile(r"[­​-‍⁠﻿]")
 _INSIDE_WORD = re.escape("".join(LOOK_ALIKES) + SEPARATORS)
 _ENDING_WORD = re.escape("".join(LOOK_ALIKES).replace("!", ""))
-_SIGNS_OF_DISGUISE = (
-    re.compile(f"[{_INSIDE_WORD}](?:(?=[a-z])|(?<=[a-z][{_ENDING_WORD}]))"),
-    re.compile(r"([^\W\d_])\1"),
-    re.compile(r"\s(?:\S ){2,}\S(?!\w)"),
-)
+_SIGN_IN_WORD = re.compile(f"[{_INSIDE_WORD}](?:(?=[a-z])|(?<=[a-z][{_ENDING_WORD}]))")
+_SPACED_LETTERS = re.compile(r"\s(?:\S ){2,}\S(?!\w)")
 _REST_OF_WORD = re.compile(r"\S*")
+_LETTER = re.compile(r"[^\W\d_]")
+_IS_LETTER = np.array([bool(_LETTER.match(chr(point))) for point in range(1 << 16)])
 
 
 class CharacterModel:
@@ -92,7 +93,7 @@ class CharacterModel:
 
     def _suspicious_stretches(self, text: str) -> list[tuple[int, int]]:
         """The whole words around each sign of disguise. Signs that share a word make one stretch."""
-        signs = [match.span() for pattern in _SIGNS_OF_DISGUISE for match in pattern.finditer(text)]
+        signs = _signs_of_disguise(text)
         signs += [(space - 1, space + 2) for space in self._unlikely_spaces(text)]
         stretches, done = [], 0
         for start, end in sorted(signs):
@@ -107,14 +108,14 @@ class CharacterModel:
     def _unlikely_spaces(self, text: str) -> list[int]:
         """The spaces between fragments that are likelier as one word, by more than `SPLITTING_COST`."""
         ngrams = _ngrams(text + " " * (_ORDER - 1))
-        symbols = ngrams % _ALPHABET
-        in_word = symbols != _SPACE
+        symbols = ngrams & (_ALPHABET - 1)
+        in_word, cost_of = symbols != _SPACE, self._costs.take
         spaces = np.flatnonzero(in_word[:-2] & ~in_word[1:-1] & in_word[2:]) + 1
-        joined, gain, goes_on = ngrams[spaces - 1], self._costs[ngrams[spaces]], True
+        joined, gain, goes_on = ngrams[spaces - 1], cost_of(ngrams[spaces]), True
         for step in range(1, _ORDER):
             places = spaces + step
-            joined = joined % _CONTEXTS * _ALPHABET + symbols[places]
-            gain += goes_on * (self._costs[ngrams[places]] - self._costs[joined])
+            joined = (joined & (_CONTEXTS - 1)) * _ALPHABET + symbols[places]
+            gain += goes_on * (cost_of(ngrams[places]) - cost_of(joined))
             goes_on &= in_word[places]
         return [space for space in spaces[gain > SPLITTING_COST].tolist() if text[space] == " "]
 
@@ -131,7 +132,13 @@ class CharacterModel:
         costs = memoryview(self._costs)
         # For each context of the last three symbols: the least cost, and its readings as a linked list.
         best = {_SPACE: (0.0, None)}
+        certain = ""
         for readings in steps:
+            if len(readings) == 1 and readings[0] in _FREE_LETTERS:
+                certain += readings[0][0]
+                continue
+            if certain:
+                best, certain = _followed_by(best, certain, costs), ""
             reached = {}
             for reading, channel_cost in readings:
                 symbol = _symbol(reading) if reading else None
@@ -143,6 +150,7 @@ class CharacterModel:
                     if context not in reached or cost < reached[context][0]:
                         reached[context] = cost, (path, reading)
             best = reached
+        best = _followed_by(best, certain, costs)
         path = best[min(best, key=lambda context: best[context][0] + costs[context * _ALPHABET + _SPACE])][1]
         chosen = []
         while path:
@@ -155,10 +163,26 @@ class CharacterModel:
         return float(self._costs[_ngrams(f"{text} ")].sum(dtype=np.float64))
 
 
+def _followed_by(best: dict[int, tuple], letters: str, costs: memoryview) -> dict[int, tuple]:
+    """The cheapest path to each context after a whole run of letters that have no other reading."""
+    reached = {}
+    for context, (cost, path) in best.items():
+        for letter in letters:
+            ngram = context * _ALPHABET + _LETTER_SYMBOLS[letter]
+            cost += costs[ngram]
+            context = ngram % _CONTEXTS
+        if context not in reached or cost < reached[context][0]:
+            reached[context] = cost, (path, letters)
+    return reached
+
+
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
     """The readings of each character with their channel costs. The empty reading drops it."""
     padded = f"  {stretch} "
     for earlier, before, char, after in zip(padded, padded[1:], padded[2:], padded[3:]):
+        if char != before and char in _LETTER_SYMBOLS:
+            yield [(char, 0.0)]
+            continue
         readings = [(char, _COST_WITHIN_CLASS if _symbol(char) >= _DIGIT else 0.0)]
         if char != before or char != after:
             readings += [(letter, SUBSTITUTION_COST) for letter in LOOK_ALIKES.get(char, "")]
@@ -181,6 +205,35 @@ def count_ngrams(texts: Iterator[str]) -> np.ndarray:
     return counts + np.bincount(_ngrams("".join(waiting)), minlength=len(counts))
 
 
+def letter_points(text: str) -> np.ndarray:
+    """The code point of each character that is a letter, and 0 for all others."""
+    points = _code_points(text)
+    is_letter = _IS_LETTER.take(points, mode="clip")
+    for place in np.flatnonzero(points >= len(_IS_LETTER)).tolist():
+        is_letter[place] = bool(_LETTER.match(text, place))
+    return points * is_letter
+
+
+def _signs_of_disguise(text: str) -> list[tuple[int, int]]:
+    """The spans of signs in words, of doubled letters and of spaced ones.
+
+    The last two could start at nearly any character, which makes a search by pattern alone slow.
+    """
+    letters, is_space = letter_points(text), _code_points(text) == ord(" ")
+    doubled = np.flatnonzero((letters[:-1] == letters[1:]) & (letters[1:] > 0)).tolist()
+    signs = [match.span() for match in _SIGN_IN_WORD.finditer(text)] + [(start, start + 2) for start in doubled]
+    end = 0
+    for start in np.flatnonzero(is_space[2:-2] & ~is_space[3:-1] & is_space[4:]).tolist():
+        if start >= end and (match := _SPACED_LETTERS.match(text, start)):
+            end = match.end()
+            signs.append((start, end))
+    return signs
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.int32)
+
+
 def _normalised(text: str) -> str:
     return (text if text.isascii() else _INVISIBLE.sub("", unicodedata.normalize("NFKC", text))).lower()
 
@@ -189,7 +242,7 @@ def _symbol(char: str) -> int:
     if not char.isascii():
         return _OTHER_LETTER + ord(char) % (_ALPHABET - _OTHER_LETTER)
     if char.islower():
-        return 1 + string.ascii_lowercase.index(char)
+        return _LETTER_SYMBOLS[char]
     return _SPACE if char.isspace() else _DIGIT if char.isdigit() else _SIGN
 
 
@@ -198,7 +251,7 @@ _ASCII_SYMBOLS = np.array([_symbol(chr(point)) for point in range(128)], np.int3
 
 def _ngrams(text: str) -> np.ndarray:
     """The number of the 4-gram that ends at each character. No context reaches back past a space."""
-    points = np.frombuffer(text.encode("utf-32-le"), np.int32)
+    points = _code_points(text)
     symbols = _ASCII_SYMBOLS.take(points, mode="clip")
     beyond_ascii = np.flatnonzero(points > 127)
     symbols[beyond_ascii] = _OTHER_LETTER + points[beyond_ascii] % (_ALPHABET - _OTHER_LETTER)

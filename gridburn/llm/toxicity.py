@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gridburn.llm.batches import map_rows, map_values
 from gridburn.llm.corpus import text_or_empty
-from gridburn.llm.deobfuscation import CharacterModel
+from gridburn.llm.deobfuscation import CharacterModel, letter_points
 from gridburn.llm.minhash import Banding
 from gridburn.llm.shingles import shingle_set
 from gridburn.runtime import materialize, scratch_scope, spread
@@ -28,6 +28,7 @@ MIN_LIFT = 8
 
 _WORD = re.compile(r"[^\W\d_]+")
 _SHORTEST_STEM, _LONGEST_PREFIX = 4, 16
+_HEAD_HASHES = 1 << 16
 _NEAR_COPIES = Banding(bands=6, rows=2)
 _NEAR_COPY_SIMILARITY = 0.75
 _NEWTON_STEPS = 30
@@ -40,13 +41,16 @@ class Lexicon:
     def __init__(self, weights: Mapping[str, float]):
         self.weights = dict(weights)
         self._heads = {stem[:_SHORTEST_STEM].rstrip() for stem in weights}
+        self._may_be_head = np.zeros(_HEAD_HASHES, bool)
+        self._may_be_head[_word_heads(" ".join(self._heads))[1]] = True
 
     def features(self, restored: str) -> tuple[float, float, float]:
         """A constant, the summed weight of each word's strongest stem, and the number of words."""
-        words = _WORD.findall(restored)
+        starts, heads = _word_heads(restored)
+        words = (_WORD.match(restored, start)[0] for start in starts[self._may_be_head[heads]].tolist())
         suspects = (word for word in words if word[:_SHORTEST_STEM] in self._heads)
         evidence = sum(max(self.weights.get(stem, 0.0) for stem in stems(word)) for word in suspects)
-        return 1.0, math.log1p(evidence), math.log1p(len(words)) if evidence else 0.0
+        return 1.0, math.log1p(evidence), math.log1p(len(starts)) if evidence else 0.0
 
 
 @dataclass(frozen=True)
@@ -67,6 +71,19 @@ def stems(word: str) -> list[str]:
     return [*(word[:size] for size in range(_SHORTEST_STEM, min(len(word), _LONGEST_PREFIX) + 1)), f"{word} "]
 
 
+def _word_heads(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and a hash of its first letters. No word is cut out of the text for this."""
+    letters = letter_points(f" {text}{' ' * _SHORTEST_STEM}")
+    is_letter = letters > 0
+    starts = np.flatnonzero(is_letter[1:] & ~is_letter[:-1]) + 1
+    hashes, goes_on = letters[starts].astype(np.int64), True
+    for step in range(1, _SHORTEST_STEM):
+        following = letters[step:][starts]
+        goes_on &= following > 0
+        hashes = hashes * 31 + following * goes_on
+    return starts - 1, hashes & (_HEAD_HASHES - 1)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn from the texts of all `docs` and from up to `max_examples` of their `labels` (`doc_id`, `toxic`).
 

@@ -1,11 +1,14 @@
 """The insults and their disguises are made up for the tests."""
 
 import itertools
+import math
+import random
+import re
 import zlib
 
 import pytest
 
-from gridburn.llm import toxicity
+from gridburn.llm import deobfuscation, toxicity
 from gridburn.llm.deobfuscation import CharacterModel, count_ngrams, lattice
 from gridburn.llm.jobs import toxicity_scores
 from gridburn.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, score_toxicity
@@ -82,6 +85,23 @@ def test_a_stretch_is_decoded_only_once(monkeypatch):
     assert characters.restore("stuupid\nstuupid") == "stupid\nstupid"
 
 
+def test_letters_without_another_reading_take_no_step_of_the_search(characters, monkeypatch):
+    looked_up, symbol = [], deobfuscation._symbol
+    monkeypatch.setattr(deobfuscation, "_symbol", lambda char: looked_up.append(char) or symbol(char))
+    assert characters.restore("kamo" * 50 + "stup1d") == "kamo" * 50 + "stupid"
+    assert len(looked_up) < 10
+
+
+def test_features_are_those_of_looking_up_every_word():
+    weights = {"abab": 1.0, "ababé": 2.5, "ab ": 0.5, "é ": 4.0, "b\U00010428 ": 8.0}
+    lexicon, choose = toxicity.Lexicon(weights), random.Random(0)
+    for size in range(200):
+        text = "".join(choose.choices(["ab", "ab", *"abé²1_ \n.\0\U00010428\U0001f600"], k=size))
+        words = re.findall(r"[^\W\d_]+", text)
+        evidence = sum(max(weights.get(stem, 0.0) for stem in toxicity.stems(word)) for word in words)
+        assert lexicon.features(text) == (1.0, math.log1p(evidence), math.log1p(len(words)) if evidence else 0.0)
+
+
 def test_plain_text_is_only_put_in_lower_case(characters):
     text = "Kamo, tilan in 1984.\n\nVesor réßu!  Pedo? "
     assert characters.restore(text) == text.lower()
